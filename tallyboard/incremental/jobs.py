@@ -13,6 +13,7 @@ from tallyboard.incremental.restatements import restated_closings
 from tallyboard.incremental.roster_history import RosterHistory
 from tallyboard.incremental.scorecard import PublishedScorecard
 from tallyboard.ingest.jobs import REPORT_MONTH, decode_or_quarantine, load_uploads
+from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.facts import closed_cases
 from tallyboard.session import concurrently
 from tallyboard.sinks.outputs import RunOutput
@@ -26,9 +27,11 @@ MONTH_END_RUN = dt.date(2022, 12, 2)
 MID_MONTH_PUBLICATION = dt.date(2022, 12, 15)
 
 
-def refresh_scorecard(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_scorecard(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, config: ScorecardConfig = DEFAULTS
+) -> DataFrame:
     """Bring the published scorecard up to date, rewriting only the dates that new files touch."""
-    published = PublishedScorecard(spark, RunOutput(spark, output_dir).table("published"))
+    published = PublishedScorecard(spark, RunOutput(spark, output_dir).table("published"), config)
     published.refresh(scan_source_set(spark, input_dir, SCORECARD_SOURCES))
     return published.read()
 

@@ -16,6 +16,10 @@ from tallyboard.functions.text import NO_BREAK_SPACE, normalize_key, repair_text
 TEMPORAL_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
+class MissingColumnsError(ValueError):
+    """A table lacks columns that a job needs."""
+
+
 def require_distinct(names: Sequence[str]) -> None:
     clashes = sorted(name for name, uses in Counter(names).items() if uses > 1)
     if clashes:
@@ -26,7 +30,7 @@ def require_columns(df: DataFrame, columns: Sequence[str], table: str = "The tab
     present = set(df.columns)
     missing = [name for name in columns if name not in present]
     if missing:
-        raise ValueError(f"{table} lacks the columns {missing}")
+        raise MissingColumnsError(f"{table} lacks the columns {missing}")
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,23 +11,28 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyboard import filesystem
 from tallyboard.sinks.merge_table import MergeTable
 from tallyboard.sources.catalog import Source
+from tallyboard.sources.tables import source_path
 
 
-def stream_source(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    """A stream of the Parquet files that appear in ``folder``, read with the source's declared schema."""
-    return spark.readStream.schema(source.schema).parquet(folder)
+class StreamJob(ABC):
+    """A streaming query whose checkpoint and tables live in ``folder``, so a restart resumes where it stopped.
 
+    It reads the Parquet files that appear in ``<inbox>/<source>.parquet/`` for each of its ``sources``.
+    """
 
-class StreamJob(ABC):
-    """A streaming query whose checkpoint and tables live in one folder, so a restart resumes where it stopped."""
+    sources: Sequence[Source]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
+        self.inbox = inbox
         self.folder = folder
 
     def _table(self, name: str, schema: str, partition: Column | None = None) -> MergeTable:
         return MergeTable(self.spark, filesystem.join(self.folder, name), schema, partition)
 
+    def _streams(self) -> list[DataFrame]:
+        return [self.spark.readStream.schema(source.schema).parquet(source_path(self.inbox, source)) for source in self.sources]
+
     @abstractmethod
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The query, without checkpoint and trigger."""
@@ -35,9 +41,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def deliver(self, *tables: DataFrame) -> None:
+        """Put rows of each source into the inbox."""
+        for source, rows in zip(self.sources, tables, strict=True):
+            rows.write.mode("append").parquet(source_path(self.inbox, source))
+
+    def start(self, every: str | None = None) -> StreamingQuery:
         """Start the query. It runs at the given interval, or else stops once it has caught up."""
-        writer = self._writer(*streams).option("checkpointLocation", filesystem.join(self.folder, "checkpoint"))
+        writer = self._writer(*self._streams()).option("checkpointLocation", filesystem.join(self.folder, "checkpoint"))
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

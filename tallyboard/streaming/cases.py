@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyboard import filesystem
 from tallyboard.analytics.cases import CASE, case_closings
@@ -18,7 +18,8 @@ from tallyboard.operators.rows import filter_present
 from tallyboard.plans.config import CASE_STATUSES
 from tallyboard.plans.facts import closed_cases
 from tallyboard.scratch import materialize
-from tallyboard.sources.catalog import CLOSED_CASE_FILE
+from tallyboard.sinks.files import unpack_uploads
+from tallyboard.sources.catalog import CASE_CLOSURES, CLOSED_CASE_FILE, CSAT_SURVEYS, UPLOADS
 from tallyboard.sources.uploads import scan_empty_uploads, stream_uploads
 from tallyboard.sources.workbooks import decode_workbooks, faulty_files
 from tallyboard.streaming.base import MergingJob, StreamJob
@@ -38,8 +39,10 @@ def _current_status(closings: DataFrame) -> DataFrame:
 class CaseStatusStream(MergingJob):
     """Each case's latest status and owner. An older closing that arrives late never replaces a newer one."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    sources = (CASE_CLOSURES,)
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+        super().__init__(spark, inbox, folder)
         schema = (
             "numero_requete string, statut string, login string, first_closed_at timestamp_ntz, "
             "last_closed_at timestamp_ntz, rows_seen bigint, received_at timestamp_ntz, src_file string, src_row bigint"
@@ -102,6 +105,8 @@ class ClosingAnswerStream(StreamJob):
     store of the recommended settings, which keeps that state on disk.
     """
 
+    sources = (CASE_CLOSURES, CSAT_SURVEYS)
+
     _SCHEMA = (
         "closure_file string, closure_row bigint, survey_file string, survey_row bigint, "
         "numero_requete string, login string, delay_seconds bigint, q1_resolution double"
@@ -118,15 +123,19 @@ class ClosingAnswerStream(StreamJob):
 class ClosedCaseUploadStream(MergingJob):
     """The closed-case fact, kept current from the workbooks that land in ``inbox``; faulty ones are quarantined."""
 
-    def __init__(self, spark: SparkSession, folder: str, inbox: str):
-        super().__init__(spark, folder)
-        self.inbox = inbox
+    sources = (UPLOADS,)
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+        super().__init__(spark, inbox, folder)
         counts = ", ".join(f"{name} bigint" for name in (*CASE_STATUSES, "total"))
         self.table = self._table("closed_cases", f"work_date date, login string, {counts}", week_of("work_date"))
         self.quarantine = self._table("quarantine", "src_file string, status string, reason string")
 
-    def watch(self, every: str | None = None) -> StreamingQuery:
-        return self.start(stream_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name), every=every)
+    def _streams(self) -> list[DataFrame]:
+        return [stream_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name)]
+
+    def deliver(self, uploads: DataFrame) -> None:
+        unpack_uploads(uploads, self.inbox)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         empty = scan_empty_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name)

@@ -1,87 +1,87 @@
-"""Entry points that backfill each streaming job from a folder of stored exports and return its table."""
+"""Entry points of the streaming jobs.
+
+:func:`follow` runs a job on live folders. The others backfill one from stored exports and return its table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyboard import filesystem
 from tallyboard.analytics.jobs import load_teams
-from tallyboard.sinks.files import unpack_uploads
 from tallyboard.sinks.outputs import RunOutput
-from tallyboard.sources.catalog import CASE_CLOSURES, CSAT_SURVEYS, MAIL_MESSAGES, UPLOADS
-from tallyboard.sources.tables import scan_source
+from tallyboard.streaming.base import StreamJob
 from tallyboard.streaming.cases import CaseStatusStream, ClosedCaseUploadStream, ClosingAnswerStream
 from tallyboard.streaming.mails import MailDedupStream, MailSessionStream, MailVolumeStream
-from tallyboard.streaming.replay import DEFAULT_BATCHES, arrival_batches, fresh_inbox, replay
+from tallyboard.streaming.replay import DEFAULT_BATCHES, replay
 from tallyboard.streaming.satisfaction import TeamSatisfactionStream, UnresolvedAlertStream
 
+JOBS = {
+    "mail_volume": MailVolumeStream,
+    "mail_dedup": MailDedupStream,
+    "mail_sessions": MailSessionStream,
+    "case_status": CaseStatusStream,
+    "closure_surveys": ClosingAnswerStream,
+    "team_csat": TeamSatisfactionStream,
+    "unresolved_alerts": UnresolvedAlertStream,
+    "workbook_arrivals": ClosedCaseUploadStream,
+}
+
+
+def _job(output: RunOutput, name: str, input_dir: str, inbox: str) -> StreamJob:
+    static_inputs = [load_teams(output.spark, input_dir)] if JOBS[name] is TeamSatisfactionStream else []
+    return JOBS[name](output.spark, inbox, output.table(f"stream_{name}"), *static_inputs)
+
 
-def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return RunOutput(spark, output_dir).table(name)
+def follow(spark: SparkSession, name: str, input_dir: str, output_dir: str, every: str | None = None) -> StreamingQuery:
+    """Start one of :data:`JOBS` on the files that arrive under ``input_dir``, resuming from its checkpoint."""
+    return _job(RunOutput(spark, output_dir), name, input_dir, inbox=input_dir).start(every)
 
 
-def stream_mail_volume(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+def backfill(
+    spark: SparkSession, name: str, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
+    """Feed one of :data:`JOBS` the stored exports in the order in which they arrived."""
+    output = RunOutput(spark, output_dir)
+    return replay(_job(output, name, input_dir, filesystem.join(output.folder, "inboxes", name)), input_dir, batches)
+
+
+def stream_mail_volume(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily mail counts per agent current, closing each day to very late rows."""
-    job = MailVolumeStream(spark, _folder(spark, output_dir, "mail_volume_stream"))
-    return replay(job, input_dir, [MAIL_MESSAGES], batches)
+    return backfill(spark, "mail_volume", input_dir, output_dir)
 
 
-def stream_mail_dedup(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_mail_dedup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop the mails that overlapping exports send again, passing each one on once."""
-    job = MailDedupStream(spark, _folder(spark, output_dir, "mail_dedup_stream"))
-    return replay(job, input_dir, [MAIL_MESSAGES], batches)
+    return backfill(spark, "mail_dedup", input_dir, output_dir)
 
 
-def stream_mail_sessions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_mail_sessions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each agent's arriving mails into spells of continuous work."""
-    job = MailSessionStream(spark, _folder(spark, output_dir, "mail_session_stream"))
-    return replay(job, input_dir, [MAIL_MESSAGES], batches)
+    return backfill(spark, "mail_sessions", input_dir, output_dir)
 
 
-def stream_case_status(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_case_status(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the current status and owner of every case from closings that arrive out of order."""
-    job = CaseStatusStream(spark, _folder(spark, output_dir, "case_status_stream"))
-    return replay(job, input_dir, [CASE_CLOSURES], batches)
+    return backfill(spark, "case_status", input_dir, output_dir)
 
 
-def stream_closure_surveys(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_closure_surveys(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair case closings with the customer surveys answered within three days, as both exports arrive."""
-    job = ClosingAnswerStream(spark, _folder(spark, output_dir, "closing_answer_stream"))
-    return replay(job, input_dir, [CASE_CLOSURES, CSAT_SURVEYS], batches)
+    return backfill(spark, "closure_surveys", input_dir, output_dir)
 
 
-def stream_team_csat(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_team_csat(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow each team's customer satisfaction over sliding seven-day windows."""
-    job = TeamSatisfactionStream(spark, _folder(spark, output_dir, "team_csat_stream"), load_teams(spark, input_dir))
-    return replay(job, input_dir, [CSAT_SURVEYS], batches)
+    return backfill(spark, "team_csat", input_dir, output_dir)
 
 
-def stream_unresolved_alerts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_unresolved_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert a supervisor when three customers in a row say that an agent left their problem unsolved."""
-    job = UnresolvedAlertStream(spark, _folder(spark, output_dir, "unresolved_alert_stream"))
-    return replay(job, input_dir, [CSAT_SURVEYS], batches)
+    return backfill(spark, "unresolved_alerts", input_dir, output_dir)
 
 
-def stream_workbook_arrivals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """Watch an upload folder, filled from the archive, and keep the closed-case fact current."""
-    folder = _folder(spark, output_dir, "closed_case_upload_stream")
-    job = ClosedCaseUploadStream(spark, folder, fresh_inbox(spark, folder))
-    for (uploads,) in arrival_batches([scan_source(spark, input_dir, UPLOADS)], batches):
-        unpack_uploads(uploads, job.inbox)
-        job.watch().awaitTermination()
-    return job.result()
+def stream_workbook_arrivals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Watch an upload folder and keep the closed-case fact current as workbooks arrive."""
+    return backfill(spark, "workbook_arrivals", input_dir, output_dir)

@@ -35,8 +35,10 @@ def add_daily_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
 class MailVolumeStream(MergingJob):
     """Daily mail counts per login. Rows that arrive more than ``max_delay`` late go to ``too_late`` instead."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: dt.timedelta = MAX_DELAY):
-        super().__init__(spark, folder)
+    sources = (MAIL_MESSAGES,)
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, max_delay: dt.timedelta = MAX_DELAY):
+        super().__init__(spark, inbox, folder)
         self.max_delay = max_delay
         self.table = self._table("counts", "work_date date, login string, mails_befr bigint, mails_fr bigint", week_of("work_date"))
         self.too_late = self._table("too_late", MAIL_MESSAGES.schema.toDDL())
@@ -52,8 +54,10 @@ class MailVolumeStream(MergingJob):
 class MailDedupStream(MergingJob):
     """Each distinct mail once, however late its copies come. Mails without a time go to ``undated``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    sources = (MAIL_MESSAGES,)
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+        super().__init__(spark, inbox, folder)
         schema = "market string, date_message timestamp_ntz, login string, numero_requete string, first_received_at timestamp_ntz"
         self.table = self._table("mails", schema, week_of("date_message"))
         self.undated = self._table("undated", MAIL_MESSAGES.schema.toDDL())
@@ -91,8 +95,10 @@ class MailSessionStream(MergingJob):
     few dozen rows a day into the merge.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: dt.timedelta = SESSION_GAP, max_delay: dt.timedelta = MAX_DELAY):
-        super().__init__(spark, folder)
+    sources = (MAIL_MESSAGES,)
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, gap: dt.timedelta = SESSION_GAP, max_delay: dt.timedelta = MAX_DELAY):
+        super().__init__(spark, inbox, folder)
         self.gap = gap
         self.max_delay = max_delay
         schema = "login string, started_at timestamp_ntz, ended_at timestamp_ntz, mails bigint"

@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard import filesystem
 from tallyboard.incremental.batches import received_between
 from tallyboard.operators.rows import stack
-from tallyboard.sources.catalog import Source
 from tallyboard.sources.tables import scan_sources
-from tallyboard.streaming.base import StreamJob, stream_source
+from tallyboard.streaming.base import StreamJob
 
 DEFAULT_BATCHES = 3
 
@@ -27,20 +26,11 @@ def arrival_batches(tables: Sequence[DataFrame], batches: int) -> Iterator[list[
         yield [received_between(df, start, end) for df in tables]
 
 
-def fresh_inbox(spark: SparkSession, folder: str) -> str:
-    """The folder in which a backfill lands its rows. Landing them twice would count them twice."""
-    inbox = filesystem.join(folder, "inbox")
-    if filesystem.exists(spark, inbox):
-        raise FileExistsError(f"{folder} was backfilled before; choose another folder")
-    return inbox
-
-
-def replay(job: StreamJob, input_dir: str, sources: Sequence[Source], batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Land the sources batch by batch, restarting the job from its checkpoint for each, and return its result."""
-    spark, inbox = job.spark, fresh_inbox(job.spark, job.folder)
-    folders = [filesystem.join(inbox, source.name) for source in sources]
-    for parts in arrival_batches(scan_sources(spark, input_dir, *sources), batches):
-        for part, folder in zip(parts, folders):
-            part.write.mode("append").parquet(folder)
-        job.start(*(stream_source(spark, folder, source) for folder, source in zip(folders, sources))).awaitTermination()
+def replay(job: StreamJob, input_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Fill the job's inbox batch by batch, restarting the job from its checkpoint for each, and return its result."""
+    if filesystem.exists(job.spark, job.inbox):
+        raise FileExistsError(f"{job.inbox} already exists; filling it again would count its rows twice")
+    for tables in arrival_batches(scan_sources(job.spark, input_dir, *job.sources), batches):
+        job.deliver(*tables)
+        job.start().awaitTermination()
     return job.result()

@@ -13,6 +13,7 @@ from tallyboard.operators.rows import filter_present
 from tallyboard.operators.running import accumulate
 from tallyboard.plans.facts import scored_surveys
 from tallyboard.scratch import materialize
+from tallyboard.sources.catalog import CSAT_SURVEYS
 from tallyboard.streaming.base import MergingJob
 
 WINDOW_DAYS = 7
@@ -28,8 +29,10 @@ class TeamSatisfactionStream(MergingJob):
     ``teams`` maps each login to its team. The aggregate's state is one small row per team and day.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, teams: DataFrame, days: int = WINDOW_DAYS):
-        super().__init__(spark, folder)
+    sources = (CSAT_SURVEYS,)
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, teams: DataFrame, days: int = WINDOW_DAYS):
+        super().__init__(spark, inbox, folder)
         self.teams = materialize(filter_present(teams, "equipe"))
         self.days = days
         schema = "equipe string, window_start date, surveys bigint, mean_friendliness double, resolution_rate double"
@@ -61,8 +64,10 @@ class UnresolvedAlertStream(MergingJob):
     running count, so a login with a large share of the answers is still spread over many tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, length: int = UNSOLVED_IN_A_ROW):
-        super().__init__(spark, folder)
+    sources = (CSAT_SURVEYS,)
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, length: int = UNSOLVED_IN_A_ROW):
+        super().__init__(spark, inbox, folder)
         self.length = length
         answer = "src_file string, src_row bigint, received_at timestamp_ntz"
         self.table = self._table("alerts", f"login string, alert_no int, {answer}, run_started_at timestamp_ntz")

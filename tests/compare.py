@@ -32,6 +32,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str, statement: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = tuple((value is None, str(value)) for value in row if not isinstance(value, float))
     return exact, tuple(f"{value + 0.0:.7g}" if isinstance(value, float) else "" for value in row)
