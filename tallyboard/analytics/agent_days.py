@@ -12,9 +12,8 @@ from tallyboard.operators.aggregate import AGENT_DAY, daily_contributions, sum_b
 from tallyboard.operators.rows import drop_inactive_rows, fill_zero, stack
 from tallyboard.plans import calls, facts
 from tallyboard.plans.config import DEFAULTS, SENT_MAIL_COUNTS, SENT_MAIL_METRICS, ScorecardConfig
-from tallyboard.plans.scorecard import Tables
-from tallyboard.scratch import materialize
 from tallyboard.sources import catalog
+from tallyboard.sources.catalog import Tables
 
 AGENT_DAY_SOURCES = (
     catalog.ROSTER,
@@ -36,8 +35,7 @@ def agent_day_facts(sources: Tables, config: ScorecardConfig = DEFAULTS) -> Data
     hours = facts.production_hours(sources["attendance"], roster.select("agent", "login").distinct(), config)
     mails = daily_contributions(sources, SENT_MAIL_COUNTS)
     counted = daily_contributions(sources, config.tally_counts, config.date_formats)
-    blocks = materialize(calls.blocks_titled(sources["call_report_rows"], [config.handled_title]))
-    handled = calls.chosen_cells(blocks, config.handled_title, config)
+    handled = calls.chosen_cells(sources["call_report_rows"], [config.handled_title], config)
     contributions = stack(
         [
             hours.select(*AGENT_DAY, row_total(catalog.HOUR_COLUMNS).alias("hours")),

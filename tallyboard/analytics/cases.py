@@ -93,7 +93,10 @@ def closing_time_percentiles(lifetimes: DataFrame, percent_points: Sequence[int]
     return (
         filter_present(lifetimes, "seconds_to_close")
         .groupBy(week_of("opened_at").alias("week_start"))
-        .agg(F.count("*").alias("case_count"), estimated_percentiles(F.col("seconds_to_close"), percent_points).alias("all"))
+        .agg(
+            F.count("*").alias("case_count"),
+            estimated_percentiles(F.col("seconds_to_close"), percent_points).alias("all"),
+        )
         .select("*", labelled_percentiles(F.col("all"), percent_points))
         .select("week_start", "percent_point", "case_count", F.col("estimate").alias("estimate_seconds"))
     )
@@ -131,7 +134,9 @@ def agent_handoffs(mails: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("handoffs"),
             F.count_distinct(CASE).alias("case_count"),
-            F.avg(seconds_between(F.col("previous.date_message"), "date_message").cast("double")).alias("mean_wait_seconds"),
+            F.avg(
+                seconds_between(F.col("previous.date_message"), "date_message").cast("double")
+            ).alias("mean_wait_seconds"),
         )
     )
 

@@ -95,7 +95,8 @@ def team_day_case_sketches(mails: DataFrame, teams: DataFrame) -> DataFrame:
 def cases_touched(sketches: DataFrame) -> DataFrame:
     """Estimated distinct cases per team and month, per team and per month, from the daily sketches alone."""
     levels = [["equipe", "month_start"], ["equipe"], ["month_start"]]
-    merged = sketches.withColumn("month_start", month_of("work_date")).groupingSets(levels, "equipe", "month_start").agg(
+    by_month = sketches.withColumn("month_start", month_of("work_date"))
+    merged = by_month.groupingSets(levels, "equipe", "month_start").agg(
         level_name().alias("level_name"),
         F.sum("mails").alias("mails"),
         F.hll_sketch_estimate(F.hll_union_agg("cases")).alias("approx_cases"),

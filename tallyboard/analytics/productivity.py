@@ -49,7 +49,9 @@ def team_rollup(agent_days: DataFrame) -> DataFrame:
         F.sum("items").alias("items"),
     )
     return totals.select(
-        "level_name", "equipe", "month_start", "agents", "hours", "items", ratio("items", "hours").alias("items_per_hour")
+        "level_name", "equipe", "month_start", "agents", "hours", "items", ratio(
+            "items", "hours"
+        ).alias("items_per_hour")
     )
 
 
@@ -75,7 +77,9 @@ def rolling_productivity(agent_days: DataFrame, spans: Sequence[int] = ROLLING_S
     for days in spans:
         trailing = Window.partitionBy("login").orderBy("_day_no").rangeBetween(1 - days, 0)
         hours, items = F.sum("hours").over(trailing), F.sum("items").over(trailing)
-        figures += [hours.alias(f"hours_{days}d"), items.alias(f"items_{days}d"), ratio(items, hours).alias(f"rate_{days}d")]
+        figures += [
+            hours.alias(f"hours_{days}d"), items.alias(f"items_{days}d"), ratio(items, hours).alias(f"rate_{days}d")
+        ]
     return agent_days.withColumn("_day_no", F.unix_date("work_date")).select(*AGENT_DAY, *figures)
 
 
@@ -125,6 +129,9 @@ def team_handling_time(call_fact: DataFrame, teams: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("agents"),
             F.sum("calls").alias("calls"),
-            *(ratio(F.sum(f"{name}_seconds"), F.sum(f"{name}_calls")).alias(f"mean_{name}_seconds") for name in durations),
+            *(
+                ratio(F.sum(f"{name}_seconds"), F.sum(f"{name}_calls")).alias(f"mean_{name}_seconds")
+                for name in durations
+            ),
         )
     )

@@ -25,7 +25,9 @@ def _month() -> Column:
 def marks(evaluations: DataFrame) -> DataFrame:
     """Every evaluation that has a mark, of any type, as ``login``, ``evaluated_at`` and ``mark``."""
     rows = evaluations.select(
-        normalize_key("agent").alias("login"), F.col("date_evaluation").alias("evaluated_at"), nan_as_null("note").alias("mark")
+        normalize_key("agent").alias("login"), F.col(
+            "date_evaluation"
+        ).alias("evaluated_at"), nan_as_null("note").alias("mark")
     )
     return filter_present(rows, "mark")
 
@@ -54,7 +56,9 @@ def evaluation_effect(evaluations: DataFrame, surveys: DataFrame, days: int = EF
     Each span is the difference of two running totals, so evaluations are never paired with single scores.
     """
     scores = surveys.select(
-        normalize_key("owner_lastname").alias("login"), F.col("date_enquete").alias("at"), nan_as_null("q3a_amabilite").alias("score")
+        normalize_key(
+            "owner_lastname"
+        ).alias("login"), F.col("date_enquete").alias("at"), nan_as_null("q3a_amabilite").alias("score")
     )
     edges = (
         filter_present(evaluations, "agent", "date_evaluation")
@@ -66,7 +70,9 @@ def evaluation_effect(evaluations: DataFrame, surveys: DataFrame, days: int = EF
             plus_seconds("date_evaluation", F.col("edge") * (days * SECONDS_PER_DAY)).alias("at"),
         )
     )
-    totals = as_of(edges, filter_present(scores, "score"), ["login"], "at", sums={"answers": F.lit(1), "points": F.col("score")})
+    totals = as_of(
+        edges, filter_present(scores, "score"), ["login"], "at", sums={"answers": F.lit(1), "points": F.col("score")}
+    )
 
     def gained(total: str, end: int) -> Column:
         at_start, at_end = (F.max(F.when(F.col("edge") == edge, F.col(total))) for edge in (end - 1, end))
@@ -93,7 +99,9 @@ def evaluation_coverage(mails: DataFrame, evaluations: DataFrame, teams: DataFra
     rows = stack(
         [
             authored_mails(mails).select("login", _month(), F.lit(1).alias("mail")),
-            filter_equals(scored_evaluations(evaluations), "channel", MAIL).select("login", _month(), F.lit(1).alias("evaluation")),
+            filter_equals(
+                scored_evaluations(evaluations), "channel", MAIL
+            ).select("login", _month(), F.lit(1).alias("evaluation")),
         ]
     )
     reviewed = F.col("evaluations") > 0

@@ -26,11 +26,13 @@ FROM mail_messages WHERE cree_par IS NOT NULL AND date_message IS NOT NULL
 
 AGENT_DAY_FACTS = f"""
 WITH parts AS (
-    SELECT work_date, login, hours FROM ({_DAILY_HOURS}) JOIN (SELECT DISTINCT agent, login FROM ({AGENT_ROSTER})) USING (agent)
+    SELECT work_date, login, hours
+    FROM ({_DAILY_HOURS}) JOIN (SELECT DISTINCT agent, login FROM ({AGENT_ROSTER})) USING (agent)
     UNION ALL BY NAME SELECT work_date, login, mails_fr + mails_befr AS mails FROM ({MAIL_VOLUME})
     UNION ALL BY NAME SELECT work_date, login, {typed_count("cell_text")} AS calls FROM ({chosen_cells("Traités")})
     UNION ALL BY NAME SELECT work_date, login, bat_bo AS tallies FROM ({TYPED_TALLIES})
-    UNION ALL BY NAME SELECT work_date, login, list_sum([bat_ba, bat_pdd, bat_rs])::DOUBLE AS tallies FROM ({COUNTED_TALLIES})
+    UNION ALL BY NAME SELECT work_date, login, list_sum([bat_ba, bat_pdd, bat_rs])::DOUBLE AS tallies
+    FROM ({COUNTED_TALLIES})
 ), days AS (
     SELECT work_date, login, coalesce(sum(hours), 0) AS hours, coalesce(sum(mails), 0)::BIGINT AS mails,
         coalesce(sum(calls), 0)::BIGINT AS calls, coalesce(sum(tallies), 0) AS tallies
@@ -42,7 +44,8 @@ FROM days LEFT JOIN ({LOGIN_TEAMS}) USING (login) WHERE hours <> 0 OR mails <> 0
 
 ATTENDANCE_ACTIVITY_GAPS = f"""
 SELECT work_date, login, equipe,
-    CASE WHEN hours > 0 AND items <= 0 THEN 'no_activity' WHEN items > 0 AND hours <= 0 THEN 'no_hours' END AS gap, hours, items
+    CASE WHEN hours > 0 AND items <= 0 THEN 'no_activity' WHEN items > 0 AND hours <= 0 THEN 'no_hours' END AS gap,
+        hours, items
 FROM ({AGENT_DAY_FACTS}) WHERE gap IS NOT NULL
 """
 
@@ -83,13 +86,15 @@ WITH worked AS (
 )
 SELECT *, (first_date - lag(last_date) OVER (PARTITION BY agent ORDER BY first_date) - 1)::INT AS rest_days_before
 FROM (
-    SELECT agent, min(work_date) AS first_date, max(work_date) AS last_date, count(*)::INT AS days_worked, sum(hours) AS hours
+    SELECT agent, min(work_date) AS first_date, max(work_date) AS last_date, count(*)::INT AS days_worked,
+        sum(hours) AS hours
     FROM worked GROUP BY agent, streak
 )
 """
 
 TEAM_HANDLING_TIME = f"""
-SELECT equipe, {month("work_date")} AS month_start, count(DISTINCT login) AS agents, sum(appels_traites)::BIGINT AS calls,
+SELECT equipe, {month("work_date")} AS month_start, count(DISTINCT login) AS agents,
+    sum(appels_traites)::BIGINT AS calls,
     sum(duree_moy_traitement * appels_traites) / sum(appels_traites) FILTER (duree_moy_traitement IS NOT NULL)
         AS mean_handling_seconds,
     sum(duree_moy_com * appels_traites) / sum(appels_traites) FILTER (duree_moy_com IS NOT NULL) AS mean_talk_seconds
@@ -108,11 +113,13 @@ WITH sent AS (
 SELECT s.market, s.week_start, s.mails, coalesce(CASE s.market WHEN 'FR' THEN fr ELSE befr END, 0) AS hours,
     CASE WHEN hours > 0 THEN s.mails / hours END AS mails_per_hour,
     coalesce(p.mails, 0) AS previous_mails, s.mails / p.mails AS week_ratio
-FROM sent s LEFT JOIN staffed USING (week_start) LEFT JOIN sent p ON p.market = s.market AND p.week_start = s.week_start - 7
+FROM sent s LEFT JOIN staffed USING (week_start)
+LEFT JOIN sent p ON p.market = s.market AND p.week_start = s.week_start - 7
 """
 
 MAIL_DAY_OUTLIERS = f"""
-WITH daily AS (SELECT login, work_date, count(*) AS mails FROM ({AUTHORED_MAILS}) WHERE numero_requete IS NOT NULL GROUP BY ALL)
+WITH daily AS (SELECT login, work_date, count(*) AS mails FROM ({AUTHORED_MAILS})
+    WHERE numero_requete IS NOT NULL GROUP BY ALL)
 SELECT *, CASE WHEN mails > q3_mails + 1.5 * (q3_mails - q1_mails) THEN 'high'
     WHEN mails < q1_mails - 1.5 * (q3_mails - q1_mails) THEN 'low' END AS direction
 FROM daily JOIN (
@@ -130,11 +137,13 @@ SELECT *, mails / sum(mails) OVER (PARTITION BY market) AS market_share FROM (
 
 CASE_TIMELINE = f"""
 WITH opened AS (
-    SELECT numero_requete, count(*) AS mails, count(DISTINCT {key("cree_par")}) AS logins, min(date_message) AS opened_at
+    SELECT numero_requete, count(*) AS mails, count(DISTINCT {key("cree_par")}) AS logins,
+        min(date_message) AS opened_at
     FROM mail_messages WHERE numero_requete IS NOT NULL AND date_message IS NOT NULL GROUP BY ALL
 ), closed AS (
     SELECT numero_requete, count(DISTINCT date_fermeture) AS times, min(date_fermeture) AS closed_at
-    FROM opened JOIN case_closures USING (numero_requete) WHERE feed = 'closed' AND date_fermeture >= opened_at GROUP BY ALL
+    FROM opened JOIN case_closures USING (numero_requete)
+    WHERE feed = 'closed' AND date_fermeture >= opened_at GROUP BY ALL
 ), answered AS (SELECT numero_requete, avg({number("q1_resolution")}) AS mean_resolution FROM csat_surveys GROUP BY ALL)
 SELECT opened.*, coalesce(times, 0) AS closings, closed_at,
     (epoch_us(closed_at) - epoch_us(opened_at)) // 1000000 AS seconds_to_close, mean_resolution
@@ -144,9 +153,11 @@ FROM opened LEFT JOIN closed USING (numero_requete) LEFT JOIN answered USING (nu
 CASE_BACKLOG = f"""
 WITH cases AS (SELECT opened_at::DATE AS opened, closed_at::DATE AS closed FROM ({CASE_TIMELINE})),
 calendar AS (
-    SELECT unnest(generate_series(min(opened), greatest(max(opened), max(closed)), INTERVAL 1 DAY))::DATE AS work_date FROM cases
+    SELECT unnest(generate_series(min(opened), greatest(max(opened), max(closed)), INTERVAL 1 DAY))::DATE AS work_date
+    FROM cases
 )
-SELECT work_date, count(*) FILTER (opened = work_date) AS cases_opened, count(*) FILTER (closed = work_date) AS cases_closed,
+SELECT work_date, count(*) FILTER (opened = work_date) AS cases_opened,
+    count(*) FILTER (closed = work_date) AS cases_closed,
     count(*) FILTER (closed IS NULL OR closed > work_date) AS backlog,
     count(*) FILTER ((closed IS NULL OR closed > work_date) AND work_date - opened >= 7) AS aged_backlog
 FROM calendar JOIN cases ON opened <= work_date GROUP BY work_date
@@ -155,12 +166,14 @@ FROM calendar JOIN cases ON opened <= work_date GROUP BY work_date
 DUPLICATE_CASE_ROOTS = f"""
 WITH RECURSIVE links AS (
     SELECT numero_requete, min(requete_parente) AS parent_case FROM case_closures
-    WHERE feed = 'closed' AND {stripped("statut")} = 'Doublon' AND numero_requete IS NOT NULL AND requete_parente IS NOT NULL
+    WHERE feed = 'closed' AND {stripped("statut")} = 'Doublon' AND numero_requete IS NOT NULL
+        AND requete_parente IS NOT NULL
     GROUP BY ALL
 ), descendants(numero_requete, root_case, hops) AS (
     SELECT numero_requete, parent_case, 1 FROM links WHERE parent_case NOT IN (SELECT numero_requete FROM links)
     UNION ALL
-    SELECT links.numero_requete, root_case, hops + 1 FROM links JOIN descendants ON parent_case = descendants.numero_requete
+    SELECT links.numero_requete, root_case, hops + 1
+    FROM links JOIN descendants ON parent_case = descendants.numero_requete
 )
 SELECT * FROM links LEFT JOIN descendants USING (numero_requete)
 """
@@ -193,7 +206,8 @@ HANDOFF_RANK = f"""
 WITH edges AS MATERIALIZED ({AGENT_HANDOFFS}), scores_0 AS MATERIALIZED (
     SELECT login, sum(received)::BIGINT AS handoffs_in, sum(sent)::BIGINT AS handoffs_out,
         count(*) OVER () AS n, 1 / count(*) OVER () AS score
-    FROM (SELECT to_login AS login, handoffs AS received, 0 AS sent FROM edges UNION ALL SELECT from_login, 0, handoffs FROM edges)
+    FROM (SELECT to_login AS login, handoffs AS received, 0 AS sent FROM edges UNION ALL SELECT from_login, 0, handoffs
+        FROM edges)
     GROUP BY login
 ), {_RANK_STEPS}
 SELECT login, score, handoffs_in, handoffs_out FROM scores_20
@@ -219,8 +233,10 @@ SELECT src_file, src_row, e.login,
     count(score) FILTER (date_enquete >= date_evaluation) AS surveys_after,
     avg(score) FILTER (date_enquete >= date_evaluation) AS mean_after
 FROM (SELECT *, {key("agent")} AS login FROM evaluations WHERE agent IS NOT NULL AND date_evaluation IS NOT NULL) e
-LEFT JOIN (SELECT {key("owner_lastname")} AS login, date_enquete, {number("q3a_amabilite")} AS score FROM csat_surveys) s
-    ON s.login = e.login AND date_enquete >= date_evaluation - INTERVAL 14 DAY AND date_enquete < date_evaluation + INTERVAL 14 DAY
+LEFT JOIN (SELECT {key("owner_lastname")} AS login, date_enquete, {number("q3a_amabilite")} AS score
+    FROM csat_surveys) s
+    ON s.login = e.login AND date_enquete >= date_evaluation - INTERVAL 14 DAY
+        AND date_enquete < date_evaluation + INTERVAL 14 DAY
 GROUP BY ALL
 """
 
@@ -233,11 +249,13 @@ QUALIFY row_number() OVER (PARTITION BY src_file, src_row ORDER BY date_evaluati
 """
 
 EVALUATION_COVERAGE = f"""
-SELECT equipe, month_start, count(DISTINCT login) AS active_agents, count(DISTINCT login) FILTER (reviewed) AS reviewed_agents,
+SELECT equipe, month_start, count(DISTINCT login) AS active_agents,
+    count(DISTINCT login) FILTER (reviewed) AS reviewed_agents,
     count(*) FILTER (reviewed IS NULL) AS unreviewed_mails
 FROM (SELECT login, {month("work_date")} AS month_start FROM ({AUTHORED_MAILS}))
 LEFT JOIN (
-    SELECT DISTINCT login, {month("work_date")} AS month_start, true AS reviewed FROM ({SCORED_EVALUATIONS}) WHERE channel = 'mail'
+    SELECT DISTINCT login, {month("work_date")} AS month_start, true AS reviewed FROM ({SCORED_EVALUATIONS})
+    WHERE channel = 'mail'
 ) USING (login, month_start)
 LEFT JOIN ({LOGIN_TEAMS}) USING (login) GROUP BY ALL
 """

@@ -44,7 +44,9 @@ def _config(options: argparse.Namespace) -> ScorecardConfig:
 def _run(output: RunOutput, options: argparse.Namespace) -> None:
     """Stage, merge and publish the scorecard from loaded exports."""
     plans.run_scorecard(
-        output.spark, options.input, output.folder, output.run_date, _config(options), options.resume, options.single_file
+        output.spark, options.input, output.folder, output.run_date, _config(
+            options
+        ), options.resume, options.single_file
     )
 
 
@@ -124,7 +126,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, handler: Callable, *flags: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(
-            name, help=handler.__doc__, description=handler.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+            name,
+            help=handler.__doc__,
+            description=handler.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         sub.set_defaults(handler=handler, run_date=None)
         sub.add_argument("--output", required=True, help="folder of the results")
@@ -151,7 +156,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     follow = command("follow", _follow, "--input")
     follow.add_argument("job", choices=streaming.JOBS)
-    follow.add_argument("--every", help='keep running at this interval, such as "5 minutes"; by default, catch up and stop')
+    follow.add_argument(
+        "--every", help='keep running at this interval, such as "5 minutes"; by default, catch up and stop'
+    )
     return parser
 
 

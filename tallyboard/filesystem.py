@@ -1,4 +1,7 @@
-"""Small metadata operations on any file system that the Spark session can reach."""
+"""Small metadata operations on any file system that the Spark session can reach.
+
+PySpark has no interface for these, so this is the one module that calls into the JVM directly.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *parts: str) -> str:
@@ -70,3 +73,17 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this run just made removed when the application ends."""
     fs, location = _resolve(spark, path)
     fs.deleteOnExit(location)
+
+
+def input_files(df: DataFrame) -> DataFrame:
+    """The ``uri`` of every file listed for ``df``. Unlike ``df.inputFiles()``, no name is copied into Python."""
+    spark = df.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of everything that ``df`` reads, known without running a job."""
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(index).computeStats().sizeInBytes())) for index in range(scans.size()))

@@ -1,4 +1,8 @@
-"""Reading a spreadsheet cell, a struct of ``kind`` and stored ``value``, as text, a number or a time."""
+"""Reading spreadsheet cells as text, numbers and times.
+
+A *stored* cell is a struct of its ``kind`` and the ``value`` that the file holds. :func:`read_cell` interprets it
+once, after which taking it as any declared type is cheap.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyboard.functions.dates import MONTH_FIRST, SECONDS_PER_DAY, clock_time, normalize_timestamp, plus_seconds
+from tallyboard.functions.dates import (
+    ISO_DATE,
+    MONTH_FIRST,
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    clock_time,
+    normalize_timestamp,
+    plus_seconds,
+)
 from tallyboard.functions.numbers import parse_decimal
-from tallyboard.sources.xlsx import DATE_1900, DATE_1904, DURATION, TEXT
+from tallyboard.sources.xlsx import DATE_1900, DATE_1904, DURATION
 
 # What people and exporting tools write in a cell to say that it has no value.
 MISSING_MARKERS = ("", "NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan", "None")
@@ -39,29 +51,35 @@ def _formatted_date(cell: Column) -> Column:
 def _formatted_duration(cell: Column) -> Column:
     signed = _whole_seconds(cell)
     seconds, sign = F.abs(signed), F.when(signed < 0, "-").otherwise("")
-    clock = F.format_string("%s%d:%02d:%02d", sign, F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60)
-    return F.when(cell["kind"] == DURATION, clock)
-
+    hours, minutes = F.floor(seconds / SECONDS_PER_HOUR), F.floor(seconds / 60) % 60
+    return F.when(cell["kind"] == DURATION, F.format_string("%s%d:%02d:%02d", sign, hours, minutes, seconds % 60))
 
-def has_value(cell: Column) -> Column:
-    """False for an empty cell, an error cell and a missing-value marker."""
-    return cell.isNotNull() & ~cell["value"].isin(*MISSING_MARKERS)
 
+def read_cell(stored: Column) -> Column:
+    """A stored cell's ``kind``, ``text`` and ``number``, and whether it is ``filled`` or a missing-value marker.
 
-def cell_text(cell: Column) -> Column:
-    """Text unchanged, dates as ``yyyy-MM-dd HH:mm:ss``, durations as ``H:MM:SS``, other numbers in plain digits."""
-    return F.coalesce(_formatted_date(cell).cast("string"), _formatted_duration(cell), cell["value"])
+    Text is unchanged, dates are ``yyyy-MM-dd HH:mm:ss``, durations ``H:MM:SS`` and other numbers plain digits. A
+    number keeps its value whatever its format shows. Empty cells and error cells are null.
+    """
+    value = stored["value"]
+    cell = F.struct(
+        stored["kind"].alias("kind"),
+        F.coalesce(_formatted_date(stored).cast("string"), _formatted_duration(stored), value).alias("text"),
+        parse_decimal(value).alias("number"),
+        (~value.isin(*MISSING_MARKERS)).alias("filled"),
+    )
+    return F.when(stored.isNotNull(), cell)
 
 
 def cell_as(cell: Column, data_type: T.DataType, formats: Sequence[str] = MONTH_FIRST) -> Column:
-    """The cell as a declared type; null if it has no value or none of that type.
+    """A cell from :func:`read_cell` as a declared type; null if it has no value or none of that type.
 
-    A number keeps its value whatever its format shows. A time is a date-formatted cell or typed text.
+    A time is a date-formatted cell or text typed in one of the ``formats``.
     """
     if isinstance(data_type, T.NumericType):
-        value = parse_decimal(cell["value"])
+        value = cell["number"]
     elif isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        value = F.coalesce(_formatted_date(cell), normalize_timestamp(cell["value"], formats))
+        value = normalize_timestamp(cell["text"], [ISO_DATE, *formats])
     else:
-        value = F.when(has_value(cell), cell_text(cell))
+        value = F.when(cell["filled"], cell["text"])
     return value.try_cast(data_type)

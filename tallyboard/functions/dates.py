@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from tallyboard.functions.names import ColumnOrName, as_column
 from tallyboard.functions.text import WHITE_SPACE
 
-MONTH_FIRST = ("yyyy-MM-dd", "M/d/yyyy")
-DAY_FIRST = ("yyyy-MM-dd", "d/M/yyyy")
+ISO_DATE = "yyyy-MM-dd"
+MONTH_FIRST = (ISO_DATE, "M/d/yyyy")
+DAY_FIRST = (ISO_DATE, "d/M/yyyy")
 
-MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+_EPOCH = "1970-01-01"
+
 _DATE_FIELDS = {
     "yyyy": "(?<year>(?!0000)[0-9]{4})",
     "MM": "(?<month>0[1-9]|1[0-2])",
@@ -27,7 +30,10 @@ _DATE_FIELDS = {
 }
 _TIME_OF_DAY = "(?<time> (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
 _PADDING = "[" + "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE) + "]*+"
-_DURATION = rf"\A{_PADDING}(?:([0-9]+) days )?([0-9]+):([0-5][0-9]):([0-5][0-9](?:\.[0-9]+)?){_PADDING}\z"
+_DURATION = rf"\A{_PADDING}((?:[0-9]+ days )?[0-9]+:[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?){_PADDING}\z"
+
+# Most dates look like this, and a cast reads them at a quarter of the cost of the full patterns.
+_PLAIN_ISO = r"\A[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def _pattern_of(date_format: str) -> str:
@@ -40,11 +46,13 @@ def _pattern_of(date_format: str) -> str:
 
 def _parse(column: ColumnOrName, formats: Sequence[str], iso_layout: str, data_type: str) -> Column:
     text = as_column(column).cast("string")
-    readings = [
-        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_layout).try_cast(data_type))
-        for pattern in map(_pattern_of, formats)
+    spellings = [
+        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_layout))
+        for pattern in map(_pattern_of, dict.fromkeys(formats))
     ]
-    return F.coalesce(*readings)
+    if formats[0] == ISO_DATE:
+        spellings.insert(0, F.when(text.rlike(_PLAIN_ISO), text))
+    return F.coalesce(*(iso_text.try_cast(data_type) for iso_text in spellings))
 
 
 def normalize_date(column: ColumnOrName, formats: Sequence[str] = MONTH_FIRST) -> Column:
@@ -71,11 +79,11 @@ def day_number_to_date(day: ColumnOrName, year: Column | int, month: Column | in
 
 def duration_to_seconds(column: ColumnOrName) -> Column:
     """Seconds in ``[N days ]H:MM:SS[.fraction]``; anything else, bare numbers too, gives null."""
-    text = as_column(column).cast("string")
-    days, hours, minutes, seconds = (
-        F.concat(F.lit("0"), F.regexp_extract(text, _DURATION, group)).cast("double") for group in (1, 2, 3, 4)
-    )
-    return F.when(text.rlike(_DURATION), days * SECONDS_PER_DAY + hours * 3600 + minutes * 60 + seconds)
+    duration = F.regexp_extract(as_column(column).cast("string"), _DURATION, 1)
+    # Text that is no duration leaves a single empty part, and so has no minutes.
+    parts = F.split(F.concat(F.lit("0"), F.replace(duration, F.lit(" days "), F.lit(":"))), ":")
+    seconds, minutes, hours, days = (F.try_element_at(parts, F.lit(-place)).cast("double") for place in (1, 2, 3, 4))
+    return F.coalesce(days, F.lit(0)) * SECONDS_PER_DAY + hours * SECONDS_PER_HOUR + minutes * 60 + seconds
 
 
 def day_of(column: ColumnOrName) -> Column:
@@ -104,7 +112,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def epoch_seconds(column: ColumnOrName) -> Column:
     """Exact clock seconds since 1970-01-01, as a decimal."""
-    return seconds_between(clock_time("1970-01-01"), column)
+    return seconds_between(clock_time(_EPOCH), column)
 
 
 def time_slot(column: ColumnOrName, width: dt.timedelta) -> Column:
@@ -115,3 +123,8 @@ def time_slot(column: ColumnOrName, width: dt.timedelta) -> Column:
 def plus_seconds(start: ColumnOrName, seconds: Column) -> Column:
     """A clock time moved by a whole number of seconds."""
     return as_column(start) + seconds.cast("long").cast("interval second")
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The clock time that :func:`epoch_seconds` measures, cut down to the second."""
+    return plus_seconds(clock_time(_EPOCH), F.floor(seconds))

@@ -48,7 +48,9 @@ def typed_date(text: str, slashed_format: str = "%m/%d/%Y") -> str:
 
 
 def typed_count(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({stripped(text)}, '[0-9]{{1,18}}') THEN TRY_CAST({stripped(text)} AS BIGINT) END"
+    return f"""
+    CASE WHEN regexp_full_match({stripped(text)}, '[0-9]{{1,18}}') THEN TRY_CAST({stripped(text)} AS BIGINT) END
+    """
 
 
 def typed_seconds(text: str) -> str:

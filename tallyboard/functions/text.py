@@ -15,7 +15,11 @@ WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if char
 
 def trim_label(column: ColumnOrName) -> Column:
     """Strip outer white space, tabs and no-break spaces included, and keep the case."""
-    return F.btrim(as_column(column).cast("string"), F.lit(WHITE_SPACE))
+    text = as_column(column).cast("string")
+    # Trimming by a set of characters costs more than the scan; text with visible ASCII at both ends needs none.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalize_key(column: ColumnOrName) -> Column:

@@ -10,6 +10,7 @@ from tallyboard.functions.dates import normalize_date, week_of
 from tallyboard.functions.text import normalize_key
 from tallyboard.operators.columns import nans_as_nulls
 from tallyboard.operators.rows import filter_present
+from tallyboard.session import together
 from tallyboard.sinks.merge_table import BatchId, MergeTable
 from tallyboard.sources.catalog import HOUR_COLUMNS
 
@@ -26,12 +27,18 @@ def _latest_lines(lines: DataFrame) -> DataFrame:
     return current.select(*_KEY, "last.*", "versions")
 
 
+def _corrected(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return _latest_lines(stored.unionByName(changes))
+
+
 class CurrentAttendance:
     """The stored lines keep their arrival time, so batches may be applied in any order."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = MergeTable(
-            spark, filesystem.join(folder, "current"), f"agent string, work_date date, {_LINE}, versions bigint", week_of("work_date")
+            spark, filesystem.join(
+                folder, "current"
+            ), f"agent string, work_date date, {_LINE}, versions bigint", week_of("work_date")
         )
         self.quarantine = MergeTable(
             spark, filesystem.join(folder, "quarantine"), f"date_saisie string, pseudos string, {_LINE}, reason string"
@@ -43,9 +50,10 @@ class CurrentAttendance:
         rows = nans_as_nulls(attendance).withColumns(
             {"agent": normalize_key("pseudos"), "work_date": normalize_date("date_saisie"), "versions": F.lit(1)}
         )
-        self.quarantine.append(batch, filter_present(rows.withColumn("reason", reason), "reason"))
-        self.table.upsert(
-            batch, _latest_lines(filter_present(rows, *_KEY)), lambda stored, new: _latest_lines(stored.unionByName(new))
+        together(
+            attendance.sparkSession,
+            lambda: self.table.upsert(batch, _latest_lines(filter_present(rows, *_KEY)), _corrected),
+            lambda: self.quarantine.append(batch, filter_present(rows.withColumn("reason", reason), "reason")),
         )
 
     def read(self) -> DataFrame:

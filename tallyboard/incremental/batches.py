@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import clock_time, month_of
 from tallyboard.operators.rows import stack
+from tallyboard.sources.catalog import Tables
 
-Tables = Mapping[str, DataFrame]
 Moment = dt.date | str
 
 

@@ -91,6 +91,8 @@ def restated_agent_days(
     if later.run_date <= earlier_run:
         raise ValueError(f"The run date {later.run_date} must be after the earlier run of {earlier_run}")
     closures = scan_source(spark, input_dir, CASE_CLOSURES)
-    inputs = {RunOutput(spark, later.folder, earlier_run): received_between(closures, None, earlier_run), later: closures}
+    inputs = {
+        RunOutput(spark, later.folder, earlier_run): received_between(closures, None, earlier_run), later: closures
+    }
     before, after = concurrently(spark, lambda run: run.stage("closed_cases", closed_cases(inputs[run])), inputs)
     return restated_closings(before, after, published_until=earlier_run.replace(day=1))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import week_of
-from tallyboard.incremental.batches import Tables
 from tallyboard.operators.aggregate import AGENT_DAY
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.facts import mail_volume
 from tallyboard.sinks.merge_table import MergeTable
+from tallyboard.sources.catalog import Tables
 
 
 class StoredMailVolume:
@@ -22,7 +22,9 @@ class StoredMailVolume:
         self.config = config
         self._additive = [*(count.metric for count in config.mail_counts), "batches"]
         counts = ", ".join(f"{name} bigint" for name in self._additive)
-        self.table = MergeTable(spark, folder, f"work_date date, login string, {counts}, last_batch date", week_of("work_date"))
+        self.table = MergeTable(
+            spark, folder, f"work_date date, login string, {counts}, last_batch date", week_of("work_date")
+        )
 
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self._additive)

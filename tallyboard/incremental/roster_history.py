@@ -24,17 +24,23 @@ def next_history(history: DataFrame, teams: DataFrame, valid_from: dt.date) -> D
         return F.struct(start.alias("valid_from"), end.cast("date").alias("valid_to"), F.col(team).alias("equipe"))
 
     periods = F.array(
-        F.when(known, period(F.col("valid_from"), F.when(moves, F.lit(valid_from)).otherwise(F.col("valid_to")), "equipe")),
+        F.when(
+            known, period(F.col("valid_from"), F.when(moves, F.lit(valid_from)).otherwise(F.col("valid_to")), "equipe")
+        ),
         F.when(moves | ~known, period(F.lit(valid_from), F.lit(None), "new_team")),
     )
-    return history.join(version, "login", "full").select("login", F.inline(F.array_compact(periods)), listed.alias("listed_now"))
+    return history.join(version, "login", "full").select(
+        "login", F.inline(F.array_compact(periods)), listed.alias("listed_now")
+    )
 
 
 class RosterHistory:
     """A stored table with one row per login and period; ``valid_to`` is exclusive, and null while open."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MergeTable(spark, folder, "login string, valid_from date, valid_to date, equipe string, listed_now boolean")
+        self.table = MergeTable(
+            spark, folder, "login string, valid_from date, valid_to date, equipe string, listed_now boolean"
+        )
 
     def merge(self, roster: DataFrame, valid_from: dt.date) -> None:
         """Merge a raw roster that holds from ``valid_from``. A version seen before is skipped."""

@@ -11,58 +11,83 @@ from pyspark.sql import functions as F
 
 from tallyboard import filesystem
 from tallyboard.functions.dates import clock_time, month_of
-from tallyboard.incremental.batches import Tables, received_between
+from tallyboard.incremental.batches import received_between
 from tallyboard.operators.columns import TEMPORAL_TYPES, keys_first, work_day
-from tallyboard.operators.rows import filter_equals, stack
+from tallyboard.operators.rows import stack
+from tallyboard.operators.skew import salted_join
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
-from tallyboard.plans.facts import agent_roster
-from tallyboard.plans.scorecard import CALLS_TABLE, FACTS, ROSTER_TABLE, agent_scorecard
+from tallyboard.plans.scorecard import agent_scorecard
 from tallyboard.scratch import materialize_measured
 from tallyboard.sinks.merge_table import MergeTable
-from tallyboard.sources.catalog import CALL_REPORT_ROWS, ROSTER, SOURCES
+from tallyboard.sources.catalog import CALL_REPORT_ROWS, ROSTER, SOURCES, Tables
 
 log = logging.getLogger(__name__)
 
+# None stands for the rows whose date could not be read, which are stored like a date of their own.
 Dates = Collection[dt.date | None]
 
-_FILE = ["src_file", "received_at"]
+_FILE = ["source_table", "src_file", "received_at"]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _is_among(day: Column, dates: Dates) -> Column:
-    known = day.isin([date for date in dates if date])
-    return F.coalesce(known, F.lit(False)) | day.isNull() if None in dates else known
+def _partition_label(day: Column) -> Column:
+    return F.coalesce(day.cast("string"), F.lit(_NULL_PARTITION))
+
 
+def _is_among(day: Column, dates: Dates) -> Column:
+    listed = ", ".join(f"DATE '{date}'" for date in dates if date)
+    known_dates = F.expr(f"CAST(array({listed}) AS ARRAY<DATE>)")
+    return F.coalesce(F.array_contains(known_dates, day), F.lit(None in dates))
 
-def _whole_reports(grid: DataFrame, some_rows: DataFrame) -> DataFrame:
-    """All rows of the call reports that have one of ``some_rows``, since blocks only make sense in their file."""
-    return grid.join(some_rows.select("src_file").distinct(), "src_file", "left_semi")
 
+def touched_dates(
+    sources: Tables, new_files: DataFrame, since: str, config: ScorecardConfig = DEFAULTS
+) -> set[dt.date | None]:
+    """The work dates that new files, none received before ``since``, bear on.
 
-def touched_dates(sources: Tables, new_rows: Tables, config: ScorecardConfig = DEFAULTS) -> set[dt.date | None]:
-    """The work dates that new rows bear on: their own, or every day of the month for a call report."""
-    tables = {**new_rows, ROSTER_TABLE: agent_roster(sources[ROSTER.name])}
-    dated = [fact.build(tables, config).select("work_date") for name, fact in FACTS.items() if name != CALLS_TABLE]
-    reports = _whole_reports(sources[CALL_REPORT_ROWS.name], new_rows[CALL_REPORT_ROWS.name])
-    month_days = F.explode(F.sequence(month_of("report_month"), F.last_day("report_month")))
-    reported = reports.select("report_month").distinct().select(month_days.alias("work_date"))
-    return {date for (date,) in stack([*dated, reported]).distinct().collect()}
+    A row bears on its own date. One added to a call report can change any block of it, and so bears on every day
+    that the report covers.
+    """
+    file_dates = stack(
+        received_between(df, since, None).select(
+            F.lit(name).alias("source_table"),
+            "src_file",
+            "received_at",
+            work_day(df, SOURCES[name].date, config.formats_of(name)).alias("work_date"),
+        )
+        for name, df in sources.items()
+        if SOURCES[name].date
+    )
+    own_dates = file_dates.distinct().join(new_files, _FILE, "left_semi").select("work_date")
+
+    new_reports = new_files.where(F.col("source_table") == CALL_REPORT_ROWS.name)
+    months = sources[CALL_REPORT_ROWS.name].select("src_file", month_of("report_month").alias("month")).distinct()
+    day_offset = F.explode(F.sequence(F.lit(0), F.dayofmonth(F.last_day("month")) - 1))
+    reported_dates = (
+        months.join(new_reports, "src_file", "left_semi")
+        .withColumn("offset", day_offset)
+        .select(F.date_add("month", "offset").alias("work_date"))
+    )
+    return {date for (date,) in own_dates.union(reported_dates).distinct().collect()}
 
 
 def rows_for_dates(sources: Tables, dates: Dates, config: ScorecardConfig = DEFAULTS) -> Tables:
-    """The source rows from which the scorecard of these dates can be rebuilt."""
-    known = sorted(date for date in dates if date)
+    """Enough of the sources to rebuild the scorecard of these dates.
+
+    Times are cut at a plain bound, which lets the scans skip the older row groups. Call reports are kept whole,
+    since blocks only make sense within their file.
+    """
+    first = min((date for date in dates if date), default=dt.date.max)
 
     def narrowed(name: str, df: DataFrame) -> DataFrame:
         if name == CALL_REPORT_ROWS.name:
-            months = {date.replace(day=1) for date in known}
-            return _whole_reports(df, df.where(_is_among(month_of("report_month"), months)))
+            in_reach = df.where(F.col("report_month") >= F.lit(first.replace(day=1))).select("src_file").distinct()
+            return salted_join(df, in_reach, ["src_file"])
         column = SOURCES[name].date
         if column is None:
             return df
-        if known and isinstance(df.schema[column].dataType, TEMPORAL_TYPES):
-            # Unlike the list of dates, a plain bound lets the scan skip whole row groups.
-            df = df.where(F.col(column) >= clock_time(known[0]))
+        if isinstance(df.schema[column].dataType, TEMPORAL_TYPES):
+            df = df.where(F.col(column) >= clock_time(first))
         return df.where(_is_among(work_day(df, column, config.formats_of(name)), dates))
 
     return {name: narrowed(name, df) for name, df in sources.items()}
@@ -78,9 +103,8 @@ class PublishedScorecard:
         self.spark = spark
         self.config = config
         self.path = filesystem.join(folder, "scorecard")
-        self.ledger = MergeTable(
-            spark, filesystem.join(folder, "files_taken_in"), "source_table string, src_file string, received_at timestamp_ntz"
-        )
+        ledger_schema = "source_table string, src_file string, received_at timestamp_ntz"
+        self.ledger = MergeTable(spark, filesystem.join(folder, "files_taken_in"), ledger_schema)
 
     def read(self) -> DataFrame:
         stored = self.spark.read.parquet(self.path)
@@ -88,9 +112,9 @@ class PublishedScorecard:
 
     def refresh(self, sources: Tables) -> None:
         """Take in the files of ``sources`` that the ledger lacks. A new roster file bears on every date."""
-        files = stack(df.select(F.lit(name).alias("source_table"), *_FILE) for name, df in sources.items()).distinct()
+        files = stack(df.withColumn("source_table", F.lit(name)).select(_FILE) for name, df in sources.items())
         new_files, seen = materialize_measured(
-            files.join(self.ledger.read(), files.columns, "left_anti"),
+            files.distinct().join(self.ledger.read(), _FILE, "left_anti"),
             sources=F.collect_set("source_table"),
             since=F.min("received_at").cast("string"),
         )
@@ -100,11 +124,7 @@ class PublishedScorecard:
         if not refreshes or ROSTER.name in seen["sources"]:
             self._replace(agent_scorecard(sources, self.config), self._stored_dates() | {None})
         else:
-            new_rows = {
-                name: received_between(df, seen["since"], None).join(filter_equals(new_files, "source_table", name), _FILE, "left_semi")
-                for name, df in sources.items()
-            }
-            dates = touched_dates(sources, new_rows, self.config)
+            dates = touched_dates(sources, new_files, seen["since"], self.config)
             rebuilt = agent_scorecard(rows_for_dates(sources, dates, self.config), self.config)
             self._replace(rebuilt.where(_is_among(F.col("work_date"), dates)), dates)
         self.ledger.append(refreshes + 1, new_files)
@@ -116,12 +136,14 @@ class PublishedScorecard:
     def _replace(self, rows: DataFrame, dates: Dates) -> None:
         """Overwrite the dates that ``rows`` have, and empty those of ``dates`` that they lack."""
         observation = Observation()
-        label = F.coalesce(F.col("work_date").cast("string"), F.lit(_NULL_PARTITION))
-        observed = rows.hint("rebalance", "work_date").observe(observation, F.collect_set(label).alias("labels"))
-        observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("work_date").parquet(self.path)
+        labels = F.collect_set(_partition_label(F.col("work_date"))).alias("labels")
+        # Rebalancing gathers each date into few files, yet splits a date that is too large for one task.
+        writer = rows.hint("rebalance", "work_date").observe(observation, labels).write.partitionBy("work_date")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
         written = set(observation.get["labels"])
         emptied = {str(date) if date else _NULL_PARTITION for date in dates} - written
-        for name in emptied:
-            rows.drop("work_date").limit(0).write.mode("overwrite").parquet(filesystem.join(self.path, f"work_date={name}"))
+        no_rows = rows.drop("work_date").limit(0)
+        for label in emptied:
+            no_rows.write.mode("overwrite").parquet(filesystem.join(self.path, f"work_date={label}"))
         log.info("Rewrote %d dates and emptied %d in %s", len(written), len(emptied), self.path)

@@ -25,7 +25,9 @@ def closed_cases_as_of(day: str) -> str:
 
 RESTATED_AGENT_DAYS = f"""
 SELECT work_date, login, CASE WHEN earlier.total IS NULL THEN 'added' ELSE 'changed' END AS change_kind,
-    earlier.total AS total_before, later.total AS total_after, earlier.fermee AS fermee_before, later.fermee AS fermee_after
-FROM ({closed_cases_among("case_closures")}) later LEFT JOIN ({closed_cases_as_of("2022-12-02")}) earlier USING (work_date, login)
+    earlier.total AS total_before, later.total AS total_after, earlier.fermee AS fermee_before,
+        later.fermee AS fermee_after
+FROM ({closed_cases_among("case_closures")}) later
+LEFT JOIN ({closed_cases_as_of("2022-12-02")}) earlier USING (work_date, login)
 WHERE work_date < '2022-12-01' AND earlier.total IS DISTINCT FROM later.total
 """

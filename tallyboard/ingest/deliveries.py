@@ -31,7 +31,7 @@ _FILE_RECORDS = "files"
 
 def delivery_name() -> Column:
     """The part of ``src_file`` before its last slash; empty if it has none."""
-    return F.regexp_replace("src_file", r"/?[^/]*+\z", "")
+    return F.left("src_file", F.length("src_file") - F.length(file_name()) - 1)
 
 
 def check_deliveries(uploads: DataFrame, records: DataFrame, workbooks: Sequence[Workbook] = DELIVERY) -> DataFrame:
@@ -61,12 +61,12 @@ def header_drift(records: DataFrame, workbooks: Sequence[Workbook] = DELIVERY) -
         records.where(F.col("src_row").isNull())
         .select("src_file", F.posexplode("cells").alias("index", "cell"))
         .where(F.col("cell.kind") == xlsx.TEXT)
-        .withColumns({"file_name": file_name(), "header": header_label(F.col("cell.value"))})
+        .withColumns({"file_name": file_name(), "header": header_label(F.col("cell.text"))})
         .withColumn("required", F.array_contains(required, F.col("header")))
     )
     return headers.groupBy("file_name", "header").agg(
         F.count_distinct("src_file").alias("files"),
-        F.count_distinct("cell.value").alias("spellings"),
+        F.count_distinct("cell.text").alias("spellings"),
         (F.min("index") + 1).alias("min_column"),
         (F.max("index") + 1).alias("max_column"),
         F.max("required").alias("required"),

@@ -90,10 +90,8 @@ def run_scorecard_from_workbooks(
 
     tables = {source.name: decoded.table(source, config) for source in catalog.FLAT_SOURCES}
     tables[catalog.CALL_REPORT_ROWS.name] = decoded.call_reports(report_month)
-    rejected = faults.select("delivery")
-    accepted = {
-        name: rows.join(rejected, delivery_name() == rejected["delivery"], "left_anti") for name, rows in tables.items()
-    }
+    is_rejected = delivery_name() == faults["delivery"]
+    accepted = {name: rows.join(faults, is_rejected, "left_anti") for name, rows in tables.items()}
     ScorecardRun(output, config).execute(accepted, single_file=single_file)
     return output.read(SCORECARD_TABLE)
 

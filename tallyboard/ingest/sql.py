@@ -5,7 +5,8 @@ from tallyboard.plans.sql import QUALITY_EVALUATIONS
 
 EXPORTED_CUSTOMER_SURVEYS = f"""
 SELECT nullif(src_file, '') AS src_file, src_row, date_enquete, nullif(owner_lastname, '') AS owner_lastname,
-    nullif(origin, '') AS origin, {number("q3a_amabilite")} AS q3a_amabilite, {number("q1_resolution")} AS q1_resolution,
+    nullif(origin, '') AS origin, {number("q3a_amabilite")} AS q3a_amabilite,
+        {number("q1_resolution")} AS q1_resolution,
     nullif(numero_requete, '') AS numero_requete, nullif(commentaire, '') AS commentaire
 FROM csat_surveys
 """

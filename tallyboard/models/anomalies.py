@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import or_zero, ratio
 from tallyboard.operators.aggregate import AGENT_DAY
 from tallyboard.operators.rows import filter_present, stack
 from tallyboard.scratch import materialize
+from tallyboard.sources.catalog import Tables
 
 REVIEW_SCORE = 6.0
 # How all agents vary on a metric counts as much as this many of an agent's own days.
@@ -24,39 +25,68 @@ _IQR_PER_SIGMA = 1.349
 _SIGMA_PER_MEAN_DEVIATION = 1.2533
 
 
-def _daily_values(facts: Mapping[str, DataFrame]) -> DataFrame:
-    """One ``value`` per login, day and ``metric`` that has a record."""
-    rows = filter_present(stack(facts.values()), *AGENT_DAY)
-    metrics = [name for name in rows.columns if name not in AGENT_DAY]
-    days = rows.groupBy(*AGENT_DAY).agg(
-        *((F.avg(name) if name in MEAN_METRICS else F.sum(name)).cast("double").alias(name) for name in metrics)
+def _reading(value: Column, quartiles: Column) -> Column:
+    return F.struct(
+        value.alias("value"),
+        quartiles[1].alias("usual_value"),
+        F.abs(value - quartiles[1]).alias("deviation"),
+        ((quartiles[2] - quartiles[0]) / _IQR_PER_SIGMA).alias("own_sigma"),
+    )
+
+
+def _compared_days(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Each agent-day with two arrays in the order of ``metrics``: its ``readings``, and the agent's recorded ``days``.
+
+    Rows are reduced to one per day first, so an agent's window is bounded by the calendar.
+    """
+    daily = rows.groupBy(*AGENT_DAY).agg(
+        *((F.avg(name) if name in MEAN_METRICS else F.sum(name)).alias(name) for name in metrics)
     )
-    return filter_present(days.unpivot(list(AGENT_DAY), metrics, "metric", "value"), "value")
+    own_days, shares = Window.partitionBy("login"), F.lit([0.25, 0.5, 0.75])
+    values = F.array(*metrics).cast("array<double>")
+    quartiles = F.array(*(F.percentile(name, shares).over(own_days) for name in metrics))
+    return daily.select(
+        *AGENT_DAY,
+        values.alias("values"),
+        quartiles.alias("quartiles"),
+        F.array(*(F.count(name).over(own_days) for name in metrics)).alias("days"),
+    ).select(*AGENT_DAY, "days", F.zip_with("values", "quartiles", _reading).alias("readings"))
 
 
-def anomaly_scores(facts: Mapping[str, DataFrame], teams: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
+def _pooled_sigmas(compared: DataFrame) -> list[float]:
+    """How far all agents stray from their own medians: one figure per metric."""
+    deviations = compared.select(F.posexplode("readings.deviation").alias("place", "deviation"))
+    means = deviations.groupBy("place").agg(or_zero(F.avg("deviation")))
+    return [mean * _SIGMA_PER_MEAN_DEVIATION for _, mean in sorted(means.collect())]
+
+
+def anomaly_scores(facts: Tables, teams: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
     """Score each agent-day by its most unusual metric, in robust standard deviations from the agent's median.
 
     An agent's spread comes from their quartiles, which a few wild days cannot move. It is blended with the
     spread of all agents, so that a short or very steady history does not make every small change an anomaly.
     """
-    own_days = Window.partitionBy("login", "metric")
-    quartiles = F.col("quartiles")
-    compared = materialize(
-        _daily_values(facts)
-        .withColumns({"quartiles": F.percentile("value", [0.25, 0.5, 0.75]).over(own_days), "days": F.count("*").over(own_days)})
-        .withColumns({"usual_value": quartiles[1], "own_sigma": (quartiles[2] - quartiles[0]) / _IQR_PER_SIGMA})
-        .drop("quartiles")
-    )
-    deviation, days = F.abs(F.col("value") - F.col("usual_value")), F.col("days")
-    # One row per metric, whatever the number of agents.
-    pooled = compared.groupBy("metric").agg((F.avg(deviation) * _SIGMA_PER_MEAN_DEVIATION).alias("pooled_sigma"))
-    sigma = F.sqrt((days * F.col("own_sigma") ** 2 + PRIOR_DAYS * F.col("pooled_sigma") ** 2) / (days + PRIOR_DAYS))
-    worst = F.max(F.struct(or_zero(ratio(deviation, sigma)).alias("anomaly_score"), "metric", "value", "usual_value"))
+    rows = filter_present(stack(facts.values()), *AGENT_DAY)
+    metrics = [name for name in rows.columns if name not in AGENT_DAY]
+    compared = materialize(_compared_days(rows, metrics))
+    pooled_sigmas = F.lit(_pooled_sigmas(compared)).cast("array<double>")
+
+    def scored(reading: Column, place: Column) -> Column:
+        days = F.get("days", place)
+        blended = days * reading["own_sigma"] ** 2 + PRIOR_DAYS * F.get(pooled_sigmas, place) ** 2
+        score = or_zero(ratio(reading["deviation"], F.sqrt(blended / (days + PRIOR_DAYS))))
+        finding = F.struct(
+            score.alias("anomaly_score"),
+            F.get(F.lit(metrics), place).alias("metric"),
+            reading["value"].alias("value"),
+            reading["usual_value"].alias("usual_value"),
+        )
+        return F.when(reading["value"].isNotNull(), finding)
+
     return (
-        compared.join(F.broadcast(pooled), "metric")
-        .groupBy(*AGENT_DAY)
-        .agg(worst.alias("worst"), F.count("*").cast("int").alias("metrics_compared"))
+        compared.where(F.array_max("readings.value").isNotNull())
+        .select(*AGENT_DAY, F.array_compact(F.transform("readings", scored)).alias("findings"))
+        .select(*AGENT_DAY, F.array_max("findings").alias("worst"), F.size("findings").alias("metrics_compared"))
         .join(teams, "login", "left")
         .select(*AGENT_DAY, "equipe", "worst.*", "metrics_compared")
         .withColumn("needs_review", F.col("anomaly_score") >= review_score)

@@ -28,7 +28,9 @@ def team_mail_forecast(mails: DataFrame, teams: DataFrame, origin: dt.date, hori
     """
     age = F.datediff(F.lit(origin), "work_date")
     recent = {
-        f"weekday_{day}": or_zero(F.sum(F.when(age.between(1, 7 * HISTORY_WEEKS) & (F.weekday("work_date") == day), F.col("mails"))))
+        f"weekday_{day}": or_zero(
+            F.sum(F.when(age.between(1, 7 * HISTORY_WEEKS) & (F.weekday("work_date") == day), F.col("mails")))
+        )
         for day in _WEEKDAYS
     }
     team_days = daily_mails(mails).join(filter_present(teams, "equipe"), "login").groupBy("equipe", "work_date")
@@ -47,5 +49,10 @@ def team_mail_forecast(mails: DataFrame, teams: DataFrame, origin: dt.date, hori
     return (
         history.withColumn("work_date", days)
         .join(daily.where(age <= 0), ["equipe", "work_date"], "left")
-        .select("equipe", "work_date", or_zero("mails").alias("actual_mails"), (F.col("volume") / weeks * share).alias("forecast_mails"))
+        .select(
+            "equipe",
+            "work_date",
+            or_zero("mails").alias("actual_mails"),
+            (F.col("volume") / weeks * share).alias("forecast_mails"),
+        )
     )

@@ -13,7 +13,14 @@ from tallyboard.plans.facts import agent_roster, login_teams
 from tallyboard.plans.scorecard import ROSTER_TABLE, build_facts
 from tallyboard.sinks.outputs import RunOutput
 from tallyboard.sinks.snapshots import RunDate, snapshot_path
-from tallyboard.sources.catalog import CASE_CLOSURES, CSAT_SURVEYS, EVALUATIONS, MAIL_MESSAGES, ROSTER, SCORECARD_SOURCES
+from tallyboard.sources.catalog import (
+    CASE_CLOSURES,
+    CSAT_SURVEYS,
+    EVALUATIONS,
+    MAIL_MESSAGES,
+    ROSTER,
+    SCORECARD_SOURCES,
+)
 from tallyboard.sources.tables import scan_source, scan_source_set, scan_sources
 
 MODEL_TABLE = "resolution_model"
@@ -51,7 +58,9 @@ def agent_segments(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def team_mail_forecast(spark: SparkSession, input_dir: str, origin: dt.date = FORECAST_ORIGIN) -> DataFrame:
     """Each team's daily mail volume for the two weeks from ``origin``, for staffing."""
-    return forecast.team_mail_forecast(scan_source(spark, input_dir, MAIL_MESSAGES), load_teams(spark, input_dir), origin)
+    return forecast.team_mail_forecast(
+        scan_source(spark, input_dir, MAIL_MESSAGES), load_teams(spark, input_dir), origin
+    )
 
 
 def scorecard_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -25,8 +25,11 @@ from tallyboard.operators.literals import literal_table
 from tallyboard.operators.ordering import FILE_ORDER
 from tallyboard.operators.rows import filter_present, stack
 from tallyboard.operators.running import as_of
+from tallyboard.operators.skew import salted_join
 from tallyboard.plans.config import AUTOMATIC_LOGIN, CASE_STATUSES, PLACEHOLDER_CASE
 from tallyboard.plans.facts import MAIL, PHONE, survey_channel
+from tallyboard.scratch import materialize
+from tallyboard.session import together
 
 FEATURES = (
     "by_phone",
@@ -47,20 +50,25 @@ TYPICAL_MARK, MARK_PRIOR = 75.0, 3
 TYPICAL_RESOLUTION, RESOLUTION_PRIOR = 0.7, 20
 
 
-def _with_case_history(answers: DataFrame, mails: DataFrame, closures: DataFrame) -> DataFrame:
-    written = case_mails(mails).where(F.col("login") != AUTOMATIC_LOGIN).withColumnRenamed("date_message", "at")
+def _case_events(answers: DataFrame, mails: DataFrame, closures: DataFrame) -> DataFrame:
+    """The mails and closings of the answered cases, which are a small part of all cases."""
+    written = case_mails(mails).where(F.col("login") != AUTOMATIC_LOGIN)
+    closed = case_closings(closures).withColumn("status", normalize_key("statut"))
     events = stack(
         [
-            written.select(CASE, "at", F.lit(1).alias("mail")),
-            written.groupBy(CASE, "login").agg(F.min("at").alias("at")).select(CASE, "at", F.lit(1).alias("author")),
-            case_closings(closures).select(
-                CASE, F.col("date_fermeture").alias("at"), F.lit(1).alias("closing"), normalize_key("statut").alias("status")
-            ),
+            written.select(CASE, F.col("date_message").alias("at"), F.lit(1).alias("mail"), "login"),
+            closed.select(CASE, F.col("date_fermeture").alias("at"), F.lit(1).alias("closing"), "status"),
         ]
     )
+    answered = answers.where(F.col(CASE) != PLACEHOLDER_CASE).select(CASE).distinct()
+    return materialize(salted_join(events, answered, [CASE]))
+
+
+def _with_case_history(answers: DataFrame, events: DataFrame) -> DataFrame:
+    first_mails = filter_present(events, "mail").groupBy(CASE, "login").agg(F.min("at").alias("at"))
     return as_of(
         answers,
-        events.where(F.col(CASE) != PLACEHOLDER_CASE),
+        stack([events, first_mails.withColumn("author", F.lit(1))]),
         [CASE],
         "at",
         sums={"mails": F.col("mail"), "authors": F.col("author"), "closings": F.col("closing")},
@@ -69,7 +77,9 @@ def _with_case_history(answers: DataFrame, mails: DataFrame, closures: DataFrame
 
 
 def _with_agent_history(answers: DataFrame, known_answers: DataFrame, evaluations: DataFrame) -> DataFrame:
-    events = stack([marks(evaluations).withColumnRenamed("evaluated_at", "at"), known_answers.select("login", "at", "solved")])
+    events = stack(
+        [marks(evaluations).withColumnRenamed("evaluated_at", "at"), known_answers.select("login", "at", "solved")]
+    )
     mark, solved = F.col("mark"), F.col("solved")
     sums = {
         "marks": mark.between(0, 100).cast("int"),
@@ -112,9 +122,16 @@ def answer_features(
         F.col("q1_resolution").cast("int").alias("solved"),
         (F.col("date_enquete") < clock_time(known_before)).alias("known"),
     )
-    informed = _with_case_history(_with_agent_history(answers, answers.where("known"), evaluations), mails, closures)
+    with_agents, events = together(
+        surveys.sparkSession,
+        lambda: _with_agent_history(answers, answers.where("known"), evaluations),
+        lambda: _case_events(answers, mails, closures),
+    )
+    informed = _with_case_history(with_agents, events)
     features = _features()
-    return informed.select(*FILE_ORDER, "solved", "known", *(or_zero(features[name].cast("double")).alias(name) for name in FEATURES))
+    return informed.select(
+        *FILE_ORDER, "solved", "known", *(or_zero(features[name].cast("double")).alias(name) for name in FEATURES)
+    )
 
 
 def train_resolution_model(examples: DataFrame, model_path: str) -> None:
@@ -122,7 +139,9 @@ def train_resolution_model(examples: DataFrame, model_path: str) -> None:
 
     One neutral example of each outcome is added, which keeps the fit defined when history is short or one-sided.
     """
-    neutral = literal_table(examples.sparkSession, [(0,), (1,)], "solved int").withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
+    neutral = literal_table(
+        examples.sparkSession, [(0,), (1,)], "solved int"
+    ).withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(labelCol="solved", regParam=REGULARIZATION, tol=1e-4),

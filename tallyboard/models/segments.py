@@ -73,6 +73,8 @@ def agent_segments(agent_days: DataFrame, k: int = SEGMENTS) -> DataFrame:
         raise ValueError(f"There must be at least {len(SHARES)} segments, one per kind of work")
     totals = agent_days.groupBy("login").agg(*(F.sum(name).alias(name) for name in (*SHARES.values(), "items")))
     mixes = materialize(
-        totals.where(F.col("items") > 0).select("login", *((F.col(kind) / F.col("items")).alias(share) for share, kind in SHARES.items()))
+        totals.where(F.col("items") > 0).select(
+            "login", *((F.col(kind) / F.col("items")).alias(share) for share, kind in SHARES.items())
+        )
     )
     return _assigned(mixes, _centres(mixes, k)).drop("distance")

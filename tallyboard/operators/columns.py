@@ -13,6 +13,7 @@ from tallyboard.functions.names import as_column
 from tallyboard.functions.numbers import nan_as_null
 from tallyboard.functions.text import NO_BREAK_SPACE, normalize_key, repair_text
 
+FLOATING_TYPES = (T.DoubleType, T.FloatType)
 TEMPORAL_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -84,7 +85,7 @@ def repair_encoding(df: DataFrame, columns: Sequence[str], strict: bool = False)
 
 def nans_as_nulls(df: DataFrame) -> DataFrame:
     """Make NaN null in every floating-point column; Spark would count it and spread it through sums."""
-    floats = [field.name for field in df.schema if isinstance(field.dataType, (T.DoubleType, T.FloatType))]
+    floats = [field.name for field in df.schema if isinstance(field.dataType, FLOATING_TYPES)]
     return df.withColumns({name: nan_as_null(name) for name in floats}) if floats else df
 
 

@@ -61,7 +61,9 @@ def chain_roots(parents: DataFrame) -> DataFrame:
         unfinished = walks.where(~F.col("done"))
         if seen["done"] in (0, seen["rows"]):
             return stack([*finished, unfinished.select("node", "parent")]).drop("done")
-        onward = stack([*finished, unfinished]).select(F.col("node").alias("root"), F.struct("root", "hops", "done").alias("next"))
+        onward = stack([*finished, unfinished]).select(
+            F.col("node").alias("root"), F.struct("root", "hops", "done").alias("next")
+        )
         walks = salted_join(unfinished, onward, ["root"]).select(
             "node", "parent", "next.root", (F.col("hops") + F.col("next.hops")).alias("hops"), "next.done"
         )
@@ -82,7 +84,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
     weights = [or_zero(F.sum(name)).alias(name) for name in ("weight_in", "weight_out")]
     is_sink = F.col("weight_out") == 0
-    nodes, seen = materialize_measured(ends.groupBy("node").agg(*weights), nodes=F.count("*"), sinks=F.count_if(is_sink))
+    nodes, seen = materialize_measured(
+        ends.groupBy("node").agg(*weights), nodes=F.count("*"), sinks=F.count_if(is_sink)
+    )
     size = max(seen["nodes"], 1)
     scores, stranded = nodes.withColumn("score", F.lit(1 / size)), seen["sinks"] / size
 

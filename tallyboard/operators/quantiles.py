@@ -9,28 +9,33 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyboard.functions.dates import SECONDS_PER_HOUR
+from tallyboard.functions.numbers import any_of
 from tallyboard.operators.running import accumulate
 
 QUARTILES = {"q1": Decimal("0.25"), "median": Decimal("0.5"), "q3": Decimal("0.75")}
 
 
-def _interpolated(share: Decimal) -> Column:
-    """Aggregate: the value at position ``share * (n - 1)`` of the sorted values, counted from 0."""
-    position = (F.col("n") - 1) * F.lit(share)
-    lower, upper = (
-        F.min(F.when(F.col("up_to") > index, F.col("value"))) for index in (F.floor(position), F.ceil(position))
-    )
+def _position(share: Decimal) -> Column:
+    """Where a quantile lies among the ``n`` sorted values, counted from 0."""
+    return (F.col("n") - 1) * F.lit(share)
+
+
+def _interpolated(share: Decimal, smallest: str = "value", largest: str = "value") -> Column:
+    """Aggregate: a quantile, from sorted groups of values and the number of values ``up_to`` each group's end."""
+    position = _position(share)
+    lower = F.min(F.when(F.col("up_to") > F.floor(position), F.col(largest)))
+    upper = F.min(F.when(F.col("up_to") > F.ceil(position), F.col(smallest)))
     return lower + (upper - lower) * F.max((position % 1).cast("decimal(7,6)"))
 
 
 def exact_summary(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Decimal] = QUARTILES) -> DataFrame:
     """Per key: ``n``, ``sum``, ``mean``, sample ``std``, ``min``, ``max`` and linearly interpolated quantiles.
 
-    ``counts`` has one row per key and distinct non-null ``value``, with its number of ``rows``. Decimal values
-    keep their precision in the sum and the quantiles.
+    ``counts`` has one row per key and distinct non-null ``value``, with its number of ``rows``.
     """
     value, rows = F.col("value"), F.col("rows")
     ranked = accumulate(counts, keys, ["value"], sums={"up_to": rows}, totals={"n": rows, "sum": value * rows})
@@ -44,3 +49,56 @@ def exact_summary(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str
         *(_interpolated(share).alias(name) for name, share in quantiles.items()),
         F.max(value).alias("max"),
     )
+
+
+def _hours_with_a_quantile(moments: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Decimal]) -> DataFrame:
+    """At most two hours per key and quantile, with the values ``before`` each and the whole key's figures."""
+    hours = moments.groupBy(*keys, "hour").agg(
+        F.count("*").alias("rows"),
+        F.sum(F.col("value").cast("decimal(28,6)")).alias("sum"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    whole = Window.partitionBy(*keys)
+    placed = hours.withColumns(
+        {
+            "before": F.sum("rows").over(whole.orderBy("hour")) - F.col("rows"),
+            "n": F.sum("rows").over(whole),
+            "sum": F.sum("sum").over(whole),
+            "min": F.min("min").over(whole),
+            "max": F.max("max").over(whole),
+        }
+    )
+    first, after_last = F.col("before"), F.col("before") + F.col("rows")
+    positions = map(_position, quantiles.values())
+    return placed.where(any_of((position > first - 1) & (position < after_last) for position in positions)).drop("rows")
+
+
+def exact_time_summary(
+    times: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Decimal] = QUARTILES
+) -> DataFrame:
+    """Per key: ``n``, and the ``mean``, ``min``, quantiles and ``max`` of ``value``, each cut down to a whole second.
+
+    ``value`` is a non-null decimal number of seconds. Nearly all times differ, so counting each would shuffle every
+    row. Instead one pass counts them by the hour, and another looks, second by second, only into the hours that
+    hold a quantile. Both windows are bounded by the calendar, and the broadcast by the keys, which must be few.
+    """
+    second = F.floor("value").cast("long")
+    moments = times.withColumn("second", second).withColumn("hour", F.floor(F.col("second") / SECONDS_PER_HOUR))
+    hours = _hours_with_a_quantile(moments, keys, quantiles)
+    in_hour = Window.partitionBy(*keys, "hour").orderBy("second")
+    seconds = (
+        moments.join(F.broadcast(hours), [*keys, "hour"])
+        .groupBy(*hours.columns, "second")
+        .agg(F.count("*").alias("rows"), F.min("value").alias("earliest"), F.max("value").alias("latest"))
+        .withColumn("up_to", F.col("before") + F.sum("rows").over(in_hour))
+    )
+    # Removing the remainder first makes the division exact, however many values there are.
+    whole_sum, n = F.floor(F.max("sum"), 0), F.max("n")
+    return seconds.groupBy(*keys).agg(
+        n.alias("n"),
+        ((whole_sum - F.pmod(whole_sum, n)) / n).alias("mean"),
+        F.floor(F.min("min")).alias("min"),
+        *(F.floor(_interpolated(share, "earliest", "latest")).alias(name) for name, share in quantiles.items()),
+        F.floor(F.max("max")).alias("max"),
+    )

@@ -5,7 +5,7 @@ A *grid* has one row per sheet row: ``src_file``, ``src_row`` and ``cells``, the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,50 +13,68 @@ from pyspark.sql import functions as F
 from tallyboard.functions.dates import day_number_to_date
 from tallyboard.functions.names import as_column
 from tallyboard.functions.text import trim_label
-from tallyboard.operators.rows import stack
+from tallyboard.operators.rows import filter_present
 from tallyboard.operators.running import SLICE, accumulate_slices
 
 ROWS_PER_PAGE = 8192
 
 
-def split_stacked_tables(grid: DataFrame, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
-    """Drop blank rows and give each other row its block's ``block_no``, ``first_row``, ``header`` and ``title``.
+def _title(cells: str) -> Column:
+    return trim_label(F.get(cells, 0))
 
-    A block is a run of consecutive row numbers, so a skipped row ends it as a blank row does. The header is
-    the block's first row, and the title is that row's first cell. Files are scanned page by page, so one
-    very long file is still shared among tasks.
-    """
-    row = F.col("src_row")
+
+def _in_blocks(grid: DataFrame, rows_per_page: int, last_titled: Mapping[str, str]) -> DataFrame:
+    """The filled rows with their blocks, and per (column, label) where the file's last such block starts."""
+    row, opens = F.col("src_row"), F.col("_opens")
     own_page, next_page = F.floor(row / rows_per_page), F.floor((row + 1) / rows_per_page)
     page = Window.partitionBy("src_file", SLICE).orderBy("src_row")
     marked = (
-        grid.where(F.exists("cells", lambda cell: cell.isNotNull()))
+        filter_present(grid, "src_file")
+        .where(F.exists("cells", lambda cell: cell.isNotNull()))
         # A page's last row also visits the next page, whose first row must see it to know if it opens a block.
         .withColumn(SLICE, F.explode(F.sequence(own_page, next_page)))
         .withColumn("_opens", ~F.lag(row).over(page).eqNullSafe(row - 1))
         .where(F.col(SLICE) == own_page)
     )
-    opening = F.when(F.col("_opens"), F.struct(row.alias("first_row"), F.col("cells").alias("header")))
+    # With the whole opening row in them, the page summaries read the same shuffle as the rows do.
+    opening = F.struct(row, *(as_column(name) for name in grid.columns if name != "src_row"))
     blocks = accumulate_slices(
-        marked, ["src_file"], [row], sums={"block_no": F.col("_opens").cast("int")}, maxima={"_opening": opening}
+        marked,
+        ["src_file"],
+        [row],
+        sums={"block_no": opens.cast("int")},
+        maxima={"_opening": F.when(opens, opening)},
+        peaks={name: F.when(opens & _title("cells").contains(label), row) for name, label in last_titled.items()},
     )
     return blocks.select(
-        *grid.columns,
+        *map(as_column, grid.columns),
         F.col("block_no").cast("int"),
-        "_opening.*",
-        trim_label(F.get("_opening.header", 0)).alias("title"),
+        F.col("_opening.src_row").alias("first_row"),
+        F.col("_opening.cells").alias("header"),
+        _title("_opening.cells").alias("title"),
+        *last_titled,
     )
 
 
-def select_titled_blocks(blocks: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """For each file and ``label``, keep the last block whose title contains the label, case-sensitively."""
+def split_stacked_tables(grid: DataFrame, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
+    """Drop blank rows and give each other row its block's ``block_no``, ``first_row``, ``header`` and ``title``.
+
+    A block is a run of consecutive row numbers, so a skipped row ends it as a blank row does. The header is
+    the block's first row, and the title is that row's first cell. Files are scanned page by page, so one
+    very long file is still shared among tasks.
+    """
+    return _in_blocks(grid, rows_per_page, {})
+
 
-    def last_block(label: str) -> DataFrame:
-        titled = blocks.where(F.col("title").contains(label))
-        last = titled.groupBy("src_file").agg(F.max("block_no").alias("block_no"))
-        return titled.join(last, ["src_file", "block_no"], "left_semi").withColumn("label", F.lit(label))
+def select_titled_blocks(grid: DataFrame, labels: Sequence[str], rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
+    """Split a grid and keep, per file and ``label``, the last block whose title contains it, case-sensitively.
 
-    return stack(map(last_block, dict.fromkeys(labels)))
+    The choice is made while the blocks are cut, so it costs no shuffle of its own, however many labels there are.
+    """
+    last_titled = {f"_last_{index}": label for index, label in enumerate(dict.fromkeys(labels))}
+    chosen_for = F.array(*(F.when(F.col(start) == F.col("first_row"), label) for start, label in last_titled.items()))
+    labelled = _in_blocks(grid, rows_per_page, last_titled).withColumn("label", F.explode(chosen_for))
+    return filter_present(labelled, "label").drop(*last_titled)
 
 
 def promote_header_row(blocks: DataFrame) -> DataFrame:

@@ -30,36 +30,36 @@ def accumulate_slices(
     sums: Measures | None = None,
     maxima: Measures | None = None,
     totals: Measures | None = None,
+    peaks: Measures | None = None,
 ) -> DataFrame:
-    """Add running ``sums`` and ``maxima``, current row included, and whole-key ``totals``.
+    """Add running ``sums`` and ``maxima``, current row included, and the whole key's ``totals`` and ``peaks``.
 
     The ``SLICE`` column must never fall as ``order`` rises within a key. A null key carries nothing forward.
     """
-    sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    by_key = Window.partitionBy(*keys).orderBy(SLICE)
-    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = [
-        *((name, F.sum, value, earlier) for name, value in sums.items()),
-        *((name, F.max, value, earlier) for name, value in maxima.items()),
-        *((name, F.sum, value, whole) for name, value in totals.items()),
-    ]
-    carried = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(*(combine(value).alias(f"_carry_{name}") for name, combine, value, _ in carries))
-        .withColumns({f"_carry_{name}": combine(f"_carry_{name}").over(frame) for name, combine, _, frame in carries})
+    sums, maxima, totals, peaks = sums or {}, maxima or {}, totals or {}, peaks or {}
+    added, compared = {**sums, **totals}, {**maxima, **peaks}
+    carry = {name: f"_carry_{name}" for name in (*added, *compared)}
+
+    summaries = sliced.groupBy(*keys, SLICE).agg(
+        *(F.sum(value).alias(carry[name]) for name, value in added.items()),
+        *(F.max(value).alias(carry[name]) for name, value in compared.items()),
     )
+    slices = Window.partitionBy(*keys).orderBy(SLICE)
+
+    def over_slices(name: str) -> Column:
+        combine = F.sum if name in added else F.max
+        last = -1 if name in sums or name in maxima else Window.unboundedFollowing
+        return combine(carry[name]).over(slices.rowsBetween(Window.unboundedPreceding, last))
+
+    carried = summaries.withColumns({column: over_slices(name) for name, column in carry.items()})
+
     so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     results = {
-        **{name: or_zero(f"_carry_{name}") + or_zero(F.sum(value).over(so_far)) for name, value in sums.items()},
-        **{name: F.greatest(f"_carry_{name}", F.max(value).over(so_far)) for name, value in maxima.items()},
-        **{name: F.col(f"_carry_{name}") for name in totals},
+        **{name: or_zero(carry[name]) + or_zero(F.sum(value).over(so_far)) for name, value in sums.items()},
+        **{name: F.greatest(carry[name], F.max(value).over(so_far)) for name, value in maxima.items()},
+        **{name: F.col(carry[name]) for name in (*totals, *peaks)},
     }
-    return (
-        sliced.join(carried, [*keys, SLICE], "left")
-        .withColumns(results)
-        .drop(SLICE, *(f"_carry_{name}" for name in results))
-    )
+    return sliced.join(carried, [*keys, SLICE], "left").withColumns(results).drop(SLICE, *carry.values())
 
 
 def accumulate(

@@ -22,7 +22,9 @@ def _deletion_signatures(texts: DataFrame, distance: int) -> DataFrame:
     for _ in range(distance):
         # Cutting from left to right lists each set of positions once; a cut past the end deletes nothing.
         positions = F.explode(F.sequence("cut", F.length("variant") + 1))
-        variants = variants.withColumn("cut", positions).withColumn("variant", F.overlay("variant", F.lit(""), "cut", 1))
+        variants = variants.withColumn("cut", positions).withColumn(
+            "variant", F.overlay("variant", F.lit(""), "cut", 1)
+        )
     return variants.select(_TEXT, F.xxhash64("variant").alias("signature"))
 
 

@@ -6,17 +6,14 @@ import math
 
 from pyspark.sql import DataFrame
 
-
-def input_bytes(df: DataFrame) -> int:
-    """The stored size of everything that ``df`` reads, known without running a job."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
+from tallyboard.filesystem import input_bytes
 
 
 def balance_files(files: DataFrame, bytes_per_task: int) -> DataFrame:
     """Give costly per-file work enough tasks to fill the cluster, but not one per handful of tiny files."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
+    tasks = files.rdd.getNumPartitions()
+    if tasks < cores:
         return files.repartition(cores, "src_file")
     wanted = max(cores, math.ceil(input_bytes(files) / bytes_per_task))
-    return files.coalesce(min(wanted, files.rdd.getNumPartitions()))
+    return files.coalesce(min(wanted, tasks))

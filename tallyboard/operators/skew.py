@@ -12,9 +12,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.filesystem import input_bytes
 from tallyboard.functions.names import as_column
 from tallyboard.functions.numbers import all_of
-from tallyboard.operators.sizing import input_bytes
 
 # Rows of one key that a single task may be handed before the key is split.
 HOT_KEY_ROWS_SETTING = "spark.tallyboard.hotKeyRows"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import duration_to_seconds
-from tallyboard.functions.numbers import any_of, parse_count
+from tallyboard.functions.numbers import parse_count
 from tallyboard.functions.text import first_token
 from tallyboard.operators.joins import join_left_many
 from tallyboard.operators.reshape import (
@@ -17,17 +17,18 @@ from tallyboard.operators.reshape import (
     split_stacked_tables,
     unpivot_day_cells,
 )
-from tallyboard.operators.rows import filter_prefix, filter_present
+from tallyboard.operators.rows import filter_equals, filter_prefix, filter_present, stack
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.scratch import materialize
 
+GRID_COLUMNS = ("src_file", "src_row", "report_month", "cells")
 CELL_KEY = ("src_file", "login", "work_date")
 
 
 def report_blocks(grid: DataFrame) -> DataFrame:
     """Every block of every report, banners included, with its place, size and title."""
     return (
-        split_stacked_tables(grid)
+        split_stacked_tables(grid.select(*GRID_COLUMNS))
         .groupBy("src_file", "block_no", "first_row", "title")
         .agg(F.count("*").alias("row_count"))
         .select("src_file", "block_no", "first_row", "row_count", "title")
@@ -46,37 +47,33 @@ def _day_cells(blocks: DataFrame, config: ScorecardConfig) -> DataFrame:
 
 def report_cells_long(grid: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
     """One row per agent row and day of every titled block, with the cell as typed."""
-    return _day_cells(split_stacked_tables(grid), config).select(
+    return _day_cells(split_stacked_tables(grid.select(*GRID_COLUMNS)), config).select(
         "src_file", "src_row", "column_no", "block_no", "title", "login", "work_date", "cell_text"
     )
 
 
-def blocks_titled(grid: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The rows of all blocks whose title contains one of the labels."""
-    blocks = split_stacked_tables(grid.select("src_file", "src_row", "report_month", "cells"))
-    return blocks.where(any_of(F.col("title").contains(label) for label in labels))
+def chosen_cells(grid: DataFrame, labels: Sequence[str], config: ScorecardConfig = DEFAULTS) -> DataFrame:
+    """The day cells of each file's last block for each ``label``; a corrected block replaces the earlier ones."""
+    blocks = select_titled_blocks(grid.select(*GRID_COLUMNS), labels)
+    return _day_cells(blocks, config).select(*CELL_KEY, "label", "cell_text")
 
 
-def call_blocks(grid: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
-    """The blocks that the call fact may draw on, cut out once because each metric reads them again."""
+def call_cells(grid: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
+    """The cells of the four blocks that the call fact draws on, cut out once because each metric reads them."""
     labels = [config.handled_title, config.handling_time_title, config.talk_time_title, config.outgoing_title]
-    return materialize(blocks_titled(grid, labels))
+    return materialize(chosen_cells(grid, labels, config))
 
 
-def chosen_cells(blocks: DataFrame, label: str, config: ScorecardConfig = DEFAULTS) -> DataFrame:
-    """The day cells of each file's last block for ``label``; a corrected block replaces the earlier ones."""
-    return _day_cells(select_titled_blocks(blocks, [label]), config).select(*CELL_KEY, "cell_text")
-
-
-def call_metrics(blocks: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
-    """The call fact from :func:`call_blocks`."""
+def call_metrics(cells: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
+    """The call fact from :func:`call_cells`."""
+    count, seconds = parse_count("cell_text"), duration_to_seconds("cell_text")
     handled, *others = (
-        chosen_cells(blocks, label, config).select(*CELL_KEY, parse("cell_text").alias(metric))
-        for metric, label, parse in (
-            ("appels_traites", config.handled_title, parse_count),
-            ("duree_moy_traitement", config.handling_time_title, duration_to_seconds),
-            ("duree_moy_com", config.talk_time_title, duration_to_seconds),
-            ("appels_sortants", config.outgoing_title, parse_count),
+        filter_equals(cells, "label", label).select(*CELL_KEY, value.alias(metric))
+        for metric, label, value in (
+            ("appels_traites", config.handled_title, count),
+            ("duree_moy_traitement", config.handling_time_title, seconds),
+            ("duree_moy_com", config.talk_time_title, seconds),
+            ("appels_sortants", config.outgoing_title, count),
         )
     )
     return join_left_many(handled, others, CELL_KEY).drop("src_file")
@@ -88,15 +85,16 @@ def call_activity(grid: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFr
     The handled-calls block decides which agents and days a file has, its empty cells included. Files are
     never merged, so a key may repeat.
     """
-    return call_metrics(call_blocks(grid, config), config)
+    return call_metrics(call_cells(grid, config), config)
 
 
-def reports_without_calls(grid: DataFrame, blocks: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
-    """The files that give no rows because their handled-calls block is missing or lists no agent."""
-    usable = agent_rows(select_titled_blocks(blocks, [config.handled_title]), config).select("src_file").distinct()
+def reports_without_calls(grid: DataFrame, cells: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
+    """The files that give no rows because their handled-calls block is missing or lists no agent's days."""
+    handled = filter_equals(cells, "label", config.handled_title).select("src_file", "label")
     return (
-        grid.select("src_file")
-        .distinct()
-        .join(usable, "src_file", "left_anti")
-        .withColumn("error", F.lit(f"no agent rows in a block titled '{config.handled_title}'"))
+        stack([grid.select("src_file"), handled])
+        .groupBy("src_file")
+        .agg(F.count("label").alias("handled_cells"))
+        .where(F.col("handled_cells") == 0)
+        .select("src_file", F.lit(f"no agent rows in a block titled '{config.handled_title}'").alias("error"))
     )

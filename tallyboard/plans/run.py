@@ -24,12 +24,12 @@ from tallyboard.plans.scorecard import (
     ROSTER_TABLE,
     SCORECARD_ORDER,
     SCORECARD_TABLE,
-    Tables,
     consolidate_scorecard,
 )
-from tallyboard.session import concurrently
+from tallyboard.session import concurrently, together
 from tallyboard.sinks.outputs import RunOutput
 from tallyboard.sinks.snapshots import snapshot_path
+from tallyboard.sources.catalog import Tables
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,19 @@ def csv_table(name: str) -> str:
     return f"{name}_csv"
 
 
+# Table -> the tables without which it does not count as finished, each listed after those.
+_DEPENDENCIES = {
+    ROSTER_TABLE: [],
+    CALL_ERRORS_TABLE: [],
+    **dict.fromkeys(FACTS, []),
+    HOURS_TABLE: [ROSTER_TABLE],
+    CALLS_TABLE: [CALL_ERRORS_TABLE],
+    SCORECARD_TABLE: [ROSTER_TABLE, *FACTS],
+    csv_table(SCORECARD_TABLE): [SCORECARD_TABLE],
+    AUDIT_TABLE: [csv_table(SCORECARD_TABLE)],
+}
+
+
 class ScorecardRun:
     """The steps of a run. Each can be called alone; :meth:`execute` runs them all."""
 
@@ -85,12 +98,14 @@ class ScorecardRun:
         self._write(name, FACTS[name].build(sources, self.config))
 
     def _stage_calls(self, grid: DataFrame) -> None:
-        blocks = calls.call_blocks(grid, self.config)
-        self._write(CALL_ERRORS_TABLE, calls.reports_without_calls(grid, blocks, self.config))
-        faulty = self.output.record(CALL_ERRORS_TABLE).row_count
-        if faulty:
+        cells = calls.call_cells(grid, self.config)
+        together(
+            self.output.spark,
+            lambda: self._write(CALLS_TABLE, calls.call_metrics(cells, self.config)),
+            lambda: self._write(CALL_ERRORS_TABLE, calls.reports_without_calls(grid, cells, self.config)),
+        )
+        if faulty := self.output.record(CALL_ERRORS_TABLE).row_count:
             log.error("%d call reports have no handled calls; see %s", faulty, self.output.table(CALL_ERRORS_TABLE))
-        self._write(CALLS_TABLE, calls.call_metrics(blocks, self.config))
 
     def stage_facts(self, names: Sequence[str], sources: Tables) -> None:
         """Stage several facts side by side; they do not depend on one another."""
@@ -116,23 +131,16 @@ class ScorecardRun:
         self._write(AUDIT_TABLE, literal_table(self.output.spark, rows, schema).coalesce(1))
 
     def unfinished(self) -> list[str]:
-        """The tables that are absent, incomplete, from a superseded run, or older than one of their inputs."""
-        inputs = {
-            ROSTER_TABLE: [],
-            **{name: [ROSTER_TABLE] if name == HOURS_TABLE else [] for name in FACTS},
-            SCORECARD_TABLE: [ROSTER_TABLE, *FACTS],
-            csv_table(SCORECARD_TABLE): [SCORECARD_TABLE],
-            AUDIT_TABLE: [csv_table(SCORECARD_TABLE)],
-        }
+        """The tables that are absent, incomplete, from a superseded run, or older than one they depend on."""
         oldest = self._oldest_valid_start()
         finished_in: dict[str, int] = {}
-        for table, needed in inputs.items():
+        for table, needed in _DEPENDENCIES.items():
             record = self.output.record(table)
             if record is None or not all(name in finished_in for name in needed):
                 continue
             if record.start >= max([oldest, *(finished_in[name] for name in needed)]):
                 finished_in[table] = record.start
-        return [table for table in inputs if table not in finished_in]
+        return [table for table in _DEPENDENCIES if table not in finished_in]
 
     def execute(self, sources: Tables, resume: bool = False, single_file: bool = False) -> None:
         """Run everything, or with ``resume`` only what an interrupted run left undone."""

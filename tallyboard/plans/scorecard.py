@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,9 @@ from tallyboard.operators.joins import enrich_with_roster, join_outer_many
 from tallyboard.operators.rows import filter_present
 from tallyboard.plans import calls, facts
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
+from tallyboard.scratch import materialize
+from tallyboard.session import concurrently
+from tallyboard.sources.catalog import Tables
 
 ROSTER_TABLE = "agent_roster"
 HOURS_TABLE = "production_hours"
@@ -20,8 +23,6 @@ CALLS_TABLE = "call_activity"
 SCORECARD_TABLE = "agent_scorecard"
 SCORECARD_ORDER = ("agent", "work_date")
 
-Tables = Mapping[str, DataFrame]
-
 
 @dataclass(frozen=True)
 class Fact:
@@ -89,11 +90,17 @@ def with_roster(sources: Tables) -> Tables:
 
 
 def build_facts(tables: Tables, config: ScorecardConfig = DEFAULTS) -> dict[str, DataFrame]:
-    """All seven facts, from the tables that :func:`with_roster` gives."""
-    return {name: fact.build(tables, config) for name, fact in FACTS.items()}
+    """All seven facts, computed side by side from the tables that :func:`with_roster` gives.
+
+    Facts are far smaller than their sources and whatever follows reads them several times, so they are kept on
+    shared storage.
+    """
+    spark = tables[ROSTER_TABLE].sparkSession
+    built = concurrently(spark, lambda fact: materialize(fact.build(tables, config)), FACTS.values())
+    return dict(zip(FACTS, built))
 
 
 def agent_scorecard(sources: Tables, config: ScorecardConfig = DEFAULTS) -> DataFrame:
-    """The 30-column scorecard straight from the sources, without staging or publishing anything."""
+    """The 30-column scorecard straight from the sources, without snapshots or a published export."""
     tables = with_roster(sources)
     return consolidate_scorecard(build_facts(tables, config), tables[ROSTER_TABLE])

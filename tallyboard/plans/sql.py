@@ -1,9 +1,21 @@
 """The roster, the facts and the scorecard stated in DuckDB SQL, for the tests."""
 
-from tallyboard.functions.sql import active, key, number, repaired, stripped, total, typed_count, typed_date, typed_seconds
+from tallyboard.functions.sql import (
+    active,
+    key,
+    number,
+    repaired,
+    stripped,
+    total,
+    typed_count,
+    typed_date,
+    typed_seconds,
+)
 from tallyboard.sources.catalog import BO_ACTIVITIES, HOUR_COLUMNS
 
-AGENT_ROSTER = f"SELECT {key('equipe')} AS equipe, {key('log_sf')} AS login, {key('fiche_de_presence')} AS agent FROM roster"
+AGENT_ROSTER = f"""
+SELECT {key('equipe')} AS equipe, {key('log_sf')} AS login, {key('fiche_de_presence')} AS agent FROM roster
+"""
 
 LOGIN_TEAMS = f"SELECT login, min(equipe) AS equipe FROM ({AGENT_ROSTER}) GROUP BY login"
 
@@ -42,10 +54,12 @@ FROM ({COUNTED_TALLIES}) FULL JOIN ({TYPED_TALLIES}) USING (work_date, login)
 
 MAIL_VOLUME_ROWS = f"""
 SELECT * FROM (
-    SELECT date_message::DATE AS work_date, {key("cree_par")} AS login, market AS feed, numero_requete AS item, received_at
+    SELECT date_message::DATE AS work_date, {key("cree_par")} AS login, market AS feed, numero_requete AS item,
+        received_at
     FROM mail_messages WHERE market IN ('FR', 'BEFR')
     UNION ALL
-    SELECT date_fermeture::DATE, {key("proprietaire")}, feed, statut, received_at FROM case_closures WHERE feed = 'archived'
+    SELECT date_fermeture::DATE, {key("proprietaire")}, feed, statut, received_at FROM case_closures
+    WHERE feed = 'archived'
 ) WHERE work_date IS NOT NULL AND login IS NOT NULL
 """
 
@@ -173,7 +187,9 @@ ALL_FACTS = (
 
 def outer_joined(*facts: str) -> str:
     """A chain of full joins on the date as text, in which a missing date is a value."""
-    first, *rest = (f"(SELECT * REPLACE (coalesce(work_date::VARCHAR, 'none') AS work_date) FROM ({fact}))" for fact in facts)
+    first, *rest = (
+        f"(SELECT * REPLACE (coalesce(work_date::VARCHAR, 'none') AS work_date) FROM ({fact}))" for fact in facts
+    )
     joins = " ".join(f"FULL JOIN {fact} USING (work_date, login)" for fact in rest)
     return f"SELECT * REPLACE (TRY_CAST(work_date AS DATE) AS work_date) FROM (SELECT * FROM {first} {joins})"
 

@@ -5,20 +5,18 @@ Every finding has a ``severity`` between 0 and 1, by which the findings of a tab
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyboard.functions.dates import DAY_FIRST, MONTH_FIRST, epoch_seconds, normalize_date
+from tallyboard.functions.dates import DAY_FIRST, MONTH_FIRST, normalize_date
 from tallyboard.functions.names import as_column
-from tallyboard.functions.numbers import or_zero, ratio, row_total
+from tallyboard.functions.numbers import or_zero, ratio
 from tallyboard.functions.text import trim_label, try_repair_text
-from tallyboard.operators.literals import literal_table
-from tallyboard.operators.ordering import top_k_per_group
-from tallyboard.operators.rows import filter_present, stack
-from tallyboard.profiling.values import NAMES, ColumnSet, Tables, as_comparable
+from tallyboard.operators.rows import stack
+from tallyboard.profiling.associations import associations
+from tallyboard.profiling.values import NAMES, NUMBERS, TEXT, TIMES, ColumnSet, as_number
 from tallyboard.scratch import materialize
+from tallyboard.sources.catalog import Tables
 
 MISSING_SHARE = 0.05
 ZERO_SHARE = 0.5
@@ -34,42 +32,54 @@ TYPICAL_SHARE = 0.9
 CATEGORY_VALUES = 30
 FREE_TEXT_LENGTH = 40
 
-_DECILES = [step / 10 for step in range(1, 10)]
-
+# The shapes of a code such as "C001234", a login such as "adt_amartin", and a first name with a last name.
+_TEXT_SHAPES = {
+    "codes": r"\A[A-Za-z-]{0,4}[0-9]{4,}\z",
+    "logins": r"\A\p{L}++_\S++\z",
+    "names": r"\A[\p{L}\p{M}'-]++ [\p{L}\p{M}'-]++\z",
+}
 
-def _magnitude(value: Column) -> Column:
-    return F.coalesce(value["number"], epoch_seconds(value["moment"]).cast("double"))
 
-
-def _column_figures(counts: DataFrame) -> DataFrame:
-    rows, text, number = F.col("rows"), F.col("value.text"), F.col("value.number")
+def _column_figures(counts: DataFrame, **traits: Column) -> DataFrame:
+    """Per column, how its rows spread over its values, and the mean of each trait over its non-null cells."""
+    rows = F.col("rows")
     present = F.when(F.col("value").isNotNull(), rows)
     values = F.sum(present)
+    entropy = F.log(values) - F.sum(present * F.log(present)) / values
+    return (
+        counts.withColumns({name: trait.cast("double") for name, trait in traits.items()})
+        .groupBy("column_id")
+        .agg(
+            F.count("value").alias("distinct_values"),
+            (1 - or_zero(values) / F.sum(rows)).alias("missing"),
+            (F.max(present) / values).alias("top_share"),
+            (F.count("value") / values).alias("uniqueness"),
+            (1 - ratio(entropy, F.log(F.count("value")))).alias("imbalance"),
+            *((F.sum(present * F.col(name)) / values).alias(name) for name in traits),
+        )
+    )
 
-    def share(condition: Column) -> Column:
-        return ratio(or_zero(F.sum(F.when(condition, rows))), values)
 
-    entropy = F.log(values) - F.sum(present * F.log(present)) / values
-    return counts.groupBy("column_id").agg(
-        F.count("value").alias("distinct_values"),
-        (1 - or_zero(values) / F.sum(rows)).alias("missing"),
-        ratio(F.max(present), values).alias("top_share"),
-        ratio(F.count("value"), values).alias("uniqueness"),
-        (1 - ratio(entropy, F.log(F.count("value")))).alias("imbalance"),
-        ratio(F.sum(rows * F.length(text)), values).alias("mean_length"),
-        share(F.col("value.moment").isNotNull()).alias("times"),
-        share(number.isNotNull()).alias("numbers"),
-        share(number == F.rint(number)).alias("whole"),
-        share(number == 0).alias("zeros"),
-        share(normalize_date(text, sorted({*MONTH_FIRST, *DAY_FIRST})).isNotNull()).alias("typed_dates"),
-        share(text.rlike(r"\A[A-Za-z-]{0,4}[0-9]{4,}\z")).alias("codes"),
-        share(trim_label(text).rlike(r"\A\p{L}++_\S++\z")).alias("logins"),
-        share(trim_label(text).rlike(r"\A[\p{L}\p{M}'-]++ [\p{L}\p{M}'-]++\z")).alias("names"),
-        share(trim_label(text) != text).alias("padded"),
-        share(try_repair_text(text) != text).alias("garbled"),
+def _text_figures(counts: DataFrame) -> DataFrame:
+    text, stripped = F.col("value"), F.col("stripped")
+    return _column_figures(
+        counts.withColumn("stripped", trim_label(text)),
+        mean_length=F.length(text),
+        typed_dates=normalize_date(text, MONTH_FIRST + DAY_FIRST).isNotNull(),
+        padded=stripped != text,
+        garbled=(F.octet_length(text) > F.length(text)) & (try_repair_text(text) != text),
+        **{name: stripped.rlike(shape) for name, shape in _TEXT_SHAPES.items()},
     )
 
 
+def _number_figures(columns: ColumnSet) -> DataFrame:
+    number = F.col("value")
+    counts = columns.value_counts(as_number)
+    figures = _column_figures(counts, numbers=F.lit(True), whole=number == F.rint(number), zeros=number == 0)
+    skewness = columns.values(as_number).groupBy("column_id").agg(F.skewness(number).alias("skewness"))
+    return figures.join(skewness, "column_id")
+
+
 def _meaning() -> Column:
     def mostly(figure: str) -> Column:
         return F.col(figure) >= TYPICAL_SHARE
@@ -91,114 +101,75 @@ def _meaning() -> Column:
     )
 
 
-def _column_findings(figures: DataFrame) -> DataFrame:
-    def finding(alert: str, applies: Column, severity: Column, detail: Column) -> Column:
-        return F.when(applies, F.struct(F.lit(alert).alias("alert"), severity.alias("severity"), detail.alias("detail")))
+def _finding(alert: str, applies: Column, severity: Column, detail: Column) -> Column:
+    return F.when(applies, F.struct(F.lit(alert).alias("alert"), severity.alias("severity"), detail.alias("detail")))
+
 
-    def by_share(alert: str, figure: str, threshold: float, wording: str, applies: Column | None = None) -> Column:
-        share = F.col(figure)
-        reached = share >= threshold if applies is None else (share >= threshold) & applies
-        return finding(alert, reached, share, F.format_string(f"%.1f%% {wording}", share * 100))
+def _high_share(alert: str, figure: str, threshold: float, wording: str) -> Column:
+    share = F.col(figure)
+    return _finding(alert, share >= threshold, share, F.format_string(f"%.1f%% {wording}", share * 100))
 
+
+def _column_findings(figures: DataFrame) -> DataFrame:
     distinct, skewness = F.col("distinct_values"), F.abs("skewness")
+    dominant = _high_share("dominant_value", "top_share", DOMINANT_SHARE, "of the values are one value")
     findings = F.array(
-        finding("meaning", F.lit(True), F.lit(0.0), _meaning()),
-        finding("constant", distinct == 1, F.lit(1.0), F.lit("only one value")),
-        finding(
+        _finding("meaning", F.lit(True), F.lit(0.0), _meaning()),
+        _finding("constant", distinct == 1, F.lit(1.0), F.lit("only one value")),
+        _finding(
             "skewed",
             skewness >= SKEWNESS,
             skewness / (skewness + 4 * SKEWNESS),
             F.format_string("skewness is %.1f", "skewness"),
         ),
-        by_share("missing", "missing", MISSING_SHARE, "of the rows have no value"),
-        by_share("zeros", "zeros", ZERO_SHARE, "of the values are 0"),
-        by_share("imbalanced", "imbalance", IMBALANCE, "less entropy than an even spread"),
-        by_share("dominant_value", "top_share", DOMINANT_SHARE, "of the values are one value", distinct > CATEGORY_VALUES),
-        by_share("padded", "padded", DIRTY_SHARE, "of the values have outer white space"),
-        by_share("garbled", "garbled", DIRTY_SHARE, "of the values are UTF-8 read as Latin-1"),
+        _high_share("missing", "missing", MISSING_SHARE, "of the rows have no value"),
+        _high_share("zeros", "zeros", ZERO_SHARE, "of the values are 0"),
+        _high_share("imbalanced", "imbalance", IMBALANCE, "less entropy than an even spread"),
+        F.when(distinct > CATEGORY_VALUES, dominant),
+        _high_share("padded", "padded", DIRTY_SHARE, "of the values have outer white space"),
+        _high_share("garbled", "garbled", DIRTY_SHARE, "of the values are UTF-8 read as Latin-1"),
     )
     return figures.select(*NAMES, F.inline(F.array_compact(findings)))
 
 
-def _level(value: Column, common_hashes: list[int], deciles: list[float]) -> Column:
-    """A small number for each value: its decile, or its place among the common texts; -1 for null."""
-    if deciles:
-        level = row_total((_magnitude(value) > bound).cast("int") for bound in sorted(set(deciles)))
-    else:
-        level = F.array_position(F.lit(common_hashes).cast("array<long>"), F.xxhash64(value["text"]))
-    return F.when(value.isNull(), -1).otherwise(level).cast("int")
-
-
-def _contingency_cells(columns: ColumnSet, counts: DataFrame, shapes: DataFrame) -> DataFrame:
-    leaders = top_k_per_group(
-        filter_present(counts.select("column_id", "rows", "value.text"), "text"),
-        ["column_id"],
-        [F.desc("rows"), F.asc("text")],
-        CATEGORY_VALUES,
-        "place",
-    )
-    # Both lookups hold a fixed number of entries per column.
-    common = dict(leaders.groupBy("column_id").agg(F.collect_list(F.xxhash64("text"))).collect())
-    deciles = dict(shapes.select("column_id", "deciles").collect())
-
-    parts = [literal_table(columns.spark, [], "column_id int, other_id int, x int, y int")]
-    for table, df in columns.tables.items():
-        levels = {
-            column_id: _level(
-                as_comparable(as_column(field.name), field.dataType), common.get(column_id, []), deciles[column_id]
-            )
-            for column_id, (owner, _, field) in enumerate(columns.columns)
-            if owner == table
-        }
-        pairs = [
-            F.struct(F.lit(a).alias("column_id"), F.lit(b).alias("other_id"), F.col(f"_{a}").alias("x"), F.col(f"_{b}").alias("y"))
-            for a, b in combinations(levels, 2)
-        ]
-        if pairs:
-            levelled = df.select(*(level.alias(f"_{column_id}") for column_id, level in levels.items()))
-            parts.append(levelled.select(F.inline(F.array(*pairs))))
-    return stack(parts).groupBy("column_id", "other_id", "x", "y").agg(F.count("*").cast("double").alias("rows"))
-
-
-def _associations(columns: ColumnSet, cells: DataFrame) -> DataFrame:
-    """Cramér's V with Bergsma's correction, which treats numbers, times and text alike."""
-    pair, rows = ["column_id", "other_id"], F.col("rows")
-    x_total, y_total = (F.sum(rows).over(Window.partitionBy(*pair, side)) for side in ("x", "y"))
-    totals = cells.withColumn("term", rows * rows / (x_total * y_total)).groupBy(*pair).agg(
-        (F.sum("term") - 1).alias("phi_squared"),
-        (F.sum(rows) - 1).alias("spare_rows"),
-        *((F.size(F.collect_set(side)) - 1).alias(f"{side}_freedom") for side in ("x", "y")),
-    )
-    x_freedom, y_freedom = F.col("x_freedom"), F.col("y_freedom")
-    explained = F.greatest(F.col("phi_squared") - ratio(x_freedom * y_freedom, "spare_rows"), F.lit(0.0))
-    most = F.least(*(freedom - ratio(freedom * freedom, "spare_rows") for freedom in (x_freedom, y_freedom)))
-    others = columns.catalog().select(F.col("column_id").alias("other_id"), F.col("column_name").alias("other_column"))
-    strong = totals.withColumn("strength", F.sqrt(ratio(explained, most))).where(F.col("strength") >= ASSOCIATION)
-    return columns.named(strong.join(others, "other_id")).select(
-        *NAMES,
-        "other_column",
+def _association_findings(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("strength") >= ASSOCIATION).select(
+        "source_table",
+        F.col("column_a").alias("column_name"),
+        F.col("column_b").alias("other_column"),
         F.lit("associated").alias("alert"),
-        F.least("strength", F.lit(1.0)).alias("severity"),
+        F.col("strength").alias("severity"),
         F.format_string("Cramér's V is %.2f", "strength").alias("detail"),
     )
 
 
-def profile_alerts(tables: Tables) -> DataFrame:
-    """One row per finding, ranked within its table; each column's guessed meaning is a finding of severity 0."""
+def _other_types_as_text(df: DataFrame) -> DataFrame:
+    others = [field.name for field in df.schema if not isinstance(field.dataType, TEXT + NUMBERS + TIMES)]
+    return df.withColumns({name: as_column(name).cast("string") for name in others}) if others else df
 
-    def shape(cell: Column, kind) -> dict[str, Column]:
-        value = as_comparable(cell, kind)
-        return {"skewness": F.skewness(value["number"]), "deciles": F.percentile_approx(_magnitude(value), _DECILES, 1000)}
 
-    columns = ColumnSet(tables)
-    counts = materialize(columns.value_counts(as_comparable))
-    shapes = materialize(columns.aggregated(shape))
-    figures = columns.for_every_column(_column_figures(counts).join(shapes, "column_id"))
-    findings = stack([_column_findings(figures), _associations(columns, _contingency_cells(columns, counts, shapes))])
-    by_severity = Window.partitionBy("source_table").orderBy(F.desc("severity"), "column_name", "alert", "other_column")
+def profile_alerts(tables: Tables) -> DataFrame:
+    """One row per finding, ranked within its table; each column's guessed meaning is a finding of severity 0."""
+    tables = {name: _other_types_as_text(df) for name, df in tables.items()}
+    text_counts = materialize(ColumnSet.of(tables, TEXT).value_counts())
+    time_counts = ColumnSet.of(tables, TIMES).value_counts(lambda column: as_column(column.name).cast("timestamp_ntz"))
+    figures = stack(
+        [
+            _text_figures(text_counts),
+            _number_figures(ColumnSet.of(tables, NUMBERS)),
+            _column_figures(time_counts, times=F.lit(True)),
+        ]
+    )
+    findings = stack(
+        [
+            _column_findings(ColumnSet.of(tables).for_every_column(figures)),
+            _association_findings(associations(tables, text_counts)),
+        ]
+    )
+    ranking = Window.partitionBy("source_table").orderBy(F.desc("severity"), "column_name", "alert", "other_column")
     return findings.withColumn("severity", F.round("severity", 6)).select(
         "source_table",
-        F.row_number().over(by_severity).alias("alert_rank"),
+        F.row_number().over(ranking).alias("alert_rank"),
         "column_name",
         "other_column",
         "alert",

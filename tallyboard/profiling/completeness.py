@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from tallyboard.functions.numbers import any_of, or_zero
 from tallyboard.operators.columns import nans_as_nulls, select_columns
 from tallyboard.operators.joins import join_null_safe
 from tallyboard.operators.rows import fill_zero, stack
-from tallyboard.profiling.values import ColumnSet, Tables, as_comparable, as_is, content
+from tallyboard.profiling.values import ColumnSet, as_stored, content
+from tallyboard.sources.catalog import Tables
 
 
 def _has_gap(names: Sequence[str]) -> Column:
@@ -23,14 +24,16 @@ def _key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*map(as_column, keys)).agg(F.count("*").alias("key_rows"))
 
 
-def _per_table(tables: Tables, summarize) -> DataFrame:
+def _per_table(tables: Tables, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return stack(summarize(df).select(F.lit(name).alias("source_table"), "*") for name, df in tables.items())
 
 
 def profile_shape(tables: Tables) -> DataFrame:
     """Rows and content columns of each table."""
     return _per_table(
-        tables, lambda df: df.agg(F.count("*").alias("row_count"), F.lit(len(content(df).columns)).alias("column_count"))
+        tables, lambda df: df.agg(
+            F.count("*").alias("row_count"), F.lit(len(content(df).columns)).alias("column_count")
+        )
     )
 
 
@@ -63,14 +66,14 @@ def profile_sources(tables: Tables) -> DataFrame:
 
 def profile_null_counts(tables: Tables) -> DataFrame:
     """Nulls per column, from one pass and without shuffling any row."""
-    columns = ColumnSet(tables)
-    return columns.named(columns.aggregated(lambda cell, kind: {"null_count": F.count_if(as_is(cell, kind).isNull())}))
+    columns = ColumnSet.of(tables)
+    return columns.named(columns.aggregated(lambda column: {"null_count": F.count_if(F.isnull(as_stored(column)))}))
 
 
 def profile_columns(tables: Tables) -> DataFrame:
     """Place, type, fill and repeated values of each column. Null counts as one value."""
-    columns = ColumnSet(tables)
-    counts = columns.value_counts(as_comparable).groupBy("column_id").agg(
+    columns = ColumnSet.of(tables)
+    counts = columns.over_value_counts(
         F.sum(F.when(F.col("value").isNotNull(), F.col("rows"))).alias("non_null"),
         F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
         F.sum(F.col("rows") - 1).alias("repeated_values"),
@@ -90,6 +93,16 @@ def flag_incomplete_rows(df: DataFrame) -> DataFrame:
     return nans_as_nulls(df).withColumns({"incomplete": _has_gap(names), "missing_columns": missing})
 
 
+def gap_patterns(tables: Tables) -> DataFrame:
+    """Each set of columns that is empty together in some rows, which tells a broken export from stray gaps."""
+    gaps = _per_table(
+        tables, lambda df: flag_incomplete_rows(df).where("incomplete").select("src_file", "missing_columns")
+    )
+    return gaps.groupBy("source_table", "missing_columns").agg(
+        F.count("*").alias("row_count"), F.count_distinct("src_file").alias("files")
+    )
+
+
 def find_duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key occurs more than once, with its ``key_rows``. Null equals null.
 

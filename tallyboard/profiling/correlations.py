@@ -2,40 +2,20 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.names import as_column
 from tallyboard.functions.numbers import or_zero
-from tallyboard.operators.literals import literal_table
-from tallyboard.operators.rows import filter_equals, filter_present, stack
+from tallyboard.operators.rows import filter_equals, filter_present
 from tallyboard.operators.running import accumulate
 from tallyboard.operators.skew import salted_join
-from tallyboard.profiling.values import NUMBERS, ColumnSet, Tables, as_number
+from tallyboard.profiling.values import NUMBERS, ColumnSet, as_number
 from tallyboard.scratch import materialize
+from tallyboard.sources.catalog import Tables
 
 _SIDES = ("x", "y")
 
 
-def _joint_counts(columns: ColumnSet, pairs: list[tuple]) -> DataFrame:
-    """The ``rows`` of each distinct (x, y) of each pair, over the rows that have both."""
-    parts = [literal_table(columns.spark, [], "pair_id int, x double, y double")]
-    for table, df in columns.tables.items():
-        points = [
-            F.struct(
-                F.lit(pair_id).alias("pair_id"),
-                *(as_number(as_column(field.name), field.dataType).alias(side) for side, field in zip(_SIDES, fields)),
-            )
-            for pair_id, (owner, *fields) in enumerate(pairs)
-            if owner == table
-        ]
-        if points:
-            parts.append(df.select(F.inline(F.array(*points))))
-    return filter_present(stack(parts), *_SIDES).groupBy("pair_id", *_SIDES).agg(F.count("*").alias("rows"))
-
-
 def _centred_margins(joint: DataFrame) -> DataFrame:
     """For each pair, side and value: its distance from the mean, and its mean rank's from the middle rank."""
     rows = F.col("rows")
@@ -67,21 +47,18 @@ def correlations(tables: Tables) -> DataFrame:
 
     Ranks are taken within those rows and ties share their mean rank. A constant column gives null.
     """
-    columns = ColumnSet(tables, NUMBERS)
-    pairs = [(a[0], a[2], b[2]) for a, b in combinations(columns.columns, 2) if a[0] == b[0]]
-    points = materialize(_joint_counts(columns, pairs))
+    columns = ColumnSet.of(tables, NUMBERS)
+    points = materialize(filter_present(columns.pair_counts(as_number), *_SIDES))
     margins = _centred_margins(points)
     for side in _SIDES:
         of_side = filter_equals(margins, "side", side).drop("side")
-        points = salted_join(points, of_side.toDF("pair_id", side, f"{side}_offset", f"{side}_rank"), ["pair_id", side])
+        renamed = of_side.toDF("pair_id", side, f"{side}_offset", f"{side}_rank")
+        points = salted_join(points, renamed, ["pair_id", side])
     results = points.groupBy("pair_id").agg(
         F.sum("rows").alias("rows"), _correlation("offset").alias("pearson"), _correlation("rank").alias("spearman")
     )
-    names = literal_table(
-        columns.spark,
-        [(pair_id, table, a.name, b.name) for pair_id, (table, a, b) in enumerate(pairs)],
-        "pair_id int, source_table string, column_a string, column_b string",
-    )
-    return names.join(results, "pair_id", "left").select(
-        "source_table", "column_a", "column_b", or_zero("rows").alias("pair_count"), "pearson", "spearman"
+    return (
+        columns.pair_catalog()
+        .join(results, "pair_id", "left")
+        .select("source_table", "column_a", "column_b", or_zero("rows").alias("pair_count"), "pearson", "spearman")
     )

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.dates import clock_time, epoch_seconds, plus_seconds
+from tallyboard.functions.dates import from_epoch_seconds
 from tallyboard.functions.numbers import or_zero
 from tallyboard.operators.ordering import top_k_per_group
-from tallyboard.operators.quantiles import exact_summary
+from tallyboard.operators.quantiles import exact_summary, exact_time_summary
 from tallyboard.operators.rows import fill_zero, filter_present, stack
-from tallyboard.profiling.values import NAMES, NUMBERS, TEXT, TIMES, ColumnSet, Tables, as_number
+from tallyboard.profiling.values import NAMES, NUMBERS, TEXT, TIMES, ColumnSet, as_number, as_seconds
+from tallyboard.sources.catalog import Tables
 
 TOP_VALUES = 10
 HISTOGRAM_BINS = 50
@@ -18,14 +19,11 @@ HISTOGRAM_BINS = 50
 _POSITIONS = ("min", "q1", "median", "q3", "max")
 
 
-def _summary(columns: ColumnSet, convert) -> DataFrame:
-    counts = filter_present(columns.value_counts(convert), "value")
-    return columns.for_every_column(exact_summary(counts, ["column_id"]))
-
-
 def describe_numbers(tables: Tables) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and interpolated quartiles of each numeric column."""
-    return _summary(ColumnSet(tables, NUMBERS), as_number).select(
+    columns = ColumnSet.of(tables, NUMBERS)
+    counts = filter_present(columns.value_counts(as_number), "value")
+    return columns.for_every_column(exact_summary(counts, ["column_id"])).select(
         *NAMES,
         or_zero("n").alias("value_count"),
         *(F.col(name).alias(f"{name}_value") for name in ("mean", "std", *_POSITIONS)),
@@ -34,24 +32,18 @@ def describe_numbers(tables: Tables) -> DataFrame:
 
 def describe_timestamps(tables: Tables) -> DataFrame:
     """Count, mean, extremes and interpolated quartiles of each time column, cut down to the second."""
-
-    def moment(seconds: Column) -> Column:
-        return plus_seconds(clock_time("1970-01-01"), F.floor(seconds))
-
-    # Removing the remainder first makes the division exact, however many values there are.
-    whole_sum = F.floor("sum", 0)
-    mean = (whole_sum - F.pmod(whole_sum, F.col("n"))) / F.col("n")
-    return _summary(ColumnSet(tables, TIMES), lambda cell, kind: epoch_seconds(cell.cast("timestamp_ntz"))).select(
+    columns = ColumnSet.of(tables, TIMES)
+    times = filter_present(columns.values(as_seconds), "value")
+    return columns.for_every_column(exact_time_summary(times, ["column_id"])).select(
         *NAMES,
         or_zero("n").alias("value_count"),
-        moment(mean).alias("mean_at"),
-        *(moment(F.col(name)).alias(f"{name}_at") for name in _POSITIONS),
+        *(from_epoch_seconds(F.col(name)).alias(f"{name}_at") for name in ("mean", *_POSITIONS)),
     )
 
 
 def describe_text(tables: Tables) -> DataFrame:
     """Count, distinct count, most frequent value (the smallest, if tied) and length range of each text column."""
-    columns = ColumnSet(tables, TEXT)
+    columns = ColumnSet.of(tables, TEXT)
     top = F.min(F.struct((-F.col("rows")).alias("negated_rows"), "value"))
     described = filter_present(columns.value_counts(), "value").groupBy("column_id").agg(
         F.sum("rows").alias("value_count"),
@@ -67,17 +59,17 @@ def describe_text(tables: Tables) -> DataFrame:
 
 def profile_describe(tables: Tables) -> DataFrame:
     """A first look at each table: its numbers and times, or its text if it has neither."""
-    text_only = {name: df for name, df in tables.items() if not ColumnSet({name: df}, (NUMBERS, *TIMES)).columns}
+    text_only = {name: df for name, df in tables.items() if not ColumnSet.of({name: df}, NUMBERS + TIMES).columns}
     parts = [describe_numbers(tables), describe_timestamps(tables)]
     return stack([*parts, describe_text(text_only)] if text_only else parts)
 
 
 def top_values(tables: Tables, k: int = TOP_VALUES) -> DataFrame:
     """The ``k`` most frequent values of each text column, with their share of the table's rows."""
-    columns = ColumnSet(tables, TEXT)
+    columns = ColumnSet.of(tables, TEXT)
     counts = filter_present(columns.value_counts(), "value")
     leaders = top_k_per_group(counts, ["column_id"], [F.desc("rows"), F.asc("value")], k, "value_rank")
-    sizes = columns.aggregated(lambda cell, kind: {"table_rows": F.count("*")})
+    sizes = columns.aggregated(lambda column: {"table_rows": F.count("*")})
     return columns.named(leaders.join(sizes, "column_id")).select(
         *NAMES,
         "value_rank",
@@ -89,7 +81,7 @@ def top_values(tables: Tables, k: int = TOP_VALUES) -> DataFrame:
 
 def histograms(tables: Tables, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins over each numeric column's range, empty ones included; a constant column has one bin."""
-    columns = ColumnSet(tables, NUMBERS)
+    columns = ColumnSet.of(tables, NUMBERS)
     counts = filter_present(columns.value_counts(as_number), "value")
     ranges = counts.groupBy("column_id").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     span = F.col("high") - F.col("low")

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyboard.functions.sketches import distinct_sketch, estimated_percentiles, labelled_percentiles
 from tallyboard.operators.rows import filter_present
-from tallyboard.profiling.values import NAMES, NUMBERS, TEXT, ColumnSet, Tables, as_is, as_number
+from tallyboard.profiling.values import NAMES, NUMBERS, TEXT, ColumnSet, SourceColumn, as_number, as_stored
+from tallyboard.sources.catalog import Tables
 
 QUARTILE_POINTS = (25, 50, 75)
 FREQUENT_SHARE = 0.003
@@ -24,22 +24,22 @@ _MERGE_GROUPS = 256
 def approx_distinct(tables: Tables) -> DataFrame:
     """The exact number of values of each column and an estimate of the distinct ones."""
 
-    def measures(cell: Column, kind: T.DataType) -> dict[str, Column]:
-        value = as_is(cell, kind)
+    def measures(column: SourceColumn) -> dict[str, Column]:
+        value = as_stored(column)
         return {"non_null": F.count(value), "approx_distinct": F.hll_sketch_estimate(distinct_sketch(value))}
 
-    columns = ColumnSet(tables)
+    columns = ColumnSet.of(tables)
     return columns.named(columns.aggregated(measures))
 
 
 def approx_quantiles(tables: Tables, percent_points: Sequence[int] = QUARTILE_POINTS) -> DataFrame:
     """Estimated percentiles of each numeric column that has values; each is one of the column's values."""
 
-    def measures(cell: Column, kind: T.DataType) -> dict[str, Column]:
-        value = as_number(cell, kind)
+    def measures(column: SourceColumn) -> dict[str, Column]:
+        value = as_number(column)
         return {"value_count": F.count(value), "estimates": estimated_percentiles(value, percent_points)}
 
-    columns = ColumnSet(tables, NUMBERS)
+    columns = ColumnSet.of(tables, NUMBERS)
     return (
         columns.named(columns.aggregated(measures))
         .select("*", labelled_percentiles(F.col("estimates"), percent_points))
@@ -53,7 +53,7 @@ def approx_frequent(tables: Tables, share: float = FREQUENT_SHARE) -> DataFrame:
     Each task keeps one frequent-items sketch per column. Sketches are merged in two steps, so that no task
     receives all of them.
     """
-    columns = ColumnSet(tables, TEXT)
+    columns = ColumnSet.of(tables, TEXT)
     partial = (
         filter_present(columns.values(), "value")
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)

@@ -60,6 +60,11 @@ def incomplete_attendance(spark: SparkSession, input_dir: str) -> DataFrame:
     return flagged.select("src_file", "src_row", "incomplete", "missing_columns")
 
 
+def profile_gap_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which columns of every flat source are empty together, in how many rows and files."""
+    return completeness.gap_patterns(scan_source_set(spark, input_dir, FLAT_SOURCES))
+
+
 def profile_describe(spark: SparkSession, input_dir: str) -> DataFrame:
     """Descriptive statistics of every flat source, of the kind that suits its columns."""
     return distributions.profile_describe(scan_source_set(spark, input_dir, FLAT_SOURCES))

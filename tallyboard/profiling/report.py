@@ -4,30 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyboard.operators.rows import fill_zero
 from tallyboard.profiling.completeness import count_duplicate_rows
 from tallyboard.profiling.correlations import correlations
 from tallyboard.profiling.distributions import describe_numbers, histograms, top_values
-from tallyboard.profiling.values import NAMES, NUMBERS, ColumnSet, Tables, as_comparable, as_number
+from tallyboard.profiling.values import NAMES, NUMBERS, ColumnSet, SourceColumn, as_number
 from tallyboard.session import concurrently
 from tallyboard.sinks.outputs import RunOutput
+from tallyboard.sources.catalog import Tables
 
 _COUNTS = ("null_count", "distinct_count", "top_count")
 _NUMBER_FIGURES = ("zero_count", "negative_count", "mean_value", "std_value", "min_value", "median_value", "max_value")
 _TABLE_FIGURES = ("row_count", "incomplete_rows", "duplicate_rows")
 
 
-def _sign_counts(cell: Column, kind: T.DataType) -> dict[str, Column]:
-    value = as_number(cell, kind)
+def _sign_counts(column: SourceColumn) -> dict[str, Column]:
+    value = as_number(column)
     return {"zero_count": F.count_if(value == 0), "negative_count": F.count_if(value < 0)}
 
 
 def profile_report(tables: Tables) -> DataFrame:
     """Per column: gaps, variety and, for numbers, their distribution; beside the whole table's figures."""
-    columns, numbers = ColumnSet(tables), ColumnSet(tables, NUMBERS)
-    counts = columns.value_counts(as_comparable).groupBy("column_id").agg(
+    columns, numbers = ColumnSet.of(tables), ColumnSet.of(tables, NUMBERS)
+    counts = columns.over_value_counts(
         F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
         F.count("value").alias("distinct_count"),
         F.max(F.when(F.col("value").isNotNull(), F.col("rows"))).alias("top_count"),

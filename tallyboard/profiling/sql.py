@@ -12,6 +12,10 @@ def _value(field: Field) -> str:
     return number(field.name) if field.data_type == NUMBER else field.name
 
 
+def content_values(source: Source) -> str:
+    return ", ".join(map(_value, source.fields))
+
+
 def _per_column(sources: tuple[Source, ...], types: tuple, statement: str) -> str:
     """Run ``statement`` for each column; it reads that column as ``v`` from ``cells``."""
     return union_all(
@@ -30,13 +34,16 @@ def _has_gap(source: Source) -> str:
 
 def flagged_rows(source: Source) -> str:
     names = ", ".join(f"CASE WHEN {_value(field)} IS NULL THEN '{field.name}' END" for field in source.fields)
-    return f"SELECT src_file, src_row, {_has_gap(source)} AS incomplete, concat_ws(',', {names}) AS missing_columns FROM {source.name}"
+    return f"""
+    SELECT src_file, src_row, {_has_gap(source)} AS incomplete, concat_ws(',', {names}) AS missing_columns
+    FROM {source.name}
+    """
 
 
 SOURCE_PROFILES = union_all(
     f"""SELECT '{source.name}' AS source_table, count(DISTINCT src_file) AS file_count, count(*) AS row_count,
         {len(source.fields)} AS column_count, count(*) FILTER {_has_gap(source)} AS incomplete_rows,
-        count(*) - (SELECT count(*) FROM (SELECT DISTINCT {", ".join(map(_value, source.fields))} FROM {source.name}))
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT {content_values(source)} FROM {source.name}))
             AS duplicate_rows
     FROM {source.name}"""
     for source in FLAT_SOURCES
@@ -48,7 +55,8 @@ COLUMN_PROFILES = _per_column(
     FLAT_SOURCES,
     (TEXT, NUMBER, TIME),
     """SELECT {position} AS column_position, '{type}' AS data_type, count(v) AS non_null,
-        count(*) - count(v) AS null_count, count(*) - (SELECT count(*) FROM (SELECT DISTINCT v FROM cells)) AS repeated_values
+        count(*) - count(v) AS null_count,
+            count(*) - (SELECT count(*) FROM (SELECT DISTINCT v FROM cells)) AS repeated_values
     FROM cells""",
 )
 NULL_COUNTS = f"SELECT source_table, column_name, null_count FROM ({COLUMN_PROFILES})"
@@ -56,6 +64,13 @@ DUPLICATE_VALUE_COUNTS = f"SELECT source_table, column_name, repeated_values FRO
 
 INCOMPLETE_ATTENDANCE = flagged_rows(ATTENDANCE)
 
+GAP_PATTERNS = union_all(
+    f"""SELECT '{source.name}' AS source_table, missing_columns, count(*) AS row_count,
+        count(DISTINCT src_file) AS files
+    FROM ({flagged_rows(source)}) WHERE incomplete GROUP BY missing_columns"""
+    for source in FLAT_SOURCES
+)
+
 NUMBER_DESCRIPTIONS = _per_column(
     FLAT_SOURCES,
     (NUMBER,),
@@ -75,7 +90,8 @@ _TIME_QUARTILES = ", ".join(
 TIME_DESCRIPTIONS = _per_column(
     SYSTEM_EXPORTS,
     (TIME,),
-    f"""SELECT n AS value_count, date_trunc('second', make_timestamp((list_sum(sorted) // nullif(n, 0))::BIGINT)) AS mean_at,
+    f"""SELECT n AS value_count,
+        date_trunc('second', make_timestamp((list_sum(sorted) // nullif(n, 0))::BIGINT)) AS mean_at,
         date_trunc('second', make_timestamp(sorted[1])) AS min_at, {_TIME_QUARTILES},
         date_trunc('second', make_timestamp(sorted[n])) AS max_at
     FROM (SELECT count(*) AS n, list(epoch_us(v) ORDER BY v) AS sorted FROM cells WHERE v IS NOT NULL)""",
@@ -132,10 +148,14 @@ CORRELATIONS = union_all(
 )
 
 _ATTENDANCE_VARIETY = _per_column(
-    (ATTENDANCE,), (TEXT, NUMBER), f"SELECT count(*) AS distinct_count, coalesce(max(n), 0) AS top_count FROM ({_VALUE_COUNTS})"
+    (ATTENDANCE,), (
+        TEXT, NUMBER
+    ), f"SELECT count(*) AS distinct_count, coalesce(max(n), 0) AS top_count FROM ({_VALUE_COUNTS})"
 )
 _ATTENDANCE_SIGNS = _per_column(
-    (ATTENDANCE,), (NUMBER,), "SELECT count(*) FILTER (v = 0) AS zero_count, count(*) FILTER (v < 0) AS negative_count FROM cells"
+    (
+        ATTENDANCE,
+    ), (NUMBER,), "SELECT count(*) FILTER (v = 0) AS zero_count, count(*) FILTER (v < 0) AS negative_count FROM cells"
 )
 
 ATTENDANCE_REPORT = f"""

@@ -2,107 +2,154 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyboard.functions.dates import epoch_seconds
 from tallyboard.functions.names import as_column
 from tallyboard.functions.numbers import nan_as_null
-from tallyboard.operators.columns import TEMPORAL_TYPES
+from tallyboard.operators.columns import FLOATING_TYPES, TEMPORAL_TYPES
 from tallyboard.operators.literals import literal_table
 from tallyboard.operators.rows import stack
-from tallyboard.sources.catalog import LINEAGE_COLUMNS
-
-Tables = Mapping[str, DataFrame]
+from tallyboard.sources.catalog import LINEAGE_COLUMNS, Tables
 
 NAMES = ("source_table", "column_name")
-EVERY_TYPE, TEXT, NUMBERS, TIMES = T.DataType, T.StringType, T.NumericType, TEMPORAL_TYPES
+EVERY_TYPE, TEXT, NUMBERS, TIMES = (T.DataType,), (T.StringType,), (T.NumericType,), TEMPORAL_TYPES
 
 
-def content(df: DataFrame) -> DataFrame:
-    """The table without the columns that say where and when its rows arrived."""
-    return df.drop(*LINEAGE_COLUMNS)
+@dataclass(frozen=True)
+class SourceColumn:
+    """A content column of a table. ``position`` counts within the table from 1, ``column_id`` across all tables."""
+
+    column_id: int
+    table: str
+    name: str
+    position: int
+    data_type: T.DataType
+
+    @property
+    def type_name(self) -> str:
+        return "timestamp" if isinstance(self.data_type, T.TimestampNTZType) else self.data_type.simpleString()
+
 
+Reading = Callable[[SourceColumn], Column]
 
-def as_is(column: Column, data_type: T.DataType) -> Column:
-    return nan_as_null(column) if isinstance(data_type, (T.DoubleType, T.FloatType)) else column
 
+def as_stored(column: SourceColumn) -> Column:
+    return nan_as_null(column.name) if isinstance(column.data_type, FLOATING_TYPES) else as_column(column.name)
 
-def as_number(column: Column, data_type: T.DataType) -> Column:
+
+def as_number(column: SourceColumn) -> Column:
     # Adding zero turns -0.0 into 0.0.
-    return nan_as_null(column.cast("double")) + 0.0
+    return nan_as_null(as_column(column.name).cast("double")) + 0.0
+
+
+def as_seconds(column: SourceColumn) -> Column:
+    return epoch_seconds(as_column(column.name).cast("timestamp_ntz"))
 
 
-def as_comparable(column: Column, data_type: T.DataType) -> Column:
-    """Any value in one common type, without the cost of printing numbers and times."""
-    slots = {"text": "string", "number": "double", "moment": "timestamp_ntz"}
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        own, column = "number", as_number(column, data_type)
-    else:
-        own = "moment" if isinstance(data_type, (T.DateType, T.TimestampNTZType)) else "text"
-    fields = ((column if slot == own else F.lit(None)).cast(kind).alias(slot) for slot, kind in slots.items())
-    return F.when(column.isNotNull(), F.struct(*fields))
+def content(df: DataFrame) -> DataFrame:
+    """The table without the columns that say where and when its rows arrived."""
+    return df.drop(*LINEAGE_COLUMNS)
 
 
+@dataclass(frozen=True)
 class ColumnSet:
-    """The content columns of some tables that have one of the given types.
+    """Some content columns of some tables.
 
-    Long rows carry a small ``column_id`` through the shuffles; names are attached at the end.
+    Long rows carry only the small ``column_id`` through the shuffles; names are attached at the end.
     """
 
-    def __init__(self, tables: Tables, types: type | tuple[type, ...] = EVERY_TYPE):
-        self.tables = tables
-        self.spark = next(iter(tables.values())).sparkSession
-        self.columns = [
-            (table, position, field)
-            for table, df in tables.items()
-            for position, field in enumerate(content(df).schema, start=1)
-            if isinstance(field.dataType, types)
-        ]
-
-    def _structs(self, table: str, fields: Callable[[Column, T.DataType], Mapping[str, Column]]) -> list[Column]:
-        return [
-            F.struct(
-                F.lit(column_id).alias("column_id"),
-                *(value.alias(name) for name, value in fields(as_column(field.name), field.dataType).items()),
-            )
-            for column_id, (owner, _, field) in enumerate(self.columns)
-            if owner == table
-        ]
-
-    def _stacked(self, reshape: Callable[[DataFrame, Column], DataFrame], fields: Callable) -> DataFrame:
-        parts = [
-            reshape(df, F.array(*structs)) for table, df in self.tables.items() if (structs := self._structs(table, fields))
-        ]
-        if parts:
-            return stack(parts)
-        blank = self.spark.range(0).select(F.lit(None).cast("string").alias("blank"))
-        return ColumnSet({"blank": blank})._stacked(reshape, fields).limit(0)
-
-    def values(self, convert: Callable[[Column, T.DataType], Column] = as_is) -> DataFrame:
-        """One row per cell, nulls included: ``column_id`` and the converted ``value``."""
-        return self._stacked(
-            lambda df, cells: df.select(F.inline(cells)), lambda column, kind: {"value": convert(column, kind)}
-        )
-
-    def value_counts(self, convert: Callable[[Column, T.DataType], Column] = as_is) -> DataFrame:
+    tables: Tables
+    columns: tuple[SourceColumn, ...]
+
+    @classmethod
+    def of(cls, tables: Tables, types: tuple[type, ...] = EVERY_TYPE) -> ColumnSet:
+        """The columns that have one of ``types``. A column's id does not depend on that choice."""
+        columns = []
+        for table, df in tables.items():
+            fields = (field for field in df.schema if field.name not in LINEAGE_COLUMNS)
+            for position, field in enumerate(fields, start=1):
+                columns.append(SourceColumn(len(columns), table, field.name, position, field.dataType))
+        return cls(tables, tuple(column for column in columns if isinstance(column.data_type, types)))
+
+    @property
+    def spark(self) -> SparkSession:
+        return next(iter(self.tables.values())).sparkSession
+
+    def by_table(self) -> Iterator[tuple[DataFrame, list[SourceColumn]]]:
+        """Each table with its columns. A set without columns gives an empty stand-in, so results keep their schema."""
+        if not self.columns:
+            yield literal_table(self.spark, [], "blank string"), [SourceColumn(-1, "", "blank", 1, T.StringType())]
+        for table, df in self.tables.items():
+            if own := [column for column in self.columns if column.table == table]:
+                yield df, own
+
+    def values(self, read: Reading = as_stored) -> DataFrame:
+        """One row per cell, nulls included: ``column_id`` and ``value``. ``read`` must give all columns one type."""
+
+        def cells(df: DataFrame, columns: list[SourceColumn]) -> DataFrame:
+            ids = F.lit([column.column_id for column in columns])
+            placed = df.select(F.posexplode(F.array(*map(read, columns))).alias("place", "value"))
+            return placed.select(F.get(ids, "place").alias("column_id"), "value")
+
+        return stack(cells(df, columns) for df, columns in self.by_table())
+
+    def value_counts(self, read: Reading = as_stored) -> DataFrame:
         """The ``rows`` of each distinct ``value`` of each column, null being a value."""
-        return self.values(convert).groupBy("column_id", "value").agg(F.count("*").alias("rows"))
+        return self.values(read).groupBy("column_id", "value").agg(F.count("*").alias("rows"))
+
+    def over_value_counts(self, *figures: Column) -> DataFrame:
+        """One row per column that has rows, with aggregates of its :meth:`value_counts`, whatever the types."""
+        by_type = defaultdict(list)
+        for column in self.columns:
+            by_type[column.data_type].append(column)
+        parts = [replace(self, columns=tuple(columns)) for columns in by_type.values()] or [self]
+        return stack(part.value_counts().groupBy("column_id").agg(*figures) for part in parts)
 
-    def aggregated(self, measures: Callable[[Column, T.DataType], Mapping[str, Column]]) -> DataFrame:
+    def aggregated(self, measures: Callable[[SourceColumn], Mapping[str, Column]]) -> DataFrame:
         """One row per column with the given aggregates, from one pass over each table and no unpivoting."""
-        return self._stacked(lambda df, results: df.agg(results.alias("all")).select(F.inline("all")), measures)
 
-    def catalog(self) -> DataFrame:
-        def type_name(data_type: T.DataType) -> str:
-            return "timestamp" if isinstance(data_type, T.TimestampNTZType) else data_type.simpleString()
+        def figures(column: SourceColumn) -> Column:
+            fields = {"column_id": F.lit(column.column_id), **measures(column)}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        return stack(
+            df.agg(F.array(*map(figures, columns)).alias("figures")).select(F.inline("figures"))
+            for df, columns in self.by_table()
+        )
 
-        rows = [
-            (column_id, table, field.name, position, type_name(field.dataType))
-            for column_id, (table, position, field) in enumerate(self.columns)
-        ]
+    def _pairs(self) -> list[tuple[SourceColumn, SourceColumn]]:
+        return [(a, b) for a, b in combinations(self.columns, 2) if a.table == b.table]
+
+    def pair_counts(self, read: Reading) -> DataFrame:
+        """For every two columns of a table, numbered by ``pair_id``: the ``rows`` of each distinct (``x``, ``y``)."""
+        pair_ids = {pair: pair_id for pair_id, pair in enumerate(self._pairs())}
+
+        def points(df: DataFrame, columns: list[SourceColumn]) -> DataFrame:
+            readings = df.select(*(read(column).alias(f"c{column.position}") for column in columns))
+            pairs = [f"{pair_ids[a, b]}, c{a.position}, c{b.position}" for a, b in combinations(columns, 2)]
+            if not pairs:
+                return readings.select(F.lit(-1), *readings.columns * 2).toDF("pair_id", "x", "y").where("false")
+            return readings.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (pair_id, x, y)")
+
+        every_point = stack(points(df, columns) for df, columns in self.by_table())
+        return every_point.groupBy("pair_id", "x", "y").agg(F.count("*").alias("rows"))
+
+    def pair_catalog(self) -> DataFrame:
+        """The table and the two columns behind each ``pair_id``."""
+        rows = [(pair_id, a.table, a.name, b.name) for pair_id, (a, b) in enumerate(self._pairs())]
+        return literal_table(self.spark, rows, "pair_id int, source_table string, column_a string, column_b string")
+
+    def catalog(self) -> DataFrame:
+        """Each column's id, table, name, position and type."""
+        rows = [(each.column_id, each.table, each.name, each.position, each.type_name) for each in self.columns]
         schema = "column_id int, source_table string, column_name string, column_position int, data_type string"
         return literal_table(self.spark, rows, schema)
 

@@ -1,24 +1,25 @@
-"""Whether each day's export came, and how late its rows were.
+"""Whether each day's export came, how late its rows were, and which of them had come before.
 
-Both reports count rows per day first; their windows then see one row per calendar day.
+Rows are counted per day before any window, which then sees one row per calendar day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import day_of
+from tallyboard.operators.aggregate import sum_by_keys
 from tallyboard.operators.calendar import fill_calendar
+from tallyboard.operators.columns import nans_as_nulls
 from tallyboard.operators.rows import filter_present, stack
-from tallyboard.sources.catalog import SOURCES
+from tallyboard.profiling.values import content
+from tallyboard.sources.catalog import SOURCES, Tables
 
 THIN_SHARE = 0.5
 
 
-def _dated_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _dated_rows(tables: Tables) -> DataFrame:
     return stack(
         filter_present(df, SOURCES[name].date).select(
             F.lit(name).alias("source_table"), day_of(SOURCES[name].date).alias("work_date"), "received_at"
@@ -27,7 +28,7 @@ def _dated_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def source_day_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
+def source_day_coverage(tables: Tables) -> DataFrame:
     """Each source's rows per calendar day, flagged as ``thin`` below half the median of that weekday."""
     daily = _dated_rows(tables).groupBy("source_table", "work_date").agg(F.count("*").alias("row_count"))
     same_weekday = Window.partitionBy("source_table", F.weekday("work_date"))
@@ -38,7 +39,7 @@ def source_day_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def arrival_delays(tables: Mapping[str, DataFrame]) -> DataFrame:
+def arrival_delays(tables: Tables) -> DataFrame:
     """Each source's rows by the days they took to arrive, with the share that had arrived by then."""
     per_source = Window.partitionBy("source_table")
     arrived = F.sum("row_count").over(per_source.orderBy("delay_days")) / F.sum("row_count").over(per_source)
@@ -48,3 +49,30 @@ def arrival_delays(tables: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .withColumn("cumulative_share", arrived)
     )
+
+
+def resent_rows(tables: Tables) -> DataFrame:
+    """The files with rows that the scorecard counts twice: ``repeated_in_file``, or ``sent_before`` in another file.
+
+    A file's distinct rows were sent before unless it is the first to bring them, so no row is joined to its copies.
+    """
+
+    def file_figures(name: str, df: DataFrame) -> DataFrame:
+        cells = content(df).columns
+        distinct = (
+            nans_as_nulls(df)
+            .groupBy("src_file", *cells)
+            .agg(F.count("*").alias("copies"), F.min("received_at").alias("received_at"))
+        )
+        firsts = distinct.groupBy(*cells).agg(F.min(F.struct("received_at", "src_file")).alias("first"))
+        held = distinct.select(
+            "src_file",
+            F.col("copies").alias("row_count"),
+            (F.col("copies") - 1).alias("repeated_in_file"),
+            F.lit(1).alias("sent_before"),
+        )
+        brought_first = firsts.select("first.src_file", F.lit(-1).alias("sent_before"))
+        return stack([held, brought_first]).withColumn("source_table", F.lit(name))
+
+    files = sum_by_keys(stack(file_figures(name, df) for name, df in tables.items()), ["source_table", "src_file"])
+    return files.where(F.col("repeated_in_file") + F.col("sent_before") > 0)

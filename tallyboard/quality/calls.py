@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import or_zero, parse_count
-from tallyboard.operators.reshape import unpivot_day_cells
-from tallyboard.plans.calls import CELL_KEY, agent_rows, blocks_titled, chosen_cells
+from tallyboard.operators.reshape import split_stacked_tables, unpivot_day_cells
+from tallyboard.plans.calls import CELL_KEY, GRID_COLUMNS, agent_rows, chosen_cells
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
-from tallyboard.scratch import materialize
 
 TOTAL_HEADER = "Total"
 
 
-def _count_blocks(grid: DataFrame, config: ScorecardConfig) -> DataFrame:
-    return blocks_titled(grid, [config.handled_title, config.outgoing_title])
-
-
 def call_total_check(grid: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
     """Each agent row of the count blocks, superseded ones too, with its days summed beside the printed total."""
+    title = F.col("title")
+    count_blocks = split_stacked_tables(grid.select(*GRID_COLUMNS)).where(
+        title.contains(config.handled_title) | title.contains(config.outgoing_title)
+    )
     printed_total = F.get("cells", (F.array_position("header", TOTAL_HEADER) - 1).cast("int"))
-    rows = agent_rows(_count_blocks(grid, config), config).withColumn("stated_total", parse_count(printed_total))
+    rows = agent_rows(count_blocks, config).withColumn("stated_total", parse_count(printed_total))
     return (
         unpivot_day_cells(rows, F.col("report_month"))
         .withColumn("calls", parse_count("cell_text"))
@@ -37,13 +36,15 @@ def call_total_check(grid: DataFrame, config: ScorecardConfig = DEFAULTS) -> Dat
 
 def lost_outbound_calls(grid: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
     """Per file and login, the outgoing calls on days for which the handled-calls block has no cell."""
-    blocks = materialize(_count_blocks(grid, config))
-    outgoing = chosen_cells(blocks, config.outgoing_title, config).select(*CELL_KEY, parse_count("cell_text").alias("calls"))
+    label = F.col("label")
     return (
-        outgoing.where(F.col("calls") > 0)
+        chosen_cells(grid, [config.handled_title, config.outgoing_title], config)
         .groupBy(*CELL_KEY)
-        .agg(F.sum("calls").alias("calls"))
-        .join(chosen_cells(blocks, config.handled_title, config).select(*CELL_KEY).distinct(), list(CELL_KEY), "left_anti")
+        .agg(
+            F.count_if(label == config.handled_title).alias("handled_cells"),
+            F.sum(F.when(label == config.outgoing_title, parse_count("cell_text"))).alias("calls"),
+        )
+        .where((F.col("handled_cells") == 0) & (F.col("calls") > 0))
         .groupBy("src_file", "login")
         .agg(F.sum("calls").alias("lost_calls"), F.count("*").alias("lost_days"))
     )

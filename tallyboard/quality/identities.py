@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.numbers import or_zero
+from tallyboard.functions.dates import month_of, normalize_date
+from tallyboard.functions.numbers import or_zero, row_total
 from tallyboard.functions.text import normalize_key
+from tallyboard.operators.aggregate import sum_by_keys
+from tallyboard.operators.columns import nans_as_nulls
 from tallyboard.operators.graphs import connected_components
 from tallyboard.operators.rows import fill_zero, filter_present, stack
 from tallyboard.operators.similarity import edit_distance_join
 from tallyboard.operators.skew import salted_join
 from tallyboard.scratch import materialize
-from tallyboard.sources.catalog import ATTENDANCE, SOURCES
+from tallyboard.sources.catalog import ATTENDANCE, HOUR_COLUMNS, SOURCES, Tables
 
 MAX_TYPING_ERRORS = 2
 
@@ -28,7 +29,7 @@ def _roster_entries(roster: DataFrame) -> DataFrame:
     return filter_present(roster.select("equipe", F.inline(F.array(*views))), "agent_text")
 
 
-def unmatched_identities(tables: Mapping[str, DataFrame], roster: DataFrame) -> DataFrame:
+def unmatched_identities(tables: Tables, roster: DataFrame) -> DataFrame:
     """Per source, the logins (names, for attendance) that the cleaned roster lacks; their work is not scored."""
     mentions = stack(
         df.select(F.lit(name).alias("source_table"), F.col(SOURCES[name].agent).alias("spelling"), "src_file")
@@ -67,6 +68,23 @@ def name_suggestions(attendance: DataFrame, roster: DataFrame, distance: int = M
     )
 
 
+def recoverable_hours(attendance: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Per roster name and month, the dated hours lost under misspellings that can mean no one else."""
+    rows = nans_as_nulls(attendance).select(
+        normalize_key("pseudos").alias("sheet_name"),
+        month_of(normalize_date("date_saisie")).alias("month_start"),
+        F.lit(1).alias("row_count"),
+        row_total(HOUR_COLUMNS).alias("hours"),
+    )
+    certain = suggestions.where(F.col("candidates") == 1).select("sheet_name", F.col("suggested_name").alias("agent"))
+    return (
+        sum_by_keys(rows, ["sheet_name", "month_start"])
+        .join(certain, "sheet_name")
+        .groupBy("agent", "month_start")
+        .agg(F.count("*").alias("misspellings"), F.sum("row_count").alias("row_count"), F.sum("hours").alias("hours"))
+    )
+
+
 def roster_conflicts(roster: DataFrame) -> DataFrame:
     """Logins and names on several roster rows, each of which multiplies scorecard rows."""
     return (
@@ -99,5 +117,9 @@ def identity_clusters(roster: DataFrame) -> DataFrame:
         .join(components.toDF("login", "component"), "login", "left")
         .select("login", "names", F.coalesce("component", "login").alias("cluster_login"))
     )
-    sizes = members.groupBy("cluster_login").agg(F.count("*").alias("cluster_logins"), F.sum("names").alias("cluster_names"))
-    return salted_join(members, sizes, ["cluster_login"]).select("login", "cluster_login", "cluster_logins", "cluster_names")
+    sizes = members.groupBy("cluster_login").agg(
+        F.count("*").alias("cluster_logins"), F.sum("names").alias("cluster_names")
+    )
+    return salted_join(members, sizes, ["cluster_login"]).select(
+        "login", "cluster_login", "cluster_logins", "cluster_names"
+    )

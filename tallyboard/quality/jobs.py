@@ -31,6 +31,11 @@ def sheet_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     return sheets.sheet_dates(scan_source_set(spark, input_dir, MANUAL_SHEETS))
 
 
+def sheet_date_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which manual sheets are typed day-first, and how many of their dates would be misread."""
+    return sheets.sheet_date_orders(scan_source_set(spark, input_dir, MANUAL_SHEETS))
+
+
 def encoding_repair(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
     """The origins and comments of customer surveys with garbled accents repaired."""
     return sheets.encoding_repairs(scan_source(spark, input_dir, CSAT_SURVEYS), ["origin", "commentaire"], strict)
@@ -84,6 +89,12 @@ def name_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
     return identities.name_suggestions(attendance, agent_roster(roster))
 
 
+def recoverable_hours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The hours that each agent would get back if unmistakable misspellings of their name were corrected."""
+    attendance, roster = scan_sources(spark, input_dir, ATTENDANCE, ROSTER)
+    return identities.recoverable_hours(attendance, identities.name_suggestions(attendance, agent_roster(roster)))
+
+
 def roster_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Logins and names that the roster lists more than once."""
     return identities.roster_conflicts(agent_roster(scan_source(spark, input_dir, ROSTER)))
@@ -120,3 +131,8 @@ def source_day_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 def arrival_delays(spark: SparkSession, input_dir: str) -> DataFrame:
     """How late each export's rows arrive, to decide how long a day must stay open for reruns."""
     return arrivals.arrival_delays(scan_source_set(spark, input_dir, SYSTEM_EXPORTS))
+
+
+def resent_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The daily exports that repeat their own rows or overlap an earlier export."""
+    return arrivals.resent_rows(scan_source_set(spark, input_dir, SYSTEM_EXPORTS))

@@ -32,7 +32,11 @@ def duplicate_ticket_counts(mails: DataFrame) -> DataFrame:
         mails.groupBy("market", *TICKET)
         .agg(F.count("*").alias("rows"))
         .groupBy("market", "numero_requete", normalize_key("cree_par"))
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("spellings"), F.count_if(F.col("rows") > 1).alias("repeated"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.count("*").alias("spellings"),
+            F.count_if(F.col("rows") > 1).alias("repeated"),
+        )
         .groupBy("market")
         .agg(
             F.sum("rows").alias("row_count"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from tallyboard.operators.skew import salted_join
 from tallyboard.plans.config import ARCHIVED_FEED, CLOSED_FEED, DEFAULTS, MARKETS, SENT_MAIL_METRICS, ScorecardConfig
 from tallyboard.plans.facts import evaluation_channel, survey_channel
 from tallyboard.plans.scorecard import CALLS_TABLE, HOURS_TABLE
-from tallyboard.sources.catalog import SOURCES
+from tallyboard.sources.catalog import SOURCES, Tables
 
 USED = "used"
 
@@ -33,7 +32,7 @@ def _in_scored_channel(source: str, config: ScorecardConfig) -> Column:
     }.get(source, F.lit(True))
 
 
-def row_outcomes(tables: Mapping[str, DataFrame], roster: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
+def row_outcomes(tables: Tables, roster: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
     """Each exported row's ``outcome``: used in the scorecard, or the first reason why it is not."""
 
     def judged(name: str, df: DataFrame) -> DataFrame:
@@ -44,15 +43,19 @@ def row_outcomes(tables: Mapping[str, DataFrame], roster: DataFrame, config: Sco
             .when(~_in_scored_channel(name, config).eqNullSafe(True), "other_channel")
         )
         return df.select(
-            F.lit(name).alias("source_table"), *FILE_ORDER, normalize_key(source.agent).alias("login"), flaw.alias("flaw")
+            F.lit(name).alias(
+                "source_table"
+            ), *FILE_ORDER, normalize_key(source.agent).alias("login"), flaw.alias("flaw")
         )
 
     listed = roster.select("login", F.lit(USED).alias("listed")).distinct()
     rows = salted_join(stack(judged(name, df) for name, df in tables.items()), listed, ["login"], "left")
-    return rows.select("source_table", *FILE_ORDER, F.coalesce("flaw", "listed", F.lit("unlisted_login")).alias("outcome"))
+    return rows.select(
+        "source_table", *FILE_ORDER, F.coalesce("flaw", "listed", F.lit("unlisted_login")).alias("outcome")
+    )
 
 
-def outcome_counts(tables: Mapping[str, DataFrame], unused: DataFrame) -> DataFrame:
+def outcome_counts(tables: Tables, unused: DataFrame) -> DataFrame:
     """Rows per source and outcome. Used rows are all rows less the unused, so the roster is not joined again."""
     sizes = stack(
         df.agg(F.lit(name).alias("source_table"), F.lit(USED).alias("outcome"), F.count("*").alias("rows"))
@@ -64,7 +67,7 @@ def outcome_counts(tables: Mapping[str, DataFrame], unused: DataFrame) -> DataFr
     return counts.where(F.col("row_count") > 0)
 
 
-def scorecard_fanout(facts: Mapping[str, DataFrame], roster: DataFrame) -> DataFrame:
+def scorecard_fanout(facts: Tables, roster: DataFrame) -> DataFrame:
     """The agent-days that give several scorecard rows, with the source of each repeat and the mails overstated.
 
     Rows are counted and multiplied; the combinations themselves are never formed.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,16 @@ from tallyboard.functions.text import is_repairable, normalize_key
 from tallyboard.operators.columns import nans_as_nulls, repair_encoding
 from tallyboard.operators.ordering import FILE_ORDER
 from tallyboard.operators.rows import stack
-from tallyboard.sources.catalog import BO_ACTIVITIES
+from tallyboard.sources.catalog import BO_ACTIVITIES, Tables
 
 TOTAL_TOLERANCE = 1e-6
 
 
-def sheet_dates(sheets: Mapping[str, DataFrame]) -> DataFrame:
+def sheet_dates(sheets: Tables) -> DataFrame:
     """Each typed date read month-first and day-first, with a ``verdict`` on how far it can be trusted."""
-    typed = stack(df.select(F.lit(name).alias("source_table"), *FILE_ORDER, "date_saisie") for name, df in sheets.items())
+    typed = stack(
+        df.select(F.lit(name).alias("source_table"), *FILE_ORDER, "date_saisie") for name, df in sheets.items()
+    )
     month_first, day_first = F.col("work_date"), F.col("day_first_date")
     verdict = (
         F.when(F.col("date_saisie").isNull(), "missing")
@@ -35,6 +37,26 @@ def sheet_dates(sheets: Mapping[str, DataFrame]) -> DataFrame:
     return typed.withColumns(readings).withColumn("verdict", verdict).drop("date_saisie")
 
 
+def sheet_date_orders(sheets: Tables) -> DataFrame:
+    """Per sheet file, the ``date_order`` that its unmistakable dates prove, and how many dates depend on it.
+
+    A sheet that is ``day_first`` or ``mixed`` and has ambiguous dates credits work to the wrong days unnoticed.
+    """
+    verdict = F.col("verdict")
+    evidence = (
+        sheet_dates(sheets)
+        .groupBy("source_table", "src_file")
+        .agg(
+            F.count_if((verdict == "ok") & F.col("day_first_date").isNull()).alias("month_first_dates"),
+            F.count_if(verdict == "day_first_only").alias("day_first_dates"),
+            F.count_if(verdict == "ambiguous").alias("ambiguous_dates"),
+        )
+    )
+    month_first, day_first = F.col("month_first_dates") > 0, F.col("day_first_dates") > 0
+    order = F.when(month_first & day_first, "mixed").when(month_first, "month_first").when(day_first, "day_first")
+    return evidence.withColumn("date_order", order.otherwise("unproven"))
+
+
 def encoding_repairs(df: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:
     """The columns repaired, with whether any ``changed`` and whether strict repair would accept the row."""
     repaired = repair_encoding(df.withColumn("_raw", F.struct(*columns)), columns, strict)

@@ -1,18 +1,24 @@
 """The data-quality checks stated in DuckDB SQL, for the tests."""
 
-from tallyboard.functions.sql import active, decoded, key, number, repaired, stripped, total, typed_count, typed_date, union_all
-from tallyboard.plans.sql import (
-    AGENT_ROSTER,
-    ALL_FACTS,
-    BLOCK_ROWS,
-    MAIL_VOLUME,
-    REPORT_CELLS_LONG,
-    chosen_cells,
+from tallyboard.functions.sql import (
+    active,
+    decoded,
+    key,
+    number,
+    repaired,
+    stripped,
+    total,
+    typed_count,
+    typed_date,
+    union_all,
 )
+from tallyboard.plans.sql import AGENT_ROSTER, ALL_FACTS, BLOCK_ROWS, MAIL_VOLUME, REPORT_CELLS_LONG, chosen_cells
+from tallyboard.profiling.sql import content_values
 from tallyboard.sources.catalog import BO_ACTIVITIES, FLAT_SOURCES, MANUAL_SHEETS, SYSTEM_EXPORTS
 
 _TYPED_DATES = union_all(
-    f"SELECT '{source.name}' AS source_table, src_file, src_row, date_saisie FROM {source.name}" for source in MANUAL_SHEETS
+    f"SELECT '{source.name}' AS source_table, src_file, src_row, date_saisie FROM {source.name}"
+    for source in MANUAL_SHEETS
 )
 
 SHEET_DATES = f"""
@@ -25,9 +31,20 @@ SELECT source_table, src_file, src_row,
 FROM ({_TYPED_DATES})
 """
 
+SHEET_DATE_ORDERS = f"""
+SELECT source_table, src_file,
+    count(work_date) FILTER (day_first_date IS NULL) AS month_first_dates,
+    count(day_first_date) FILTER (work_date IS NULL) AS day_first_dates,
+    count(*) FILTER (work_date <> day_first_date) AS ambiguous_dates,
+    CASE WHEN month_first_dates > 0 AND day_first_dates > 0 THEN 'mixed' WHEN month_first_dates > 0 THEN 'month_first'
+        WHEN day_first_dates > 0 THEN 'day_first' ELSE 'unproven' END AS date_order
+FROM ({SHEET_DATES}) GROUP BY source_table, src_file
+"""
+
 ENCODING_REPAIRS = f"""
 SELECT src_file, src_row, {repaired("s.origin")} AS origin, {repaired("s.commentaire")} AS commentaire,
-    {repaired("s.origin")} IS DISTINCT FROM s.origin OR {repaired("s.commentaire")} IS DISTINCT FROM s.commentaire AS changed,
+    {repaired("s.origin")} IS DISTINCT FROM s.origin
+        OR {repaired("s.commentaire")} IS DISTINCT FROM s.commentaire AS changed,
     (s.origin IS NULL OR {decoded("s.origin")} IS NOT NULL)
         AND (s.commentaire IS NULL OR {decoded("s.commentaire")} IS NOT NULL) AS strict_ok
 FROM csat_surveys s
@@ -62,7 +79,8 @@ FROM (
 """
 
 MAIL_FILE_ENDS = union_all(
-    f"""SELECT src_file, '{end}' AS file_end, row_number() OVER (PARTITION BY src_file ORDER BY src_row)::INT AS line_no,
+    f"""SELECT src_file, '{end}' AS file_end,
+        row_number() OVER (PARTITION BY src_file ORDER BY src_row)::INT AS line_no,
         src_row, date_message, cree_par, numero_requete
     FROM (FROM mail_messages QUALIFY row_number() OVER (PARTITION BY src_file ORDER BY src_row {direction}) <= 5)"""
     for end, direction in (("head", "ASC"), ("tail", "DESC"))
@@ -133,7 +151,9 @@ ROW_OUTCOMES = union_all(
     for source in SYSTEM_EXPORTS
 )
 
-_FACT_KEYS = union_all(f"SELECT work_date, login, {index} AS fact_no FROM ({fact})" for index, fact in enumerate(ALL_FACTS, 1))
+_FACT_KEYS = union_all(
+    f"SELECT work_date, login, {index} AS fact_no FROM ({fact})" for index, fact in enumerate(ALL_FACTS, 1)
+)
 
 SCORECARD_FANOUT = f"""
 SELECT work_date, login, hours_rows, tally_rows, call_rows, roster_rows,
@@ -171,5 +191,18 @@ FROM (
 ARRIVAL_DELAYS = f"""
 SELECT *, sum(row_count) OVER (PARTITION BY source_table ORDER BY delay_days)
     / sum(row_count) OVER (PARTITION BY source_table) AS cumulative_share
-FROM (SELECT source_table, (received_at::DATE - work_date)::INT AS delay_days, count(*) AS row_count FROM ({_DATED_ROWS}) GROUP BY ALL)
+FROM (SELECT source_table, (received_at::DATE - work_date)::INT AS delay_days, count(*) AS row_count
+    FROM ({_DATED_ROWS}) GROUP BY ALL)
 """
+
+RESENT_ROWS = union_all(
+    f"""SELECT '{source.name}' AS source_table, src_file, count(*) AS row_count,
+        count(*) FILTER (copy_in_file > 1) AS repeated_in_file,
+        count(*) FILTER (copy_in_file = 1 AND first_file <> src_file) AS sent_before
+    FROM (
+        SELECT src_file, row_number() OVER (PARTITION BY src_file, {content_values(source)}) AS copy_in_file,
+            first(src_file) OVER (PARTITION BY {content_values(source)} ORDER BY received_at, src_file) AS first_file
+        FROM {source.name}
+    ) GROUP BY src_file HAVING repeated_in_file + sent_before > 0"""
+    for source in SYSTEM_EXPORTS
+)

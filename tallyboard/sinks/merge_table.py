@@ -8,13 +8,14 @@ and nothing already stored is ever changed or removed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyboard import filesystem
+from tallyboard.operators.aggregate import sum_by_keys
 from tallyboard.operators.literals import literal_table
 from tallyboard.scratch import materialize_measured
 
@@ -34,12 +35,17 @@ class MergeTable:
         self.label = F.coalesce(F.lit(partition).cast("string"), F.lit(_UNDIVIDED))
         self._commits = filesystem.join(folder, "commits")
         self._data = filesystem.join(folder, "data")
+        self._last_commit = {"version": 0, "batches": [], "partitions": {}}
+
+    def _commit_path(self, version: int) -> str:
+        return filesystem.join(self._commits, f"{version:08d}.json")
 
     def _state(self) -> dict:
-        names = filesystem.list_names(self.spark, self._commits)
-        if not names:
-            return {"version": 0, "batches": [], "partitions": {}}
-        return filesystem.read_json(self.spark, filesystem.join(self._commits, names[-1]))
+        """The newest commit. The growing list of commits is read only if another writer has added to it."""
+        if filesystem.exists(self.spark, self._commit_path(self._last_commit["version"] + 1)):
+            newest = filesystem.list_names(self.spark, self._commits)[-1]
+            self._last_commit = filesystem.read_json(self.spark, filesystem.join(self._commits, newest))
+        return self._last_commit
 
     def applied_batches(self) -> list[BatchId]:
         return self._state()["batches"]
@@ -76,14 +82,18 @@ class MergeTable:
 
         current = {label: folders for label, folders in state["partitions"].items() if label not in partitions}
         for name in filesystem.list_names(self.spark, path):
-            current.setdefault(name.removeprefix(f"{_PARTITION}="), []).append(folder)
+            label = name.removeprefix(f"{_PARTITION}=")
+            current[label] = [*current.get(label, []), folder]
         commit = {"version": version, "batches": [*state["batches"], batch], "partitions": current}
-        filesystem.publish_json(self.spark, filesystem.join(self._commits, f"{version:08d}.json"), commit)
+        filesystem.publish_json(self.spark, self._commit_path(version), commit)
+        self._last_commit = commit
 
     def append(self, batch: BatchId, rows: DataFrame) -> None:
+        """Add ``rows`` to what is stored."""
         self.replace(batch, rows, ())
 
     def overwrite(self, batch: BatchId, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         self.replace(batch, rows, self.partitions())
 
     def stage(self, changes: DataFrame) -> tuple[DataFrame, set[str]]:
@@ -99,3 +109,7 @@ class MergeTable:
         if batch not in self.applied_batches():
             changes, touched = self.stage(changes)
             self.replace(batch, combine(self.read(touched), changes), touched)
+
+    def add(self, batch: BatchId, counts: DataFrame, keys: Sequence[str]) -> None:
+        """An :meth:`upsert` that inserts new keys and adds to the figures of stored ones."""
+        self.upsert(batch, counts, lambda stored, changes: sum_by_keys(stored.unionByName(changes), keys))

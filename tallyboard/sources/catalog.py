@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Sources or facts, by name.
+Tables = Mapping[str, DataFrame]
+
 TEXT, NUMBER, TIME = T.StringType(), T.DoubleType(), T.TimestampNTZType()
 
 

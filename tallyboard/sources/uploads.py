@@ -22,7 +22,9 @@ def _path_under(spark: SparkSession, folder: str, uri: Column) -> Column:
     """A file's path relative to ``folder``, or its bare name if ``folder`` is that very file."""
     root = unquote(urlsplit(filesystem.qualified_uri(spark, folder)).path).rstrip("/") + "/"
     path = percent_decoded(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""))
-    return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(F.substring_index(path, "/", -1))
+    return F.when(
+        path.startswith(root), F.substr(path, F.lit(len(root) + 1))
+    ).otherwise(F.substring_index(path, "/", -1))
 
 
 def _load(reader, folder: str, pattern: str) -> DataFrame:
@@ -40,12 +42,9 @@ def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
 
 def _empty_files(files: DataFrame, folder: str) -> DataFrame:
     """The files that Spark lists but leaves out of a scan because they hold no bytes."""
-    spark = files.sparkSession
-    jvm = spark._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    listing = DataFrame(spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
     return (
-        listing.select(_path_under(spark, folder, F.col("value")).alias("src_file"))
+        filesystem.input_files(files)
+        .select(_path_under(files.sparkSession, folder, F.col("uri")).alias("src_file"))
         .join(_as_uploads(files, folder).select("src_file"), "src_file", "left_anti")
         .withColumns({"received_at": F.lit(None).cast("timestamp_ntz"), "file_bytes": F.lit(b"")})
     )
@@ -56,7 +55,7 @@ def scan_uploads(spark: SparkSession, folder: str, pattern: str = ANY_FILE, requ
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"The upload folder {folder} does not exist")
     files = _load(spark.read, folder, pattern)
-    if required and not len(files._jdf.inputFiles()):
+    if required and filesystem.input_files(files).isEmpty():
         raise FileNotFoundError(f"{folder} holds no file named {pattern}")
     return _as_uploads(files, folder).unionByName(_empty_files(files, folder))
 

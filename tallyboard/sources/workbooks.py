@@ -6,7 +6,7 @@ of files. Executors only list stored cells; typing and all later work are Spark
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyboard.functions.cells import cell_as, cell_text, has_value
+from tallyboard.functions.cells import cell_as, read_cell
 from tallyboard.functions.dates import MONTH_FIRST
-from tallyboard.functions.numbers import any_of
 from tallyboard.operators.sizing import balance_files
 from tallyboard.sources import xlsx
 from tallyboard.sources.catalog import LINEAGE_COLUMNS, Field, Workbook
@@ -47,22 +46,28 @@ def _decode(uploads: DataFrame, header_row: Column, headers: Column, keep_rows:
         header_row.cast("int").alias("header_row"),
         headers.cast("array<string>").alias("headers"),
     )
-    return files.mapInArrow(partial(xlsx.decode_batches, keep_rows=keep_rows), from_arrow_schema(xlsx.RECORD, True))
+    schema = from_arrow_schema(xlsx.RECORD, prefer_timestamp_ntz=True)
+    records = files.mapInArrow(partial(xlsx.decode_batches, keep_rows=keep_rows), schema)
+    return records.withColumn("cells", F.transform("cells", read_cell))
 
 
-def per_workbook(values: dict[str, object]) -> Column:
+def per_workbook(values: Mapping[str, object]) -> Column:
     """The value that belongs to each row's file name; null for other names."""
-    return F.coalesce(*(F.when(file_name() == name, F.lit(value)) for name, value in values.items()))
+    by_name = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+    return F.try_element_at(by_name, file_name())
 
 
 def decode_workbooks(uploads: DataFrame, workbooks: Sequence[Workbook], keep_rows: bool = True) -> DataFrame:
     """Open the uploads that bear one of these workbooks' names, keeping only the declared columns.
 
-    Gives :data:`tallyboard.sources.xlsx.RECORD` rows. A faulty file gives its fault and no sheet rows.
+    Gives :data:`tallyboard.sources.xlsx.RECORD` rows whose cells have been read. A faulty file gives its fault
+    and no sheet rows.
     """
     header_rows = {book.file_name: book.banner_rows + 1 if book.headers else None for book in workbooks}
     headers = {book.file_name: book.headers for book in workbooks}
-    return _decode(uploads.where(file_name().isin(*headers)), per_workbook(header_rows), per_workbook(headers), keep_rows)
+    return _decode(
+        uploads.where(file_name().isin(*headers)), per_workbook(header_rows), per_workbook(headers), keep_rows
+    )
 
 
 def _fault() -> Column:
@@ -82,23 +87,28 @@ def faulty_files(records: DataFrame) -> DataFrame:
     return file_statuses(records).where(F.col("status") != OK).select("src_file", "status", "reason")
 
 
+def empty_file_faults(uploads: DataFrame) -> DataFrame:
+    """What :func:`faulty_files` would say of uploads that hold no bytes, without opening them."""
+    return uploads.select("src_file", F.lit(UNREADABLE).alias("status"), F.lit(xlsx.EMPTY_FILE).alias("reason"))
+
+
 def typed_rows(records: DataFrame, fields: Sequence[Field], formats: Sequence[str] = MONTH_FIRST) -> DataFrame:
     """The sheet rows that have a value in any of the fields, with each field in its declared type."""
-    cells = [F.get("cells", index) for index in range(len(fields))]
-    return records.where(F.col("src_row").isNotNull() & any_of(map(has_value, cells))).select(
-        *LINEAGE_COLUMNS,
-        *(cell_as(cell, field.data_type, formats).alias(field.name) for cell, field in zip(cells, fields)),
+    typed = (
+        cell_as(F.get("cells", index), field.data_type, formats).alias(field.name) for index, field in enumerate(fields)
     )
+    used = records.where(F.col("src_row").isNotNull() & F.array_contains("cells.filled", True))
+    return used.select(*LINEAGE_COLUMNS, *typed)
 
 
 def grid_rows(records: DataFrame) -> DataFrame:
     """The sheet rows of headerless files, with ``cells`` as text from the left."""
-    return records.where(F.col("src_row").isNotNull()).select(
-        *LINEAGE_COLUMNS, F.transform("cells", cell_text).alias("cells")
-    )
+    return records.where(F.col("src_row").isNotNull()).select(*LINEAGE_COLUMNS, F.col("cells.text").alias("cells"))
 
 
-def _scan(spark: SparkSession, path: str, pattern: str, strict: bool, header_row: int | None, headers: list[str]) -> DataFrame:
+def _scan(
+    spark: SparkSession, path: str, pattern: str, strict: bool, header_row: int | None, headers: list[str]
+) -> DataFrame:
     records = _decode(scan_uploads(spark, path, pattern, required=strict), F.lit(header_row), F.lit(headers))
     if not strict:
         return records

@@ -35,6 +35,7 @@ RECORD = pa.schema(
 )
 RECORDS_PER_BATCH = 10_000
 MAX_COLUMNS = 16_384
+EMPTY_FILE = "The file is empty"
 
 # Built-in number formats of the Office Open XML standard that show a date, and those that show only a time.
 DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
@@ -42,7 +43,9 @@ TIME_FORMAT_IDS = {*range(18, 22), 32, 33, *range(45, 48)}
 
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[(?!h+\]|m+\]|s+\])[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError
+)
 
 Cell = tuple[str, str]
 
@@ -163,7 +166,7 @@ def _file_records(content: bytes, header_row: int | None, headers: list[str], ke
             elif keep_rows and row_no > header_row:
                 rows.append((row_no, [cells.get(positions.get(name)) for name in headers], None, None))
     except _DAMAGE as error:
-        return [(None, None, f"{type(error).__name__}: {error}" if content else "The file is empty", None)]
+        return [(None, None, f"{type(error).__name__}: {error}" if content else EMPTY_FILE, None)]
     absent = [name for name in headers if name not in positions]
     return [(None, _from_the_left(header), None, absent), *([] if absent else rows)]
 

@@ -121,12 +121,16 @@ def mail_logins(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def closing_statuses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each closing's status as it is compared."""
-    return _sheet_rows(spark, input_dir, catalog.CASE_CLOSURES).select(*FILE_ORDER, trim_label("statut").alias("statut"))
+    return _sheet_rows(spark, input_dir, catalog.CASE_CLOSURES).select(
+        *FILE_ORDER, trim_label("statut").alias("statut")
+    )
 
 
 def repaired_origins(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each customer survey's origin as it is compared."""
-    return columns.repair_encoding(_sheet_rows(spark, input_dir, catalog.CSAT_SURVEYS).select(*FILE_ORDER, "origin"), ["origin"])
+    return columns.repair_encoding(
+        _sheet_rows(spark, input_dir, catalog.CSAT_SURVEYS).select(*FILE_ORDER, "origin"), ["origin"]
+    )
 
 
 def incomplete_evaluations(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from tallyboard.operators.columns import nans_as_nulls
 from tallyboard.operators.ordering import FILE_ORDER
 from tallyboard.operators.rows import filter_equals, filter_present
 from tallyboard.plans import facts
-from tallyboard.plans.calls import call_blocks
 from tallyboard.plans.config import CASE_STATUSES, DEFAULTS
 from tallyboard.profiling.completeness import count_duplicate_keys, find_duplicate_keys
 from tallyboard.sources import catalog
@@ -44,8 +43,8 @@ def report_rows_below_headers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def chosen_report_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows of the blocks from which handled and outgoing calls are taken."""
-    blocks = call_blocks(scan_source(spark, input_dir, catalog.CALL_REPORT_ROWS))
-    chosen = reshape.select_titled_blocks(blocks, [DEFAULTS.handled_title, DEFAULTS.outgoing_title])
+    grid = scan_source(spark, input_dir, catalog.CALL_REPORT_ROWS)
+    chosen = reshape.select_titled_blocks(grid, [DEFAULTS.handled_title, DEFAULTS.outgoing_title])
     return chosen.select(*FILE_ORDER, *_BLOCK, "label")
 
 
@@ -85,7 +84,9 @@ def answers_per_channel(spark: SparkSession, input_dir: str) -> DataFrame:
     """The number of scores behind each agent-day's friendliness sums."""
     surveys = facts.scored_surveys(scan_source(spark, input_dir, catalog.CSAT_SURVEYS))
     phone, mail = (
-        aggregate.count_by_keys(filter_equals(surveys, "channel", channel), AGENT_DAY, "q3a_amabilite", f"{channel}_scores")
+        aggregate.count_by_keys(
+            filter_equals(surveys, "channel", channel), AGENT_DAY, "q3a_amabilite", f"{channel}_scores"
+        )
         for channel in (facts.PHONE, facts.MAIL)
     )
     return joins.join_channels(phone, mail, AGENT_DAY)
@@ -107,7 +108,9 @@ def mail_days_with_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def attendance_logins(spark: SparkSession, input_dir: str) -> DataFrame:
     """The login or logins that each attendance row is credited to."""
-    names = scan_source(spark, input_dir, catalog.ATTENDANCE).select(*FILE_ORDER, normalize_key("pseudos").alias("agent"))
+    names = scan_source(spark, input_dir, catalog.ATTENDANCE).select(
+        *FILE_ORDER, normalize_key("pseudos").alias("agent")
+    )
     return joins.resolve_identity(names, _roster(spark, input_dir))
 
 

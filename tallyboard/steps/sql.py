@@ -1,6 +1,16 @@
 """The single steps stated in DuckDB SQL, for the tests."""
 
-from tallyboard.functions.sql import active, key, number, repaired, stripped, total, typed_date, typed_seconds, union_all
+from tallyboard.functions.sql import (
+    active,
+    key,
+    number,
+    repaired,
+    stripped,
+    total,
+    typed_date,
+    typed_seconds,
+    union_all,
+)
 from tallyboard.plans import sql as plans
 from tallyboard.profiling.sql import flagged_rows
 from tallyboard.sources import catalog
@@ -25,7 +35,9 @@ SOURCE_INVENTORY = union_all(
 )
 ALL_MAILS = "SELECT * FROM mail_messages"
 EXPORTED_CLOSED_CASES = f"SELECT * REPLACE (nullif(login, '') AS login) FROM ({plans.CLOSED_CASES})"
-INFERRED_CLOSED_CASES = f"SELECT work_date, login, COLUMNS(* EXCLUDE (work_date, login))::INT FROM ({EXPORTED_CLOSED_CASES})"
+INFERRED_CLOSED_CASES = f"""
+SELECT work_date, login, COLUMNS(* EXCLUDE (work_date, login))::INT FROM ({EXPORTED_CLOSED_CASES})
+"""
 STAGED_SIZES = union_all(
     f"SELECT '{task}' AS task, count(*) AS row_count, {columns} AS column_count FROM ({fact})"
     for task, columns, fact in (
@@ -38,8 +50,12 @@ STAGED_SIZES = union_all(
 RENAMED_ROSTER = "SELECT src_file, src_row, equipe, log_sf AS login, fiche_de_presence AS agent FROM roster"
 NORMALIZED_ROSTER = f"SELECT equipe, login AS log_sf, agent AS fiche_de_presence FROM ({plans.AGENT_ROSTER})"
 COUNTED_MAIL_COLUMNS = "SELECT date_message, cree_par, market, numero_requete FROM mail_messages"
-CLOSURES_WITHOUT_CASE_NUMBERS = "SELECT src_file, src_row, feed, date_fermeture, proprietaire, statut FROM case_closures"
-EVALUATIONS_KEYS_FIRST = f"SELECT date_evaluation, agent, * EXCLUDE (date_evaluation, agent) FROM {_sheet_rows(catalog.EVALUATIONS)}"
+CLOSURES_WITHOUT_CASE_NUMBERS = """
+SELECT src_file, src_row, feed, date_fermeture, proprietaire, statut FROM case_closures
+"""
+EVALUATIONS_KEYS_FIRST = f"""
+SELECT date_evaluation, agent, * EXCLUDE (date_evaluation, agent) FROM {_sheet_rows(catalog.EVALUATIONS)}
+"""
 MAIL_ANSWERS = f"SELECT * FROM {_sheet_rows(catalog.CSAT_SURVEYS)} WHERE origin = 'E-mail'"
 REPORT_ROW_LABELS = f"SELECT src_file, src_row, split_part({key('cells[1]')}, ' ', 1) AS login FROM call_report_rows"
 REPORT_AGENT_ROWS = f"SELECT * FROM ({REPORT_ROW_LABELS}) WHERE starts_with(login, 'adt_')"
@@ -60,7 +76,9 @@ REPORT_DURATIONS = f"SELECT *, {typed_seconds('cell_text')} AS duration_seconds
 ACTIVE_TALLY_ROWS = f"SELECT * FROM {_sheet_rows(catalog.TALLY_BO)} WHERE {active(BO_ACTIVITIES)}"
 ZERO_FILLED_TALLIES = _replacing(catalog.TALLY_BO, BO_ACTIVITIES, "coalesce(?, 0)")
 WHOLE_TALLIES = _replacing(catalog.TALLY_BO, BO_ACTIVITIES, "trunc(?)::BIGINT")
-ZERO_FILLED_HOURS = _replacing(catalog.ATTENDANCE, HOUR_COLUMNS, f"coalesce(?, CASE WHEN {total(HOUR_COLUMNS)} > 0 THEN 0 END)")
+ZERO_FILLED_HOURS = _replacing(
+    catalog.ATTENDANCE, HOUR_COLUMNS, f"coalesce(?, CASE WHEN {total(HOUR_COLUMNS)} > 0 THEN 0 END)"
+)
 TOTAL_HOURS = f"SELECT src_file, src_row, {total(HOUR_COLUMNS)} AS hours FROM attendance"
 ATTENDANCE_DATES = f"SELECT src_file, src_row, date_saisie, {typed_date('date_saisie')} AS work_date FROM attendance"
 MAIL_LOGINS = f"SELECT src_file, src_row, cree_par, {key('cree_par')} AS login FROM mail_messages"
@@ -70,7 +88,8 @@ INCOMPLETE_EVALUATIONS = flagged_rows(catalog.EVALUATIONS)
 
 REPORT_ROWS_BY_BLOCK = f"SELECT src_file, src_row, block_no, first_row, title FROM ({plans.BLOCK_ROWS})"
 REPORT_ROWS_BELOW_HEADERS = f"""
-SELECT src_file, src_row, block_no, first_row, title, cells[1] AS row_label FROM ({plans.BLOCK_ROWS}) WHERE src_row > first_row
+SELECT src_file, src_row, block_no, first_row, title, cells[1] AS row_label FROM ({plans.BLOCK_ROWS})
+WHERE src_row > first_row
 """
 CHOSEN_REPORT_ROWS = union_all(
     f"""SELECT *, '{label}' AS label FROM ({REPORT_ROWS_BY_BLOCK}) WHERE contains(title, '{label}')
@@ -78,7 +97,9 @@ CHOSEN_REPORT_ROWS = union_all(
     for label in ("Traités", "Sortants effectués")
 )
 
-CASES_PER_STATUS = "SELECT feed, statut, count(numero_requete) AS cases FROM case_closures WHERE statut IS NOT NULL GROUP BY ALL"
+CASES_PER_STATUS = """
+SELECT feed, statut, count(numero_requete) AS cases FROM case_closures WHERE statut IS NOT NULL GROUP BY ALL
+"""
 DAILY_ORDERS = f"SELECT work_date, login, bat_pdd FROM ({plans.COUNTED_TALLIES}) WHERE bat_pdd IS NOT NULL"
 DAILY_FRIENDLINESS = f"""
 SELECT work_date, sum(amabilite_telephone) AS amabilite_telephone, sum(amabilite_mail) AS amabilite_mail
@@ -90,14 +111,17 @@ SELECT login, sum(retour_mail)::BIGINT AS retour_mail, sum(eval_mail) AS eval_ma
 FROM ({plans.QUALITY_EVALUATIONS}) GROUP BY ALL
 """
 STATUSES_PER_FILE = f"""
-SELECT src_file, count(*) FILTER (statut = 'Fermée') AS fermee, count(*) FILTER (statut = 'Fermée en attente retour client') AS fear,
+SELECT src_file, count(*) FILTER (statut = 'Fermée') AS fermee,
+    count(*) FILTER (statut = 'Fermée en attente retour client') AS fear,
     count(*) FILTER (statut = 'Doublon') AS doublon, count(*) FILTER (statut = 'Spam') AS spam, count(*) AS total
 FROM ({CLOSING_STATUSES}) GROUP BY ALL
 """
 
 ANSWERS_PER_CHANNEL = f"""
-SELECT work_date, login, max(scores) FILTER (channel = 'phone') AS phone_scores, max(scores) FILTER (channel = 'mail') AS mail_scores
-FROM (SELECT work_date, login, channel, count(friendliness) AS scores FROM ({plans.SCORED_SURVEYS}) GROUP BY ALL) GROUP BY ALL
+SELECT work_date, login, max(scores) FILTER (channel = 'phone') AS phone_scores,
+    max(scores) FILTER (channel = 'mail') AS mail_scores
+FROM (SELECT work_date, login, channel, count(friendliness) AS scores FROM ({plans.SCORED_SURVEYS}) GROUP BY ALL)
+    GROUP BY ALL
 """
 HOURS_BESIDE_TYPED_TALLIES = f"""
 SELECT * FROM ({plans.outer_joined(plans.PRODUCTION_HOURS, plans.TYPED_TALLIES)}) WHERE login IS NOT NULL
@@ -106,20 +130,28 @@ MAIL_DAYS_WITH_OUTCOMES = f"""
 SELECT * FROM ({plans.MAIL_VOLUME})
 LEFT JOIN ({plans.CLOSED_CASES}) USING (work_date, login) LEFT JOIN ({plans.CSAT_SCORES}) USING (work_date, login)
 """
-ATTENDANCE_LOGINS = f"SELECT src_file, src_row, login FROM attendance JOIN ({plans.AGENT_ROSTER}) ON agent = {key('pseudos')}"
+ATTENDANCE_LOGINS = f"""
+SELECT src_file, src_row, login FROM attendance JOIN ({plans.AGENT_ROSTER}) ON agent = {key('pseudos')}
+"""
 NAMED_MAIL_VOLUME = f"""
-SELECT work_date, mails_befr, mails_fr, mails_archives, agent, equipe FROM ({plans.MAIL_VOLUME}) JOIN ({plans.AGENT_ROSTER}) USING (login)
+SELECT work_date, mails_befr, mails_fr, mails_archives, agent, equipe
+FROM ({plans.MAIL_VOLUME}) JOIN ({plans.AGENT_ROSTER}) USING (login)
 """
 
 SORTED_MAIL_VOLUME = f"SELECT *, rank() OVER (ORDER BY login, work_date) AS sort_position FROM ({plans.MAIL_VOLUME})"
 LOWEST_MARKS = f"""
-SELECT row_number() OVER (ORDER BY note NULLS LAST, src_file, src_row)::INT AS sort_position, src_file, src_row, agent, note
+SELECT row_number() OVER (ORDER BY note NULLS LAST, src_file, src_row)::INT AS sort_position, src_file, src_row, agent,
+    note
 FROM {_sheet_rows(catalog.EVALUATIONS)} QUALIFY sort_position <= 20
 """
 FIRST_MAILS = "SELECT * FROM mail_messages ORDER BY src_file, src_row LIMIT 5"
 LAST_MAILS = "SELECT * FROM mail_messages ORDER BY src_file DESC, src_row DESC LIMIT 5"
-REPEATED_ORDERS = "SELECT *, count(*) OVER (PARTITION BY numero_commande, agent) AS key_rows FROM tally_pdd QUALIFY key_rows > 1"
+REPEATED_ORDERS = """
+SELECT *, count(*) OVER (PARTITION BY numero_commande, agent) AS key_rows FROM tally_pdd QUALIFY key_rows > 1
+"""
 REPEATED_CLOSINGS = """
-SELECT feed, count(*) AS row_count, count(*) FILTER (copy_no = 2) AS repeated_keys, count(*) FILTER (copy_no > 1) AS extra_rows
-FROM (SELECT feed, row_number() OVER (PARTITION BY feed, numero_requete, proprietaire) AS copy_no FROM case_closures) GROUP BY feed
+SELECT feed, count(*) AS row_count, count(*) FILTER (copy_no = 2) AS repeated_keys,
+    count(*) FILTER (copy_no > 1) AS extra_rows
+FROM (SELECT feed, row_number() OVER (PARTITION BY feed, numero_requete, proprietaire) AS copy_no FROM case_closures)
+    GROUP BY feed
 """

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyboard import filesystem
+from tallyboard.session import concurrently
 from tallyboard.sinks.merge_table import MergeTable
 from tallyboard.sources.catalog import Source
 from tallyboard.sources.tables import source_path
@@ -31,7 +32,10 @@ class StreamJob(ABC):
         return MergeTable(self.spark, filesystem.join(self.folder, name), schema, partition)
 
     def _streams(self) -> list[DataFrame]:
-        return [self.spark.readStream.schema(source.schema).parquet(source_path(self.inbox, source)) for source in self.sources]
+        return [
+            self.spark.readStream.schema(source.schema).parquet(source_path(self.inbox, source))
+            for source in self.sources
+        ]
 
     @abstractmethod
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -43,8 +47,8 @@ class StreamJob(ABC):
 
     def deliver(self, *tables: DataFrame) -> None:
         """Put rows of each source into the inbox."""
-        for source, rows in zip(self.sources, tables, strict=True):
-            rows.write.mode("append").parquet(source_path(self.inbox, source))
+        rows = {source_path(self.inbox, source): df for source, df in zip(self.sources, tables, strict=True)}
+        concurrently(self.spark, lambda path: rows[path].write.mode("append").parquet(path), rows)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the query. It runs at the given interval, or else stops once it has caught up."""

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyboard import filesystem
 from tallyboard.analytics.cases import CASE, case_closings
@@ -14,16 +14,17 @@ from tallyboard.functions.dates import seconds_between, time_slot, week_of
 from tallyboard.functions.numbers import nan_as_null
 from tallyboard.functions.text import normalize_key, trim_label
 from tallyboard.ingest.deliveries import source_rows
+from tallyboard.operators.aggregate import AGENT_DAY
 from tallyboard.operators.rows import filter_present
 from tallyboard.plans.config import CASE_STATUSES
 from tallyboard.plans.facts import closed_cases
 from tallyboard.scratch import materialize
+from tallyboard.session import DISK_STATE_SETTINGS, default_settings, together
 from tallyboard.sinks.files import unpack_uploads
 from tallyboard.sources.catalog import CASE_CLOSURES, CLOSED_CASE_FILE, CSAT_SURVEYS, UPLOADS
 from tallyboard.sources.uploads import scan_empty_uploads, stream_uploads
-from tallyboard.sources.workbooks import decode_workbooks, faulty_files
+from tallyboard.sources.workbooks import decode_workbooks, empty_file_faults, faulty_files
 from tallyboard.streaming.base import MergingJob, StreamJob
-from tallyboard.streaming.mails import add_daily_counts
 
 ANSWER_WINDOW = dt.timedelta(hours=72)
 
@@ -68,7 +69,9 @@ class CaseStatusStream(MergingJob):
         return self.table.read().drop("received_at", "src_file", "src_row")
 
 
-def pair_closings_with_answers(closures: DataFrame, surveys: DataFrame, window: dt.timedelta = ANSWER_WINDOW) -> DataFrame:
+def pair_closings_with_answers(
+    closures: DataFrame, surveys: DataFrame, window: dt.timedelta = ANSWER_WINDOW
+) -> DataFrame:
     """Each closing with each customer survey of its case that was answered within ``window`` after it.
 
     The join key includes a slot of time, so rows of a much-used case number meet only their neighbours in time.
@@ -101,8 +104,8 @@ def pair_closings_with_answers(closures: DataFrame, surveys: DataFrame, window:
 class ClosingAnswerStream(StreamJob):
     """A stream-stream join of closings and customer surveys, each pair appended once by the file sink.
 
-    Either side may come first, however late, so the join state never expires. Run it with the RocksDB state
-    store of the recommended settings, which keeps that state on disk.
+    Either side may come first, however late, so the join state never expires. Unless the session has chosen a
+    state store, the query therefore uses RocksDB, which keeps that state on disk and not in executor memory.
     """
 
     sources = (CASE_CLOSURES, CSAT_SURVEYS)
@@ -116,6 +119,11 @@ class ClosingAnswerStream(StreamJob):
         pairs = pair_closings_with_answers(closures, surveys)
         return pairs.writeStream.format("parquet").option("path", filesystem.join(self.folder, "pairs"))
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        # A query takes its own copy of the settings as it starts.
+        with default_settings(self.spark, DISK_STATE_SETTINGS):
+            return super().start(every)
+
     def result(self) -> DataFrame:
         return self.spark.read.schema(self._SCHEMA).parquet(filesystem.join(self.folder, "pairs"))
 
@@ -137,8 +145,16 @@ class ClosedCaseUploadStream(MergingJob):
     def deliver(self, uploads: DataFrame) -> None:
         unpack_uploads(uploads, self.inbox)
 
+    def _quarantine(self, records: DataFrame, batch_id: int) -> None:
+        """A stream never delivers an empty file, so those are looked for in the folder itself."""
+        empty = empty_file_faults(scan_empty_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name))
+        newly_empty = empty.join(self.quarantine.read(), "src_file", "left_anti")
+        self.quarantine.append(batch_id, faulty_files(records).unionByName(newly_empty))
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        empty = scan_empty_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name)
-        records = materialize(decode_workbooks(batch.unionByName(empty), [CLOSED_CASE_FILE]))
-        self.quarantine.append(batch_id, faulty_files(records).join(self.quarantine.read(), "src_file", "left_anti"))
-        self.table.upsert(batch_id, closed_cases(source_rows(records, [CLOSED_CASE_FILE])), add_daily_counts)
+        records = materialize(decode_workbooks(batch, [CLOSED_CASE_FILE]))
+        together(
+            self.spark,
+            lambda: self.table.add(batch_id, closed_cases(source_rows(records, [CLOSED_CASE_FILE])), AGENT_DAY),
+            lambda: self._quarantine(records, batch_id),
+        )

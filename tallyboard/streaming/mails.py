@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyboard.analytics.mails import authored_mails
 from tallyboard.functions.dates import time_slot, week_of
 from tallyboard.functions.text import normalize_key
-from tallyboard.operators.aggregate import AGENT_DAY, daily_metrics, sum_by_keys
+from tallyboard.operators.aggregate import AGENT_DAY, daily_metrics
 from tallyboard.operators.rows import fill_zero, filter_present, stack
 from tallyboard.plans.config import MARKETS, SENT_MAIL_COUNTS, SENT_MAIL_METRICS
 from tallyboard.scratch import materialize_measured
+from tallyboard.session import together
 from tallyboard.sources.catalog import MAIL_MESSAGES
 from tallyboard.streaming.base import MergingJob
 
@@ -28,10 +29,6 @@ def _on_time(max_delay: dt.timedelta) -> Column:
     return F.col("received_at") - F.col("date_message") <= F.lit(max_delay)
 
 
-def add_daily_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return sum_by_keys(stored.unionByName(changes), AGENT_DAY)
-
-
 class MailVolumeStream(MergingJob):
     """Daily mail counts per login. Rows that arrive more than ``max_delay`` late go to ``too_late`` instead."""
 
@@ -40,15 +37,20 @@ class MailVolumeStream(MergingJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str, max_delay: dt.timedelta = MAX_DELAY):
         super().__init__(spark, inbox, folder)
         self.max_delay = max_delay
-        self.table = self._table("counts", "work_date date, login string, mails_befr bigint, mails_fr bigint", week_of("work_date"))
+        self.table = self._table(
+            "counts", "work_date date, login string, mails_befr bigint, mails_fr bigint", week_of("work_date")
+        )
         self.too_late = self._table("too_late", MAIL_MESSAGES.schema.toDDL())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         mails = filter_present(batch, "cree_par", "date_message").where(F.col("market").isin(*MARKETS))
         on_time = _on_time(self.max_delay)
-        self.too_late.append(batch_id, mails.where(~on_time))
         counts = daily_metrics({MAIL_MESSAGES.name: mails.where(on_time)}, SENT_MAIL_COUNTS)
-        self.table.upsert(batch_id, fill_zero(counts, SENT_MAIL_METRICS), add_daily_counts)
+        together(
+            self.spark,
+            lambda: self.table.add(batch_id, fill_zero(counts, SENT_MAIL_METRICS), AGENT_DAY),
+            lambda: self.too_late.append(batch_id, mails.where(~on_time)),
+        )
 
 
 class MailDedupStream(MergingJob):
@@ -58,21 +60,30 @@ class MailDedupStream(MergingJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        schema = "market string, date_message timestamp_ntz, login string, numero_requete string, first_received_at timestamp_ntz"
+        schema = (
+            "market string, date_message timestamp_ntz, login string, numero_requete string, "
+            "first_received_at timestamp_ntz"
+        )
         self.table = self._table("mails", schema, week_of("date_message"))
         self.undated = self._table("undated", MAIL_MESSAGES.schema.toDDL())
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.undated.append(batch_id, batch.where(F.col("date_message").isNull()))
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        """A copy has its original's time, so only the weeks of the batch's own mails need be searched."""
         arrived = filter_present(batch, "date_message").withColumn("login", normalize_key("cree_par"))
         passed_on = self.table.read(self.table.partitions_of(arrived))
-        new = (
+        return (
             stack([passed_on, arrived.select(*_MAIL_IDENTITY, "received_at")])
             .groupBy(*_MAIL_IDENTITY)
             .agg(F.count("first_received_at").alias("seen_before"), F.min("received_at").alias("first_received_at"))
             .where(F.col("seen_before") == 0)
         )
-        self.table.append(batch_id, new)
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        together(
+            self.spark,
+            lambda: self.table.append(batch_id, self._unseen(batch)),
+            lambda: self.undated.append(batch_id, batch.where(F.col("date_message").isNull())),
+        )
 
 
 def merge_spells(spells: DataFrame, gap: dt.timedelta) -> DataFrame:
@@ -83,7 +94,9 @@ def merge_spells(spells: DataFrame, gap: dt.timedelta) -> DataFrame:
         spells.withColumn("after_break", F.col("started_at") - reached > F.lit(gap))
         .withColumn("session", F.count_if("after_break").over(in_order))
         .groupBy("login", "session")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("mails").alias("mails"))
+        .agg(
+            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("mails").alias("mails")
+        )
         .drop("session")
     )
 
@@ -97,7 +110,14 @@ class MailSessionStream(MergingJob):
 
     sources = (MAIL_MESSAGES,)
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, gap: dt.timedelta = SESSION_GAP, max_delay: dt.timedelta = MAX_DELAY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        folder: str,
+        gap: dt.timedelta = SESSION_GAP,
+        max_delay: dt.timedelta = MAX_DELAY,
+    ):
         super().__init__(spark, inbox, folder)
         self.gap = gap
         self.max_delay = max_delay
@@ -108,7 +128,11 @@ class MailSessionStream(MergingJob):
         slots = (
             authored_mails(batch.where(_on_time(self.max_delay)))
             .groupBy("login", time_slot("date_message", self.gap).alias("slot"))
-            .agg(F.min("date_message").alias("started_at"), F.max("date_message").alias("ended_at"), F.count("*").alias("mails"))
+            .agg(
+                F.min("date_message").alias("started_at"),
+                F.max("date_message").alias("ended_at"),
+                F.count("*").alias("mails"),
+            )
         )
         first_week_in_reach = F.min(week_of(F.col("started_at") - F.lit(self.gap))).cast("string")
         spells, seen = materialize_measured(slots.drop("slot"), week=first_week_in_reach)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tallyboard.functions.dates import day_of, week_of
+from tallyboard.functions.dates import day_of, month_of
+from tallyboard.functions.numbers import ratio
 from tallyboard.functions.text import normalize_key
+from tallyboard.operators.aggregate import AGENT_DAY, sum_by_keys
 from tallyboard.operators.ordering import top_k_per_group
 from tallyboard.operators.rows import filter_present
 from tallyboard.operators.running import accumulate
@@ -26,35 +27,49 @@ _ARRIVAL_ORDER = ("received_at", "src_file", "src_row")
 class TeamSatisfactionStream(MergingJob):
     """Each team's mean scores over sliding windows of whole days, updated however late an answer comes.
 
-    ``teams`` maps each login to its team. The aggregate's state is one small row per team and day.
+    ``teams`` maps each login to its team. Answers are summed per login and day before they meet the teams or the
+    windows, so a busy login skews nothing. The table holds sums and counts, which later batches simply add to.
     """
 
     sources = (CSAT_SURVEYS,)
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, teams: DataFrame, days: int = WINDOW_DAYS):
         super().__init__(spark, inbox, folder)
-        self.teams = materialize(filter_present(teams, "equipe"))
+        self.teams = filter_present(teams, "equipe")
         self.days = days
-        schema = "equipe string, window_start date, surveys bigint, mean_friendliness double, resolution_rate double"
-        self.table = self._table("windows", schema, week_of("window_start"))
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        windows = (
-            scored_surveys(stream)
-            .join(self.teams, "login")
-            .groupBy("equipe", F.window("date_enquete", f"{self.days} days", "1 day"))
+        schema = (
+            "equipe string, window_start date, surveys bigint, "
+            "friendliness double, friendliness_scores bigint, resolution double, resolution_scores bigint"
+        )
+        self.table = self._table("windows", schema, month_of("window_start"))
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        daily = (
+            scored_surveys(batch)
+            .groupBy(*AGENT_DAY)
             .agg(
                 F.count("*").alias("surveys"),
-                F.avg("q3a_amabilite").alias("mean_friendliness"),
-                F.avg("q1_resolution").alias("resolution_rate"),
+                F.sum("q3a_amabilite").alias("friendliness"),
+                F.count("q3a_amabilite").alias("friendliness_scores"),
+                F.sum("q1_resolution").alias("resolution"),
+                F.count("q1_resolution").alias("resolution_scores"),
             )
+        )
+        in_windows = (
+            daily.join(self.teams, "login")
+            .withColumn("window", F.window(F.col("work_date").cast("timestamp_ntz"), f"{self.days} days", "1 day"))
             .withColumn("window_start", day_of(F.col("window.start")))
-            .drop("window")
+            .drop("window", *AGENT_DAY)
+        )
+        self.table.add(batch_id, sum_by_keys(in_windows, _TEAM_WINDOW), _TEAM_WINDOW)
+
+    def result(self) -> DataFrame:
+        return self.table.read().select(
+            *_TEAM_WINDOW,
+            "surveys",
+            ratio("friendliness", "friendliness_scores").alias("mean_friendliness"),
+            ratio("resolution", "resolution_scores").alias("resolution_rate"),
         )
-        return super()._writer(windows).outputMode("update")
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch_id, batch, lambda stored, new: stored.join(new, _TEAM_WINDOW, "left_anti").unionByName(new))
 
 
 class UnresolvedAlertStream(MergingJob):
@@ -83,7 +98,9 @@ class UnresolvedAlertStream(MergingJob):
         )
         carried = self.open_runs.read().withColumns({"solved": F.lit(0), "new": F.lit(False)})
         order, solved = [F.col(name) for name in ("new", *_ARRIVAL_ORDER)], F.col("solved")
-        numbered = accumulate(carried.unionByName(answers), ["login"], order, sums={"run": solved}, totals={"last_run": solved})
+        numbered = accumulate(
+            carried.unionByName(answers), ["login"], order, sums={"run": solved}, totals={"last_run": solved}
+        )
         heads = top_k_per_group(numbered.where(solved == 0), ["login", "run"], order, self.length, "place")
         return heads.withColumns(
             {

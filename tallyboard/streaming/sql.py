@@ -20,7 +20,8 @@ FROM mail_messages WHERE date_message IS NOT NULL GROUP BY ALL
 MAIL_SESSIONS = f"""
 WITH marked AS (
     SELECT login, date_message,
-        date_message > lag(date_message) OVER (PARTITION BY login ORDER BY date_message) + INTERVAL 30 MINUTE AS after_break
+        date_message > lag(date_message) OVER (PARTITION BY login ORDER BY date_message) + INTERVAL 30 MINUTE
+            AS after_break
     FROM ({_ON_TIME_MAILS})
 )
 SELECT login, min(date_message) AS started_at, max(date_message) AS ended_at, count(*) AS mails
@@ -41,20 +42,23 @@ QUALIFY row_number() OVER (
 CLOSINGS_WITH_ANSWERS = f"""
 SELECT c.src_file AS closure_file, c.src_row AS closure_row, s.src_file AS survey_file, s.src_row AS survey_row,
     numero_requete, {key("proprietaire")} AS login,
-    (epoch_us(date_enquete) - epoch_us(date_fermeture)) // 1000000 AS delay_seconds, {number("q1_resolution")} AS q1_resolution
+    (epoch_us(date_enquete) - epoch_us(date_fermeture)) // 1000000 AS delay_seconds,
+        {number("q1_resolution")} AS q1_resolution
 FROM case_closures c JOIN csat_surveys s USING (numero_requete)
 WHERE feed = 'closed' AND date_enquete BETWEEN date_fermeture AND date_fermeture + INTERVAL 72 HOUR
 """
 
 TEAM_SATISFACTION_WINDOWS = f"""
-SELECT equipe, window_start, count(*) AS surveys, avg(friendliness) AS mean_friendliness, avg(resolution) AS resolution_rate
+SELECT equipe, window_start, count(*) AS surveys, avg(friendliness) AS mean_friendliness,
+    avg(resolution) AS resolution_rate
 FROM (SELECT *, work_date - unnest(range(7))::INT AS window_start FROM ({SCORED_SURVEYS}))
 JOIN ({LOGIN_TEAMS}) USING (login) WHERE equipe IS NOT NULL GROUP BY ALL
 """
 
 UNRESOLVED_ALERTS = f"""
 WITH answers AS (
-    SELECT *, {key("owner_lastname")} AS login FROM csat_surveys WHERE owner_lastname IS NOT NULL AND q1_resolution IN (0, 1)
+    SELECT *, {key("owner_lastname")} AS login FROM csat_surveys
+    WHERE owner_lastname IS NOT NULL AND q1_resolution IN (0, 1)
 ), third_in_a_row AS (
     SELECT *, lag(received_at, 2) OVER arrival AS run_started_at FROM answers
     WINDOW arrival AS (PARTITION BY login ORDER BY received_at, src_file, src_row)
