@@ -13,13 +13,34 @@ from tests.tables import at, day
 
 NAN = float("nan")
 
-LOGINS = ["adt_a"] * 5 + [" ADT_A", "adt_b\xa0", "\tAdt_B", "adt_c", "adt_d", "adt_é", "ADT_AUTO", "adt_x", "", " ", None]
+LOGINS = ["adt_a"] * 5 + [
+    " ADT_A", "adt_b\xa0", "\tAdt_B", "adt_c", "adt_d", "adt_é", "ADT_AUTO", "adt_x", "", " ", None
+]
 NAMES = ["Alex", " ALEX　", "Sam", "Zoé", "Zoé", "Chris", "alxe", "adt_a", "Nobody", "", None]
 CASES = ["0001"] * 4 + ["1", "0002", "0003", "0004", "0005", "0006", "0007", "0000000000", "", None]
 NUMBERS = [None, None, NAN, 0.0, 0.0, -0.0, 0.5, 1.0, 2.0, -2.0, 7.25, 80.0]
 TYPED_DATES = [
-    *("2022-10-01", "2022-10-02 2:30", " 2022-10-03\xa0", "10/4/2022", "10/05/2022 23:59:59", "2022-10-31", "11/1/2022"),
-    *("13/10/2022", "10/10/2022", "2022-12-20", "2022-11-31", "2022-10-1", "2022-10-02 24:00", "0", " 0", "2022", "lundi"),
+    *(
+        "2022-10-01",
+        "2022-10-02 2:30",
+        " 2022-10-03\xa0",
+        "10/4/2022",
+        "10/05/2022 23:59:59",
+        "2022-10-31",
+        "11/1/2022",
+    ),
+    *(
+        "13/10/2022",
+        "10/10/2022",
+        "2022-12-20",
+        "2022-11-31",
+        "2022-10-1",
+        "2022-10-02 24:00",
+        "0",
+        " 0",
+        "2022",
+        "lundi",
+    ),
     *("", None),
 ]
 TEXTS = [
@@ -32,12 +53,17 @@ TITLES = [
     *("Appels Traités", " Appels Traités\xa0", "% Traités", "Non traités", "Durée moy de traitement", "Durée moy com"),
     *("Sortants effectués", "Traités et Sortants effectués", "", None),
 ]
-CELLS = ["3", "12", " 7 ", "0", "007", "1.5", "-", "", None, None, "00:05:30", "25:00:01.5", "1 days 00:00:01", "0:61:00"]
+CELLS = [
+    "3", "12", " 7 ", "0", "007", "1.5", "-", "", None, None, "00:05:30", "25:00:01.5", "1 days 00:00:01", "0:61:00"
+]
 
 _STARTS = [at("2022-10-01 02:30"), at("2022-10-02 02:00"), at("2022-11-30 23:30"), at("2022-12-17 12:00")]
 _STEPS = [dt.timedelta(minutes=minutes) for minutes in (0, 0, 0, 30, 60, 90, 72 * 60, 7 * 1440, 14 * 1440)]
 _NUDGES = [dt.timedelta(microseconds=micros) for micros in (0, 0, 0, 1, -1, 500_000)]
-_ARRIVALS = [at(text) for text in ("2022-10-02", "2022-10-09 02:30", "2022-12-01 05:00", "2022-12-02", "2022-12-15", "2023-01-05")]
+_ARRIVALS = [
+    at(text)
+    for text in ("2022-10-02", "2022-10-09 02:30", "2022-12-01 05:00", "2022-12-02", "2022-12-15", "2023-01-05")
+]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -61,14 +87,18 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         for title in [*chance.sample(TITLES, 8), pick(TITLES)]:
             headings = chance.sample(["1", "2", "02", "003", "31", "0", "32", " 4", "Total", "Total", "note", None], 8)
             lines.append([title, *headings])
-            for label in chance.choices([" ADT_A Alex", "adt_b", "adt_c\xa0C", "adt_d D", "adtx", "Total", None], k=pick([0, 3, 4, 5])):
+            for label in chance.choices(
+                [" ADT_A Alex", "adt_b", "adt_c\xa0C", "adt_d D", "adtx", "Total", None], k=pick([0, 3, 4, 5])
+            ):
                 lines.append([label, *chance.choices(CELLS, k=pick([3, 8, 8, 9]))])
             lines += chance.choices([None, [], [None, None], "skipped"], k=pick([1, 2]))
         arrival = pick(_ARRIVALS)
         return [(file, number, arrival, month, cells) for number, cells in enumerate(lines, 1) if cells != "skipped"]
 
     def closure() -> tuple:
-        return pick(["closed"] * 3 + ["archived", "other"]), moment(), pick(LOGINS), pick(STATUSES), pick(CASES), pick(CASES)
+        return pick(
+            ["closed"] * 3 + ["archived", "other"]
+        ), moment(), pick(LOGINS), pick(STATUSES), pick(CASES), pick(CASES)
 
     chain = [("closed", moment(), "adt_a", "Doublon", f"c{n}", f"c{n + 1}") for n in range(6)]
     listed = [
@@ -80,18 +110,39 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "roster": [("roster.xlsx", number, _ARRIVALS[0], *row) for number, row in enumerate(listed, 2)],
         "attendance": table(90, lambda: (pick(TYPED_DATES), pick(NAMES), *chance.choices(NUMBERS, k=3))),
         "tally_ba": table(40, lambda: (moment(), pick(LOGINS), pick(TEXTS))),
-        "tally_bo": table(50, lambda: (pick(TYPED_DATES), pick(LOGINS), *chance.choices(NUMBERS, k=3), 0.0, None, NAN, 0.0, pick(NUMBERS))),
+        "tally_bo": table(
+            50,
+            lambda: (
+                pick(TYPED_DATES), pick(LOGINS), *chance.choices(NUMBERS, k=3), 0.0, None, NAN, 0.0, pick(NUMBERS)
+            ),
+        ),
         "tally_pdd": table(40, lambda: (pick(TYPED_DATES), pick(LOGINS), pick(["C1", "C2", "-", None]))),
         "tally_rs": table(30, lambda: (pick(TYPED_DATES), pick(LOGINS), None)),
         "mail_messages": table(400, lambda: (pick(["FR", "FR", "BEFR", "NL"]), moment(), pick(LOGINS), pick(CASES))),
-        "case_closures": table(120, closure) + [("chain.xlsx", n, _ARRIVALS[1], *row) for n, row in enumerate(chain, 2)],
+        "case_closures": table(120, closure) + [
+            ("chain.xlsx", n, _ARRIVALS[1], *row) for n, row in enumerate(chain, 2)
+        ],
         "csat_surveys": table(
             200,
-            lambda: (moment(), pick(LOGINS), pick(ORIGINS), pick(NUMBERS), pick([0.0] * 6 + [1.0, 1.0, 0.5, NAN, None]), pick(CASES), pick(TEXTS)),
+            lambda: (
+                moment(),
+                pick(LOGINS),
+                pick(ORIGINS),
+                pick(NUMBERS),
+                pick([0.0] * 6 + [1.0, 1.0, 0.5, NAN, None]),
+                pick(CASES),
+                pick(TEXTS),
+            ),
         ),
         "evaluations": table(
             70,
-            lambda: (moment(), pick(LOGINS), pick(["Mail 2021", "Call entrant 2021\xa0", "mail 2021", None]), pick(["V1", "", None]), pick(NUMBERS)),
+            lambda: (
+                moment(),
+                pick(LOGINS),
+                pick(["Mail 2021", "Call entrant 2021\xa0", "mail 2021", None]),
+                pick(["V1", "", None]),
+                pick(NUMBERS),
+            ),
         ),
         "call_report_rows": [
             row

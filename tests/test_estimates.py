@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from tallyboard.analytics import jobs as analytics
 from tallyboard.analytics.satisfaction import review_sample
 from tallyboard.analytics.sql import AUTHORED_MAILS, CASE_TIMELINE
-from tallyboard.functions.sql import key, month, week
+from tallyboard.functions.sql import key, month, total, typed_date, week
 from tallyboard.plans.sql import LOGIN_TEAMS
 from tallyboard.profiling import estimates
 from tallyboard.profiling import jobs as profiling
 from tallyboard.profiling.alerts import profile_alerts
 from tallyboard.profiling.sql import COLUMN_PROFILES, NUMBER_DESCRIPTIONS
-from tallyboard.quality.jobs import name_suggestions
-from tallyboard.sources.catalog import MAIL_MESSAGES
+from tallyboard.quality.jobs import name_suggestions, recoverable_hours
+from tallyboard.sources.catalog import HOUR_COLUMNS, MAIL_MESSAGES
 from tallyboard.sources.tables import scan_source
 from tests.brute_force import levenshtein, within_rank_error
 from tests.compare import assert_rows, query, rows_of
@@ -52,11 +52,16 @@ def test_quartile_estimates(spark, folder):
 def test_frequent_value_estimates(spark, folder):
     found = rows_of(profiling.approx_frequent_values(spark, folder))
     for column in ("cree_par", "numero_requete"):
-        exact = dict(query(folder, f"SELECT {column}, count(*) FROM mail_messages WHERE {column} IS NOT NULL GROUP BY ALL"))
+        exact = dict(
+            query(folder, f"SELECT {column}, count(*) FROM mail_messages WHERE {column} IS NOT NULL GROUP BY ALL")
+        )
         size = sum(exact.values())
-        reported = {value: count for name, value, total, count in found if name == column and total == size}
+        reported = {value: count for name, value, values, count in found if name == column and values == size}
         assert {value for value, count in exact.items() if count >= 0.004 * size} <= reported.keys()
-        assert all(exact[value] >= 0.002 * size and abs(count - exact[value]) <= 0.001 * size for value, count in reported.items())
+        assert all(
+            exact[value] >= 0.002 * size and abs(count - exact[value]) <= 0.001 * size
+            for value, count in reported.items()
+        )
 
 
 def test_frequent_values_among_far_more_values_than_are_tracked(spark):
@@ -67,11 +72,13 @@ def test_frequent_values_among_far_more_values_than_are_tracked(spark):
 
 
 def test_closing_time_estimates(spark, folder):
-    weeks = dict(
-        query(folder, f"SELECT {week('opened_at')}, list(seconds_to_close) FROM ({CASE_TIMELINE}) WHERE closings > 0 GROUP BY ALL")
-    )
+    statement = f"""
+    SELECT {week("opened_at")}, list(seconds_to_close) FROM ({CASE_TIMELINE}) WHERE closings > 0 GROUP BY ALL
+    """
+    weeks = dict(query(folder, statement))
     found = rows_of(analytics.approx_closing_times(spark, folder))
-    assert {row[:3] for row in found} == {(start, point, len(weeks[start])) for start in weeks for point in (50, 90, 99)}
+    expected = {(start, point, len(weeks[start])) for start in weeks for point in (50, 90, 99)}
+    assert {row[:3] for row in found} == expected
     assert all(within_rank_error(estimate, weeks[start], point / 100, 0.005) for start, point, _, estimate in found)
 
 
@@ -110,13 +117,30 @@ def test_the_review_sample_is_complete_fair_and_repeatable(spark, folder):
 def test_name_suggestions(spark, folder):
     known = {name for (name,) in query(folder, f"SELECT {key('fiche_de_presence')} FROM roster")} - {None}
     expected = []
-    for name, rows in query(folder, f"SELECT {key('pseudos')}, count(*) FROM attendance WHERE pseudos IS NOT NULL GROUP BY ALL"):
+    for name, rows in query(
+        folder, f"SELECT {key('pseudos')}, count(*) FROM attendance WHERE pseudos IS NOT NULL GROUP BY ALL"
+    ):
         if name not in known:
             near = sorted((distance, other) for other in known if (distance := levenshtein(name, other)) <= 2)
             expected.append((name, rows, len(near), *(reversed(near[0]) if near else (None, None))))
     assert_rows(name_suggestions(spark, folder), expected)
 
 
+def test_hours_are_recovered_only_from_names_with_one_candidate(spark, folder):
+    known = {name for (name,) in query(folder, f"SELECT {key('fiche_de_presence')} FROM roster")} - {None}
+    statement = f"""
+    SELECT {key("pseudos")}, {month(typed_date("date_saisie"))} AS month_start, count(*), sum({total(HOUR_COLUMNS)})
+    FROM attendance WHERE pseudos IS NOT NULL AND month_start IS NOT NULL GROUP BY ALL
+    """
+    recovered = defaultdict(list)
+    for name, month_start, rows, hours in query(folder, statement):
+        near = [] if name in known else [other for other in known if levenshtein(name, other) <= 2]
+        if len(near) == 1:
+            recovered[near[0], month_start].append((1, rows, hours))
+    expected = [(*group, *map(sum, zip(*figures))) for group, figures in recovered.items()]
+    assert_rows(recoverable_hours(spark, folder), expected)
+
+
 def test_alerts_find_what_was_planted_and_nothing_in_noise(spark):
     n = F.col("id")
     table = spark.range(3000).select(

@@ -32,7 +32,11 @@ def test_keys_are_stripped_and_lowered_once_and_for_all(spark, values):
 
 
 def test_labels_keep_case_accents_and_inner_spaces(spark):
-    check(spark, text.trim_label, {"\xa0Fermée  en\t": "Fermée  en", " \t": "", "\N{ZERO WIDTH SPACE}a": "\N{ZERO WIDTH SPACE}a", None: None})
+    check(
+        spark,
+        text.trim_label,
+        {"\xa0Fermée  en\t": "Fermée  en", " \t": "", "\N{ZERO WIDTH SPACE}a": "\N{ZERO WIDTH SPACE}a", None: None},
+    )
 
 
 def test_first_token_ends_at_a_plain_space_only(spark):
@@ -63,21 +67,39 @@ def test_strict_repair_refuses_text_that_was_not_garbled(spark, value):
 
 
 def test_typed_dates(spark):
-    unreadable = ["31/02/2023", "2023-02-30", "2023-1-5", "0", "2023", "44927", "0000-01-01", "1/5/23", "٢٠٢٣-٠١-٠٥", "", None]
+    unreadable = [
+        "31/02/2023", "2023-02-30", "2023-1-5", "0", "2023", "44927", "0000-01-01", "1/5/23", "٢٠٢٣-٠١-٠٥", "", None
+    ]
     bad_times = ["2023-01-05 24:00", "2023-01-05 9:5", "2023-01-05  9:05", "2023-01-05T09:05", "2023-01-05 9:05:00.5"]
-    readable = {"05/01/2023": day("2023-05-01"), "\xa02024-02-29 9:05\n": day("2024-02-29"), "1/5/2023 23:59:59": day("2023-01-05")}
+    readable = {
+        "05/01/2023": day("2023-05-01"),
+        "\xa02024-02-29 9:05\n": day("2024-02-29"),
+        "1/5/2023 23:59:59": day("2023-01-05"),
+    }
     check(spark, dates.normalize_date, readable | dict.fromkeys(unreadable + bad_times))
 
 
 def test_other_date_formats(spark):
-    check(spark, lambda column: dates.normalize_date(column, dates.DAY_FIRST), {"05/01/2023": day("2023-01-05"), "1/13/2023": None})
-    check(spark, lambda column: dates.normalize_date(column, ["dd.MM.yyyy"]), {"05.01.2023": day("2023-01-05"), "05x01x2023": None})
+    check(
+        spark,
+        lambda column: dates.normalize_date(column, dates.DAY_FIRST),
+        {"05/01/2023": day("2023-01-05"), "1/13/2023": None},
+    )
+    check(
+        spark,
+        lambda column: dates.normalize_date(column, ["dd.MM.yyyy"]),
+        {"05.01.2023": day("2023-01-05"), "05x01x2023": None},
+    )
     with pytest.raises(ValueError, match="MM/yy"):
         dates.normalize_date("any", ["MM/yy"])
 
 
 def test_typed_times_survive_an_hour_that_the_time_zone_skips(spark):
-    check(spark, dates.normalize_timestamp, {"10/2/2022 2:30": at("2022-10-02 02:30"), "2022-10-02": at("2022-10-02"), "2:30": None})
+    check(
+        spark,
+        dates.normalize_timestamp,
+        {"10/2/2022 2:30": at("2022-10-02 02:30"), "2022-10-02": at("2022-10-02"), "2:30": None},
+    )
 
 
 def test_day_headers(spark):
@@ -88,12 +110,22 @@ def test_day_headers(spark):
 
 def test_durations(spark):
     cases = {"00:05:30": 330, " 25:00:01.5\xa0": 90001.5, "1 days 00:00:01": 86401, "100:00:00": 360000}
-    check(spark, dates.duration_to_seconds, cases | dict.fromkeys(["x", "330", "5:30", "0:60:00", "-1:00:00", "", None]))
+    check(
+        spark, dates.duration_to_seconds, cases | dict.fromkeys(["x", "330", "5:30", "0:60:00", "-1:00:00", "", None])
+    )
 
 
 def test_counts_and_decimals(spark):
-    check(spark, numbers.parse_count, {" 007\xa0": 7, "9" * 18: int("9" * 18)} | dict.fromkeys(["9" * 19, "-1", "1.0", "", None]))
-    check(spark, numbers.parse_decimal, {"-7.25": -7.25, "8": 8} | dict.fromkeys(["7,5", "1e3", "NaN", " 8", "8d", "-", None]))
+    check(
+        spark,
+        numbers.parse_count,
+        {" 007\xa0": 7, "9" * 18: int("9" * 18)} | dict.fromkeys(["9" * 19, "-1", "1.0", "", None]),
+    )
+    check(
+        spark,
+        numbers.parse_decimal,
+        {"-7.25": -7.25, "8": 8} | dict.fromkeys(["7,5", "1e3", "NaN", " 8", "8d", "-", None]),
+    )
 
 
 def test_row_total_takes_null_as_zero(spark):

@@ -57,7 +57,9 @@ def test_a_refresh_rewrites_touched_dates_only_and_can_be_repeated(spark, tmp_pa
     d2, d3, call_day, february = day("2023-01-02"), day("2023-01-03"), day("2023-02-05"), day("2023-02-01")
     rows = {
         "roster": sheet([("Nord", "adt_a", "Alex")]),
-        "mail_messages": sheet([("FR", at(f"{date} 09:00"), login, "T") for date in (d2, d3) for login in ("adt_a", "adt_b")]),
+        "mail_messages": sheet(
+            [("FR", at(f"{date} 09:00"), login, "T") for date in (d2, d3) for login in ("adt_a", "adt_b")]
+        ),
         "call_report_rows": sheet([(february, ["Traités", "5"]), (february, ["adt_a", "4"])]),
     }
     published = PublishedScorecard(spark, str(tmp_path))

@@ -35,14 +35,31 @@ def folder(request):
 
 def test_time_standards_are_the_least_squares_solution(spark, folder):
     days = np.array(query(folder, f"SELECT mails, calls, tallies, hours FROM ({AGENT_DAY_FACTS}) WHERE hours > 0"))
-    weights, (squares,), *_ = np.linalg.lstsq(days[:, :3], days[:, 3])
-    expected = [(term, weight, len(days), float(np.sqrt(squares / len(days)))) for term, weight in zip(TERMS, weights.tolist())]
+    weights, squares, rank, _ = np.linalg.lstsq(days[:, :3], days[:, 3])
+    if rank == len(TERMS):
+        rmse = float(np.sqrt(squares[0] / len(days)))
+        expected = [(term, weight, len(days), rmse) for term, weight in zip(TERMS, weights.tolist())]
+    else:
+        expected = [(term, None, len(days), None) for term in TERMS]
     assert_rows(jobs.activity_time_standards(spark, folder), expected)
 
 
-@pytest.mark.parametrize("days", [[], [(1, 0, 2.0), (3, 0, 1.0), (5, 0, 9.0)], [(1, 2, 3.0), (4, 1, 5.0), (7, 7, 14.0), (2, 9, 11.0)]])
+def test_time_standards_recover_planted_weights_even_a_negative_one(spark):
+    work = [(10, 0, 0.0), (10, 0, 0.0), (4, 9, 0.5), (0, 30, 2.0), (1_000_000, 1, -3.0)]
+    days = [(mails, calls, tallies, mails / 2 + calls / 4 - tallies) for mails, calls, tallies in work]
+    table = literal_table(spark, [*days, (9, 9, 9.0, 0.0)], "mails long, calls long, tallies double, hours double")
+    fit = {row.term: row for row in time_standards(table).collect()}
+    assert [fit[term].coefficient for term in TERMS] == pytest.approx([0.5, 0.25, -1])
+    assert (fit["mails"].rows_used, fit["mails"].rmse) == (5, pytest.approx(0, abs=1e-6))
+
+
+@pytest.mark.parametrize(
+    "days", [[], [(1, 0, 2.0), (3, 0, 1.0), (5, 0, 9.0)], [(1, 2, 3.0), (4, 1, 5.0), (7, 7, 14.0), (2, 9, 11.0)]]
+)
 def test_time_standards_are_null_without_a_unique_solution(spark, days):
-    table = literal_table(spark, [(*work, 7.0) for work in days], "mails long, calls long, tallies double, hours double")
+    table = literal_table(
+        spark, [(*work, 7.0) for work in days], "mails long, calls long, tallies double, hours double"
+    )
     assert_rows(time_standards(table), [(term, None, len(days), None) for term in TERMS])
 
 
@@ -63,7 +80,9 @@ def test_segments_are_tighter_than_grouping_by_largest_share(spark, folder):
 
 @pytest.mark.parametrize("mixes", [0, 1, 3, 4, 5])
 def test_all_segments_are_used_even_if_everyone_mostly_writes_mails(spark, mixes):
-    days = [(f"{n}x{size}", 90 * size, n * size, 0.0, float((90 + n) * size)) for n in range(mixes) for size in (1, 2, 3)]
+    days = [
+        (f"{n}x{size}", 90 * size, n * size, 0.0, float((90 + n) * size)) for n in range(mixes) for size in (1, 2, 3)
+    ]
     table = literal_table(spark, days, "login string, mails long, calls long, tallies double, items double")
     found = {(row.login[0], row.segment_no) for row in agent_segments(table).collect()}
     assert len(found) == mixes and len({segment for _, segment in found}) == min(mixes, 4)
@@ -87,8 +106,12 @@ def test_the_forecast_beats_a_flat_average(spark, medium_dir):
 
 
 def test_the_forecast_never_looks_ahead(spark, awkward_dir):
-    mails, teams, origin = scan_source(spark, awkward_dir, MAIL_MESSAGES), load_teams(spark, awkward_dir), jobs.FORECAST_ORIGIN
-    blind = rows_of(team_mail_forecast(mails.where(F.col("date_message") < clock_time(origin)), teams, origin).drop("actual_mails"))
+    mails, teams, origin = scan_source(
+        spark, awkward_dir, MAIL_MESSAGES
+    ), load_teams(spark, awkward_dir), jobs.FORECAST_ORIGIN
+    blind = rows_of(
+        team_mail_forecast(mails.where(F.col("date_message") < clock_time(origin)), teams, origin).drop("actual_mails")
+    )
     assert blind and all(0 <= row[-1] < 1000 for row in blind)
     assert_rows(team_mail_forecast(mails, teams, origin).drop("actual_mails"), blind)
 
@@ -96,7 +119,10 @@ def test_the_forecast_never_looks_ahead(spark, awkward_dir):
 def test_resolution_is_predicted_on_held_out_answers_by_a_saved_model(spark, medium_dir, tmp_path):
     output = RunOutput(spark, str(tmp_path))
     predicted = rows_of(jobs.predict_resolutions(spark, medium_dir, output.folder, output.run_date))
-    held_out = "SELECT src_file, src_row, q1_resolution::INT FROM csat_surveys WHERE q1_resolution IN (0, 1) AND date_enquete >= '2022-12-01'"
+    held_out = """
+    SELECT src_file, src_row, q1_resolution::INT FROM csat_surveys
+    WHERE q1_resolution IN (0, 1) AND date_enquete >= '2022-12-01'
+    """
     assert sorted(row[:3] for row in predicted) == sorted(query(medium_dir, held_out))
     assert area_under_curve([row[2:] for row in predicted]) >= 0.72
 
@@ -108,7 +134,12 @@ def test_features_see_neither_the_future_nor_held_out_answers(spark, tmp_path):
     before, asked = at("2022-12-02 09:00"), at("2022-12-03 09:00")
     sources = source_frames(
         spark,
-        csat_surveys=sheet([(time, login, "E-mail", 5.0, 1.0, case, None) for time, login, case in ((asked, "a", "1"), (before, "a", None), (asked, None, None))]),
+        csat_surveys=sheet(
+            [
+                (time, login, "E-mail", 5.0, 1.0, case, None)
+                for time, login, case in ((asked, "a", "1"), (before, "a", None), (asked, None, None))
+            ]
+        ),
         mail_messages=sheet([("FR", before, "a", "1"), ("FR", asked, "b", "1")]),
         case_closures=sheet([("closed", asked, "a", "Fermée", "1", None)]),
         evaluations=sheet([(asked, "a", "Mail 2021", "V", 100.0)]),
@@ -116,7 +147,9 @@ def test_features_see_neither_the_future_nor_held_out_answers(spark, tmp_path):
     tables = (sources[name] for name in ("csat_surveys", "mail_messages", "case_closures", "evaluations"))
     features = resolution.answer_features(*tables, day("2022-12-01"))
     first = features.where("src_row = 1").first()
-    assert {name: first[name] for name in resolution.FEATURES if first[name]} == {"by_mail": 1, "has_mails": 1, "mail_effort": np.log(2)}
+    assert {
+        name: first[name] for name in resolution.FEATURES if first[name]
+    } == {"by_mail": 1, "has_mails": 1, "mail_effort": np.log(2)}
 
     resolution.train_resolution_model(features.where("known"), str(tmp_path / "model"))
     assert_rows(resolution.predict_resolution(features, str(tmp_path / "model")).select("probability"), [(0.5,)] * 3)
@@ -124,10 +157,20 @@ def test_features_see_neither_the_future_nor_held_out_answers(spark, tmp_path):
 
 def test_anomalies_are_judged_against_each_agents_own_days(spark):
     dates = [day("2022-10-01") + dt.timedelta(n) for n in range(30)]
-    hours = [(date, login, 70.0 if (login, n) == ("a", 5) else 7.0 + n % 3 / 4) for n, date in enumerate(dates) for login in "ab"]
-    tallies = [(date, login, (usual + n % 5) * (8.0 if (login, n) == ("a", 9) else 1.0)) for n, date in enumerate(dates) for login, usual in (("a", 10), ("b", 110))]
+    hours = [
+        (date, login, 70.0 if (login, n) == ("a", 5) else 7.0 + n % 3 / 4)
+        for n, date in enumerate(dates)
+        for login in "ab"
+    ]
+    tallies = [
+        (date, login, (usual + n % 5) * (8.0 if (login, n) == ("a", 9) else 1.0))
+        for n, date in enumerate(dates)
+        for login, usual in (("a", 10), ("b", 110))
+    ]
     facts = {
-        "hours": literal_table(spark, [*hours, (None, "a", 99.0), (dates[0], "new", 3.0)], "work_date date, login string, hours double"),
+        "hours": literal_table(
+            spark, [*hours, (None, "a", 99.0), (dates[0], "new", 3.0)], "work_date date, login string, hours double"
+        ),
         "tallies": literal_table(spark, tallies, "work_date date, login string, bat_bo double"),
     }
     scores = anomaly_scores(facts, literal_table(spark, [("a", "nord")], "login string, equipe string"))
@@ -136,8 +179,10 @@ def test_anomalies_are_judged_against_each_agents_own_days(spark):
     assert_rows(flagged, [(dates[5], "a", "nord", "hours"), (dates[9], "a", "nord", "bat_bo")])
 
 
-def test_mistyped_hours_in_the_sample_exports_are_flagged(spark, medium_dir):
-    scores = {(row.work_date, row.login): row.needs_review for row in jobs.scorecard_anomaly_scores(spark, medium_dir).collect()}
-    impossible = query(medium_dir, f"SELECT work_date, login FROM ({AGENT_DAY_FACTS}) WHERE hours > 40")
+def test_mistyped_hours_in_the_sample_exports_are_flagged(spark, large_dir):
+    # Only the largest sample has tenfold hours under names that the roster knows.
+    scored = jobs.scorecard_anomaly_scores(spark, large_dir).select("work_date", "login", "needs_review")
+    scores = {(work_date, login): flagged for work_date, login, flagged in rows_of(scored)}
+    impossible = query(large_dir, f"SELECT work_date, login FROM ({AGENT_DAY_FACTS}) WHERE hours > 40")
     assert impossible and all(scores[agent_day] for agent_day in impossible)
     assert sum(scores.values()) < 0.05 * len(scores)

@@ -1,7 +1,11 @@
 """The general operators, against brute force on small rows."""
 
 import itertools
+import math
 import random
+from decimal import Decimal
+from fractions import Fraction
+from statistics import mean, quantiles
 
 import numpy as np
 import pytest
@@ -9,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyboard.operators import columns, graphs, joins, ordering, reshape, rows, running, skew
 from tallyboard.operators.literals import literal_table
-from tallyboard.operators.quantiles import exact_summary
+from tallyboard.operators.quantiles import exact_summary, exact_time_summary
 from tallyboard.operators.similarity import SHORT_TEXT_LENGTH, edit_distance_join
 from tallyboard.plans.sql import BLOCK_ROWS
 from tallyboard.scratch import materialize
 from tallyboard.sources.catalog import CALL_REPORT_ROWS
 from tallyboard.sources.tables import scan_source
+from tallyboard.steps.sql import CHOSEN_REPORT_ROWS
 from tests.brute_force import levenshtein
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -38,7 +43,9 @@ def test_renaming_is_simultaneous_and_choosing_is_strict(spark):
 def test_cross_tab_keeps_empty_day_cells_and_loses_totals(spark):
     sheet = literal_table(spark, [("a", 4, None, 4, 9)], "agent string, `1` int, `02` int, Total int, `²` int")
     kept = columns.select_day_columns(sheet, ["agent"])
-    assert_rows(reshape.unpivot_days(kept, ["agent"], columns.day_columns(kept), "calls"), [("a", "1", 4), ("a", "02", None)])
+    assert_rows(
+        reshape.unpivot_days(kept, ["agent"], columns.day_columns(kept), "calls"), [("a", "1", 4), ("a", "02", None)]
+    )
 
 
 def test_prefix_has_no_wildcards(spark):
@@ -63,11 +70,16 @@ def test_both_outer_join_paths_agree_on_unique_keys(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("how", "heavy"), itertools.product(["inner", "left"], ["left", "right"]))
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("heavy", ["left", "right"])
 def test_salting_never_changes_a_join(spark, how, heavy):
-    hot = [("hot", n % 4) for n in range(40)] + [(None, n) for n in range(9)] + [("copies", 0)] * 9 + [("cold", 1), ("alone", 1)]
+    hot = [
+        ("hot", n % 4) for n in range(40)
+    ] + [(None, n) for n in range(9)] + [("copies", 0)] * 9 + [("cold", 1), ("alone", 1)]
     big = materialize(literal_table(spark, hot, "key string, x int"))
-    small = literal_table(spark, [("hot", 1), ("hot", 2), ("copies", 3), ("cold", 4), (None, 5), ("other", 6)], "key string, y int")
+    small = literal_table(
+        spark, [("hot", 1), ("hot", 2), ("copies", 3), ("cold", 4), (None, 5), ("other", 6)], "key string, y int"
+    )
     left, right = (big, small) if heavy == "left" else (small, big)
     assert {row.key for row in skew.hot_keys(big, ["key"]).collect()} == {"hot", "copies", None}
     assert_rows(skew.salted_join(left, right, ["key"], how, heavy), rows_of(left.join(right, "key", how)))
@@ -86,7 +98,9 @@ def test_running_figures_cross_slices(spark):
     data = [(chance.choice("hhhab"), n, chance.choice([None, *range(-5, 50)])) for n in range(200)]
     value = {"x": F.col("value")}
     result = running.accumulate(
-        literal_table(spark, data, "key string, n int, value int"), ["key"], ["n"], sums=value, maxima={"top": value["x"]}, totals={"all": value["x"]}
+        literal_table(
+            spark, data, "key string, n int, value int"
+        ), ["key"], ["n"], sums=value, maxima={"top": value["x"]}, totals={"all": value["x"]}
     )
 
     def expected(key, n):
@@ -112,14 +126,47 @@ def test_blocks_do_not_depend_on_page_size(spark, awkward_dir, rows_per_page):
     assert_matches_sql(blocks.select(names), f"SELECT {', '.join(names)} FROM ({BLOCK_ROWS})", awkward_dir)
 
 
+def test_the_last_titled_block_is_found_across_pages(spark, awkward_dir):
+    grid = scan_source(spark, awkward_dir, CALL_REPORT_ROWS)
+    chosen = reshape.select_titled_blocks(grid, ["Traités", "Sortants effectués"], rows_per_page=2)
+    names = ["src_file", "src_row", "block_no", "first_row", "title", "label"]
+    assert_matches_sql(chosen.select(names), CHOSEN_REPORT_ROWS, awkward_dir)
+
+
+def test_time_quartiles_are_exact_across_seconds_hours_and_the_epoch(spark):
+    chance = random.Random(5)
+    starts, fractions = [-3601, -1, 0, 1, 3599, 3600, 90_000, 253_402_300_798], ["0", "0.000001", "0.5", "0.999999"]
+    samples = {
+        key: [chance.choice(starts[: 1 + key % 8]) + Decimal(chance.choice(fractions)) for _ in range(2 + key % 11)]
+        for key in range(88)
+    }
+
+    def figures(times):
+        exact = list(map(Fraction, times))
+        return map(math.floor, [mean(exact), min(exact), *quantiles(exact, method="inclusive"), max(exact)])
+
+    times = [(key, time) for key, values in samples.items() for time in values]
+    summary = exact_time_summary(literal_table(spark, times, "key int, value decimal(18,6)"), ["key"])
+    assert_rows(summary, [(key, len(values), *figures(values)) for key, values in samples.items()])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_exact_summary_interpolates_like_numpy(spark):
     chance = random.Random(2)
     samples = {"four": [1.0, 2.0, 3.0, 4.0], "far": [1e9 + chance.randrange(30) / 4 for _ in range(201)]}
     counts = [(key, value, values.count(value)) for key, values in samples.items() for value in set(values)]
-    summary = exact_summary(literal_table(spark, [*counts, ("one", 5.0, 1)], "key string, value double, rows long"), ["key"])
+    summary = exact_summary(
+        literal_table(spark, [*counts, ("one", 5.0, 1)], "key string, value double, rows long"), ["key"]
+    )
     expected = [
-        (key, len(v), sum(v), float(np.mean(v)), float(np.std(v, ddof=1)), *np.percentile(v, [0, 25, 50, 75, 100]).tolist())
+        (
+            key,
+            len(v),
+            sum(v),
+            float(np.mean(v)),
+            float(np.std(v, ddof=1)),
+            *np.percentile(v, [0, 25, 50, 75, 100]).tolist(),
+        )
         for key, v in samples.items()
     ]
     assert_rows(summary, [*expected, ("one", 1, 5.0, 5.0, None, *[5.0] * 5)])
@@ -163,5 +210,7 @@ def test_edit_distance_join_misses_no_pair(spark):
     known = {"".join(chance.choices(letters, k=length)) for length in lengths for _ in range(2)}
     typed = {variant for text in known for variant in (text[2:], f"ab{text}", *(mistyped(text) for _ in range(5)))}
     near = ((a, b, levenshtein(a, b)) for a in typed for b in known if abs(len(a) - len(b)) <= 2)
-    left, right = (literal_table(spark, zip(texts), f"{name} string") for name, texts in (("typed", typed), ("known", known)))
+    left, right = (
+        literal_table(spark, zip(texts), f"{name} string") for name, texts in (("typed", typed), ("known", known))
+    )
     assert_rows(edit_distance_join(left, right, 2), [pair for pair in near if pair[2] <= 2])

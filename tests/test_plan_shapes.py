@@ -12,7 +12,7 @@ from tallyboard.quality import jobs as quality
 from tallyboard.scratch import materialize
 from tallyboard.sources.catalog import SCORECARD_SOURCES
 from tallyboard.sources.tables import scan_source_set
-from tests.conftest import settings
+from tests.sessions import settings
 
 
 @pytest.fixture(autouse=True)
@@ -30,7 +30,9 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(("name", "scans"), [("mail_volume", 2), ("csat_scores", 1), ("quality_evaluations", 1), ("closed_cases", 1)])
+@pytest.mark.parametrize(
+    ("name", "scans"), [("mail_volume", 2), ("csat_scores", 1), ("quality_evaluations", 1), ("closed_cases", 1)]
+)
 def test_aggregated_facts_scan_each_table_once_and_shuffle_once(tables, name, scans):
     plan = plan_of(FACTS[name].build(tables, DEFAULTS))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (scans, 1)
@@ -56,7 +58,13 @@ def test_per_group_limits_apply_before_the_shuffle(spark, small_dir, job):
 
 @pytest.mark.parametrize(
     "job",
-    [quality.name_suggestions, quality.duplicate_ticket_rows, analytics.evaluation_effect, analytics.case_backlog, profiling.describe_numbers],
+    [
+        quality.name_suggestions,
+        quality.duplicate_ticket_rows,
+        analytics.evaluation_effect,
+        analytics.case_backlog,
+        profiling.describe_numbers,
+    ],
 )
 def test_no_all_pairs_no_single_task_and_no_python(spark, small_dir, job):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(job(spark, small_dir)))

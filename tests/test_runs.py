@@ -37,14 +37,19 @@ def test_a_stopped_run_redoes_only_what_is_unfinished(spark, small_dir, tmp_path
     assert file_times(output.table("mail_volume")) == finished
     tables = {task: output.read(task) for task in TASKS}
     redone = ("csat_scores", SCORECARD_TABLE)
-    assert_rows(output.read(AUDIT_TABLE), [(task, 1 + (task in redone), df.count(), len(df.columns)) for task, df in tables.items()])
+    assert_rows(
+        output.read(AUDIT_TABLE),
+        [(task, 1 + (task in redone), df.count(), len(df.columns)) for task, df in tables.items()],
+    )
 
     complete = file_times(tmp_path)
     assert main([*run, "--resume"]) == 0
     assert file_times(tmp_path) == complete
 
     jobs.stage_agent_roster(spark, small_dir, output.folder, RUN_DATE)
-    assert ScorecardRun(output).unfinished() == ["production_hours", SCORECARD_TABLE, csv_table(SCORECARD_TABLE), AUDIT_TABLE]
+    assert ScorecardRun(output).unfinished() == [
+        "production_hours", SCORECARD_TABLE, csv_table(SCORECARD_TABLE), AUDIT_TABLE
+    ]
     ScorecardRun(output).begin()
     assert set(TASKS) < set(ScorecardRun(output).unfinished())
 
@@ -66,7 +71,9 @@ def test_any_staged_facts_merge_in_any_order(spark, small_dir, tmp_path, caplog)
     forward = jobs.consolidate_staged(output, ["closed_cases", "csat_scores"])
     expected = rows_of(forward)
     backward = jobs.consolidate_staged(output, ["csat_scores", "closed_cases"])
-    assert (forward.columns[2], backward.columns[2], backward.columns[-1]) == ("fermee", "amabilite_telephone", "equipe")
+    assert (
+        forward.columns[2], backward.columns[2], backward.columns[-1]
+    ) == ("fermee", "amabilite_telephone", "equipe")
     assert_rows(backward.select(forward.columns), expected)
 
 
@@ -77,7 +84,9 @@ def test_reports_and_profiles_from_the_command_line(spark, awkward_dir, tmp_path
     assert_matches_sql(output.read("reports/roster_conflicts"), ROSTER_CONFLICTS, awkward_dir)
 
     assert main(["profile", "tally_ba", *place]) == 0
-    sizes = [output.record(f"tally_ba_{part}").row_count for part in ("profile", "top_values", "histograms", "correlations")]
+    sizes = [
+        output.record(f"tally_ba_{part}").row_count for part in ("profile", "top_values", "histograms", "correlations")
+    ]
     assert sizes == [3, 20, 0, 0]
 
 

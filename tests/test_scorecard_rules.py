@@ -17,7 +17,9 @@ NAN = float("nan")
 
 
 def tables(spark, **rows):
-    return with_roster(source_frames(spark, roster=sheet(ROSTER), **{name: sheet(content) for name, content in rows.items()}))
+    return with_roster(
+        source_frames(spark, roster=sheet(ROSTER), **{name: sheet(content) for name, content in rows.items()})
+    )
 
 
 def fact(spark, name, config=DEFAULTS, **rows):
@@ -34,12 +36,19 @@ def bo_row(date, agent, activity, total):
 
 
 def report(spark, **files):
-    rows = [row for name, lines in files.items() for row in sheet([(day("2023-01-01"), cells) for cells in lines], name)]
+    rows = [
+        row for name, lines in files.items() for row in sheet([(day("2023-01-01"), cells) for cells in lines], name)
+    ]
     return source_frame(spark, "call_report_rows", rows)
 
 
 def test_spellings_and_times_of_day_merge_and_repeated_tickets_count(spark):
-    mails = [("FR", MORNING, "ADT_A", "T1"), ("FR", AFTERNOON, "\xa0adt_a", "T1"), ("FR", None, "adt_a", "T2"), ("FR", MORNING, None, "T3")]
+    mails = [
+        ("FR", MORNING, "ADT_A", "T1"),
+        ("FR", AFTERNOON, "\xa0adt_a", "T1"),
+        ("FR", None, "adt_a", "T2"),
+        ("FR", MORNING, None, "T3"),
+    ]
     assert_rows(fact(spark, "mail_volume", mail_messages=mails), [(D2, "adt_a", 0, 2, 0)])
 
 
@@ -55,8 +64,13 @@ def test_repeated_sheet_rows_multiply_and_undated_ones_meet(spark):
     result = merged(
         spark,
         ["production_hours", "backoffice_tallies"],
-        attendance=[(date, "Alex", hours, None, None) for date, hours in (("2023-01-02", 7.0), ("1/2/2023", 8.0), ("lundi", 1.0))],
-        tally_bo=[bo_row(date, "adt_a", 1.0, total) for date, total in (("2023-01-02", 3.0), ("2023-01-02", 4.0), (None, 5.0))],
+        attendance=[
+            (date, "Alex", hours, None, None)
+            for date, hours in (("2023-01-02", 7.0), ("1/2/2023", 8.0), ("lundi", 1.0))
+        ],
+        tally_bo=[
+            bo_row(date, "adt_a", 1.0, total) for date, total in (("2023-01-02", 3.0), ("2023-01-02", 4.0), (None, 5.0))
+        ],
     )
     combinations = [(D2, hours, total) for hours in (7.0, 8.0) for total in (3.0, 4.0)]
     assert_rows(result.select("work_date", "h_prod_sc_fr", "bat_bo"), [*combinations, (None, 1.0, 5.0)])
@@ -97,8 +111,12 @@ def test_a_typed_total_needs_activity_and_a_queue_of_nulls_counts_zero(spark):
 
 
 def test_a_channel_without_scores_is_zero_and_one_without_rows_is_null(spark):
-    surveys = [(MORNING, "adt_a", "Téléphone", None, NAN, None, None), (MORNING, "adt_a", "E-mail ", 5.0, 1.0, None, None)]
-    assert_rows(facts.csat_scores(source_frame(spark, "csat_surveys", sheet(surveys))), [("adt_a", D2, 0.0, 0.0, None, None)])
+    surveys = [
+        (MORNING, "adt_a", "Téléphone", None, NAN, None, None), (MORNING, "adt_a", "E-mail ", 5.0, 1.0, None, None)
+    ]
+    assert_rows(
+        facts.csat_scores(source_frame(spark, "csat_surveys", sheet(surveys))), [("adt_a", D2, 0.0, 0.0, None, None)]
+    )
 
 
 def test_the_case_total_includes_unlisted_statuses(spark):
@@ -115,6 +133,6 @@ def test_the_last_matching_call_block_wins(spark):
 def test_reports_without_handled_calls_give_errors_and_no_rows(spark):
     handled, outgoing = [["Traités", "2"], ["adt_a", "4"], None], [["Sortants effectués", "2"], ["adt_a", "6"], None]
     grid = report(spark, good=handled, absent=outgoing, emptied=[*handled, ["Traités (corrigé)", "2"]], blank=[None])
-    blocks = calls.call_blocks(grid)
-    assert_rows(calls.call_metrics(blocks), [("adt_a", D2, 4, None, None, None)])
-    assert_rows(calls.reports_without_calls(grid, blocks).select("src_file"), [("absent",), ("emptied",), ("blank",)])
+    cells = calls.call_cells(grid)
+    assert_rows(calls.call_metrics(cells), [("adt_a", D2, 4, None, None, None)])
+    assert_rows(calls.reports_without_calls(grid, cells).select("src_file"), [("absent",), ("emptied",), ("blank",)])

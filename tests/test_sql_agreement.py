@@ -7,9 +7,7 @@ from tallyboard.analytics import sql as analytics_sql
 from tallyboard.incremental import jobs as incremental
 from tallyboard.incremental import sql as incremental_sql
 from tallyboard.ingest import exchange
-from tallyboard.ingest import jobs as ingest
 from tallyboard.ingest import sql as ingest_sql
-from tallyboard.models import jobs as models
 from tallyboard.plans import jobs as plans
 from tallyboard.plans import sql as plans_sql
 from tallyboard.profiling import jobs as profiling
@@ -21,6 +19,7 @@ from tallyboard.steps import sql as steps_sql
 from tallyboard.streaming import jobs as streaming
 from tallyboard.streaming import sql as streaming_sql
 from tests.compare import assert_matches_sql
+from tests.sessions import AS_IF_LARGE, check_side_by_side, settings
 
 STATEMENTS = {
     plans.run_scorecard: plans_sql.AGENT_SCORECARD,
@@ -46,6 +45,7 @@ STATEMENTS = {
     profiling.count_duplicate_rows: profiling_sql.DUPLICATE_ROW_COUNTS,
     profiling.count_duplicate_values: profiling_sql.DUPLICATE_VALUE_COUNTS,
     profiling.incomplete_attendance: profiling_sql.INCOMPLETE_ATTENDANCE,
+    profiling.profile_gap_patterns: profiling_sql.GAP_PATTERNS,
     profiling.profile_describe: profiling_sql.SOURCE_DESCRIPTIONS,
     profiling.describe_numbers: profiling_sql.NUMBER_DESCRIPTIONS,
     profiling.describe_timestamps: profiling_sql.TIME_DESCRIPTIONS,
@@ -54,6 +54,7 @@ STATEMENTS = {
     profiling.profile_histograms: profiling_sql.HISTOGRAMS,
     profiling.profile_correlations: profiling_sql.CORRELATIONS,
     quality.sheet_dates: quality_sql.SHEET_DATES,
+    quality.sheet_date_orders: quality_sql.SHEET_DATE_ORDERS,
     quality.encoding_repair: quality_sql.ENCODING_REPAIRS,
     quality.tally_total_check: quality_sql.WRONG_TALLY_TOTALS,
     quality.duplicate_ticket_rows: quality_sql.DUPLICATE_TICKET_ROWS,
@@ -69,6 +70,7 @@ STATEMENTS = {
     quality.scorecard_fanout: quality_sql.SCORECARD_FANOUT,
     quality.source_day_coverage: quality_sql.SOURCE_DAY_COVERAGE,
     quality.arrival_delays: quality_sql.ARRIVAL_DELAYS,
+    quality.resent_rows: quality_sql.RESENT_ROWS,
     analytics.publish_agent_days: analytics_sql.AGENT_DAY_FACTS,
     analytics.attendance_activity_gaps: analytics_sql.ATTENDANCE_ACTIVITY_GAPS,
     analytics.team_rollup: analytics_sql.TEAM_ROLLUP,
@@ -149,12 +151,26 @@ STATEMENTS = {
 every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
+def agreements(request, spark, folder):
+    return check_side_by_side(request, lambda job: assert_matches_sql(job(spark, folder), STATEMENTS[job], folder))
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, small_dir):
+    return agreements(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    with settings(spark, AS_IF_LARGE):
+        return agreements(request, spark, awkward_dir)
+
+
 @every_job
-def test_on_sample_exports(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), STATEMENTS[job], small_dir)
+def test_on_sample_exports(on_samples, job):
+    on_samples[job].result()
 
 
 @every_job
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_rows_with_salting_and_slicing(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
+def test_on_awkward_rows_with_salting_and_slicing(on_awkward_rows, job):
+    on_awkward_rows[job].result()

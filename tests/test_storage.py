@@ -20,14 +20,16 @@ from tallyboard.sinks.snapshots import audit_record, scan_parquet, scan_snapshot
 from tallyboard.sources.catalog import ATTENDANCE, EVALUATIONS, ROSTER
 from tallyboard.sources.tables import scan_source, scan_source_set
 from tests.compare import assert_rows
-from tests.conftest import settings
+from tests.sessions import settings
 from tests.tables import at, day, file_times
 
 JAN, FEB = day("2023-01-01"), day("2023-02-01")
 
 
 def failing(df, column):
-    return df.repartition(2).withColumn(column, F.when(F.col(column) < 0, F.col(column)).otherwise(F.raise_error("lost")))
+    return df.repartition(2).withColumn(
+        column, F.when(F.col(column) < 0, F.col(column)).otherwise(F.raise_error("lost"))
+    )
 
 
 def test_missing_sources_and_columns_are_named(spark, awkward_dir, tmp_path):
@@ -79,9 +81,27 @@ def test_csv_files_are_sorted_in_name_order_and_counted_once(spark, tmp_path, si
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
-    texts = ['Zoé, dite "Z"', "a\r\nb", "\r", "\n", " \tpad ", "\\", '\\"', '"', '""', "#x", "N/A", "007", "😀", '"\x00"', "x" * 50_000]
+    texts = [
+        'Zoé, dite "Z"',
+        "a\r\nb",
+        "\r",
+        "\n",
+        " \tpad ",
+        "\\",
+        '\\"',
+        '"',
+        '""',
+        "#x",
+        "N/A",
+        "007",
+        "😀",
+        '"\x00"',
+        "x" * 50_000,
+    ]
     rows = [(text, at("2022-10-02 02:30:00.000001"), 1e-9, text) for text in texts]
-    table = literal_table(spark, [*rows, ("", None, float("nan"), None)], "a string, at timestamp_ntz, x double, b string")
+    table = literal_table(
+        spark, [*rows, ("", None, float("nan"), None)], "a string, at timestamp_ntz, x double, b string"
+    )
     assert_rows(export_verified(table, RunOutput(spark, str(tmp_path)), "texts"), [*rows, (None,) * 4])
 
 
@@ -96,8 +116,18 @@ def test_csv_kinds_are_judged_on_all_files(spark, tmp_path):
     header = "day,n,x,word,none,no.day\n"
     (tmp_path / "1.csv").write_text(f"{header}2023-01-02,1,2,3,,2023-01-02\n")
     (tmp_path / "2.csv").write_text(f"{header},-20,1.0E10,three,,2023-02-30\n")
-    kinds = [("day", "date", 1), ("n", "integer", 2), ("x", "number", 2), ("word", "text", 2), ("none", "empty", 0), ("no.day", "text", 2)]
-    assert_rows(inspect_csv(spark, str(tmp_path)), [(name, n, kind, 2, filled) for n, (name, kind, filled) in enumerate(kinds, 1)])
+    kinds = [
+        ("day", "date", 1),
+        ("n", "integer", 2),
+        ("x", "number", 2),
+        ("word", "text", 2),
+        ("none", "empty", 0),
+        ("no.day", "text", 2),
+    ]
+    assert_rows(
+        inspect_csv(spark, str(tmp_path)),
+        [(name, n, kind, 2, filled) for n, (name, kind, filled) in enumerate(kinds, 1)],
+    )
 
 
 def test_merge_table_applies_each_batch_once_and_whole(spark, tmp_path):

@@ -85,7 +85,9 @@ def test_runs_of_unsolved_answers_continue_across_batches_and_stops(make):
     feed_with_a_stop_before(job, job.open_runs, answers([0.0, None, 0.0], "2023-01-02"))
     feed(job, answers([0.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0], "2023-01-03"))
     first, second, third = (at(f"2023-01-0{n}") for n in (1, 2, 3))
-    assert_rows(job.result(), [("adt_a", 1, "2023-01-02", 3, second, first), ("adt_a", 2, "2023-01-03", 7, third, third)])
+    assert_rows(
+        job.result(), [("adt_a", 1, "2023-01-02", 3, second, first), ("adt_a", 2, "2023-01-03", 7, third, third)]
+    )
 
 
 def test_faulty_uploads_are_quarantined_once_and_the_stream_goes_on(make):
@@ -103,6 +105,8 @@ def test_faulty_uploads_are_quarantined_once_and_the_stream_goes_on(make):
 
 
 def test_one_batch_gives_what_several_give_and_is_not_landed_twice(spark, awkward_dir, tmp_path):
-    assert_matches_sql(jobs.backfill(spark, "mail_sessions", awkward_dir, str(tmp_path), batches=1), sql.MAIL_SESSIONS, awkward_dir)
+    assert_matches_sql(
+        jobs.backfill(spark, "mail_sessions", awkward_dir, str(tmp_path), batches=1), sql.MAIL_SESSIONS, awkward_dir
+    )
     with pytest.raises(FileExistsError):
         jobs.backfill(spark, "mail_sessions", awkward_dir, str(tmp_path))

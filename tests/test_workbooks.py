@@ -72,7 +72,8 @@ SHEET_ROWS = {
 
 PUBLISHED_CSV = [
     "Date,Agent,H PROD SC FR,H PROD SC BEFR,RS/BO/PDD,BAT BA,BAT BO,BAT PDD,BAT RS,Mails BEFR,Mails FR,Mails Archivés,"
-    "Amabilité_Telephone,Resolution_Telephone,Amabilité_Mail,Resolution_Mail,Retour_MAIL,EVAL_MAIL,Retour_CALL,EVAL_CALL,"
+    "Amabilité_Telephone,Resolution_Telephone,Amabilité_Mail,Resolution_Mail,"
+    "Retour_MAIL,EVAL_MAIL,Retour_CALL,EVAL_CALL,"
     "Fermée,FEAR,Doublon,Spam,Total,Appels traités,Durée moy de traitement,Durée moy com,Appels sortants,EQUIPE",
     "2023-01-02,alex,7.0,0.0,0.0,1,3.0,2,,2,0,1,9.0,1.0,,,,,1,90.0,1,1,1,0,4,10,330.0,240.0,2,nord",
     "2023-01-03,alex,,,,,,,,,,,,,,,,,,,,,,,,,,,,nord",
@@ -84,7 +85,9 @@ def delivery(folder, **options):
     def content(book):
         rows = SHEET_ROWS[book.file_name]
         if book.headers:
-            rows = [*[("Banner",)] * book.banner_rows, ("Extra", *book.headers[::-1]), *((_, *row[::-1]) for row in rows)]
+            rows = [
+                *[("Banner",)] * book.banner_rows, ("Extra", *book.headers[::-1]), *((_, *row[::-1]) for row in rows)
+            ]
         return workbook(rows, **options)
 
     return {f"{folder}/{book.file_name}": content(book) for book in catalog.DELIVERY}
@@ -108,7 +111,9 @@ def test_from_workbooks_to_the_published_csv(spark, tmp_path):
     uploads = write_files(tmp_path / "in", delivery("sité 1", from_1904=True, shared=False) | half_uploaded)
     output = RunOutput(spark, str(tmp_path / "out"), "2023-02-01")
 
-    assert jobs.run_scorecard_from_workbooks(spark, uploads, output.folder, output.run_date, single_file=True).count() == 3
+    assert jobs.run_scorecard_from_workbooks(
+        spark, uploads, output.folder, output.run_date, single_file=True
+    ).count() == 3
 
     (published,) = (tmp_path / "out/agent_scorecard_csv/run_date=2023-02-01").glob("*.csv")
     assert list(csv.reader(published.read_text("utf-8").splitlines())) == list(csv.reader(PUBLISHED_CSV))
@@ -135,9 +140,14 @@ def test_grid_reads_every_kind_of_cell_from_the_active_sheet(spark, tmp_path):
         dt.timedelta(hours=25, seconds=1): "25:00:01",
     }
     styled = [Raw(f's="{FIRST_CUSTOM_STYLE + index}"', "<v>61.5</v>") for index in range(len(CUSTOM_FORMATS))]
-    folder = write_files(tmp_path, {"a.xlsx": workbook([("cover",)], [list(cells), (), styled], active=1), "~$a.xlsx": b"lock"})
+    folder = write_files(
+        tmp_path, {"a.xlsx": workbook([("cover",)], [list(cells), (), styled], active=1), "~$a.xlsx": b"lock"}
+    )
     as_styled = ["61.5", "1900-03-01 12:00:00", "1476:00:00", "61.5", "1900-03-01 12:00:00", "61.5"]
-    assert_rows(scan_cell_grid(spark, folder).drop("received_at"), [("a.xlsx", 1, list(cells.values())), ("a.xlsx", 3, as_styled)])
+    assert_rows(
+        scan_cell_grid(spark, folder).drop("received_at"),
+        [("a.xlsx", 1, list(cells.values())), ("a.xlsx", 3, as_styled)],
+    )
 
 
 def test_columns_are_found_by_header_and_typed(spark, tmp_path):
@@ -179,7 +189,9 @@ def test_faulty_files_are_reported_and_the_rest_are_read(spark, tmp_path):
         "flipped": sound[:80] + bytes(8) + sound[88:],
     }
     files = {"sound": sound, "headless": workbook([MAIL_HEADERS[:1], (D2,)]), **damaged}
-    folder = write_files(tmp_path / "in", {f"{name}/MAIL FR.xlsx": content for name, content in files.items()} | {"stray.txt": b"?"})
+    folder = write_files(
+        tmp_path / "in", {f"{name}/MAIL FR.xlsx": content for name, content in files.items()} | {"stray.txt": b"?"}
+    )
     output = RunOutput(spark, str(tmp_path / "out"))
 
     mails = jobs.ingest_mail_workbooks(spark, folder, output.folder, output.run_date)
@@ -187,7 +199,12 @@ def test_faulty_files_are_reported_and_the_rest_are_read(spark, tmp_path):
     assert output.read(jobs.QUARANTINE_TABLE).where("reason IS NOT NULL").count() == len(files) - 1
 
     checked = jobs.run_delivery_check(spark, folder, output.folder, output.run_date)
-    expected = [("", "missing", None), ("sound", "ok", 0), ("headless", "bad_header", 2), *((name, "unreadable", None) for name in damaged)]
+    expected = [
+        ("", "missing", None),
+        ("sound", "ok", 0),
+        ("headless", "bad_header", 2),
+        *((name, "unreadable", None) for name in damaged),
+    ]
     assert_rows(checked.where("file_name = 'MAIL FR.xlsx'").drop("file_name"), expected)
     assert_rows(output.read(jobs.FAULTS_TABLE).select("absent_header").dropna(), zip(MAIL_HEADERS[1:]))
 
@@ -225,7 +242,12 @@ def test_sample_rows(spark, medium_dir, samples, job, source, width):
 
 def test_sample_grids(spark, medium_dir, samples):
     grid = [(row[0], row[1], row[-1]) for row in pooled(samples)["call_report_rows"]]
-    cells = [(file, row, column, text) for file, row, texts in grid for column, text in enumerate(texts, 1) if text is not None]
+    cells = [
+        (file, row, column, text)
+        for file, row, texts in grid
+        for column, text in enumerate(texts, 1)
+        if text is not None
+    ]
     assert_rows(jobs.ingest_call_report_cells(spark, medium_dir), cells)
     printed = storage.call_report_sheets(spark, medium_dir)
     assert_rows(printed.selectExpr("src_file", "src_row", "from_json(cells, 'array<string>')"), grid)
@@ -239,7 +261,9 @@ def test_sample_header_drift(spark, medium_dir, samples):
     expected = []
     for (book, header), places in seen.items():
         paths, spellings, columns = map(set, zip(*places))
-        expected.append((book.file_name, header, len(paths), len(spellings), min(columns), max(columns), header in book.headers))
+        expected.append(
+            (book.file_name, header, len(paths), len(spellings), min(columns), max(columns), header in book.headers)
+        )
     assert_rows(jobs.report_header_drift(spark, medium_dir), expected)
 
 
@@ -254,7 +278,9 @@ def test_sample_scorecard_pools_the_complete_deliveries(spark, medium_dir, sampl
 
 
 def test_sample_uploads_as_a_stream(spark, medium_dir, samples, tmp_path):
-    assert_matches_sql(stream_workbook_arrivals(spark, medium_dir), sql.CLOSED_CASES, write_tables(tmp_path, **pooled(samples)))
+    assert_matches_sql(
+        stream_workbook_arrivals(spark, medium_dir), sql.CLOSED_CASES, write_tables(tmp_path, **pooled(samples))
+    )
 
 
 def test_sample_roster_history(spark, medium_dir, samples, tmp_path):
@@ -264,5 +290,10 @@ def test_sample_roster_history(spark, medium_dir, samples, tmp_path):
     )
     first, second = day("2022-10-01"), day("2023-01-01")
     starting = {login for login in new if login not in old or new[login] != old[login]}
-    expected = [(login, first, second if login in starting else None, team, login in new) for login, team in old.items()]
-    assert_rows(build_roster_history(spark, medium_dir), expected + [(login, second, None, new[login], True) for login in starting])
+    expected = [
+        (login, first, second if login in starting else None, team, login in new) for login, team in old.items()
+    ]
+    assert_rows(
+        build_roster_history(spark, medium_dir),
+        expected + [(login, second, None, new[login], True) for login in starting],
+    )

@@ -34,11 +34,16 @@ class Raw:
 
 
 def _relationships(links: Sequence[tuple[str, str]]) -> str:
-    items = "".join(f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+    items = "".join(
+        f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links)
+    )
+    namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
+    return f'<Relationships xmlns="{namespace}">{items}</Relationships>'
 
 
-def workbook_parts(*sheets: Sequence[Sequence], active: int = 0, from_1904: bool = False, shared: bool = True) -> dict[str, str]:
+def workbook_parts(
+    *sheets: Sequence[Sequence], active: int = 0, from_1904: bool = False, shared: bool = True
+) -> dict[str, str]:
     """The XML parts of a workbook. Sheets are stored under names that run against their tab order."""
     strings: list[str] = []
     day_zero = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)
@@ -65,11 +70,16 @@ def workbook_parts(*sheets: Sequence[Sequence], active: int = 0, from_1904: bool
 
     names = [f"worksheets/sheet{len(sheets) - index}.xml" for index in range(len(sheets))]
     parts = {
-        f"xl/{name}": f"<worksheet {_MAIN}><sheetData>{''.join(row_xml(*row) for row in enumerate(rows, 1))}</sheetData></worksheet>"
+        f"xl/{name}": (
+            f"<worksheet {_MAIN}><sheetData>{''.join(row_xml(*row) for row in enumerate(rows, 1))}"
+            "</sheetData></worksheet>"
+        )
         for name, rows in zip(names, sheets)
     }
     tabs = "".join(f'<sheet name="S{n}" sheetId="{n + 1}" r:id="r{n}"/>' for n in range(len(sheets)))
-    codes = "".join(f'<numFmt numFmtId="{n}" formatCode="{html.escape(code)}"/>' for n, code in enumerate(CUSTOM_FORMATS, 164))
+    codes = "".join(
+        f'<numFmt numFmtId="{n}" formatCode="{html.escape(code)}"/>' for n, code in enumerate(CUSTOM_FORMATS, 164)
+    )
     styles = "".join(f'<xf numFmtId="{n}"/>' for n in (0, 22, 46, *range(164, 164 + len(CUSTOM_FORMATS))))
     return parts | {
         "_rels/.rels": _relationships([("officeDocument", "xl/workbook.xml")]),
@@ -78,7 +88,11 @@ def workbook_parts(*sheets: Sequence[Sequence], active: int = 0, from_1904: bool
             f'<bookViews><workbookView activeTab="{active}"/></bookViews><sheets>{tabs}</sheets></workbook>'
         ),
         "xl/_rels/workbook.xml.rels": _relationships(
-            [*(("worksheet", name) for name in names), ("styles", "/xl/styles.xml"), ("sharedStrings", "sharedStrings.xml")]
+            [
+                *(("worksheet", name) for name in names),
+                ("styles", "/xl/styles.xml"),
+                ("sharedStrings", "sharedStrings.xml"),
+            ]
         ),
         "xl/styles.xml": f"<styleSheet {_MAIN}><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{''.join(strings)}</sst>",
@@ -181,7 +195,13 @@ class SampleFile:
             return []
         if not self.book.headers:
             return [
-                (self.path, number, self.received_at, dt.date(2023, 1, 1), [as_text(row.get(n)) for n in range(1, max(row) + 1)])
+                (
+                    self.path,
+                    number,
+                    self.received_at,
+                    dt.date(2023, 1, 1),
+                    [as_text(row.get(n)) for n in range(1, max(row) + 1)],
+                )
                 for number, row in self.cells.items()
             ]
         columns = {name: column for column, _, name in reversed(self.header_cells)}
@@ -189,7 +209,9 @@ class SampleFile:
         for number, row in self.cells.items():
             values = [None if (value := row.get(columns.get(field.header))) in _MARKERS else value for field in fields]
             if number > self.book.banner_rows + 1 and any(value is not None for value in values):
-                typed = (self.book.implied(field.name) or _as_field(value, field) for value, field in zip(values, fields))
+                typed = (
+                    self.book.implied(field.name) or _as_field(value, field) for value, field in zip(values, fields)
+                )
                 found.append((self.path, number, self.received_at, *typed))
         return found
 
