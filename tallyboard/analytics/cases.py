@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.analytics.mails import case_mails
@@ -17,7 +17,7 @@ from tallyboard.operators.calendar import fill_calendar
 from tallyboard.operators.graphs import chain_roots, page_rank
 from tallyboard.operators.rows import filter_equals, filter_present
 from tallyboard.operators.running import accumulate, with_previous
-from tallyboard.operators.skew import salted_join
+from tallyboard.operators.skew import salted_join, split_hot
 from tallyboard.plans.config import AUTOMATIC_LOGIN, CASE_STATUSES, CLOSED_FEED, PLACEHOLDER_CASE
 from tallyboard.scratch import materialize, materialize_measured
 
@@ -114,29 +114,35 @@ def duplicate_case_roots(closures: DataFrame) -> DataFrame:
     return roots.toDF(CASE, "parent_case", "root_case", "hops")
 
 
+def _with_previous_mail(mails: DataFrame) -> DataFrame:
+    """Each mail of a case with the time and login of the ``previous`` one. Copies of a mail may be merged.
+
+    Ordinary cases need one plain window. A case too large for one task loses its copies and is cut into hours.
+    """
+    order = ["date_message", "login"]
+    ordinary, hot = split_hot(mails.select(CASE, *order), [CASE])
+    linked = ordinary.withColumn("previous", F.lag(F.struct(*order)).over(Window.partitionBy(CASE).orderBy(*order)))
+    if hot is None:
+        return linked
+    hour = time_slot("date_message", dt.timedelta(hours=1))
+    return linked.unionByName(with_previous(hot.distinct(), [CASE], order, hour, F.struct(*order), "previous"))
+
+
 def agent_handoffs(mails: DataFrame) -> DataFrame:
     """How often a case's next mail comes from another agent, per pair of agents, and the mean wait between.
 
     Automatic acknowledgements and mails without a real case are no part of a handoff.
     """
-    steps = (
-        case_mails(mails.where(F.col(CASE) != PLACEHOLDER_CASE))
-        .where(F.col("login") != AUTOMATIC_LOGIN)
-        .select(CASE, "date_message", "login")
-        .distinct()
-    )
-    order = ["date_message", "login"]
-    hour = time_slot("date_message", dt.timedelta(hours=1))
+    written = case_mails(mails.where(F.col(CASE) != PLACEHOLDER_CASE)).where(F.col("login") != AUTOMATIC_LOGIN)
+    wait = seconds_between(F.col("previous.date_message"), "date_message").cast("double")
     return (
-        with_previous(steps, [CASE], order, hour, F.struct(*order), "previous")
+        _with_previous_mail(written)
         .where(F.col("previous.login") != F.col("login"))
         .groupBy(F.col("previous.login").alias("from_login"), F.col("login").alias("to_login"))
         .agg(
             F.count("*").alias("handoffs"),
             F.count_distinct(CASE).alias("case_count"),
-            F.avg(
-                seconds_between(F.col("previous.date_message"), "date_message").cast("double")
-            ).alias("mean_wait_seconds"),
+            F.avg(wait).alias("mean_wait_seconds"),
         )
     )
 

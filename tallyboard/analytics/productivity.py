@@ -49,9 +49,13 @@ def team_rollup(agent_days: DataFrame) -> DataFrame:
         F.sum("items").alias("items"),
     )
     return totals.select(
-        "level_name", "equipe", "month_start", "agents", "hours", "items", ratio(
-            "items", "hours"
-        ).alias("items_per_hour")
+        "level_name",
+        "equipe",
+        "month_start",
+        "agents",
+        "hours",
+        "items",
+        ratio("items", "hours").alias("items_per_hour"),
     )
 
 

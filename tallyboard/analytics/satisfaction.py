@@ -25,9 +25,9 @@ def _month() -> Column:
 def marks(evaluations: DataFrame) -> DataFrame:
     """Every evaluation that has a mark, of any type, as ``login``, ``evaluated_at`` and ``mark``."""
     rows = evaluations.select(
-        normalize_key("agent").alias("login"), F.col(
-            "date_evaluation"
-        ).alias("evaluated_at"), nan_as_null("note").alias("mark")
+        normalize_key("agent").alias("login"),
+        F.col("date_evaluation").alias("evaluated_at"),
+        nan_as_null("note").alias("mark"),
     )
     return filter_present(rows, "mark")
 
@@ -56,9 +56,9 @@ def evaluation_effect(evaluations: DataFrame, surveys: DataFrame, days: int = EF
     Each span is the difference of two running totals, so evaluations are never paired with single scores.
     """
     scores = surveys.select(
-        normalize_key(
-            "owner_lastname"
-        ).alias("login"), F.col("date_enquete").alias("at"), nan_as_null("q3a_amabilite").alias("score")
+        normalize_key("owner_lastname").alias("login"),
+        F.col("date_enquete").alias("at"),
+        nan_as_null("q3a_amabilite").alias("score"),
     )
     edges = (
         filter_present(evaluations, "agent", "date_evaluation")
@@ -96,12 +96,11 @@ def latest_marks(surveys: DataFrame, evaluations: DataFrame) -> DataFrame:
 
 def evaluation_coverage(mails: DataFrame, evaluations: DataFrame, teams: DataFrame) -> DataFrame:
     """Per team and month, the agents who wrote mails, those with a mail evaluation, and the others' mails."""
+    mail_evaluations = filter_equals(scored_evaluations(evaluations), "channel", MAIL)
     rows = stack(
         [
             authored_mails(mails).select("login", _month(), F.lit(1).alias("mail")),
-            filter_equals(
-                scored_evaluations(evaluations), "channel", MAIL
-            ).select("login", _month(), F.lit(1).alias("evaluation")),
+            mail_evaluations.select("login", _month(), F.lit(1).alias("evaluation")),
         ]
     )
     reviewed = F.col("evaluations") > 0

@@ -7,12 +7,14 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tallyboard.analytics import jobs as analytics
 from tallyboard.functions.dates import DAY_FIRST
 from tallyboard.incremental import jobs as incremental
+from tallyboard.ingest import exchange
 from tallyboard.ingest import jobs as ingest
 from tallyboard.models import jobs as models
 from tallyboard.operators.columns import MissingColumnsError
@@ -29,28 +31,74 @@ from tallyboard.streaming import jobs as streaming
 
 log = logging.getLogger(__name__)
 
-REPORTS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (analytics, quality, profiling, models, cleaning, combining, storage)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith(("_", "load_"))
+Job = Callable[..., DataFrame]
+
+FAULTS_FOUND, BAD_INPUT = 1, 2
+
+
+def _jobs_in(*modules: ModuleType) -> list[Job]:
+    return [
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    ]
+
+
+REPORTS = {
+    job.__name__: job
+    for job in (
+        *_jobs_in(analytics, quality, profiling, models),
+        plans.list_report_blocks,
+        plans.list_report_cells,
+        ingest.profile_workbook_columns,
+        ingest.report_header_drift,
+        exchange.export_customer_surveys,
+        exchange.inspect_evaluation_export,
+        incremental.restated_agent_days,
+        *_jobs_in(cleaning, combining, storage),
+    )
 }
 
+MERGES = {"mail_volume": incremental.merge_mail_deliveries, "attendance": incremental.merge_attendance_corrections}
+
+# How the text of ``--set NAME=VALUE`` is read, by the type of the parameter's default.
+_PARSERS = {str: str, int: int, bool: lambda text: text.lower() == "true", dt.date: dt.date.fromisoformat}
+
 
 def _config(options: argparse.Namespace) -> ScorecardConfig:
     return ScorecardConfig(date_formats=dict.fromkeys(options.day_first, DAY_FIRST))
 
 
+def _parameters(job: Job) -> dict[str, object]:
+    """The parameters of a job that ``--set`` can change, with their defaults."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: default for name, default in defaults.items() if type(default) in _PARSERS}
+
+
+def _arguments(job: Job, settings: Sequence[str]) -> dict[str, object]:
+    parameters, arguments = _parameters(job), {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in parameters:
+            raise argparse.ArgumentError(None, f"{job.__name__} has no parameter {name!r}; it has {list(parameters)}")
+        arguments[name] = _PARSERS[type(parameters[name])](text)
+    return arguments
+
+
 def _run(output: RunOutput, options: argparse.Namespace) -> None:
     """Stage, merge and publish the scorecard from loaded exports."""
     plans.run_scorecard(
-        output.spark, options.input, output.folder, output.run_date, _config(
-            options
-        ), options.resume, options.single_file
+        output.spark,
+        options.input,
+        output.folder,
+        output.run_date,
+        _config(options),
+        options.resume,
+        options.single_file,
     )
 
 
-def _run_workbooks(output: RunOutput, options: argparse.Namespace) -> None:
+def _run_workbooks(output: RunOutput, options: argparse.Namespace) -> int:
     """Stage, merge and publish the scorecard from folders of workbooks."""
     ingest.run_scorecard_from_workbooks(
         output.spark,
@@ -61,12 +109,25 @@ def _run_workbooks(output: RunOutput, options: argparse.Namespace) -> None:
         config=_config(options),
         single_file=options.single_file,
     )
+    return _delivery_status(output)
+
+
+def _load_workbooks(output: RunOutput, options: argparse.Namespace) -> int:
+    """Load folders of workbooks as Parquet sources, for the other commands to read."""
+    ingest.ingest_deliveries(
+        output.spark, options.input, output.folder, output.run_date, options.report_month, config=_config(options)
+    )
+    return _delivery_status(output)
 
 
 def _check(output: RunOutput, options: argparse.Namespace) -> int:
-    """Check that every delivery is complete; the exit status is 1 if one is not."""
+    """Check that every delivery of workbooks is complete."""
     ingest.run_delivery_check(output.spark, options.input, output.folder, output.run_date)
-    return int(output.record(ingest.FAULTS_TABLE).row_count > 0)
+    return _delivery_status(output)
+
+
+def _delivery_status(output: RunOutput) -> int:
+    return FAULTS_FOUND if output.record(ingest.FAULTS_TABLE).row_count else 0
 
 
 def _stage(output: RunOutput, options: argparse.Namespace) -> None:
@@ -84,6 +145,11 @@ def _refresh(output: RunOutput, options: argparse.Namespace) -> None:
     incremental.refresh_scorecard(output.spark, options.input, output.folder, _config(options))
 
 
+def _merge(output: RunOutput, options: argparse.Namespace) -> None:
+    """Merge each month's delivery, once, into a stored table."""
+    MERGES[options.table](output.spark, options.input, output.folder)
+
+
 def _profile(output: RunOutput, options: argparse.Namespace) -> None:
     """Write the statistics report of one source."""
     profiling.profile_report(output.spark, options.input, output.folder, output.run_date, SOURCES[options.source])
@@ -92,10 +158,11 @@ def _profile(output: RunOutput, options: argparse.Namespace) -> None:
 def _report(output: RunOutput, options: argparse.Namespace) -> None:
     """Write one report, check or model result as a table."""
     job = REPORTS[options.name]
-    offered = {"output_dir": output.folder, "run_date": output.run_date}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    place = {"output_dir": output.folder, "run_date": output.run_date}
+    arguments = {name: value for name, value in place.items() if name in inspect.signature(job).parameters}
+    result = job(output.spark, options.input, **arguments, **_arguments(job, options.set))
     write = output.export if options.csv else output.write
-    write(f"reports/{options.name}", job(output.spark, options.input, **taken))
+    write(f"reports/{options.name}", result)
 
 
 def _follow(output: RunOutput, options: argparse.Namespace) -> None:
@@ -107,6 +174,11 @@ def _month(text: str) -> dt.date:
     return dt.date.fromisoformat(f"{text}-01")
 
 
+def _report_help(job: Job) -> str:
+    settings = "".join(f" [{name}={default}]" for name, default in _parameters(job).items())
+    return f"{job.__name__:30} {job.__doc__.splitlines()[0]}{settings}"
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyboard", description="Daily scorecards for customer-service agents.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -115,6 +187,12 @@ def build_parser() -> argparse.ArgumentParser:
         "--input": {"required": True, "help": "folder of the exports"},
         "--run-date": {"type": dt.date.fromisoformat, "help": "names the snapshots; today by default"},
         "--single-file": {"action": "store_true", "help": "publish one CSV file; for small extracts"},
+        "--report-month": {
+            "type": _month,
+            "required": True,
+            "metavar": "YYYY-MM",
+            "help": "the month that the call reports cover",
+        },
         "--day-first": {
             "action": "append",
             "default": [],
@@ -123,6 +201,7 @@ def build_parser() -> argparse.ArgumentParser:
             "help": "read this source's typed dates as day/month/year",
         },
     }
+    reading = ("--input", "--run-date", "--day-first")
 
     def command(name: str, handler: Callable, *flags: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(
@@ -137,38 +216,36 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(flag, **shared[flag])
         return sub
 
-    command("run", _run, *shared).add_argument("--resume", action="store_true", help="redo only unfinished tasks")
-    command("run-workbooks", _run_workbooks, *shared).add_argument(
-        "--report-month", type=_month, required=True, metavar="YYYY-MM", help="the month that the call reports cover"
-    )
+    run = command("run", _run, *reading, "--single-file")
+    run.add_argument("--resume", action="store_true", help="redo only unfinished tasks")
+    command("run-workbooks", _run_workbooks, *reading, "--report-month", "--single-file")
+    command("load-workbooks", _load_workbooks, *reading, "--report-month")
     command("check", _check, "--input", "--run-date")
-    command("stage", _stage, "--input", "--run-date", "--day-first").add_argument(
-        "tables", nargs="+", choices=[ROSTER_TABLE, *FACTS]
-    )
+    command("stage", _stage, *reading).add_argument("tables", nargs="+", choices=[ROSTER_TABLE, *FACTS])
     command("consolidate", _consolidate, "--run-date", "--single-file").add_argument("facts", nargs="+")
     command("refresh", _refresh, "--input", "--day-first")
+    command("merge", _merge, "--input").add_argument("table", choices=MERGES)
     command("profile", _profile, "--input", "--run-date").add_argument("source", choices=flat_sources)
 
     report = command("report", _report, "--input", "--run-date")
     report.add_argument("name", choices=REPORTS, metavar="NAME")
+    report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a parameter")
     report.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
-    report.epilog = "\n".join(f"{name:30} {job.__doc__.splitlines()[0]}" for name, job in REPORTS.items())
+    report.epilog = "\n".join(map(_report_help, REPORTS.values()))
 
     follow = command("follow", _follow, "--input")
     follow.add_argument("job", choices=streaming.JOBS)
-    follow.add_argument(
-        "--every", help='keep running at this interval, such as "5 minutes"; by default, catch up and stop'
-    )
+    follow.add_argument("--every", help='an interval such as "5 minutes"; by default, catch up and stop')
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns 0 on success, 1 if a check found faults, and 2 if an input is missing or lacks a column."""
+    """Returns 0 on success, 1 if a delivery of workbooks is faulty, and 2 if an input is missing or wrong."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyboard").setLevel(logging.INFO)
     try:
         return options.handler(RunOutput(build_session(), options.output, options.run_date), options) or 0
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, MissingColumnsError, argparse.ArgumentError) as error:
         log.error("%s", error)
-        return 2
+        return BAD_INPUT

@@ -17,8 +17,13 @@ def join(folder: str, *parts: str) -> str:
     return "/".join([str(folder).rstrip("/"), *parts])
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+def _java_class(spark: SparkSession, name: str) -> Any:
+    """Looked up by its whole name, since every step of a dotted lookup is a round trip of its own."""
+    return getattr(spark._jvm, name)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -78,8 +83,8 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
 def input_files(df: DataFrame) -> DataFrame:
     """The ``uri`` of every file listed for ``df``. Unlike ``df.inputFiles()``, no name is copied into Python."""
     spark = df.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    uris = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(df._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, _java_class(spark, "org.apache.spark.sql.Encoders").STRING())
     return DataFrame(listing.toDF(), spark).toDF("uri")
 
 

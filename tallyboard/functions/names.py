@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """The name as an SQL identifier; ``Owner.LastName`` is then not taken for a struct field."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(column: ColumnOrName) -> Column:
-    """The column of exactly this name; ``Owner.LastName`` is not taken for a struct field."""
-    if isinstance(column, str):
-        return F.col("`" + column.replace("`", "``") + "`")
-    return column
+    """The column itself, or the column of exactly this name."""
+    return F.col(quoted(column)) if isinstance(column, str) else column

@@ -41,7 +41,8 @@ def try_repair_text(column: ColumnOrName) -> Column:
     """Decode text that was UTF-8 misread as Latin-1; null if it cannot have arisen that way."""
     text = as_column(column)
     as_utf8 = F.try_validate_utf8(F.encode(text, "ISO-8859-1").cast("string"))
-    return F.when(~text.rlike(r"[^\x00-\xff]"), as_utf8)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, text).when(~text.rlike(r"[^\x00-\xff]"), as_utf8)
 
 
 def is_repairable(column: ColumnOrName) -> Column:
@@ -57,3 +58,13 @@ def repair_text(column: ColumnOrName, strict: bool = False) -> Column:
         complaint = F.concat(F.lit("Text is not UTF-8 misread as Latin-1: "), text)
         fallback = F.when(text.isNotNull(), F.raise_error(complaint))
     return F.coalesce(try_repair_text(text), fallback)
+
+
+def repairs_to(column: ColumnOrName, label: str) -> Column:
+    """Whether :func:`repair_text` would give ``label``. At most two texts do, so no row has to be decoded."""
+    try:
+        left_alone = label.encode("latin-1").decode() == label
+    except UnicodeError:
+        left_alone = True
+    garbled = label.encode().decode("latin-1")
+    return as_column(column).isin([garbled, label] if left_alone else [garbled])

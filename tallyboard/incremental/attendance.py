@@ -36,9 +36,10 @@ class CurrentAttendance:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = MergeTable(
-            spark, filesystem.join(
-                folder, "current"
-            ), f"agent string, work_date date, {_LINE}, versions bigint", week_of("work_date")
+            spark,
+            filesystem.join(folder, "current"),
+            f"agent string, work_date date, {_LINE}, versions bigint",
+            week_of("work_date"),
         )
         self.quarantine = MergeTable(
             spark, filesystem.join(folder, "quarantine"), f"date_saisie string, pseudos string, {_LINE}, reason string"

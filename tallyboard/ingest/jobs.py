@@ -19,23 +19,28 @@ from tallyboard.operators.rows import filter_present
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.run import ScorecardRun
 from tallyboard.plans.scorecard import SCORECARD_TABLE
+from tallyboard.profiling.completeness import profile_shape
+from tallyboard.session import concurrently
 from tallyboard.sinks.files import restore_uploads
 from tallyboard.sinks.outputs import RunOutput
-from tallyboard.sinks.snapshots import RunDate
+from tallyboard.sinks.snapshots import RunDate, snapshot_path, write_audited
 from tallyboard.sources import catalog
-from tallyboard.sources.catalog import DELIVERY, UPLOADS, Workbook
-from tallyboard.sources.tables import scan_source, source_path
+from tallyboard.sources.catalog import DELIVERY, UPLOADS, Source, Tables, Workbook
+from tallyboard.sources.tables import scan_source, scan_source_set, source_path
 from tallyboard.sources.uploads import scan_uploads
-from tallyboard.sources.workbooks import decode_workbooks, faulty_files, file_name
+from tallyboard.sources.workbooks import column_kinds, decode_workbooks, faulty_files, file_name
 
 log = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "quarantined_files"
 FAULTS_TABLE = "delivery_faults"
+LOADED_FOLDER = "loaded"
 
 # The month that the standard file names, such as "FDP JANV", stand for.
 REPORT_MONTH = dt.date(2023, 1, 1)
 
+_HEADED_WORKBOOKS = tuple(book for book in DELIVERY if book.headers)
+
 
 def _is_archive(spark: SparkSession, input_dir: str) -> bool:
     return filesystem.exists(spark, source_path(input_dir, UPLOADS))
@@ -68,6 +73,25 @@ def decode_or_quarantine(uploads: DataFrame, workbooks: Sequence[Workbook], outp
     return decoded
 
 
+def _complete_deliveries(
+    uploads: DataFrame,
+    output: RunOutput,
+    report_month: dt.date,
+    workbooks: Sequence[Workbook],
+    config: ScorecardConfig,
+) -> Tables:
+    """The scorecard's sources, pooled from the deliveries without a fault; the others are reported.
+
+    A faulty delivery is left out whole, since a part of it would give its agents plausible but wrong figures.
+    """
+    decoded = DecodedUploads(uploads, workbooks, output)
+    faults = _report(output, FAULTS_TABLE, delivery_faults(check_deliveries(uploads, decoded.files, workbooks)))
+    tables = {source.name: decoded.table(source, config) for source in catalog.FLAT_SOURCES}
+    tables[catalog.CALL_REPORT_ROWS.name] = decoded.call_reports(report_month)
+    is_rejected = delivery_name() == faults["delivery"]
+    return {name: rows.join(faults, is_rejected, "left_anti") for name, rows in tables.items()}
+
+
 def run_scorecard_from_workbooks(
     spark: SparkSession,
     input_dir: str,
@@ -78,22 +102,36 @@ def run_scorecard_from_workbooks(
     config: ScorecardConfig = DEFAULTS,
     single_file: bool = False,
 ) -> DataFrame:
-    """The whole job from spreadsheets: check the deliveries, then stage, merge and publish the complete ones.
+    """The whole job from spreadsheets: check the deliveries, then stage, merge and publish the complete ones."""
+    output = RunOutput(spark, output_dir, run_date)
+    sources = _complete_deliveries(_load_as_files(spark, input_dir), output, report_month, workbooks, config)
+    ScorecardRun(output, config).execute(sources, single_file=single_file)
+    return output.read(SCORECARD_TABLE)
 
-    A delivery with any faulty file is reported and left out whole, since a part of it would give its agents
-    plausible but wrong figures.
+
+def ingest_deliveries(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: RunDate | None = None,
+    report_month: dt.date = REPORT_MONTH,
+    workbooks: Sequence[Workbook] = DELIVERY,
+    config: ScorecardConfig = DEFAULTS,
+) -> DataFrame:
+    """Load the complete deliveries into a folder of Parquet sources that every other job can read.
+
+    The folder is ``<output_dir>/loaded/run_date=<date>``. Returns the size of each table in it.
     """
     output = RunOutput(spark, output_dir, run_date)
-    uploads = _load_as_files(spark, input_dir)
-    decoded = DecodedUploads(uploads, workbooks, output)
-    faults = _report(output, FAULTS_TABLE, delivery_faults(check_deliveries(uploads, decoded.files, workbooks)))
+    folder = snapshot_path(output.table(LOADED_FOLDER), output.run_date)
+    tables = _complete_deliveries(load_uploads(spark, input_dir), output, report_month, workbooks, config)
 
-    tables = {source.name: decoded.table(source, config) for source in catalog.FLAT_SOURCES}
-    tables[catalog.CALL_REPORT_ROWS.name] = decoded.call_reports(report_month)
-    is_rejected = delivery_name() == faults["delivery"]
-    accepted = {name: rows.join(faults, is_rejected, "left_anti") for name, rows in tables.items()}
-    ScorecardRun(output, config).execute(accepted, single_file=single_file)
-    return output.read(SCORECARD_TABLE)
+    def store(source: Source) -> None:
+        path = source_path(folder, source)
+        write_audited(tables[source.name], path, lambda rows: rows.write.mode("overwrite").parquet(path))
+
+    concurrently(spark, store, catalog.SCORECARD_SOURCES)
+    return profile_shape(scan_source_set(spark, folder, catalog.SCORECARD_SOURCES))
 
 
 def run_delivery_check(
@@ -144,5 +182,11 @@ def ingest_call_report_cells(
 
 def report_header_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how the sites' headers differ in spelling and position, and which extra columns they add."""
-    headed = [book for book in DELIVERY if book.headers]
-    return header_drift(decode_workbooks(load_uploads(spark, input_dir), headed, keep_rows=False), headed)
+    records = decode_workbooks(load_uploads(spark, input_dir), _HEADED_WORKBOOKS, keep_rows=False)
+    return header_drift(records, _HEADED_WORKBOOKS)
+
+
+def profile_workbook_columns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The fill and type of every column of the raw workbooks, declared or not, judged on all their cells."""
+    records = decode_workbooks(load_uploads(spark, input_dir), _HEADED_WORKBOOKS, all_columns=True)
+    return column_kinds(records, file_name().alias("file_name"))

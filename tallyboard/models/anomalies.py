@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import or_zero, ratio
@@ -20,44 +20,40 @@ PRIOR_DAYS = 10
 # Repeated rows of these metrics are averaged; those of all others add up.
 MEAN_METRICS = ("duree_moy_traitement", "duree_moy_com")
 
-# For normally distributed values, these turn a spread into a standard deviation.
+# The interquartile range of normally distributed values, in standard deviations.
 _IQR_PER_SIGMA = 1.349
-_SIGMA_PER_MEAN_DEVIATION = 1.2533
 
 
-def _reading(value: Column, quartiles: Column) -> Column:
-    return F.struct(
-        value.alias("value"),
-        quartiles[1].alias("usual_value"),
-        F.abs(value - quartiles[1]).alias("deviation"),
-        ((quartiles[2] - quartiles[0]) / _IQR_PER_SIGMA).alias("own_sigma"),
+def _histories(days: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Per login, arrays in the order of ``metrics``. A login has one row a day, so its quartiles need little memory."""
+    shares = F.lit([0.25, 0.5, 0.75])
+    return days.groupBy("login").agg(
+        F.array(*(F.percentile(name, shares) for name in metrics)).alias("quartiles"),
+        F.array(*map(F.stddev_pop, metrics)).alias("spread"),
+        F.array(*map(F.count, metrics)).alias("days"),
     )
 
 
-def _compared_days(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Each agent-day with two arrays in the order of ``metrics``: its ``readings``, and the agent's recorded ``days``.
-
-    Rows are reduced to one per day first, so an agent's window is bounded by the calendar.
-    """
-    daily = rows.groupBy(*AGENT_DAY).agg(
-        *((F.avg(name) if name in MEAN_METRICS else F.sum(name)).alias(name) for name in metrics)
+def _norms(histories: DataFrame) -> DataFrame:
+    """Per login, each metric's ``usual`` value and the ``sigma`` by which it may be expected to vary."""
+    # One figure per metric: the agents' own spreads, each weighing as much as its days.
+    pooled = (
+        histories.select("days", F.posexplode("spread").alias("place", "spread"))
+        .withColumn("days", F.get("days", "place"))
+        .groupBy("place")
+        .agg(or_zero(ratio(F.sum(F.col("spread") * F.col("days")), F.sum("days"))))
     )
-    own_days, shares = Window.partitionBy("login"), F.lit([0.25, 0.5, 0.75])
-    values = F.array(*metrics).cast("array<double>")
-    quartiles = F.array(*(F.percentile(name, shares).over(own_days) for name in metrics))
-    return daily.select(
-        *AGENT_DAY,
-        values.alias("values"),
-        quartiles.alias("quartiles"),
-        F.array(*(F.count(name).over(own_days) for name in metrics)).alias("days"),
-    ).select(*AGENT_DAY, "days", F.zip_with("values", "quartiles", _reading).alias("readings"))
+    pooled_sigmas = F.lit([sigma for _, sigma in sorted(pooled.collect())]).cast("array<double>")
 
+    def blended_sigma(quartiles: Column, place: Column) -> Column:
+        own_sigma, days = (quartiles[2] - quartiles[0]) / _IQR_PER_SIGMA, F.get("days", place)
+        return F.sqrt((days * own_sigma**2 + PRIOR_DAYS * F.get(pooled_sigmas, place) ** 2) / (days + PRIOR_DAYS))
 
-def _pooled_sigmas(compared: DataFrame) -> list[float]:
-    """How far all agents stray from their own medians: one figure per metric."""
-    deviations = compared.select(F.posexplode("readings.deviation").alias("place", "deviation"))
-    means = deviations.groupBy("place").agg(or_zero(F.avg("deviation")))
-    return [mean * _SIGMA_PER_MEAN_DEVIATION for _, mean in sorted(means.collect())]
+    return histories.select(
+        "login",
+        F.transform("quartiles", lambda quartiles: quartiles[1]).alias("usual"),
+        F.transform("quartiles", blended_sigma).alias("sigma"),
+    )
 
 
 def anomaly_scores(facts: Tables, teams: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
@@ -68,26 +64,28 @@ def anomaly_scores(facts: Tables, teams: DataFrame, review_score: float = REVIEW
     """
     rows = filter_present(stack(facts.values()), *AGENT_DAY)
     metrics = [name for name in rows.columns if name not in AGENT_DAY]
-    compared = materialize(_compared_days(rows, metrics))
-    pooled_sigmas = F.lit(_pooled_sigmas(compared)).cast("array<double>")
-
-    def scored(reading: Column, place: Column) -> Column:
-        days = F.get("days", place)
-        blended = days * reading["own_sigma"] ** 2 + PRIOR_DAYS * F.get(pooled_sigmas, place) ** 2
-        score = or_zero(ratio(reading["deviation"], F.sqrt(blended / (days + PRIOR_DAYS))))
-        finding = F.struct(
-            score.alias("anomaly_score"),
-            F.get(F.lit(metrics), place).alias("metric"),
-            reading["value"].alias("value"),
-            reading["usual_value"].alias("usual_value"),
-        )
-        return F.when(reading["value"].isNotNull(), finding)
+    figures = ((F.avg(name) if name in MEAN_METRICS else F.sum(name)).alias(name) for name in metrics)
+    days = materialize(rows.groupBy(*AGENT_DAY).agg(*figures))
+    norms = _norms(materialize(_histories(days, metrics))).join(teams, "login", "left")
+
+    def score(value: Column, place: Column) -> Column:
+        deviation = F.abs(value - F.get("usual", place))
+        return F.when(deviation == 0, 0.0).otherwise(F.try_divide(deviation, F.get("sigma", place)))
 
     return (
-        compared.where(F.array_max("readings.value").isNotNull())
-        .select(*AGENT_DAY, F.array_compact(F.transform("readings", scored)).alias("findings"))
-        .select(*AGENT_DAY, F.array_max("findings").alias("worst"), F.size("findings").alias("metrics_compared"))
-        .join(teams, "login", "left")
-        .select(*AGENT_DAY, "equipe", "worst.*", "metrics_compared")
+        days.select(*AGENT_DAY, F.array(*metrics).cast("array<double>").alias("values"))
+        .where(F.array_max("values").isNotNull())
+        .join(norms, "login")
+        .withColumn("scores", F.transform("values", score))
+        .withColumn("worst", (F.array_position("scores", F.array_max("scores")) - 1).cast("int"))
+        .select(
+            *AGENT_DAY,
+            "equipe",
+            F.get("scores", "worst").alias("anomaly_score"),
+            F.get(F.lit(metrics), "worst").alias("metric"),
+            F.get("values", "worst").alias("value"),
+            F.get("usual", "worst").alias("usual_value"),
+            F.size(F.array_compact("scores")).alias("metrics_compared"),
+        )
         .withColumn("needs_review", F.col("anomaly_score") >= review_score)
     )

@@ -139,9 +139,8 @@ def train_resolution_model(examples: DataFrame, model_path: str) -> None:
 
     One neutral example of each outcome is added, which keeps the fit defined when history is short or one-sided.
     """
-    neutral = literal_table(
-        examples.sparkSession, [(0,), (1,)], "solved int"
-    ).withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
+    outcomes = literal_table(examples.sparkSession, [(0,), (1,)], "solved int")
+    neutral = outcomes.withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(labelCol="solved", regParam=REGULARIZATION, tol=1e-4),

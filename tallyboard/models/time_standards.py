@@ -43,9 +43,8 @@ def time_standards(agent_days: DataFrame, terms: Sequence[str] = WORK_KINDS) ->
     weights = {term: F.lit(value).cast("double") for term, value in zip(terms, solution or [None] * len(terms))}
     residual = F.col("hours") - row_total(F.col(term) * weight for term, weight in weights.items())
     fit = worked.agg(
-        F.count("*").alias("rows_used"), F.when(
-            F.lit(solution is not None), F.sqrt(F.avg(residual * residual))
-        ).alias("rmse")
+        F.count("*").alias("rows_used"),
+        F.when(F.lit(solution is not None), F.sqrt(F.avg(residual * residual))).alias("rmse"),
     )
     rows = (F.struct(F.lit(term).alias("term"), weight.alias("coefficient")) for term, weight in weights.items())
     return fit.select(F.inline(F.array(*rows)), "rows_used", "rmse")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from tallyboard.functions.dates import MONTH_FIRST, day_of, normalize_date
-from tallyboard.functions.names import as_column
+from tallyboard.functions.names import as_column, quoted
 from tallyboard.functions.numbers import nan_as_null
 from tallyboard.functions.text import NO_BREAK_SPACE, normalize_key, repair_text
 
@@ -49,7 +49,7 @@ def clean_headers(df: DataFrame) -> DataFrame:
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the listed columns, in that order; a missing one is an error."""
     require_columns(df, columns)
-    return df.select(*map(as_column, columns))
+    return df if list(columns) == df.columns else df.selectExpr(*map(quoted, columns))
 
 
 def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

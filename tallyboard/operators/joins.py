@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.names import as_column
+from tallyboard.functions.names import quoted
 from tallyboard.operators.columns import drop_columns, require_distinct
 from tallyboard.operators.rows import stack
 from tallyboard.operators.skew import salted_join
@@ -25,11 +25,11 @@ def _values(df: DataFrame, keys: Sequence[str]) -> list[str]:
 
 def _packed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold the keys into one struct, inside which null equals null for grouping and joining alike."""
-    return df.select(F.struct(*map(as_column, keys)).alias(_KEY), *map(as_column, _values(df, keys)))
+    return df.withColumn(_KEY, F.struct(*map(quoted, keys))).drop(*keys)
 
 
 def _unpacked(df: DataFrame, values: Sequence[str]) -> DataFrame:
-    return df.select(f"{_KEY}.*", *map(as_column, values))
+    return df.selectExpr(f"{_KEY}.*", *map(quoted, values))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,7 +55,7 @@ def join_outer_many(
 
     tables = [(_packed(df, keys), is_unique) for df, is_unique in zip(dfs, unique, strict=True)]
     stacked = stack(table if is_unique else table.select(_KEY) for table, is_unique in tables)
-    only_values = [F.first(as_column(name), ignorenulls=True).alias(name) for name in _values(stacked, [_KEY])]
+    only_values = [F.max(quoted(name)).alias(name) for name in _values(stacked, [_KEY])]
     joined = stacked.groupBy(_KEY).agg(*only_values) if only_values else stacked.distinct()
     repeating = [table for table, is_unique in tables if not is_unique]
     return _unpacked(join_left_many(joined, repeating, [_KEY]), metrics)
@@ -78,6 +78,10 @@ def resolve_identity(fact: DataFrame, roster: DataFrame) -> DataFrame:
     return drop_columns(salted_join(fact, roster.select("agent", "login"), ["agent"]), ["agent"])
 
 
-def enrich_with_roster(fact: DataFrame, roster: DataFrame) -> DataFrame:
-    """Replace ``login`` by the name and team of each roster row that has it; unknown logins are dropped."""
-    return drop_columns(fact.join(roster.select("login", "agent", "equipe"), "login"), ["login"])
+def enrich_with_roster(fact: DataFrame, roster: DataFrame, logins: DataFrame | None = None) -> DataFrame:
+    """Replace ``login`` by the name and team of each roster row that has it; unknown logins are dropped.
+
+    Hot logins are looked for in ``logins``, if given, which saves computing a costly ``fact`` twice.
+    """
+    named = salted_join(fact, roster.select("login", "agent", "equipe"), ["login"], left_keys=logins)
+    return drop_columns(named, ["login"])

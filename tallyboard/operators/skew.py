@@ -1,4 +1,4 @@
-"""Joins that stay parallel when a few keys hold much of the data.
+"""Staying parallel when a few keys hold much of the data.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and never the
 optional side of an outer join. :func:`salted_join` covers the other cases.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.filesystem import input_bytes
-from tallyboard.functions.names import as_column
+from tallyboard.functions.names import as_column, quoted
 from tallyboard.functions.numbers import all_of
 
 # Rows of one key that a single task may be handed before the key is split.
@@ -23,6 +23,8 @@ DEFAULT_HOT_KEY_ROWS = 500_000
 # Bounds the list of split keys. A key left off it holds under a thousandth of the rows and joins normally.
 MAX_HOT_KEYS = 1000
 
+# Parts land on tasks by hash, so it takes a few per task to spread a key evenly; more would gain nothing.
+_PARTS_PER_TASK = 4
 _PROBES_PER_HOT_KEY = 100
 _SMALL_INPUT_BYTES_PER_ROW = 16
 _PARTS, _SALT, _MATCHED = "_parts", "_salt", "_matched"
@@ -45,19 +47,33 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .agg(F.ceil(F.count("*") / (fraction * rows_per_part)).alias(_PARTS))
         .where(F.col(_PARTS) > 1)
     )
-    found = estimates.orderBy(F.desc(_PARTS)).limit(MAX_HOT_KEYS).collect()
-    return spark.createDataFrame(found, estimates.schema) if found else None
+    most_parts = _PARTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hottest = estimates.orderBy(F.desc(_PARTS)).limit(MAX_HOT_KEYS)
+    found = hottest.withColumn(_PARTS, F.least(_PARTS, F.lit(most_parts))).toArrow()
+    return spark.createDataFrame(found, estimates.schema) if found.num_rows else None
+
+
+def _with_parts(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add the number of parts of each row's key, which is null unless the key is hot."""
+    aliases = [f"_hot_{index}" for index in range(len(keys))]
+    same_key = all_of(as_column(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases))
+    return df.join(F.broadcast(hot.toDF(*aliases, _PARTS)), same_key, "left").drop(*aliases)
+
+
+def split_hot(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that one task can take whole, and those of the hot keys, or None if there are none."""
+    hot = hot_keys(df, keys)
+    if hot is None:
+        return df, None
+    marked, is_hot = _with_parts(df, keys, hot), F.col(_PARTS).isNotNull()
+    return marked.where(~is_hot).drop(_PARTS), marked.where(is_hot).drop(_PARTS)
 
 
 def _scatter(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Send each row of a hot key to one of its parts, the same one again if the task is retried."""
-    lookup = hot.toDF(*(f"_hot_{index}" for index in range(len(keys))), _PARTS)
-    same_key = all_of(as_column(key).eqNullSafe(F.col(f"_hot_{index}")) for index, key in enumerate(keys))
-    columns = [as_column(name) for name in df.columns]
-    fingerprinted = df.withColumn(_SALT, F.xxhash64(F.spark_partition_id(), *columns))
-    return fingerprinted.join(F.broadcast(lookup), same_key, "left").select(
-        *columns, F.pmod(F.col(_SALT), F.coalesce(_PARTS, F.lit(1))).alias(_SALT)
-    )
+    fingerprinted = df.withColumn(_SALT, F.xxhash64(F.spark_partition_id(), *map(quoted, df.columns)))
+    part = F.pmod(F.col(_SALT), F.coalesce(_PARTS, F.lit(1)))
+    return _with_parts(fingerprinted, keys, hot).withColumn(_SALT, part).drop(_PARTS)
 
 
 def _replicate(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
@@ -67,15 +83,23 @@ def _replicate(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", heavy: str = "left"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    heavy: str = "left",
+    left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that spreads the hot keys of the ``heavy`` side over several tasks.
 
-    The rows are exactly those of the plain join, which is what runs when there is no hot key.
+    The rows are exactly those of the plain join, which is what runs when there is no hot key. Finding hot keys
+    computes the heavy side's key columns once more. If ``left`` is costly, give ``left_keys``, a cheaper table
+    whose keys are about as frequent.
     """
     if how not in ("inner", "left") or heavy not in ("left", "right"):
         raise ValueError(f"Unsupported join: how={how!r}, heavy={heavy!r}")
-    hot = hot_keys(left if heavy == "left" else right, keys)
+    left_keys = left if left_keys is None else left_keys
+    hot = hot_keys(left_keys if heavy == "left" else right, keys)
     if hot is None:
         return left.join(right, list(keys), how)
     if heavy == "left":

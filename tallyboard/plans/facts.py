@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import any_nonzero
-from tallyboard.functions.text import normalize_key, repair_text, trim_label
+from tallyboard.functions.text import normalize_key, repairs_to, trim_label
 from tallyboard.operators.aggregate import (
     AGENT_DAY,
     count_sum_by_channel,
@@ -78,18 +78,15 @@ def mail_volume(tables: Mapping[str, DataFrame], config: ScorecardConfig = DEFAU
     return fill_zero(counted, [count.metric for count in config.mail_counts])
 
 
-def _channel(label: Column, phone: str, mail: str) -> Column:
-    return F.try_element_at(F.create_map(*map(F.lit, (phone, PHONE, mail, MAIL))), label)
-
-
 def survey_channel(config: ScorecardConfig = DEFAULTS) -> Column:
     """A customer survey's channel, from its repaired but unstripped origin; null for other origins."""
-    return _channel(repair_text("origin"), config.phone_origin, config.mail_origin)
+    return F.when(repairs_to("origin", config.phone_origin), PHONE).when(repairs_to("origin", config.mail_origin), MAIL)
 
 
 def evaluation_channel(config: ScorecardConfig = DEFAULTS) -> Column:
     """An evaluation's channel, from its stripped type; null for other types."""
-    return _channel(trim_label("type_appel"), config.call_evaluation, config.mail_evaluation)
+    kind = trim_label("type_appel")
+    return F.when(kind == config.call_evaluation, PHONE).when(kind == config.mail_evaluation, MAIL)
 
 
 def _in_a_channel(rows: DataFrame, date: str, agent: str, channel: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallyboard.operators.aggregate import AGENT_DAY
 from tallyboard.operators.columns import keys_first
 from tallyboard.operators.joins import enrich_with_roster, join_outer_many
-from tallyboard.operators.rows import filter_present
+from tallyboard.operators.rows import filter_present, stack
 from tallyboard.plans import calls, facts
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.scratch import materialize
@@ -81,7 +81,8 @@ def consolidate_scorecard(named_facts: Tables, roster: DataFrame) -> DataFrame:
     """
     unique = [name in FACTS and FACTS[name].unique_keys for name in named_facts]
     joined = join_outer_many([filter_present(fact, "login") for fact in named_facts.values()], AGENT_DAY, unique)
-    return keys_first(enrich_with_roster(joined, roster), ["work_date", "agent"])
+    logins = stack(fact.select("login") for fact in named_facts.values())
+    return keys_first(enrich_with_roster(joined, roster, logins), ["work_date", "agent"])
 
 
 def with_roster(sources: Tables) -> Tables:

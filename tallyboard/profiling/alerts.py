@@ -67,7 +67,7 @@ def _text_figures(counts: DataFrame) -> DataFrame:
         mean_length=F.length(text),
         typed_dates=normalize_date(text, MONTH_FIRST + DAY_FIRST).isNotNull(),
         padded=stripped != text,
-        garbled=(F.octet_length(text) > F.length(text)) & (try_repair_text(text) != text),
+        garbled=try_repair_text(text) != text,
         **{name: stripped.rlike(shape) for name, shape in _TEXT_SHAPES.items()},
     )
 

@@ -31,9 +31,8 @@ def _per_table(tables: Tables, summarize: Callable[[DataFrame], DataFrame]) -> D
 def profile_shape(tables: Tables) -> DataFrame:
     """Rows and content columns of each table."""
     return _per_table(
-        tables, lambda df: df.agg(
-            F.count("*").alias("row_count"), F.lit(len(content(df).columns)).alias("column_count")
-        )
+        tables,
+        lambda df: df.agg(F.count("*").alias("row_count"), F.lit(len(content(df).columns)).alias("column_count")),
     )
 
 

@@ -148,9 +148,9 @@ CORRELATIONS = union_all(
 )
 
 _ATTENDANCE_VARIETY = _per_column(
-    (ATTENDANCE,), (
-        TEXT, NUMBER
-    ), f"SELECT count(*) AS distinct_count, coalesce(max(n), 0) AS top_count FROM ({_VALUE_COUNTS})"
+    (ATTENDANCE,),
+    (TEXT, NUMBER),
+    f"SELECT count(*) AS distinct_count, coalesce(max(n), 0) AS top_count FROM ({_VALUE_COUNTS})",
 )
 _ATTENDANCE_SIGNS = _per_column(
     (

@@ -28,6 +28,19 @@ def _dated_rows(tables: Tables) -> DataFrame:
     )
 
 
+def source_inventory(tables: Tables) -> DataFrame:
+    """Each source's rows and the span of their arrivals."""
+    return stack(
+        df.agg(
+            F.lit(name).alias("source_table"),
+            F.count("*").alias("row_count"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        for name, df in tables.items()
+    )
+
+
 def source_day_coverage(tables: Tables) -> DataFrame:
     """Each source's rows per calendar day, flagged as ``thin`` below half the median of that weekday."""
     daily = _dated_rows(tables).groupBy("source_table", "work_date").agg(F.count("*").alias("row_count"))

@@ -43,9 +43,10 @@ def row_outcomes(tables: Tables, roster: DataFrame, config: ScorecardConfig = DE
             .when(~_in_scored_channel(name, config).eqNullSafe(True), "other_channel")
         )
         return df.select(
-            F.lit(name).alias(
-                "source_table"
-            ), *FILE_ORDER, normalize_key(source.agent).alias("login"), flaw.alias("flaw")
+            F.lit(name).alias("source_table"),
+            *FILE_ORDER,
+            normalize_key(source.agent).alias("login"),
+            flaw.alias("flaw"),
         )
 
     listed = roster.select("login", F.lit(USED).alias("listed")).distinct()

@@ -22,9 +22,8 @@ def _path_under(spark: SparkSession, folder: str, uri: Column) -> Column:
     """A file's path relative to ``folder``, or its bare name if ``folder`` is that very file."""
     root = unquote(urlsplit(filesystem.qualified_uri(spark, folder)).path).rstrip("/") + "/"
     path = percent_decoded(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""))
-    return F.when(
-        path.startswith(root), F.substr(path, F.lit(len(root) + 1))
-    ).otherwise(F.substring_index(path, "/", -1))
+    below_root = F.substr(path, F.lit(len(root) + 1))
+    return F.when(path.startswith(root), below_root).otherwise(F.substring_index(path, "/", -1))
 
 
 def _load(reader, folder: str, pattern: str) -> DataFrame:

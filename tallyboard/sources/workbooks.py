@@ -17,9 +17,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyboard.functions.cells import cell_as, read_cell
 from tallyboard.functions.dates import MONTH_FIRST
+from tallyboard.functions.text import header_label
 from tallyboard.operators.sizing import balance_files
 from tallyboard.sources import xlsx
-from tallyboard.sources.catalog import LINEAGE_COLUMNS, Field, Workbook
+from tallyboard.sources.catalog import LINEAGE_COLUMNS, NUMBER, TEXT, TIME, Field, Workbook
 from tallyboard.sources.uploads import scan_uploads
 
 # Executors then need no copy of this package.
@@ -57,17 +58,18 @@ def per_workbook(values: Mapping[str, object]) -> Column:
     return F.try_element_at(by_name, file_name())
 
 
-def decode_workbooks(uploads: DataFrame, workbooks: Sequence[Workbook], keep_rows: bool = True) -> DataFrame:
-    """Open the uploads that bear one of these workbooks' names, keeping only the declared columns.
+def decode_workbooks(
+    uploads: DataFrame, workbooks: Sequence[Workbook], keep_rows: bool = True, all_columns: bool = False
+) -> DataFrame:
+    """Open the uploads that bear one of these workbooks' names, keeping the declared columns or ``all_columns``.
 
     Gives :data:`tallyboard.sources.xlsx.RECORD` rows whose cells have been read. A faulty file gives its fault
     and no sheet rows.
     """
     header_rows = {book.file_name: book.banner_rows + 1 if book.headers else None for book in workbooks}
-    headers = {book.file_name: book.headers for book in workbooks}
-    return _decode(
-        uploads.where(file_name().isin(*headers)), per_workbook(header_rows), per_workbook(headers), keep_rows
-    )
+    headers = {book.file_name: [] if all_columns else book.headers for book in workbooks}
+    named = uploads.where(file_name().isin(*headers))
+    return _decode(named, per_workbook(header_rows), per_workbook(headers), keep_rows)
 
 
 def _fault() -> Column:
@@ -106,6 +108,52 @@ def grid_rows(records: DataFrame) -> DataFrame:
     return records.where(F.col("src_row").isNotNull()).select(*LINEAGE_COLUMNS, F.col("cells.text").alias("cells"))
 
 
+def column_kinds(records: DataFrame, *per: Column) -> DataFrame:
+    """Per ``header`` of files decoded with all their columns: what its cells hold and the ``data_type`` that fits.
+
+    Of a file's equal headers the leftmost counts, as it does when the column is read.
+    """
+    cell, is_header = F.col("cell"), F.col("src_row").isNull()
+    filled, kind = ~is_header & cell["filled"], cell["kind"]
+    counts = {
+        "value_count": filled,
+        "numbers": filled & kind.isin(xlsx.NUMBER, xlsx.DURATION),
+        "times": filled & kind.isin(xlsx.DATE_1900, xlsx.DATE_1904),
+    }
+    data_type = (
+        F.when(F.col("value_count") == 0, "string")
+        .when(F.col("numbers") == F.col("value_count"), "double")
+        .when(F.col("times") == F.col("value_count"), "timestamp_ntz")
+        .otherwise("string")
+    )
+    return (
+        records.select("src_file", "src_row", F.posexplode("cells").alias("index", "cell"))
+        .groupBy("src_file", "index")
+        .agg(
+            F.max(F.when(is_header & (kind == xlsx.TEXT), header_label(cell["text"]))).alias("header"),
+            *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+        )
+        .where(F.col("header") != "")
+        .groupBy("src_file", "header")
+        .agg(F.min("index").alias("index"), *(F.min_by(name, "index").alias(name) for name in counts))
+        .groupBy(*per, "header")
+        .agg(
+            (F.min("index") + 1).alias("min_column"),
+            F.count("*").alias("files"),
+            *(F.sum(name).alias(name) for name in counts),
+        )
+        .withColumn("data_type", data_type)
+    )
+
+
+def _inferred_schema(records: DataFrame) -> T.StructType:
+    """The headers that the files share, of which there can be no more than a sheet has columns."""
+    commonest = column_kinds(records).orderBy(F.desc("files"), "min_column", "header").take(xlsx.MAX_COLUMNS)
+    types = {"string": TEXT, "double": NUMBER, "timestamp_ntz": TIME}
+    shared = (column for column in commonest if column.files == commonest[0].files)
+    return T.StructType([T.StructField(column.header, types[column.data_type]) for column in shared])
+
+
 def _scan(
     spark: SparkSession, path: str, pattern: str, strict: bool, header_row: int | None, headers: list[str]
 ) -> DataFrame:
@@ -119,7 +167,7 @@ def _scan(
 def scan_workbooks_offset(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | None,
     skip_rows: int,
     pattern: str = WORKBOOK_PATTERN,
     strict: bool = True,
@@ -127,17 +175,20 @@ def scan_workbooks_offset(
 ) -> DataFrame:
     """Read the first sheet of every workbook under ``path``, with the header below ``skip_rows`` banner rows.
 
-    The schema's names are the wanted headers, in any sheet order. If ``strict``, finding no file, an unreadable
-    file or an absent header fails the job by name; otherwise such files give no rows.
+    The schema's names are the wanted headers, in any sheet order. Without a schema, a first pass finds the headers
+    that all files share and their types. If ``strict``, finding no file, an unreadable file or an absent header
+    fails the job by name; otherwise such files give no rows.
     """
-    fields = [Field(field.name, field.dataType) for field in schema]
-    return typed_rows(_scan(spark, path, pattern, strict, skip_rows + 1, schema.names), fields, formats)
+    scan = partial(_scan, spark, path, pattern, strict, skip_rows + 1)
+    if schema is None:
+        schema = _inferred_schema(scan([]))
+    return typed_rows(scan(schema.names), [Field(field.name, field.dataType) for field in schema], formats)
 
 
 def scan_workbooks(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | None = None,
     pattern: str = WORKBOOK_PATTERN,
     strict: bool = True,
     formats: Sequence[str] = MONTH_FIRST,

@@ -151,20 +151,28 @@ def _from_the_left(cells: dict[int, Cell]) -> list[Cell | None]:
     return [cells.get(index) for index in range(max(cells, default=-1) + 1)]
 
 
+def _header_positions(header: dict[int, Cell]) -> dict[str, int]:
+    """Where each cleaned header is; of equal headers, the leftmost."""
+    positions = {}
+    for index, (kind, value) in sorted(header.items()):
+        if kind == TEXT:
+            positions.setdefault(value.replace("\N{NO-BREAK SPACE}", " ").strip(), index)
+    return positions
+
+
 def _file_records(content: bytes, header_row: int | None, headers: list[str], keep_rows: bool) -> list[tuple]:
-    """A file's records. Rows are held back until the sheet has been read to its end without a fault."""
+    """A file's records, with the cells under ``headers``, or all cells if none is named.
+
+    Rows are held back until the sheet has been read to its end without a fault.
+    """
     header, positions, rows = {}, {}, []
     try:
         for row_no, cells in _sheet_rows(content, active_sheet=header_row is None):
             if row_no == header_row:
-                header = cells
-                for index, (kind, value) in sorted(cells.items()):
-                    if kind == TEXT:
-                        positions.setdefault(value.replace("\N{NO-BREAK SPACE}", " ").strip(), index)
-            elif keep_rows and header_row is None:
-                rows.append((row_no, _from_the_left(cells), None, None))
-            elif keep_rows and row_no > header_row:
-                rows.append((row_no, [cells.get(positions.get(name)) for name in headers], None, None))
+                header, positions = cells, _header_positions(cells)
+            elif keep_rows and row_no > (header_row or 0):
+                wanted = [cells.get(positions.get(name)) for name in headers] or _from_the_left(cells)
+                rows.append((row_no, wanted, None, None))
     except _DAMAGE as error:
         return [(None, None, f"{type(error).__name__}: {error}" if content else EMPTY_FILE, None)]
     absent = [name for name in headers if name not in positions]

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyboard import scratch
 from tallyboard.operators.columns import rename_columns
-from tallyboard.operators.rows import stack
 from tallyboard.plans.facts import closed_cases
 from tallyboard.plans.jobs import WRITTEN_WORK_FACTS, stage_tables
 from tallyboard.plans.run import AUDIT_TABLE, ScorecardRun
+from tallyboard.quality import arrivals
 from tallyboard.sinks.csv import sink_csv
 from tallyboard.sinks.files import unpack_uploads
 from tallyboard.sinks.outputs import RunOutput
@@ -51,15 +51,7 @@ def call_report_sheets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def source_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     """Proof that every source of the scorecard can be read, with its rows and the span of its arrivals."""
-    return stack(
-        df.agg(
-            F.lit(name).alias("source_table"),
-            F.count("*").alias("row_count"),
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        for name, df in scan_source_set(spark, input_dir, catalog.SCORECARD_SOURCES).items()
-    )
+    return arrivals.source_inventory(scan_source_set(spark, input_dir, catalog.SCORECARD_SOURCES))
 
 
 def snapshot_source(

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current while exports arrive.
 
-Exports come days late and out of order, so no job lets a watermark drop a row. Most keep their state in the
-Parquet table that they maintain, of which a batch reads only the weeks it touches.
+Exports come weeks late and out of order. A watermark would drop such rows, and Spark's state store without one
+would grow for ever. So each job keeps its state in the Parquet tables that it maintains, stored by date, and a batch
+reads back only the dates that it touches.
 """

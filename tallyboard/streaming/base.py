@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyboard import filesystem
 from tallyboard.session import concurrently
@@ -18,10 +18,12 @@ from tallyboard.sources.tables import source_path
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables live in ``folder``, so a restart resumes where it stopped.
 
-    It reads the Parquet files that appear in ``<inbox>/<source>.parquet/`` for each of its ``sources``.
+    It reads the Parquet files that appear in ``<inbox>/<source>.parquet/`` for each of its ``sources``, and
+    merges each batch into ``table``. Tables record batch ids, so a replayed batch is skipped.
     """
 
     sources: Sequence[Source]
+    table: MergeTable
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
@@ -31,19 +33,20 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, partition: Column | None = None) -> MergeTable:
         return MergeTable(self.spark, filesystem.join(self.folder, name), schema, partition)
 
-    def _streams(self) -> list[DataFrame]:
-        return [
-            self.spark.readStream.schema(source.schema).parquet(source_path(self.inbox, source))
-            for source in self.sources
-        ]
+    def _read(self, source: Source) -> DataFrame:
+        return self.spark.readStream.schema(source.schema).parquet(source_path(self.inbox, source))
 
-    @abstractmethod
-    def _writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The query, without checkpoint and trigger."""
+    def stream(self) -> DataFrame:
+        """The rows that :meth:`absorb` receives; by default, those of the only source."""
+        return self._read(*self.sources)
 
     @abstractmethod
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch."""
+
     def result(self) -> DataFrame:
         """The job's table as it stands."""
+        return self.table.read()
 
     def deliver(self, *tables: DataFrame) -> None:
         """Put rows of each source into the inbox."""
@@ -52,21 +55,11 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the query. It runs at the given interval, or else stops once it has caught up."""
-        writer = self._writer(*self._streams()).option("checkpointLocation", filesystem.join(self.folder, "checkpoint"))
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-class MergingJob(StreamJob):
-    """A job that merges each batch into ``table``. Tables record batch ids, so a replayed batch is skipped."""
-
-    table: MergeTable
-
-    @abstractmethod
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch."""
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.absorb)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.stream()
+            .writeStream.foreachBatch(self.absorb)
+            .option("checkpointLocation", filesystem.join(self.folder, "checkpoint"))
+            .trigger(**trigger)
+            .start()
+        )

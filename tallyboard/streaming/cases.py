@@ -6,25 +6,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyboard import filesystem
 from tallyboard.analytics.cases import CASE, case_closings
 from tallyboard.functions.dates import seconds_between, time_slot, week_of
 from tallyboard.functions.numbers import nan_as_null
 from tallyboard.functions.text import normalize_key, trim_label
 from tallyboard.ingest.deliveries import source_rows
 from tallyboard.operators.aggregate import AGENT_DAY
-from tallyboard.operators.rows import filter_present
+from tallyboard.operators.ordering import FILE_ORDER
+from tallyboard.operators.rows import filter_present, stack
+from tallyboard.operators.skew import salted_join
 from tallyboard.plans.config import CASE_STATUSES
 from tallyboard.plans.facts import closed_cases
 from tallyboard.scratch import materialize
-from tallyboard.session import DISK_STATE_SETTINGS, default_settings, together
+from tallyboard.session import together
 from tallyboard.sinks.files import unpack_uploads
 from tallyboard.sources.catalog import CASE_CLOSURES, CLOSED_CASE_FILE, CSAT_SURVEYS, UPLOADS
 from tallyboard.sources.uploads import scan_empty_uploads, stream_uploads
 from tallyboard.sources.workbooks import decode_workbooks, empty_file_faults, faulty_files
-from tallyboard.streaming.base import MergingJob, StreamJob
+from tallyboard.streaming.base import StreamJob
 
 ANSWER_WINDOW = dt.timedelta(hours=72)
 
@@ -37,7 +37,7 @@ def _current_status(closings: DataFrame) -> DataFrame:
     return merged.select(CASE, "last.*", "first_closed_at", "rows_seen")
 
 
-class CaseStatusStream(MergingJob):
+class CaseStatusStream(StreamJob):
     """Each case's latest status and owner. An older closing that arrives late never replaces a newer one."""
 
     sources = (CASE_CLOSURES,)
@@ -69,66 +69,106 @@ class CaseStatusStream(MergingJob):
         return self.table.read().drop("received_at", "src_file", "src_row")
 
 
-def pair_closings_with_answers(
-    closures: DataFrame, surveys: DataFrame, window: dt.timedelta = ANSWER_WINDOW
-) -> DataFrame:
-    """Each closing with each customer survey of its case that was answered within ``window`` after it.
-
-    The join key includes a slot of time, so rows of a much-used case number meet only their neighbours in time.
-    """
-    closed_at, deadline = F.col("date_fermeture"), F.col("date_fermeture") + F.lit(window)
+def case_events(closures: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Closings and answered customer surveys as one table, told apart by ``is_closing`` and timed by ``moment``."""
     closings = case_closings(closures).select(
-        F.col("src_file").alias("closure_file"),
-        F.col("src_row").alias("closure_row"),
+        *FILE_ORDER,
         CASE,
+        F.col("date_fermeture").alias("moment"),
+        F.lit(True).alias("is_closing"),
         normalize_key("proprietaire").alias("login"),
-        closed_at,
-        F.explode(F.sequence(time_slot(closed_at, window), time_slot(deadline, window))).alias("slot"),
     )
     answers = filter_present(surveys, CASE, "date_enquete").select(
-        F.col("src_file").alias("survey_file"),
-        F.col("src_row").alias("survey_row"),
+        *FILE_ORDER,
         CASE,
-        "date_enquete",
+        F.col("date_enquete").alias("moment"),
+        F.lit(False).alias("is_closing"),
         nan_as_null("q1_resolution").alias("q1_resolution"),
-        time_slot("date_enquete", window).alias("slot"),
     )
-    delay = F.floor(seconds_between(closed_at, "date_enquete")).cast("long").alias("delay_seconds")
+    return stack([closings, answers])
+
+
+def pairs_completed_by(batch_id: int, events: DataFrame, window: dt.timedelta) -> DataFrame:
+    """Each closing with each answer to its case within ``window`` after it, if this batch brought the second of them.
+
+    The join key includes a slot of time, so rows of a much-used case number meet only their neighbours in time.
+    """
+    answered_at = F.col("moment")
+    earliest_closing = answered_at - F.lit(window)
+    closings = events.where("is_closing").select(
+        CASE,
+        time_slot("moment", window).alias("slot"),
+        F.col("src_file").alias("closure_file"),
+        F.col("src_row").alias("closure_row"),
+        F.col("moment").alias("closed_at"),
+        F.col("batch_id").alias("closure_batch"),
+        "login",
+    )
+    slots = F.sequence(time_slot(earliest_closing, window), time_slot(answered_at, window))
+    answers = events.where("NOT is_closing").drop("login").withColumn("slot", F.explode(slots))
     return (
-        closings.join(answers, [CASE, "slot"])
-        .where(F.col("date_enquete").between(closed_at, deadline))
-        .select("closure_file", "closure_row", "survey_file", "survey_row", CASE, "login", delay, "q1_resolution")
+        salted_join(closings, answers, [CASE, "slot"])
+        .where(F.col("closed_at").between(earliest_closing, answered_at))
+        .where(F.greatest("closure_batch", "batch_id") == batch_id)
+        .select(
+            "closure_file",
+            "closure_row",
+            F.col("src_file").alias("survey_file"),
+            F.col("src_row").alias("survey_row"),
+            CASE,
+            "login",
+            F.floor(seconds_between("closed_at", answered_at)).alias("delay_seconds"),
+            "q1_resolution",
+        )
     )
 
 
 class ClosingAnswerStream(StreamJob):
-    """A stream-stream join of closings and customer surveys, each pair appended once by the file sink.
+    """Closings paired with the customer surveys that follow them, each pair appended once.
 
-    Either side may come first, however late, so the join state never expires. Unless the session has chosen a
-    state store, the query therefore uses RocksDB, which keeps that state on disk and not in executor memory.
+    Either side may come first, however late. Both are therefore kept by week, and a batch is joined only with the
+    weeks within reach of its own rows.
     """
 
     sources = (CASE_CLOSURES, CSAT_SURVEYS)
 
-    _SCHEMA = (
-        "closure_file string, closure_row bigint, survey_file string, survey_row bigint, "
-        "numero_requete string, login string, delay_seconds bigint, q1_resolution double"
-    )
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, window: dt.timedelta = ANSWER_WINDOW):
+        super().__init__(spark, inbox, folder)
+        self.window = window
+        self.events = self._table(
+            "events",
+            "src_file string, src_row bigint, numero_requete string, moment timestamp_ntz, is_closing boolean, "
+            "login string, q1_resolution double, batch_id bigint",
+            week_of("moment"),
+        )
+        self.table = self._table(
+            "pairs",
+            "closure_file string, closure_row bigint, survey_file string, survey_row bigint, "
+            "numero_requete string, login string, delay_seconds bigint, q1_resolution double",
+        )
 
-    def _writer(self, closures: DataFrame, surveys: DataFrame) -> DataStreamWriter:
-        pairs = pair_closings_with_answers(closures, surveys)
-        return pairs.writeStream.format("parquet").option("path", filesystem.join(self.folder, "pairs"))
+    def stream(self) -> DataFrame:
+        return case_events(*map(self._read, self.sources))
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        # A query takes its own copy of the settings as it starts.
-        with default_settings(self.spark, DISK_STATE_SETTINGS):
-            return super().start(every)
+    def _weeks_in_reach(self, touched: set[str]) -> list[str]:
+        reach, mondays = self.window + dt.timedelta(weeks=1), [*map(dt.date.fromisoformat, touched)]
+        return [
+            week
+            for week in self.events.partitions()
+            if any(abs(dt.date.fromisoformat(week) - monday) < reach for monday in mondays)
+        ]
 
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(filesystem.join(self.folder, "pairs"))
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        touched, _ = together(
+            self.spark,
+            lambda: self.events.partitions_of(batch),
+            lambda: self.events.append(batch_id, batch.withColumn("batch_id", F.lit(batch_id))),
+        )
+        nearby = self.events.read(self._weeks_in_reach(touched))
+        self.table.append(batch_id, pairs_completed_by(batch_id, nearby, self.window))
 
 
-class ClosedCaseUploadStream(MergingJob):
+class ClosedCaseUploadStream(StreamJob):
     """The closed-case fact, kept current from the workbooks that land in ``inbox``; faulty ones are quarantined."""
 
     sources = (UPLOADS,)
@@ -139,8 +179,8 @@ class ClosedCaseUploadStream(MergingJob):
         self.table = self._table("closed_cases", f"work_date date, login string, {counts}", week_of("work_date"))
         self.quarantine = self._table("quarantine", "src_file string, status string, reason string")
 
-    def _streams(self) -> list[DataFrame]:
-        return [stream_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name)]
+    def stream(self) -> DataFrame:
+        return stream_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name)
 
     def deliver(self, uploads: DataFrame) -> None:
         unpack_uploads(uploads, self.inbox)

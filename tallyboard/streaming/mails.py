@@ -16,7 +16,7 @@ from tallyboard.plans.config import MARKETS, SENT_MAIL_COUNTS, SENT_MAIL_METRICS
 from tallyboard.scratch import materialize_measured
 from tallyboard.session import together
 from tallyboard.sources.catalog import MAIL_MESSAGES
-from tallyboard.streaming.base import MergingJob
+from tallyboard.streaming.base import StreamJob
 
 MAX_DELAY = dt.timedelta(hours=168)
 SESSION_GAP = dt.timedelta(minutes=30)
@@ -29,7 +29,7 @@ def _on_time(max_delay: dt.timedelta) -> Column:
     return F.col("received_at") - F.col("date_message") <= F.lit(max_delay)
 
 
-class MailVolumeStream(MergingJob):
+class MailVolumeStream(StreamJob):
     """Daily mail counts per login. Rows that arrive more than ``max_delay`` late go to ``too_late`` instead."""
 
     sources = (MAIL_MESSAGES,)
@@ -53,7 +53,7 @@ class MailVolumeStream(MergingJob):
         )
 
 
-class MailDedupStream(MergingJob):
+class MailDedupStream(StreamJob):
     """Each distinct mail once, however late its copies come. Mails without a time go to ``undated``."""
 
     sources = (MAIL_MESSAGES,)
@@ -101,7 +101,7 @@ def merge_spells(spells: DataFrame, gap: dt.timedelta) -> DataFrame:
     )
 
 
-class MailSessionStream(MergingJob):
+class MailSessionStream(StreamJob):
     """Each login's spells of continuous work; a late mail may extend a stored session or join two.
 
     Mails are first reduced to one spell per slot as long as the gap, so even a shared login brings only a

@@ -15,7 +15,7 @@ from tallyboard.operators.running import accumulate
 from tallyboard.plans.facts import scored_surveys
 from tallyboard.scratch import materialize
 from tallyboard.sources.catalog import CSAT_SURVEYS
-from tallyboard.streaming.base import MergingJob
+from tallyboard.streaming.base import StreamJob
 
 WINDOW_DAYS = 7
 UNSOLVED_IN_A_ROW = 3
@@ -24,7 +24,7 @@ _TEAM_WINDOW = ["equipe", "window_start"]
 _ARRIVAL_ORDER = ("received_at", "src_file", "src_row")
 
 
-class TeamSatisfactionStream(MergingJob):
+class TeamSatisfactionStream(StreamJob):
     """Each team's mean scores over sliding windows of whole days, updated however late an answer comes.
 
     ``teams`` maps each login to its team. Answers are summed per login and day before they meet the teams or the
@@ -72,7 +72,7 @@ class TeamSatisfactionStream(MergingJob):
         )
 
 
-class UnresolvedAlertStream(MergingJob):
+class UnresolvedAlertStream(StreamJob):
     """An alert whenever ``length`` answers in a row, in arrival order, say that an agent left a problem unsolved.
 
     Between batches only the first answers of each login's unbroken run are kept. Runs are found by a sliced

@@ -96,9 +96,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return [(file, number, arrival, month, cells) for number, cells in enumerate(lines, 1) if cells != "skipped"]
 
     def closure() -> tuple:
-        return pick(
-            ["closed"] * 3 + ["archived", "other"]
-        ), moment(), pick(LOGINS), pick(STATUSES), pick(CASES), pick(CASES)
+        feed = pick(["closed"] * 3 + ["archived", "other"])
+        return feed, moment(), pick(LOGINS), pick(STATUSES), pick(CASES), pick(CASES)
 
     chain = [("closed", moment(), "adt_a", "Doublon", f"c{n}", f"c{n + 1}") for n in range(6)]
     listed = [

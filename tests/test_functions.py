@@ -56,6 +56,14 @@ def test_repair_undoes_one_misreading_and_leaves_other_text(spark, values):
     assert evaluate(spark, text.repair_text, values) == [repaired(value) for value in values]
 
 
+@pytest.mark.parametrize("label", ["E-mail", "Téléphone", "TÃ©lÃ©phone", "€"])
+def test_matching_a_label_without_repair_agrees_with_repairing(spark, label):
+    once = label.encode().decode("latin-1")
+    values = [label, once, once.encode().decode("latin-1"), f"{label} ", "Téléphone", ""]
+    expected = [value == label for value in evaluate(spark, text.repair_text, values)]
+    assert evaluate(spark, lambda name: text.repairs_to(name, label), values) == expected
+
+
 @pytest.mark.parametrize("value", ["Téléphone", "€"])
 def test_strict_repair_refuses_text_that_was_not_garbled(spark, value):
     def strictly(column):

@@ -106,9 +106,8 @@ def test_the_forecast_beats_a_flat_average(spark, medium_dir):
 
 
 def test_the_forecast_never_looks_ahead(spark, awkward_dir):
-    mails, teams, origin = scan_source(
-        spark, awkward_dir, MAIL_MESSAGES
-    ), load_teams(spark, awkward_dir), jobs.FORECAST_ORIGIN
+    mails = scan_source(spark, awkward_dir, MAIL_MESSAGES)
+    teams, origin = load_teams(spark, awkward_dir), jobs.FORECAST_ORIGIN
     blind = rows_of(
         team_mail_forecast(mails.where(F.col("date_message") < clock_time(origin)), teams, origin).drop("actual_mails")
     )

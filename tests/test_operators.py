@@ -92,15 +92,27 @@ def test_a_hot_key_is_joined_by_several_tasks(spark):
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 100
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_splitting_off_hot_keys_keeps_every_row_once(spark):
+    crowded, rare = [("hot", 1)] * 5 + [(None, n) for n in range(5)], [("a", 1), ("a", 1), ("b", None)]
+    table = materialize(literal_table(spark, crowded + rare, "key string, x int"))
+    ordinary, hot = skew.split_hot(table, ["key"])
+    assert_rows(ordinary, rare)
+    assert_rows(hot, crowded)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_running_figures_cross_slices(spark):
     chance = random.Random(1)
     data = [(chance.choice("hhhab"), n, chance.choice([None, *range(-5, 50)])) for n in range(200)]
     value = {"x": F.col("value")}
     result = running.accumulate(
-        literal_table(
-            spark, data, "key string, n int, value int"
-        ), ["key"], ["n"], sums=value, maxima={"top": value["x"]}, totals={"all": value["x"]}
+        literal_table(spark, data, "key string, n int, value int"),
+        ["key"],
+        ["n"],
+        sums=value,
+        maxima={"top": value["x"]},
+        totals={"all": value["x"]},
     )
 
     def expected(key, n):

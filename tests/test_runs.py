@@ -83,6 +83,10 @@ def test_reports_and_profiles_from_the_command_line(spark, awkward_dir, tmp_path
     assert main(["report", "roster_conflicts", *place]) == 0
     assert_matches_sql(output.read("reports/roster_conflicts"), ROSTER_CONFLICTS, awkward_dir)
 
+    assert main(["report", "first_duplicate_tickets", "--set", "k=3", "--set", "market=BEFR", "--csv", *place]) == 0
+    assert output.record("reports/first_duplicate_tickets").row_count == 3
+    assert main(["report", "roster_conflicts", "--set", "k=3", *place]) == 2
+
     assert main(["profile", "tally_ba", *place]) == 0
     sizes = [
         output.record(f"tally_ba_{part}").row_count for part in ("profile", "top_values", "histograms", "correlations")

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyboard.operators.literals import literal_table
 from tallyboard.sinks.merge_table import MergeTable
 from tallyboard.sources.catalog import CLOSED_CASE_FILE
 from tallyboard.streaming import jobs, sql
-from tallyboard.streaming.cases import CaseStatusStream, ClosedCaseUploadStream
+from tallyboard.streaming.cases import CaseStatusStream, ClosedCaseUploadStream, ClosingAnswerStream
 from tallyboard.streaming.mails import MailDedupStream, MailSessionStream, MailVolumeStream
-from tallyboard.streaming.satisfaction import UnresolvedAlertStream
+from tallyboard.streaming.satisfaction import TeamSatisfactionStream, UnresolvedAlertStream
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import at, day, sheet, source_frame
 from tests.workbook_files import workbook
@@ -16,15 +17,15 @@ from tests.workbook_files import workbook
 
 @pytest.fixture
 def make(spark, tmp_path):
-    return lambda job_type: job_type(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    return lambda job_type, *more: job_type(spark, str(tmp_path / "inbox"), str(tmp_path / "job"), *more)
 
 
-def feed(job, rows):
-    job.deliver(source_frame(job.spark, job.sources[0].name, rows))
+def feed(job, *tables):
+    job.deliver(*(source_frame(job.spark, source.name, rows) for source, rows in zip(job.sources, tables)))
     job.start().awaitTermination()
 
 
-def feed_with_a_stop_before(job, table, rows):
+def feed_with_a_stop_before(job, table, *tables):
     """Lose the job just before it commits to ``table``, then start it again."""
     replace = MergeTable.replace
 
@@ -35,7 +36,7 @@ def feed_with_a_stop_before(job, table, rows):
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(MergeTable, "replace", stopping)
-        feed(job, rows)
+        feed(job, *tables)
     job.start().awaitTermination()
 
 
@@ -76,6 +77,24 @@ def test_an_older_closing_moves_the_first_date_but_not_the_status(make):
     assert_rows(job.result(), [("1", "Spam", None, older, newer, 2)])
 
 
+def test_an_answer_waits_a_year_for_its_closing_in_the_week_before(make):
+    job = make(ClosingAnswerStream)
+    friday, monday = at("2023-01-06 12:00"), at("2023-01-09 12:00")
+    feed(job, [], sheet([(monday, None, None, None, 1.0, "1", None)], "answers.xlsx"))
+    closings = [("closed", time, "ADT_A", None, "1", None) for time in (friday, at("2023-01-06 11:59:59"))]
+    feed_with_a_stop_before(job, job.table, sheet(closings, "late.xlsx", "2024-01-10"), [])
+    feed(job, sheet([("closed", friday, None, None, "2", None)], "other.xlsx", "2024-01-11"), [])
+    assert_rows(job.result(), [("late.xlsx", 1, "answers.xlsx", 1, "1", "adt_a", 72 * 3600, 1.0)])
+
+
+def test_a_late_answer_corrects_every_window_that_holds_its_day(spark, make):
+    job = make(TeamSatisfactionStream, literal_table(spark, [("adt_a", "nord")], "login string, equipe string"), 2)
+    feed(job, sheet([(at("2023-02-01 23:59"), "adt_a", "E-mail", 5.0, None, None, None)]))
+    feed_with_a_stop_before(job, job.table, sheet([(at("2023-01-31"), "ADT_A", "E-mail", 2.0, 1.0, None, None)]))
+    expected = [("2023-01-30", 1, 2.0, 1.0), ("2023-01-31", 2, 3.5, 1.0), ("2023-02-01", 1, 5.0, None)]
+    assert_rows(job.result(), [("nord", day(start), *figures) for start, *figures in expected])
+
+
 def test_runs_of_unsolved_answers_continue_across_batches_and_stops(make):
     def answers(scores, received):
         return sheet([(None, "adt_a", None, None, score, None, None) for score in scores], received, received)

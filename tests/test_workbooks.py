@@ -9,9 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
+from tallyboard.cli import main
+from tallyboard.functions.cells import MISSING_MARKERS
 from tallyboard.incremental.jobs import build_roster_history
 from tallyboard.ingest import jobs
 from tallyboard.plans import sql
+from tallyboard.quality.jobs import unmatched_identities
 from tallyboard.sinks.files import restore_uploads
 from tallyboard.sinks.outputs import RunOutput
 from tallyboard.sources import catalog
@@ -111,10 +114,9 @@ def test_from_workbooks_to_the_published_csv(spark, tmp_path):
     uploads = write_files(tmp_path / "in", delivery("sité 1", from_1904=True, shared=False) | half_uploaded)
     output = RunOutput(spark, str(tmp_path / "out"), "2023-02-01")
 
-    assert jobs.run_scorecard_from_workbooks(
-        spark, uploads, output.folder, output.run_date, single_file=True
-    ).count() == 3
+    scorecard = jobs.run_scorecard_from_workbooks(spark, uploads, output.folder, output.run_date, single_file=True)
 
+    assert scorecard.count() == 3
     (published,) = (tmp_path / "out/agent_scorecard_csv/run_date=2023-02-01").glob("*.csv")
     assert list(csv.reader(published.read_text("utf-8").splitlines())) == list(csv.reader(PUBLISHED_CSV))
     assert_rows(
@@ -167,6 +169,24 @@ def test_columns_are_found_by_header_and_typed(spark, tmp_path):
     )
 
 
+def test_without_a_schema_the_shared_columns_are_read_as_what_all_their_cells_hold(spark, tmp_path):
+    files = {
+        "a.xlsx": workbook([("Date", "Note", "Mixed", "Note", "Only here"), (D2, 1.5, 7, "text", 1), (_, "N/A", _)]),
+        "b.xlsx": workbook([("Date\xa0", _, "Mixed", "Note"), (D3, "headless", "x", 2)]),
+    }
+    rows = scan_workbooks(spark, write_files(tmp_path, files)).drop(*catalog.LINEAGE_COLUMNS)
+    assert rows.dtypes == [("Date", "timestamp_ntz"), ("Note", "double"), ("Mixed", "string")]
+    assert_rows(rows, [(D2, 1.5, "7"), (D3, 2.0, "x")])
+
+
+def test_loaded_workbooks_are_input_for_any_other_job(spark, tmp_path):
+    uploads = write_files(tmp_path / "in", delivery("site"))
+    options = ["--output", str(tmp_path / "out"), "--run-date", "2023-02-01", "--report-month", "2023-01"]
+    assert main(["load-workbooks", "--input", uploads, *options]) == 0
+    unmatched = unmatched_identities(spark, str(tmp_path / "out/loaded/run_date=2023-02-01"))
+    assert_rows(unmatched, [("attendance", "nobody", 1, 1, 1), ("mail_messages", "adt_x", 1, 1, 1)])
+
+
 def test_strict_scans_name_what_is_wrong(spark, tmp_path):
     schema = catalog.MAIL_MESSAGES.sheet_schema
     folder = write_files(tmp_path, {"short.xlsx": workbook([MAIL_HEADERS[:2]]), "empty.xlsx": b""})
@@ -267,16 +287,42 @@ def test_sample_header_drift(spark, medium_dir, samples):
     assert_rows(jobs.report_header_drift(spark, medium_dir), expected)
 
 
-def test_sample_scorecard_pools_the_complete_deliveries(spark, medium_dir, samples, tmp_path):
+def test_sample_column_profile(spark, medium_dir, samples):
+    seen = defaultdict(list)
+    for file in (file for file in samples if file.cells is not None and file.book.headers):
+        below = [row for number, row in file.cells.items() if number > file.book.banner_rows + 1]
+        for header, column in {name: column for column, _, name in reversed(file.header_cells)}.items():
+            values = [row[column] for row in below if row.get(column) not in (None, *MISSING_MARKERS)]
+            seen[file.book.file_name, header].append((column, values))
+    expected = []
+    for key, files in seen.items():
+        values = [value for _, held in files for value in held]
+        numbers, times = (sum(isinstance(value, kind) for value in values) for kind in (float, dt.datetime))
+        kinds = {numbers: "double", times: "timestamp_ntz", 0: "string"}
+        first_column = min(column for column, _ in files)
+        expected.append((*key, first_column, len(files), len(values), numbers, times, kinds.get(len(values), "string")))
+    assert_rows(jobs.profile_workbook_columns(spark, medium_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def complete_deliveries(samples):
     sound = defaultdict(list)
     for file in samples:
         if file.absent_headers == 0:
             sound[Path(file.path).parent].append(file)
-    complete = [file for files in sound.values() if len(files) == len(catalog.DELIVERY) for file in files]
-    loaded = write_tables(tmp_path, **pooled(complete))
+    return pooled(file for files in sound.values() if len(files) == len(catalog.DELIVERY) for file in files)
+
+
+def test_sample_scorecard_pools_the_complete_deliveries(spark, medium_dir, complete_deliveries, tmp_path):
+    loaded = write_tables(tmp_path, **complete_deliveries)
     assert_matches_sql(jobs.run_scorecard_from_workbooks(spark, medium_dir), sql.AGENT_SCORECARD, loaded)
 
 
+def test_sample_deliveries_load_whole(spark, medium_dir, complete_deliveries):
+    sizes = [(name, len(rows), len(catalog.SOURCES[name].fields)) for name, rows in complete_deliveries.items()]
+    assert_rows(jobs.ingest_deliveries(spark, medium_dir), sizes)
+
+
 def test_sample_uploads_as_a_stream(spark, medium_dir, samples, tmp_path):
     assert_matches_sql(
         stream_workbook_arrivals(spark, medium_dir), sql.CLOSED_CASES, write_tables(tmp_path, **pooled(samples))
