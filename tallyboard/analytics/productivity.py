@@ -16,6 +16,7 @@ from tallyboard.operators.ordering import rank_table
 from tallyboard.operators.rows import filter_present
 from tallyboard.operators.skew import salted_join
 from tallyboard.scratch import materialize
+from tallyboard.session import concurrently
 from tallyboard.sources.catalog import HOUR_COLUMNS
 
 ROLLING_SPANS = (7, 28)
@@ -68,10 +69,13 @@ def team_leaderboard(agent_days: DataFrame) -> DataFrame:
         ("month_start", "equipe"): (ranked - below - tied + 1).alias("team_rank"),
         ("month_start",): or_zero(ratio(below, ranked - 1)).alias("overall_percentile"),
     }
+    rank_tables = concurrently(
+        rated.sparkSession, lambda scope: rank_table(rated, scope, ["items_per_hour"]), standings
+    )
     board = rated
-    for scope, standing in standings.items():
+    for (scope, standing), ranks in zip(standings.items(), rank_tables):
         keys = [*scope, "items_per_hour"]
-        board = salted_join(board, rank_table(rated, scope, ["items_per_hour"]).select(*keys, standing), keys)
+        board = salted_join(board, ranks.select(*keys, standing), keys, left_keys=rated)
     return board.select(*rated.columns, "team_rank", "overall_percentile")
 
 

@@ -126,7 +126,7 @@ class PublishedScorecard:
         else:
             dates = touched_dates(sources, new_files, seen["since"], self.config)
             rebuilt = agent_scorecard(rows_for_dates(sources, dates, self.config), self.config)
-            self._replace(rebuilt.where(_is_among(F.col("work_date"), dates)), dates)
+            self._replace(rebuilt.where(_is_among(F.col("work_date"), dates)), dates & self._stored_dates())
         self.ledger.append(refreshes + 1, new_files)
 
     def _stored_dates(self) -> set[dt.date | None]:

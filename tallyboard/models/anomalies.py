@@ -16,6 +16,8 @@ from tallyboard.sources.catalog import Tables
 REVIEW_SCORE = 6.0
 # How all agents vary on a metric counts as much as this many of an agent's own days.
 PRIOR_DAYS = 10
+# One case, mail or hour more or less is ordinary, even in a rare count whose quartiles are all 0.
+SMALLEST_SIGMA = 1.0
 
 # Repeated rows of these metrics are averaged; those of all others add up.
 MEAN_METRICS = ("duree_moy_traitement", "duree_moy_com")
@@ -47,7 +49,8 @@ def _norms(histories: DataFrame) -> DataFrame:
 
     def blended_sigma(quartiles: Column, place: Column) -> Column:
         own_sigma, days = (quartiles[2] - quartiles[0]) / _IQR_PER_SIGMA, F.get("days", place)
-        return F.sqrt((days * own_sigma**2 + PRIOR_DAYS * F.get(pooled_sigmas, place) ** 2) / (days + PRIOR_DAYS))
+        variance = (days * own_sigma**2 + PRIOR_DAYS * F.get(pooled_sigmas, place) ** 2) / (days + PRIOR_DAYS)
+        return F.greatest(F.sqrt(variance), F.lit(SMALLEST_SIGMA))
 
     return histories.select(
         "login",
@@ -69,8 +72,7 @@ def anomaly_scores(facts: Tables, teams: DataFrame, review_score: float = REVIEW
     norms = _norms(materialize(_histories(days, metrics))).join(teams, "login", "left")
 
     def score(value: Column, place: Column) -> Column:
-        deviation = F.abs(value - F.get("usual", place))
-        return F.when(deviation == 0, 0.0).otherwise(F.try_divide(deviation, F.get("sigma", place)))
+        return F.abs(value - F.get("usual", place)) / F.get("sigma", place)
 
     return (
         days.select(*AGENT_DAY, F.array(*metrics).cast("array<double>").alias("values"))

@@ -1,4 +1,4 @@
-"""Iterative graph computations. Each pass is written to shared storage, which keeps plans short and recoverable."""
+"""Iterative graph computations. Progress is written to shared storage, which keeps plans short and recoverable."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from tallyboard.operators.rows import stack
 from tallyboard.operators.skew import repeated_join, salted_join
 from tallyboard.scratch import materialize, materialize_measured
 
+_RANK_STEPS_PER_WRITE = 5
+
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("smallest"))
@@ -69,38 +71,55 @@ def chain_roots(parents: DataFrame) -> DataFrame:
         )
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank over (``source``, ``target``, ``weight``): ``node``, ``score``, ``weight_in``, ``weight_out``.
-
-    A node without outgoing edges spreads its score evenly, so scores always add up to 1. That share is
-    measured while the scores are written, which costs no pass of its own.
-    """
-    edges = materialize(edges)
+def _node_weights(edges: DataFrame) -> DataFrame:
     ends = stack(
         [
             edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")),
             edges.select(F.col("source").alias("node"), F.col("weight").alias("weight_out")),
         ]
     )
-    weights = [or_zero(F.sum(name)).alias(name) for name in ("weight_in", "weight_out")]
-    is_sink = F.col("weight_out") == 0
+    return ends.groupBy("node").agg(*(or_zero(F.sum(name)).alias(name) for name in ("weight_in", "weight_out")))
+
+
+def _rank_links(edges: DataFrame, nodes: DataFrame, size: int, sinks: int) -> DataFrame:
+    """The ``share`` of each ``sender``'s part that each ``receiver`` gets in a step. A null node is the common part."""
+    senders = salted_join(edges, nodes.withColumnRenamed("node", "source"), ["source"])
+    along_edges = senders.select("source", "target", (F.col("weight") / F.col("weight_out")).alias("share"))
+    from_common = along_edges.groupBy("target").agg(F.sum("share").alias("share"))
+    from_sinks = nodes.where("weight_out = 0").select(F.col("node").alias("source"), F.lit(1 / size).alias("share"))
+    common_at_sinks = edges.sparkSession.range(1).select(F.lit(sinks / size).alias("share"))
+    # Inside a struct, null joins like any other node.
+    return stack([along_edges, from_common, from_sinks, common_at_sinks]).select(
+        F.struct(F.col("source").alias("node")).alias("sender"),
+        F.struct(F.col("target").alias("node")).alias("receiver"),
+        "share",
+    )
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Weighted PageRank over (``source``, ``target``, ``weight``): ``node``, ``score``, ``weight_in``, ``weight_out``.
+
+    A sink, a node without outgoing edges, spreads its score evenly, so scores always add up to 1. Each score is
+    kept as the node's own part plus a part common to all nodes, which travels as one extra node. A step is then
+    one join and one sum, and no total over all nodes has to be fetched between steps.
+    """
+    edges = materialize(edges)
     nodes, seen = materialize_measured(
-        ends.groupBy("node").agg(*weights), nodes=F.count("*"), sinks=F.count_if(is_sink)
+        _node_weights(edges), nodes=F.count("*"), sinks=F.count_if(F.col("weight_out") == 0)
     )
     size = max(seen["nodes"], 1)
-    scores, stranded = nodes.withColumn("score", F.lit(1 / size)), seen["sinks"] / size
-
-    senders = salted_join(edges.withColumnRenamed("source", "node"), nodes, ["node"])
-    shares = senders.select("node", "target", (F.col("weight") / F.col("weight_out")).alias("share"))
-    with repeated_join(shares, ["node"]) as along_edges:
-        for _ in range(iterations if seen["nodes"] else 0):
-            sent = along_edges(scores.select("node", "score")).select(
-                F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
-            )
-            score = (1 - damping) / size + damping * (or_zero(F.sum("inflow")) + stranded / size)
-            scores, seen = materialize_measured(
-                stack([sent, nodes]).groupBy("node").agg(score.alias("score"), *weights),
-                stranded=or_zero(F.sum(F.when(is_sink, F.col("score")))),
-            )
-            stranded = seen["stranded"]
-    return scores.select("node", "score", "weight_in", "weight_out")
+    common = F.struct(F.lit(None).cast(nodes.schema["node"].dataType).alias("node"))
+    parts = edges.sparkSession.range(1).select(common.alias("sender"), F.lit(1 / size).alias("part"))
+
+    restart = F.when(F.col("receiver.node").isNull(), (1 - damping) / size).otherwise(0.0)
+    next_part = restart + damping * F.sum(F.col("part") * F.col("share"))
+    with repeated_join(_rank_links(edges, nodes, size, seen["sinks"]), ["sender"]) as along_links:
+        for step in range(1, iterations + 1):
+            parts = along_links(parts).groupBy("receiver").agg(next_part).toDF("sender", "part")
+            if step % _RANK_STEPS_PER_WRITE == 0 or step == iterations:
+                parts = materialize(parts)
+
+    own = parts.select("sender.node", "part")
+    common_part = own.where(F.col("node").isNull()).first()["part"]
+    score = (or_zero("part") + common_part).alias("score")
+    return nodes.join(own, "node", "left").select("node", score, "weight_in", "weight_out")

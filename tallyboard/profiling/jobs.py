@@ -8,7 +8,16 @@ from tallyboard.profiling import alerts, completeness, correlations, distributio
 from tallyboard.profiling.report import write_profile
 from tallyboard.sinks.outputs import RunOutput
 from tallyboard.sinks.snapshots import RunDate
-from tallyboard.sources.catalog import ATTENDANCE, FLAT_SOURCES, MAIL_MESSAGES, NUMERIC_SOURCES, SYSTEM_EXPORTS, Source
+from tallyboard.sources.catalog import (
+    ATTENDANCE,
+    CSAT_SURVEYS,
+    FLAT_SOURCES,
+    MAIL_MESSAGES,
+    NUMERIC_SOURCES,
+    SYSTEM_EXPORTS,
+    TALLY_BO,
+    Source,
+)
 from tallyboard.sources.tables import scan_source, scan_source_set
 
 
@@ -97,7 +106,7 @@ def profile_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def profile_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Linear and rank correlations between the numeric columns of each source."""
-    return correlations.correlations(scan_source_set(spark, input_dir, NUMERIC_SOURCES))
+    return correlations.correlations(scan_source_set(spark, input_dir, [ATTENDANCE, TALLY_BO, CSAT_SURVEYS]))
 
 
 def profile_alerts(spark: SparkSession, input_dir: str) -> DataFrame:

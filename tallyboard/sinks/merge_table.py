@@ -97,7 +97,9 @@ class MergeTable:
         self.replace(batch, rows, self.partitions())
 
     def stage(self, changes: DataFrame) -> tuple[DataFrame, set[str]]:
-        """Compute a batch once, and learn on the way which partitions its rows belong to."""
+        """Compute a batch once, and learn on the way which partitions it has to be merged with."""
+        if not self.partitions():
+            return changes, set()
         staged, seen = materialize_measured(changes, labels=F.collect_set(self.label))
         return staged, set(seen["labels"])
 

@@ -31,7 +31,8 @@ def _scan_declared(spark: SparkSession, folder: str, source: Source) -> DataFram
         raise FileNotFoundError(f"Source {source.name} has no Parquet files in {path}") from error
     # With a declared schema alone, Spark would read an absent column as nulls.
     require_columns(stored, source.schema.names, f"Source {source.name}")
-    return spark.read.schema(source.schema).parquet(path)
+    # Reading again would list all the files again, so a table stored exactly as declared is kept.
+    return stored if stored.schema == source.schema else spark.read.schema(source.schema).parquet(path)
 
 
 def scan_source(spark: SparkSession, folder: str, source: Source) -> DataFrame:
