@@ -33,6 +33,7 @@ def case_mails(mails: DataFrame) -> DataFrame:
 
 
 def daily_mails(mails: DataFrame) -> DataFrame:
+    """The counted ``mails`` of each login and day, over all markets."""
     return case_mails(mails).groupBy("login", "work_date").agg(F.count("*").alias("mails"))
 
 

@@ -146,8 +146,8 @@ def _refresh(output: RunOutput, options: argparse.Namespace) -> None:
 
 
 def _merge(output: RunOutput, options: argparse.Namespace) -> None:
-    """Merge each month's delivery, once, into a stored table."""
-    MERGES[options.table](output.spark, options.input, output.folder)
+    """Merge each month that ended by the run date, once, into a stored table."""
+    MERGES[options.table](output.spark, options.input, output.folder, today=output.run_date)
 
 
 def _profile(output: RunOutput, options: argparse.Namespace) -> None:
@@ -224,7 +224,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("stage", _stage, *reading).add_argument("tables", nargs="+", choices=[ROSTER_TABLE, *FACTS])
     command("consolidate", _consolidate, "--run-date", "--single-file").add_argument("facts", nargs="+")
     command("refresh", _refresh, "--input", "--day-first")
-    command("merge", _merge, "--input").add_argument("table", choices=MERGES)
+    command("merge", _merge, "--input", "--run-date").add_argument("table", choices=MERGES)
     command("profile", _profile, "--input", "--run-date").add_argument("source", choices=flat_sources)
 
     report = command("report", _report, "--input", "--run-date")

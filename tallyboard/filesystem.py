@@ -18,7 +18,7 @@ def join(folder: str, *parts: str) -> str:
 
 
 def _java_class(spark: SparkSession, name: str) -> Any:
-    """Looked up by its whole name, since every step of a dotted lookup is a round trip of its own."""
+    """Looked up by its whole name, since every step of a dotted lookup is a call of its own."""
     return getattr(spark._jvm, name)
 
 

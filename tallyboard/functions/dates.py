@@ -87,6 +87,7 @@ def duration_to_seconds(column: ColumnOrName) -> Column:
 
 
 def day_of(column: ColumnOrName) -> Column:
+    """The date of a time."""
     return as_column(column).cast("date")
 
 

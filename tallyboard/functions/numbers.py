@@ -14,10 +14,12 @@ from tallyboard.functions.text import trim_label
 
 
 def nan_as_null(column: ColumnOrName) -> Column:
+    """NaN means no value in the exports, but Spark would count it and spread it through sums."""
     return F.nanvl(as_column(column), F.lit(None).cast("double"))
 
 
 def or_zero(column: ColumnOrName) -> Column:
+    """The value, or 0 for null."""
     return F.coalesce(as_column(column), F.lit(0))
 
 
@@ -27,10 +29,12 @@ def row_total(columns: Iterable[ColumnOrName]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The OR of the conditions; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The AND of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 

@@ -58,4 +58,5 @@ class CurrentAttendance:
         )
 
     def read(self) -> DataFrame:
+        """Each current line, with the sheet row that it came from and how many ``versions`` it has had."""
         return self.table.read().select(*_KEY, *HOUR_COLUMNS, "src_file", "src_row", "versions")

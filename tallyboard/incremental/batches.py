@@ -27,9 +27,14 @@ def received_before(tables: Tables, cutoff: Moment) -> Tables:
     return {name: received_between(df, None, cutoff) for name, df in tables.items()}
 
 
-def monthly_batches(tables: Tables) -> Iterator[tuple[dt.date, Tables]]:
-    """Each calendar month in which anything arrived, with what arrived in it, in time order."""
+def monthly_batches(tables: Tables, today: dt.date | None = None) -> Iterator[tuple[dt.date, Tables]]:
+    """Each calendar month in which anything arrived, with what arrived in it, in time order.
+
+    A month is merged only once, so one that is still running ``today`` is held back. Without that date, the
+    tables are taken to be complete.
+    """
     months = stack(df.select(month_of("received_at").alias("month")) for df in tables.values()).distinct()
     for (month,) in sorted(months.collect()):
         following = (month + dt.timedelta(days=31)).replace(day=1)
-        yield month, {name: received_between(df, month, following) for name, df in tables.items()}
+        if today is None or following <= today:
+            yield month, {name: received_between(df, month, following) for name, df in tables.items()}

@@ -47,18 +47,22 @@ def backfill_scorecard(
     return published.read()
 
 
-def merge_mail_deliveries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add each month's delivery to the stored mail fact. A month is merged once, so run it on complete months."""
+def merge_mail_deliveries(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, today: dt.date | None = None
+) -> DataFrame:
+    """Add each month's delivery, once, to the stored mail fact. A month still running ``today`` waits."""
     stored = StoredMailVolume(spark, RunOutput(spark, output_dir).table("stored_mail_volume"))
-    for month, delivery in monthly_batches(scan_source_set(spark, input_dir, [MAIL_MESSAGES, CASE_CLOSURES])):
+    for month, delivery in monthly_batches(scan_source_set(spark, input_dir, [MAIL_MESSAGES, CASE_CLOSURES]), today):
         stored.merge(month, delivery)
     return stored.table.read()
 
 
-def merge_attendance_corrections(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each month's attendance rows, once, into the current line per name and day."""
+def merge_attendance_corrections(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, today: dt.date | None = None
+) -> DataFrame:
+    """Merge each month's rows, once, into the current line per name and day. A month still running ``today`` waits."""
     current = CurrentAttendance(spark, RunOutput(spark, output_dir).table("current_attendance"))
-    for month, delivery in monthly_batches(scan_source_set(spark, input_dir, [ATTENDANCE])):
+    for month, delivery in monthly_batches(scan_source_set(spark, input_dir, [ATTENDANCE]), today):
         current.merge(month.isoformat(), delivery[ATTENDANCE.name])
     return current.read()
 

@@ -34,10 +34,10 @@ def _partition_label(day: Column) -> Column:
     return F.coalesce(day.cast("string"), F.lit(_NULL_PARTITION))
 
 
-def _is_among(day: Column, dates: Dates) -> Column:
-    listed = ", ".join(f"DATE '{date}'" for date in dates if date)
-    known_dates = F.expr(f"CAST(array({listed}) AS ARRAY<DATE>)")
-    return F.coalesce(F.array_contains(known_dates, day), F.lit(None in dates))
+def _on_dates(df: DataFrame, day: Column, dates: Dates) -> DataFrame:
+    """The rows whose ``day`` is among ``dates``. The list is sent as one text, since it may be long."""
+    listed = ", ".join(f"DATE '{date}'" for date in dates if date) or "NULL"
+    return df.withColumn("_day", day).where(f"IF(_day IS NULL, {None in dates}, _day IN ({listed}))").drop("_day")
 
 
 def touched_dates(
@@ -88,7 +88,7 @@ def rows_for_dates(sources: Tables, dates: Dates, config: ScorecardConfig = DEFA
             return df
         if isinstance(df.schema[column].dataType, TEMPORAL_TYPES):
             df = df.where(F.col(column) >= clock_time(first))
-        return df.where(_is_among(work_day(df, column, config.formats_of(name)), dates))
+        return _on_dates(df, work_day(df, column, config.formats_of(name)), dates)
 
     return {name: narrowed(name, df) for name, df in sources.items()}
 
@@ -107,6 +107,7 @@ class PublishedScorecard:
         self.ledger = MergeTable(spark, filesystem.join(folder, "files_taken_in"), ledger_schema)
 
     def read(self) -> DataFrame:
+        """The table as published."""
         stored = self.spark.read.parquet(self.path)
         return keys_first(stored.withColumn("work_date", F.col("work_date").cast("date")), ["work_date"])
 
@@ -126,7 +127,7 @@ class PublishedScorecard:
         else:
             dates = touched_dates(sources, new_files, seen["since"], self.config)
             rebuilt = agent_scorecard(rows_for_dates(sources, dates, self.config), self.config)
-            self._replace(rebuilt.where(_is_among(F.col("work_date"), dates)), dates & self._stored_dates())
+            self._replace(_on_dates(rebuilt, F.col("work_date"), dates), dates & self._stored_dates())
         self.ledger.append(refreshes + 1, new_files)
 
     def _stored_dates(self) -> set[dt.date | None]:

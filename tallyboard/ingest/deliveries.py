@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.text import header_label
+from tallyboard.operators.columns import select_columns
 from tallyboard.operators.rows import filter_equals
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.sinks.outputs import RunOutput
 from tallyboard.sources import xlsx
-from tallyboard.sources.catalog import CALL_REPORT_ROWS, DELIVERY, Source, Workbook
+from tallyboard.sources.catalog import CALL_REPORT_ROWS, DELIVERY, FLAT_SOURCES, Source, Tables, Workbook
 from tallyboard.sources.workbooks import (
     MISSING,
     OK,
@@ -82,7 +83,7 @@ def source_rows(records: DataFrame, workbooks: Sequence[Workbook], config: Score
         for field in source.fields
         if field.header is None
     }
-    return rows.select(*(implied.get(name, F.col(name)).alias(name) for name in source.schema.names))
+    return select_columns(rows.withColumns(implied), source.schema.names)
 
 
 class DecodedUploads:
@@ -102,6 +103,7 @@ class DecodedUploads:
         return filter_equals(self._records, "source", _FILE_RECORDS)
 
     def table(self, source: Source, config: ScorecardConfig = DEFAULTS) -> DataFrame:
+        """The typed rows of one source, pooled from all its sound workbooks."""
         books = [book for book in self.workbooks if book.source == source]
         return source_rows(filter_equals(self._records, "source", source.name), books, config)
 
@@ -109,3 +111,8 @@ class DecodedUploads:
         """The call grids. A report does not state its month, so the caller must."""
         grid = grid_rows(filter_equals(self._records, "source", CALL_REPORT_ROWS.name))
         return grid.withColumn("report_month", F.lit(report_month)).select(CALL_REPORT_ROWS.schema.names)
+
+    def sources(self, report_month: dt.date, config: ScorecardConfig = DEFAULTS) -> Tables:
+        """All sources of the scorecard."""
+        flat = {source.name: self.table(source, config) for source in FLAT_SOURCES}
+        return {**flat, CALL_REPORT_ROWS.name: self.call_reports(report_month)}

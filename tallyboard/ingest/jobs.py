@@ -20,7 +20,7 @@ from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.run import ScorecardRun
 from tallyboard.plans.scorecard import SCORECARD_TABLE
 from tallyboard.profiling.completeness import profile_shape
-from tallyboard.session import concurrently
+from tallyboard.session import concurrently, together
 from tallyboard.sinks.files import restore_uploads
 from tallyboard.sinks.outputs import RunOutput
 from tallyboard.sinks.snapshots import RunDate, snapshot_path, write_audited
@@ -85,9 +85,11 @@ def _complete_deliveries(
     A faulty delivery is left out whole, since a part of it would give its agents plausible but wrong figures.
     """
     decoded = DecodedUploads(uploads, workbooks, output)
-    faults = _report(output, FAULTS_TABLE, delivery_faults(check_deliveries(uploads, decoded.files, workbooks)))
-    tables = {source.name: decoded.table(source, config) for source in catalog.FLAT_SOURCES}
-    tables[catalog.CALL_REPORT_ROWS.name] = decoded.call_reports(report_month)
+    faults, tables = together(
+        output.spark,
+        lambda: _report(output, FAULTS_TABLE, delivery_faults(check_deliveries(uploads, decoded.files, workbooks))),
+        lambda: decoded.sources(report_month, config),
+    )
     is_rejected = delivery_name() == faults["delivery"]
     return {name: rows.join(faults, is_rejected, "left_anti") for name, rows in tables.items()}
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.numbers import or_zero, ratio
+from tallyboard.functions.numbers import or_zero
 from tallyboard.operators.aggregate import AGENT_DAY
 from tallyboard.operators.rows import filter_present, stack
 from tallyboard.scratch import materialize
@@ -38,12 +38,12 @@ def _histories(days: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 def _norms(histories: DataFrame) -> DataFrame:
     """Per login, each metric's ``usual`` value and the ``sigma`` by which it may be expected to vary."""
-    # One figure per metric: the agents' own spreads, each weighing as much as its days.
+    # One figure per metric: the spread of the median agent among those whose days vary at all.
+    varying = F.when(F.col("spread") > 0, F.col("spread"))
     pooled = (
-        histories.select("days", F.posexplode("spread").alias("place", "spread"))
-        .withColumn("days", F.get("days", "place"))
+        histories.select(F.posexplode("spread").alias("place", "spread"))
         .groupBy("place")
-        .agg(or_zero(ratio(F.sum(F.col("spread") * F.col("days")), F.sum("days"))))
+        .agg(or_zero(F.percentile_approx(varying, 0.5)))
     )
     pooled_sigmas = F.lit([sigma for _, sigma in sorted(pooled.collect())]).cast("array<double>")
 

@@ -35,6 +35,7 @@ class DailyCount:
     only: tuple[str, str] | None = None
 
     def selector(self) -> Column:
+        """Whether a row of the table belongs to this metric's feed."""
         return as_column(self.only[0]) == self.only[1] if self.only else F.lit(True)
 
 

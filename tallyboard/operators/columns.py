@@ -22,12 +22,14 @@ class MissingColumnsError(ValueError):
 
 
 def require_distinct(names: Sequence[str]) -> None:
+    """Fail if two columns would get the same name."""
     clashes = sorted(name for name, uses in Counter(names).items() if uses > 1)
     if clashes:
         raise ValueError(f"More than one column would be named {clashes}")
 
 
 def require_columns(df: DataFrame, columns: Sequence[str], table: str = "The table") -> None:
+    """Fail, naming the table and every column that it lacks."""
     present = set(df.columns)
     missing = [name for name in columns if name not in present]
     if missing:

@@ -16,6 +16,7 @@ FILE_ORDER = ("src_file", "src_row")
 
 
 def ascending(keys: Sequence[str]) -> list[Column]:
+    """Sort keys that put nulls last; Spark's default puts them first."""
     return [as_column(key).asc_nulls_last() for key in keys]
 
 

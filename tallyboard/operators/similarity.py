@@ -49,21 +49,24 @@ def _segment_signatures(texts: DataFrame, distance: int, slack: int) -> DataFram
     )
 
 
-def edit_distance_join(left: DataFrame, right: DataFrame, distance: int) -> DataFrame:
-    """Every pair from two one-column tables of distinct texts within a Levenshtein ``edit_distance``."""
-    (left_name,), (right_name,) = left.columns, right.columns
-    length = F.length(_TEXT)
+def _signatures(texts: DataFrame, distance: int, slack: int) -> DataFrame:
+    """A one-column table with each text's signatures. Within ``slack`` of the length limit, a text has both kinds."""
+    (name,), length = texts.columns, F.length(_TEXT)
+    short = texts.toDF(_TEXT).where(length <= SHORT_TEXT_LENGTH + slack)
+    long = texts.toDF(_TEXT).where(length > SHORT_TEXT_LENGTH - slack)
+    signed = stack([_deletion_signatures(short, distance), _segment_signatures(long, distance, slack)])
+    return signed.withColumnRenamed(_TEXT, name)
 
-    def signatures(texts: DataFrame, slack: int) -> DataFrame:
-        short, long = texts.where(length <= SHORT_TEXT_LENGTH + slack), texts.where(length > SHORT_TEXT_LENGTH - slack)
-        return stack([_deletion_signatures(short, distance), _segment_signatures(long, distance, slack)])
 
+def edit_distance_join(left: DataFrame, right: DataFrame, distance: int) -> DataFrame:
+    """Every pair from two one-column tables of distinct texts within a Levenshtein ``edit_distance``."""
+    pair = [*left.columns, *right.columns]
+    # Spark would size a broadcast by the texts and overlook that each has hundreds of signatures.
+    known = _signatures(right, distance, slack=0).hint("merge")
     return (
-        signatures(left.toDF(_TEXT), slack=distance)
-        .withColumnRenamed(_TEXT, left_name)
-        .join(signatures(right.toDF(_TEXT), slack=0).withColumnRenamed(_TEXT, right_name), "signature")
-        .select(left_name, right_name)
-        .distinct()
-        .withColumn("edit_distance", F.levenshtein(left_name, right_name, distance))
+        _signatures(left, distance, slack=distance)
+        .join(known, "signature")
+        .select(*pair, F.levenshtein(*pair, distance).alias("edit_distance"))
         .where(F.col("edit_distance") >= 0)
+        .distinct()
     )

@@ -76,7 +76,9 @@ def call_metrics(cells: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFr
             ("appels_sortants", config.outgoing_title, count),
         )
     )
-    return join_left_many(handled, others, CELL_KEY).drop("src_file")
+    # Cells compress so well that their stored size would invite a broadcast many times too large.
+    shuffled = [metric.hint("shuffle_hash") for metric in others]
+    return join_left_many(handled, shuffled, CELL_KEY).drop("src_file")
 
 
 def call_activity(grid: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:

@@ -94,6 +94,7 @@ class ScorecardConfig:
     date_formats: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def formats_of(self, source: str) -> Sequence[str]:
+        """The formats in which a source's dates are typed."""
         return self.date_formats.get(source, MONTH_FIRST)
 
 

@@ -51,7 +51,7 @@ def run_scorecard(
 
 
 def preview_scorecard(spark: SparkSession, input_dir: str, config: ScorecardConfig = DEFAULTS) -> DataFrame:
-    """The scorecard that a run would give, without staging or publishing anything."""
+    """The scorecard that a run would give, without snapshots or a published export."""
     return agent_scorecard(scan_source_set(spark, input_dir, SCORECARD_SOURCES), config)
 
 

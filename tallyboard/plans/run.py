@@ -7,6 +7,7 @@ it. That is all a restart needs to tell finished work from incomplete or outdate
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,7 @@ JOURNAL = "journal"
 
 
 def csv_table(name: str) -> str:
+    """The name under which a table's CSV export is kept."""
     return f"{name}_csv"
 
 
@@ -64,6 +66,7 @@ class ScorecardRun:
         self.config = config
         self._journal = snapshot_path(output.table(JOURNAL), output.run_date)
         self._start: int | None = None
+        self._starting = threading.Lock()
 
     def begin(self, continues_from: int | None = None) -> None:
         """Enter a new start in the journal. Output older than start ``continues_from`` counts as outdated."""
@@ -78,14 +81,17 @@ class ScorecardRun:
         return filesystem.read_json(self.output.spark, filesystem.join(self._journal, entries[-1]))["continues_from"]
 
     def _current_start(self) -> int:
-        if self._start is None:
-            self.begin(self._oldest_valid_start())
+        """This start's number. A step called alone continues the previous start."""
+        with self._starting:
+            if self._start is None:
+                self.begin(self._oldest_valid_start())
         return self._start
 
     def _write(self, name: str, df: DataFrame) -> None:
         self.output.write(name, df, start=self._current_start())
 
     def stage_roster(self, sources: Tables) -> None:
+        """Stage the cleaned roster, which the hours and the merge read back."""
         self._write(ROSTER_TABLE, agent_roster(sources["roster"]))
 
     def stage_fact(self, name: str, sources: Tables) -> None:
@@ -109,7 +115,6 @@ class ScorecardRun:
 
     def stage_facts(self, names: Sequence[str], sources: Tables) -> None:
         """Stage several facts side by side; they do not depend on one another."""
-        self._current_start()
         concurrently(self.output.spark, lambda name: self.stage_fact(name, sources), names)
 
     def merge(self, fact_names: Sequence[str] = tuple(FACTS), table: str = SCORECARD_TABLE) -> None:
@@ -125,6 +130,7 @@ class ScorecardRun:
         return self.output.export(csv_table(table), labelled, order, single_file, self._current_start())
 
     def write_audit(self) -> None:
+        """Write one row per finished task, with its table's size and the start that wrote it."""
         records = ((task, self.output.record(task)) for task in TASKS)
         rows = [(task, record.start, record.row_count, record.column_count) for task, record in records if record]
         schema = "task string, finished_in_start int, row_count bigint, column_count int"

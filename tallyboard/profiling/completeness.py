@@ -11,6 +11,7 @@ from tallyboard.functions.names import as_column
 from tallyboard.functions.numbers import any_of, or_zero
 from tallyboard.operators.columns import nans_as_nulls, select_columns
 from tallyboard.operators.joins import join_null_safe
+from tallyboard.operators.literals import literal_table
 from tallyboard.operators.rows import fill_zero, stack
 from tallyboard.profiling.values import ColumnSet, as_stored, content
 from tallyboard.sources.catalog import Tables
@@ -28,6 +29,32 @@ def _per_table(tables: Tables, summarize: Callable[[DataFrame], DataFrame]) -> D
     return stack(summarize(df).select(F.lit(name).alias("source_table"), "*") for name, df in tables.items())
 
 
+def _for_every_table(tables: Tables, *counts: DataFrame) -> DataFrame:
+    """Each table's ``column_count`` beside its counts, which are 0 for a table without rows."""
+    widths = [(name, len(content(df).columns)) for name, df in tables.items()]
+    every = literal_table(counts[0].sparkSession, widths, "source_table string, column_count int")
+    for figures in counts:
+        every = fill_zero(every.join(figures, "source_table", "left"), figures.drop("source_table").columns)
+    return every
+
+
+def _row_counts(tables: Tables) -> DataFrame:
+    def distinct_rows(df: DataFrame) -> DataFrame:
+        cells = nans_as_nulls(content(df))
+        return _key_counts(cells, cells.columns).select("key_rows", _has_gap(cells.columns).alias("incomplete"))
+
+    copies = F.col("key_rows")
+    return (
+        _per_table(tables, distinct_rows)
+        .groupBy("source_table")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(F.col("incomplete"), copies)).alias("incomplete_rows"),
+            F.sum(copies - 1).alias("duplicate_rows"),
+        )
+    )
+
+
 def profile_shape(tables: Tables) -> DataFrame:
     """Rows and content columns of each table."""
     return _per_table(
@@ -38,27 +65,14 @@ def profile_shape(tables: Tables) -> DataFrame:
 
 def count_duplicate_rows(tables: Tables) -> DataFrame:
     """Each table's rows, those with a gap, and those that repeat an earlier row's content, nulls being equal."""
-
-    def summarize(df: DataFrame) -> DataFrame:
-        cells = nans_as_nulls(content(df))
-        return _key_counts(cells, cells.columns).agg(
-            or_zero(F.sum("key_rows")).alias("row_count"),
-            or_zero(F.sum(F.when(_has_gap(cells.columns), F.col("key_rows")))).alias("incomplete_rows"),
-            or_zero(F.sum(F.col("key_rows") - 1)).alias("duplicate_rows"),
-        )
-
-    return _per_table(tables, summarize)
+    return _for_every_table(tables, _row_counts(tables)).drop("column_count")
 
 
 def profile_sources(tables: Tables) -> DataFrame:
     """Files, size, incomplete rows and duplicate rows of each table."""
-    files = _per_table(
-        tables,
-        lambda df: df.agg(
-            F.count_distinct("src_file").alias("file_count"), F.lit(len(content(df).columns)).alias("column_count")
-        ),
-    )
-    return files.join(count_duplicate_rows(tables), "source_table").select(
+    files = _per_table(tables, lambda df: df.select("src_file"))
+    file_counts = files.groupBy("source_table").agg(F.count_distinct("src_file").alias("file_count"))
+    return _for_every_table(tables, file_counts, _row_counts(tables)).select(
         "source_table", "file_count", "row_count", "column_count", "incomplete_rows", "duplicate_rows"
     )
 

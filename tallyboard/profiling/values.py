@@ -42,15 +42,18 @@ Reading = Callable[[SourceColumn], Column]
 
 
 def as_stored(column: SourceColumn) -> Column:
+    """The column in its own type, with NaN as null."""
     return nan_as_null(column.name) if isinstance(column.data_type, FLOATING_TYPES) else as_column(column.name)
 
 
 def as_number(column: SourceColumn) -> Column:
+    """The column as a double, with NaN as null."""
     # Adding zero turns -0.0 into 0.0.
     return nan_as_null(as_column(column.name).cast("double")) + 0.0
 
 
 def as_seconds(column: SourceColumn) -> Column:
+    """A date or time column as exact seconds since 1970."""
     return epoch_seconds(as_column(column.name).cast("timestamp_ntz"))
 
 

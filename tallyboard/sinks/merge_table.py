@@ -48,9 +48,11 @@ class MergeTable:
         return self._last_commit
 
     def applied_batches(self) -> list[BatchId]:
+        """The ids of the batches merged so far, in order."""
         return self._state()["batches"]
 
     def partitions(self) -> list[str]:
+        """The labels of the partitions that hold rows, in order."""
         return sorted(self._state()["partitions"])
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -69,6 +71,12 @@ class MergeTable:
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the last complete state no longer uses. They may be purged while no writer is running."""
+        in_use = {folder for folders in self._state()["partitions"].values() for folder in folders}
+        stored = filesystem.list_names(self.spark, self._data)
+        return [filesystem.join(self._data, folder) for folder in stored if folder not in in_use]
+
     def replace(self, batch: BatchId, rows: DataFrame, partitions: Collection[str]) -> None:
         """Drop the given partitions and add ``rows``, unless the batch was applied before."""
         state = self._state()

@@ -23,12 +23,15 @@ class RunOutput:
         self.run_date = as_date(run_date)
 
     def table(self, name: str) -> str:
+        """The folder that holds a table's snapshots of all run dates."""
         return filesystem.join(self.folder, name)
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), start: int = 1) -> str:
+        """Write this run date's Parquet snapshot and return its path; ``start`` goes into its audit record."""
         return sink_parquet(df, self.table(name), self.run_date, partition_by, start)
 
     def read(self, name: str) -> DataFrame:
+        """This run date's finished snapshot; fails by name if there is none."""
         return scan_parquet(self.spark, self.table(name), self.run_date)
 
     def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +42,9 @@ class RunOutput:
     def export(
         self, name: str, df: DataFrame, sort_by: Sequence[str] = (), single_file: bool = False, start: int = 1
     ) -> str:
+        """Write this run date's CSV folder and return its path."""
         return sink_csv(df, self.table(name), self.run_date, single_file, sort_by, start)
 
     def record(self, name: str) -> AuditRecord | None:
+        """What was written to a table for this run date, or None if it is not finished."""
         return audit_record(self.spark, self.table(name), self.run_date)

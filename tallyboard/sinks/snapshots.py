@@ -42,6 +42,7 @@ def as_date(run_date: RunDate | None) -> dt.date:
 
 
 def snapshot_path(table: str, run_date: RunDate) -> str:
+    """The folder of one run date. The date is validated, so it cannot lead out of the table."""
     return filesystem.join(table, f"{_FOLDER_PREFIX}{as_date(run_date)}")
 
 
@@ -90,6 +91,7 @@ def scan_parquet(spark: SparkSession, table: str, run_date: RunDate) -> DataFram
 
 
 def finished_run_dates(spark: SparkSession, table: str) -> list[dt.date]:
+    """The run dates that have a complete snapshot, oldest first."""
     names = [name for name in filesystem.list_names(spark, table) if name.startswith(_FOLDER_PREFIX)]
     dates = [as_date(name.removeprefix(_FOLDER_PREFIX)) for name in names]
     return [date for date in dates if audit_record(spark, table, date)]

@@ -72,6 +72,7 @@ class Workbook:
         return [field.header for field in self.source.headed_fields]
 
     def implied(self, column: str) -> str | None:
+        """The value that the file's name gives to a column, if any."""
         return self.constant[1] if self.constant and self.constant[0] == column else None
 
 

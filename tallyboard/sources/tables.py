@@ -14,6 +14,7 @@ from tallyboard.sources.catalog import Source
 
 
 def source_path(folder: str, source: Source) -> str:
+    """Where a source lies: a Parquet file or a folder of them."""
     return filesystem.join(folder, f"{source.name}.parquet")
 
 

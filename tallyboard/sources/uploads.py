@@ -15,6 +15,7 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def percent_decoded(text: Column) -> Column:
+    """Undo the escapes of a URI path, in which a plus sign stands for itself."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 

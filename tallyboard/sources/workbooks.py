@@ -36,6 +36,7 @@ WORKBOOK_PATTERN = "[!~]*.xlsx"
 
 
 def file_name() -> Column:
+    """The part of ``src_file`` after its last slash."""
     return F.substring_index("src_file", "/", -1)
 
 
@@ -86,6 +87,7 @@ def file_statuses(records: DataFrame) -> DataFrame:
 
 
 def faulty_files(records: DataFrame) -> DataFrame:
+    """The decoded files that are unreadable or lack a header, with the reason."""
     return file_statuses(records).where(F.col("status") != OK).select("src_file", "status", "reason")
 
 

@@ -169,7 +169,10 @@ class ClosingAnswerStream(StreamJob):
 
 
 class ClosedCaseUploadStream(StreamJob):
-    """The closed-case fact, kept current from the workbooks that land in ``inbox``; faulty ones are quarantined."""
+    """The closed-case fact, kept current from the workbooks that land in ``inbox``; faulty ones are quarantined.
+
+    Each path is read once, so a file must appear whole, and a corrected one must come in a new folder.
+    """
 
     sources = (UPLOADS,)
 

@@ -11,7 +11,7 @@ from tallyboard.incremental.scorecard import PublishedScorecard
 from tallyboard.sources.catalog import ATTENDANCE
 from tallyboard.sources.tables import scan_source_set
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import at, day, file_times, sheet, source_frame, source_frames
+from tests.tables import at, day, file_times, sheet, source_frame, source_frames, write_tables
 
 
 def test_replayed_mail_deliveries_write_nothing(spark, awkward_dir, tmp_path):
@@ -21,6 +21,16 @@ def test_replayed_mail_deliveries_write_nothing(spark, awkward_dir, tmp_path):
     assert file_times(tmp_path) == before
 
 
+def test_a_running_month_waits_so_that_its_later_rows_are_not_lost(spark, tmp_path):
+    mail = ("FR", at("2023-01-02 09:00"), "adt_a", "T")
+    early, late = sheet([mail], "early.xlsx", "2023-01-03"), sheet([mail], "late.xlsx", "2023-01-31 23:59")
+    stored = str(tmp_path / "out")
+    mid_month = write_tables(tmp_path / "mid", mail_messages=early)
+    assert_rows(merge_mail_deliveries(spark, mid_month, stored, today=day("2023-01-31")), [])
+    month_end = write_tables(tmp_path / "end", mail_messages=early + late)
+    assert_rows(merge_mail_deliveries(spark, month_end, stored, today=day("2023-02-01")).select("mails_fr"), [(2,)])
+
+
 def test_attendance_batches_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     sources = scan_source_set(spark, awkward_dir, [ATTENDANCE])
     current = CurrentAttendance(spark, str(tmp_path))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyboard.analytics import jobs as analytics
+from tallyboard.plans.calls import chosen_cells
 from tallyboard.plans.config import DEFAULTS
 from tallyboard.plans.scorecard import FACTS, ROSTER_TABLE, build_facts, consolidate_scorecard, with_roster
 from tallyboard.profiling import jobs as profiling
@@ -68,3 +69,19 @@ def test_per_group_limits_apply_before_the_shuffle(spark, small_dir, job):
 )
 def test_no_all_pairs_no_single_task_and_no_python(spark, small_dir, job):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(job(spark, small_dir)))
+
+
+@pytest.mark.parametrize(
+    ("job", "key"), [(quality.name_suggestions, "signature"), (analytics.team_handling_time, "work_date")]
+)
+def test_tables_that_look_smaller_than_they_are_are_not_broadcast(spark, small_dir, job, key):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        joins = re.findall(rf"(\w+Join) \[[^\]]*{key}#", plan_of(job(spark, small_dir)))
+    assert joins and "BroadcastHashJoin" not in joins
+
+
+def test_call_reports_are_scanned_and_shuffled_once(tables):
+    cells = chosen_cells(tables["call_report_rows"], [DEFAULTS.handled_title, DEFAULTS.outgoing_title])
+    cells.collect()
+    final_plan = plan_of(cells).partition("== Initial Plan ==")[0]
+    assert (final_plan.count("FileScan"), final_plan.count("ReusedExchange")) == (1, 1)

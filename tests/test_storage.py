@@ -81,6 +81,7 @@ def test_csv_files_are_sorted_in_name_order_and_counted_once(spark, tmp_path, si
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
+    # The texts are made up for the test.
     texts = [
         'Zoé, dite "Z"',
         "a\r\nb",
@@ -148,3 +149,14 @@ def test_merge_table_applies_each_batch_once_and_whole(spark, tmp_path):
         table.upsert(1, late, add)
     assert_rows(table.read(), [(JAN, 1), (FEB, 7)])
     assert january < set(table.read().inputFiles())
+
+
+def test_merge_table_readers_follow_the_writer_and_name_what_can_be_purged(spark, tmp_path):
+    schema = "day date, n bigint"
+    writer, reader = (MergeTable(spark, str(tmp_path), schema, F.col("day")) for _ in range(2))
+    for batch, rows in enumerate([[(JAN, 1)], [(FEB, 2)], [(FEB, 5)]]):
+        writer.add(batch, literal_table(spark, rows, schema), ["day"])
+        assert reader.applied_batches()[-1] == batch
+    assert_rows(reader.read(), [(JAN, 1), (FEB, 7)])
+    (unused,) = reader.superseded_folders()
+    assert_rows(spark.read.parquet(unused).select("day", "n"), [(FEB, 2)])
