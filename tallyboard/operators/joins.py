@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.names import quoted
 from tallyboard.operators.columns import drop_columns, require_distinct
 from tallyboard.operators.rows import stack
-from tallyboard.operators.skew import salted_join
+from tallyboard.operators.skew import salted_join, salted_left_joins
 
 _KEY = "_key"
 
@@ -58,7 +58,7 @@ def join_outer_many(
     only_values = [F.max(quoted(name)).alias(name) for name in _values(stacked, [_KEY])]
     joined = stacked.groupBy(_KEY).agg(*only_values) if only_values else stacked.distinct()
     repeating = [table for table, is_unique in tables if not is_unique]
-    return _unpacked(join_left_many(joined, repeating, [_KEY]), metrics)
+    return _unpacked(salted_left_joins(joined, repeating, [_KEY], unique_base=True), metrics)
 
 
 def join_channels(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,9 +68,7 @@ def join_channels(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 def join_left_many(base: DataFrame, dfs: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Attach several tables to ``base``. Keys that it lacks are lost and several matches multiply."""
-    for df in dfs:
-        base = salted_join(base, df, keys, "left", heavy="right")
-    return base
+    return salted_left_joins(base, dfs, keys)
 
 
 def resolve_identity(fact: DataFrame, roster: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ MAX_HOT_KEYS = 1000
 _PARTS_PER_TASK = 4
 _PROBES_PER_HOT_KEY = 100
 _SMALL_INPUT_BYTES_PER_ROW = 16
-_PARTS, _SALT, _MATCHED = "_parts", "_salt", "_matched"
+_PARTS, _LEFT_SALT, _RIGHT_SALT, _MATCHED = "_parts", "_left_salt", "_right_salt", "_matched"
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -69,17 +69,45 @@ def split_hot(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame
     return marked.where(~is_hot).drop(_PARTS), marked.where(is_hot).drop(_PARTS)
 
 
-def _scatter(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Send each row of a hot key to one of its parts, the same one again if the task is retried."""
-    fingerprinted = df.withColumn(_SALT, F.xxhash64(F.spark_partition_id(), *map(quoted, df.columns)))
-    part = F.pmod(F.col(_SALT), F.coalesce(_PARTS, F.lit(1)))
-    return _with_parts(fingerprinted, keys, hot).withColumn(_SALT, part).drop(_PARTS)
+def _scatter(df: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
+    """Send each row of a hot key to one of its parts, the same one again if the task is retried.
+
+    The input partition is hashed with the row, so exact copies stay together only as far as they already are.
+    """
+    fingerprinted = df.withColumn(salt, F.xxhash64(F.spark_partition_id(), *map(quoted, df.columns)))
+    part = F.pmod(F.col(salt), F.coalesce(_PARTS, F.lit(1)))
+    return _with_parts(fingerprinted, keys, hot).withColumn(salt, part).drop(_PARTS)
 
 
-def _replicate(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def _replicate(df: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
     """Copy each row of a hot key to all of its parts."""
     parts = F.sequence(F.lit(0).cast("long"), F.coalesce(_PARTS, F.lit(1)) - 1)
-    return df.join(F.broadcast(hot), list(keys), "left").withColumn(_SALT, F.explode(parts))
+    return df.join(F.broadcast(hot), list(keys), "left").withColumn(salt, F.explode(parts))
+
+
+def _join_in_parts(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    left_hot: DataFrame | None = None,
+    right_hot: DataFrame | None = None,
+) -> DataFrame:
+    """Join with each side's hot keys scattered, and the other side's rows of those keys copied to meet them."""
+    salts = []
+    if left_hot is not None:
+        left = _scatter(left, keys, left_hot, _LEFT_SALT)
+        right = _replicate(right, keys, left_hot, _LEFT_SALT).drop(_PARTS)
+        salts.append(_LEFT_SALT)
+    if right_hot is None:
+        return left.join(right, [*keys, *salts], how).drop(*salts)
+
+    left = _replicate(left, keys, right_hot, _RIGHT_SALT)
+    right = _scatter(right, keys, right_hot, _RIGHT_SALT).withColumn(_MATCHED, F.lit(True))
+    salts.append(_RIGHT_SALT)
+    # A key that is hot on the right has matches, so a copy that met an empty part is not an unmatched row.
+    is_real = F.col(_PARTS).isNull() | F.col(_MATCHED)
+    return left.join(right, [*keys, *salts], how).where(is_real).drop(*salts, _PARTS, _MATCHED)
 
 
 def salted_join(
@@ -98,30 +126,40 @@ def salted_join(
     """
     if how not in ("inner", "left") or heavy not in ("left", "right"):
         raise ValueError(f"Unsupported join: how={how!r}, heavy={heavy!r}")
-    left_keys = left if left_keys is None else left_keys
-    hot = hot_keys(left_keys if heavy == "left" else right, keys)
-    if hot is None:
-        return left.join(right, list(keys), how)
-    if heavy == "left":
-        joined = _scatter(left, keys, hot).join(_replicate(right, keys, hot), [*keys, _SALT], how)
-    else:
-        scattered = _scatter(right, keys, hot).withColumn(_MATCHED, F.lit(True))
-        joined = _replicate(left, keys, hot).join(scattered, [*keys, _SALT], how)
-        # A hot key has matches by definition, so a copy that met an empty part is not an unmatched row.
-        joined = joined.where(F.col(_PARTS).isNull() | F.col(_MATCHED))
-    return joined.drop(_PARTS, _SALT, _MATCHED)
+    if heavy == "right":
+        return _join_in_parts(left, right, keys, how, right_hot=hot_keys(right, keys))
+    return _join_in_parts(left, right, keys, how, left_hot=hot_keys(left if left_keys is None else left_keys, keys))
+
+
+def salted_left_joins(
+    base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], unique_base: bool = False
+) -> DataFrame:
+    """Left-join several tables in turn. A key that is hot in any of them stays split in all later joins.
+
+    ``unique_base`` vouches that no key repeats in ``base``, which saves looking for hot ones there.
+    """
+    hot_so_far = None if unique_base else hot_keys(base, keys)
+    for other in others:
+        hot = hot_keys(other, keys)
+        base = _join_in_parts(base, other, keys, "left", hot_so_far, hot)
+        if hot_so_far is None:
+            hot_so_far = hot
+        elif hot is not None:
+            hot_so_far = hot_so_far.union(hot).groupBy(*map(quoted, keys)).agg(F.max(_PARTS).alias(_PARTS))
+    return base
 
 
 @contextmanager
 def repeated_join(heavy: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Salt, shuffle and cache ``heavy`` once, and yield a function that inner-joins any table to it."""
     hot = hot_keys(heavy, keys)
-    join_keys = list(keys) if hot is None else [*keys, _SALT]
-    spread = heavy if hot is None else _scatter(heavy, keys, hot)
+    join_keys = list(keys) if hot is None else [*keys, _LEFT_SALT]
+    spread = heavy if hot is None else _scatter(heavy, keys, hot, _LEFT_SALT)
     prepared = spread.repartition(*join_keys).sortWithinPartitions(*join_keys).persist()
 
     def join(other: DataFrame) -> DataFrame:
-        return prepared.join(other if hot is None else _replicate(other, keys, hot), join_keys).drop(_PARTS, _SALT)
+        copies = other if hot is None else _replicate(other, keys, hot, _LEFT_SALT)
+        return prepared.join(copies, join_keys).drop(_PARTS, _LEFT_SALT)
 
     try:
         yield join

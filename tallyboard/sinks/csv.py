@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyboard.operators.columns import nans_as_nulls
 from tallyboard.operators.ordering import ascending, sort_rows
@@ -15,6 +16,16 @@ from tallyboard.sources.csv import DIALECT
 ROWS_PER_FILE = 1_000_000
 
 
+def _in_file_order(df: DataFrame, sort_by: Sequence[str], single_file: bool) -> DataFrame:
+    if single_file:
+        whole = df.repartition(1)
+        return whole.sortWithinPartitions(*ascending(sort_by)) if sort_by else whole
+    if not sort_by:
+        return df
+    # The input partition breaks ties, so that a mass of rows with one key can still be cut into several files.
+    return sort_rows(df.withColumn("_origin", F.spark_partition_id()), [*sort_by, "_origin"]).drop("_origin")
+
+
 def sink_csv(
     df: DataFrame,
     table: str,
@@ -29,11 +40,7 @@ def sink_csv(
     one task and is meant for small extracts.
     """
     path = snapshot_path(table, run_date)
-    rows = nans_as_nulls(df)
-    if single_file:
-        rows = rows.repartition(1)
-    if sort_by:
-        rows = rows.sortWithinPartitions(*ascending(sort_by)) if single_file else sort_rows(rows, sort_by)
+    rows = _in_file_order(nans_as_nulls(df), sort_by, single_file)
     options = {**DIALECT, "emptyValue": "", "maxRecordsPerFile": 0 if single_file else ROWS_PER_FILE}
     write_audited(rows, path, lambda counted: counted.write.mode("overwrite").options(**options).csv(path), start)
     return path

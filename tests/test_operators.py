@@ -92,6 +92,28 @@ def test_a_hot_key_is_joined_by_several_tasks(spark):
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 100
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_that_is_hot_in_one_table_stays_split_through_later_joins(spark):
+    big = materialize(spark.range(300).withColumn("key", F.lit("hot")))
+    small = literal_table(spark, [("hot", 1)], "key string, y int")
+    joined = joins.join_outer_many([big, small], ["key"])
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 100
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_chain_of_joins_is_exact_when_keys_are_hot_on_both_sides(spark):
+    def table(name, **sizes):
+        keys = [key for key, size in sizes.items() for _ in range(size)] + [None] * 5
+        return materialize(
+            literal_table(spark, [(key, n % 5) for n, key in enumerate(keys)], f"key string, {name} int")
+        )
+
+    base = table("x", everywhere=8, only_base=9, in_first=1, in_last=2)
+    first, last = table("y", everywhere=7, in_first=9, stray=9), table("z", everywhere=6, in_first=1, in_last=9)
+    expected = rows_of(base.join(first, "key", "left").join(last, "key", "left"))
+    assert_rows(joins.join_left_many(base, [first, last], ["key"]), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_splitting_off_hot_keys_keeps_every_row_once(spark):
     crowded, rare = [("hot", 1)] * 5 + [(None, n) for n in range(5)], [("a", 1), ("a", 1), ("b", None)]
