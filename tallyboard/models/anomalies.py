@@ -69,7 +69,7 @@ def anomaly_scores(facts: Tables, teams: DataFrame, review_score: float = REVIEW
     metrics = [name for name in rows.columns if name not in AGENT_DAY]
     figures = ((F.avg(name) if name in MEAN_METRICS else F.sum(name)).alias(name) for name in metrics)
     days = materialize(rows.groupBy(*AGENT_DAY).agg(*figures))
-    norms = _norms(materialize(_histories(days, metrics))).join(teams, "login", "left")
+    norms = _norms(materialize(_histories(days, metrics)))
 
     def score(value: Column, place: Column) -> Column:
         return F.abs(value - F.get("usual", place)) / F.get("sigma", place)
@@ -77,7 +77,8 @@ def anomaly_scores(facts: Tables, teams: DataFrame, review_score: float = REVIEW
     return (
         days.select(*AGENT_DAY, F.array(*metrics).cast("array<double>").alias("values"))
         .where(F.array_max("values").isNotNull())
-        .join(norms, "login")
+        .join(norms, "login", "left")
+        .join(teams, "login", "left")
         .withColumn("scores", F.transform("values", score))
         .withColumn("worst", (F.array_position("scores", F.array_max("scores")) - 1).cast("int"))
         .select(

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from tallyboard.filesystem import input_bytes
 
 
+def task_count(df: DataFrame, bytes_per_task: int) -> int:
+    """Enough tasks to fill the cluster, and more if what ``df`` reads is large."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(input_bytes(df) / bytes_per_task))
+
+
 def balance_files(files: DataFrame, bytes_per_task: int) -> DataFrame:
     """Give costly per-file work enough tasks to fill the cluster, but not one per handful of tiny files."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = files.rdd.getNumPartitions()
     if tasks < cores:
         return files.repartition(cores, "src_file")
-    wanted = max(cores, math.ceil(input_bytes(files) / bytes_per_task))
-    return files.coalesce(min(wanted, tasks))
+    return files.coalesce(min(task_count(files, bytes_per_task), tasks))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyboard.filesystem import input_bytes
 from tallyboard.functions.names import as_column, quoted
 from tallyboard.functions.numbers import all_of
+from tallyboard.operators.sizing import task_count
 
 # Rows of one key that a single task may be handed before the key is split.
 HOT_KEY_ROWS_SETTING = "spark.tallyboard.hotKeyRows"
@@ -27,6 +28,7 @@ MAX_HOT_KEYS = 1000
 _PARTS_PER_TASK = 4
 _PROBES_PER_HOT_KEY = 100
 _SMALL_INPUT_BYTES_PER_ROW = 16
+_STORED_BYTES_PER_CACHED_PARTITION = 32 * 2**20
 _PARTS, _LEFT_SALT, _RIGHT_SALT, _MATCHED = "_parts", "_left_salt", "_right_salt", "_matched"
 
 
@@ -155,7 +157,9 @@ def repeated_join(heavy: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[D
     hot = hot_keys(heavy, keys)
     join_keys = list(keys) if hot is None else [*keys, _LEFT_SALT]
     spread = heavy if hot is None else _scatter(heavy, keys, hot, _LEFT_SALT)
-    prepared = spread.repartition(*join_keys).sortWithinPartitions(*join_keys).persist()
+    # Adaptive execution does not resize a cached table, so its partitions are fitted to the input here.
+    partitions = task_count(heavy, _STORED_BYTES_PER_CACHED_PARTITION)
+    prepared = spread.repartition(partitions, *join_keys).sortWithinPartitions(*join_keys).persist()
 
     def join(other: DataFrame) -> DataFrame:
         copies = other if hot is None else _replicate(other, keys, hot, _LEFT_SALT)

@@ -85,64 +85,79 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return found
 
 
-def _sheet_rows(content: bytes, active_sheet: bool) -> Iterator[tuple[int, dict[int, Cell]]]:
-    """Each stored row's number and its non-empty cells by column index; raises if the file is damaged."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    if broken := archive.testzip():
-        raise ValueError(f"{broken} is corrupt")
-    book_path = _linked_parts(archive, "")["officeDocument"]
-    book, parts = ElementTree.fromstring(archive.read(book_path)), _linked_parts(archive, book_path)
-    sheets = [
-        archive.getinfo(parts[value])
-        for sheet in book.iterfind("{*}sheets/{*}sheet")
-        for name, value in sheet.items()
-        if name.endswith("}id")
-    ]
-    view = book.find("{*}bookViews/{*}workbookView")
-    sheet = sheets[int(view.get("activeTab", 0)) if active_sheet and view is not None else 0]
-
-    def optional_part(kind: str) -> ElementTree.Element:
-        return ElementTree.fromstring(archive.read(parts[kind]) if kind in parts else "<absent/>")
-
-    strings = [_string_of(item) for item in optional_part("sharedStrings").iterfind("{*}si")]
-    styles = optional_part("styles")
-    codes = {int(f.attrib["numFmtId"]): f.get("formatCode") for f in styles.iterfind("{*}numFmts/{*}numFmt")}
-    from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
+def _kinds_by_style(styles: ElementTree.Element, date_kind: str) -> dict[str, str]:
+    """Whether each cell style shows a number, a date or a duration."""
+    custom = styles.iterfind("{*}numFmts/{*}numFmt")
+    codes = {int(entry.attrib["numFmtId"]): entry.get("formatCode") for entry in custom}
     format_ids = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
-    kinds = {
-        str(style): _number_kind(format_id, codes.get(format_id), DATE_1904 if from_1904 else DATE_1900)
+    return {
+        str(style): _number_kind(format_id, codes.get(format_id), date_kind)
         for style, format_id in enumerate(format_ids)
     }
-    row_tag, cell_tag, value_tag, inline_tag = (book.tag.removesuffix("workbook") + n for n in ("row", "c", "v", "is"))
 
-    def read_cell(cell: ElementTree.Element) -> Cell | None:
-        stored_as, value = cell.get("t", "n"), cell.findtext(value_tag)
+
+class _OpenWorkbook:
+    """A workbook with its shared strings and styles loaded. Opening or reading a damaged one raises."""
+
+    def __init__(self, content: bytes):
+        self._archive = zipfile.ZipFile(io.BytesIO(content))
+        if broken := self._archive.testzip():
+            raise ValueError(f"{broken} is corrupt")
+        book_path = _linked_parts(self._archive, "")["officeDocument"]
+        self._book = ElementTree.fromstring(self._archive.read(book_path))
+        self._parts = _linked_parts(self._archive, book_path)
+        self._namespace = self._book.tag.removesuffix("workbook")
+        self._strings = [_string_of(item) for item in self._optional_part("sharedStrings").iterfind("{*}si")]
+        from_1904 = any(options.get("date1904") in ("1", "true") for options in self._book.iterfind("{*}workbookPr"))
+        self._kinds = _kinds_by_style(self._optional_part("styles"), DATE_1904 if from_1904 else DATE_1900)
+
+    def _optional_part(self, kind: str) -> ElementTree.Element:
+        return ElementTree.fromstring(self._archive.read(self._parts[kind]) if kind in self._parts else "<absent/>")
+
+    def _sheet(self, active: bool) -> zipfile.ZipInfo:
+        sheets = [
+            self._archive.getinfo(self._parts[link])
+            for sheet in self._book.iterfind("{*}sheets/{*}sheet")
+            for attribute, link in sheet.items()
+            if attribute.endswith("}id")
+        ]
+        view = self._book.find("{*}bookViews/{*}workbookView")
+        return sheets[int(view.get("activeTab", 0)) if active and view is not None else 0]
+
+    def _cell(self, element: ElementTree.Element) -> Cell | None:
+        """A formula counts as its cached result. Empty cells and error cells give nothing."""
+        stored_as, value = element.get("t", "n"), element.findtext(f"{self._namespace}v")
         if stored_as == "inlineStr":
-            inline = cell.find(inline_tag)
+            inline = element.find(f"{self._namespace}is")
             return None if inline is None else (TEXT, _string_of(inline))
         if stored_as == "str" and value is not None:
             return TEXT, value
         if stored_as == "e" or not value:
             return None
         if stored_as == "s":
-            return TEXT, strings[int(value)]
+            return TEXT, self._strings[int(value)]
         if stored_as == "b":
             return TEXT, "FALSE" if value == "0" else "TRUE"
         if stored_as == "d":
-            return TEXT, value[:19].replace("T", " ")
+            return TEXT, value.removesuffix("Z").partition(".")[0].replace("T", " ")
         digits = str(int(value)) if value.isdigit() else np.format_float_positional(float(value) + 0.0, trim="-")
-        return kinds.get(cell.get("s", "0"), NUMBER), digits
-
-    column_index, row_no = cache(_column_index), 0
-    for _, element in ElementTree.iterparse(archive.open(sheet)):
-        if element.tag == row_tag:
-            row_no, index, cells = int(element.get("r", row_no + 1)), -1, {}
-            for cell in element.findall(cell_tag):
-                letters = cell.get("r", "").rstrip("0123456789")
+        return self._kinds.get(element.get("s", "0"), NUMBER), digits
+
+    def rows(self, active_sheet: bool) -> Iterator[tuple[int, dict[int, Cell]]]:
+        """Each filled row of the active or else the first sheet: its number, and its cells by column index."""
+        row_tag, cell_tag = f"{self._namespace}row", f"{self._namespace}c"
+        column_index, row_no = cache(_column_index), 0
+        for _, row in ElementTree.iterparse(self._archive.open(self._sheet(active_sheet))):
+            if row.tag != row_tag:
+                continue
+            # A row or cell that does not state its position follows the previous one.
+            row_no, index, cells = int(row.get("r", row_no + 1)), -1, {}
+            for element in row.findall(cell_tag):
+                letters = element.get("r", "").rstrip("0123456789")
                 index = column_index(letters) if letters else index + 1
-                if found := read_cell(cell):
-                    cells[index] = found
-            element.clear()
+                if cell := self._cell(element):
+                    cells[index] = cell
+            row.clear()
             if cells:
                 yield row_no, cells
 
@@ -167,7 +182,7 @@ def _file_records(content: bytes, header_row: int | None, headers: list[str], ke
     """
     header, positions, rows = {}, {}, []
     try:
-        for row_no, cells in _sheet_rows(content, active_sheet=header_row is None):
+        for row_no, cells in _OpenWorkbook(content).rows(active_sheet=header_row is None):
             if row_no == header_row:
                 header, positions = cells, _header_positions(cells)
             elif keep_rows and row_no > (header_row or 0):
