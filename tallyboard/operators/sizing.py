@@ -15,9 +15,9 @@ def task_count(df: DataFrame, bytes_per_task: int) -> int:
 
 
 def balance_files(files: DataFrame, bytes_per_task: int) -> DataFrame:
-    """Give costly per-file work enough tasks to fill the cluster, but not one per handful of tiny files."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = files.rdd.getNumPartitions()
-    if tasks < cores:
-        return files.repartition(cores, "src_file")
-    return files.coalesce(min(task_count(files, bytes_per_task), tasks))
+    """Spread files evenly over the cluster, however they were stored.
+
+    A scan may put a whole row group of an archive into one task, or a handful of tiny files into each of
+    thousands. Moving a file's bytes costs far less than working on it.
+    """
+    return files.repartition(task_count(files, bytes_per_task), "src_file")

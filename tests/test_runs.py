@@ -3,13 +3,15 @@
 import pytest
 
 from tallyboard.cli import main
+from tallyboard.incremental.mail_volume import StoredMailVolume
 from tallyboard.plans import jobs, sql
 from tallyboard.plans.run import AUDIT_TABLE, TASKS, ScorecardRun, csv_table
 from tallyboard.plans.scorecard import SCORECARD_TABLE
 from tallyboard.quality.sql import ROSTER_CONFLICTS
 from tallyboard.sinks.outputs import RunOutput
+from tallyboard.streaming.mails import MailVolumeStream
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.tables import file_times
+from tests.tables import at, day, file_times, sheet, source_frame, write_tables
 from tests.workbook_files import write_files
 
 RUN_DATE = "2023-01-12"
@@ -99,3 +101,18 @@ def test_the_delivery_check_signals_faults_in_its_exit_status(tmp_path):
     uploads = write_files(tmp_path / "in", {"site/NOMINATION.xlsx": b"cut short"})
     assert main(["check", "--input", uploads, "--output", str(tmp_path / "out")]) == 1
     assert main(["check", "--input", str(tmp_path / "nowhere"), "--output", str(tmp_path / "out")]) == 2
+
+
+def test_streams_and_merges_from_the_command_line(spark, tmp_path):
+    mails = sheet([("FR", at("2023-01-09 10:00"), "ADT_A", "T")] * 2)
+    expected, output = [(day("2023-01-09"), "adt_a", 0, 2)], str(tmp_path / "out")
+
+    job = MailVolumeStream(spark, str(tmp_path / "live"), f"{output}/stream_mail_volume")
+    job.deliver(source_frame(spark, "mail_messages", mails))
+    assert main(["follow", "mail_volume", "--input", job.inbox, "--output", output]) == 0
+    assert_rows(job.result(), expected)
+
+    loaded = write_tables(tmp_path / "loaded", mail_messages=mails)
+    assert main(["merge", "mail_volume", "--input", loaded, "--output", output, "--run-date", "2023-02-01"]) == 0
+    stored = StoredMailVolume(spark, f"{output}/stored_mail_volume").table.read()
+    assert_rows(stored.select(job.result().columns), expected)
