@@ -44,7 +44,14 @@ def _segments(mixes: DataFrame, centres: Sequence[Point]) -> list[Row]:
     return sorted(summary.collect())
 
 
+def _next_centres(segments: Sequence[Row], k: int) -> list[Point]:
+    """Each segment's mean. An unused segment restarts at an agent that fits its own segment worst."""
+    outliers = sorted((segment.farthest for segment in segments if segment.farthest.distance), reverse=True)
+    return [segment.mean for segment in segments] + [outlier.mix for outlier in outliers[: k - len(segments)]]
+
+
 def _centres(mixes: DataFrame, k: int) -> list[Point]:
+    """The last centres that used all ``k`` segments or fitted exactly; failing that, simply the last."""
     # The nearest of these corners is the largest share.
     centres = [[float(share == other) for other in SHARES] for share in SHARES]
     best, best_spread = centres, float("inf")
@@ -58,9 +65,7 @@ def _centres(mixes: DataFrame, k: int) -> list[Point]:
                 break
         elif best_spread == float("inf"):
             best = centres
-        # An unused segment restarts at the agent that fits its own segment worst.
-        outliers = sorted((segment.farthest for segment in segments if segment.farthest.distance), reverse=True)
-        following = [segment.mean for segment in segments] + [outlier.mix for outlier in outliers[: k - len(segments)]]
+        following = _next_centres(segments, k)
         if following == centres:
             break
         centres = following

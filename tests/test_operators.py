@@ -114,6 +114,17 @@ def test_a_chain_of_joins_is_exact_when_keys_are_hot_on_both_sides(spark):
     assert_rows(joins.join_left_many(base, [first, last], ["key"]), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_return_to_the_same_tasks_after_shuffle_files_are_lost(spark):
+    big = materialize(spark.range(300).withColumn("key", F.lit("hot"))).repartition(F.col("id") % 7)
+    joined = skew.salted_join(big, literal_table(spark, [("hot", 1)], "key string, y int"), ["key"])
+    placed = joined.withColumn("task", F.spark_partition_id())
+    before = sorted(placed.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(placed.collect()) == before
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_splitting_off_hot_keys_keeps_every_row_once(spark):
     crowded, rare = [("hot", 1)] * 5 + [(None, n) for n in range(5)], [("a", 1), ("a", 1), ("b", None)]
