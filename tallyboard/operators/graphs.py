@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import or_zero
 from tallyboard.operators.rows import stack
-from tallyboard.operators.skew import repeated_join, salted_join
+from tallyboard.operators.skew import balanced_join, repeated_join
 from tallyboard.scratch import materialize, materialize_measured
 
 _RANK_STEPS_PER_WRITE = 5
@@ -29,10 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
     )
     while True:
-        jumped = salted_join(edges, _smallest_parents(edges).toDF("parent", "smallest"), ["parent"], "left").select(
+        jumped = balanced_join(edges, _smallest_parents(edges).toDF("parent", "smallest"), ["parent"], "left").select(
             node, F.coalesce(smallest, parent).alias("parent"), smallest.isNotNull().alias("moved")
         )
-        hooked = salted_join(jumped, _smallest_parents(jumped), ["node"]).select(
+        hooked = balanced_join(jumped, _smallest_parents(jumped), ["node"]).select(
             F.when(parent == smallest, node).otherwise(parent).alias("node"),
             smallest.alias("parent"),
             (F.col("moved") | (parent != smallest)).alias("moved"),
@@ -53,7 +53,7 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     chain, some node would have been just within reach.
     """
     known = parents.select(F.col("node").alias("root"), F.lit(False).alias("done"))
-    walks = salted_join(parents.withColumn("root", F.col("parent")), known, ["root"], "left").select(
+    walks = balanced_join(parents.withColumn("root", F.col("parent")), known, ["root"], "left").select(
         "node", "parent", "root", F.lit(1).cast("long").alias("hops"), F.col("done").isNull().alias("done")
     )
     finished = []
@@ -66,7 +66,7 @@ def chain_roots(parents: DataFrame) -> DataFrame:
         onward = stack([*finished, unfinished]).select(
             F.col("node").alias("root"), F.struct("root", "hops", "done").alias("next")
         )
-        walks = salted_join(unfinished, onward, ["root"]).select(
+        walks = balanced_join(unfinished, onward, ["root"]).select(
             "node", "parent", "next.root", (F.col("hops") + F.col("next.hops")).alias("hops"), "next.done"
         )
 
@@ -83,7 +83,7 @@ def _node_weights(edges: DataFrame) -> DataFrame:
 
 def _rank_links(edges: DataFrame, nodes: DataFrame, size: int, sinks: int) -> DataFrame:
     """The ``share`` of each ``sender``'s part that each ``receiver`` gets in a step. A null node is the common part."""
-    senders = salted_join(edges, nodes.withColumnRenamed("node", "source"), ["source"])
+    senders = balanced_join(edges, nodes.withColumnRenamed("node", "source"), ["source"])
     along_edges = senders.select("source", "target", (F.col("weight") / F.col("weight_out")).alias("share"))
     from_common = along_edges.groupBy("target").agg(F.sum("share").alias("share"))
     from_sinks = nodes.where("weight_out = 0").select(F.col("node").alias("source"), F.lit(1 / size).alias("share"))

@@ -30,6 +30,18 @@ _PROBES_PER_HOT_KEY = 100
 _SMALL_INPUT_BYTES_PER_ROW = 16
 _STORED_BYTES_PER_CACHED_PARTITION = 32 * 2**20
 _PARTS, _LEFT_SALT, _RIGHT_SALT, _MATCHED = "_parts", "_left_salt", "_right_salt", "_matched"
+_FENCE = "_fence"
+
+
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose heavy keys adaptive execution can always split, by their measured shuffle size.
+
+    Spark only splits a join whose sides come straight from a shuffle and whose partitioning nothing later relies
+    on. An extra key, always 0 but opaque to the optimizer, ensures both. A side that is small enough is still
+    broadcast. The optional side of an outer join is never split, so it should hold few rows per key.
+    """
+    fence = F.hash(as_column(keys[0])).bitwiseAND(0)
+    return left.withColumn(_FENCE, fence).join(right.withColumn(_FENCE, fence), [*keys, _FENCE], how).drop(_FENCE)
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
