@@ -1,4 +1,7 @@
-"""Corpus jobs with their production settings. Each takes a session and a folder of Parquet tables."""
+"""Corpus jobs with their production settings.
+
+Most take a session and a folder of Parquet tables. Those that also need labels or edits take DataFrames.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +10,20 @@ from pyspark.sql import functions as F
 
 from tallyboard import filesystem
 from tallyboard.llm.decontamination import mark_contamination
+from tallyboard.llm.embedding_dedup import group_similar_vectors
+from tallyboard.llm.html_extraction import extract_main_text, fit_content_model
 from tallyboard.llm.language import identify_language, identify_page_language
+from tallyboard.llm.licenses import scan_licenses
 from tallyboard.llm.mixing import cyclic_weights, plan_mixture
 from tallyboard.llm.sharding import assign_shards
 from tallyboard.llm.simhash import group_near_duplicates
+from tallyboard.llm.token_counts import TokenCounter, apply_edits, index_tokens
 from tallyboard.llm.trigrams import fit_trigram_model
+from tallyboard.llm.url_filter import ALLOW, BLOCK, fit_url_model, judge_urls
 from tallyboard.operators.rows import stack
 
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+MIN_COSINE = 0.93
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 SOURCE_WEIGHTS, BUDGET_RATIO, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 SHARDS = 8
@@ -25,6 +35,37 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(filesystem.join(folder, f"{name}.parquet"))
 
 
+def url_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
+    """Whether to allow each page, by :data:`URL_RULES` or else by trees fitted to (``url``, ``blocked``)."""
+    judged = judge_urls(pages, fit_url_model(labelled_urls, seed=SEED), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def page_texts(pages: DataFrame, labelled_pages: DataFrame) -> DataFrame:
+    """Each page's main text and its length, by a model fitted to (``html``, ``main_text``)."""
+    extracted = extract_main_text(pages, fit_content_model(labelled_pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "confidence")
+
+
+def revised_token_counts(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Each document's tokens as it is and after its ``edits``, and how much text the second count had to encode."""
+    counter = TokenCounter(documents.sparkSession, vocabulary)
+    indexed = index_tokens(documents, counter).withColumn("before", F.col("n_tokens"))
+    return apply_edits(indexed, counter).select(
+        "doc_id", F.col("before").alias("n_tokens"), F.col("n_tokens").alias("n_tokens_edited"), "reencoded_chars"
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, the strictest of their terms, and the sentences that show it."""
+    return scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        "terms",
+        F.array_join("sentence_ids", ",").alias("sentence_ids"),
+    )
+
+
 def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document (``doc_id``) and every page (``page_id``).
 
@@ -58,6 +99,11 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates under its label, its group, and whether it is the one to keep."""
+    return group_similar_vectors(read_table(spark, folder, "embeddings"), MIN_COSINE, seed=SEED, keep=["vec_id"])
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mixture takes from each document, beside its source's size and target."""
     documents = read_table(spark, folder, "documents")
