@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Block elements, by the part that they play in a layout.
@@ -40,10 +40,7 @@ HINTS = {
 }
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
-    "title video".split()
-)
+_UNSEEN = frozenset("audio button canvas datalist iframe noframes noscript object select svg template video".split())
 _FRAME = frozenset(("html", "head", "body"))
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
@@ -63,6 +60,19 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 
+# Whatever is left open runs to the end of the page, as in a browser. The standard library's parser searches again
+# from each "<" instead, which takes quadratic time and turns the markup of a page that was cut short into text.
+_IN_TAG = r"""(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)|[^>])*+"""
+_TOKEN = re.compile(
+    r"<!(?=--).*?(?:-->|\Z)"
+    rf"|<(script|style|textarea|title)(?=[\s>]){_IN_TAG}(?<!/)>.*?(?:</\1[^>]*+>?|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_IN_TAG})>?"
+    r"|<[!?/][^>]*+>?"
+    r"|(.[^<]*+)",
+    re.IGNORECASE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+
 
 class Node(NamedTuple):
     """An element, or a run of ``text`` that has the ``kind`` of its element. Parents come before their children."""
@@ -84,37 +94,37 @@ class _Open(NamedTuple):
     linked: bool
 
 
-def _hints(attributes: dict[str, str | None]) -> int:
-    words = _NAME_WORD.findall(" ".join(attributes.get(name) or "" for name in _NAMING))
+def _hints(attributes: dict[str, str]) -> int:
+    words = _NAME_WORD.findall(" ".join(attributes.get(name, "") for name in _NAMING))
     return sum({_HINT_OF.get(word.lower(), 0) for word in words})
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-class _Outliner(HTMLParser):
+class _Outliner:
     """Repairs missing and stray end tags much as a browser does, without recursion."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.nodes = [Node(-1, 0, 0)]
         self._stack = [_Open("", "", 0, False, False)]
         self._open_tags = Counter()
         self._run, self._link_chars, self._after_break = [], 0, False
 
-    def _end_run(self) -> None:
+    def end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
             parent = self._stack[-1].node
             element = self.nodes[parent]
-            self.nodes.append(Node(parent, element.depth + 1, element.kind, 0, "", text, min(self._link_chars, len(text))))
+            link_chars = min(self._link_chars, len(text))
+            self.nodes.append(Node(parent, element.depth + 1, element.kind, text=text, link_chars=link_chars))
         self._run, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
         while True:
             top = self._stack[-1]
             if top.node != self._stack[-2].node:
-                self._end_run()
+                self.end_run()
             self._open_tags[self._stack.pop().tag] -= 1
             if top.tag == tag:
                 return
@@ -122,11 +132,11 @@ class _Outliner(HTMLParser):
     def _line_break(self, tag: str) -> None:
         """One break is white space; a second in a row, or a rule, starts a new block."""
         if tag == "hr" or self._after_break:
-            self._end_run()
+            self.end_run()
         self._run.append(" ")
         self._after_break = True
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("br", "hr") and not self._stack[-1].hidden:
             self._line_break(tag)
         if tag in _VOID or tag in _FRAME:
@@ -135,41 +145,43 @@ class _Outliner(HTMLParser):
         while kind and not self._open_tags["template"] and self._stack[-1].block_tag in ("p", *_CLOSES.get(tag, ())):
             self._close(self._stack[-1].block_tag)
 
-        attributes, top = dict(attrs), self._stack[-1]
+        top = self._stack[-1]
         hints = _hints(attributes) if attributes else 0
         hidden = top.hidden or tag in _UNSEEN or bool(attributes) and _is_hidden(attributes)
         node = top.node
         if kind and not hidden:
-            self._end_run()
-            node = len(self.nodes)
-            self.nodes.append(Node(top.node, self.nodes[top.node].depth + 1, kind, hints, f"{tag}.{attributes.get('class')}"))
+            self.end_run()
+            node, look = len(self.nodes), tag + attributes.get("class", "")
+            self.nodes.append(Node(top.node, self.nodes[top.node].depth + 1, kind, hints, look))
         linked = top.linked or "href" in attributes or tag == "label"
         self._stack.append(_Open(tag, tag if kind else top.block_tag, node, hidden, linked))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _HEADINGS and self._stack[-1].block_tag in _HEADINGS:
             tag = self._stack[-1].block_tag
         if self._open_tags[tag]:
             self._close(tag)
         elif tag == "p" and not self._stack[-1].hidden:
-            self._end_run()
+            self.end_run()
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         top = self._stack[-1]
         if not top.hidden:
             self._run.append(data)
             self._link_chars += len(data.strip()) * top.linked
             self._after_break &= data.isspace()
 
-    def close(self) -> None:
-        super().close()
-        self._end_run()
-
 
 def outline(html: str) -> list[Node]:
     """The nodes of a whole page in document order, with character references decoded and white space collapsed."""
     outliner = _Outliner()
-    outliner.feed(_ENDLESS_REFERENCE.sub("�", html))
-    outliner.close()
+    for _, closing, tag, inside, text in _TOKEN.findall(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)):
+        if text:
+            outliner.text(unescape(text))
+        if tag and not closing:
+            outliner.start(tag.lower(), {name.lower(): value for name, value in _ATTRIBUTE.findall(inside)})
+        if closing or inside.endswith("/"):
+            outliner.end(tag.lower())
+    outliner.end_run()
     return outliner.nodes
