@@ -16,7 +16,8 @@ CARRIED = "carried"
 def carry(df: DataFrame, keep: Sequence[str] | None = None, **working: Column) -> DataFrame:
     """The ``working`` columns, beside one struct that hides the columns to ``keep`` (all by default)."""
     hidden = F.struct(*map(as_column, keep or df.columns)).alias(CARRIED)
-    return df.select(hidden, *(value.alias(name) for name, value in working.items()))
+    # The struct goes last: when Spark splits it up below an explode, it can lose track of the columns after it.
+    return df.select(*(value.alias(name) for name, value in working.items()), hidden)
 
 
 def release(df: DataFrame, *names: str, **computed: Column) -> DataFrame:

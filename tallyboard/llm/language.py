@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.names import ColumnOrName, as_column
-from tallyboard.llm.columns import CARRIED, bind, carry, release
+from tallyboard.llm.columns import bind, carry, release, with_fields
 from tallyboard.llm.trigrams import UNDETERMINED, TrigramModel, language_code
 from tallyboard.llm.urls import host_domain, host_name, host_suffix, url_host
 from tallyboard.operators.skew import balanced_join
@@ -136,7 +136,7 @@ def _identified(
     posterior = _shares(F.zip_with(expected, "votes", lambda odds, fit: odds * fit))
     best = F.array_max(F.arrays_zip(posterior, F.lit(list(model.languages))))
     decided = (
-        primed.select(CARRIED, F.inline(F.array(best)).alias("confidence", "language"))
+        with_fields(primed, best.cast("struct<confidence: double, language: string>"))
         .fillna({"confidence": 0.0, "language": UNDETERMINED})
         .withColumn("confidence", F.round("confidence", 6))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.names import ColumnOrName, as_column
 from tallyboard.functions.numbers import or_zero
-from tallyboard.llm.columns import carry, release
+from tallyboard.llm.columns import CARRIED, carry, release
 from tallyboard.operators.running import accumulate
 from tallyboard.operators.skew import balanced_join
 from tallyboard.scratch import materialize, materialize_measured
@@ -118,5 +118,5 @@ def plan_mixture(documents: DataFrame, weights: DataFrame, **options) -> DataFra
 
 def mix_sources(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """The mixture itself: each document, unchanged, as many times as :func:`plan_mixture` takes it."""
-    taken = _planned(documents, weights, **options).where(F.col("copies") > 0)
+    taken = _planned(documents, weights, **options).where(F.col("copies") > 0).select("copies", CARRIED)
     return release(taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies"))))
