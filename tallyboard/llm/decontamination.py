@@ -48,7 +48,8 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, text_offsets = joined_bytes(texts)
     edges = np.flatnonzero(np.diff(np.frombuffer(data.translate(_IN_WORD), bool), prepend=False))
     starts, stops = edges[::2], edges[1::2]
-    buffers = [None, pa.py_buffer(np.r_[0, np.cumsum(stops - starts)]), pa.py_buffer(data.translate(None, _SEPARATORS).lower())]
+    letters = data.translate(None, _SEPARATORS).lower()
+    buffers = [None, pa.py_buffer(np.r_[0, np.cumsum(stops - starts)]), pa.py_buffer(letters)]
     return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), np.searchsorted(starts, text_offsets)
 
 

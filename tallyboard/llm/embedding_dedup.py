@@ -123,7 +123,9 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterat
 
 def _nodes(rows: DataFrame) -> DataFrame:
     distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest", "space")
-    merged = distinct.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first_id"))
+    merged = distinct.agg(
+        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first_id")
+    )
     return materialize(merged.withColumn("node", F.monotonically_increasing_id()))
 
 

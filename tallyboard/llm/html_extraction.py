@@ -23,6 +23,7 @@ from tallyboard.llm.columns import with_fields
 from tallyboard.llm.layout_features import Layout
 from tallyboard.llm.sampling import sample_per_label
 from tallyboard.llm.tree_crf import edge_potentials, fit_weights, sum_product
+from tallyboard.operators.columns import select_columns
 from tallyboard.operators.rows import filter_present
 
 BLOCK_SEPARATOR = "\n\n"
@@ -70,7 +71,7 @@ def fit_content_model(
 
     Rows with a null in either column are ignored, and it is an error if none is left.
     """
-    examples = filter_present(labelled.select(as_column(html).alias("html"), as_column(main_text).alias("main")), "html", "main")
+    examples = filter_present(select_columns(labelled, [html, main_text]).toDF("html", "main"), "html", "main")
     sample = sample_per_label(examples.withColumn("any", F.lit(True)), "any", max_pages).toArrow().sort_by("html")
     if not len(sample):
         raise ValueError("There are no labelled pages to learn from")

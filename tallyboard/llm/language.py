@@ -163,7 +163,8 @@ def identify_page_language(
 ) -> DataFrame:
     """:func:`identify_language` for raw pages: their visible text, their markup's declaration and their address."""
     visible = F.regexp_replace(as_column(html), _MARKUP, " ")
-    return identify_language(pages, model, text=visible, declared=declared_language(html), host=url_host(url), **options)
+    hints = {"declared": declared_language(html), "host": url_host(url)}
+    return identify_language(pages, model, text=visible, **hints, **options)
 
 
 def keep_identified(rows: DataFrame, model: TrigramModel, label: str = "lang", **options) -> DataFrame:

@@ -89,7 +89,7 @@ class Layout:
         in_article, in_main = (inherit(self._is(kind) & eligible) for kind in ("article", "main"))
         container = inherit(self._number * self._is(*_CONTAINERS))
 
-        # The lead container is the one with the most prose of its own, and the headline the title most likely to be its.
+        # The lead container has the most prose of its own. The headline is the title most likely to head it.
         prose = np.bincount(container, self._plain * (eligible & ~in_header), count)
         prose = prose + np.bincount(container[parent], prose * (parent != self._number), count) / 2
         standing = (1 + prose[container]) * (1 + 3 * (in_article | in_main)) * (1 + 3 * ~in_header)
@@ -114,5 +114,6 @@ class Layout:
     def features(self) -> np.ndarray:
         """One row per node. Elements fill the first half of the columns and text runs the second."""
         markup = [*(self._kind == kind for kind in range(len(KINDS))), *map(self._hinted, HINTS)]
-        shared = np.array([np.ones(len(self.root)), *markup, *self._text_features(), *self._place_features()], np.float32)
+        columns = [np.ones(len(self.root)), *markup, *self._text_features(), *self._place_features()]
+        shared = np.array(columns, np.float32)
         return np.concatenate([shared * ~self.is_text, shared * self.is_text]).T

@@ -35,7 +35,8 @@ def _sequence(text: Column, sentences: Mapping[str, str], keywords: Sequence[str
         return F.regexp_replace(F.concat_ws(" ", *matches), "^$", UNRECOGNISED)
 
     def identify(sentence: Column) -> Column:
-        return F.when(sentence.rlike(legal), bind(_normalised(sentence), identifiers)).when(sentence.rlike(r"\w"), PROSE)
+        is_legal, has_words = sentence.rlike(legal), sentence.rlike(r"\w")
+        return F.when(is_legal, bind(_normalised(sentence), identifiers)).when(has_words, PROSE)
 
     sequence = F.concat(F.array_join(F.transform(F.split(text, _SENTENCE_END), identify), " "), F.lit(" "))
     return F.when(text.rlike(legal), F.regexp_replace(sequence, f"{PROSE} (?={PROSE} )", "")).otherwise("")

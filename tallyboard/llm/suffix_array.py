@@ -61,7 +61,8 @@ class SuffixArray:
         while len(going := np.flatnonzero(low < high)):
             middle = (low[going] + high[going]) // 2
             positions = self.order[middle]
-            tokens, starts, lengths = sought = Patterns(patterns.tokens, patterns.starts[going], patterns.lengths[going])
+            tokens, starts, lengths = patterns.tokens, patterns.starts[going], patterns.lengths[going]
+            sought = Patterns(tokens, starts, lengths)
             shared = self._shared_length(positions, sought, np.minimum(shared_low[going], shared_high[going]))
             later = np.where(shared == lengths, past_equals, self.tokens[positions + shared] < tokens[starts + shared])
             low[going[later]], shared_low[going[later]] = middle[later] + 1, shared[later]

@@ -75,7 +75,8 @@ def test_only_affected_documents_are_removed_in_one_pass(spark):
     rows, items = planted()
     clean = drop_contaminated(documents(spark, rows), literal_table(spark, items, ITEMS))
     assert plan_of(clean).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(clean)
-    assert [row["doc_id"] for row in records(clean)] == [key for key, text in rows if not plain_findings(text, items)[1]]
+    expected = [key for key, text in rows if not plain_findings(text, items)[1]]
+    assert [row["doc_id"] for row in records(clean)] == expected
 
 
 def test_every_benchmark_suffix_gets_its_longest_match_and_a_true_location(spark):

@@ -60,8 +60,10 @@ def test_odd_vectors_labels_and_ids(spark):
     loners = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]]
     rows = [(key, vector, 0) for key, vector in enumerate(loners * 2)] + [(20, [1, 2], None), (21, [1, 2], None)]
     expected = [(key, 0, key, True) for key, _, _ in rows]
-    rows += [(30, [1, 2], 0), (30, [1, 2], 0), (31, [1e30, 2e30], 0), (None, [1, 2], 0), (32, [1, 2, 0], 0), (33, [-1, -2], 0)]
-    expected += [(30, 3, 30, True)] * 2 + [(31, 3, 30, False), (None, 3, 30, False), (32, 0, 32, True), (33, 0, 33, True)]
+    rows += [(30, [1, 2], 0), (30, [1, 2], 0), (31, [1e30, 2e30], 0), (None, [1, 2], 0)]
+    expected += [(30, 3, 30, True), (30, 3, 30, True), (31, 3, 30, False), (None, 3, 30, False)]
+    rows += [(32, [1, 2, 0], 0), (33, [-1, -2], 0)]
+    expected += [(32, 0, 32, True), (33, 0, 33, True)]
     found = group_similar_vectors(with_awkward_columns(literal_table(spark, rows, SCHEMA), "vector", "kept"))
     assert_rows(found.select(*RESULT), expected)
     assert_passed_through(records(found))

@@ -15,7 +15,8 @@ from tests.llm.corpus import assert_passed_through, prose, records, with_awkward
 
 LABELLED = "html string, main_text string"
 TAGS = "p div li td tr h1 h2 a b span script title template svg button body br".split()
-FRAGMENTS = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), "<p hidden>", "<", "<!--", "<![", "&", "&#0;", "x "]
+FRAGMENTS = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+FRAGMENTS += ["<p hidden>", "<", "<!--", "<![", "&", "&#0;", "x "]
 
 
 def made_up_page(rng):
@@ -58,7 +59,7 @@ def test_sum_product_equals_summing_over_all_labellings():
         ('<p hidden>a<p>b<span style="display: none">c<span>d</span>e</span>f<button>g</button>', ["bf"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><h1>d</h2>e", ["a", "b", "c", "d", "e"]),
         ("<?xml?><![if x]><!-->1 < 2<svg/> <A title='>'>b</a> <a href=\"cut short", ["1 < 2 b"]),
-        *(pytest.param("a" + opening * 100_000, ["a"], id=opening) for opening in ("<a ", "<!-- ", '<a b="', "<title ")),
+        *(pytest.param("a" + start * 100_000, ["a"], id=start) for start in ("<a ", "<!-- ", '<a b="', "<title ")),
     ],
 )
 def test_broken_markup_gives_the_blocks_that_a_reader_sees(html, blocks):

@@ -37,7 +37,8 @@ def test_the_manifest_describes_every_text(spark, small_dir):
 def test_licences_are_found_where_they_are_stated_and_nowhere_else(spark, medium_dir):
     texts = {row["doc_id"]: row["text"] for row in stored(medium_dir, "documents").to_pylist()}
     stating = {key for key, text in texts.items() if "ed under " in text or "All rights reserved" in text}
-    assert stating and {row["doc_id"] for row in records(jobs.document_licenses(spark, medium_dir)) if row["terms"]} == stating
+    found = {row["doc_id"] for row in records(jobs.document_licenses(spark, medium_dir)) if row["terms"]}
+    assert stating and found == stating
 
 
 def test_each_stage_acts_on_its_planted_cases_and_keeps_the_rest(spark, small_dir, tmp_path):

@@ -40,7 +40,8 @@ def test_each_hint_decides_an_ambiguous_page_and_none_overturns_a_clear_one(spar
         ("http://wrong.de/", f'<html lang="de">{ENGLISH}', "en"),
         (None, None, "und"),
     ]
-    pages = literal_table(spark, [*((*row, None) for row in neighbours), *expected], "url string, html string, truth string")
+    rows = [*((*row, None) for row in neighbours), *expected]
+    pages = literal_table(spark, rows, "url string, html string, truth string")
     found = identify_page_language(pages, model).where("truth IS NOT NULL")
     assert_rows(found.select("url", "html", "language"), expected)
 

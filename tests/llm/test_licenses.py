@@ -12,15 +12,15 @@ software, to deal in the Software without restriction, subject to the following
 
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
 Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
-BSD_GRANT = """Copyright 1999 Example, Inc. All rights reserved. Redistribution and use in source and binary forms, with or
-without modification, are permitted provided that the following conditions are met:\n"""
+BSD_GRANT = """Copyright 1999 Example, Inc. All rights reserved. Redistribution and use in source and binary forms,
+with or without modification, are permitted provided that the following conditions are met:\n"""
 SOURCE = "1. Redistributions of source code must retain the above copyright notice.\n"
 BINARY = "2. Redistributions in binary form must reproduce the above copyright notice.\n"
-NAMES = """3. Neither the name of Example, Inc. nor the names of its contributors may be used to endorse or promote products
-derived from this software without specific prior written permission."""
-GPL = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later
-version. You should have received a copy of the GNU General Public License along with this program."""
+NAMES = """3. Neither the name of Example, Inc. nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+GPL = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any
+later version. You should have received a copy of the GNU General Public License along with this program."""
 
 CASES = {
     MIT: (["MIT"], "permissive"),
@@ -30,7 +30,7 @@ CASES = {
     BSD_GRANT + BINARY + SOURCE: (["LicenseRef-incomplete"], "unknown"),
     BSD_GRANT + SOURCE + "You must also pay us. " + BINARY: (["LicenseRef-incomplete"], "unknown"),
     GPL: (["GPL-2.0-or-later"], "copyleft"),
-    "Words\nThis work is licensed under the GNU General Public License, version 3.\nMore": (["GPL-3.0-only"], "copyleft"),
+    "Words\nThis work is licensed under the GNU General Public License, version 3.\nX": (["GPL-3.0-only"], "copyleft"),
     "Released under the GNU Lesser General Public Licence v2.1": (["LGPL-2.1-only"], "copyleft"),
     "Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
     "This file is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
@@ -71,7 +71,8 @@ def test_every_row_keeps_its_columns_and_lists_its_legal_sentences(scanned):
 def test_callers_can_bring_their_own_sentences_and_rules(spark):
     table = documents(spark, [(1, "Staff only. Tell NO one!"), (2, "Tell no one. Staff only.")])
     sentences = {"audience": "staff only", "secrecy": "tell no one"}
-    found = scan_licenses(table, "text", sentences, [Rule("House", "proprietary", "audience secrecy")], ["staff", "tell"])
+    rules = [Rule("House", "proprietary", "audience secrecy")]
+    found = scan_licenses(table, sentences=sentences, rules=rules, keywords=["staff", "tell"])
     assert [row["licenses"] for row in records(found)] == [["House"], []]
 
 

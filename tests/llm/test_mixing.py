@@ -32,7 +32,8 @@ def test_every_source_ends_within_half_a_document_of_its_target(spark):
     rows += [(None, "one two two\x0bthree", None, "copies")] * 1000
     rows += [(301, None, None, "blank"), (302, " ", None, "a"), (303, "x " * 300, None, "unweighted")]
     stated = [("a", 9.0), ("b", 1.0), ("b", 1.0), (None, 0.5), ("copies", 2.0), ("blank", 1.0), ("unweighted", None)]
-    table, weights = with_awkward_columns(documents(spark, rows), "size", "copies"), literal_table(spark, stated, WEIGHTS)
+    table = with_awkward_columns(documents(spark, rows), "size", "copies")
+    weights = literal_table(spark, stated, WEIGHTS)
     options = {"budget_ratio": 1.5, "max_epochs": 2, "seed": 3}
     plan = records(plan_mixture(table, weights, **options))
     assert_passed_through(plan)

@@ -36,7 +36,8 @@ def test_fingerprints_and_groups_match_brute_force(spark):
     prints = [plain_fingerprint(text) for _, text in rows]
     groups = smallest_reachable([key for key, _ in rows], lambda i, j: (prints[i] ^ prints[j]).bit_count() <= 3)
     found = group_near_duplicates(with_awkward_columns(documents(spark, rows), "fingerprint", "COMPONENT_ID"))
-    assert_rows(found.select("doc_id", "fingerprint", "component_id"), zip([key for key, _ in rows], map(signed, prints), groups))
+    expected = zip([key for key, _ in rows], map(signed, prints), groups)
+    assert_rows(found.select("doc_id", "fingerprint", "component_id"), expected)
     assert_passed_through(records(found))
     assert len(set(groups)) < len(set(prints))
 
@@ -58,7 +59,8 @@ def test_ball_hashing_finds_every_link_and_no_other(spark, distance):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other = prose(random.Random(1), 2000), prose(random.Random(2), 50)
-    rows = [(5, one, "fr"), (5, one, "de"), (6, one + " x"), (None, one), (5, other), (8, None), (7, ""), (None, "b"), (None, "B")]
+    rows = [(5, one, "fr"), (5, one, "de"), (6, one + " x"), (None, one), (5, other)]
+    rows += [(8, None), (7, ""), (None, "b"), (None, "B")]
     table = with_awkward_columns(documents(spark, rows))
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns

@@ -23,7 +23,7 @@ from tallyboard.scratch import materialize
 from tests.llm.corpus import assert_passed_through, documents, prose, records, with_awkward_columns
 
 EDIT_LOG = "doc_id long, edit_no int, start long, length long, replacement string"
-PIECES = [" ", "  ", "\n", "\t", "\u00a0", "\x1c", "'", "s", "re", "ll", "the", "é", "\u0301", "字", "7", "42", ".", "!", "🙂"]
+PIECES = [*" \n\t\u00a0\x1c'sé\u0301字7.!🙂", "  ", "re", "ll", "the", "42"]
 texts = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 
 
@@ -58,10 +58,11 @@ def test_stored_trees_follow_a_log_of_edits_and_encode_little(spark, plain_count
     indexed = materialize(index_tokens(with_awkward_columns(documents(spark, rows), "n_tokens", "edits"), counter))
     assert all(row["n_tokens"] == plain_count(row["text"]) for row in records(indexed))
 
-    log = [(1, 2, 0, 0, "A "), (1, 1, 100_003, 20, "[NAME]"), (2, 1, 0, 0, "x"), (3, 1, 9, None, "new"), (4, 1, 2, 1, "'")]
+    log = [(1, 2, 0, 0, "A "), (1, 1, 100_003, 20, "[NAME]"), (4, 1, 2, 1, "'")]
+    log += [(2, 1, 0, 0, "x"), (3, 1, 9, None, "new")]
     log += [(None, 1, 0, 1, ""), (5, 1, -4, 99, None), (5, 2, None, 1, "x"), (6, 1, 0, 0, "x")]
     edited = records(apply_edits(attach_edits(indexed, literal_table(spark, log, EDIT_LOG)), counter))
-    expected = {1: f"A {book[:100_003]}[NAME]{book[100_023:]}", 2: None, 3: "new", 4: "it's", None: "<|endoftext|>", 5: ""}
+    expected = dict(rows) | {1: f"A {book[:100_003]}[NAME]{book[100_023:]}", 3: "new", 4: "it's", 5: ""}
     assert len(edited) == len(rows)
     assert_passed_through(edited)
     for row in edited:

@@ -16,7 +16,8 @@ def made_up_urls(seed, count):
     rng = random.Random(seed)
     for _ in range(count):
         kind = rng.choice(["plain", "plain", "deep", "tagged", "random", "suffix", "trap"])
-        host = "".join(rng.choices(string.hexdigits, k=14)) if kind == "random" else rng.choice(["news", "recipes", "library"])
+        name = rng.choice(["news", "recipes", "library"])
+        host = "".join(rng.choices(string.hexdigits, k=14)) if kind == "random" else name
         suffix = rng.choice(["zip", "top"] if kind == "suffix" else ["org", "com", "net"])
         path = "/section" * (5 if kind in ("deep", "trap") else 1) + f"/{rng.randrange(10_000)}"
         query = "?a=1&b=2&c=3&d=4" if kind in ("tagged", "trap") else ""
@@ -61,10 +62,12 @@ def test_the_longest_fitting_rule_overrides_the_model(spark):
 def test_features_of_a_worked_example(spark, untrained):
     features = "array(url_length, host_depth, path_depth, digit_ratio, host_entropy, parameters, suffix_length)"
     table = literal_table(spark, [("ab://aa.b/1/2?x&y#&z",)], "url string")
-    (row,) = records(judge_urls(table, UrlModel(untrained.suffixes, f"aggregate({features}, 0D, (a, b) -> a * 10 + b)")))
+    as_digits = UrlModel(untrained.suffixes, f"aggregate({features}, 0D, (a, b) -> a * 10 + b)")
+    (row,) = records(judge_urls(table, as_digits))
     assert row["block_probability"] == pytest.approx(20e6 + 2e5 + 2e4 + 0.1e3 + 1.5e2 + 2e1 + 1)
 
 
 def test_without_labels_everything_is_allowed(spark, untrained):
-    assert_rows(judge_urls(literal_table(spark, [("http://a.b/",)], "url string"), untrained).select("verdict"), [("allow",)])
+    judged = judge_urls(literal_table(spark, [("http://a.b/",)], "url string"), untrained)
+    assert_rows(judged.select("verdict"), [("allow",)])
     assert judge_urls(literal_table(spark, [], "url string"), untrained).count() == 0
