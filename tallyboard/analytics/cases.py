@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.analytics.mails import case_mails
@@ -15,9 +15,9 @@ from tallyboard.functions.sketches import estimated_percentiles, labelled_percen
 from tallyboard.functions.text import normalize_key, trim_label
 from tallyboard.operators.calendar import fill_calendar
 from tallyboard.operators.graphs import chain_roots, page_rank
-from tallyboard.operators.rows import filter_equals, filter_present
+from tallyboard.operators.rows import filter_equals, filter_present, stack
 from tallyboard.operators.running import accumulate, with_previous
-from tallyboard.operators.skew import salted_join, split_hot
+from tallyboard.operators.skew import balanced_join
 from tallyboard.plans.config import AUTOMATIC_LOGIN, CASE_STATUSES, CLOSED_FEED, PLACEHOLDER_CASE
 from tallyboard.scratch import materialize, materialize_measured
 
@@ -33,14 +33,19 @@ def case_closings(closures: DataFrame) -> DataFrame:
 
 def case_lifetimes(mails: DataFrame, closures: DataFrame) -> DataFrame:
     """Per mail case: its mails and authors, its first mail, and its distinct closings from then on."""
-    opened = filter_present(mails, CASE, "date_message").groupBy(CASE).agg(
-        F.count("*").alias("mails"),
-        F.count_distinct(normalize_key("cree_par")).alias("logins"),
-        F.min("date_message").alias("opened_at"),
+    opened = materialize(
+        filter_present(mails, CASE, "date_message")
+        .groupBy(CASE)
+        .agg(
+            F.count("*").alias("mails"),
+            F.count_distinct(normalize_key("cree_par")).alias("logins"),
+            F.min("date_message").alias("opened_at"),
+        )
     )
+    closed = balanced_join(case_closings(closures).select(CASE, "date_fermeture"), opened, [CASE])
     closing = F.when(F.col("date_fermeture") >= F.col("opened_at"), F.col("date_fermeture"))
     return (
-        salted_join(opened, case_closings(closures).select(CASE, "date_fermeture"), [CASE], "left", heavy="right")
+        stack([opened, closed])
         .groupBy(CASE)
         .agg(
             *(F.max(name).alias(name) for name in ("mails", "logins", "opened_at")),
@@ -115,17 +120,13 @@ def duplicate_case_roots(closures: DataFrame) -> DataFrame:
 
 
 def _with_previous_mail(mails: DataFrame) -> DataFrame:
-    """Each mail of a case with the time and login of the ``previous`` one. Copies of a mail may be merged.
+    """Each distinct mail of a case with the time and login of the ``previous`` one.
 
-    Ordinary cases need one plain window. A case too large for one task loses its copies and is cut into hours.
+    Cases are cut into hours, so that none has to fit in one task.
     """
     order = ["date_message", "login"]
-    ordinary, hot = split_hot(mails.select(CASE, *order), [CASE])
-    linked = ordinary.withColumn("previous", F.lag(F.struct(*order)).over(Window.partitionBy(CASE).orderBy(*order)))
-    if hot is None:
-        return linked
     hour = time_slot("date_message", dt.timedelta(hours=1))
-    return linked.unionByName(with_previous(hot.distinct(), [CASE], order, hour, F.struct(*order), "previous"))
+    return with_previous(mails.select(CASE, *order).distinct(), [CASE], order, hour, F.struct(*order), "previous")
 
 
 def agent_handoffs(mails: DataFrame) -> DataFrame:

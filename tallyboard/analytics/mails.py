@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.analytics.productivity import level_name
-from tallyboard.functions.dates import month_of, normalize_date, week_of
+from tallyboard.functions.dates import MONTH_FIRST, month_of, normalize_date, week_of
 from tallyboard.functions.numbers import or_zero, ratio
 from tallyboard.functions.sketches import distinct_sketch
 from tallyboard.operators.aggregate import with_agent_day
 from tallyboard.operators.columns import keys_first, nans_as_nulls
 from tallyboard.operators.rows import fill_zero, filter_present
-from tallyboard.operators.skew import salted_join
+from tallyboard.operators.skew import balanced_join
 from tallyboard.plans.config import AUTOMATIC_LOGIN
 
 # Market -> the attendance column that holds the hours staffed for it.
@@ -37,7 +39,7 @@ def daily_mails(mails: DataFrame) -> DataFrame:
     return case_mails(mails).groupBy("login", "work_date").agg(F.count("*").alias("mails"))
 
 
-def market_week_trend(mails: DataFrame, attendance: DataFrame) -> DataFrame:
+def market_week_trend(mails: DataFrame, attendance: DataFrame, formats: Sequence[str] = MONTH_FIRST) -> DataFrame:
     """Each market's weekly mails against its staffed hours and against the calendar week before."""
     sent = (
         case_mails(mails.where(F.col("market").isin(*MARKET_HOURS)))
@@ -46,7 +48,7 @@ def market_week_trend(mails: DataFrame, attendance: DataFrame) -> DataFrame:
     )
     staffed = (
         nans_as_nulls(attendance)
-        .groupBy(week_of(normalize_date("date_saisie")).alias("week_start"))
+        .groupBy(week_of(normalize_date("date_saisie", formats)).alias("week_start"))
         .agg(*(F.sum(column).alias(market) for market, column in MARKET_HOURS.items()))
         .unpivot("week_start", list(MARKET_HOURS), "market", "hours")
     )
@@ -87,7 +89,7 @@ def team_day_case_sketches(mails: DataFrame, teams: DataFrame) -> DataFrame:
     """Per team and day, the exact ``mails`` and a ``cases`` sketch of bounded size."""
     rows = case_mails(mails).select("login", "work_date", "numero_requete")
     return (
-        salted_join(rows, filter_present(teams, "equipe"), ["login"])
+        balanced_join(rows, filter_present(teams, "equipe"), ["login"])
         .groupBy("equipe", "work_date")
         .agg(F.count("*").alias("mails"), distinct_sketch(F.col("numero_requete")).alias("cases"))
     )

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyboard.functions.dates import month_of, normalize_date
+from tallyboard.functions.dates import MONTH_FIRST, month_of, normalize_date
 from tallyboard.functions.numbers import or_zero, ratio, row_total
 from tallyboard.functions.text import normalize_key
 from tallyboard.operators.aggregate import AGENT_DAY, sum_by_keys
 from tallyboard.operators.columns import nans_as_nulls
 from tallyboard.operators.ordering import rank_table
 from tallyboard.operators.rows import filter_present
-from tallyboard.operators.skew import salted_join
+from tallyboard.operators.skew import balanced_join
 from tallyboard.scratch import materialize
 from tallyboard.session import concurrently
 from tallyboard.sources.catalog import HOUR_COLUMNS
@@ -75,7 +75,7 @@ def team_leaderboard(agent_days: DataFrame) -> DataFrame:
     board = rated
     for (scope, standing), ranks in zip(standings.items(), rank_tables):
         keys = [*scope, "items_per_hour"]
-        board = salted_join(board, ranks.select(*keys, standing), keys, left_keys=rated)
+        board = balanced_join(board, ranks.select(*keys, standing), keys)
     return board.select(*rated.columns, "team_rank", "overall_percentile")
 
 
@@ -91,11 +91,11 @@ def rolling_productivity(agent_days: DataFrame, spans: Sequence[int] = ROLLING_S
     return agent_days.withColumn("_day_no", F.unix_date("work_date")).select(*AGENT_DAY, *figures)
 
 
-def attendance_streaks(attendance: DataFrame) -> DataFrame:
+def attendance_streaks(attendance: DataFrame, formats: Sequence[str] = MONTH_FIRST) -> DataFrame:
     """Each name's runs of consecutive days with hours, and the days of rest before each run."""
     rows = nans_as_nulls(attendance).select(
         normalize_key("pseudos").alias("agent"),
-        normalize_date("date_saisie").alias("work_date"),
+        normalize_date("date_saisie", formats).alias("work_date"),
         row_total(HOUR_COLUMNS).alias("hours"),
     )
     by_agent = Window.partitionBy("agent")

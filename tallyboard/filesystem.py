@@ -6,7 +6,9 @@ PySpark has no interface for these, so this is the one module that calls into th
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,11 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which PyArrow reaches a path."""
+    return re.sub(r"^s3[an]:", "s3:", qualified_uri(spark, path))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's visible entries; none if the folder is absent."""
     fs, location = _resolve(spark, folder)
@@ -61,10 +68,23 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _draft_beside(path: str) -> str:
+    return join(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
+
+
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Unless it exists, have ``write`` make a folder that readers see either whole or not at all."""
+    fs, target = _resolve(spark, path)
+    if not fs.exists(target):
+        write(draft := _draft_beside(path))
+        if fs.exists(target) or not fs.rename(_resolve(spark, draft)[1], target):
+            raise FileExistsError(f"{path} was already written by another run")
+
+
 def publish_json(spark: SparkSession, path: str, document: Any) -> None:
     """Create a small JSON file that readers see either whole or not at all."""
     fs, target = _resolve(spark, path)
-    _, draft = _resolve(spark, join(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}"))
+    _, draft = _resolve(spark, _draft_beside(path))
     stream = fs.create(draft, False)
     try:
         stream.write(bytearray(json.dumps(document).encode()))
@@ -80,12 +100,18 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     fs.deleteOnExit(location)
 
 
-def input_files(df: DataFrame) -> DataFrame:
-    """The ``uri`` of every file listed for ``df``. Unlike ``df.inputFiles()``, no name is copied into Python."""
-    spark = df.sparkSession
-    uris = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(df._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, _java_class(spark, "org.apache.spark.sql.Encoders").STRING())
-    return DataFrame(listing.toDF(), spark).toDF("uri")
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made."""
+    fs, location = _resolve(spark, path)
+    fs.delete(location, True)
+
+
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether ``df`` only picks rows and columns of a stored table, so that reading it again computes nothing."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Filter", "Project") and plan.outputSet().subsetOf(plan.inputSet()):
+        plan = plan.child()
+    return plan.nodeName() in ("LogicalRelation", "LocalRelation")
 
 
 def input_bytes(df: DataFrame) -> int:

@@ -14,7 +14,7 @@ from tallyboard.functions.dates import clock_time, month_of
 from tallyboard.incremental.batches import received_between
 from tallyboard.operators.columns import TEMPORAL_TYPES, keys_first, work_day
 from tallyboard.operators.rows import stack
-from tallyboard.operators.skew import salted_join
+from tallyboard.operators.skew import balanced_join
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.scorecard import agent_scorecard
 from tallyboard.scratch import materialize_measured
@@ -82,7 +82,7 @@ def rows_for_dates(sources: Tables, dates: Dates, config: ScorecardConfig = DEFA
     def narrowed(name: str, df: DataFrame) -> DataFrame:
         if name == CALL_REPORT_ROWS.name:
             in_reach = df.where(F.col("report_month") >= F.lit(first.replace(day=1))).select("src_file").distinct()
-            return salted_join(df, in_reach, ["src_file"])
+            return balanced_join(df, in_reach, ["src_file"])
         column = SOURCES[name].date
         if column is None:
             return df

@@ -15,11 +15,11 @@ from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.sinks.outputs import RunOutput
 from tallyboard.sources import xlsx
 from tallyboard.sources.catalog import CALL_REPORT_ROWS, DELIVERY, FLAT_SOURCES, Source, Tables, Workbook
+from tallyboard.sources.uploads import file_name
 from tallyboard.sources.workbooks import (
     MISSING,
     OK,
     decode_workbooks,
-    file_name,
     file_statuses,
     grid_rows,
     per_workbook,
@@ -95,7 +95,7 @@ class DecodedUploads:
         records = decode_workbooks(uploads, workbooks).withColumn(
             "source", F.when(F.col("src_row").isNull(), _FILE_RECORDS).otherwise(source_name)
         )
-        self._records = output.stage(RECORDS_TABLE, records, partition_by=["source"])
+        self._records = output.stage(RECORDS_TABLE, records.hint("rebalance", "source"), partition_by=["source"])
 
     @property
     def files(self) -> DataFrame:

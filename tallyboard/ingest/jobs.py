@@ -16,24 +16,27 @@ from pyspark.sql import functions as F
 from tallyboard import filesystem, scratch
 from tallyboard.ingest.deliveries import DecodedUploads, check_deliveries, delivery_faults, delivery_name, header_drift
 from tallyboard.operators.rows import filter_present
+from tallyboard.operators.sizing import balance_files
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.run import ScorecardRun
 from tallyboard.plans.scorecard import SCORECARD_TABLE
 from tallyboard.profiling.completeness import profile_shape
+from tallyboard.profiling.workbooks import WorkbookProfile
 from tallyboard.session import concurrently, together
 from tallyboard.sinks.files import restore_uploads
 from tallyboard.sinks.outputs import RunOutput
-from tallyboard.sinks.snapshots import RunDate, snapshot_path, write_audited
+from tallyboard.sinks.snapshots import RunDate, snapshot_path
 from tallyboard.sources import catalog
-from tallyboard.sources.catalog import DELIVERY, UPLOADS, Source, Tables, Workbook
+from tallyboard.sources.catalog import DELIVERY, UPLOADS, Tables, Workbook
 from tallyboard.sources.tables import scan_source, scan_source_set, source_path
-from tallyboard.sources.uploads import scan_uploads
-from tallyboard.sources.workbooks import column_kinds, decode_workbooks, faulty_files, file_name
+from tallyboard.sources.uploads import BYTES_PER_TASK, file_name, scan_uploads
+from tallyboard.sources.workbooks import column_kinds, decode_workbooks, faulty_files
 
 log = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "quarantined_files"
 FAULTS_TABLE = "delivery_faults"
+PROFILE_TABLE = "workbook_profile"
 LOADED_FOLDER = "loaded"
 
 # The month that the standard file names, such as "FDP JANV", stand for.
@@ -48,15 +51,17 @@ def _is_archive(spark: SparkSession, input_dir: str) -> bool:
 
 def load_uploads(spark: SparkSession, input_dir: str) -> DataFrame:
     """All uploads, from wherever ``input_dir`` keeps them."""
-    return scan_source(spark, input_dir, UPLOADS) if _is_archive(spark, input_dir) else scan_uploads(spark, input_dir)
+    if not _is_archive(spark, input_dir):
+        return scan_uploads(spark, input_dir)
+    return balance_files(scan_source(spark, input_dir, UPLOADS), BYTES_PER_TASK)
 
 
 def _load_as_files(spark: SparkSession, input_dir: str, only: Sequence[Workbook] = ()) -> DataFrame:
     """Uploads read as files in folders; an archive is first restored to shared storage."""
-    uploads = load_uploads(spark, input_dir)
-    if only:
-        uploads = uploads.where(file_name().isin([book.file_name for book in only]))
-    return restore_uploads(uploads, scratch.new_folder(spark, "uploads")) if _is_archive(spark, input_dir) else uploads
+    wanted = file_name().isin([book.file_name for book in only]) if only else F.lit(True)
+    if not _is_archive(spark, input_dir):
+        return scan_uploads(spark, input_dir).where(wanted)
+    return restore_uploads(scan_source(spark, input_dir, UPLOADS).where(wanted), scratch.new_folder(spark, "uploads"))
 
 
 def _report(output: RunOutput, table: str, faults: DataFrame) -> DataFrame:
@@ -73,12 +78,12 @@ def decode_or_quarantine(uploads: DataFrame, workbooks: Sequence[Workbook], outp
     return decoded
 
 
-def _complete_deliveries(
+def complete_deliveries(
     uploads: DataFrame,
     output: RunOutput,
-    report_month: dt.date,
-    workbooks: Sequence[Workbook],
-    config: ScorecardConfig,
+    report_month: dt.date = REPORT_MONTH,
+    workbooks: Sequence[Workbook] = DELIVERY,
+    config: ScorecardConfig = DEFAULTS,
 ) -> Tables:
     """The scorecard's sources, pooled from the deliveries without a fault; the others are reported.
 
@@ -106,7 +111,7 @@ def run_scorecard_from_workbooks(
 ) -> DataFrame:
     """The whole job from spreadsheets: check the deliveries, then stage, merge and publish the complete ones."""
     output = RunOutput(spark, output_dir, run_date)
-    sources = _complete_deliveries(_load_as_files(spark, input_dir), output, report_month, workbooks, config)
+    sources = complete_deliveries(_load_as_files(spark, input_dir), output, report_month, workbooks, config)
     ScorecardRun(output, config).execute(sources, single_file=single_file)
     return output.read(SCORECARD_TABLE)
 
@@ -126,13 +131,8 @@ def ingest_deliveries(
     """
     output = RunOutput(spark, output_dir, run_date)
     folder = snapshot_path(output.table(LOADED_FOLDER), output.run_date)
-    tables = _complete_deliveries(load_uploads(spark, input_dir), output, report_month, workbooks, config)
-
-    def store(source: Source) -> None:
-        path = source_path(folder, source)
-        write_audited(tables[source.name], path, lambda rows: rows.write.mode("overwrite").parquet(path))
-
-    concurrently(spark, store, catalog.SCORECARD_SOURCES)
+    tables = complete_deliveries(load_uploads(spark, input_dir), output, report_month, workbooks, config)
+    output.write_sources(LOADED_FOLDER, tables)
     return profile_shape(scan_source_set(spark, folder, catalog.SCORECARD_SOURCES))
 
 
@@ -192,3 +192,23 @@ def profile_workbook_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fill and type of every column of the raw workbooks, declared or not, judged on all their cells."""
     records = decode_workbooks(load_uploads(spark, input_dir), _HEADED_WORKBOOKS, all_columns=True)
     return column_kinds(records, file_name().alias("file_name"))
+
+
+def profile_workbooks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: RunDate | None = None
+) -> DataFrame:
+    """Write the statistics of every column of the raw workbooks, with top values, histograms and correlations."""
+    output = RunOutput(spark, output_dir, run_date)
+    uploads = _load_as_files(spark, input_dir, _HEADED_WORKBOOKS)
+    records = scratch.materialize(decode_workbooks(uploads, _HEADED_WORKBOOKS, all_columns=True))
+    _, profile = together(
+        spark, lambda: _report(output, QUARANTINE_TABLE, faulty_files(records)), lambda: WorkbookProfile(records)
+    )
+    sections = {
+        PROFILE_TABLE: profile.report,
+        "workbook_top_values": profile.top_values,
+        "workbook_histograms": profile.histograms,
+        "workbook_correlations": profile.correlations,
+    }
+    concurrently(spark, lambda table: output.write(table, sections[table]()), sections)
+    return output.read(PROFILE_TABLE)

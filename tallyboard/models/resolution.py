@@ -25,7 +25,7 @@ from tallyboard.operators.literals import literal_table
 from tallyboard.operators.ordering import FILE_ORDER
 from tallyboard.operators.rows import filter_present, stack
 from tallyboard.operators.running import as_of
-from tallyboard.operators.skew import salted_join
+from tallyboard.operators.skew import balanced_join
 from tallyboard.plans.config import AUTOMATIC_LOGIN, CASE_STATUSES, PLACEHOLDER_CASE
 from tallyboard.plans.facts import MAIL, PHONE, survey_channel
 from tallyboard.scratch import materialize
@@ -61,7 +61,7 @@ def _case_events(answers: DataFrame, mails: DataFrame, closures: DataFrame) -> D
         ]
     )
     answered = answers.where(F.col(CASE) != PLACEHOLDER_CASE).select(CASE).distinct()
-    return materialize(salted_join(events, answered, [CASE]))
+    return materialize(balanced_join(events, answered, [CASE]))
 
 
 def _with_case_history(answers: DataFrame, events: DataFrame) -> DataFrame:

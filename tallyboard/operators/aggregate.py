@@ -65,11 +65,14 @@ def daily_metric(
 
 
 def daily_contributions(
-    tables: Mapping[str, DataFrame], counts: Sequence[DailyCount], formats: Mapping[str, Sequence[str]] | None = None
+    tables: Mapping[str, DataFrame],
+    counts: Sequence[DailyCount],
+    formats: Mapping[str, Sequence[str]] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """What each source row adds to each metric: 1, 0 if its counted value is null, or null if it is of another feed.
 
-    Metrics that share a table share one scan of it.
+    Metrics that share a table share one scan of it. The columns to ``keep`` stay with their rows.
     """
     by_scan = defaultdict(list)
     for count in counts:
@@ -80,6 +83,7 @@ def daily_contributions(
         rows = tables[table].where(any_of(count.selector() for count in wanted))
         return with_agent_day(rows, date, agent, (formats or {}).get(table, MONTH_FIRST)).select(
             *AGENT_DAY,
+            *keep,
             *(F.when(count.selector(), _one_if_present(count.counted)).alias(count.metric) for count in wanted),
         )
 

@@ -12,40 +12,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.names import quoted
-from tallyboard.operators.columns import drop_columns, require_distinct
+from tallyboard.operators.columns import drop_columns, keys_first, require_distinct
 from tallyboard.operators.rows import stack
-from tallyboard.operators.skew import salted_join, salted_left_joins
-
-_KEY = "_key"
+from tallyboard.operators.skew import (
+    KEY,
+    ROWS,
+    balanced_join,
+    hot_keys,
+    join_packed,
+    key_rows,
+    packed,
+    salted_joins,
+    unpacked,
+)
+from tallyboard.scratch import stored
+from tallyboard.session import concurrently
 
 
 def _values(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in df.columns if name not in keys]
 
 
-def _packed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold the keys into one struct, inside which null equals null for grouping and joining alike."""
-    return df.withColumn(_KEY, F.struct(*map(quoted, keys))).drop(*keys)
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left lookup in which null keys match each other; hot keys on the left are split."""
+    return unpacked(balanced_join(packed(left, keys), packed(right, keys), [KEY], how))
 
 
-def _unpacked(df: DataFrame, values: Sequence[str]) -> DataFrame:
-    return df.selectExpr(f"{_KEY}.*", *map(quoted, values))
+def _looked_up(table: DataFrame, lookup: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    if lookup is None:
+        return table
+    return packed(balanced_join(unpacked(table), lookup, [key for key in keys if key in lookup.columns]), keys)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which null keys match each other; hot keys on the left are split."""
-    joined = salted_join(_packed(left, keys), _packed(right, keys), [_KEY], how)
-    return _unpacked(joined, _values(joined, [_KEY]))
+def _multiplied_keys(repeating: Sequence[DataFrame], lookup: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys of joining a key's one row, or its matches in ``lookup``, with the ``repeating`` tables."""
+    counts = key_rows(repeating)
+    if lookup is None:
+        return hot_keys(counts.withColumn(ROWS, F.array_prepend(ROWS, F.lit(1).cast("long"))))
+    shared = (quoted(key) for key in keys if key in lookup.columns)
+    matches = lookup.groupBy(*shared).agg(F.count("*").alias("_matches"))
+    return hot_keys(_looked_up(counts, matches, keys).withColumn(ROWS, F.array_prepend(ROWS, F.col("_matches"))))
 
 
 def join_outer_many(
-    dfs: Sequence[DataFrame], keys: Sequence[str], unique_keys: bool | Sequence[bool] = False
+    dfs: Sequence[DataFrame],
+    keys: Sequence[str],
+    unique_keys: bool | Sequence[bool] = False,
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Full outer join of any number of tables. Null keys match each other and repeated keys multiply.
 
     ``unique_keys`` vouches, for all tables or for each, that no key repeats. Those tables are aligned in a
     single aggregate that also lists every key. The others are left-joined to it on the same partitioning,
     whereas a chain of full joins would shuffle the growing result again at every step.
+
+    The result is inner-joined with ``lookup``, if given, on the keys that it has. A key is spread over tasks by
+    the rows that it multiplies to in all these joins together.
     """
     if not dfs:
         raise ValueError("There are no tables to join")
@@ -53,12 +75,19 @@ def join_outer_many(
     metrics = [name for df in dfs for name in _values(df, keys)]
     require_distinct(metrics)
 
-    tables = [(_packed(df, keys), is_unique) for df, is_unique in zip(dfs, unique, strict=True)]
-    stacked = stack(table if is_unique else table.select(_KEY) for table, is_unique in tables)
-    only_values = [F.max(quoted(name)).alias(name) for name in _values(stacked, [_KEY])]
-    joined = stacked.groupBy(_KEY).agg(*only_values) if only_values else stacked.distinct()
-    repeating = [table for table, is_unique in tables if not is_unique]
-    return _unpacked(salted_left_joins(joined, repeating, [_KEY], unique_base=True), metrics)
+    may_repeat = [df for df, is_unique in zip(dfs, unique, strict=True) if not is_unique]
+    repeating = [packed(df, keys) for df in concurrently(dfs[0].sparkSession, stored, may_repeat)]
+    single = [packed(df, keys) for df, is_unique in zip(dfs, unique) if is_unique]
+    stacked = stack([*single, *(table.select(KEY) for table in repeating)])
+    only_values = [F.max(quoted(name)).alias(name) for name in _values(stacked, [KEY])]
+    aligned = stacked.groupBy(KEY).agg(*only_values) if only_values else stacked.distinct()
+
+    hot = _multiplied_keys(repeating, lookup, keys) if repeating else None
+    if hot is None or lookup is None:
+        joined = _looked_up(join_packed([aligned, *repeating], hot), lookup, keys)
+    else:
+        joined = join_packed([stored(_looked_up(aligned, lookup, keys)), *repeating], hot)
+    return keys_first(unpacked(joined), [*keys, *metrics])
 
 
 def join_channels(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,18 +97,14 @@ def join_channels(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 def join_left_many(base: DataFrame, dfs: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Attach several tables to ``base``. Keys that it lacks are lost and several matches multiply."""
-    return salted_left_joins(base, dfs, keys)
+    return salted_joins(base, dfs, keys, "left")
 
 
 def resolve_identity(fact: DataFrame, roster: DataFrame) -> DataFrame:
     """Replace the attendance name ``agent`` by each ``login`` listed for it; unknown names are dropped."""
-    return drop_columns(salted_join(fact, roster.select("agent", "login"), ["agent"]), ["agent"])
-
+    return drop_columns(balanced_join(fact, roster.select("agent", "login"), ["agent"]), ["agent"])
 
-def enrich_with_roster(fact: DataFrame, roster: DataFrame, logins: DataFrame | None = None) -> DataFrame:
-    """Replace ``login`` by the name and team of each roster row that has it; unknown logins are dropped.
 
-    Hot logins are looked for in ``logins``, if given, which saves computing a costly ``fact`` twice.
-    """
-    named = salted_join(fact, roster.select("login", "agent", "equipe"), ["login"], left_keys=logins)
-    return drop_columns(named, ["login"])
+def enrich_with_roster(fact: DataFrame, roster: DataFrame) -> DataFrame:
+    """Replace ``login`` by the name and team of each roster row that has it; unknown logins are dropped."""
+    return drop_columns(balanced_join(fact, roster.select("login", "agent", "equipe"), ["login"]), ["login"])

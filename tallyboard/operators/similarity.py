@@ -1,72 +1,70 @@
 """An exact edit-distance join that never compares every text with every other.
 
-Texts meet only if they share a signature, and any two texts within the distance are sure to share one.
+A text is cut into three segments per allowed edit. Edits leave at least two thirds of them intact, so a signature is
+a text's length with all but some of its segments. Near texts are sure to share one, whatever their length, and a text
+has only a fixed number of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import combinations, combinations_with_replacement, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.operators.rows import stack
-
-# A text has about length ** distance deletion variants, so longer ones are matched by segments instead.
-SHORT_TEXT_LENGTH = 48
+from tallyboard.operators.skew import salted_joins
 
-_TEXT = "text"
+SEGMENTS_PER_EDIT = 3
 
+# The segments left out, followed by how much longer the text has become after each of them.
+Layout = tuple[int, ...]
 
-def _deletion_signatures(texts: DataFrame, distance: int) -> DataFrame:
-    """Hashes of each text with up to ``distance`` characters deleted; near texts have such a variant in common."""
-    variants = texts.select(_TEXT, F.col(_TEXT).alias("variant"), F.lit(1).alias("cut"))
-    for _ in range(distance):
-        # Cutting from left to right lists each set of positions once; a cut past the end deletes nothing.
-        positions = F.explode(F.sequence("cut", F.length("variant") + 1))
-        variants = variants.withColumn("cut", positions).withColumn(
-            "variant", F.overlay("variant", F.lit(""), "cut", 1)
-        )
-    return variants.select(_TEXT, F.xxhash64("variant").alias("signature"))
 
+def _unedited(distance: int) -> list[Layout]:
+    return [(*gaps, *[0] * distance) for gaps in combinations(range(SEGMENTS_PER_EDIT * distance), distance)]
 
-def _segment_signatures(texts: DataFrame, distance: int, slack: int) -> DataFrame:
-    """Hashes of the ``distance + 1`` segments of each text, of which edits must leave one intact.
 
-    With ``slack``, they are the segments of any text that much longer or shorter, sought that far from their place.
-    """
+def _edited(distance: int) -> list[Layout]:
+    """Every way in which ``distance`` deletions, replacements and insertions can fall into the segments."""
+    segments, layouts = range(SEGMENTS_PER_EDIT * distance), set()
+    for places in combinations_with_replacement(segments, distance):
+        gaps = sorted([*dict.fromkeys([*places, *segments])][:distance])
+        for changes in product((-1, 0, 1), repeat=distance):
+            shifts = (sum(change for place, change in zip(places, changes) if place <= gap) for gap in gaps)
+            layouts.add((*gaps, *shifts))
+    return sorted(layouts)
 
-    def each(low: int, high: int) -> Column:
-        return F.explode(F.sequence(F.lit(low), F.lit(high)))
 
-    size, segment = F.length(_TEXT) + F.col("growth"), F.col("segment")
-    start, end = (F.floor(size * index / (distance + 1)).cast("int") for index in (segment, segment + 1))
-    piece = F.substr(F.col(_TEXT), start + F.col("shift") + 1, end - start)
-    return (
-        texts.withColumn("segment", each(0, distance))
-        .withColumn("growth", each(-slack, slack))
-        .withColumn("shift", each(-slack, slack))
-        .where(start + F.col("shift") >= 0)
-        .select(_TEXT, F.xxhash64(size, segment, piece).alias("signature"))
-    )
+def _signatures(texts: DataFrame, distance: int, layouts: Sequence[Layout]) -> DataFrame:
+    """Each text with the distinct signatures of the texts that it could be an edited form of."""
+    text, segments = F.col(*texts.columns), max(SEGMENTS_PER_EDIT * distance, 1)
 
+    def signature(layout: Column) -> Column:
+        gaps = [F.lit(-1), *(layout[index] for index in range(distance)), F.lit(segments)]
+        shifts = [F.lit(0), *(layout[distance + index] for index in range(distance))]
+        size, pieces = F.col("_length") - shifts[-1], []
+        for before, after, shift in zip(gaps, gaps[1:], shifts):
+            start, end = (F.floor(size * bound / segments).cast("int") for bound in (before + 1, after))
+            pieces.append(F.substr(text, start + shift + 1, end - start))
+        return F.xxhash64(size, *gaps, *pieces)
 
-def _signatures(texts: DataFrame, distance: int, slack: int) -> DataFrame:
-    """A one-column table with each text's signatures. Within ``slack`` of the length limit, a text has both kinds."""
-    (name,), length = texts.columns, F.length(_TEXT)
-    short = texts.toDF(_TEXT).where(length <= SHORT_TEXT_LENGTH + slack)
-    long = texts.toDF(_TEXT).where(length > SHORT_TEXT_LENGTH - slack)
-    signed = stack([_deletion_signatures(short, distance), _segment_signatures(long, distance, slack)])
-    return signed.withColumnRenamed(_TEXT, name)
+    table = F.from_json(F.lit(str([list(layout) for layout in layouts])), "array<array<int>>")
+    signatures = F.explode(F.array_distinct(F.transform(table, signature)))
+    return texts.withColumn("_length", F.length(text).cast("long")).select(text, signatures.alias("signature"))
 
 
 def edit_distance_join(left: DataFrame, right: DataFrame, distance: int) -> DataFrame:
-    """Every pair from two one-column tables of distinct texts within a Levenshtein ``edit_distance``."""
+    """Every pair from two one-column tables of distinct texts within a Levenshtein ``edit_distance``.
+
+    A signature that many texts share, such as a long common start, is compared by many tasks.
+    """
+    return candidate_pairs(left, right, distance).where(F.col("edit_distance") >= 0).distinct()
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, distance: int) -> DataFrame:
+    """The pairs that share a signature, once for each, with their ``edit_distance`` or -1 if it is too large."""
     pair = [*left.columns, *right.columns]
-    # Spark would size a broadcast by the texts and overlook that each has hundreds of signatures.
-    known = _signatures(right, distance, slack=0).hint("merge")
-    return (
-        _signatures(left, distance, slack=distance)
-        .join(known, "signature")
-        .select(*pair, F.levenshtein(*pair, distance).alias("edit_distance"))
-        .where(F.col("edit_distance") >= 0)
-        .distinct()
-    )
+    typed, known = _signatures(left, distance, _edited(distance)), _signatures(right, distance, _unedited(distance))
+    matched = salted_joins(typed, [known], ["signature"])
+    return matched.select(*pair, F.levenshtein(*pair, distance).alias("edit_distance"))

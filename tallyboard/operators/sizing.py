@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.filesystem import input_bytes
 
 
+def tasks_for(spark: SparkSession, size: int = 0, size_per_task: int = 1) -> int:
+    """Enough tasks to fill the cluster, and more if ``size`` is large."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / size_per_task))
+
+
 def task_count(df: DataFrame, bytes_per_task: int) -> int:
-    """Enough tasks to fill the cluster, and more if what ``df`` reads is large."""
-    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(input_bytes(df) / bytes_per_task))
+    """:func:`tasks_for` the stored size of what ``df`` reads."""
+    return tasks_for(df.sparkSession, input_bytes(df), bytes_per_task)
 
 
 def balance_files(files: DataFrame, bytes_per_task: int) -> DataFrame:
-    """Spread files evenly over the cluster, however they were stored.
-
-    A scan may put a whole row group of an archive into one task, or a handful of tiny files into each of
-    thousands. Moving a file's bytes costs far less than working on it.
-    """
+    """Spread the files of an archive table evenly, since a scan puts a whole row group of them into one task."""
     return files.repartition(task_count(files, bytes_per_task), "src_file")

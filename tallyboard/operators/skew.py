@@ -1,36 +1,35 @@
-"""Staying parallel when a few keys hold much of the data.
+"""Staying parallel when a few keys hold much of the data, or multiply into much of the result.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and never the
-optional side of an outer join. :func:`salted_join` covers the other cases.
+Adaptive execution splits a key by the bytes that are shuffled for it, which is all that a lookup needs;
+:func:`balanced_join` makes sure that it can. It does not see that a few hundred rows on each side of several joins
+become millions, and it never splits the optional side of an outer join. :func:`salted_joins` covers both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.filesystem import input_bytes
 from tallyboard.functions.names import as_column, quoted
-from tallyboard.functions.numbers import all_of
+from tallyboard.operators.rows import filter_present, stack
 from tallyboard.operators.sizing import task_count
+from tallyboard.scratch import materialize_measured, stored
+from tallyboard.session import concurrently
 
-# Rows of one key that a single task may be handed before the key is split.
+# Rows of one key that a single task may produce before the key is split.
 HOT_KEY_ROWS_SETTING = "spark.tallyboard.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
 
-# Bounds the list of split keys. A key left off it holds under a thousandth of the rows and joins normally.
-MAX_HOT_KEYS = 1000
+KEY, ROWS = "_key", "_rows"
 
-# Parts land on tasks by hash, so it takes a few per task to spread a key evenly; more would gain nothing.
-_PARTS_PER_TASK = 4
-_PROBES_PER_HOT_KEY = 100
-_SMALL_INPUT_BYTES_PER_ROW = 16
+# Cells land on tasks by hash, so it takes this many per task to spread a key evenly.
+_CELLS_PER_TASK = 16
 _STORED_BYTES_PER_CACHED_PARTITION = 32 * 2**20
-_PARTS, _LEFT_SALT, _RIGHT_SALT, _MATCHED = "_parts", "_left_salt", "_right_salt", "_matched"
-_FENCE = "_fence"
+_FENCE, _PARTS, _CELL, _MATCHED = "_fence", "_parts", "_cell", "_matched"
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,138 +43,110 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return left.withColumn(_FENCE, fence).join(right.withColumn(_FENCE, fence), [*keys, _FENCE], how).drop(_FENCE)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The most frequent keys with the number of parts each needs, or None if no key needs splitting.
+def packed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold the keys into the one struct ``KEY``, inside which null equals null for grouping and joining alike."""
+    return df.withColumn(KEY, F.struct(*map(quoted, keys))).drop(*keys)
 
-    Frequencies are estimates. They decide only how the work is divided, never which rows come out.
-    """
-    spark = df.sparkSession
-    rows_per_part = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if input_bytes(df) < rows_per_part * _SMALL_INPUT_BYTES_PER_ROW:
-        return None
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / rows_per_part)
-    estimates = (
-        df.select(*map(as_column, keys))
-        .sample(fraction, seed=0)
-        .groupBy(*map(as_column, keys))
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_part)).alias(_PARTS))
-        .where(F.col(_PARTS) > 1)
-    )
-    most_parts = _PARTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hottest = estimates.orderBy(F.desc(_PARTS)).limit(MAX_HOT_KEYS)
-    found = hottest.withColumn(_PARTS, F.least(_PARTS, F.lit(most_parts))).toArrow()
-    return spark.createDataFrame(found, estimates.schema) if found.num_rows else None
 
+def unpacked(df: DataFrame) -> DataFrame:
+    """The keys of a :func:`packed` table, followed by its other columns."""
+    return df.select(f"{KEY}.*", "*").drop(KEY)
 
-def _with_parts(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add the number of parts of each row's key, which is null unless the key is hot."""
-    aliases = [f"_hot_{index}" for index in range(len(keys))]
-    same_key = all_of(as_column(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases))
-    return df.join(F.broadcast(hot.toDF(*aliases, _PARTS)), same_key, "left").drop(*aliases)
 
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def split_hot(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the keys that one task can take whole, and those of the hot keys, or None if there are none."""
-    hot = hot_keys(df, keys)
-    if hot is None:
-        return df, None
-    marked, is_hot = _with_parts(df, keys, hot), F.col(_PARTS).isNotNull()
-    return marked.where(~is_hot).drop(_PARTS), marked.where(is_hot).drop(_PARTS)
+
+def _product(factors: Column, one: Column) -> Column:
+    return F.aggregate(factors, one, lambda product, factor: product * factor)
 
 
-def _scatter(df: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
-    """Send each row of a hot key to one of its parts, the same one again if the task is retried.
+def key_rows(tables: Sequence[DataFrame]) -> DataFrame:
+    """For each key of the packed tables, the array ``ROWS`` with its number of rows in each."""
+    marked = stack(table.select(KEY, F.lit(index).alias("table")) for index, table in enumerate(tables))
+    counts = (F.count_if(F.col("table") == index) for index in range(len(tables)))
+    return marked.groupBy(KEY).agg(F.array(*counts).alias(ROWS))
 
-    The input partition is hashed with the row, so exact copies stay together only as far as they already are.
+
+def hot_keys(counts: DataFrame) -> DataFrame | None:
+    """Of :func:`key_rows`, a stored table of all keys whose rows multiply to more than one task should produce.
+
+    It says into how many parts to cut each table's rows; every combination of parts is one cell of the join. None if
+    there is no such key.
     """
-    fingerprinted = df.withColumn(salt, F.xxhash64(F.spark_partition_id(), *map(quoted, df.columns)))
-    part = F.pmod(F.col(salt), F.coalesce(_PARTS, F.lit(1)))
-    return _with_parts(fingerprinted, keys, hot).withColumn(salt, part).drop(_PARTS)
-
-
-def _replicate(df: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
-    """Copy each row of a hot key to all of its parts."""
-    parts = F.sequence(F.lit(0).cast("long"), F.coalesce(_PARTS, F.lit(1)) - 1)
-    return df.join(F.broadcast(hot), list(keys), "left").withColumn(salt, F.explode(parts))
-
-
-def _join_in_parts(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    left_hot: DataFrame | None = None,
-    right_hot: DataFrame | None = None,
-) -> DataFrame:
-    """Join with each side's hot keys scattered, and the other side's rows of those keys copied to meet them."""
-    salts = []
-    if left_hot is not None:
-        left = _scatter(left, keys, left_hot, _LEFT_SALT)
-        right = _replicate(right, keys, left_hot, _LEFT_SALT).drop(_PARTS)
-        salts.append(_LEFT_SALT)
-    if right_hot is None:
-        return left.join(right, [*keys, *salts], how).drop(*salts)
-
-    left = _replicate(left, keys, right_hot, _RIGHT_SALT)
-    right = _scatter(right, keys, right_hot, _RIGHT_SALT).withColumn(_MATCHED, F.lit(True))
-    salts.append(_RIGHT_SALT)
-    # A key that is hot on the right has matches, so a copy that met an empty part is not an unmatched row.
-    is_real = F.col(_PARTS).isNull() | F.col(_MATCHED)
-    return left.join(right, [*keys, *salts], how).where(is_real).drop(*salts, _PARTS, _MATCHED)
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    heavy: str = "left",
-    left_keys: DataFrame | None = None,
-) -> DataFrame:
-    """An inner or left equi-join that spreads the hot keys of the ``heavy`` side over several tasks.
-
-    The rows are exactly those of the plain join, which is what runs when there is no hot key. Finding hot keys
-    computes the heavy side's key columns once more. If ``left`` is costly, give ``left_keys``, a cheaper table
-    whose keys are about as frequent.
+    limit = int(counts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    rows = F.transform(ROWS, lambda count: F.greatest(count, F.lit(1)))
+    output = _product(rows, F.lit(1.0))
+    cells = F.least(output, _CELLS_PER_TASK * F.least(output / limit, F.lit(_tasks(counts.sparkSession))))
+    parts = F.transform(rows, lambda count: F.round(F.pow(count, F.log(cells) / F.log(output))).cast("long"))
+    hot, seen = materialize_measured(counts.where(output > limit).select(KEY, parts.alias(_PARTS)), keys=F.count("*"))
+    return hot if seen["keys"] else None
+
+
+def _in_cells(table: DataFrame, index: int, hot: DataFrame) -> DataFrame:
+    """Deal the rows of a hot key to this table's parts, and copy each to all cells that use its part.
+
+    Rows are dealt by their place in the stored table, which splits exact copies too and repeats if a task is retried.
     """
-    if how not in ("inner", "left") or heavy not in ("left", "right"):
-        raise ValueError(f"Unsupported join: how={how!r}, heavy={heavy!r}")
-    if heavy == "right":
-        return _join_in_parts(left, right, keys, how, right_hot=hot_keys(right, keys))
-    return _join_in_parts(left, right, keys, how, left_hot=hot_keys(left if left_keys is None else left_keys, keys))
+    one = F.lit(1).cast("long")
+    own = F.coalesce(F.get(_PARTS, index), one)
+    stride, cells = (F.coalesce(_product(parts, one), one) for parts in (F.slice(_PARTS, 1, index), F.col(_PARTS)))
+    numbered = table.withColumn("_place", F.monotonically_increasing_id() + F.hash(F.spark_partition_id()))
+    copies = balanced_join(numbered, hot, [KEY], "left").withColumn(
+        "_copy", F.explode(F.sequence(one - 1, F.floor(cells / own) - 1))
+    )
+    copy = F.col("_copy")
+    cell = (F.floor(copy / stride) * own + F.pmod("_place", own)) * stride + copy % stride
+    return copies.withColumn(_CELL, cell).drop("_place", "_copy")
 
 
-def salted_left_joins(
-    base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], unique_base: bool = False
-) -> DataFrame:
-    """Left-join several tables in turn. A key that is hot in any of them stays split in all later joins.
+def join_packed(tables: Sequence[DataFrame], hot: DataFrame | None, how: str = "left") -> DataFrame:
+    """Join packed tables in turn, with the ``hot`` keys spread over many tasks. Each table is shuffled for it once.
 
-    ``unique_base`` vouches that no key repeats in ``base``, which saves looking for hot ones there.
+    A table that repeats hot keys must be :func:`~tallyboard.scratch.stored`.
     """
-    hot_so_far = None if unique_base else hot_keys(base, keys)
-    for other in others:
-        hot = hot_keys(other, keys)
-        base = _join_in_parts(base, other, keys, "left", hot_so_far, hot)
-        if hot_so_far is None:
-            hot_so_far = hot
-        elif hot is not None:
-            hot_so_far = hot_so_far.union(hot).groupBy(*map(quoted, keys)).agg(F.max(_PARTS).alias(_PARTS))
-    return base
+    if hot is None:
+        return reduce(lambda joined, table: joined.join(table, KEY, how), tables)
+    # With a fixed number of tasks, adaptive execution cannot merge those whose input is small.
+    tasks = _tasks(hot.sparkSession)
+    joined, *others = (_in_cells(df, index, hot).repartition(tasks, KEY, _CELL) for index, df in enumerate(tables))
+    for index, other in enumerate(others, start=1):
+        matches = other.drop(_PARTS).withColumn(_MATCHED, F.lit(True))
+        # A table that was cut has matches, so a row that met an empty part of it is not an unmatched row.
+        is_real = F.col(_PARTS).isNull() | (F.get(_PARTS, index) == 1) | F.col(_MATCHED)
+        joined = joined.join(matches, [KEY, _CELL], how).where(is_real).drop(_MATCHED)
+    return joined.drop(_PARTS, _CELL)
+
+
+def salted_joins(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left equi-joins in which any table may repeat keys; the rows are exactly those of plain joins.
+
+    Each table is computed once. The stored key columns are then counted exactly, whatever their size.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"Unsupported join: {how!r}")
+    inputs = [base, *(filter_present(other, *keys) for other in others)]
+    tables = [packed(table, keys) for table in concurrently(base.sparkSession, stored, inputs)]
+    return unpacked(join_packed(tables, hot_keys(key_rows(tables)), how))
 
 
 @contextmanager
 def repeated_join(heavy: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Salt, shuffle and cache ``heavy`` once, and yield a function that inner-joins any table to it."""
-    hot = hot_keys(heavy, keys)
-    join_keys = list(keys) if hot is None else [*keys, _LEFT_SALT]
-    spread = heavy if hot is None else _scatter(heavy, keys, hot, _LEFT_SALT)
+    """Salt, shuffle and cache ``heavy`` once, and yield a function that inner-joins a table of unique keys to it.
+
+    Null keys match each other.
+    """
+    heavy = packed(stored(heavy), keys)
+    hot = hot_keys(key_rows([heavy]))
+    join_keys = [KEY] if hot is None else [KEY, _CELL]
+    spread = heavy if hot is None else _in_cells(heavy, 0, hot)
     # Adaptive execution does not resize a cached table, so its partitions are fitted to the input here.
     partitions = task_count(heavy, _STORED_BYTES_PER_CACHED_PARTITION)
     prepared = spread.repartition(partitions, *join_keys).sortWithinPartitions(*join_keys).persist()
 
     def join(other: DataFrame) -> DataFrame:
-        copies = other if hot is None else _replicate(other, keys, hot, _LEFT_SALT)
-        return prepared.join(copies, join_keys).drop(_PARTS, _LEFT_SALT)
+        copies = packed(other, keys) if hot is None else _in_cells(packed(other, keys), 1, hot)
+        return unpacked(prepared.join(copies, join_keys).drop(_PARTS, _CELL))
 
     try:
         yield join

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import duration_to_seconds
 from tallyboard.functions.numbers import parse_count
 from tallyboard.functions.text import first_token
-from tallyboard.operators.joins import join_left_many
 from tallyboard.operators.reshape import (
     promote_header_row,
     select_titled_blocks,
@@ -18,6 +17,7 @@ from tallyboard.operators.reshape import (
     unpivot_day_cells,
 )
 from tallyboard.operators.rows import filter_equals, filter_prefix, filter_present, stack
+from tallyboard.operators.skew import KEY, ROWS, balanced_join, hot_keys, join_packed, packed, unpacked
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.scratch import materialize
 
@@ -55,30 +55,56 @@ def report_cells_long(grid: DataFrame, config: ScorecardConfig = DEFAULTS) -> Da
 def chosen_cells(grid: DataFrame, labels: Sequence[str], config: ScorecardConfig = DEFAULTS) -> DataFrame:
     """The day cells of each file's last block for each ``label``; a corrected block replaces the earlier ones."""
     blocks = select_titled_blocks(grid.select(*GRID_COLUMNS), labels)
-    return _day_cells(blocks, config).select(*CELL_KEY, "label", "cell_text")
+    return _day_cells(blocks, config).select(*CELL_KEY, "src_row", "label", "cell_text")
 
 
 def call_cells(grid: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
-    """The cells of the four blocks that the call fact draws on, cut out once because each metric reads them."""
+    """The cells of the four blocks that the call fact draws on, cut out once and stored."""
     labels = [config.handled_title, config.handling_time_title, config.talk_time_title, config.outgoing_title]
     return materialize(chosen_cells(grid, labels, config))
 
 
-def call_metrics(cells: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
-    """The call fact from :func:`call_cells`."""
+def readings(config: ScorecardConfig = DEFAULTS) -> dict[str, tuple[str, Column]]:
+    """For each call metric, the label of its block and the value of a cell in it."""
     count, seconds = parse_count("cell_text"), duration_to_seconds("cell_text")
-    handled, *others = (
-        filter_equals(cells, "label", label).select(*CELL_KEY, value.alias(metric))
-        for metric, label, value in (
-            ("appels_traites", config.handled_title, count),
-            ("duree_moy_traitement", config.handling_time_title, seconds),
-            ("duree_moy_com", config.talk_time_title, seconds),
-            ("appels_sortants", config.outgoing_title, count),
-        )
-    )
-    # Cells compress so well that their stored size would invite a broadcast many times too large.
-    shuffled = [metric.hint("shuffle_hash") for metric in others]
-    return join_left_many(handled, shuffled, CELL_KEY).drop("src_file")
+    return {
+        "appels_traites": (config.handled_title, count),
+        "duree_moy_traitement": (config.handling_time_title, seconds),
+        "duree_moy_com": (config.talk_time_title, seconds),
+        "appels_sortants": (config.outgoing_title, count),
+    }
+
+
+def _combinations(values: DataFrame) -> DataFrame:
+    """Each key's cells of the first metric combined with its cells of the others, by one aggregate.
+
+    A cell is a struct of its value, so that an empty one is not lost.
+    """
+    first, *others = metrics = values.drop(KEY).columns
+    rows = unpacked(values).groupBy(*CELL_KEY).agg(*(F.collect_list(name)[name].alias(name) for name in metrics))
+    for name in others:
+        rows = rows.withColumn(name, F.explode_outer(name))
+    return rows.withColumn(first, F.explode(first))
+
+
+def call_metrics(cells: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
+    """The call fact from :func:`call_cells`.
+
+    An agent listed twice multiplies. Only keys that multiply to more than one task should produce are joined.
+    """
+    metrics = readings(config)
+    belongs = {name: F.col("label") == label for name, (label, _) in metrics.items()}
+    boxed = (F.when(belongs[name], F.struct(value.alias(name))).alias(name) for name, (_, value) in metrics.items())
+    keyed = packed(cells, CELL_KEY)
+    values = keyed.select(KEY, *boxed)
+    hot = hot_keys(keyed.groupBy(KEY).agg(F.array(*map(F.count_if, belongs.values())).alias(ROWS)))
+    if hot is None:
+        return _combinations(values).drop("src_file")
+
+    crowded = materialize(balanced_join(values, hot, [KEY], "left_semi"))
+    joined = join_packed([filter_present(crowded, name).select(KEY, f"{name}.*") for name in metrics], hot)
+    ordinary = _combinations(balanced_join(values, hot, [KEY], "left_anti"))
+    return ordinary.unionByName(unpacked(joined)).drop("src_file")
 
 
 def call_activity(grid: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ Hand-filled sheets are not deduplicated, so hours and tallies may repeat a key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,13 @@ from tallyboard.sources.catalog import BO_ACTIVITIES, HOUR_COLUMNS
 
 PHONE, MAIL = "phone", "mail"
 
+# Per channel: the metrics that sum each survey score, and those that count evaluations and sum their marks.
+SURVEY_SUMS = {
+    PHONE: {"amabilite_telephone": "q3a_amabilite", "resolution_telephone": "q1_resolution"},
+    MAIL: {"amabilite_mail": "q3a_amabilite", "resolution_mail": "q1_resolution"},
+}
+EVALUATION_METRICS = {MAIL: ("retour_mail", "eval_mail"), PHONE: ("retour_call", "eval_call")}
+
 # What an attendance sheet's formula leaves in the date cell of an unused row.
 UNUSED_DATE = "0"
 
@@ -44,7 +51,9 @@ def login_teams(roster: DataFrame) -> DataFrame:
     return filter_present(roster, "login").groupBy("login").agg(F.min("equipe").alias("equipe"))
 
 
-def production_hours(attendance: DataFrame, roster: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
+def production_hours(
+    attendance: DataFrame, roster: DataFrame, config: ScorecardConfig = DEFAULTS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Hours per attendance row, under each login that the cleaned roster lists for the name.
 
     Rows with neither date nor hours are template rows and go. On worked days an empty cell means 0 hours.
@@ -54,15 +63,16 @@ def production_hours(attendance: DataFrame, roster: DataFrame, config: Scorecard
         work_day(attendance, "date_saisie", config.formats_of("attendance")).alias("work_date"),
         normalize_key("pseudos").alias("agent"),
         *HOUR_COLUMNS,
+        *keep,
     )
     return keys_first(resolve_identity(named, roster), AGENT_DAY)
 
 
-def typed_tallies(tally_bo: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
+def typed_tallies(tally_bo: DataFrame, config: ScorecardConfig = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
     """The total that an agent typed on each BO row that shows some activity, readable date or not."""
     active = drop_inactive_rows(nans_as_nulls(filter_present(tally_bo, "agent")), BO_ACTIVITIES)
     keyed = with_agent_day(active, "date_saisie", "agent", config.formats_of("tally_bo"))
-    return keyed.select(*AGENT_DAY, F.col("total_saisi").alias("bat_bo"))
+    return keyed.select(*AGENT_DAY, F.col("total_saisi").alias("bat_bo"), *keep)
 
 
 def backoffice_tallies(tables: Mapping[str, DataFrame], config: ScorecardConfig = DEFAULTS) -> DataFrame:
@@ -106,18 +116,13 @@ def scored_evaluations(evaluations: DataFrame, config: ScorecardConfig = DEFAULT
 
 def csat_scores(surveys: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
     """Sums, not means, of the friendliness and resolution scores per channel."""
-    sums = {
-        PHONE: {"amabilite_telephone": "q3a_amabilite", "resolution_telephone": "q1_resolution"},
-        MAIL: {"amabilite_mail": "q3a_amabilite", "resolution_mail": "q1_resolution"},
-    }
-    return sum_by_channel(scored_surveys(surveys, config), ["login", "work_date"], "channel", sums)
+    return sum_by_channel(scored_surveys(surveys, config), ["login", "work_date"], "channel", SURVEY_SUMS)
 
 
 def quality_evaluations(evaluations: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:
     """The number of coded evaluations and the sum of all marks per channel."""
-    names = {MAIL: ("retour_mail", "eval_mail"), PHONE: ("retour_call", "eval_call")}
     rows = scored_evaluations(evaluations, config)
-    return count_sum_by_channel(rows, ["login", "work_date"], "channel", "code_evaluation", "note", names)
+    return count_sum_by_channel(rows, ["login", "work_date"], "channel", "code_evaluation", "note", EVALUATION_METRICS)
 
 
 def closed_cases(closures: DataFrame, config: ScorecardConfig = DEFAULTS) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from tallyboard.operators.aggregate import AGENT_DAY
 from tallyboard.operators.columns import keys_first
-from tallyboard.operators.joins import enrich_with_roster, join_outer_many
-from tallyboard.operators.rows import filter_present, stack
+from tallyboard.operators.joins import join_outer_many
+from tallyboard.operators.rows import filter_present
 from tallyboard.plans import calls, facts
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.scratch import materialize
@@ -80,9 +80,9 @@ def consolidate_scorecard(named_facts: Tables, roster: DataFrame) -> DataFrame:
     Facts other than the built-in ones are assumed to repeat keys.
     """
     unique = [name in FACTS and FACTS[name].unique_keys for name in named_facts]
-    joined = join_outer_many([filter_present(fact, "login") for fact in named_facts.values()], AGENT_DAY, unique)
-    logins = stack(fact.select("login") for fact in named_facts.values())
-    return keys_first(enrich_with_roster(joined, roster, logins), ["work_date", "agent"])
+    tables = [filter_present(fact, "login") for fact in named_facts.values()]
+    joined = join_outer_many(tables, AGENT_DAY, unique, lookup=roster.select("login", "agent", "equipe"))
+    return keys_first(joined.drop("login"), ["work_date", "agent"])
 
 
 def with_roster(sources: Tables) -> Tables:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.numbers import or_zero
 from tallyboard.operators.rows import filter_equals, filter_present
 from tallyboard.operators.running import accumulate
-from tallyboard.operators.skew import salted_join
+from tallyboard.operators.skew import balanced_join
 from tallyboard.profiling.values import NUMBERS, ColumnSet, as_number
 from tallyboard.scratch import materialize
 from tallyboard.sources.catalog import Tables
@@ -42,23 +42,26 @@ def _correlation(measure: str) -> Column:
     return F.when(varies, F.try_divide(F.sum(rows * x * y), F.sqrt(F.sum(rows * x * x)) * F.sqrt(F.sum(rows * y * y))))
 
 
+def pair_correlations(counts: DataFrame) -> DataFrame:
+    """From the ``rows`` of each ``pair_id``, ``x`` and ``y``, the :func:`correlations` of those pairs."""
+    points = materialize(filter_present(counts, *_SIDES))
+    margins = _centred_margins(points)
+    for side in _SIDES:
+        of_side = filter_equals(margins, "side", side).drop("side")
+        renamed = of_side.toDF("pair_id", side, f"{side}_offset", f"{side}_rank")
+        points = balanced_join(points, renamed, ["pair_id", side])
+    return points.groupBy("pair_id").agg(
+        F.sum("rows").alias("pair_count"),
+        _correlation("offset").alias("pearson"),
+        _correlation("rank").alias("spearman"),
+    )
+
+
 def correlations(tables: Tables) -> DataFrame:
     """Pearson and Spearman for every two numeric columns of each table, over the rows that have both.
 
     Ranks are taken within those rows and ties share their mean rank. A constant column gives null.
     """
     columns = ColumnSet.of(tables, NUMBERS)
-    points = materialize(filter_present(columns.pair_counts(as_number), *_SIDES))
-    margins = _centred_margins(points)
-    for side in _SIDES:
-        of_side = filter_equals(margins, "side", side).drop("side")
-        renamed = of_side.toDF("pair_id", side, f"{side}_offset", f"{side}_rank")
-        points = salted_join(points, renamed, ["pair_id", side])
-    results = points.groupBy("pair_id").agg(
-        F.sum("rows").alias("rows"), _correlation("offset").alias("pearson"), _correlation("rank").alias("spearman")
-    )
-    return (
-        columns.pair_catalog()
-        .join(results, "pair_id", "left")
-        .select("source_table", "column_a", "column_b", or_zero("rows").alias("pair_count"), "pearson", "spearman")
-    )
+    results = columns.pair_catalog().join(pair_correlations(columns.pair_counts(as_number)), "pair_id", "left")
+    return results.drop("pair_id").withColumn("pair_count", or_zero("pair_count"))

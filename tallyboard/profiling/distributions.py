@@ -10,13 +10,16 @@ from tallyboard.functions.numbers import or_zero
 from tallyboard.operators.ordering import top_k_per_group
 from tallyboard.operators.quantiles import exact_summary, exact_time_summary
 from tallyboard.operators.rows import fill_zero, filter_present, stack
+from tallyboard.operators.skew import balanced_join
 from tallyboard.profiling.values import NAMES, NUMBERS, TEXT, TIMES, ColumnSet, as_number, as_seconds
+from tallyboard.scratch import materialize
 from tallyboard.sources.catalog import Tables
 
 TOP_VALUES = 10
 HISTOGRAM_BINS = 50
 
 _POSITIONS = ("min", "q1", "median", "q3", "max")
+NUMBER_FIGURES = ("mean", "std", *_POSITIONS)
 
 
 def describe_numbers(tables: Tables) -> DataFrame:
@@ -26,7 +29,7 @@ def describe_numbers(tables: Tables) -> DataFrame:
     return columns.for_every_column(exact_summary(counts, ["column_id"])).select(
         *NAMES,
         or_zero("n").alias("value_count"),
-        *(F.col(name).alias(f"{name}_value") for name in ("mean", "std", *_POSITIONS)),
+        *(F.col(name).alias(f"{name}_value") for name in NUMBER_FIGURES),
     )
 
 
@@ -79,25 +82,28 @@ def top_values(tables: Tables, k: int = TOP_VALUES) -> DataFrame:
     )
 
 
-def histograms(tables: Tables, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width bins over each numeric column's range, empty ones included; a constant column has one bin."""
-    columns = ColumnSet.of(tables, NUMBERS)
-    counts = filter_present(columns.value_counts(as_number), "value")
-    ranges = counts.groupBy("column_id").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+def bin_counts(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """From the ``rows`` of each ``column_id`` and non-null ``value``, the :func:`histograms` of those columns."""
+    ranges = materialize(counts.groupBy("column_id").agg(F.min("value").alias("low"), F.max("value").alias("high")))
     span = F.col("high") - F.col("low")
     last_bin = F.when(span > 0, bins - 1).otherwise(0)
     bin_no = F.least(F.floor(F.try_divide((F.col("value") - F.col("low")) * bins, span)), last_bin)
-    # One row per column, whatever the size of the tables.
     filled = (
-        counts.join(F.broadcast(ranges), "column_id")
+        balanced_join(counts, ranges, ["column_id"])
         .groupBy("column_id", bin_no.cast("int").alias("bin_no"))
         .agg(F.sum("rows").alias("rows"))
     )
     every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), last_bin)))
-    return columns.named(every_bin.join(filled, ["column_id", "bin_no"], "left")).select(
-        *NAMES,
+    return every_bin.join(filled, ["column_id", "bin_no"], "left").select(
+        "column_id",
         "bin_no",
         F.col("low").alias("min_value"),
         (span / bins).alias("bin_width"),
         or_zero("rows").alias("value_count"),
     )
+
+
+def histograms(tables: Tables, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Equal-width bins over each numeric column's range, empty ones included; a constant column has one bin."""
+    columns = ColumnSet.of(tables, NUMBERS)
+    return columns.named(bin_counts(filter_present(columns.value_counts(as_number), "value"), bins))

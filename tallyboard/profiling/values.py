@@ -94,13 +94,13 @@ class ColumnSet:
             if own := [column for column in self.columns if column.table == table]:
                 yield df, own
 
-    def values(self, read: Reading = as_stored) -> DataFrame:
+    def values(self, read: Reading = as_stored, *beside: Column) -> DataFrame:
         """One row per cell, nulls included: ``column_id`` and ``value``. ``read`` must give all columns one type."""
 
         def cells(df: DataFrame, columns: list[SourceColumn]) -> DataFrame:
             ids = F.lit([column.column_id for column in columns])
-            placed = df.select(F.posexplode(F.array(*map(read, columns))).alias("place", "value"))
-            return placed.select(F.get(ids, "place").alias("column_id"), "value")
+            placed = df.select(F.posexplode(F.array(*map(read, columns))).alias("place", "value"), *beside)
+            return placed.select(F.get(ids, "place").alias("column_id"), *placed.columns[1:])
 
         return stack(cells(df, columns) for df, columns in self.by_table())
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.dates import month_of, normalize_date
+from tallyboard.functions.dates import MONTH_FIRST, month_of, normalize_date
 from tallyboard.functions.numbers import or_zero, row_total
 from tallyboard.functions.text import normalize_key
 from tallyboard.operators.aggregate import sum_by_keys
@@ -13,7 +15,7 @@ from tallyboard.operators.columns import nans_as_nulls
 from tallyboard.operators.graphs import connected_components
 from tallyboard.operators.rows import fill_zero, filter_present, stack
 from tallyboard.operators.similarity import edit_distance_join
-from tallyboard.operators.skew import salted_join
+from tallyboard.operators.skew import balanced_join
 from tallyboard.scratch import materialize
 from tallyboard.sources.catalog import ATTENDANCE, HOUR_COLUMNS, SOURCES, Tables
 
@@ -68,11 +70,11 @@ def name_suggestions(attendance: DataFrame, roster: DataFrame, distance: int = M
     )
 
 
-def recoverable_hours(attendance: DataFrame, suggestions: DataFrame) -> DataFrame:
+def recoverable_hours(attendance: DataFrame, suggestions: DataFrame, formats: Sequence[str] = MONTH_FIRST) -> DataFrame:
     """Per roster name and month, the dated hours lost under misspellings that can mean no one else."""
     rows = nans_as_nulls(attendance).select(
         normalize_key("pseudos").alias("sheet_name"),
-        month_of(normalize_date("date_saisie")).alias("month_start"),
+        month_of(normalize_date("date_saisie", formats)).alias("month_start"),
         F.lit(1).alias("row_count"),
         row_total(HOUR_COLUMNS).alias("hours"),
     )
@@ -107,7 +109,7 @@ def identity_clusters(roster: DataFrame) -> DataFrame:
     listed = filter_present(roster, "login").select("login", "agent")
     named = filter_present(listed, "agent")
     anchors = named.groupBy("agent").agg(F.min("login").alias("anchor"))
-    components = connected_components(salted_join(named, anchors, ["agent"]).select("login", "anchor"))
+    components = connected_components(balanced_join(named, anchors, ["agent"]).select("login", "anchor"))
 
     # Counting each name at its anchor counts it once in its cluster.
     names = stack([listed.select("login"), anchors.select(F.col("anchor").alias("login"), F.lit(1).alias("names"))])
@@ -120,6 +122,6 @@ def identity_clusters(roster: DataFrame) -> DataFrame:
     sizes = members.groupBy("cluster_login").agg(
         F.count("*").alias("cluster_logins"), F.sum("names").alias("cluster_names")
     )
-    return salted_join(members, sizes, ["cluster_login"]).select(
+    return balanced_join(members, sizes, ["cluster_login"]).select(
         "login", "cluster_login", "cluster_logins", "cluster_names"
     )

@@ -12,7 +12,7 @@ from tallyboard.functions.text import normalize_key
 from tallyboard.operators.aggregate import AGENT_DAY
 from tallyboard.operators.ordering import FILE_ORDER
 from tallyboard.operators.rows import filter_present, stack
-from tallyboard.operators.skew import salted_join
+from tallyboard.operators.skew import balanced_join
 from tallyboard.plans.config import ARCHIVED_FEED, CLOSED_FEED, DEFAULTS, MARKETS, SENT_MAIL_METRICS, ScorecardConfig
 from tallyboard.plans.facts import evaluation_channel, survey_channel
 from tallyboard.plans.scorecard import CALLS_TABLE, HOURS_TABLE
@@ -50,7 +50,7 @@ def row_outcomes(tables: Tables, roster: DataFrame, config: ScorecardConfig = DE
         )
 
     listed = roster.select("login", F.lit(USED).alias("listed")).distinct()
-    rows = salted_join(stack(judged(name, df) for name, df in tables.items()), listed, ["login"], "left")
+    rows = balanced_join(stack(judged(name, df) for name, df in tables.items()), listed, ["login"], "left")
     return rows.select(
         "source_table", *FILE_ORDER, F.coalesce("flaw", "listed", F.lit("unlisted_login")).alias("outcome")
     )

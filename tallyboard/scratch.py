@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +17,8 @@ from tallyboard import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_tables", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -35,12 +40,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a shared Parquet table and return a scan of it.
 
     This cuts the lineage and gives the optimizer the table's true size. The table lasts as long as the
-    application.
+    application, or as the surrounding :func:`short_lived_tables`.
     """
     spark = df.sparkSession
     path = new_folder(spark, "step")
     df.write.parquet(path)
-    filesystem.remove_at_exit(spark, path)
+    if (made := _short_lived.get()) is None:
+        filesystem.remove_at_exit(spark, path)
+    else:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -49,3 +57,21 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     observation = Observation()
     table = materialize(df.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return table, observation.get
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a scan that can be repeated row for row; it is only written if it is not one already."""
+    return df if filesystem.is_plain_scan(df) else materialize(df)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized in this block when it ends, so that a long-running job stays small."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            filesystem.remove(spark, path)

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard import filesystem
-from tallyboard.operators.sizing import balance_files
+from tallyboard.sources import folders
 from tallyboard.sources.uploads import percent_decoded, scan_uploads
 
-BYTES_PER_TASK = 128 * 2**20
-
 _GUARD = "%00"
 
 
@@ -27,22 +22,10 @@ def _storable(path: Column) -> Column:
 
 def unpack_uploads(uploads: DataFrame, folder: str) -> None:
     """Have the executors write each row to ``folder/src_file``. A retried task writes the same bytes again."""
-    spark = uploads.sparkSession
-    filesystem.make_folder(spark, folder)
-    uri = re.sub(r"^s3[an]:", "s3:", filesystem.qualified_uri(spark, folder))
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, content in zip(batch["src_file"], batch["file_bytes"]):
-                path = f"{root}/{name.as_py()}"
-                store.create_dir(path.rpartition("/")[0])
-                with store.open_output_stream(path, compression=None) as stream:
-                    stream.write(content.as_py())
-            yield batch.select(["src_file"])
-
-    files = balance_files(uploads, BYTES_PER_TASK).select(_storable(F.col("src_file")).alias("src_file"), "file_bytes")
-    files.mapInArrow(write_files, "src_file string").write.format("noop").mode("append").save()
+    filesystem.make_folder(uploads.sparkSession, folder)
+    write = partial(folders.write_files, uri=filesystem.arrow_uri(uploads.sparkSession, folder))
+    files = uploads.select(_storable(F.col("src_file")).alias("src_file"), "file_bytes")
+    files.mapInArrow(write, "src_file string").write.format("noop").mode("append").save()
 
 
 def restore_uploads(uploads: DataFrame, folder: str) -> DataFrame:

@@ -26,13 +26,25 @@ _UNDIVIDED = "all"
 
 
 class MergeTable:
-    """``schema`` is a DDL string; ``partition`` is a date computed from each row, or None for one partition."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column | None = None):
+    """``schema`` is a DDL string; ``partition`` is a date computed from each row, or None for one partition.
+
+    A writer that only ever repeats its latest batches can have just that many ``remembered``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition: Column | None = None,
+        remembered: int | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.label = F.coalesce(F.lit(partition).cast("string"), F.lit(_UNDIVIDED))
+        self._divided = partition is not None
+        self._remembered = slice(-remembered if remembered else None, None)
         self._commits = filesystem.join(folder, "commits")
         self._data = filesystem.join(folder, "data")
         self._last_commit = {"version": 0, "batches": [], "partitions": {}}
@@ -55,6 +67,10 @@ class MergeTable:
         """The labels of the partitions that hold rows, in order."""
         return sorted(self._state()["partitions"])
 
+    def layers(self) -> int:
+        """How many separately written pieces make up the table."""
+        return sum(map(len, self._state()["partitions"].values()))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to; there are no more of them than dates."""
         return {label for (label,) in rows.select(self.label).distinct().collect()}
@@ -86,13 +102,16 @@ class MergeTable:
         folder = f"{version:08d}-{uuid.uuid4().hex[:8]}"
         path = filesystem.join(self._data, folder)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in T.StructType.fromDDL(self.schema)))
-        typed.withColumn(_PARTITION, self.label).write.partitionBy(_PARTITION).parquet(path)
+        labelled = typed.withColumn(_PARTITION, self.label)
+        # Otherwise every task could write a file into every partition.
+        gathered = labelled.hint("rebalance", _PARTITION) if self._divided else labelled
+        gathered.write.partitionBy(_PARTITION).parquet(path)
 
         current = {label: folders for label, folders in state["partitions"].items() if label not in partitions}
         for name in filesystem.list_names(self.spark, path):
             label = name.removeprefix(f"{_PARTITION}=")
             current[label] = [*current.get(label, []), folder]
-        commit = {"version": version, "batches": [*state["batches"], batch], "partitions": current}
+        commit = {"version": version, "batches": [*state["batches"], batch][self._remembered], "partitions": current}
         filesystem.publish_json(self.spark, self._commit_path(version), commit)
         self._last_commit = commit
 

@@ -7,8 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard import filesystem, scratch
+from tallyboard.session import concurrently
 from tallyboard.sinks.csv import sink_csv
-from tallyboard.sinks.snapshots import AuditRecord, RunDate, as_date, audit_record, scan_parquet, sink_parquet
+from tallyboard.sinks.snapshots import (
+    AuditRecord,
+    RunDate,
+    as_date,
+    audit_record,
+    scan_parquet,
+    sink_parquet,
+    snapshot_path,
+    write_audited,
+)
+from tallyboard.sources.catalog import SOURCES, Tables
+from tallyboard.sources.tables import source_path
 
 
 class RunOutput:
@@ -39,6 +51,17 @@ class RunOutput:
         self.write(name, df, partition_by)
         return self.read(name)
 
+    def write_sources(self, name: str, tables: Tables) -> dict[str, int]:
+        """Write a snapshot that is itself a folder of sources, for other jobs to read. Returns their row counts."""
+        folder = snapshot_path(self.table(name), self.run_date)
+
+        def write(source: str) -> int:
+            path = source_path(folder, SOURCES[source])
+            record = write_audited(tables[source], path, lambda rows: rows.write.mode("overwrite").parquet(path))
+            return record.row_count
+
+        return dict(zip(tables, concurrently(self.spark, write, tables)))
+
     def export(
         self, name: str, df: DataFrame, sort_by: Sequence[str] = (), single_file: bool = False, start: int = 1
     ) -> str:

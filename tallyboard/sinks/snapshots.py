@@ -53,12 +53,13 @@ def sink_audit(df: DataFrame, write: Callable[[DataFrame], None]) -> tuple[int,
     return observation.get["rows"], len(df.columns)
 
 
-def write_audited(df: DataFrame, path: str, write: Callable[[DataFrame], None], start: int = 1) -> None:
+def write_audited(df: DataFrame, path: str, write: Callable[[DataFrame], None], start: int = 1) -> AuditRecord:
     """Run ``write``, which fills ``path``, then mark that folder as finished with its audit record."""
     rows, columns = sink_audit(df, write)
     record = AuditRecord(rows, columns, start, df.schema.jsonValue())
     filesystem.publish_json(df.sparkSession, filesystem.join(path, AUDIT_FILE), asdict(record))
     log.info("Wrote %d rows and %d columns to %s", rows, columns, path)
+    return record
 
 
 def audit_record(spark: SparkSession, table: str, run_date: RunDate) -> AuditRecord | None:

@@ -1,16 +1,35 @@
-"""Uploaded files as rows of ``src_file``, ``received_at`` and ``file_bytes``."""
+"""Uploaded files as rows of ``src_file``, ``received_at`` and ``file_bytes``.
+
+Spark's own file scan skips empty files and every name that starts with ``_`` or ``.``, so a whole delivery could
+vanish unreported. Executors therefore list and read the folders themselves, and only names are ever shuffled.
+"""
 
 from __future__ import annotations
 
+import fnmatch
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyboard import filesystem
+from tallyboard.operators.sizing import tasks_for
+from tallyboard.scratch import materialize_measured
+from tallyboard.sources import folders
+
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(folders)
 
 ANY_FILE = "*"
 
+# Workbooks are zipped XML, which expands tenfold and is slow to parse.
+BYTES_PER_TASK = 16 * 2**20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -19,52 +38,54 @@ def percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _path_under(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """A file's path relative to ``folder``, or its bare name if ``folder`` is that very file."""
-    root = unquote(urlsplit(filesystem.qualified_uri(spark, folder)).path).rstrip("/") + "/"
-    path = percent_decoded(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""))
-    below_root = F.substr(path, F.lit(len(root) + 1))
-    return F.when(path.startswith(root), below_root).otherwise(F.substring_index(path, "/", -1))
+def file_name() -> Column:
+    """The part of ``src_file`` after its last slash."""
+    return F.substring_index("src_file", "/", -1)
 
 
-def _load(reader, folder: str, pattern: str) -> DataFrame:
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
-    return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**options).load(folder)
+def list_uploads(spark: SparkSession, folder: str, pattern: str = ANY_FILE) -> DataFrame:
+    """The ``src_file``, ``received_at`` and ``size`` of every file under ``folder`` whose name matches the glob."""
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"The upload folder {folder} does not exist")
+    uri, schema = filesystem.arrow_uri(spark, folder), from_arrow_schema(folders.ENTRY)
+    top = spark.range(1, numPartitions=1).mapInArrow(partial(folders.list_top, uri=uri), schema)
+    entries = top.repartition(tasks_for(spark), "src_file").mapInArrow(partial(folders.list_below, uri=uri), schema)
+    files = entries.where(F.col("size").isNotNull() & file_name().rlike(rf"\A{fnmatch.translate(pattern)}"))
+    return files.select("src_file", F.col("modified_at").cast("timestamp_ntz").alias("received_at"), "size")
 
 
-def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
-    return files.select(
-        _path_under(files.sparkSession, folder, F.col("_metadata.file_path")).alias("src_file"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
+def read_uploads(listed: DataFrame, folder: str) -> DataFrame:
+    """Rows of :func:`list_uploads` with their bytes. A file is only opened if its bytes are used."""
+    uri = filesystem.arrow_uri(listed.sparkSession, folder)
 
+    def contents(names: pa.Array) -> pa.Array:
+        return folders.read_files(names, uri)
 
-def _empty_files(files: DataFrame, folder: str) -> DataFrame:
-    """The files that Spark lists but leaves out of a scan because they hold no bytes."""
-    return (
-        filesystem.input_files(files)
-        .select(_path_under(files.sparkSession, folder, F.col("uri")).alias("src_file"))
-        .join(_as_uploads(files, folder).select("src_file"), "src_file", "left_anti")
-        .withColumns({"received_at": F.lit(None).cast("timestamp_ntz"), "file_bytes": F.lit(b"")})
-    )
+    return listed.select("src_file", "received_at", F.arrow_udf(contents, "binary")("src_file").alias("file_bytes"))
 
 
 def scan_uploads(spark: SparkSession, folder: str, pattern: str = ANY_FILE, required: bool = False) -> DataFrame:
-    """Every file under ``folder`` whose name matches the glob ``pattern``, empty ones included."""
-    if not filesystem.exists(spark, folder):
-        raise FileNotFoundError(f"The upload folder {folder} does not exist")
-    files = _load(spark.read, folder, pattern)
-    if required and filesystem.input_files(files).isEmpty():
+    """Every file that :func:`list_uploads` finds at this moment, spread evenly over the cluster."""
+    listed, seen = materialize_measured(list_uploads(spark, folder, pattern), files=F.count("*"), size=F.sum("size"))
+    if required and not seen["files"]:
         raise FileNotFoundError(f"{folder} holds no file named {pattern}")
-    return _as_uploads(files, folder).unionByName(_empty_files(files, folder))
+    return read_uploads(listed.repartition(tasks_for(spark, seen["size"] or 0, BYTES_PER_TASK), "src_file"), folder)
 
 
-def scan_empty_uploads(spark: SparkSession, folder: str, pattern: str = ANY_FILE) -> DataFrame:
-    """Only the empty files, which :func:`stream_uploads` never delivers."""
-    return _empty_files(_load(spark.read, folder, pattern), folder)
+def stream_uploads(reader: DataStreamReader, folder: str, pattern: str = ANY_FILE) -> DataFrame:
+    """A stream of the files that appear under ``folder``, each once, except for the :func:`unstreamed_uploads`."""
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
+    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**options).load(folder)
+    root = unquote(urlsplit(filesystem.qualified_uri(files.sparkSession, folder)).path).rstrip("/") + "/"
+    path = percent_decoded(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""))
+    return files.select(
+        F.substr(path, F.lit(len(root) + 1)).alias("src_file"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("content").alias("file_bytes"),
+    )
 
 
-def stream_uploads(spark: SparkSession, folder: str, pattern: str = ANY_FILE) -> DataFrame:
-    """A stream of the files that appear under ``folder``, each once."""
-    return _as_uploads(_load(spark.readStream, folder, pattern), folder)
+def unstreamed_uploads(spark: SparkSession, folder: str, pattern: str = ANY_FILE) -> DataFrame:
+    """The rows of :func:`list_uploads` that no stream delivers: empty files and those under a hidden name."""
+    hidden = F.col("src_file").rlike(r"(?:^|/)(?:\.|_(?!metadata|common_metadata|[^/]*=))")
+    return list_uploads(spark, folder, pattern).where((F.col("size") == 0) | hidden)

@@ -6,6 +6,7 @@ of files. Executors only list stored cells; typing and all later work are Spark
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -18,30 +19,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyboard.functions.cells import cell_as, read_cell
 from tallyboard.functions.dates import MONTH_FIRST
 from tallyboard.functions.text import header_label
-from tallyboard.operators.sizing import balance_files
+from tallyboard.scratch import materialize_measured
 from tallyboard.sources import xlsx
 from tallyboard.sources.catalog import LINEAGE_COLUMNS, NUMBER, TEXT, TIME, Field, Workbook
-from tallyboard.sources.uploads import scan_uploads
+from tallyboard.sources.uploads import file_name, scan_uploads
+
+log = logging.getLogger(__name__)
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 OK, BAD_HEADER, UNREADABLE, MISSING = "ok", "bad_header", "unreadable", "missing"
 
-# Workbooks are zipped XML, which expands tenfold and is slow to parse.
-BYTES_PER_TASK = 16 * 2**20
-
 # Any workbook but the lock files that a spreadsheet program leaves beside an open one.
 WORKBOOK_PATTERN = "[!~]*.xlsx"
 
 
-def file_name() -> Column:
-    """The part of ``src_file`` after its last slash."""
-    return F.substring_index("src_file", "/", -1)
-
-
-def _decode(uploads: DataFrame, header_row: Column, headers: Column, keep_rows: bool = True) -> DataFrame:
-    files = balance_files(uploads, BYTES_PER_TASK).select(
+def _decode(uploads: DataFrame, header_row: Column, headers: Column, **options: bool) -> DataFrame:
+    files = uploads.select(
         "src_file",
         "received_at",
         "file_bytes",
@@ -49,7 +44,7 @@ def _decode(uploads: DataFrame, header_row: Column, headers: Column, keep_rows:
         headers.cast("array<string>").alias("headers"),
     )
     schema = from_arrow_schema(xlsx.RECORD, prefer_timestamp_ntz=True)
-    records = files.mapInArrow(partial(xlsx.decode_batches, keep_rows=keep_rows), schema)
+    records = files.mapInArrow(partial(xlsx.decode_batches, **options), schema)
     return records.withColumn("cells", F.transform("cells", read_cell))
 
 
@@ -70,7 +65,7 @@ def decode_workbooks(
     header_rows = {book.file_name: book.banner_rows + 1 if book.headers else None for book in workbooks}
     headers = {book.file_name: [] if all_columns else book.headers for book in workbooks}
     named = uploads.where(file_name().isin(*headers))
-    return _decode(named, per_workbook(header_rows), per_workbook(headers), keep_rows)
+    return _decode(named, per_workbook(header_rows), per_workbook(headers), keep_rows=keep_rows)
 
 
 def _fault() -> Column:
@@ -91,11 +86,6 @@ def faulty_files(records: DataFrame) -> DataFrame:
     return file_statuses(records).where(F.col("status") != OK).select("src_file", "status", "reason")
 
 
-def empty_file_faults(uploads: DataFrame) -> DataFrame:
-    """What :func:`faulty_files` would say of uploads that hold no bytes, without opening them."""
-    return uploads.select("src_file", F.lit(UNREADABLE).alias("status"), F.lit(xlsx.EMPTY_FILE).alias("reason"))
-
-
 def typed_rows(records: DataFrame, fields: Sequence[Field], formats: Sequence[str] = MONTH_FIRST) -> DataFrame:
     """The sheet rows that have a value in any of the fields, with each field in its declared type."""
     typed = (
@@ -148,22 +138,34 @@ def column_kinds(records: DataFrame, *per: Column) -> DataFrame:
     )
 
 
-def _inferred_schema(records: DataFrame) -> T.StructType:
-    """The headers that the files share, of which there can be no more than a sheet has columns."""
-    commonest = column_kinds(records).orderBy(F.desc("files"), "min_column", "header").take(xlsx.MAX_COLUMNS)
+def _inferred_fields(records: DataFrame) -> list[Field]:
+    """A field for every header of any file. Headers that Spark would take for the same name are numbered."""
+    found = column_kinds(records).orderBy(F.desc("files"), "min_column", "header").take(xlsx.MAX_COLUMNS + 1)
+    if len(found) > xlsx.MAX_COLUMNS:
+        raise ValueError(f"The workbooks have more than {xlsx.MAX_COLUMNS} different headers; give a schema")
     types = {"string": TEXT, "double": NUMBER, "timestamp_ntz": TIME}
-    shared = (column for column in commonest if column.files == commonest[0].files)
-    return T.StructType([T.StructField(column.header, types[column.data_type]) for column in shared])
-
-
-def _scan(
-    spark: SparkSession, path: str, pattern: str, strict: bool, header_row: int | None, headers: list[str]
-) -> DataFrame:
-    records = _decode(scan_uploads(spark, path, pattern, required=strict), F.lit(header_row), F.lit(headers))
-    if not strict:
-        return records
-    complaint = F.raise_error(F.concat("src_file", F.lit(": "), _fault()))
-    return records.withColumn("src_row", F.when(_fault().isNull(), F.col("src_row")).otherwise(complaint))
+    fields, taken = [], set(LINEAGE_COLUMNS)
+    for column in found:
+        name, number = column.header, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{column.header} ({number})"
+        taken.add(name.lower())
+        fields.append(Field(name, types[column.data_type], column.header))
+    return fields
+
+
+def _without_faults(records: DataFrame, strict: bool, quarantine: str | None) -> DataFrame:
+    """Fail on a faulty file, or else leave a record of it."""
+    if strict and quarantine is None:
+        complaint = F.raise_error(F.concat("src_file", F.lit(": "), _fault()))
+        return records.withColumn("src_row", F.when(_fault().isNull(), F.col("src_row")).otherwise(complaint))
+    records, seen = materialize_measured(records, faults=F.count(_fault()), first=F.min_by("src_file", _fault()))
+    if quarantine is not None:
+        faulty_files(records).write.mode("append").parquet(quarantine)
+    if seen["faults"]:
+        log.warning("Skipped %d faulty workbooks, such as %s", seen["faults"], seen["first"])
+    return records
 
 
 def scan_workbooks_offset(
@@ -174,17 +176,23 @@ def scan_workbooks_offset(
     pattern: str = WORKBOOK_PATTERN,
     strict: bool = True,
     formats: Sequence[str] = MONTH_FIRST,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Read the first sheet of every workbook under ``path``, with the header below ``skip_rows`` banner rows.
 
-    The schema's names are the wanted headers, in any sheet order. Without a schema, a first pass finds the headers
-    that all files share and their types. If ``strict``, finding no file, an unreadable file or an absent header
-    fails the job by name; otherwise such files give no rows.
+    The schema's names are the wanted headers, in any sheet order. Without a schema, a first pass finds the headers of
+    all files and their types, and a file that lacks one has nulls there.
+
+    If ``strict``, finding no file, an unreadable file or an absent header fails the job by name; otherwise such files
+    give no rows and a warning. With a ``quarantine`` path they never fail it, and are added to the table there.
     """
-    scan = partial(_scan, spark, path, pattern, strict, skip_rows + 1)
+    uploads, header_row = scan_uploads(spark, path, pattern, required=strict), F.lit(skip_rows + 1)
     if schema is None:
-        schema = _inferred_schema(scan([]))
-    return typed_rows(scan(schema.names), [Field(field.name, field.dataType) for field in schema], formats)
+        fields = _inferred_fields(_decode(uploads, header_row, F.array()))
+    else:
+        fields = [Field(field.name, field.dataType, field.name) for field in schema]
+    records = _decode(uploads, header_row, F.lit([field.header for field in fields]), require_headers=bool(schema))
+    return typed_rows(_without_faults(records, strict, quarantine), fields, formats)
 
 
 def scan_workbooks(
@@ -194,11 +202,15 @@ def scan_workbooks(
     pattern: str = WORKBOOK_PATTERN,
     strict: bool = True,
     formats: Sequence[str] = MONTH_FIRST,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """:func:`scan_workbooks_offset` for sheets whose first row is the header."""
-    return scan_workbooks_offset(spark, path, schema, 0, pattern, strict, formats)
+    return scan_workbooks_offset(spark, path, schema, 0, pattern, strict, formats, quarantine)
 
 
-def scan_cell_grid(spark: SparkSession, path: str, pattern: str = WORKBOOK_PATTERN, strict: bool = True) -> DataFrame:
+def scan_cell_grid(
+    spark: SparkSession, path: str, pattern: str = WORKBOOK_PATTERN, strict: bool = True, quarantine: str | None = None
+) -> DataFrame:
     """Read the active sheet of every workbook under ``path`` as a grid of text, formulas as their cached results."""
-    return grid_rows(_scan(spark, path, pattern, strict, None, []))
+    records = _decode(scan_uploads(spark, path, pattern, required=strict), F.lit(None), F.array())
+    return grid_rows(_without_faults(records, strict, quarantine))

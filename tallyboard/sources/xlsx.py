@@ -12,9 +12,10 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import islice
+from itertools import batched
+from typing import IO
 from xml.etree import ElementTree
 
 import numpy as np
@@ -34,7 +35,7 @@ RECORD = pa.schema(
     }
 )
 RECORDS_PER_BATCH = 10_000
-MAX_COLUMNS = 16_384
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 EMPTY_FILE = "The file is empty"
 
 # Built-in number formats of the Office Open XML standard that show a date, and those that show only a time.
@@ -96,13 +97,29 @@ def _kinds_by_style(styles: ElementTree.Element, date_kind: str) -> dict[str, st
     }
 
 
+class _Archive(zipfile.ZipFile):
+    """Reading a part verifies its checksum, so only the parts that nobody read need a pass of their own."""
+
+    def __init__(self, content: bytes):
+        super().__init__(io.BytesIO(content))
+        self._unread = set(self.namelist())
+
+    def open(self, name: str, *arguments, **options) -> IO[bytes]:
+        self._unread.discard(name)
+        return super().open(name, *arguments, **options)
+
+    def verify_unread(self) -> None:
+        for name in sorted(self._unread):
+            with self.open(name) as part:
+                while part.read(2**20):
+                    pass
+
+
 class _OpenWorkbook:
     """A workbook with its shared strings and styles loaded. Opening or reading a damaged one raises."""
 
     def __init__(self, content: bytes):
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
-        if broken := self._archive.testzip():
-            raise ValueError(f"{broken} is corrupt")
+        self._archive = _Archive(content)
         book_path = _linked_parts(self._archive, "")["officeDocument"]
         self._book = ElementTree.fromstring(self._archive.read(book_path))
         self._parts = _linked_parts(self._archive, book_path)
@@ -114,9 +131,9 @@ class _OpenWorkbook:
     def _optional_part(self, kind: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(self._parts[kind]) if kind in self._parts else "<absent/>")
 
-    def _sheet(self, active: bool) -> zipfile.ZipInfo:
+    def _sheet(self, active: bool) -> str:
         sheets = [
-            self._archive.getinfo(self._parts[link])
+            self._archive.getinfo(self._parts[link]).filename
             for sheet in self._book.iterfind("{*}sheets/{*}sheet")
             for attribute, link in sheet.items()
             if attribute.endswith("}id")
@@ -152,6 +169,8 @@ class _OpenWorkbook:
                 continue
             # A row or cell that does not state its position follows the previous one.
             row_no, index, cells = int(row.get("r", row_no + 1)), -1, {}
+            if not 1 <= row_no <= MAX_ROWS:
+                raise ValueError(f"no such row: {row_no}")
             for element in row.findall(cell_tag):
                 letters = element.get("r", "").rstrip("0123456789")
                 index = column_index(letters) if letters else index + 1
@@ -160,6 +179,7 @@ class _OpenWorkbook:
             row.clear()
             if cells:
                 yield row_no, cells
+        self._archive.verify_unread()
 
 
 def _from_the_left(cells: dict[int, Cell]) -> list[Cell | None]:
@@ -175,32 +195,45 @@ def _header_positions(header: dict[int, Cell]) -> dict[str, int]:
     return positions
 
 
-def _file_records(content: bytes, header_row: int | None, headers: list[str], keep_rows: bool) -> list[tuple]:
-    """A file's records, with the cells under ``headers``, or all cells if none is named.
+def _file_records(file: dict, keep_rows: bool, require_headers: bool) -> list[pa.RecordBatch]:
+    """A file's records, with the cells under its ``headers``, or all cells if none is named.
 
-    Rows are held back until the sheet has been read to its end without a fault.
+    Rows are held back, in Arrow's compact form, until the sheet has been read to its end without a fault.
     """
-    header, positions, rows = {}, {}, []
-    try:
+    content, header_row, headers = file["file_bytes"], file["header_row"], file["headers"]
+    header, positions = {}, {}
+
+    def records(rows: Iterable[tuple]) -> pa.RecordBatch:
+        located = [(file["src_file"], file["received_at"], *row) for row in rows]
+        return pa.RecordBatch.from_struct_array(pa.array(located, pa.struct(RECORD)))
+
+    def sheet_rows() -> Iterator[tuple]:
+        nonlocal header, positions
         for row_no, cells in _OpenWorkbook(content).rows(active_sheet=header_row is None):
             if row_no == header_row:
                 header, positions = cells, _header_positions(cells)
             elif keep_rows and row_no > (header_row or 0):
-                wanted = [cells.get(positions.get(name)) for name in headers] or _from_the_left(cells)
-                rows.append((row_no, wanted, None, None))
+                yield row_no, [cells.get(positions.get(name)) for name in headers] or _from_the_left(cells), None, None
+
+    try:
+        rows = [records(chunk) for chunk in batched(sheet_rows(), RECORDS_PER_BATCH)]
     except _DAMAGE as error:
-        return [(None, None, f"{type(error).__name__}: {error}" if content else EMPTY_FILE, None)]
-    absent = [name for name in headers if name not in positions]
-    return [(None, _from_the_left(header), None, absent), *([] if absent else rows)]
-
-
-def decode_batches(batches: Iterator[pa.RecordBatch], keep_rows: bool) -> Iterator[pa.RecordBatch]:
-    """Turn batches of files into batches of :data:`RECORD`, holding one file in memory at a time."""
-    files = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows))
-    records = (
-        (file["src_file"], file["received_at"], *record)
-        for file in files
-        for record in _file_records(file["file_bytes"], file["header_row"], file["headers"], keep_rows)
-    )
-    while chunk := list(islice(records, RECORDS_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=RECORD)
+        return [records([(None, None, f"{type(error).__name__}: {error}" if content else EMPTY_FILE, None)])]
+    absent = [name for name in headers if require_headers and name not in positions]
+    return [records([(None, _from_the_left(header), None, absent)]), *([] if absent else rows)]
+
+
+def decode_batches(
+    batches: Iterator[pa.RecordBatch], keep_rows: bool = True, require_headers: bool = True
+) -> Iterator[pa.RecordBatch]:
+    """Turn batches of files into batches of :data:`RECORD`, holding one large file in memory at a time."""
+    pending, count = [], 0
+    for file in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows)):
+        for records in _file_records(file, keep_rows, require_headers):
+            pending.append(records)
+            count += len(records)
+            if count >= RECORDS_PER_BATCH:
+                yield pa.concat_batches(pending)
+                pending, count = [], 0
+    if pending:
+        yield pa.concat_batches(pending)

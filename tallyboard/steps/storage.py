@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard import scratch
+from tallyboard.ingest.jobs import QUARANTINE_TABLE
 from tallyboard.operators.columns import rename_columns
 from tallyboard.plans.facts import closed_cases
 from tallyboard.plans.jobs import WRITTEN_WORK_FACTS, stage_tables
@@ -18,7 +19,8 @@ from tallyboard.sinks.snapshots import scan_parquet, sink_parquet
 from tallyboard.sources import catalog
 from tallyboard.sources.csv import scan_csv
 from tallyboard.sources.tables import scan_source, scan_source_set
-from tallyboard.sources.workbooks import file_name, scan_cell_grid, scan_workbooks, scan_workbooks_offset
+from tallyboard.sources.uploads import file_name
+from tallyboard.sources.workbooks import scan_cell_grid, scan_workbooks, scan_workbooks_offset
 
 
 def _restored(spark: SparkSession, input_dir: str, workbook: catalog.Workbook) -> str:
@@ -28,24 +30,29 @@ def _restored(spark: SparkSession, input_dir: str, workbook: catalog.Workbook) -
     return folder
 
 
-def satisfaction_sheets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The typed rows of all sound satisfaction workbooks."""
+def _lenient(spark: SparkSession, output_dir: str | None) -> dict:
+    return {"strict": False, "quarantine": RunOutput(spark, output_dir).table(QUARANTINE_TABLE)}
+
+
+def satisfaction_sheets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The typed rows of all sound satisfaction workbooks; the others are quarantined."""
     book = catalog.CSAT_FILE
-    rows = scan_workbooks(spark, _restored(spark, input_dir, book), book.source.sheet_schema, strict=False)
+    folder = _restored(spark, input_dir, book)
+    rows = scan_workbooks(spark, folder, book.source.sheet_schema, **_lenient(spark, output_dir))
     return rename_columns(rows, book.source.names_by_header).drop("received_at")
 
 
-def attendance_sheets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The typed rows of all sound attendance workbooks, read from below their banner."""
+def attendance_sheets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The typed rows of all sound attendance workbooks, read from below their banner; the others are quarantined."""
     book = catalog.ATTENDANCE_FILE
-    folder = _restored(spark, input_dir, book)
-    rows = scan_workbooks_offset(spark, folder, book.source.sheet_schema, book.banner_rows, strict=False)
+    folder, schema = _restored(spark, input_dir, book), book.source.sheet_schema
+    rows = scan_workbooks_offset(spark, folder, schema, book.banner_rows, **_lenient(spark, output_dir))
     return rename_columns(rows, book.source.names_by_header).drop("received_at")
 
 
-def call_report_sheets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The rows of all readable call reports, each printed as a JSON list of its cells."""
-    grid = scan_cell_grid(spark, _restored(spark, input_dir, catalog.CALL_REPORT_FILE), strict=False)
+def call_report_sheets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The rows of all readable call reports, each printed as a JSON list of its cells; the others are quarantined."""
+    grid = scan_cell_grid(spark, _restored(spark, input_dir, catalog.CALL_REPORT_FILE), **_lenient(spark, output_dir))
     return grid.select("src_file", "src_row", F.to_json("cells").alias("cells"))
 
 

@@ -2,21 +2,46 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyboard import filesystem
+from tallyboard.operators.rows import filter_equals, stack
+from tallyboard.operators.skew import balanced_join
+from tallyboard.scratch import short_lived_tables
 from tallyboard.session import concurrently
-from tallyboard.sinks.merge_table import MergeTable
+from tallyboard.sinks.merge_table import BatchId, MergeTable
 from tallyboard.sources.catalog import Source
 from tallyboard.sources.tables import source_path
 
+# By default Spark ignores a file that is a week older than the newest, as one may be after a copy or an unzip.
+_NO_FILE_EXPIRES = "1000000d"
+
+# A stream only ever replays its latest batch.
+_REMEMBERED_BATCHES = 16
+
+
+@dataclass(frozen=True)
+class Feed:
+    """One way of supplying a job, with its own checkpoint and batch ids.
+
+    ``batch_bytes`` bounds the input of a batch. ``covered`` lists exports that the job has from another feed.
+    """
+
+    name: str = "live"
+    batch_bytes: int | None = None
+    covered: DataFrame | None = None
+
 
 class StreamJob(ABC):
-    """A streaming query whose checkpoint and tables live in ``folder``, so a restart resumes where it stopped.
+    """A streaming query whose checkpoints and tables live in ``folder``, so a restart resumes where it stopped.
 
     It reads the Parquet files that appear in ``<inbox>/<source>.parquet/`` for each of its ``sources``, and
     merges each batch into ``table``. Tables record batch ids, so a replayed batch is skipped.
@@ -24,6 +49,7 @@ class StreamJob(ABC):
 
     sources: Sequence[Source]
     table: MergeTable
+    export_key = ("src_file", "received_at")
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
@@ -31,35 +57,64 @@ class StreamJob(ABC):
         self.folder = folder
 
     def _table(self, name: str, schema: str, partition: Column | None = None) -> MergeTable:
-        return MergeTable(self.spark, filesystem.join(self.folder, name), schema, partition)
+        return MergeTable(self.spark, filesystem.join(self.folder, name), schema, partition, _REMEMBERED_BATCHES)
 
-    def _read(self, source: Source) -> DataFrame:
-        return self.spark.readStream.schema(source.schema).parquet(source_path(self.inbox, source))
+    def _open(self, reader: DataStreamReader, source: Source) -> DataFrame:
+        return reader.schema(source.schema).parquet(source_path(self.inbox, source)).select(source.schema.names)
 
-    def stream(self) -> DataFrame:
+    def _uncovered(self, rows: DataFrame, source: Source, feed: Feed) -> DataFrame:
+        if feed.covered is None:
+            return rows
+        return balanced_join(rows, filter_equals(feed.covered, "source", source.name), self.export_key, "left_anti")
+
+    def _read(self, source: Source, feed: Feed) -> DataFrame:
+        bound = {"maxBytesPerTrigger": feed.batch_bytes} if feed.batch_bytes else {}
+        reader = self.spark.readStream.options(maxFileAge=_NO_FILE_EXPIRES, **bound)
+        return self._uncovered(self._open(reader, source), source, feed)
+
+    def combine(self, *streams: DataFrame) -> DataFrame:
         """The rows that :meth:`absorb` receives; by default, those of the only source."""
-        return self._read(*self.sources)
+        return streams[0]
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         """Merge one batch."""
 
+    def _process(self, batch: DataFrame, batch_id: BatchId, feed: Feed) -> None:
+        self.absorb(batch, batch_id)
+
     def result(self) -> DataFrame:
         """The job's table as it stands."""
         return self.table.read()
 
-    def deliver(self, *tables: DataFrame) -> None:
-        """Put rows of each source into the inbox."""
-        rows = {source_path(self.inbox, source): df for source, df in zip(self.sources, tables, strict=True)}
-        concurrently(self.spark, lambda path: rows[path].write.mode("append").parquet(path), rows)
-
-    def start(self, every: str | None = None) -> StreamingQuery:
+    def deliver(self, *tables: DataFrame, name: str | None = None) -> None:
+        """Put rows of each source into the inbox, each source's all at once. A ``name`` that is there is skipped."""
+        delivery = f"delivery={name or f'sent-{uuid.uuid4().hex}'}"
+        folders = (filesystem.join(source_path(self.inbox, source), delivery) for source in self.sources)
+        rows = dict(zip(folders, tables, strict=True))
+        publish = partial(filesystem.publish_folder, self.spark)
+        concurrently(self.spark, lambda path: publish(path, rows[path].write.parquet), rows)
+
+    def delivered(self) -> DataFrame:
+        """The ``source``, ``src_file`` and ``received_at`` of every export in the inbox."""
+        return stack(
+            self.spark.read.schema(source.schema)
+            .parquet(source_path(self.inbox, source))
+            .select(F.lit(source.name).alias("source"), "src_file", "received_at")
+            for source in self.sources
+        ).distinct()
+
+    def checkpoint(self, feed: Feed) -> str:
+        """Where Spark records which files of a feed it has read."""
+        return filesystem.join(self.folder, "checkpoints", feed.name)
+
+    def start(self, every: str | None = None, feed: Feed = Feed()) -> StreamingQuery:
         """Start the query. It runs at the given interval, or else stops once it has caught up."""
+
+        def process(batch: DataFrame, number: int) -> None:
+            with short_lived_tables(self.spark):
+                self._process(batch, f"{feed.name}-{number}", feed)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream()
-            .writeStream.foreachBatch(self.absorb)
-            .option("checkpointLocation", filesystem.join(self.folder, "checkpoint"))
-            .trigger(**trigger)
-            .start()
-        )
+        rows = self.combine(*(self._read(source, feed) for source in self.sources))
+        return rows.writeStream.foreachBatch(process).trigger(**trigger).start(checkpointLocation=self.checkpoint(feed))

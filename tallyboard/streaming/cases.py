@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyboard.analytics.cases import CASE, case_closings
 from tallyboard.functions.dates import seconds_between, time_slot, week_of
@@ -15,18 +16,20 @@ from tallyboard.ingest.deliveries import source_rows
 from tallyboard.operators.aggregate import AGENT_DAY
 from tallyboard.operators.ordering import FILE_ORDER
 from tallyboard.operators.rows import filter_present, stack
-from tallyboard.operators.skew import salted_join
-from tallyboard.plans.config import CASE_STATUSES
+from tallyboard.operators.skew import balanced_join, salted_joins
+from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.facts import closed_cases
-from tallyboard.scratch import materialize
+from tallyboard.scratch import materialize, materialize_measured
 from tallyboard.session import together
 from tallyboard.sinks.files import unpack_uploads
-from tallyboard.sources.catalog import CASE_CLOSURES, CLOSED_CASE_FILE, CSAT_SURVEYS, UPLOADS
-from tallyboard.sources.uploads import scan_empty_uploads, stream_uploads
-from tallyboard.sources.workbooks import decode_workbooks, empty_file_faults, faulty_files
-from tallyboard.streaming.base import StreamJob
+from tallyboard.sinks.merge_table import BatchId
+from tallyboard.sources.catalog import CASE_CLOSURES, CLOSED_CASE_FILE, CSAT_SURVEYS, UPLOADS, Source
+from tallyboard.sources.uploads import list_uploads, read_uploads, stream_uploads, unstreamed_uploads
+from tallyboard.sources.workbooks import decode_workbooks, faulty_files
+from tallyboard.streaming.base import Feed, StreamJob
 
 ANSWER_WINDOW = dt.timedelta(hours=72)
+MAX_LAYERS = 200
 
 
 def _current_status(closings: DataFrame) -> DataFrame:
@@ -38,19 +41,24 @@ def _current_status(closings: DataFrame) -> DataFrame:
 
 
 class CaseStatusStream(StreamJob):
-    """Each case's latest status and owner. An older closing that arrives late never replaces a newer one."""
+    """Each case's latest status and owner. An older closing that arrives late never replaces a newer one.
+
+    A case may be closed again at any time, so no date says where it is stored. An upsert therefore writes only a layer
+    with the batch's cases, reading merges the layers by case, and every ``max_layers`` batches fold them into one.
+    """
 
     sources = (CASE_CLOSURES,)
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, max_layers: int = MAX_LAYERS):
         super().__init__(spark, inbox, folder)
+        self.max_layers = max_layers
         schema = (
             "numero_requete string, statut string, login string, first_closed_at timestamp_ntz, "
             "last_closed_at timestamp_ntz, rows_seen bigint, received_at timestamp_ntz, src_file string, src_row bigint"
         )
-        self.table = self._table("status", schema, week_of("first_closed_at"))
+        self.table = self._table("status", schema)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         closings = case_closings(batch).withColumns(
             {
                 "statut": trim_label("statut"),
@@ -60,13 +68,15 @@ class CaseStatusStream(StreamJob):
                 "rows_seen": F.lit(1),
             }
         )
-        changes, weeks = self.table.stage(_current_status(closings))
-        # A case closed again is stored under the week of its first closing, which only the table knows.
-        weeks |= self.table.partitions_of(self.table.read().join(changes, CASE, "left_semi"))
-        self.table.replace(batch_id, _current_status(self.table.read(weeks).unionByName(changes)), weeks)
+        changes = _current_status(closings)
+        if self.table.layers() < self.max_layers:
+            self.table.append(batch_id, changes)
+        else:
+            self.table.overwrite(batch_id, _current_status(self.table.read().unionByName(changes)))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("received_at", "src_file", "src_row")
+        current = _current_status(self.table.read())
+        return current.select(CASE, "statut", "login", "first_closed_at", "last_closed_at", "rows_seen")
 
 
 def case_events(closures: DataFrame, surveys: DataFrame) -> DataFrame:
@@ -88,28 +98,32 @@ def case_events(closures: DataFrame, surveys: DataFrame) -> DataFrame:
     return stack([closings, answers])
 
 
-def pairs_completed_by(batch_id: int, events: DataFrame, window: dt.timedelta) -> DataFrame:
+def pairs_completed_by(batch_id: BatchId, events: DataFrame, window: dt.timedelta) -> DataFrame:
     """Each closing with each answer to its case within ``window`` after it, if this batch brought the second of them.
 
-    The join key includes a slot of time, so rows of a much-used case number meet only their neighbours in time.
+    New closings meet all answers and old closings only new ones. The join key also holds a slot of time, so rows of a
+    much-used case number meet only their neighbours in time.
     """
-    answered_at = F.col("moment")
+    answered_at, is_new = F.col("moment"), F.col("batch_id") == batch_id
     earliest_closing = answered_at - F.lit(window)
     closings = events.where("is_closing").select(
         CASE,
         time_slot("moment", window).alias("slot"),
+        is_new.alias("new_closing"),
         F.col("src_file").alias("closure_file"),
         F.col("src_row").alias("closure_row"),
         F.col("moment").alias("closed_at"),
-        F.col("batch_id").alias("closure_batch"),
         "login",
     )
-    slots = F.sequence(time_slot(earliest_closing, window), time_slot(answered_at, window))
-    answers = events.where("NOT is_closing").drop("login").withColumn("slot", F.explode(slots))
+    answers = (
+        events.where("NOT is_closing")
+        .drop("login")
+        .withColumn("slot", F.explode(F.sequence(time_slot(earliest_closing, window), time_slot(answered_at, window))))
+        .withColumn("new_closing", F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))))
+    )
     return (
-        salted_join(closings, answers, [CASE, "slot"])
+        salted_joins(closings, [answers], [CASE, "slot", "new_closing"])
         .where(F.col("closed_at").between(earliest_closing, answered_at))
-        .where(F.greatest("closure_batch", "batch_id") == batch_id)
         .select(
             "closure_file",
             "closure_row",
@@ -138,7 +152,7 @@ class ClosingAnswerStream(StreamJob):
         self.events = self._table(
             "events",
             "src_file string, src_row bigint, numero_requete string, moment timestamp_ntz, is_closing boolean, "
-            "login string, q1_resolution double, batch_id bigint",
+            "login string, q1_resolution double, batch_id string",
             week_of("moment"),
         )
         self.table = self._table(
@@ -147,8 +161,8 @@ class ClosingAnswerStream(StreamJob):
             "numero_requete string, login string, delay_seconds bigint, q1_resolution double",
         )
 
-    def stream(self) -> DataFrame:
-        return case_events(*map(self._read, self.sources))
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        return case_events(*streams)
 
     def _weeks_in_reach(self, touched: set[str]) -> list[str]:
         reach, mondays = self.window + dt.timedelta(weeks=1), [*map(dt.date.fromisoformat, touched)]
@@ -158,14 +172,17 @@ class ClosingAnswerStream(StreamJob):
             if any(abs(dt.date.fromisoformat(week) - monday) < reach for monday in mondays)
         ]
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        touched, _ = together(
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
+        stamped = batch.withColumn("batch_id", F.lit(batch_id))
+        arrived, seen = materialize_measured(stamped, weeks=F.collect_set(self.events.label))
+        # A replayed batch may be stored already.
+        earlier = self.events.read(self._weeks_in_reach(set(seen["weeks"]))).where(F.col("batch_id") != batch_id)
+        related = balanced_join(earlier, arrived.select(CASE).distinct(), [CASE], "left_semi").unionByName(arrived)
+        together(
             self.spark,
-            lambda: self.events.partitions_of(batch),
-            lambda: self.events.append(batch_id, batch.withColumn("batch_id", F.lit(batch_id))),
+            lambda: self.events.append(batch_id, arrived),
+            lambda: self.table.append(batch_id, pairs_completed_by(batch_id, related, self.window)),
         )
-        nearby = self.events.read(self._weeks_in_reach(touched))
-        self.table.append(batch_id, pairs_completed_by(batch_id, nearby, self.window))
 
 
 class ClosedCaseUploadStream(StreamJob):
@@ -175,29 +192,41 @@ class ClosedCaseUploadStream(StreamJob):
     """
 
     sources = (UPLOADS,)
+    export_key = ("src_file",)
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, config: ScorecardConfig = DEFAULTS):
         super().__init__(spark, inbox, folder)
-        counts = ", ".join(f"{name} bigint" for name in (*CASE_STATUSES, "total"))
+        self.config = config
+        counts = ", ".join(f"{name} bigint" for name in (*config.case_statuses, "total"))
         self.table = self._table("closed_cases", f"work_date date, login string, {counts}", week_of("work_date"))
         self.quarantine = self._table("quarantine", "src_file string, status string, reason string")
+        self.fetched = self._table("fetched", "src_file string, received_at timestamp_ntz, batch_id string")
 
-    def stream(self) -> DataFrame:
-        return stream_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name)
+    def _open(self, reader: DataStreamReader, source: Source) -> DataFrame:
+        return stream_uploads(reader, self.inbox, CLOSED_CASE_FILE.file_name)
 
-    def deliver(self, uploads: DataFrame) -> None:
+    def deliver(self, uploads: DataFrame, name: str | None = None) -> None:
+        """Files keep their own names, so delivering them again adds nothing."""
         unpack_uploads(uploads, self.inbox)
 
-    def _quarantine(self, records: DataFrame, batch_id: int) -> None:
-        """A stream never delivers an empty file, so those are looked for in the folder itself."""
-        empty = empty_file_faults(scan_empty_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name))
-        newly_empty = empty.join(self.quarantine.read(), "src_file", "left_anti")
-        self.quarantine.append(batch_id, faulty_files(records).unionByName(newly_empty))
+    def delivered(self) -> DataFrame:
+        files = list_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name)
+        return files.withColumn("source", F.lit(UPLOADS.name))
+
+    def _process(self, batch: DataFrame, batch_id: BatchId, feed: Feed) -> None:
+        """Each batch also takes the files that the stream overlooks. They are recorded first, for a replay to find."""
+        unstreamed = unstreamed_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name)
+        overlooked = self._uncovered(unstreamed, UPLOADS, feed)
+        new = overlooked.join(self.fetched.read(), "src_file", "left_anti")
+        self.fetched.append(batch_id, new.withColumn("batch_id", F.lit(batch_id)))
+        own = self.fetched.read().where(F.col("batch_id") == batch_id)
+        self.absorb(batch.unionByName(read_uploads(own, self.inbox)), batch_id)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         records = materialize(decode_workbooks(batch, [CLOSED_CASE_FILE]))
+        counts = closed_cases(source_rows(records, [CLOSED_CASE_FILE], self.config), self.config)
         together(
             self.spark,
-            lambda: self.table.add(batch_id, closed_cases(source_rows(records, [CLOSED_CASE_FILE])), AGENT_DAY),
-            lambda: self._quarantine(records, batch_id),
+            lambda: self.table.add(batch_id, counts, AGENT_DAY),
+            lambda: self.quarantine.append(batch_id, faulty_files(records)),
         )

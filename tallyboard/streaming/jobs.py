@@ -1,20 +1,24 @@
 """Entry points of the streaming jobs.
 
-:func:`follow` runs a job on live folders. The others backfill one from stored exports and return its table.
+:func:`follow` runs a job on live folders. The others backfill one from stored exports and return its table. Called
+again with the same ``output_dir``, each resumes where it stopped.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyboard import filesystem
 from tallyboard.analytics.jobs import load_teams
+from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.sinks.outputs import RunOutput
-from tallyboard.streaming.base import StreamJob
+from tallyboard.streaming.base import Feed, StreamJob
 from tallyboard.streaming.cases import CaseStatusStream, ClosedCaseUploadStream, ClosingAnswerStream
 from tallyboard.streaming.mails import MailDedupStream, MailSessionStream, MailVolumeStream
-from tallyboard.streaming.replay import DEFAULT_BATCHES, replay
+from tallyboard.streaming.replay import BATCH_BYTES, backfilled_exports, replay
 from tallyboard.streaming.satisfaction import TeamSatisfactionStream, UnresolvedAlertStream
 
 JOBS = {
@@ -29,22 +33,48 @@ JOBS = {
 }
 
 
-def _job(output: RunOutput, name: str, input_dir: str, inbox: str) -> StreamJob:
-    static_inputs = [load_teams(output.spark, input_dir)] if JOBS[name] is TeamSatisfactionStream else []
-    return JOBS[name](output.spark, inbox, output.table(f"stream_{name}"), *static_inputs)
+def _job(output: RunOutput, name: str, input_dir: str, config: ScorecardConfig, live: bool) -> StreamJob:
+    """A live job reads ``input_dir`` itself, and a backfill an inbox of its own. Both keep the same tables."""
+    inbox = input_dir if live else filesystem.join(output.folder, "inboxes", name)
+    build = partial(JOBS[name], output.spark, inbox, output.table(f"stream_{name}"))
+    if JOBS[name] is TeamSatisfactionStream:
+        return build(load_teams(output.spark, input_dir))
+    return build(config) if JOBS[name] is ClosedCaseUploadStream else build()
+
+
+def follow(
+    spark: SparkSession,
+    name: str,
+    input_dir: str,
+    output_dir: str,
+    every: str | None = None,
+    config: ScorecardConfig = DEFAULTS,
+    batch_bytes: int = BATCH_BYTES,
+) -> StreamingQuery:
+    """Start one of :data:`JOBS` on the files that arrive under ``input_dir``, resuming from its checkpoint.
+
+    After a :func:`backfill` into the same ``output_dir``, it goes on from there and skips the exports of that.
+    """
+    job = partial(_job, RunOutput(spark, output_dir), name, input_dir, config)
+    feed = Feed(batch_bytes=batch_bytes, covered=backfilled_exports(job(live=False)))
+    return job(live=True).start(every, feed)
 
 
-def follow(spark: SparkSession, name: str, input_dir: str, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Start one of :data:`JOBS` on the files that arrive under ``input_dir``, resuming from its checkpoint."""
-    return _job(RunOutput(spark, output_dir), name, input_dir, inbox=input_dir).start(every)
+def current_result(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> DataFrame:
+    """What one of :data:`JOBS` has made of its input so far."""
+    return _job(RunOutput(spark, output_dir), name, input_dir, DEFAULTS, live=True).result()
 
 
 def backfill(
-    spark: SparkSession, name: str, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    name: str,
+    input_dir: str,
+    output_dir: str | None = None,
+    batches: int | None = None,
+    config: ScorecardConfig = DEFAULTS,
 ) -> DataFrame:
-    """Feed one of :data:`JOBS` the stored exports in the order in which they arrived."""
-    output = RunOutput(spark, output_dir)
-    return replay(_job(output, name, input_dir, filesystem.join(output.folder, "inboxes", name)), input_dir, batches)
+    """Feed one of :data:`JOBS` the stored exports in the order in which they arrived, or finish doing so."""
+    return replay(_job(RunOutput(spark, output_dir), name, input_dir, config, live=False), input_dir, batches)
 
 
 def stream_mail_volume(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

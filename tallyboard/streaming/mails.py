@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.analytics.mails import authored_mails
-from tallyboard.functions.dates import time_slot, week_of
+from tallyboard.functions.dates import day_of, time_slot, week_of
 from tallyboard.functions.text import normalize_key
 from tallyboard.operators.aggregate import AGENT_DAY, daily_metrics
-from tallyboard.operators.rows import fill_zero, filter_present, stack
+from tallyboard.operators.joins import join_null_safe
+from tallyboard.operators.rows import fill_zero, filter_present
 from tallyboard.plans.config import MARKETS, SENT_MAIL_COUNTS, SENT_MAIL_METRICS
 from tallyboard.scratch import materialize_measured
 from tallyboard.session import together
+from tallyboard.sinks.merge_table import BatchId
 from tallyboard.sources.catalog import MAIL_MESSAGES
 from tallyboard.streaming.base import StreamJob
 
@@ -42,7 +44,7 @@ class MailVolumeStream(StreamJob):
         )
         self.too_late = self._table("too_late", MAIL_MESSAGES.schema.toDDL())
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         mails = filter_present(batch, "cree_par", "date_message").where(F.col("market").isin(*MARKETS))
         on_time = _on_time(self.max_delay)
         counts = daily_metrics({MAIL_MESSAGES.name: mails.where(on_time)}, SENT_MAIL_COUNTS)
@@ -64,21 +66,23 @@ class MailDedupStream(StreamJob):
             "market string, date_message timestamp_ntz, login string, numero_requete string, "
             "first_received_at timestamp_ntz"
         )
-        self.table = self._table("mails", schema, week_of("date_message"))
+        self.table = self._table("mails", schema, day_of("date_message"))
         self.undated = self._table("undated", MAIL_MESSAGES.schema.toDDL())
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
-        """A copy has its original's time, so only the weeks of the batch's own mails need be searched."""
-        arrived = filter_present(batch, "date_message").withColumn("login", normalize_key("cree_par"))
-        passed_on = self.table.read(self.table.partitions_of(arrived))
-        return (
-            stack([passed_on, arrived.select(*_MAIL_IDENTITY, "received_at")])
-            .groupBy(*_MAIL_IDENTITY)
-            .agg(F.count("first_received_at").alias("seen_before"), F.min("received_at").alias("first_received_at"))
-            .where(F.col("seen_before") == 0)
-        )
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """A copy has its original's time, so only the days of the batch's own mails are searched.
+
+        Of those, only the mails that the batch repeats leave the scan.
+        """
+        dated = filter_present(batch, "date_message").withColumn("login", normalize_key("cree_par"))
+        distinct = dated.groupBy(*_MAIL_IDENTITY).agg(F.min("received_at").alias("first_received_at"))
+        arrived, days = self.table.stage(distinct)
+        if not days:
+            return arrived
+        repeated = join_null_safe(self.table.read(days), arrived, _MAIL_IDENTITY, "left_semi")
+        return join_null_safe(arrived, repeated, _MAIL_IDENTITY, "left_anti")
+
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         together(
             self.spark,
             lambda: self.table.append(batch_id, self._unseen(batch)),
@@ -124,7 +128,7 @@ class MailSessionStream(StreamJob):
         schema = "login string, started_at timestamp_ntz, ended_at timestamp_ntz, mails bigint"
         self.table = self._table("sessions", schema, week_of("ended_at"))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         slots = (
             authored_mails(batch.where(_on_time(self.max_delay)))
             .groupBy("login", time_slot("date_message", self.gap).alias("slot"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -12,25 +13,62 @@ from tallyboard import filesystem
 from tallyboard.incremental.batches import received_between
 from tallyboard.operators.rows import stack
 from tallyboard.sources.tables import scan_sources
-from tallyboard.streaming.base import StreamJob
+from tallyboard.streaming.base import Feed, StreamJob
 
-DEFAULT_BATCHES = 3
+FEWEST_BATCHES = 3
+BATCH_BYTES = 64 * 2**30
 
+BACKFILL = Feed("backfill")
 
-def arrival_batches(tables: Sequence[DataFrame], batches: int) -> Iterator[list[DataFrame]]:
-    """Cut the tables at common arrival times into batches of about equal size; a file is never cut."""
+
+def arrival_cuts(tables: Sequence[DataFrame], batches: int) -> list[str]:
+    """The arrival times that cut the tables into batches of about equal size; a file is never cut."""
     shares = [step / batches for step in range(1, batches + 1)]
     arrivals = stack(df.select("received_at") for df in tables)
     (quantiles,) = arrivals.agg(F.percentile_approx("received_at", shares, 100 * batches)).first()
-    for start, end in pairwise([None, *sorted(set((quantiles or [])[:-1])), None]):
-        yield [received_between(df, start, end) for df in tables]
+    return sorted({str(moment) for moment in (quantiles or [])[:-1]})
+
+
+def _record(job: StreamJob, name: str) -> str:
+    return filesystem.join(job.folder, BACKFILL.name, name)
+
+
+def _catch_up(job: StreamJob) -> None:
+    """Absorb the inbox. A query that is stopped from outside ends without an error, but also without progress."""
+    query = job.start(feed=BACKFILL)
+    query.awaitTermination()
+    if query.lastProgress is None:
+        raise InterruptedError(f"The backfill of {job.folder} was stopped; run it again to resume")
 
 
-def replay(job: StreamJob, input_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Fill the job's inbox batch by batch, restarting the job from its checkpoint for each, and return its result."""
-    if filesystem.exists(job.spark, job.inbox):
-        raise FileExistsError(f"{job.inbox} already exists; filling it again would count its rows twice")
-    for tables in arrival_batches(scan_sources(job.spark, input_dir, *job.sources), batches):
-        job.deliver(*tables)
-        job.start().awaitTermination()
+def replay(job: StreamJob, input_dir: str, batches: int | None = None) -> DataFrame:
+    """Fill the job's inbox batch by batch, restarting the job from its checkpoint for each, and return its result.
+
+    The cuts are recorded first, and each batch lands under a fixed name and is recorded when it is absorbed. Calling
+    this again therefore continues a backfill that stopped, and changes nothing after one that finished.
+    """
+    spark, plan = job.spark, _record(job, "cuts.json")
+    tables = scan_sources(spark, input_dir, *job.sources)
+    if not filesystem.exists(spark, plan):
+        if filesystem.exists(spark, job.checkpoint(Feed())):
+            raise FileExistsError(f"{job.folder} already follows live files; a backfill could count them twice")
+        by_size = max(FEWEST_BATCHES, math.ceil(sum(map(filesystem.input_bytes, tables)) / BATCH_BYTES))
+        filesystem.publish_json(spark, plan, arrival_cuts(tables, batches or by_size))
+
+    for number, (start, end) in enumerate(pairwise([None, *filesystem.read_json(spark, plan), None])):
+        if not filesystem.exists(spark, absorbed := _record(job, f"absorbed-{number}.json")):
+            job.deliver(*(received_between(df, start, end) for df in tables), name=f"backfill-{number}")
+            _catch_up(job)
+            filesystem.publish_json(spark, absorbed, {"from": start, "until": end})
     return job.result()
+
+
+def backfilled_exports(job: StreamJob) -> DataFrame | None:
+    """The exports that :func:`replay` gave the job, or None if it had no backfill. An unfinished one is an error."""
+    spark, plan, exports = job.spark, _record(job, "cuts.json"), _record(job, "exports")
+    if not filesystem.exists(spark, plan):
+        return None
+    if not filesystem.exists(spark, _record(job, f"absorbed-{len(filesystem.read_json(spark, plan))}.json")):
+        raise FileNotFoundError(f"The backfill of {job.folder} is unfinished; run it again before following")
+    filesystem.publish_folder(spark, exports, lambda draft: job.delivered().write.parquet(draft))
+    return spark.read.parquet(exports)

@@ -10,10 +10,11 @@ from tallyboard.functions.numbers import ratio
 from tallyboard.functions.text import normalize_key
 from tallyboard.operators.aggregate import AGENT_DAY, sum_by_keys
 from tallyboard.operators.ordering import top_k_per_group
-from tallyboard.operators.rows import filter_present
+from tallyboard.operators.rows import filter_present, stack
 from tallyboard.operators.running import accumulate
 from tallyboard.plans.facts import scored_surveys
 from tallyboard.scratch import materialize
+from tallyboard.sinks.merge_table import BatchId
 from tallyboard.sources.catalog import CSAT_SURVEYS
 from tallyboard.streaming.base import StreamJob
 
@@ -43,7 +44,7 @@ class TeamSatisfactionStream(StreamJob):
         )
         self.table = self._table("windows", schema, month_of("window_start"))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         daily = (
             scored_surveys(batch)
             .groupBy(*AGENT_DAY)
@@ -75,8 +76,8 @@ class TeamSatisfactionStream(StreamJob):
 class UnresolvedAlertStream(StreamJob):
     """An alert whenever ``length`` answers in a row, in arrival order, say that an agent left a problem unsolved.
 
-    Between batches only the first answers of each login's unbroken run are kept. Runs are found by a sliced
-    running count, so a login with a large share of the answers is still spread over many tasks.
+    Between batches only each login's number of alerts and the first answers of its unbroken run are needed. Runs are
+    found by a sliced running count, so a login with a large share of the answers is still spread over many tasks.
     """
 
     sources = (CSAT_SURVEYS,)
@@ -86,6 +87,7 @@ class UnresolvedAlertStream(StreamJob):
         self.length = length
         answer = "src_file string, src_row bigint, received_at timestamp_ntz"
         self.table = self._table("alerts", f"login string, alert_no int, {answer}, run_started_at timestamp_ntz")
+        self.counters = self._table("counters", "login string, alerts bigint")
         self.open_runs = self._table("open_runs", f"login string, {answer}")
 
     def _run_heads(self, batch: DataFrame) -> DataFrame:
@@ -109,16 +111,14 @@ class UnresolvedAlertStream(StreamJob):
             }
         )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         heads = materialize(self._run_heads(batch))
-        raised = heads.where(F.col("new") & (F.col("place") == self.length))
-        earlier = self.table.read().groupBy("login").agg(F.max("alert_no").alias("alerts"), F.lit(False).alias("new"))
+        raised = heads.where(F.col("new") & (F.col("place") == self.length)).withColumn("alerts", F.lit(1))
+        earlier = self.counters.read().withColumn("new", F.lit(False))
         counted = accumulate(
-            earlier.unionByName(raised.withColumn("alerts", F.lit(1)), allowMissingColumns=True),
-            ["login"],
-            ["new", *_ARRIVAL_ORDER],
-            sums={"alert_no": F.col("alerts")},
+            stack([earlier, raised]), ["login"], ["new", *_ARRIVAL_ORDER], sums={"alert_no": F.col("alerts")}
         )
-        # Alerts first: if the job stops between the two, the replayed batch still finds the old open runs.
+        # In this order, a batch that is replayed after a stop still finds the old state that its next step needs.
         self.table.append(batch_id, counted.where("new"))
+        self.counters.add(batch_id, raised.select("login", "alerts"), ["login"])
         self.open_runs.overwrite(batch_id, heads.where("open"))

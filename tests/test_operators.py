@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
 from statistics import mean, quantiles
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyboard.operators import columns, graphs, joins, ordering, reshape, rows, running, skew
 from tallyboard.operators.literals import literal_table
 from tallyboard.operators.quantiles import exact_summary, exact_time_summary
-from tallyboard.operators.similarity import SHORT_TEXT_LENGTH, edit_distance_join
+from tallyboard.operators.similarity import candidate_pairs, edit_distance_join
 from tallyboard.plans.sql import BLOCK_ROWS
 from tallyboard.scratch import materialize
 from tallyboard.sources.catalog import CALL_REPORT_ROWS
@@ -22,6 +23,11 @@ from tallyboard.sources.tables import scan_source
 from tallyboard.steps.sql import CHOSEN_REPORT_ROWS
 from tests.brute_force import levenshtein
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.sessions import settings
+
+
+def hot_keys_of(df):
+    return {row.key for row in skew.unpacked(skew.hot_keys(skew.key_rows([skew.packed(df, ["key"])]))).collect()}
 
 
 def test_headers_are_cleaned_and_may_not_collide(spark):
@@ -81,17 +87,45 @@ def test_salting_never_changes_a_join(spark, how, heavy):
         spark, [("hot", 1), ("hot", 2), ("copies", 3), ("cold", 4), (None, 5), ("other", 6)], "key string, y int"
     )
     left, right = (big, small) if heavy == "left" else (small, big)
-    assert {row.key for row in skew.hot_keys(big, ["key"]).collect()} == {"hot", "copies", None}
-    assert_rows(skew.salted_join(left, right, ["key"], how, heavy), rows_of(left.join(right, "key", how)))
+    assert hot_keys_of(big) == {"hot", "copies", None}
+    expected = rows_of(left.join(right, "key", how))
+    assert_rows(skew.salted_joins(left, [right], ["key"], how), expected)
+    assert_rows(skew.balanced_join(left, right, ["key"], how), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_key_is_joined_by_several_tasks(spark):
     big = materialize(spark.range(300).withColumn("key", F.lit("hot")))
-    joined = skew.salted_join(big, literal_table(spark, [("hot", 1)], "key string, y int"), ["key"])
+    joined = skew.salted_joins(big, [literal_table(spark, [("hot", 1)], "key string, y int")], ["key"])
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 100
 
 
+def test_a_lookup_in_an_aggregate_is_split_where_a_plain_join_is_not(spark):
+    big = materialize(spark.range(0, 80_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS load"))
+    small_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with settings(spark, small_tasks):
+        largest = [
+            max(Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect()).values())
+            for sizes in [big.groupBy("key").count()]
+            for joined in (skew.balanced_join(big, sizes, ["key"]), big.join(sizes, "key"))
+        ]
+    assert largest[0] <= 10_000 < 40_000 <= largest[1]
+
+
+@pytest.mark.parametrize("third_is_a_lookup", [False, True])
+def test_a_key_is_spread_by_the_rows_that_it_multiplies_to(spark, third_is_a_lookup):
+    tables = [spark.range(1200).selectExpr("greatest(id, 199) AS key", f"1 AS {name}") for name in "xyz"]
+    lookup = tables.pop() if third_is_a_lookup else None
+    joined = joins.join_outer_many(tables, ["key"], lookup=lookup)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200**3 + 1000
+    assert len(sizes) == 8 and max(sizes) < 2 * mean(sizes)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_key_that_is_hot_in_one_table_stays_split_through_later_joins(spark):
     big = materialize(spark.range(300).withColumn("key", F.lit("hot")))
@@ -117,7 +151,7 @@ def test_a_chain_of_joins_is_exact_when_keys_are_hot_on_both_sides(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_rows_return_to_the_same_tasks_after_shuffle_files_are_lost(spark):
     big = materialize(spark.range(300).withColumn("key", F.lit("hot"))).repartition(F.col("id") % 7)
-    joined = skew.salted_join(big, literal_table(spark, [("hot", 1)], "key string, y int"), ["key"])
+    joined = skew.salted_joins(big, [literal_table(spark, [("hot", 1)], "key string, y int")], ["key"])
     placed = joined.withColumn("task", F.spark_partition_id())
     before = sorted(placed.collect())
     environment = spark.sparkContext._jsc.sc().env()
@@ -125,13 +159,13 @@ def test_rows_return_to_the_same_tasks_after_shuffle_files_are_lost(spark):
     assert sorted(placed.collect()) == before
 
 
+def test_hot_keys_are_found_however_well_they_compress(spark):
+    assert hot_keys_of(materialize(spark.range(600_000).select(F.lit("hot").alias("key")))) == {"hot"}
+
+
 @pytest.mark.usefixtures("as_if_large")
-def test_splitting_off_hot_keys_keeps_every_row_once(spark):
-    crowded, rare = [("hot", 1)] * 5 + [(None, n) for n in range(5)], [("a", 1), ("a", 1), ("b", None)]
-    table = materialize(literal_table(spark, crowded + rare, "key string, x int"))
-    ordinary, hot = skew.split_hot(table, ["key"])
-    assert_rows(ordinary, rare)
-    assert_rows(hot, crowded)
+def test_hot_keys_are_found_however_many_there_are(spark):
+    assert hot_keys_of(spark.range(10_000).selectExpr("id % 2500 AS key")) == set(range(2500))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -251,7 +285,7 @@ def test_edit_distance_join_misses_no_pair(spark):
             text = text[:place] + chance.choice(["", *letters]) + text[place + chance.randrange(2) :]
         return text
 
-    lengths = [0, 1, 2, 3, 5, 8, *range(SHORT_TEXT_LENGTH - 3, SHORT_TEXT_LENGTH + 5), 150]
+    lengths = [*range(14), *range(45, 53), 150]
     known = {"".join(chance.choices(letters, k=length)) for length in lengths for _ in range(2)}
     typed = {variant for text in known for variant in (text[2:], f"ab{text}", *(mistyped(text) for _ in range(5)))}
     near = ((a, b, levenshtein(a, b)) for a in typed for b in known if abs(len(a) - len(b)) <= 2)
@@ -259,3 +293,9 @@ def test_edit_distance_join_misses_no_pair(spark):
         literal_table(spark, zip(texts), f"{name} string") for name, texts in (("typed", typed), ("known", known))
     )
     assert_rows(edit_distance_join(left, right, 2), [pair for pair in near if pair[2] <= 2])
+
+
+def test_long_names_with_a_common_start_are_compared_by_many_tasks(spark):
+    left, right = (spark.range(800).selectExpr(f"repeat('a', 80) || md5(id || '{side}') AS {side}") for side in "lr")
+    sizes = [row["count"] for row in candidate_pairs(left, right, 2).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3

@@ -71,13 +71,15 @@ def test_no_all_pairs_no_single_task_and_no_python(spark, small_dir, job):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(job(spark, small_dir)))
 
 
-@pytest.mark.parametrize(
-    ("job", "key"), [(quality.name_suggestions, "signature"), (analytics.team_handling_time, "work_date")]
-)
-def test_tables_that_look_smaller_than_they_are_are_not_broadcast(spark, small_dir, job, key):
+def test_signatures_are_stored_so_that_only_their_true_size_can_allow_a_broadcast(spark, small_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
-        joins = re.findall(rf"(\w+Join) \[[^\]]*{key}#", plan_of(job(spark, small_dir)))
-    assert joins and "BroadcastHashJoin" not in joins
+        plan = plan_of(quality.name_suggestions(spark, small_dir))
+    assert len(re.findall("FileScan.*signature#", plan)) == 2 and "Generate" not in plan
+
+
+def test_call_metrics_meet_in_one_aggregate_and_no_join(tables):
+    plan = plan_of(FACTS["call_activity"].build(tables, DEFAULTS))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
 
 
 def test_call_reports_are_scanned_and_shuffled_once(tables):

@@ -1,8 +1,15 @@
 """Streams across batch boundaries, stops and restarts."""
 
+import os
+import time
+import uuid
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyboard import scratch
 from tallyboard.operators.literals import literal_table
 from tallyboard.sinks.merge_table import MergeTable
 from tallyboard.sources.catalog import CLOSED_CASE_FILE
@@ -10,8 +17,10 @@ from tallyboard.streaming import jobs, sql
 from tallyboard.streaming.cases import CaseStatusStream, ClosedCaseUploadStream, ClosingAnswerStream
 from tallyboard.streaming.mails import MailDedupStream, MailSessionStream, MailVolumeStream
 from tallyboard.streaming.satisfaction import TeamSatisfactionStream, UnresolvedAlertStream
-from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import at, day, sheet, source_frame
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.sessions import check_side_by_side
+from tests.tables import at, day, file_times, sheet, source_frame
+from tests.test_sql_agreement import STATEMENTS
 from tests.workbook_files import workbook
 
 
@@ -41,7 +50,7 @@ def feed_with_a_stop_before(job, table, *tables):
 
 
 def mails(times, received):
-    return sheet([("FR", time and at(time), "ADT_A", "T") for time in times], f"{received}.xlsx", received)
+    return sheet([("FR", sent and at(sent), "ADT_A", "T") for sent in times], f"{received}.xlsx", received)
 
 
 def test_counts_and_late_rows_survive_a_stop_between_their_commits(make):
@@ -81,7 +90,7 @@ def test_an_answer_waits_a_year_for_its_closing_in_the_week_before(make):
     job = make(ClosingAnswerStream)
     friday, monday = at("2023-01-06 12:00"), at("2023-01-09 12:00")
     feed(job, [], sheet([(monday, None, None, None, 1.0, "1", None)], "answers.xlsx"))
-    closings = [("closed", time, "ADT_A", None, "1", None) for time in (friday, at("2023-01-06 11:59:59"))]
+    closings = [("closed", when, "ADT_A", None, "1", None) for when in (friday, at("2023-01-06 11:59:59"))]
     feed_with_a_stop_before(job, job.table, sheet(closings, "late.xlsx", "2024-01-10"), [])
     feed(job, sheet([("closed", friday, None, None, "2", None)], "other.xlsx", "2024-01-11"), [])
     assert_rows(job.result(), [("late.xlsx", 1, "answers.xlsx", 1, "1", "adt_a", 72 * 3600, 1.0)])
@@ -127,5 +136,94 @@ def test_one_batch_gives_what_several_give_and_is_not_landed_twice(spark, awkwar
     assert_matches_sql(
         jobs.backfill(spark, "mail_sessions", awkward_dir, str(tmp_path), batches=1), sql.MAIL_SESSIONS, awkward_dir
     )
-    with pytest.raises(FileExistsError):
-        jobs.backfill(spark, "mail_sessions", awkward_dir, str(tmp_path))
+    written = file_times(tmp_path)
+    again = jobs.backfill(spark, "mail_sessions", awkward_dir, str(tmp_path))
+    assert_matches_sql(again, sql.MAIL_SESSIONS, awkward_dir)
+    assert file_times(tmp_path) == written
+
+
+@pytest.fixture(scope="module")
+def resumed(request, spark, medium_dir, tmp_path_factory):
+    """Each entry point is lost at its first commit of the second batch, and then called again."""
+    replace, stopped, root = MergeTable.replace, set(), tmp_path_factory.mktemp("resumed")
+
+    def stopping(table, batch, *arguments):
+        replace(table, batch, *arguments)
+        job = Path(table.folder).parent
+        if batch == "backfill-1" and job.is_relative_to(root) and job not in stopped:
+            stopped.add(job)
+            raise ConnectionError("stopped")
+
+    def check(job):
+        folder = str(root / job.__name__)
+        with pytest.raises(StreamingQueryException):
+            job(spark, medium_dir, folder)
+        with pytest.raises(FileNotFoundError, match="unfinished"):
+            jobs.follow(spark, job.__name__.removeprefix("stream_"), medium_dir, folder)
+        if job in STATEMENTS:
+            assert_matches_sql(job(spark, medium_dir, folder), STATEMENTS[job], medium_dir)
+        else:
+            assert_rows(job(spark, medium_dir, folder), rows_of(job(spark, medium_dir)))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(MergeTable, "replace", stopping)
+        return check_side_by_side(request, check)
+
+
+@pytest.mark.parametrize("job", [getattr(jobs, f"stream_{name}") for name in jobs.JOBS], ids=jobs.JOBS)
+def test_every_entry_point_resumes_after_a_stop(resumed, job):
+    resumed[job].result()
+
+
+def test_a_backfill_that_is_stopped_from_outside_is_not_taken_for_finished(spark, awkward_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StreamingQuery, "awaitTermination", StreamingQuery.stop)
+        jobs.backfill(spark, "mail_sessions", awkward_dir, str(tmp_path), batches=1)
+    again = jobs.backfill(spark, "mail_sessions", awkward_dir, str(tmp_path))
+    assert_matches_sql(again, sql.MAIL_SESSIONS, awkward_dir)
+
+
+def test_following_continues_a_backfill_without_counting_twice(spark, tmp_path):
+    exports, output = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def arrive(received):
+        rows = source_frame(spark, "mail_messages", mails(["2023-01-02 12:00"], received))
+        rows.write.mode("append").parquet(f"{exports}/mail_messages.parquet")
+
+    arrive("2023-01-04")
+    jobs.backfill(spark, "mail_volume", exports, output, batches=1)
+    arrive("2023-01-03")
+    arrive("2023-01-05")
+    jobs.follow(spark, "mail_volume", exports, output).awaitTermination()
+    assert_rows(jobs.current_result(spark, "mail_volume", exports, output), [(day("2023-01-02"), "adt_a", 0, 3)])
+
+
+def test_old_and_hidden_uploads_are_counted_once(spark, tmp_path):
+    uploads, output, closed = tmp_path / "in", str(tmp_path / "out"), at("2023-01-02 10:00")
+
+    def upload(**days_old):
+        for site, days in days_old.items():
+            file = uploads / site / CLOSED_CASE_FILE.file_name
+            file.parent.mkdir(parents=True)
+            file.write_bytes(workbook([CLOSED_CASE_FILE.headers, (closed, "adt_a", "Spam")]))
+            os.utime(file, (time.time() - days * 86_400,) * 2)
+        jobs.follow(spark, "workbook_arrivals", str(uploads), output).awaitTermination()
+
+    upload(fresh=0, _lyon=0)
+    upload(copied=30)
+    assert jobs.current_result(spark, "workbook_arrivals", str(uploads), output).first().total == 3
+
+
+def test_an_upsert_writes_only_its_own_cases_until_the_layers_are_folded(spark, make):
+    job = make(CaseStatusStream, 2)
+    feed(job, sheet([("closed", at("2023-01-02"), None, "Spam", str(case), None) for case in range(500)]))
+    for status, stored_rows in (("Doublon", 501), ("Fermée", 500)):
+        feed(job, sheet([("closed", at("2023-01-03"), None, status, "7", None)], f"{status}.xlsx"))
+        assert job.table.read().count() == stored_rows
+        assert_rows(job.result().where("numero_requete = '7'").select("statut"), [(status,)])
+
+
+def test_a_batch_leaves_no_intermediate_tables(make, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "new_folder", lambda spark, purpose: str(tmp_path / "scratch" / uuid.uuid4().hex))
+    feed(make(ClosingAnswerStream), sheet([("closed", at("2023-01-02"), None, None, "1", None)]), [])
+    assert not any((tmp_path / "scratch").iterdir())
