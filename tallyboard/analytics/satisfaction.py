@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.analytics.mails import authored_mails, case_mails
-from tallyboard.functions.dates import SECONDS_PER_DAY, month_of, plus_seconds
+from tallyboard.functions.dates import SECONDS_PER_DAY, epoch_seconds, month_of
 from tallyboard.functions.numbers import nan_as_null, or_zero, ratio
 from tallyboard.functions.text import normalize_key
 from tallyboard.operators.ordering import FILE_ORDER, top_k_per_group
@@ -53,35 +55,32 @@ def agent_month_quality(surveys: DataFrame, evaluations: DataFrame) -> DataFrame
 def evaluation_effect(evaluations: DataFrame, surveys: DataFrame, days: int = EFFECT_DAYS) -> DataFrame:
     """An agent's friendliness scores in the ``days`` before each evaluation and in the ``days`` from it on.
 
-    Each span is the difference of two running totals, so evaluations are never paired with single scores.
+    Time is cut into slots of ``days``, so a span is the end of one slot plus the start of the next. Both are running
+    totals, one backwards and one forwards. Evaluations are thus never paired with single scores, and no score outside
+    a span enters its sum.
     """
-    scores = surveys.select(
-        normalize_key("owner_lastname").alias("login"),
-        F.col("date_enquete").alias("at"),
-        nan_as_null("q3a_amabilite").alias("score"),
-    )
-    edges = (
-        filter_present(evaluations, "agent", "date_evaluation")
-        .withColumn("edge", F.explode(F.lit([-1, 0, 1])))
-        .select(
-            *FILE_ORDER,
-            "edge",
-            normalize_key("agent").alias("login"),
-            plus_seconds("date_evaluation", F.col("edge") * (days * SECONDS_PER_DAY)).alias("at"),
-        )
-    )
-    totals = as_of(
-        edges, filter_present(scores, "score"), ["login"], "at", sums={"answers": F.lit(1), "points": F.col("score")}
-    )
+    seconds, forwards = days * SECONDS_PER_DAY, F.col("forwards")
+
+    def placed(df: DataFrame, agent: str, moment: Column, nudge: Decimal = Decimal(0)) -> DataFrame:
+        slot, at = F.floor(moment / seconds).cast("long"), F.when(forwards, moment).otherwise(nudge - moment)
+        return df.withColumns({"login": normalize_key(agent), "slot": slot, "at": at.cast("decimal(18,6)")})
+
+    directions = F.explode(F.lit([False, True])).alias("forwards")
+    answers = surveys.select("owner_lastname", "date_enquete", nan_as_null("q3a_amabilite").alias("score"), directions)
+    scores = placed(filter_present(answers, "score"), "owner_lastname", epoch_seconds("date_enquete"))
 
-    def gained(total: str, end: int) -> Column:
-        at_start, at_end = (F.max(F.when(F.col("edge") == edge, F.col(total))) for edge in (end - 1, end))
-        return at_end - at_start
+    ends = filter_present(evaluations, "agent", "date_evaluation").select("*", directions)
+    ends = ends.withColumn("span", F.explode(F.lit([-1, 0])))
+    edge = epoch_seconds("date_evaluation") + (F.col("span") + forwards.cast("int")) * seconds
+    # A span includes its first moment, so the backward total has to reach one microsecond further.
+    probes = placed(ends, "agent", edge, Decimal("1e-6")).select(*FILE_ORDER, "span", "login", "slot", "forwards", "at")
+    sums = {"answers": F.lit(1), "points": F.col("score")}
+    totals = as_of(probes, scores, ["login", "slot", "forwards"], "at", sums=sums)
 
     figures = []
-    for span, end in (("before", 0), ("after", 1)):
-        answers = gained("answers", end)
-        figures += [answers.alias(f"surveys_{span}"), ratio(gained("points", end), answers).alias(f"mean_{span}")]
+    for name, span in (("before", -1), ("after", 0)):
+        count, points = (F.sum(F.when(F.col("span") == span, F.col(total))) for total in sums)
+        figures += [count.alias(f"surveys_{name}"), ratio(points, count).alias(f"mean_{name}")]
     return totals.groupBy(*FILE_ORDER, "login").agg(*figures)
 
 

@@ -13,7 +13,8 @@ from tallyboard.operators.rows import filter_present
 from tallyboard.scratch import materialize_measured
 
 HORIZON_DAYS = 14
-HISTORY_WEEKS = 8
+# Each week of history counts this much as the one after it.
+WEEKLY_DECAY = 0.8
 # The weekday pattern of the whole operation counts as much as this many weeks of a team's own.
 PRIOR_WEEKS = 2
 
@@ -23,24 +24,21 @@ _WEEKDAYS = range(7)
 def team_mail_forecast(mails: DataFrame, teams: DataFrame, origin: dt.date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast ``horizon`` days from ``origin`` for each team with earlier mails, beside what really came.
 
-    A forecast is the team's recent weekly volume times its share for the weekday. Small and new teams have
-    noisy shares, so these are drawn towards the whole operation's. Nothing from ``origin`` on is used.
+    A forecast is the team's weekly volume times its share for the weekday, both over its whole history with older
+    weeks counting less. Small and new teams have noisy shares, so these are drawn towards the whole operation's.
+    Nothing from ``origin`` on is used.
     """
     age = F.datediff(F.lit(origin), "work_date")
-    recent = {
-        f"weekday_{day}": or_zero(
-            F.sum(F.when(age.between(1, 7 * HISTORY_WEEKS) & (F.weekday("work_date") == day), F.col("mails")))
-        )
-        for day in _WEEKDAYS
-    }
+    weighted = F.when(age > 0, F.col("mails") * F.pow(WEEKLY_DECAY, F.floor((age - 1) / 7)))
+    recent = {f"weekday_{day}": or_zero(F.sum(F.when(F.weekday("work_date") == day, weighted))) for day in _WEEKDAYS}
     team_days = daily_mails(mails).join(filter_present(teams, "equipe"), "login").groupBy("equipe", "work_date")
     daily, overall = materialize_measured(team_days.agg(F.sum("mails").alias("mails")), **recent)
-    overall_shares = F.lit([overall[name] / max(sum(overall.values()), 1) for name in recent])
+    overall_shares = F.lit([overall[name] / (sum(overall.values()) or 1) for name in recent])
 
     history = daily.where(age > 0).groupBy("equipe").agg(
         F.array(*recent.values()).alias("by_weekday"),
         row_total(recent.values()).alias("volume"),
-        F.least(F.greatest(F.max(age) / 7, F.lit(1)), F.lit(HISTORY_WEEKS)).alias("weeks"),
+        ((1 - F.pow(WEEKLY_DECAY, F.greatest(F.max(age) / 7, F.lit(1)))) / (1 - WEEKLY_DECAY)).alias("weeks"),
     )
     weekday, weeks = F.weekday("work_date"), F.col("weeks")
     own_share = or_zero(ratio(F.get("by_weekday", weekday), "volume"))

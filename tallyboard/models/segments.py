@@ -6,6 +6,7 @@ the groups, so the result is never worse than that grouping, which a randomly st
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyboard.functions.numbers import row_total
 from tallyboard.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 4
 MAX_STEPS = 30
 # Refinement stops once a step removes less than this share of the spread.
@@ -50,12 +53,12 @@ def _next_centres(segments: Sequence[Row], k: int) -> list[Point]:
     return [segment.mean for segment in segments] + [outlier.mix for outlier in outliers[: k - len(segments)]]
 
 
-def _centres(mixes: DataFrame, k: int) -> list[Point]:
+def _centres(mixes: DataFrame, k: int, max_steps: int) -> list[Point]:
     """The last centres that used all ``k`` segments or fitted exactly; failing that, simply the last."""
     # The nearest of these corners is the largest share.
     centres = [[float(share == other) for other in SHARES] for share in SHARES]
     best, best_spread = centres, float("inf")
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         segments = _segments(mixes, centres)
         spread = sum(segment.spread for segment in segments)
         if len(segments) == k or not spread:
@@ -69,10 +72,12 @@ def _centres(mixes: DataFrame, k: int) -> list[Point]:
         if following == centres:
             break
         centres = following
+    else:
+        log.warning("The segments were still improving after %d steps; raise max_steps to let them settle", max_steps)
     return best
 
 
-def agent_segments(agent_days: DataFrame, k: int = SEGMENTS) -> DataFrame:
+def agent_segments(agent_days: DataFrame, k: int = SEGMENTS, max_steps: int = MAX_STEPS) -> DataFrame:
     """Each working agent's shares of mails, calls and tallies, with a ``segment_no`` from 0 to ``k - 1``."""
     if k < len(SHARES):
         raise ValueError(f"There must be at least {len(SHARES)} segments, one per kind of work")
@@ -82,4 +87,4 @@ def agent_segments(agent_days: DataFrame, k: int = SEGMENTS) -> DataFrame:
             "login", *((F.col(kind) / F.col("items")).alias(share) for share, kind in SHARES.items())
         )
     )
-    return _assigned(mixes, _centres(mixes, k)).drop("distance")
+    return _assigned(mixes, _centres(mixes, k, max_steps)).drop("distance")

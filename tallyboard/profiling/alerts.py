@@ -15,7 +15,6 @@ from tallyboard.functions.text import trim_label, try_repair_text
 from tallyboard.operators.rows import stack
 from tallyboard.profiling.associations import associations
 from tallyboard.profiling.values import NAMES, NUMBERS, TEXT, TIMES, ColumnSet, as_number
-from tallyboard.scratch import materialize
 from tallyboard.sources.catalog import Tables
 
 MISSING_SHARE = 0.05
@@ -151,7 +150,7 @@ def _other_types_as_text(df: DataFrame) -> DataFrame:
 def profile_alerts(tables: Tables) -> DataFrame:
     """One row per finding, ranked within its table; each column's guessed meaning is a finding of severity 0."""
     tables = {name: _other_types_as_text(df) for name, df in tables.items()}
-    text_counts = materialize(ColumnSet.of(tables, TEXT).value_counts())
+    text_counts = ColumnSet.of(tables, TEXT).value_counts()
     time_counts = ColumnSet.of(tables, TIMES).value_counts(lambda column: as_column(column.name).cast("timestamp_ntz"))
     figures = stack(
         [
@@ -163,7 +162,7 @@ def profile_alerts(tables: Tables) -> DataFrame:
     findings = stack(
         [
             _column_findings(ColumnSet.of(tables).for_every_column(figures)),
-            _association_findings(associations(tables, text_counts)),
+            _association_findings(associations(tables)),
         ]
     )
     ranking = Window.partitionBy("source_table").orderBy(F.desc("severity"), "column_name", "alert", "other_column")

@@ -1,24 +1,22 @@
 """How strongly any two columns of a table go together, whether they hold numbers, times or text.
 
-Every column is first reduced to a few levels: deciles for numbers and times, the commonest values for text. The
-contingency table of two columns then has a fixed size, whatever the number of rows.
+Numbers and times are compared by their deciles. Every text value is a level of its own, however rare, so contingency
+tables can be as large as the data; they are only ever aggregated and joined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.names import as_column
 from tallyboard.functions.numbers import ratio
-from tallyboard.operators.ordering import top_k_per_group
 from tallyboard.operators.rows import filter_present
+from tallyboard.operators.skew import balanced_join
 from tallyboard.profiling.values import NUMBERS, TEXT, TIMES, ColumnSet, SourceColumn, as_number, as_seconds
-from tallyboard.session import together
+from tallyboard.scratch import materialize
 from tallyboard.sources.catalog import Tables
 
-COMMON_VALUES = 30
-
 _DECILES = [step / 10 for step in range(1, 10)]
 _DECILE_ACCURACY = 1000
 
@@ -33,24 +31,23 @@ def _deciles(tables: Tables) -> dict[int, list[float]]:
     return dict(magnitudes.groupBy("column_id").agg(bounds).collect())
 
 
-def _common_hashes(text_counts: DataFrame) -> dict[int, list[int]]:
-    by_frequency = [F.desc("rows"), F.asc("value")]
-    common = top_k_per_group(filter_present(text_counts, "value"), ["column_id"], by_frequency, COMMON_VALUES, "place")
-    return dict(common.groupBy("column_id").agg(F.collect_list(F.xxhash64("value"))).collect())
-
-
 def _cramers_v(cells: DataFrame) -> DataFrame:
     """Per pair, Cramér's V with Bergsma's correction for the bias of small samples."""
     rows = F.col("rows").cast("double")
-    x_total, y_total = (F.sum(rows).over(Window.partitionBy("pair_id", side)) for side in ("x", "y"))
+    x_levels = cells.groupBy("pair_id", "x").agg(F.sum(rows).alias("x_total"))
+    y_levels = (
+        balanced_join(cells, x_levels, ["pair_id", "x"])
+        .groupBy("pair_id", "y")
+        .agg(F.sum(rows).alias("y_total"), (F.sum(rows * rows / F.col("x_total")) / F.sum(rows)).alias("term"))
+    )
     totals = (
-        cells.withColumn("term", rows * rows / (x_total * y_total))
-        .groupBy("pair_id")
+        y_levels.groupBy("pair_id")
         .agg(
             (F.sum("term") - 1).alias("phi_squared"),
-            (F.sum(rows) - 1).alias("spare_rows"),
-            *((F.size(F.collect_set(side)) - 1).alias(f"{side}_freedom") for side in ("x", "y")),
+            (F.sum("y_total") - 1).alias("spare_rows"),
+            (F.count("*") - 1.0).alias("y_freedom"),
         )
+        .join(x_levels.groupBy("pair_id").agg((F.count("*") - 1.0).alias("x_freedom")), "pair_id")
     )
     x_freedom, y_freedom = F.col("x_freedom"), F.col("y_freedom")
     explained = F.greatest(F.col("phi_squared") - ratio(x_freedom * y_freedom, "spare_rows"), F.lit(0.0))
@@ -58,22 +55,16 @@ def _cramers_v(cells: DataFrame) -> DataFrame:
     return totals.where(most > 0).select("pair_id", F.least(F.sqrt(explained / most), F.lit(1.0)).alias("strength"))
 
 
-def associations(tables: Tables, text_counts: DataFrame) -> DataFrame:
-    """The ``strength``, from 0 to 1, of every two columns of a table that both vary. Null is a level of its own.
-
-    ``text_counts`` are the value counts of the tables' text columns.
-    """
-    columns = ColumnSet.of(tables, TEXT + NUMBERS + TIMES)
-    deciles, common = together(columns.spark, lambda: _deciles(tables), lambda: _common_hashes(text_counts))
+def associations(tables: Tables) -> DataFrame:
+    """The ``strength``, from 0 to 1, of every two columns of a table that both vary. Null is a level of its own."""
+    columns, deciles = ColumnSet.of(tables, TEXT + NUMBERS + TIMES), _deciles(tables)
 
     def level(column: SourceColumn) -> Column:
         if isinstance(column.data_type, TEXT):
-            value = as_column(column.name)
-            place = F.array_position(F.lit(common.get(column.column_id, [0])), F.xxhash64(value))
-        else:
-            value = _magnitude(column)
-            with_value = F.array_append(F.lit(deciles.get(column.column_id, [0.0])), value)
-            place = F.array_position(F.sort_array(with_value), value)
-        return F.nvl2(value, place, F.lit(-1))
+            return F.xxhash64(as_column(column.name))
+        value = _magnitude(column)
+        with_value = F.array_append(F.lit(deciles.get(column.column_id, [0.0])), value)
+        return F.nvl2(value, F.array_position(F.sort_array(with_value), value), F.lit(-1))
 
-    return columns.pair_catalog().join(_cramers_v(columns.pair_counts(level)), "pair_id").drop("pair_id")
+    cells = materialize(columns.pair_counts(level))
+    return columns.pair_catalog().join(_cramers_v(cells), "pair_id").drop("pair_id")

@@ -14,6 +14,7 @@ from tallyboard.plans.sql import LOGIN_TEAMS
 from tallyboard.profiling import estimates
 from tallyboard.profiling import jobs as profiling
 from tallyboard.profiling.alerts import profile_alerts
+from tallyboard.profiling.associations import associations
 from tallyboard.profiling.sql import COLUMN_PROFILES, NUMBER_DESCRIPTIONS
 from tallyboard.quality.jobs import name_suggestions, recoverable_hours
 from tallyboard.sources.catalog import HOUR_COLUMNS, MAIL_MESSAGES
@@ -178,3 +179,13 @@ def test_alerts_cover_every_source_column(spark, awkward_dir):
     described = sorted((row.source_table, row.column_name) for row in findings if row.alert == "meaning")
     assert described == sorted(row[:2] for row in query(awkward_dir, COLUMN_PROFILES))
     assert all(0 <= row.severity <= 1 for row in findings)
+
+
+def test_an_association_does_not_fade_with_the_number_of_values(spark):
+    staff = spark.range(50_000).selectExpr("string(id % 10000) AS login", "string(id % 10000 % 7) AS team")
+    assert associations({"staff": staff}).first().strength == pytest.approx(0.894, abs=0.001)
+
+
+def test_market_and_author_are_associated_in_the_large_sample(spark, large_dir):
+    mails = scan_source(spark, large_dir, MAIL_MESSAGES).select("market", "cree_par")
+    assert associations({"mails": mails}).first().strength == pytest.approx(0.54, abs=0.01)
