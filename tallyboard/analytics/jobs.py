@@ -9,6 +9,7 @@ from tallyboard.analytics.agent_days import AGENT_DAY_SOURCES, agent_day_facts,
 from tallyboard.functions.dates import month_of
 from tallyboard.operators.aggregate import AGENT_DAY
 from tallyboard.plans.calls import call_activity
+from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.facts import agent_roster, login_teams
 from tallyboard.sinks.outputs import RunOutput
 from tallyboard.sinks.snapshots import RunDate
@@ -24,9 +25,13 @@ from tallyboard.sources.catalog import (
 from tallyboard.sources.tables import scan_source, scan_source_set, scan_sources
 
 
-def load_agent_days(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The summable agent-day table, built from the exports without being stored."""
-    return agent_day_facts(scan_source_set(spark, input_dir, AGENT_DAY_SOURCES))
+def load_agent_days(
+    spark: SparkSession, input_dir: str, config: ScorecardConfig = DEFAULTS, agent_days: str = ""
+) -> DataFrame:
+    """The summable agent-day table, built from the exports unless ``agent_days`` is the path of a published one."""
+    if agent_days:
+        return spark.read.parquet(agent_days).drop("month_start")
+    return agent_day_facts(scan_source_set(spark, input_dir, AGENT_DAY_SOURCES), config)
 
 
 def load_teams(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -35,38 +40,51 @@ def load_teams(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def publish_agent_days(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: RunDate | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: RunDate | None = None,
+    config: ScorecardConfig = DEFAULTS,
 ) -> DataFrame:
     """Store the agent-day table for BI, by month, and check that its key is unique."""
-    by_month = load_agent_days(spark, input_dir).withColumn("month_start", month_of("work_date"))
+    by_month = load_agent_days(spark, input_dir, config).withColumn("month_start", month_of("work_date"))
     stored = RunOutput(spark, output_dir, run_date).stage("agent_day_facts", by_month, partition_by=["month_start"])
     require_unique(stored, AGENT_DAY)
     return stored.drop("month_start")
 
 
-def attendance_activity_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+def attendance_activity_gaps(
+    spark: SparkSession, input_dir: str, config: ScorecardConfig = DEFAULTS, agent_days: str = ""
+) -> DataFrame:
     """Days with hours but no recorded work, and days with work but no hours."""
-    return productivity.attendance_activity_gaps(load_agent_days(spark, input_dir))
+    return productivity.attendance_activity_gaps(load_agent_days(spark, input_dir, config, agent_days))
 
 
-def team_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+def team_rollup(
+    spark: SparkSession, input_dir: str, config: ScorecardConfig = DEFAULTS, agent_days: str = ""
+) -> DataFrame:
     """Hours, work items and productivity by team and month, with subtotals."""
-    return productivity.team_rollup(load_agent_days(spark, input_dir))
+    return productivity.team_rollup(load_agent_days(spark, input_dir, config, agent_days))
 
 
-def team_leaderboard(spark: SparkSession, input_dir: str) -> DataFrame:
+def team_leaderboard(
+    spark: SparkSession, input_dir: str, config: ScorecardConfig = DEFAULTS, agent_days: str = ""
+) -> DataFrame:
     """Agents ranked by monthly items per hour, within their team and across the operation."""
-    return productivity.team_leaderboard(load_agent_days(spark, input_dir))
+    return productivity.team_leaderboard(load_agent_days(spark, input_dir, config, agent_days))
 
 
-def rolling_productivity(spark: SparkSession, input_dir: str) -> DataFrame:
+def rolling_productivity(
+    spark: SparkSession, input_dir: str, config: ScorecardConfig = DEFAULTS, agent_days: str = ""
+) -> DataFrame:
     """Each agent's items per hour over the trailing 7 and 28 days."""
-    return productivity.rolling_productivity(load_agent_days(spark, input_dir))
+    return productivity.rolling_productivity(load_agent_days(spark, input_dir, config, agent_days))
 
 
-def attendance_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
+def attendance_streaks(spark: SparkSession, input_dir: str, config: ScorecardConfig = DEFAULTS) -> DataFrame:
     """Runs of consecutive worked days and the rest between them, for workload checks."""
-    return productivity.attendance_streaks(scan_source(spark, input_dir, ATTENDANCE))
+    attendance = scan_source(spark, input_dir, ATTENDANCE)
+    return productivity.attendance_streaks(attendance, config.formats_of(ATTENDANCE.name))
 
 
 def team_handling_time(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,9 +93,10 @@ def team_handling_time(spark: SparkSession, input_dir: str) -> DataFrame:
     return productivity.team_handling_time(call_fact, load_teams(spark, input_dir))
 
 
-def market_week_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+def market_week_trend(spark: SparkSession, input_dir: str, config: ScorecardConfig = DEFAULTS) -> DataFrame:
     """Weekly mails, staffed hours and week-on-week change for each market."""
-    return mails.market_week_trend(*scan_sources(spark, input_dir, MAIL_MESSAGES, ATTENDANCE))
+    sources = scan_sources(spark, input_dir, MAIL_MESSAGES, ATTENDANCE)
+    return mails.market_week_trend(*sources, config.formats_of(ATTENDANCE.name))
 
 
 def mail_day_outliers(spark: SparkSession, input_dir: str) -> DataFrame:

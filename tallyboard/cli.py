@@ -23,10 +23,10 @@ from tallyboard.plans.config import ScorecardConfig
 from tallyboard.plans.scorecard import FACTS, ROSTER_TABLE
 from tallyboard.profiling import jobs as profiling
 from tallyboard.quality import jobs as quality
+from tallyboard.quality.date_orders import reconcile_date_orders
 from tallyboard.session import build_session
 from tallyboard.sinks.outputs import RunOutput
-from tallyboard.sources.catalog import FLAT_SOURCES, SOURCES
-from tallyboard.steps import cleaning, combining, storage
+from tallyboard.sources.catalog import FLAT_SOURCES, SOURCES, UPLOADS
 from tallyboard.streaming import jobs as streaming
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,8 @@ REPORTS = {
         exchange.export_customer_surveys,
         exchange.inspect_evaluation_export,
         incremental.restated_agent_days,
-        *_jobs_in(cleaning, combining, storage),
+        incremental.dated_team_credit,
+        reconcile_date_orders,
     )
 }
 
@@ -70,6 +71,13 @@ def _config(options: argparse.Namespace) -> ScorecardConfig:
     return ScorecardConfig(date_formats=dict.fromkeys(options.day_first, DAY_FIRST))
 
 
+def _accepted(job: Job, options: argparse.Namespace, **offered: object) -> dict[str, object]:
+    """Those of the ``offered`` arguments that the job takes, and the date orders if any was given."""
+    if options.day_first:
+        offered["config"] = _config(options)
+    return {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+
+
 def _parameters(job: Job) -> dict[str, object]:
     """The parameters of a job that ``--set`` can change, with their defaults."""
     defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
@@ -147,19 +155,23 @@ def _refresh(output: RunOutput, options: argparse.Namespace) -> None:
 
 def _merge(output: RunOutput, options: argparse.Namespace) -> None:
     """Merge each month that ended by the run date, once, into a stored table."""
-    MERGES[options.table](output.spark, options.input, output.folder, today=output.run_date)
+    job = MERGES[options.table]
+    job(output.spark, options.input, output.folder, **_accepted(job, options, today=output.run_date))
 
 
 def _profile(output: RunOutput, options: argparse.Namespace) -> None:
-    """Write the statistics report of one source."""
-    profiling.profile_report(output.spark, options.input, output.folder, output.run_date, SOURCES[options.source])
+    """Write the statistics report of one loaded source, or of a folder of raw workbooks."""
+    place = (output.spark, options.input, output.folder, output.run_date)
+    if options.source == UPLOADS.name:
+        ingest.profile_workbooks(*place)
+    else:
+        profiling.profile_report(*place, SOURCES[options.source])
 
 
 def _report(output: RunOutput, options: argparse.Namespace) -> None:
     """Write one report, check or model result as a table."""
     job = REPORTS[options.name]
-    place = {"output_dir": output.folder, "run_date": output.run_date}
-    arguments = {name: value for name, value in place.items() if name in inspect.signature(job).parameters}
+    arguments = _accepted(job, options, output_dir=output.folder, run_date=output.run_date)
     result = job(output.spark, options.input, **arguments, **_arguments(job, options.set))
     write = output.export if options.csv else output.write
     write(f"reports/{options.name}", result)
@@ -167,7 +179,13 @@ def _report(output: RunOutput, options: argparse.Namespace) -> None:
 
 def _follow(output: RunOutput, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive under the input folder."""
-    streaming.follow(output.spark, options.job, options.input, output.folder, options.every).awaitTermination()
+    query = streaming.follow(output.spark, options.job, options.input, output.folder, options.every, _config(options))
+    query.awaitTermination()
+
+
+def _backfill(output: RunOutput, options: argparse.Namespace) -> None:
+    """Feed a streaming job the stored exports in their order of arrival, before following new ones."""
+    streaming.backfill(output.spark, options.job, options.input, output.folder, config=_config(options))
 
 
 def _month(text: str) -> dt.date:
@@ -224,16 +242,17 @@ def build_parser() -> argparse.ArgumentParser:
     command("stage", _stage, *reading).add_argument("tables", nargs="+", choices=[ROSTER_TABLE, *FACTS])
     command("consolidate", _consolidate, "--run-date", "--single-file").add_argument("facts", nargs="+")
     command("refresh", _refresh, "--input", "--day-first")
-    command("merge", _merge, "--input", "--run-date").add_argument("table", choices=MERGES)
-    command("profile", _profile, "--input", "--run-date").add_argument("source", choices=flat_sources)
+    command("merge", _merge, *reading).add_argument("table", choices=MERGES)
+    command("profile", _profile, "--input", "--run-date").add_argument("source", choices=[*flat_sources, UPLOADS.name])
 
-    report = command("report", _report, "--input", "--run-date")
+    report = command("report", _report, *reading)
     report.add_argument("name", choices=REPORTS, metavar="NAME")
     report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a parameter")
     report.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     report.epilog = "\n".join(map(_report_help, REPORTS.values()))
 
-    follow = command("follow", _follow, "--input")
+    command("backfill", _backfill, "--input", "--day-first").add_argument("job", choices=streaming.JOBS)
+    follow = command("follow", _follow, "--input", "--day-first")
     follow.add_argument("job", choices=streaming.JOBS)
     follow.add_argument("--every", help='an interval such as "5 minutes"; by default, catch up and stop')
     return parser

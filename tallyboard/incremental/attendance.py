@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard import filesystem
-from tallyboard.functions.dates import normalize_date, week_of
+from tallyboard.functions.dates import MONTH_FIRST, normalize_date, week_of
 from tallyboard.functions.text import normalize_key
 from tallyboard.operators.columns import nans_as_nulls
 from tallyboard.operators.rows import filter_present
@@ -34,7 +36,8 @@ def _corrected(stored: DataFrame, changes: DataFrame) -> DataFrame:
 class CurrentAttendance:
     """The stored lines keep their arrival time, so batches may be applied in any order."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, formats: Sequence[str] = MONTH_FIRST):
+        self.formats = formats
         self.table = MergeTable(
             spark,
             filesystem.join(folder, "current"),
@@ -48,8 +51,9 @@ class CurrentAttendance:
     def merge(self, batch: BatchId, attendance: DataFrame) -> None:
         """Upsert a batch of sheet rows and set aside those without a name or a readable date."""
         reason = F.when(F.col("agent").isNull(), "no_agent").when(F.col("work_date").isNull(), "no_date")
+        work_date = normalize_date("date_saisie", self.formats)
         rows = nans_as_nulls(attendance).withColumns(
-            {"agent": normalize_key("pseudos"), "work_date": normalize_date("date_saisie"), "versions": F.lit(1)}
+            {"agent": normalize_key("pseudos"), "work_date": work_date, "versions": F.lit(1)}
         )
         together(
             attendance.sparkSession,

@@ -6,16 +6,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyboard.analytics.agent_days import agent_day_facts
+from tallyboard.analytics.jobs import load_agent_days
 from tallyboard.incremental.attendance import CurrentAttendance
 from tallyboard.incremental.batches import monthly_batches, received_before, received_between
 from tallyboard.incremental.mail_volume import StoredMailVolume
 from tallyboard.incremental.restatements import restated_closings
-from tallyboard.incremental.roster_history import RosterHistory
+from tallyboard.incremental.roster_history import RosterHistory, credit_by_team, with_dated_teams
 from tallyboard.incremental.scorecard import PublishedScorecard
-from tallyboard.ingest.jobs import REPORT_MONTH, decode_or_quarantine, load_uploads
+from tallyboard.ingest.jobs import REPORT_MONTH, complete_deliveries, decode_or_quarantine, load_uploads
+from tallyboard.operators.aggregate import AGENT_DAY, sum_by_keys
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.facts import closed_cases
-from tallyboard.session import concurrently
+from tallyboard.session import concurrently, together
 from tallyboard.sinks.outputs import RunOutput
 from tallyboard.sinks.snapshots import RunDate
 from tallyboard.sources.catalog import ATTENDANCE, CASE_CLOSURES, MAIL_MESSAGES, ROSTER, ROSTER_FILE, SCORECARD_SOURCES
@@ -58,10 +61,15 @@ def merge_mail_deliveries(
 
 
 def merge_attendance_corrections(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, today: dt.date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    today: dt.date | None = None,
+    config: ScorecardConfig = DEFAULTS,
 ) -> DataFrame:
     """Merge each month's rows, once, into the current line per name and day. A month still running ``today`` waits."""
-    current = CurrentAttendance(spark, RunOutput(spark, output_dir).table("current_attendance"))
+    folder = RunOutput(spark, output_dir).table("current_attendance")
+    current = CurrentAttendance(spark, folder, config.formats_of(ATTENDANCE.name))
     for month, delivery in monthly_batches(scan_source_set(spark, input_dir, [ATTENDANCE]), today):
         current.merge(month.isoformat(), delivery[ATTENDANCE.name])
     return current.read()
@@ -83,6 +91,26 @@ def build_roster_history(
     return history.table.read()
 
 
+def dated_team_credit(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: RunDate | None = None,
+    config: ScorecardConfig = DEFAULTS,
+    report_month: dt.date = REPORT_MONTH,
+) -> DataFrame:
+    """Credit the loaded and the newly uploaded work to the team that each agent had on the day."""
+    output = RunOutput(spark, output_dir, run_date)
+    uploaded, history = together(
+        spark,
+        lambda: complete_deliveries(load_uploads(spark, input_dir), output, report_month, config=config),
+        lambda: build_roster_history(spark, input_dir, output.table("teams"), uploaded_from=report_month),
+    )
+    both = load_agent_days(spark, input_dir, config).unionByName(agent_day_facts(uploaded, config))
+    agent_days = with_dated_teams(sum_by_keys(both.drop("equipe"), AGENT_DAY), history)
+    return credit_by_team(output.stage("dated_agent_days", agent_days))
+
+
 def restated_agent_days(
     spark: SparkSession,
     input_dir: str,

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.functions.dates import month_of
 from tallyboard.plans.facts import agent_roster, login_teams
 from tallyboard.sinks.merge_table import MergeTable
 
@@ -34,6 +35,30 @@ def next_history(history: DataFrame, teams: DataFrame, valid_from: dt.date) -> D
     )
 
 
+def with_dated_teams(agent_days: DataFrame, history: DataFrame) -> DataFrame:
+    """Add each login's team on the ``work_date`` as ``team_then``, and its present one as ``team_now``; null if none.
+
+    A login has at most one period per roster version, so they travel as one short list.
+    """
+    periods = F.collect_list(F.struct("valid_from", "valid_to", "equipe")).alias("periods")
+
+    def team_on(day: Column) -> Column:
+        def covers(period: Column) -> Column:
+            return (period["valid_from"] <= day) & (period["valid_to"].isNull() | (day < period["valid_to"]))
+
+        return F.get(F.filter("periods", covers), 0)["equipe"]
+
+    teams = {"team_then": team_on(F.col("work_date")), "team_now": team_on(F.lit(dt.date.max))}
+    return agent_days.join(history.groupBy("login").agg(periods), "login", "left").withColumns(teams).drop("periods")
+
+
+def credit_by_team(dated_days: DataFrame) -> DataFrame:
+    """The agents, hours and items of :func:`with_dated_teams` per month, team then and team now."""
+    return dated_days.groupBy(month_of("work_date").alias("month_start"), "team_then", "team_now").agg(
+        F.count_distinct("login").alias("agents"), F.sum("hours").alias("hours"), F.sum("items").alias("items")
+    )
+
+
 class RosterHistory:
     """A stored table with one row per login and period; ``valid_to`` is exclusive, and null while open."""
 

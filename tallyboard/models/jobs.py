@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyboard.analytics.jobs import load_agent_days, load_teams
 from tallyboard.models import anomalies, forecast, resolution, segments
 from tallyboard.models.time_standards import time_standards
+from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.facts import agent_roster, login_teams
 from tallyboard.plans.scorecard import ROSTER_TABLE, build_facts
 from tallyboard.sinks.outputs import RunOutput
@@ -46,14 +47,22 @@ def predict_resolutions(
     return resolution.predict_resolution(features.where(~features["known"]), model_path)
 
 
-def activity_time_standards(spark: SparkSession, input_dir: str) -> DataFrame:
+def activity_time_standards(
+    spark: SparkSession, input_dir: str, config: ScorecardConfig = DEFAULTS, agent_days: str = ""
+) -> DataFrame:
     """Hours per mail, call and tallied item, as weights for a fair productivity measure."""
-    return time_standards(load_agent_days(spark, input_dir))
+    return time_standards(load_agent_days(spark, input_dir, config, agent_days))
 
 
-def agent_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+def agent_segments(
+    spark: SparkSession,
+    input_dir: str,
+    config: ScorecardConfig = DEFAULTS,
+    agent_days: str = "",
+    max_steps: int = segments.MAX_STEPS,
+) -> DataFrame:
     """Agents grouped by their mix of work, so that each is compared with true peers."""
-    return segments.agent_segments(load_agent_days(spark, input_dir))
+    return segments.agent_segments(load_agent_days(spark, input_dir, config, agent_days), max_steps=max_steps)
 
 
 def team_mail_forecast(spark: SparkSession, input_dir: str, origin: dt.date = FORECAST_ORIGIN) -> DataFrame:
@@ -63,9 +72,9 @@ def team_mail_forecast(spark: SparkSession, input_dir: str, origin: dt.date = FO
     )
 
 
-def scorecard_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def scorecard_anomaly_scores(spark: SparkSession, input_dir: str, config: ScorecardConfig = DEFAULTS) -> DataFrame:
     """Every agent-day scored against that agent's normal pattern across all scorecard metrics."""
     sources = scan_source_set(spark, input_dir, SCORECARD_SOURCES)
     roster = agent_roster(sources[ROSTER.name])
-    facts = build_facts({**sources, ROSTER_TABLE: roster.select("agent", "login").distinct()})
+    facts = build_facts({**sources, ROSTER_TABLE: roster.select("agent", "login").distinct()}, config)
     return anomalies.anomaly_scores(facts, login_teams(roster))

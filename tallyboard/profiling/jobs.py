@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyboard.profiling import alerts, completeness, correlations, distributions, estimates
+from tallyboard.operators.rows import stack
+from tallyboard.profiling import alerts, completeness, correlations, distributions, drift, estimates
+from tallyboard.profiling.previews import PREVIEW_ROWS, preview
 from tallyboard.profiling.report import write_profile
 from tallyboard.sinks.outputs import RunOutput
 from tallyboard.sinks.snapshots import RunDate
@@ -14,12 +17,17 @@ from tallyboard.sources.catalog import (
     FLAT_SOURCES,
     MAIL_MESSAGES,
     NUMERIC_SOURCES,
+    SOURCES,
     SYSTEM_EXPORTS,
     TALLY_BO,
     Source,
 )
 from tallyboard.sources.tables import scan_source, scan_source_set
 
+# The column that tells the separate exports of a source apart, and the sources or exports with a longer preview tail.
+EXPORT_COLUMNS = {"mail_messages": "market", "case_closures": "feed"}
+LONG_TAILS = {"attendance": {"": 12}, "mail_messages": {"BEFR": 10}, "case_closures": {"archived": 10}}
+
 
 def profile_report(
     spark: SparkSession,
@@ -128,3 +136,22 @@ def approx_frequent_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """The dominant authors and case numbers of the mail export, found without counting every value."""
     mails = scan_source(spark, input_dir, MAIL_MESSAGES).select("cree_par", "numero_requete")
     return estimates.approx_frequent({MAIL_MESSAGES.name: mails}).drop("source_table")
+
+
+def profile_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each month's arrivals of every dated source against the month before, column by column."""
+    return drift.profile_drift(scan_source_set(spark, input_dir, [source for source in FLAT_SOURCES if source.date]))
+
+
+def source_previews(
+    spark: SparkSession, input_dir: str, source: str = "", head: int = PREVIEW_ROWS, tail: int = -1
+) -> DataFrame:
+    """The first and last rows of one flat source, or of all; a negative tail means each source's usual one."""
+
+    def ends(name: str, df: DataFrame) -> DataFrame:
+        length, exceptions = (PREVIEW_ROWS, LONG_TAILS.get(name)) if tail < 0 else (tail, None)
+        cells = preview(df, head, length, EXPORT_COLUMNS.get(name), exceptions)
+        return cells.select(F.lit(name).alias("source_table"), "*")
+
+    tables = scan_source_set(spark, input_dir, [SOURCES[source]] if source else FLAT_SOURCES)
+    return stack(ends(name, df) for name, df in tables.items())

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from tallyboard.functions.sql import number, union_all
+from tallyboard.functions.sql import month, number, union_all
 from tallyboard.sources.catalog import ATTENDANCE, FLAT_SOURCES, NUMBER, SYSTEM_EXPORTS, TEXT, TIME, Field, Source
 
 _TYPE_NAMES = {TEXT: "string", NUMBER: "double", TIME: "timestamp"}
@@ -167,3 +167,57 @@ LEFT JOIN ({_ATTENDANCE_SIGNS}) USING (source_table, column_name)
 LEFT JOIN ({NUMBER_DESCRIPTIONS}) USING (source_table, column_name)
 JOIN ({SOURCE_PROFILES}) USING (source_table)
 """
+
+
+def _drift(distance: str) -> str:
+    return f"""
+    WITH months AS (SELECT month_start, count(*) AS n, count(v) AS filled FROM cells GROUP BY ALL),
+    shifted AS (
+        SELECT month_start, v, 1 AS now FROM cells
+        UNION ALL SELECT (month_start + INTERVAL 1 MONTH)::DATE, v, 0 FROM cells
+    ), counts AS (
+        SELECT month_start, v, sum(now) AS now, sum(1 - now) AS earlier FROM shifted WHERE v IS NOT NULL GROUP BY ALL
+    ), gaps AS (
+        SELECT *, now / nullif(sum(now) OVER whole, 0) - earlier / nullif(sum(earlier) OVER whole, 0) AS gap
+        FROM counts WINDOW whole AS (PARTITION BY month_start)
+    ), compared AS (
+        SELECT month_start, count(*) FILTER (earlier = 0) AS new_values, {distance} AS distance
+        FROM (SELECT *, sum(gap) OVER (PARTITION BY month_start ORDER BY v) AS gap_so_far FROM gaps) GROUP BY ALL
+    )
+    SELECT a.month_start, 1 - a.filled / a.n AS null_share, 1 - b.filled / b.n AS previous_null_share,
+        coalesce(new_values, 0) AS new_values, distance
+    FROM months a JOIN months b ON b.month_start + INTERVAL 1 MONTH = a.month_start
+    LEFT JOIN compared ON compared.month_start = a.month_start
+    """
+
+
+MONTHLY_DRIFT = union_all(
+    f"""WITH cells AS (SELECT {_value(field)} AS v, {month("received_at")} AS month_start FROM {source.name})
+    SELECT '{source.name}' AS source_table, '{field.name}' AS column_name, *
+    FROM ({_drift("sum(abs(gap)) / 2" if field.data_type == TEXT else "max(abs(gap_so_far))")})"""
+    for source in FLAT_SOURCES
+    for field in source.fields
+    if source.date and field.data_type != TIME
+)
+
+
+def _preview(source: Source, field: Field) -> str:
+    part = {"mail_messages": "market", "case_closures": "feed"}.get(source.name, "''")
+    tail = "12" if source == ATTENDANCE else "if(source_part IN ('BEFR', 'archived'), 10, 5)"
+    slots = {TEXT: "VARCHAR AS text_value", NUMBER: "DOUBLE AS number_value", TIME: "TIMESTAMP AS time_value"}
+    cell = {field.data_type: _value(field)}
+    values = ", ".join(f"({cell.get(kind, 'NULL')})::{slot}" for kind, slot in slots.items())
+    return f"""
+    SELECT '{source.name}' AS source_table, source_part, source_end,
+        (place - if(source_end = 'head', 0, greatest(size - {tail}, 0)))::INT AS line_no,
+        '{field.name}' AS column_name, src_file, src_row, {values}
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY source_part) AS size,
+            row_number() OVER (PARTITION BY source_part ORDER BY received_at, src_file, src_row) AS place
+        FROM (SELECT *, {part} AS source_part FROM {source.name})
+    ), (VALUES ('head'), ('tail')) ends(source_end)
+    WHERE if(source_end = 'head', place <= 5, place > size - {tail})
+    """
+
+
+SOURCE_PREVIEWS = union_all(_preview(source, field) for source in FLAT_SOURCES for field in source.fields)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyboard.operators.rows import filter_equals, stack
+from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.facts import agent_roster
 from tallyboard.plans.scorecard import ROSTER_TABLE, build_facts, with_roster
-from tallyboard.quality import arrivals, calls, identities, mails, reconciliation, sheets
+from tallyboard.quality import arrivals, calls, identities, lineage, mails, reconciliation, sheets
+from tallyboard.quality.repairs import RESENT, RepairedSource
+from tallyboard.session import concurrently, together
 from tallyboard.sinks.outputs import RunOutput
 from tallyboard.sinks.snapshots import RunDate
 from tallyboard.sources.catalog import (
@@ -24,6 +28,8 @@ from tallyboard.sources.catalog import (
 from tallyboard.sources.tables import scan_source, scan_source_set, scan_sources
 
 QUARANTINE_TABLE = "quarantined_rows"
+LINEAGE_TABLE = "scorecard_contributions"
+REPAIRED_FOLDER, REPAIR_LOG_TABLE = "repaired", "repair_log"
 
 
 def sheet_dates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -89,10 +95,11 @@ def name_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
     return identities.name_suggestions(attendance, agent_roster(roster))
 
 
-def recoverable_hours(spark: SparkSession, input_dir: str) -> DataFrame:
+def recoverable_hours(spark: SparkSession, input_dir: str, config: ScorecardConfig = DEFAULTS) -> DataFrame:
     """The hours that each agent would get back if unmistakable misspellings of their name were corrected."""
     attendance, roster = scan_sources(spark, input_dir, ATTENDANCE, ROSTER)
-    return identities.recoverable_hours(attendance, identities.name_suggestions(attendance, agent_roster(roster)))
+    suggestions = identities.name_suggestions(attendance, agent_roster(roster))
+    return identities.recoverable_hours(attendance, suggestions, config.formats_of(ATTENDANCE.name))
 
 
 def roster_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -117,10 +124,10 @@ def row_reconciliation(
     return reconciliation.outcome_counts(tables, unused)
 
 
-def scorecard_fanout(spark: SparkSession, input_dir: str) -> DataFrame:
+def scorecard_fanout(spark: SparkSession, input_dir: str, config: ScorecardConfig = DEFAULTS) -> DataFrame:
     """The agent-days that repeated keys multiply in the scorecard."""
     tables = with_roster(scan_source_set(spark, input_dir, SCORECARD_SOURCES))
-    return reconciliation.scorecard_fanout(build_facts(tables), tables[ROSTER_TABLE])
+    return reconciliation.scorecard_fanout(build_facts(tables, config), tables[ROSTER_TABLE])
 
 
 def source_day_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -136,3 +143,39 @@ def arrival_delays(spark: SparkSession, input_dir: str) -> DataFrame:
 def resent_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """The daily exports that repeat their own rows or overlap an earlier export."""
     return arrivals.resent_rows(scan_source_set(spark, input_dir, SYSTEM_EXPORTS))
+
+
+def scorecard_lineage(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: RunDate | None = None,
+    config: ScorecardConfig = DEFAULTS,
+) -> DataFrame:
+    """Store the export row behind every part of every scorecard figure, check the sums, and total them per file."""
+    tables = with_roster(scan_source_set(spark, input_dir, SCORECARD_SOURCES))
+    traced = RunOutput(spark, output_dir, run_date).stage(LINEAGE_TABLE, lineage.contributions(tables, config))
+    lineage.require_agreement(traced, tables, config)
+    return lineage.per_file(traced)
+
+
+def repair_sources(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: RunDate | None = None
+) -> DataFrame:
+    """Copy the flat sources without resent rows and with dates, names and accents mended, and log each change.
+
+    The copy is ``<output_dir>/repaired/run_date=<date>``, which the other jobs can take as their input.
+    """
+    output, tables = RunOutput(spark, output_dir, run_date), scan_source_set(spark, input_dir, FLAT_SOURCES)
+    roster = agent_roster(tables[ROSTER.name])
+    repaired = concurrently(spark, lambda source: RepairedSource.of(source, tables[source.name], roster), FLAT_SOURCES)
+    read, written, log = together(
+        spark,
+        lambda: concurrently(spark, lambda df: df.count(), tables.values()),
+        lambda: output.write_sources(REPAIRED_FOLDER, {each.source.name: each.rows() for each in repaired}),
+        lambda: output.stage(REPAIR_LOG_TABLE, stack(each.log() for each in repaired)),
+    )
+    dropped = dict(filter_equals(log, "repair", RESENT).groupBy("source_table").count().collect())
+    if lost := [name for name, rows in zip(tables, read) if rows != written[name] + dropped.get(name, 0)]:
+        raise ValueError(f"Rows written and dropped do not add up to the rows read of {lost}")
+    return log

@@ -10,11 +10,13 @@ from tallyboard.functions.sql import (
     total,
     typed_count,
     typed_date,
+    typed_seconds,
     union_all,
 )
+from tallyboard.plans.config import CASE_STATUSES
 from tallyboard.plans.sql import AGENT_ROSTER, ALL_FACTS, BLOCK_ROWS, MAIL_VOLUME, REPORT_CELLS_LONG, chosen_cells
 from tallyboard.profiling.sql import content_values
-from tallyboard.sources.catalog import BO_ACTIVITIES, FLAT_SOURCES, MANUAL_SHEETS, SYSTEM_EXPORTS
+from tallyboard.sources.catalog import BO_ACTIVITIES, FLAT_SOURCES, HOUR_COLUMNS, MANUAL_SHEETS, SYSTEM_EXPORTS
 
 _TYPED_DATES = union_all(
     f"SELECT '{source.name}' AS source_table, src_file, src_row, date_saisie FROM {source.name}"
@@ -206,3 +208,79 @@ RESENT_ROWS = union_all(
     ) GROUP BY src_file HAVING repeated_in_file + sent_before > 0"""
     for source in SYSTEM_EXPORTS
 )
+
+
+def _traced(rows: str, date: str, agent: str, undated: bool = False, **worths: str) -> str:
+    return union_all(
+        f"""SELECT * FROM (
+            SELECT {date} AS work_date, {key(agent)} AS login, '{metric}' AS metric, src_file, src_row,
+                ({worth})::DOUBLE AS worth
+            FROM {rows}
+        ) WHERE {undated} OR work_date IS NOT NULL"""
+        for metric, worth in worths.items()
+    )
+
+
+def _traced_calls(label: str, **worths: str) -> str:
+    reaching = f"({chosen_cells(label)}) SEMI JOIN ({chosen_cells('Traités')}) USING (src_file, login, work_date)"
+    return _traced(reaching, "work_date", "login", **worths)
+
+
+_SHEET_DATE = typed_date("date_saisie")
+_CONTRIBUTIONS = (
+    _traced(
+        f"attendance JOIN (SELECT DISTINCT agent, login FROM ({AGENT_ROSTER})) ON agent = {key('pseudos')}",
+        _SHEET_DATE,
+        "login",
+        undated=True,
+        **{name: number(name) for name in HOUR_COLUMNS},
+    ),
+    _traced(
+        f"tally_bo WHERE {active(BO_ACTIVITIES)}", _SHEET_DATE, "agent", undated=True, bat_bo=number("total_saisi")
+    ),
+    _traced("tally_ba", "date_creation::DATE", "cree_par", bat_ba="motif IS NOT NULL"),
+    _traced("tally_pdd", _SHEET_DATE, "agent", bat_pdd="numero_commande IS NOT NULL"),
+    _traced("tally_rs", _SHEET_DATE, "agent", bat_rs="numero_requete IS NOT NULL"),
+    _traced(
+        "mail_messages WHERE numero_requete IS NOT NULL",
+        "date_message::DATE",
+        "cree_par",
+        mails_fr="market = 'FR'",
+        mails_befr="market = 'BEFR'",
+    ),
+    _traced(
+        "case_closures",
+        "date_fermeture::DATE",
+        "proprietaire",
+        mails_archives="feed = 'archived' AND statut IS NOT NULL",
+        total="feed = 'closed'",
+        **{name: f"feed = 'closed' AND {stripped('statut')} = '{status}'" for name, status in CASE_STATUSES.items()},
+    ),
+    *(
+        _traced(
+            f"csat_surveys WHERE {repaired('origin')} = '{origin}'",
+            "date_enquete::DATE",
+            "owner_lastname",
+            **{f"amabilite_{channel}": number("q3a_amabilite"), f"resolution_{channel}": number("q1_resolution")},
+        )
+        for channel, origin in (("telephone", "Téléphone"), ("mail", "E-mail"))
+    ),
+    *(
+        _traced(
+            f"evaluations WHERE {stripped('type_appel')} = '{kind}'",
+            "date_evaluation::DATE",
+            "agent",
+            **{f"retour_{channel}": "code_evaluation IS NOT NULL", f"eval_{channel}": number("note")},
+        )
+        for channel, kind in (("mail", "Mail 2021"), ("call", "Call entrant 2021"))
+    ),
+    _traced_calls("Traités", appels_traites=typed_count("cell_text")),
+    _traced_calls("Durée moy de traitement", duree_moy_traitement=typed_seconds("cell_text")),
+    _traced_calls("Durée moy com", duree_moy_com=typed_seconds("cell_text")),
+    _traced_calls("Sortants effectués", appels_sortants=typed_count("cell_text")),
+)
+
+SCORECARD_LINEAGE = f"""
+SELECT work_date, login, metric, src_file, count(*) AS contributions, sum(worth) AS amount, min(src_row) AS first_row
+FROM ({union_all(_CONTRIBUTIONS)}) WHERE worth <> 0 AND login IN (SELECT login FROM ({AGENT_ROSTER})) GROUP BY ALL
+"""

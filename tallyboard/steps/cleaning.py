@@ -10,7 +10,9 @@ from tallyboard.functions.numbers import row_total
 from tallyboard.functions.text import first_token, normalize_key, trim_label
 from tallyboard.operators import columns, rows
 from tallyboard.operators.ordering import FILE_ORDER
+from tallyboard.operators.reshape import split_stacked_tables
 from tallyboard.plans.config import DEFAULTS
+from tallyboard.plans.facts import quality_evaluations
 from tallyboard.profiling.completeness import flag_incomplete_rows
 from tallyboard.sources import catalog
 from tallyboard.sources.tables import scan_source
@@ -20,8 +22,7 @@ def _sheet_rows(spark: SparkSession, input_dir: str, source: catalog.Source) ->
     return columns.nans_as_nulls(scan_source(spark, input_dir, source)).drop("received_at")
 
 
-def _report_cells(spark: SparkSession, input_dir: str) -> DataFrame:
-    grid = _sheet_rows(spark, input_dir, catalog.CALL_REPORT_ROWS)
+def _filled_cells(grid: DataFrame) -> DataFrame:
     cells = grid.select(*FILE_ORDER, "report_month", F.posexplode("cells").alias("column_no", "cell_text"))
     return rows.filter_present(cells, "cell_text").withColumn("column_no", F.col("column_no") + 1)
 
@@ -71,14 +72,17 @@ def report_agent_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def report_day_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The date that each filled cell of the call reports would name as a header."""
+    """The date that each column heading in the call reports names; null for totals and impossible days."""
+    blocks = split_stacked_tables(scan_source(spark, input_dir, catalog.CALL_REPORT_ROWS))
+    headings = _filled_cells(blocks.where(F.col("src_row") == F.col("first_row"))).where(F.col("column_no") > 1)
     day = day_number_to_date("cell_text", F.year("report_month"), F.month("report_month"))
-    return _report_cells(spark, input_dir).withColumn("work_date", day)
+    return headings.withColumn("work_date", day)
 
 
 def report_durations(spark: SparkSession, input_dir: str) -> DataFrame:
     """The seconds that each filled cell of the call reports would give as a duration."""
-    return _report_cells(spark, input_dir).withColumn("duration_seconds", duration_to_seconds("cell_text"))
+    cells = _filled_cells(scan_source(spark, input_dir, catalog.CALL_REPORT_ROWS))
+    return cells.withColumn("duration_seconds", duration_to_seconds("cell_text"))
 
 
 def active_tally_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -91,9 +95,10 @@ def zero_filled_tallies(spark: SparkSession, input_dir: str) -> DataFrame:
     return rows.fill_zero(_sheet_rows(spark, input_dir, catalog.TALLY_BO), catalog.BO_ACTIVITIES)
 
 
-def whole_tallies(spark: SparkSession, input_dir: str) -> DataFrame:
-    """BO rows with their activity counts as whole numbers."""
-    return columns.cast_nullable_int(_sheet_rows(spark, input_dir, catalog.TALLY_BO), catalog.BO_ACTIVITIES)
+def whole_evaluation_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The evaluation fact with its two counts as whole numbers, which stay null for a channel without evaluations."""
+    fact = quality_evaluations(scan_source(spark, input_dir, catalog.EVALUATIONS))
+    return columns.cast_nullable_int(fact, ["retour_mail", "retour_call"])
 
 
 def zero_filled_hours(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -148,5 +148,6 @@ def repeated_orders(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def repeated_closings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per feed, how many rows close a case that the same owner already closed."""
-    closures = scan_source(spark, input_dir, catalog.CASE_CLOSURES)
-    return count_duplicate_keys(closures, ["numero_requete", "proprietaire"], per=["feed"])
+    closures = filter_present(scan_source(spark, input_dir, catalog.CASE_CLOSURES), "numero_requete", "proprietaire")
+    owned = closures.withColumn("login", normalize_key("proprietaire"))
+    return count_duplicate_keys(owned, ["numero_requete", "login"], per=["feed"])

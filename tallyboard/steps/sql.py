@@ -69,13 +69,13 @@ SELECT * FROM (
 REPORT_DAY_NUMBERS = f"""
 SELECT *, CASE WHEN regexp_full_match(cell_text, '0*[0-9]{{1,2}}')
     THEN TRY_CAST(strftime(report_month, '%Y-%m-') || right(cell_text, 2) AS DATE) END AS work_date
-FROM ({_REPORT_CELLS})
+FROM ({_REPORT_CELLS}) SEMI JOIN (FROM ({plans.BLOCK_ROWS}) WHERE src_row = first_row) USING (src_file, src_row)
+WHERE column_no > 1
 """
 REPORT_DURATIONS = f"SELECT *, {typed_seconds('cell_text')} AS duration_seconds FROM ({_REPORT_CELLS})"
 
 ACTIVE_TALLY_ROWS = f"SELECT * FROM {_sheet_rows(catalog.TALLY_BO)} WHERE {active(BO_ACTIVITIES)}"
 ZERO_FILLED_TALLIES = _replacing(catalog.TALLY_BO, BO_ACTIVITIES, "coalesce(?, 0)")
-WHOLE_TALLIES = _replacing(catalog.TALLY_BO, BO_ACTIVITIES, "trunc(?)::BIGINT")
 ZERO_FILLED_HOURS = _replacing(
     catalog.ATTENDANCE, HOUR_COLUMNS, f"coalesce(?, CASE WHEN {total(HOUR_COLUMNS)} > 0 THEN 0 END)"
 )
@@ -149,9 +149,11 @@ LAST_MAILS = "SELECT * FROM mail_messages ORDER BY src_file DESC, src_row DESC L
 REPEATED_ORDERS = """
 SELECT *, count(*) OVER (PARTITION BY numero_commande, agent) AS key_rows FROM tally_pdd QUALIFY key_rows > 1
 """
-REPEATED_CLOSINGS = """
+REPEATED_CLOSINGS = f"""
 SELECT feed, count(*) AS row_count, count(*) FILTER (copy_no = 2) AS repeated_keys,
     count(*) FILTER (copy_no > 1) AS extra_rows
-FROM (SELECT feed, row_number() OVER (PARTITION BY feed, numero_requete, proprietaire) AS copy_no FROM case_closures)
-    GROUP BY feed
+FROM (
+    SELECT feed, row_number() OVER (PARTITION BY feed, numero_requete, {key("proprietaire")}) AS copy_no
+    FROM case_closures WHERE numero_requete IS NOT NULL AND proprietaire IS NOT NULL
+) GROUP BY feed
 """

@@ -185,3 +185,19 @@ def test_mistyped_hours_in_the_sample_exports_are_flagged(spark, large_dir):
     impossible = query(large_dir, f"SELECT work_date, login FROM ({AGENT_DAY_FACTS}) WHERE hours > 40")
     assert impossible and all(scores[agent_day] for agent_day in impossible)
     assert sum(scores.values()) < 0.05 * len(scores)
+
+
+def test_the_forecast_uses_all_history_and_trusts_old_weeks_less(spark):
+    teams = literal_table(spark, [("adt_a", "nord")], "login string, equipe string")
+
+    def forecast(*dates):
+        rows = sheet([("FR", at(date), "adt_a", "1") for date in ("2022-09-05", *dates)])
+        mails = source_frames(spark, mail_messages=rows)["mail_messages"]
+        return sum(row.forecast_mails for row in team_mail_forecast(mails, teams, day("2022-12-18")).collect())
+
+    assert 0 < forecast() < forecast("2022-09-12") < forecast("2022-12-12")
+
+
+def test_segments_that_have_not_settled_are_reported(spark, small_dir, caplog):
+    jobs.agent_segments(spark, small_dir, max_steps=1)
+    assert "still improving after 1 steps" in caplog.text

@@ -46,6 +46,8 @@ STATEMENTS = {
     profiling.count_duplicate_values: profiling_sql.DUPLICATE_VALUE_COUNTS,
     profiling.incomplete_attendance: profiling_sql.INCOMPLETE_ATTENDANCE,
     profiling.profile_gap_patterns: profiling_sql.GAP_PATTERNS,
+    profiling.profile_drift: profiling_sql.MONTHLY_DRIFT,
+    profiling.source_previews: profiling_sql.SOURCE_PREVIEWS,
     profiling.profile_describe: profiling_sql.SOURCE_DESCRIPTIONS,
     profiling.describe_numbers: profiling_sql.NUMBER_DESCRIPTIONS,
     profiling.describe_timestamps: profiling_sql.TIME_DESCRIPTIONS,
@@ -67,6 +69,7 @@ STATEMENTS = {
     quality.roster_conflicts: quality_sql.ROSTER_CONFLICTS,
     quality.identity_clusters: quality_sql.IDENTITY_CLUSTERS,
     quality.row_reconciliation: quality_sql.ROW_OUTCOMES,
+    quality.scorecard_lineage: quality_sql.SCORECARD_LINEAGE,
     quality.scorecard_fanout: quality_sql.SCORECARD_FANOUT,
     quality.source_day_coverage: quality_sql.SOURCE_DAY_COVERAGE,
     quality.arrival_delays: quality_sql.ARRIVAL_DELAYS,
@@ -125,7 +128,7 @@ STATEMENTS = {
     cleaning.report_day_numbers: steps_sql.REPORT_DAY_NUMBERS,
     cleaning.report_durations: steps_sql.REPORT_DURATIONS,
     cleaning.total_hours: steps_sql.TOTAL_HOURS,
-    cleaning.whole_tallies: steps_sql.WHOLE_TALLIES,
+    cleaning.whole_evaluation_counts: plans_sql.QUALITY_EVALUATIONS,
     cleaning.incomplete_evaluations: steps_sql.INCOMPLETE_EVALUATIONS,
     combining.report_rows_by_block: steps_sql.REPORT_ROWS_BY_BLOCK,
     combining.chosen_report_rows: steps_sql.CHOSEN_REPORT_ROWS,

@@ -2,23 +2,27 @@
 
 import csv
 import datetime as dt
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
+from tallyboard.analytics.sql import AGENT_DAY_FACTS
 from tallyboard.cli import main
 from tallyboard.functions.cells import MISSING_MARKERS
-from tallyboard.incremental.jobs import build_roster_history
+from tallyboard.incremental.jobs import build_roster_history, dated_team_credit
 from tallyboard.ingest import jobs
 from tallyboard.plans import sql
 from tallyboard.quality.jobs import unmatched_identities
 from tallyboard.sinks.files import restore_uploads
 from tallyboard.sinks.outputs import RunOutput
 from tallyboard.sources import catalog
-from tallyboard.sources.workbooks import scan_cell_grid, scan_workbooks, scan_workbooks_offset
+from tallyboard.sources.uploads import scan_uploads
+from tallyboard.sources.workbooks import decode_workbooks, scan_cell_grid, scan_workbooks, scan_workbooks_offset
 from tallyboard.steps import storage
 from tallyboard.streaming.jobs import stream_workbook_arrivals
 from tests.compare import assert_matches_sql, assert_rows, query
@@ -28,6 +32,7 @@ from tests.workbook_files import (
     DATE_STYLE,
     FIRST_CUSTOM_STYLE,
     Raw,
+    as_text,
     sample_files,
     workbook,
     workbook_parts,
@@ -169,14 +174,26 @@ def test_columns_are_found_by_header_and_typed(spark, tmp_path):
     )
 
 
-def test_without_a_schema_the_shared_columns_are_read_as_what_all_their_cells_hold(spark, tmp_path):
+def test_without_a_schema_all_files_columns_are_read_as_what_all_their_cells_hold(spark, tmp_path):
     files = {
         "a.xlsx": workbook([("Date", "Note", "Mixed", "Note", "Only here"), (D2, 1.5, 7, "text", 1), (_, "N/A", _)]),
-        "b.xlsx": workbook([("Date\xa0", _, "Mixed", "Note"), (D3, "headless", "x", 2)]),
+        "b.xlsx": workbook([("Date\xa0", _, "Mixed", "Note", "NOTE"), (D3, "headless", "x", 2, "y")]),
     }
     rows = scan_workbooks(spark, write_files(tmp_path, files)).drop(*catalog.LINEAGE_COLUMNS)
-    assert rows.dtypes == [("Date", "timestamp_ntz"), ("Note", "double"), ("Mixed", "string")]
-    assert_rows(rows, [(D2, 1.5, "7"), (D3, 2.0, "x")])
+    shared = [("Date", "timestamp_ntz"), ("Note", "double"), ("Mixed", "string")]
+    assert rows.dtypes == [*shared, ("NOTE (2)", "string"), ("Only here", "double")]
+    assert_rows(rows, [(D2, 1.5, "7", None, 1.0), (D3, 2.0, "x", "y", None)])
+
+
+def test_a_lenient_scan_records_what_it_skips_and_shuffles_no_bytes(spark, tmp_path):
+    files = {f"{site}/a.xlsx": workbook([("Agent",), (agent,)]) for site, agent in (("_lyon", "a"), (".old", "b"))}
+    files["c.xlsx"] = b"?"
+    folder, quarantine = write_files(tmp_path / "in", files), str(tmp_path / "quarantine")
+    assert_rows(scan_workbooks(spark, folder, quarantine=quarantine).select("Agent"), zip("ab"))
+    assert_rows(spark.read.parquet(quarantine).drop("reason"), [("c.xlsx", "unreadable")])
+    decoded = decode_workbooks(scan_uploads(spark, folder), catalog.DELIVERY)
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and not re.search("file_bytes|Python", plan.partition("Exchange")[2])
 
 
 def test_loaded_workbooks_are_input_for_any_other_job(spark, tmp_path):
@@ -206,6 +223,7 @@ def test_faulty_files_are_reported_and_the_rest_are_read(spark, tmp_path):
         "empty": b"",
         "not a workbook": zipped({"note.txt": "hello"}),
         "sheet cut after its rows": zipped(parts | {sheet: parts[sheet][:-15]}),
+        "_row out of range": zipped(parts | {sheet: re.sub("<row[^>]*>", f'<row r="{10**20}">', parts[sheet])}),
         "flipped": sound[:80] + bytes(8) + sound[88:],
     }
     files = {"sound": sound, "headless": workbook([MAIL_HEADERS[:1], (D2,)]), **damaged}
@@ -343,3 +361,66 @@ def test_sample_roster_history(spark, medium_dir, samples, tmp_path):
         build_roster_history(spark, medium_dir),
         expected + [(login, second, None, new[login], True) for login in starting],
     )
+
+
+def test_sample_work_is_credited_to_the_team_of_its_day(spark, medium_dir, samples, complete_deliveries, tmp_path):
+    old, new = (
+        dict(query(folder, f"FROM ({sql.LOGIN_TEAMS})"))
+        for folder in (medium_dir, write_tables(tmp_path / "all", **pooled(samples)))
+    )
+    now, credit = old | new, defaultdict(list)
+    for folder in (medium_dir, write_tables(tmp_path / "complete", **complete_deliveries)):
+        for date, login, *work in query(folder, f"SELECT work_date, login, hours, items FROM ({AGENT_DAY_FACTS})"):
+            then = now if date >= day("2023-01-01") else old if date >= day("2022-10-01") else {}
+            credit[date.replace(day=1), then.get(login), now.get(login)].append((login, *work))
+    expected = []
+    for key, rows in credit.items():
+        logins, hours, items = zip(*rows)
+        expected.append((*key, len(set(logins)), sum(hours), sum(items)))
+    assert_rows(dated_team_credit(spark, medium_dir), expected)
+
+
+def described(rows, header):
+    values = [row[header] for row in rows if header in row]
+    texts = Counter(map(as_text, values))
+    numbers, dates = ([value for value in values if isinstance(value, kind)] for kind in (float, dt.datetime))
+    spread = float(np.std(numbers, ddof=1)) if len(numbers) > 1 else None
+    figures = [None] * 7
+    if numbers:
+        figures = [float(np.mean(numbers)), spread, *np.percentile(numbers, range(0, 101, 25)).tolist()]
+    distinct_rows = {frozenset((name, as_text(value)) for name, value in row.items()) for row in rows}
+    top = min(texts, key=lambda text: (-texts[text], text), default=None)
+    counts = (len(rows), len(rows) - len(distinct_rows), len(rows) - len(values), len(texts))
+    return (*counts, top, len(numbers), *figures, len(dates), min(dates, default=None), max(dates, default=None))
+
+
+def test_sample_workbook_profile(spark, medium_dir, samples):
+    pools, columns = defaultdict(list), set()
+    for file in (file for file in samples if file.cells is not None and file.book.headers):
+        places = {name: column for column, _, name in reversed(file.header_cells)}
+        columns |= {(file.book.file_name, name) for name in places}
+        for number, row in file.cells.items():
+            cells = {name: row.get(place) for name, place in places.items()}
+            filled = {name: value for name, value in cells.items() if value not in (None, *MISSING_MARKERS)}
+            if filled and number > file.book.banner_rows + 1:
+                pools[file.book.file_name].append(filled)
+    expected = [(name, header, *described(pools[name], header)) for name, header in columns]
+    assert_rows(jobs.profile_workbooks(spark, medium_dir), expected)
+
+
+def test_a_folder_of_workbooks_is_profiled_with_its_side_tables(spark, tmp_path):
+    files = {
+        "a/EVAL SRP.xlsx": workbook([("Note", "Extra"), (1, 30), (2, 20), ("3", "N/A"), (_, _, "headless")]),
+        "b/EVAL SRP.xlsx": workbook([("Extra", "Note", "Unused"), (30, 1)]),
+        "c/EVAL SRP.xlsx": b"?",
+    }
+    output = RunOutput(spark, str(tmp_path / "out"))
+    folder = write_files(tmp_path / "in", files)
+    assert main(["profile", "workbooks", "--input", folder, "--output", output.folder]) == 0
+    figures = ("row_count", "duplicate_rows", "null_count", "number_count")
+    report = output.read(jobs.PROFILE_TABLE).select("header", *figures)
+    assert_rows(report, [("Note", 4, 1, 0, 3), ("Extra", 4, 1, 1, 3), ("Unused", 4, 1, 4, 0)])
+    assert_rows(output.read("workbook_correlations"), [("EVAL SRP.xlsx", "Extra", "Note", 3, -1.0, -1.0)])
+    bins = output.read("workbook_histograms").where("header = 'Note' AND value_count > 0")
+    assert_rows(bins.select("bin_no", "value_count"), [(0, 2), (49, 1)])
+    assert (output.record("workbook_top_values").row_count, output.record(jobs.QUARANTINE_TABLE).row_count) == (5, 1)
