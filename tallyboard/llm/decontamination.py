@@ -40,7 +40,9 @@ BLOCK_BYTES = 16 * 2**20
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _IN_WORD = bytes(code not in _SEPARATORS for code in range(256))
 _SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
-_FINDINGS = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(_SPAN)), ("item_ids", pa.list_(pa.string()))])
+_FINDINGS = pa.struct(
+    {"n_words": pa.int64(), "spans": pa.list_(_SPAN), "item_ids": pa.list_(pa.string()), "longest": pa.int64()}
+)
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -85,6 +87,7 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadc
                 "vocabulary": vocabulary,
                 "item_ids": table["item_id"].combine_chunks().cast(pa.string()),
                 "suffixes": (tokens, starts, run_lengths(tokens)[starts]),
+                "order": SuffixArray.build(tokens).order,
                 "item": item,
                 "item_word": item_word,
             }
@@ -93,7 +96,7 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadc
 
 def _index_shard(texts: pa.Array, vocabulary: pa.Array) -> tuple[SuffixArray, np.ndarray]:
     tokens, offsets = _number_words(*_split_words(texts), vocabulary)
-    return SuffixArray(tokens), offsets
+    return SuffixArray.build(tokens), offsets
 
 
 def _lists(owners: np.ndarray, count: int, values: pa.Array) -> pa.Array:
@@ -114,6 +117,15 @@ def _merged_spans(starts: np.ndarray, stops: np.ndarray, earlier: pa.Array, offs
     return _lists(texts[::2], len(earlier), pa.StructArray.from_arrays([edges[::2], edges[1::2]], fields=list(_SPAN)))
 
 
+def _longest_per_text(shard: SuffixArray, hits: np.ndarray, offsets: np.ndarray, benchmark: dict) -> np.ndarray:
+    """How far the best of each text's hits goes on word for word in one item."""
+    onward = Patterns(shard.tokens, hits, run_lengths(shard.tokens)[hits])
+    lengths, _ = SuffixArray(benchmark["suffixes"][0], benchmark["order"]).longest_matches(onward)
+    longest = np.zeros(len(offsets) - 1, np.int64)
+    np.maximum.at(longest, _locate(hits, offsets)[0], lengths)
+    return longest
+
+
 def _search_shard(texts: pa.Array, earlier_spans: pa.Array, block: Broadcast, window_words: int) -> pa.Array:
     benchmark = block.value
     suffixes = Patterns(*benchmark["suffixes"])
@@ -134,7 +146,8 @@ def _search_shard(texts: pa.Array, earlier_spans: pa.Array, block: Broadcast, wi
     pair, entry = expand_ranges(np.searchsorted(item_window, window), np.searchsorted(item_window, window, "right"))
     text, item = _distinct_pairs(text[pair], item[entry])
     item_ids = _lists(text, len(texts), benchmark["item_ids"].take(item))
-    return pa.StructArray.from_arrays([np.diff(offsets) - 1, spans, item_ids], fields=list(_FINDINGS))
+    findings = [np.diff(offsets) - 1, spans, item_ids, _longest_per_text(index, positions, offsets, benchmark)]
+    return pa.StructArray.from_arrays(findings, fields=list(_FINDINGS))
 
 
 def _findings(
@@ -148,11 +161,13 @@ def _findings(
     if window_words < 1:
         raise ValueError("A window needs at least one word")
     no_spans, no_items = F.array().cast("array<struct<start:long,stop:long>>"), F.array().cast("array<string>")
-    rows = carry(documents, text=as_column(text), spans=no_spans, items=no_items)
+    rows = carry(documents, text=as_column(text), spans=no_spans, items=no_items, longest_match=F.lit(0))
     for number, block in enumerate(_benchmark_blocks(benchmark, block_bytes)):
         search = text_function(partial(_search_shard, block=block, window_words=window_words), _FINDINGS, shard_bytes)
         rows = with_fields(materialize(rows) if number else rows, search("text", "spans"))
-        rows = rows.withColumn("items", F.array_union("items", "item_ids"))
+        rows = rows.withColumns(
+            {"items": F.array_union("items", "item_ids"), "longest_match": F.greatest("longest_match", "longest")}
+        )
     return rows
 
 
@@ -161,8 +176,9 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, **options) ->
 
     A window is ``window_words`` consecutive words of an item, or all of a shorter item. The new columns are
     ``n_words``, ``spans`` (half-open runs of word numbers, from 0, inside any occurrence of a window), ``n_hit``
-    (their words), ``item_ids`` (distinct, as sorted strings) and ``contaminated``. Further options name the ``text``
-    column and set ``shard_bytes`` and ``block_bytes``, which never change the result.
+    (their words), ``longest_match`` (the most words in a row from one item, or 0), ``item_ids`` (distinct, as sorted
+    strings) and ``contaminated``. Further options name the ``text`` column and set ``shard_bytes`` and
+    ``block_bytes``, which never change the result.
 
     Null and empty texts have no words, on either side, so an empty benchmark leaves all documents clean. Repeated
     documents each get their result. Items that share an id, or have none, count as one.
@@ -172,6 +188,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, **options) ->
         _findings(documents, benchmark, **options),
         "n_words",
         "spans",
+        "longest_match",
         n_hit=length,
         item_ids=F.array_sort("items"),
         contaminated=F.size("spans") > 0,

@@ -23,26 +23,29 @@ def run_lengths(tokens: np.ndarray) -> np.ndarray:
     return np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(tokens))
 
 
-class SuffixArray:
-    """The sorted suffixes of a sequence of positive tokens. A suffix ends at the next ``STOP``, as must the whole."""
+class SuffixArray(NamedTuple):
+    """Positive ``tokens`` and the ``order`` of their suffixes. Each ends at the next ``STOP``, as must the whole."""
 
-    def __init__(self, tokens: np.ndarray):
-        self.tokens = tokens
-        self.order = np.flatnonzero(tokens != STOP)
+    tokens: np.ndarray
+    order: np.ndarray
 
-        # Prefix doubling: each pass sorts the suffixes that are still tied by twice as many tokens.
+    @classmethod
+    def build(cls, tokens: np.ndarray) -> SuffixArray:
+        """By prefix doubling: each pass sorts the suffixes that are still tied by twice as many tokens."""
+        order = np.flatnonzero(tokens != STOP)
         rank, remaining = tokens.astype(np.int64), run_lengths(tokens)
-        tied, depth = np.arange(len(self.order)), 1
+        tied, depth = np.arange(len(order)), 1
         while len(tied):
-            positions = self.order[tied]
+            positions = order[tied]
             keys = rank[positions] << 32 | rank[positions + depth]
             by_key = np.argsort(keys)
-            self.order[tied] = positions = positions[by_key]
+            order[tied] = positions = positions[by_key]
             opens = np.diff(keys[by_key], prepend=-1) != 0
             rank[positions] = np.maximum.accumulate(tied * opens) + 1
             depth *= 2
             alone = opens & np.r_[opens[1:], True]
             tied = tied[~alone & (remaining[positions] >= depth)]
+        return cls(tokens, order)
 
     def _shared_length(self, positions: np.ndarray, patterns: Patterns, known: np.ndarray) -> np.ndarray:
         shared = known.copy()

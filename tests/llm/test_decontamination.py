@@ -23,7 +23,7 @@ def shared_length(one, other):
 
 
 def plain_findings(text, items):
-    words, hit, leaked = words_of(text), set(), set()
+    words, hit, leaked, longest = words_of(text), set(), set(), 0
     for item_id, item in items:
         sought = words_of(item)
         width = min(len(sought), 10)
@@ -32,7 +32,9 @@ def plain_findings(text, items):
             if tuple(words[start : start + width]) in windows:
                 hit |= set(range(start, start + width))
                 leaked.add(str(item_id))
-    return len(words), sorted(hit), sorted(leaked)
+                onward = words[start : start + len(sought)]
+                longest = max(longest, *(shared_length(onward, sought[skip:]) for skip in range(len(sought))))
+    return len(words), sorted(hit), sorted(leaked), longest
 
 
 def planted():
@@ -49,7 +51,7 @@ def planted():
 @given(st.lists(st.integers(0, 3), max_size=60), st.lists(st.integers(1, 3), min_size=1, max_size=8))
 @settings(deadline=None, max_examples=300)
 def test_the_suffix_array_agrees_with_scanning(sequence, pattern):
-    index = SuffixArray(np.array([*sequence, 0]))
+    index = SuffixArray.build(np.array([*sequence, 0]))
     sought = Patterns(np.array([*pattern, 0]), np.array([0]), np.array([len(pattern)]))
     lengths = [shared_length(sequence[start:], pattern) for start in range(len(sequence) + 1)]
     (longest,), (position,) = index.longest_matches(sought)
@@ -67,7 +69,7 @@ def test_findings_match_brute_force_for_any_shards_and_blocks(spark, sizes):
     assert_passed_through(marked)
     for row in marked:
         covered = [word for span in row["spans"] for word in range(span["start"], span["stop"])]
-        assert (row["n_words"], covered, row["item_ids"]) == plain_findings(row["text"], items)
+        assert (row["n_words"], covered, row["item_ids"], row["longest_match"]) == plain_findings(row["text"], items)
         assert (row["n_hit"], row["contaminated"]) == (len(covered), bool(covered))
 
 
