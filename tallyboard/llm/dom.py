@@ -23,13 +23,15 @@ KINDS = {
     "quote": "blockquote pre",
     "figure": "caption figcaption figure",
     "header": "header hgroup",
-    "furniture": "address aside dialog fieldset footer form menu nav",
+    "form": "fieldset form",
+    "furniture": "address aside dialog footer menu nav",
 }
 
 # Words in class names, ids and roles that hint at an element's purpose.
 HINTS = {
     "content": "article body content entry main post prose story text",
     "header": "head header masthead",
+    "margin": "bar bottom extra links more rail top",
     "comments": "comment commentlist comments discussion disqus replies reply respond responses",
     "furniture": (
         "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
@@ -55,6 +57,7 @@ _CLOSES = {
 
 _KIND_OF = {tag: number for number, tags in enumerate(KINDS.values()) for tag in tags.split()}
 _HINT_OF = {word: 1 << number for number, words in enumerate(HINTS.values()) for word in words.split()}
+_SET_APART = _HINT_OF["advert"] | _HINT_OF["comment"]
 _NAMING = ("class", "id", "role", "itemprop", "aria-label")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -110,7 +113,7 @@ class _Outliner:
         self.nodes = [Node(-1, 0, 0)]
         self._stack = [_Open("", "", 0, False, False)]
         self._open_tags = Counter()
-        self._run, self._link_chars, self._after_break = [], 0, False
+        self._run, self._link_chars, self._has_text, self._after_break = [], 0, False, False
 
     def end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
@@ -118,7 +121,7 @@ class _Outliner:
             element = self.nodes[parent]
             link_chars = min(self._link_chars, len(text))
             self.nodes.append(Node(parent, element.depth + 1, element.kind, text=text, link_chars=link_chars))
-        self._run, self._link_chars = [], 0
+        self._run, self._link_chars, self._has_text = [], 0, False
 
     def _close(self, tag: str) -> None:
         while True:
@@ -141,12 +144,14 @@ class _Outliner:
             self._line_break(tag)
         if tag in _VOID or tag in _FRAME:
             return
-        kind = _KIND_OF.get(tag)
+        kind, hints = _KIND_OF.get(tag), _hints(attributes) if attributes else 0
+        # An inline element that is named like furniture and stands between blocks is a block in all but its tag.
+        if not kind and hints & _SET_APART and self._stack[-1].block_tag != "p" and not self._has_text:
+            kind = _KIND_OF["div"]
         while kind and not self._open_tags["template"] and self._stack[-1].block_tag in ("p", *_CLOSES.get(tag, ())):
             self._close(self._stack[-1].block_tag)
 
         top = self._stack[-1]
-        hints = _hints(attributes) if attributes else 0
         hidden = top.hidden or tag in _UNSEEN or bool(attributes) and _is_hidden(attributes)
         node = top.node
         if kind and not hidden:
@@ -169,8 +174,9 @@ class _Outliner:
         top = self._stack[-1]
         if not top.hidden:
             self._run.append(data)
-            self._link_chars += len(data.strip()) * top.linked
-            self._after_break &= data.isspace()
+            if visible := len(data.strip()):
+                self._link_chars += visible * top.linked
+                self._has_text, self._after_break = True, False
 
 
 def outline(html: str) -> list[Node]:

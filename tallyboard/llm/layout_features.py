@@ -33,6 +33,8 @@ class Layout:
         self.is_text = self.chars > 0
         self._number = np.arange(len(self.root))
         self._kind, self._hints, self._plain = np.array(kind), np.array(hints), self.chars - links
+        self._look = np.array(looks, object)
+        self._is_styled = self._look != "div"
         siblings = list(zip(self.forest.parent.tolist(), looks))
         self._lookalikes = np.fromiter(map(Counter(siblings).get, siblings), np.float64)
 
@@ -52,17 +54,17 @@ class Layout:
 
     def _regions(self) -> list[np.ndarray]:
         """Whether a node lies in furniture, in comments or in a header. A wrapper of the whole article is none."""
-        plain = self.forest.gather(self._plain)
-        has_story = self._holds(self._is("title")) & (self._holds(self._is("article")) | (plain > plain[self.root] / 2))
-        wrapper = has_story | self._holds(self._is("main"))
-        return [
-            self.forest.inherit(marked & ~wrapper)
-            for marked in (
-                self._is("furniture") | self._hinted("furniture"),
-                self._hinted("comments"),
-                self._is("header") | self._hinted("header"),
-            )
-        ]
+        plain, has_title = self.forest.gather(self._plain), self._holds(self._is("title"))
+        has_most = plain > plain[self.root] / 2
+        has_landmark = self._holds(self._is("main")) | has_title & self._holds(self._is("article"))
+        # Names mislead more often than tags: "has-sidebar" may wrap the page, and so may a form.
+        misnamed = has_most & (has_title | self._holds(self._hinted("content")))
+        marks = (
+            self._is("furniture") | (self._is("form") | self._hinted("furniture")) & ~misnamed,
+            self._hinted("comments") & ~(has_most & has_title),
+            self._is("header") | self._hinted("header"),
+        )
+        return [self.forest.inherit(marked & ~has_landmark) for marked in marks]
 
     def _text_features(self) -> list[np.ndarray]:
         gather, parent = self.forest.gather, self.forest.parent
@@ -92,23 +94,29 @@ class Layout:
         # The lead container has the most prose of its own. The headline is the title most likely to head it.
         prose = np.bincount(container, self._plain * (eligible & ~in_header), count)
         prose = prose + np.bincount(container[parent], prose * (parent != self._number), count) / 2
-        standing = (1 + prose[container]) * (1 + 3 * (in_article | in_main)) * (1 + 3 * ~in_header)
-        headline = self._best_of_page(self._is("title") * eligible * standing)
-        titled = np.isin(self._number, container[headline])
-        lead = self._best_of_page(prose * (1 + 2 * titled))
-
-        features = [*regions, inherit(self._hinted("content")), inherit(headline), in_article, in_main]
-        for inside in (in_article, in_main, inherit(titled), inherit(lead)):
+        in_landmark = in_article | in_main
+        is_site_name = in_header & ~in_landmark & (container[parent] == self.root)
+        standing = (1 + prose[container]) * (1 + 3 * in_landmark) * (1 + 3 * ~in_header)
+        headline = self._best_of_page((self._is("title") & eligible & ~is_site_name) * standing)
+        titled = np.isin(self._number, inherit(self._number * (self._is(*_CONTAINERS) & ~in_header))[headline])
+        lead = self._best_of_page(prose * (1 + 3 * titled) * (1 + 3 * in_landmark) * (1 + self._hinted("content")))
+
+        features = [*regions, inherit(headline), in_header & in_landmark, inherit(self._hinted("margin"))]
+        for inside in (in_article, in_main, *map(inherit, (self._hinted("content") & eligible, titled, lead))):
             holds = self._holds(inside)
             features += [inside & eligible, holds & ~inside, holds[self.root] & ~holds]
+        headline_at, lead_at = (self.forest.gather(self._number * marked)[self.root] for marked in (headline, lead))
+        beside_lead = (parent == parent[lead_at]) & (self._look == self._look[lead_at])
         return [
             *features,
             titled[container] & eligible,
             lead[container] & eligible,
-            (container > self.forest.gather(self._number * headline)[self.root]) & self._holds(headline)[self.root],
-            self.forest.gather(self._number, np.maximum) < self.forest.gather(self._number * headline)[self.root],
+            inherit(beside_lead & self._is_styled) & eligible,
+            (container > headline_at) & (headline_at > 0),
+            self.forest.gather(self._number, np.maximum) < headline_at,
             prose[container] / np.maximum(self.forest.gather(prose, np.maximum)[self.root], 1),
             inherit(np.log(self._lookalikes) * self._is("division", "article")) / 2,
+            inherit(self._is("article") & in_article[parent]),
         ]
 
     def features(self) -> np.ndarray:
