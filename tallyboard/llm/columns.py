@@ -5,10 +5,13 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.filesystem import is_plain_scan
 from tallyboard.functions.names import as_column
+from tallyboard.scratch import materialize
 
 CARRIED = "carried"
 
@@ -20,6 +23,33 @@ def carry(df: DataFrame, keep: Sequence[str] | None = None, **working: Column) -
     return df.select(*(value.alias(name) for name, value in working.items()), hidden)
 
 
+def _stored_address(df: DataFrame) -> Column | None:
+    """Each row's file and place in it, if ``df`` is a plain scan of Parquet files."""
+    if not is_plain_scan(df):
+        return None
+    try:
+        metadata = df.metadataColumn("_metadata")
+        address = F.struct(F.xxhash64(metadata["file_path"]).alias("file"), metadata["row_index"].alias("index"))
+        df.select(address)
+    except AnalysisException:
+        return None
+    return address
+
+
+def carry_numbered(df: DataFrame, keep: Sequence[str] | None, **working: Column) -> tuple[DataFrame, DataFrame]:
+    """:func:`carry` with a unique ``row``, twice: stored for the ``working`` columns, and with the carried ones.
+
+    Whole rows that are already stored are not copied; they are numbered by their address and read again.
+    """
+    address = None if keep else _stored_address(df)
+    if address is not None:
+        rows = carry(df, row=address, **working)
+        return materialize(rows.drop(CARRIED)), rows
+    number = F.struct(F.lit(0).alias("file"), F.monotonically_increasing_id().alias("index"))
+    rows = materialize(carry(df, keep, row=number, **working))
+    return rows.drop(CARRIED), rows
+
+
 def release(df: DataFrame, *names: str, **computed: Column) -> DataFrame:
     """The carried columns followed by the results. A result takes the place of a carried column of its name."""
     carried = {name: F.col(CARRIED)[name] for name in df.schema[CARRIED].dataType.names}

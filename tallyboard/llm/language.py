@@ -130,7 +130,8 @@ def _identified(
         declared=language_code(unknown if declared is None else declared),
         host=name,
     ).withColumns({"domain": host_domain(F.col("host")), "suffix": host_suffix(F.col("host"))})
-    primed = _with_host_prior(materialize(scored), len(model.languages), evidence.smoothing)
+    # Scoring whole rows again costs less than storing a copy of the corpus.
+    primed = _with_host_prior(materialize(scored) if keep else scored, len(model.languages), evidence.smoothing)
 
     expected = F.zip_with("prior", _hint_ratios(model.languages, evidence), lambda prior, ratio: prior * ratio)
     posterior = _shares(F.zip_with(expected, "votes", lambda odds, fit: odds * fit))

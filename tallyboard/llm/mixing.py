@@ -4,7 +4,7 @@ Sources share a budget of words in proportion to their weights. One that would b
 times is clamped there, and the others share its excess, until none is above its cap. A source then meets its target
 with whole passes over its documents plus a seeded part of one more pass.
 
-Documents are measured and stored once. Only their sizes are shuffled; no table of sources is ever collected.
+Documents are measured once. Only their sizes are stored and shuffled, and no table of sources is ever collected.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.names import ColumnOrName, as_column
 from tallyboard.functions.numbers import or_zero
-from tallyboard.llm.columns import CARRIED, carry, release
+from tallyboard.llm.columns import CARRIED, carry_numbered, release
 from tallyboard.operators.running import accumulate
 from tallyboard.operators.skew import balanced_join
 from tallyboard.scratch import materialize, materialize_measured
@@ -85,15 +85,12 @@ def _planned(
     if budget_ratio < 0 or max_epochs <= 0:
         raise ValueError("budget_ratio must not be negative, and max_epochs must be positive")
     draw = F.xxhash64(F.lit(seed), as_column(id_column), as_column(text))
-    measured = carry(documents, keep, stratum=_stratum(source), size=word_count(text), draw=draw)
-    # The row number only orders repeated rows among themselves, so that a cut can fall between them.
-    rows = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
-    quotas = _quotas(rows, weights, budget_ratio, max_epochs)
+    sizes, rows = carry_numbered(documents, keep, stratum=_stratum(source), size=word_count(text), draw=draw)
+    quotas = _quotas(sizes, weights, budget_ratio, max_epochs)
 
+    # The row number only orders repeated rows among themselves, so that a cut can fall between them.
     turn = F.struct("draw", "row")
-    queue = accumulate(
-        rows.select("stratum", "draw", "row", "size"), ["stratum"], ["draw", "row"], sums={"so_far": F.col("size")}
-    )
+    queue = accumulate(sizes, ["stratum"], ["draw", "row"], sums={"so_far": F.col("size")})
     fitting = balanced_join(queue, quotas, ["stratum"]).where(F.col("so_far") - F.col("size") / 2 < F.col("rest"))
     cuts = quotas.join(fitting.groupBy("stratum").agg(F.max(turn).alias("last_turn")), "stratum", "left")
     copies = F.col("passes") + F.when(turn <= F.col("last_turn"), 1).otherwise(0)

@@ -5,7 +5,7 @@ rank (r - 1/2) / n, so sorting everything by that fraction spaces each source ev
 of the sequence then has the corpus's proportions, and shards are equal stretches of it.
 
 Both rankings run on short keys, in slices of bounded size, so a source that fills the corpus is no bottleneck. The
-other columns are stored once and shuffled once.
+other columns are shuffled once.
 """
 
 from __future__ import annotations
@@ -16,17 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.names import as_column
-from tallyboard.llm.columns import CARRIED, carry, release
+from tallyboard.llm.columns import CARRIED, carry_numbered, release
 from tallyboard.operators.running import SLICE, accumulate_slices
-from tallyboard.scratch import materialize, materialize_measured
+from tallyboard.scratch import materialize
 
 ROWS_PER_SLICE = 2**18
 _FEWEST_SLICES = 256
 
 
-def _draws(rows: DataFrame) -> DataFrame:
+def _draws(keys: DataFrame) -> DataFrame:
     """A ``draw`` for each row. Repeats are numbered first, so that a document's epochs do not end up side by side."""
-    sliced = rows.select("row", "stratum", "identity", F.expr(f"row div {ROWS_PER_SLICE}").alias(SLICE))
+    sliced = keys.withColumn(SLICE, F.struct("row.file", F.floor(F.col("row.index") / ROWS_PER_SLICE)))
     numbered = accumulate_slices(sliced, ["identity"], ["row"], sums={"repeat": F.lit(1)})
     return materialize(numbered.select("row", "stratum", F.xxhash64("identity", "repeat").alias("draw")))
 
@@ -61,13 +61,13 @@ def assign_shards(
     if shards < 1:
         raise ValueError("There must be at least one shard")
     hashed = F.xxhash64(F.lit(seed), *map(as_column, [source, *identity]))
-    keyed = carry(documents, keep, stratum=F.struct(as_column(source).alias("source")), identity=hashed)
-    rows, seen = materialize_measured(keyed.withColumn("row", F.monotonically_increasing_id()), rows=F.count("*"))
-    total = max(seen["rows"], 1)
+    stratum = F.struct(as_column(source).alias("source"))
+    keys, rows = carry_numbered(documents, keep, stratum=stratum, identity=hashed)
+    total = max(keys.count(), 1)
     slices = max(_FEWEST_SLICES, total // ROWS_PER_SLICE)
 
     places = (
-        _positions(_fractional_ranks(_draws(rows), slices), slices)
+        _positions(_fractional_ranks(_draws(keys), slices), slices)
         .withColumn("shard", F.expr(f"position * {shards} div {total}"))
         .withColumn("slot", F.expr(f"position - (shard * {total} + {shards - 1}) div {shards}"))
     )

@@ -180,6 +180,8 @@ def drop_near_duplicates(
     fingerprints = documents.select(identity.alias("id"), simhash(text, shingle_words).alias("fingerprint"))
     winners = fingerprint_components(fingerprints, max_distance).select(F.col("component_id").alias("id")).distinct()
 
+    # With exactly the winners' type of key, the join can use the shuffle that merges repeated rows.
+    rows = carry(documents, id=identity.cast(winners.schema["id"].dataType))
     other_columns = F.col(CARRIED).withField(quoted(text), F.lit(0)).cast("string")
-    single = top_k_per_group(carry(documents, id=identity), ["id"], [other_columns], 1, "place")
-    return release(single.join(winners, "id", "left_semi"))
+    single = top_k_per_group(rows, ["id"], [other_columns], 1, "place")
+    return release(single.join(winners, "id"))

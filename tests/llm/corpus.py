@@ -13,7 +13,7 @@ from tallyboard.operators.literals import literal_table
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-AWKWARD_NAMES = "carried fields id node row draw place stratum suffix votes items digest _slice _fence a.b".split()
+AWKWARD_NAMES = "carried fields id node row draw place stratum votes items digest _slice _fence _metadata a.b".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -12,7 +12,8 @@ import corpus_pipeline
 from tallyboard.llm import jobs, sql
 from tallyboard.scratch import materialize
 from tests.compare import assert_rows
-from tests.llm.corpus import assert_passed_through, records, with_awkward_columns
+from tests.llm.corpus import assert_passed_through, plan_of, records, with_awkward_columns
+from tests.sessions import settings
 
 
 def stored(folder, name):
@@ -71,3 +72,11 @@ def test_the_pipeline_accepts_an_empty_corpus(spark, small_dir, tmp_path):
     for name in ("documents", "benchmark"):
         pq.write_table(stored(small_dir, name).slice(0, 0), tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_no_stage_copies_the_texts_or_shuffles_them_twice(spark, small_dir):
+    docs = jobs.read_table(spark, small_dir, "documents")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
+        for _, stage in corpus_pipeline.STAGES:
+            path_to_texts = plan_of(stage(spark, docs, small_dir)).partition("documents.parquet")
+            assert path_to_texts[1] and path_to_texts[0].count("Exchange") <= 1

@@ -5,6 +5,7 @@ import pytest
 
 from tallyboard.llm.mixing import cyclic_weights, mix_sources, plan_mixture, water_fill
 from tallyboard.operators.literals import literal_table
+from tallyboard.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_passed_through, documents, prose, records, with_awkward_columns
 
@@ -49,7 +50,7 @@ def test_every_source_ends_within_half_a_document_of_its_target(spark):
         assert max(row["copies"] for row in own) <= min(2, min(row["copies"] for row in own) + 1)
 
     planned = Counter(row["doc_id"] for row in plan for _ in range(row["copies"]))
-    mixed = mix_sources(table.repartition(3), weights, **options)
+    mixed = mix_sources(materialize(table.repartition(3)), weights, **options)
     assert mixed.columns == table.columns
     assert Counter(row["doc_id"] for row in records(mixed)) == planned
     assert Counter(row["doc_id"] for row in records(mix_sources(table, weights, **options | {"seed": 4}))) != planned

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 
 from tallyboard.llm import sharding
 from tallyboard.llm.sharding import assign_shards, write_shards
+from tallyboard.scratch import materialize
 from tests.llm.corpus import assert_passed_through, documents, records, with_awkward_columns
 
 
@@ -31,7 +32,7 @@ def test_shards_are_even_gapless_and_match_the_mixture(spark, monkeypatch):
 
     monkeypatch.setattr(sharding, "ROWS_PER_SLICE", 16)
     assert len(placed) == len(rows)
-    assert places(records(assign_shards(table.repartition(3), 8, seed=1))) == places(placed)
+    assert places(records(assign_shards(materialize(table.repartition(3)), 8, seed=1))) == places(placed)
     assert places(records(assign_shards(table, 8, seed=2))) != places(placed)
 
 
