@@ -3,14 +3,16 @@
 1. Equal vectors become one node that remembers its number of copies.
 2. Nodes are hashed into multiprobe buckets. Buckets are counted on ids alone, and a vector only travels to those
    that it shares with another.
-3. A crowded bucket is cut into blocks, and every two blocks meet in a tile of their own, so no task gets more than
-   two blocks at a time and no pair is skipped.
-4. A verified pair counts only in the first bucket that its two nodes share. Tiles can therefore report a count and
+3. In a crowded bucket, the nodes within half the threshold angle of one pivot form a clique. The triangle inequality
+   proves all their pairs at once, so a mass of near copies costs one comparison each.
+4. The other pairs of a bucket are compared in tiles of two blocks, so that no task gets more and no pair is skipped.
+5. A verified pair counts only in the first bucket that its two nodes share. Tiles can therefore report a count and
    a root for each node, and pairs are never shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
@@ -26,12 +28,16 @@ from tallyboard.llm.batches import sorted_groups
 from tallyboard.llm.columns import CARRIED, carry, release
 from tallyboard.llm.components import local_roots, with_component_ids
 from tallyboard.llm.cross_polytope import AXES, CrossPolytopeHash, unit_rows
+from tallyboard.operators.rows import stack
 from tallyboard.operators.skew import balanced_join
 from tallyboard.scratch import materialize
 
 BLOCK_ROWS = 1024
 
-_TILE = ("bucket", "space", "upper", "lower")
+_BUCKET = ["bucket", "space"]
+_TILE = (*_BUCKET, "upper", "lower")
+_CROWD = 8
+_ROUNDING = 1e-9
 _BUCKETS_AT_ONCE = 512
 _TILES_PER_BATCH = 64
 
@@ -59,30 +65,65 @@ def _buckets(vector: Column, family: CrossPolytopeHash) -> Column:
     return F.arrow_udf(hash_batch, "array<long>")(vector)
 
 
-def _tile_members(nodes: DataFrame, family: CrossPolytopeHash, block_rows: int) -> DataFrame:
-    """Each node once per tile of each bucket that it shares, with the list of its ``earlier`` shared buckets."""
+def _shared_entries(nodes: DataFrame, family: CrossPolytopeHash) -> DataFrame:
+    """Each ``node`` with every ``bucket`` that it shares with another, and that bucket's ``count``."""
     hashed = materialize(nodes.select("node", "space", _buckets(F.col("vector"), family).alias("buckets")))
     entries = hashed.select("node", "space", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket", "space").count().where("count > 1")
-    visit = F.struct("bucket", F.ceil(F.col("count") / block_rows).alias("blocks"))
-    routes = balanced_join(entries, shared, ["bucket", "space"]).groupBy("node")
-    routed = nodes.join(routes.agg(F.sort_array(F.collect_list(visit)).alias("route")), "node")
+    return materialize(balanced_join(entries, entries.groupBy(*_BUCKET).count().where("count > 1"), _BUCKET))
 
-    block = F.pmod(F.xxhash64("node"), F.col("visit.blocks"))
+
+def _cosine(one: str, other: str) -> Column:
+    def dot(left: str, right: str) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
+
+    return F.try_divide(dot(one, other), F.sqrt(dot(one, one)) * F.sqrt(dot(other, other)))
+
+
+def _cliques(nodes: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that lie close to the pivot of their most crowded bucket, which names their ``clique``."""
+    home = F.max(F.struct("count", "bucket"))["bucket"].alias("bucket")
+    crowd = materialize(nodes.join(entries.where(F.col("count") >= _CROWD).groupBy("node").agg(home), "node"))
+    pivots = crowd.groupBy(*_BUCKET).agg(F.min_by(F.struct("node", "vector"), "digest").alias("pivot"))
+    half_angle = math.sqrt((1 + threshold) / 2)
+    close = _cosine("vector", "pivot.vector").between(half_angle + _ROUNDING, 1 + _ROUNDING)
+    members = balanced_join(crowd, pivots, _BUCKET).where(close)
+    return materialize(members.select("node", F.col("pivot.node").alias("clique"), "copies"))
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    sized = balanced_join(cliques, cliques.groupBy("clique").agg(F.sum("copies").alias("rows")), ["clique"])
+    return sized.select("node", F.col("clique").alias("root"), (F.col("rows") - F.col("copies")).alias("linked"))
+
+
+def _routes(entries: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """For each node, the sorted ``route`` of buckets where it has pairs to verify, with its block and partner blocks.
+
+    A large bucket's main clique gets the last blocks to itself. These meet all other blocks, but never each other.
+    """
+    tagged = entries.join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+    sizes = tagged.groupBy(*_BUCKET, "clique").agg(F.count("*").alias("size"))
+    mains = sizes.groupBy(*_BUCKET).agg(F.max(F.struct("size", "clique")).alias("main"))
+    mixed = balanced_join(tagged, mains, _BUCKET).where(F.col("main.size") < F.col("count"))
+
+    set_apart = F.when(F.col("count") > block_rows, F.col("main.size")).otherwise(0)
+    common, reserved = F.ceil((F.col("count") - set_apart) / block_rows), F.ceil(set_apart / block_rows)
+    is_apart, draw = (set_apart > 0) & (F.col("clique") == F.col("main.clique")), F.xxhash64("node")
+    visit = F.struct(
+        "bucket",
+        F.when(is_apart, common + F.pmod(draw, reserved)).otherwise(F.pmod(draw, common)).alias("block"),
+        F.when(is_apart, common).otherwise(common + reserved).alias("partners"),
+    )
+    return mixed.groupBy("node", "clique").agg(F.sort_array(F.collect_list(visit)).alias("route"))
+
+
+def _tile_members(routed: DataFrame) -> DataFrame:
+    """Each node once per tile of its route, with the list of its ``earlier`` buckets."""
     return (
         routed.select("*", F.posexplode("route").alias("turn", "visit"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("visit.blocks") - 1)))
-        .select(
-            "visit.bucket",
-            "space",
-            F.least(block, "partner").alias("upper"),
-            F.greatest(block, "partner").alias("lower"),
-            block.alias("block"),
-            "node",
-            "copies",
-            "vector",
-            F.slice("route.bucket", 1, F.col("turn")).alias("earlier"),
-        )
+        .select("*", "visit.*", F.slice("route.bucket", 1, F.col("turn")).alias("earlier"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumns({"upper": F.least("block", "partner"), "lower": F.greatest("block", "partner")})
+        .select(*_TILE, "block", "node", "clique", "copies", "vector", "earlier")
     )
 
 
@@ -101,10 +142,10 @@ def _met_before(earlier: pa.Array, upper: np.ndarray, lower: np.ndarray) -> np.n
 
 def _verify_tile(tile: pa.RecordBatch, threshold: float) -> np.ndarray:
     """Rows of (node, root, copies linked to) for the nodes that gain a link in this tile."""
-    block = tile["block"].to_numpy()
+    block, clique = tile["block"].to_numpy(), tile["clique"].to_numpy()
     upper, lower = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("upper", "lower"))
     vectors = unit_rows(_matrix(tile["vector"]))
-    linked = vectors[upper] @ vectors[lower].T >= threshold
+    linked = (vectors[upper] @ vectors[lower].T >= threshold) & (clique[upper, None] != clique[lower])
     if np.array_equal(upper, lower):
         linked = np.triu(linked, 1)
     if not linked.any():
@@ -121,6 +162,17 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterat
         yield pa.record_batch(list(np.concatenate(found).T), names=["node", "root", "linked"])
 
 
+def _links(nodes: DataFrame, family: CrossPolytopeHash, threshold: float, block_rows: int) -> DataFrame:
+    """Rows that connect a ``node`` to a ``root`` and credit it with some of the rows that it is ``linked`` to."""
+    entries = _shared_entries(nodes, family)
+    cliques = _cliques(nodes, entries, threshold)
+    members = _tile_members(nodes.join(_routes(entries, cliques, block_rows), "node"))
+    tiles = members.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
+    found = tiles.mapInArrow(partial(_verify_tiles, threshold=threshold), "node long, root long, linked long")
+    proven = stack([found, _clique_links(cliques)])
+    return materialize(proven.groupBy("node", "root").agg(F.sum("linked").alias("linked")))
+
+
 def _nodes(rows: DataFrame) -> DataFrame:
     distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest", "space")
     merged = distinct.agg(
@@ -165,10 +217,7 @@ def group_similar_vectors(
     )
     nodes = _nodes(rows)
     largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    members = _tile_members(nodes, CrossPolytopeHash.tuned(largest, threshold, recall, probes, seed), block_rows)
-    tiles = members.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
-    found = tiles.mapInArrow(partial(_verify_tiles, threshold=threshold), "node long, root long, linked long")
-    links = materialize(found.groupBy("node", "root").agg(F.sum("linked").alias("linked")))
+    links = _links(nodes, CrossPolytopeHash.tuned(largest, threshold, recall, probes, seed), threshold, block_rows)
 
     degrees = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     grouped = with_component_ids(nodes.drop("vector").join(degrees, "node", "left"), links.select("node", "root"))

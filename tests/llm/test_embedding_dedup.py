@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tallyboard.llm import embedding_dedup
 from tallyboard.llm.cross_polytope import CrossPolytopeHash, hadamard
 from tallyboard.llm.embedding_dedup import group_similar_vectors
 from tallyboard.operators.literals import literal_table
@@ -42,7 +43,9 @@ def test_links_and_groups_match_brute_force_however_buckets_are_cut(spark, block
     base = unit(rng.normal(size=(120, 64)))
     crowd = turned(rng, np.tile(base[0], (90, 1)), 0.965)
     chain = turned(rng, base[:60], 0.94)
+    near_copies = turned(rng, np.repeat([base[0], crowd[0], base[1]], 50, axis=0), 0.998)
     parts = [base, crowd, chain, turned(rng, chain, 0.94), turned(rng, base[60:], 0.925), crowd[:10], 3 * base[:5]]
+    parts += [near_copies, near_copies[::7]]
     vectors = np.concatenate(parts).astype(np.float32)
     labels = rng.choice(2, len(vectors), p=[0.85, 0.15])
 
@@ -55,6 +58,22 @@ def test_links_and_groups_match_brute_force_however_buckets_are_cut(spark, block
     assert_rows(found.select(*RESULT), [(i, int(linked[i].sum()) - 1, groups[i], groups[i] == i) for i in ids])
 
 
+def test_a_mass_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    centre = unit(rng.normal(size=(1, 64)))
+    vectors = np.concatenate([turned(rng, np.tile(centre, (5000, 1)), 0.9999), turned(rng, centre, 0.95)])
+    table = literal_table(spark, [(key, vector, 0) for key, vector in enumerate(vectors.tolist())], SCHEMA)
+    tile_members, shuffled = embedding_dedup._tile_members, []
+
+    def watched(routed):
+        shuffled.append(tile_members(routed))
+        return shuffled[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_tile_members", watched)
+    assert_rows(group_similar_vectors(table, block_rows=16).select("n_links", "component_id").distinct(), [(5000, 0)])
+    assert shuffled[0].count() < 25 * len(vectors)
+
+
 def test_odd_vectors_labels_and_ids(spark):
     nan, inf = float("nan"), float("inf")
     loners = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]]
