@@ -107,13 +107,15 @@ def test_a_lookup_in_an_aggregate_is_split_where_a_plain_join_is_not(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
+
+    def most_in_one_task(joined):
+        placed = joined.withColumn("task", F.spark_partition_id()).collect()
+        return max(Counter(row.task for row in placed if row.key == 0).values())
+
     with settings(spark, small_tasks):
-        largest = [
-            max(Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect()).values())
-            for sizes in [big.groupBy("key").count()]
-            for joined in (skew.balanced_join(big, sizes, ["key"]), big.join(sizes, "key"))
-        ]
-    assert largest[0] <= 10_000 < 40_000 <= largest[1]
+        sizes = big.groupBy("key").count()
+        assert most_in_one_task(big.join(sizes, "key")) == 40_000
+        assert most_in_one_task(skew.balanced_join(big, sizes, ["key"])) <= 10_000
 
 
 @pytest.mark.parametrize("third_is_a_lookup", [False, True])

@@ -183,6 +183,20 @@ def test_a_backfill_that_is_stopped_from_outside_is_not_taken_for_finished(spark
     assert_matches_sql(again, sql.MAIL_SESSIONS, awkward_dir)
 
 
+def test_a_backfill_resumes_when_a_batch_was_absorbed_but_not_recorded(spark, awkward_dir, tmp_path, monkeypatch):
+    await_termination = StreamingQuery.awaitTermination
+
+    def lost_afterwards(query):
+        await_termination(query)
+        raise ConnectionError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(StreamingQuery, "awaitTermination", lost_afterwards)
+        jobs.backfill(spark, "mail_sessions", awkward_dir, str(tmp_path), batches=2)
+    again = jobs.backfill(spark, "mail_sessions", awkward_dir, str(tmp_path))
+    assert_matches_sql(again, sql.MAIL_SESSIONS, awkward_dir)
+
+
 def test_following_continues_a_backfill_without_counting_twice(spark, tmp_path):
     exports, output = str(tmp_path / "in"), str(tmp_path / "out")
 
