@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
-from functools import cached_property, lru_cache, partial
+import re
+import string
+from functools import cached_property, partial
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The pre-tokenizer of byte-level BPE vocabularies.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Places where a pre-token ends whatever lies beyond the two adjacent characters. Leaves are only cut here.
-_SAFE_CUT = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=\S)(?=\s)|\Z")
+# Leaves are only cut where a pre-token ends whatever lies beyond the two adjacent characters: before white space, and
+# between a letter or digit and punctuation. These classes are the same in every version of Unicode.
+_LETTERS, _PUNCTUATION = "0-9A-Za-zぁ-ん一-龥", re.escape(string.punctuation + "、。，")
+_SAFE_CUT = re.compile(rf"(?<=\S)(?=[ \t\r\n])|(?<=[{_LETTERS}])(?=[{_PUNCTUATION}])|\Z")
 
 _TREE = pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
 _INDEXED = pa.struct([("n_tokens", pa.int64()), ("token_tree", _TREE)])
@@ -58,11 +60,8 @@ class TokenCounter:
         return {"_ranks": self._ranks, "_leaf_chars": self._leaf_chars}
 
     @cached_property
-    def _count(self) -> Callable[[str], int]:
-        encoding = tiktoken.Encoding("counter", pat_str=PRE_TOKEN, mergeable_ranks=self._ranks.value, special_tokens={})
-        pre_tokens = regex.compile(PRE_TOKEN).findall
-        tokens_of = lru_cache(2**18)(lambda pre_token: len(encoding.encode_ordinary(pre_token)))
-        return lambda text: sum(map(tokens_of, pre_tokens(text, concurrent=False)))
+    def _encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("counter", pat_str=PRE_TOKEN, mergeable_ranks=self._ranks.value, special_tokens={})
 
     def leaves(self, text: str) -> list[Leaf]:
         """The characters and tokens of each leaf. The last may be twice as long, so small edits rarely add one."""
@@ -70,7 +69,7 @@ class TokenCounter:
         while start < len(text):
             is_last = len(text) - start < 2 * self._leaf_chars
             stop = len(text) if is_last else _SAFE_CUT.search(text, start + self._leaf_chars).start()
-            leaves.append((stop - start, self._count(text[start:stop])))
+            leaves.append((stop - start, len(self._encoding.encode_ordinary(text[start:stop]))))
             start = stop
         return leaves
 

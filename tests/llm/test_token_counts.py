@@ -23,18 +23,22 @@ from tallyboard.scratch import materialize
 from tests.llm.corpus import assert_passed_through, documents, prose, records, with_awkward_columns
 
 EDIT_LOG = "doc_id long, edit_no int, start long, length long, replacement string"
-PIECES = [*" \n\t\u00a0\x1c'sé\u0301字7.!🙂", "  ", "re", "ll", "the", "42"]
+PIECES = [*" \n\t\u00a0\x1c'sé\u0301字。7.!🙂", "  ", "re", "ll", "the", "42"]
 texts = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 
 
-@pytest.fixture(scope="module")
-def plain_count():
+def plain_counter():
     lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("plain", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
 
+@pytest.fixture(scope="module")
+def plain_count():
+    return plain_counter()
+
+
 @pytest.fixture(scope="module")
 def fine_counter(spark):
     return TokenCounter(spark, leaf_chars=1)
