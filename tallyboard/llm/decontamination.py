@@ -150,7 +150,7 @@ def _search_shard(texts: pa.Array, earlier_spans: pa.Array, block: Broadcast, wi
     return pa.StructArray.from_arrays(findings, fields=list(_FINDINGS))
 
 
-def _findings(
+def mark_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
@@ -158,46 +158,39 @@ def _findings(
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
+    """Add what each document shares with the items (``item_id``, ``text``) of ``benchmark``.
+
+    A window is ``window_words`` consecutive words of an item, or all of a shorter item. The new columns are
+    ``n_words``, ``spans`` (half-open runs of word numbers, from 0, inside any occurrence of a window), ``n_hit``
+    (their words), ``longest_match`` (the most words in a row from one item, or 0), ``item_ids`` (distinct, as sorted
+    strings) and ``contaminated``. The sizes of shards and blocks never change the result.
+
+    Null and empty texts have no words, on either side, so an empty benchmark leaves all documents clean. Long texts
+    are read whole, and repeated documents each get their result. Items that share an id, or have none, count as one.
+    """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
     no_spans, no_items = F.array().cast("array<struct<start:long,stop:long>>"), F.array().cast("array<string>")
     rows = carry(documents, text=as_column(text), spans=no_spans, items=no_items, longest_match=F.lit(0))
     for number, block in enumerate(_benchmark_blocks(benchmark, block_bytes)):
         search = text_function(partial(_search_shard, block=block, window_words=window_words), _FINDINGS, shard_bytes)
-        rows = with_fields(materialize(rows) if number else rows, search("text", "spans"))
-        rows = rows.withColumns(
+        rows = with_fields(materialize(rows) if number else rows, search("text", "spans")).withColumns(
             {"items": F.array_union("items", "item_ids"), "longest_match": F.greatest("longest_match", "longest")}
         )
-    return rows
-
-
-def mark_contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Add what each document shares with the items (``item_id``, ``text``) of ``benchmark``.
+    summary = {
+        "n_hit": F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"]),
+        "item_ids": F.array_sort("items"),
+        "contaminated": F.size("spans") > 0,
+    }
+    return release(rows, "n_words", "spans", "longest_match", **summary)
 
-    A window is ``window_words`` consecutive words of an item, or all of a shorter item. The new columns are
-    ``n_words``, ``spans`` (half-open runs of word numbers, from 0, inside any occurrence of a window), ``n_hit``
-    (their words), ``longest_match`` (the most words in a row from one item, or 0), ``item_ids`` (distinct, as sorted
-    strings) and ``contaminated``. Further options name the ``text`` column and set ``shard_bytes`` and
-    ``block_bytes``, which never change the result.
 
-    Null and empty texts have no words, on either side, so an empty benchmark leaves all documents clean. Repeated
-    documents each get their result. Items that share an id, or have none, count as one.
-    """
-    length = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
-    return release(
-        _findings(documents, benchmark, **options),
-        "n_words",
-        "spans",
-        "longest_match",
-        n_hit=length,
-        item_ids=F.array_sort("items"),
-        contaminated=F.size("spans") > 0,
-    )
-
-
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, text: str = "text"
+) -> DataFrame:
     """The documents that :func:`mark_contamination` finds clean, with their columns unchanged."""
-    return release(_findings(documents, benchmark, **options).where(F.size("spans") == 0))
+    marked = mark_contamination(carry(documents, text=as_column(text)), benchmark, window_words)
+    return release(marked.where(~F.col("contaminated")))
 
 
 def _best_in_partition(

@@ -95,9 +95,9 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
     """Add each whole page's main ``text``, and its ``confidence``: the mean marginal of the characters kept.
 
     The text is the blocks whose marginal exceeds ``threshold``, in page order between blank lines, with character
-    references decoded and white space collapsed. Broken markup is repaired, and size and depth have no limit. A null
-    or empty page, or one without main text, gives an empty text and a null confidence. Repeated rows are each
-    extracted, and an empty table stays empty. Nothing is shuffled.
+    references decoded and white space collapsed. Broken markup and bytes are repaired, and size and depth have no
+    limit. A null or empty page, or one without main text, gives an empty text and a null confidence. Repeated rows are
+    each extracted, and an empty table stays empty. Nothing is shuffled.
     """
     extract = text_function(partial(_extract, model=model, threshold=threshold), _EXTRACTED)
-    return with_fields(pages, extract(as_column(html)))
+    return with_fields(pages, extract(F.make_valid_utf8(as_column(html))))

@@ -14,7 +14,7 @@ from tallyboard.llm.embedding_dedup import group_similar_vectors
 from tallyboard.llm.html_extraction import extract_main_text, fit_content_model
 from tallyboard.llm.language import identify_language, identify_page_language
 from tallyboard.llm.licenses import scan_licenses
-from tallyboard.llm.mixing import cyclic_weights, plan_mixture
+from tallyboard.llm.mixing import Recipe, cyclic_weights, plan_mixture
 from tallyboard.llm.sharding import assign_shards
 from tallyboard.llm.simhash import group_near_duplicates
 from tallyboard.llm.token_counts import TokenCounter, apply_edits, index_tokens
@@ -25,9 +25,10 @@ from tallyboard.operators.rows import stack
 URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 MIN_COSINE = 0.93
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
-SOURCE_WEIGHTS, BUDGET_RATIO, MAX_EPOCHS = (5, 2, 1), 1.5, 2
-SHARDS = 8
 SEED = 42
+SOURCE_WEIGHTS = (5, 2, 1)
+MIXTURE = Recipe(budget_ratio=1.5, max_epochs=2, seed=SEED)
+SHARDS = 8
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,10 +109,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mixture takes from each document, beside its source's size and target."""
     documents = read_table(spark, folder, "documents")
-    weights = cyclic_weights(documents, SOURCE_WEIGHTS)
-    plan = plan_mixture(
-        documents, weights, budget_ratio=BUDGET_RATIO, max_epochs=MAX_EPOCHS, seed=SEED, keep=["doc_id", "source"]
-    )
+    plan = plan_mixture(documents, cyclic_weights(documents, SOURCE_WEIGHTS), MIXTURE, keep=["doc_id", "source"])
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

@@ -66,6 +66,10 @@ def declared_language(html: ColumnOrName) -> Column:
     return F.coalesce(F.nullif(on_root, F.lit("")), in_meta)
 
 
+def _or_blank(column: ColumnOrName | None) -> Column:
+    return F.lit("") if column is None else F.coalesce(as_column(column), F.lit(""))
+
+
 def _shares(odds: Column) -> Column:
     """``odds``, scaled to sum to 1."""
 
@@ -110,7 +114,19 @@ def _hint_ratios(languages: Sequence[str], evidence: Evidence) -> Column:
     return F.array(*map(ratio, languages))
 
 
-def _identified(
+def _decided(primed: DataFrame, languages: Sequence[str], evidence: Evidence) -> DataFrame:
+    """Add the ``language`` with the highest posterior, and that posterior as ``confidence``."""
+    expected = F.zip_with("prior", _hint_ratios(languages, evidence), lambda prior, ratio: prior * ratio)
+    posterior = _shares(F.zip_with(expected, "votes", lambda odds, fit: odds * fit))
+    best = F.array_max(F.arrays_zip(posterior, F.lit(list(languages))))
+    return (
+        with_fields(primed, best.cast("struct<confidence: double, language: string>"))
+        .fillna({"confidence": 0.0, "language": UNDETERMINED})
+        .withColumn("confidence", F.round("confidence", 6))
+    )
+
+
+def identify_language(
     rows: DataFrame,
     model: TrigramModel,
     text: ColumnOrName = "text",
@@ -121,42 +137,28 @@ def _identified(
     evidence: Evidence = Evidence(),
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    unknown = F.lit("")
-    name = unknown if host is None else host_name(F.coalesce(as_column(host), unknown))
+    """Add each row's most probable ``language``, its posterior ``confidence`` and whether it is ``accepted``.
+
+    ``declared`` is a language tag, and any name of origin will do as ``host``. A row is accepted if its language is
+    ``wanted`` (by default, any known one) with at least ``min_confidence``. Only the columns to ``keep`` are carried.
+
+    Texts are read whole. One that fits no known language is ``und``. So is a null or empty text, or one without
+    letters, at confidence 0; it casts no vote. A missing declaration is no evidence, and rows without a host share
+    one. Repeated rows each vote and get the same result. A tie goes to the language that sorts last. An empty table
+    stays empty.
+    """
     scored = carry(
         rows,
         keep,
         votes=model.likelihoods(text),
-        declared=language_code(unknown if declared is None else declared),
-        host=name,
+        declared=language_code(_or_blank(declared)),
+        host=host_name(_or_blank(host)),
     ).withColumns({"domain": host_domain(F.col("host")), "suffix": host_suffix(F.col("host"))})
     # Scoring whole rows again costs less than storing a copy of the corpus.
     primed = _with_host_prior(materialize(scored) if keep else scored, len(model.languages), evidence.smoothing)
-
-    expected = F.zip_with("prior", _hint_ratios(model.languages, evidence), lambda prior, ratio: prior * ratio)
-    posterior = _shares(F.zip_with(expected, "votes", lambda odds, fit: odds * fit))
-    best = F.array_max(F.arrays_zip(posterior, F.lit(list(model.languages))))
-    decided = (
-        with_fields(primed, best.cast("struct<confidence: double, language: string>"))
-        .fillna({"confidence": 0.0, "language": UNDETERMINED})
-        .withColumn("confidence", F.round("confidence", 6))
-    )
     known = F.col("language").isin(*(model.languages[:-1] if wanted is None else wanted))
-    return decided.withColumn("accepted", known & (F.col("confidence") >= min_confidence))
-
-
-def identify_language(rows: DataFrame, model: TrigramModel, **options) -> DataFrame:
-    """Add each row's most probable ``language``, its posterior ``confidence`` and whether it is ``accepted``.
-
-    Options name the columns of the ``text``, the ``declared`` language tag and the ``host`` (any name of origin
-    will do), and the columns to ``keep``. A row is accepted if its language is ``wanted`` (by default, any known one)
-    with at least ``min_confidence``. ``evidence`` weighs the hints.
-
-    A text that fits no known language is ``und``. So is a null or empty text, or one without letters, at confidence
-    0; it casts no vote. A missing declaration is no evidence, and rows without a host share one. Repeated rows each
-    vote and get the same result. A tie goes to the language that sorts last. An empty table stays empty.
-    """
-    return release(_identified(rows, model, **options), "language", "confidence", "accepted")
+    accepted = known & (F.col("confidence") >= min_confidence)
+    return release(_decided(primed, model.languages, evidence), "language", "confidence", accepted=accepted)
 
 
 def identify_page_language(
@@ -164,10 +166,19 @@ def identify_page_language(
 ) -> DataFrame:
     """:func:`identify_language` for raw pages: their visible text, their markup's declaration and their address."""
     visible = F.regexp_replace(as_column(html), _MARKUP, " ")
-    hints = {"declared": declared_language(html), "host": url_host(url)}
-    return identify_language(pages, model, text=visible, **hints, **options)
+    return identify_language(pages, model, visible, declared_language(html), url_host(url), **options)
 
 
-def keep_identified(rows: DataFrame, model: TrigramModel, label: str = "lang", **options) -> DataFrame:
+def keep_identified(
+    rows: DataFrame,
+    model: TrigramModel,
+    text: ColumnOrName = "text",
+    declared: ColumnOrName | None = None,
+    host: ColumnOrName | None = None,
+    label: str = "lang",
+    **options,
+) -> DataFrame:
     """The rows that :func:`identify_language` accepts, with the language it found in the column ``label``."""
-    return release(_identified(rows, model, **options).where("accepted"), **{label: F.col("language")})
+    evidence = carry(rows, text=as_column(text), declared=_or_blank(declared), host=_or_blank(host))
+    accepted = identify_language(evidence, model, "text", "declared", "host", **options).where("accepted")
+    return release(accepted, **{label: F.col("language")})

@@ -10,6 +10,7 @@ Documents are measured once. Only their sizes are stored and shuffled, and no ta
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,25 @@ from tallyboard.operators.running import accumulate
 from tallyboard.operators.skew import balanced_join
 from tallyboard.scratch import materialize, materialize_measured
 
+# The order of a source's documents. The row number only matters among repeated rows, so that a cut can part them.
+_TURN = ("draw", "row")
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """The budget is ``budget_ratio`` times the corpus's words, and no source exceeds ``max_epochs`` times its own."""
+
+    budget_ratio: float = 1.0
+    max_epochs: float = 4.0
+    seed: int = 0
+    id_column: str = "doc_id"
+    text: str = "text"
+    source: str = "source"
+
+    def __post_init__(self) -> None:
+        if self.budget_ratio < 0 or self.max_epochs <= 0:
+            raise ValueError("budget_ratio must not be negative, and max_epochs must be positive")
+
 
 def word_count(text: ColumnOrName) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
@@ -57,7 +77,7 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
         level = raised
 
 
-def _quotas(rows: DataFrame, weights: DataFrame, budget_ratio: float, max_epochs: float) -> DataFrame:
+def _quotas(rows: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: its ``target``, the whole ``passes`` that fit into it and the ``rest`` in words."""
     weight = F.col("weight").cast("double")
     usable = weights.where((weight > 0) & (weight < float("inf")))
@@ -66,54 +86,45 @@ def _quotas(rows: DataFrame, weights: DataFrame, budget_ratio: float, max_epochs
     sources, seen = materialize_measured(
         sizes.join(stated, "stratum", "left").withColumn("weight", or_zero("weight")), words=F.sum("source_size")
     )
-    targets = water_fill(sources, budget_ratio * (seen["words"] or 0), max_epochs)
+    targets = water_fill(sources, recipe.budget_ratio * (seen["words"] or 0), recipe.max_epochs)
     passes = or_zero(F.floor(F.try_divide("target", "source_size")))
     return targets.withColumns({"passes": passes, "rest": F.col("target") - passes * F.col("source_size")})
 
 
-def _planned(
-    documents: DataFrame,
-    weights: DataFrame,
-    budget_ratio: float = 1.0,
-    max_epochs: float = 4.0,
-    seed: int = 0,
-    id_column: str = "doc_id",
-    text: str = "text",
-    source: str = "source",
-    keep: Sequence[str] | None = None,
-) -> DataFrame:
-    if budget_ratio < 0 or max_epochs <= 0:
-        raise ValueError("budget_ratio must not be negative, and max_epochs must be positive")
-    draw = F.xxhash64(F.lit(seed), as_column(id_column), as_column(text))
-    sizes, rows = carry_numbered(documents, keep, stratum=_stratum(source), size=word_count(text), draw=draw)
-    quotas = _quotas(sizes, weights, budget_ratio, max_epochs)
-
-    # The row number only orders repeated rows among themselves, so that a cut can fall between them.
-    turn = F.struct("draw", "row")
-    queue = accumulate(sizes, ["stratum"], ["draw", "row"], sums={"so_far": F.col("size")})
+def _cuts(sizes: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Add the ``last_turn`` of each source's partial pass: that which brings its words nearest to the ``rest``."""
+    queue = accumulate(sizes, ["stratum"], _TURN, sums={"so_far": F.col("size")})
     fitting = balanced_join(queue, quotas, ["stratum"]).where(F.col("so_far") - F.col("size") / 2 < F.col("rest"))
-    cuts = quotas.join(fitting.groupBy("stratum").agg(F.max(turn).alias("last_turn")), "stratum", "left")
-    copies = F.col("passes") + F.when(turn <= F.col("last_turn"), 1).otherwise(0)
-    return balanced_join(rows, materialize(cuts), ["stratum"]).withColumn("copies", copies)
+    return quotas.join(fitting.groupBy("stratum").agg(F.max(F.struct(*_TURN)).alias("last_turn")), "stratum", "left")
+
 
+def _with_copies(documents: DataFrame, weights: DataFrame, recipe: Recipe, keep: Sequence[str] | None) -> DataFrame:
+    draw = F.xxhash64(F.lit(recipe.seed), as_column(recipe.id_column), as_column(recipe.text))
+    measures = {"stratum": _stratum(recipe.source), "size": word_count(recipe.text), "draw": draw}
+    sizes, rows = carry_numbered(documents, keep, **measures)
+    cuts = materialize(_cuts(sizes, _quotas(sizes, weights, recipe)))
+    copies = F.col("passes") + F.when(F.struct(*_TURN) <= F.col("last_turn"), 1).otherwise(0)
+    return balanced_join(rows, cuts, ["stratum"]).withColumn("copies", copies)
 
-def plan_mixture(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
+
+def plan_mixture(
+    documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), keep: Sequence[str] | None = None
+) -> DataFrame:
     """Add how often the mixture takes each document, given ``weights`` of (``source``, ``weight``).
 
-    The budget is ``budget_ratio`` times the corpus's words, and no source exceeds ``max_epochs`` times its own.
-    The new columns are ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken`` (size times copies).
-    Each source ends within half a document of its target. The same ``seed`` gives the same result under any
-    partitioning. Further options name the ``id_column``, ``text`` and ``source`` and the columns to ``keep``.
+    The new columns are ``size`` (the whole text's words), ``source_size``, ``target``, ``copies`` and ``taken`` (size
+    times copies). Each source ends within half a document of its target. The same recipe gives the same result under
+    any partitioning. Only the columns to ``keep`` are carried.
 
     Null and blank texts have size 0. Null is a source like any other. Repeated rows count as separate documents.
     A source without a positive, finite weight gets nothing; several weights for one source add up. An empty
     table gives an empty plan.
     """
-    planned = _planned(documents, weights, **options)
+    planned = _with_copies(documents, weights, recipe, keep)
     return release(planned, "size", "source_size", "target", "copies", taken=F.col("size") * F.col("copies"))
 
 
-def mix_sources(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mixture itself: each document, unchanged, as many times as :func:`plan_mixture` takes it."""
-    taken = _planned(documents, weights, **options).where(F.col("copies") > 0).select("copies", CARRIED)
+    taken = _with_copies(documents, weights, recipe, None).where(F.col("copies") > 0).select("copies", CARRIED)
     return release(taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies"))))

@@ -115,7 +115,8 @@ def index_tokens(documents: DataFrame, counter: TokenCounter, text: str = "text"
 
     Null and empty texts have 0 tokens. Repeated rows are each counted, and an empty table stays empty.
     """
-    return with_fields(documents, text_function(partial(_index_texts, counter=counter), _INDEXED)(as_column(text)))
+    index = text_function(partial(_index_texts, counter=counter), _INDEXED)
+    return with_fields(documents, index(F.make_valid_utf8(as_column(text))))
 
 
 def attach_edits(documents: DataFrame, edit_log: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -139,5 +140,5 @@ def apply_edits(indexed: DataFrame, counter: TokenCounter, text: str = "text", e
     """
     rows = carry(indexed, text=as_column(text), token_tree=F.col("token_tree"), edits=as_column(edits))
     edit = text_function(partial(_edit_texts, counter=counter), _EDITED)
-    edited = with_fields(rows, edit("text", "token_tree", "edits"))
+    edited = with_fields(rows, edit(F.make_valid_utf8("text"), "token_tree", "edits"))
     return release(edited, "n_tokens", "token_tree", "reencoded_chars", **{text: F.col("text")})

@@ -95,3 +95,9 @@ def test_empty_tables(spark, model):
     assert extract_main_text(empty, model).count() == 0
     with pytest.raises(ValueError, match="no labelled pages"):
         fit_content_model(empty)
+
+
+def test_broken_bytes_become_replacement_characters(spark, model):
+    # The invalid byte is made up for the test.
+    page = spark.sql("SELECT '<article><p>a' || string(x'ff') || ' b c' AS html")
+    assert extract_main_text(page, model, threshold=0).select("text").first().text == "a\N{REPLACEMENT CHARACTER} b c"

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from tallyboard.llm.mixing import cyclic_weights, mix_sources, plan_mixture, water_fill
+from tallyboard.llm.mixing import Recipe, cyclic_weights, mix_sources, plan_mixture, water_fill
 from tallyboard.operators.literals import literal_table
 from tallyboard.scratch import materialize
 from tests.compare import assert_rows
@@ -35,8 +35,8 @@ def test_every_source_ends_within_half_a_document_of_its_target(spark):
     stated = [("a", 9.0), ("b", 1.0), ("b", 1.0), (None, 0.5), ("copies", 2.0), ("blank", 1.0), ("unweighted", None)]
     table = with_awkward_columns(documents(spark, rows), "size", "copies")
     weights = literal_table(spark, stated, WEIGHTS)
-    options = {"budget_ratio": 1.5, "max_epochs": 2, "seed": 3}
-    plan = records(plan_mixture(table, weights, **options))
+    recipe, reseeded = (Recipe(budget_ratio=1.5, max_epochs=2, seed=seed) for seed in (3, 4))
+    plan = records(plan_mixture(table, weights, recipe))
     assert_passed_through(plan)
 
     sources = {row["source"]: (row["source_size"], row["target"]) for row in plan}
@@ -50,10 +50,10 @@ def test_every_source_ends_within_half_a_document_of_its_target(spark):
         assert max(row["copies"] for row in own) <= min(2, min(row["copies"] for row in own) + 1)
 
     planned = Counter(row["doc_id"] for row in plan for _ in range(row["copies"]))
-    mixed = mix_sources(materialize(table.repartition(3)), weights, **options)
+    mixed = mix_sources(materialize(table.repartition(3)), weights, recipe)
     assert mixed.columns == table.columns
     assert Counter(row["doc_id"] for row in records(mixed)) == planned
-    assert Counter(row["doc_id"] for row in records(mix_sources(table, weights, **options | {"seed": 4}))) != planned
+    assert Counter(row["doc_id"] for row in records(mix_sources(table, weights, reseeded))) != planned
 
 
 def test_a_long_text_is_counted_whole_and_an_empty_table_stays_empty(spark):
