@@ -35,8 +35,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until every source has its share of the words."""
-    weights = cyclic_weights(docs, jobs.SOURCE_WEIGHTS)
-    return mix_sources(docs, weights, budget_ratio=jobs.BUDGET_RATIO, max_epochs=jobs.MAX_EPOCHS, seed=jobs.SEED)
+    return mix_sources(docs, cyclic_weights(docs, jobs.SOURCE_WEIGHTS), jobs.MIXTURE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
