@@ -1,7 +1,8 @@
 """From raw documents to training shards: identify languages, deduplicate, decontaminate, mix and shard.
 
 Every stage takes the documents that the one before it kept. Its result is written to shared storage and read back,
-so a lost executor never repeats an earlier stage.
+so a lost executor never repeats an earlier stage. All stages read texts whole, pass extra columns through under any
+name, and turn an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -19,27 +20,36 @@ from tallyboard.scratch import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the corpus's languages, and correct their ``lang``."""
+    """Keep the documents that are clearly in one of the corpus's languages, and correct their ``lang``.
+
+    The languages are those that ``lang`` names anywhere. Null and empty texts go; a null ``lang`` is filled in.
+    """
     return keep_identified(docs, fit_trigram_model(docs), host="source")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of repeated rows exactly one stays. A null id counts as larger than any other.
+    """
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that repeat a passage of the folder's benchmark."""
+    """Remove the documents that repeat a passage of the folder's benchmark. A text without words repeats none."""
     return drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its share of the words."""
+    """Repeat or leave out documents until every source has its share of the words.
+
+    Null is a source of its own, and repeated rows are separate documents.
+    """
     return mix_sources(docs, cyclic_weights(docs, jobs.SOURCE_WEIGHTS), jobs.MIXTURE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row of the mixture a ``shard`` and a ``slot``."""
+    """Give every row of the mixture a ``shard`` and a ``slot``; each repeat of a document gets its own."""
     return assign_shards(docs, jobs.SHARDS, jobs.SEED)
 
 
