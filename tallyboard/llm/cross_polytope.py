@@ -10,6 +10,8 @@ import numpy as np
 # A hash looks at this many rotated coordinates at most, so it behaves the same for every dimension.
 AXES = 64
 _FEWEST_AXES = 8
+# A vector meets an unrelated one in about one of this many tables. That costs far more than another table does.
+_SPARSITY = 32
 _CALIBRATION_PAIRS, _CALIBRATION_TABLES = 1000, 8
 _VALUES_AT_ONCE = 2**18
 
@@ -51,7 +53,7 @@ class CrossPolytopeHash:
         A table's hit rate is measured on simulated pairs whose cosine is exactly ``threshold``. It depends on the
         angle alone, so it holds for any data, and closer pairs are found more often still.
         """
-        bits = math.log2(4 * probes**2 * max(rows, 1))
+        bits = math.log2(_SPARSITY * probes**2 * max(rows, 1))
         hashes = math.ceil(bits / math.log2(2 * AXES))
         axes = max(math.ceil(2 ** (bits / hashes) / 2), _FEWEST_AXES, probes)
         trial = cls(_CALIBRATION_TABLES, hashes, axes, probes, seed)
