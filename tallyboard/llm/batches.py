@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tallyboard.functions.names import as_column
+
 SLICE_BYTES = 2**20
 
 
@@ -34,7 +36,8 @@ def text_function(
         parts = [compute(*(column[rows] for column in columns)) for rows in text_slices(columns[0], max_bytes)]
         return pa.chunked_array(parts, result).combine_chunks()
 
-    return F.arrow_udf(by_slices, from_arrow_type(result))
+    function = F.arrow_udf(by_slices, from_arrow_type(result))
+    return lambda text, *others: function(as_column(text).cast("string"), *others)
 
 
 def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:

@@ -66,11 +66,11 @@ class CrossPolytopeHash:
         return replace(trial, tables=math.ceil(tables))
 
     def _rotated(self, vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
-        """Three rounds of random signs and a Hadamard transform act like a random rotation, in d log d steps."""
+        """Three passes of random signs and a Hadamard transform act like a random rotation, in d log d steps."""
         values = np.zeros((*signs.shape[1:], len(vectors)), np.float32)
         values[: vectors.shape[1]] = unit_rows(vectors).T[:, None, :]
-        for round_signs in signs:
-            values *= round_signs[..., None]
+        for pass_signs in signs:
+            values *= pass_signs[..., None]
             hadamard(values)
         slices = values.T.reshape(len(vectors), -1, AXES)[:, : self.tables * self.hashes, : self.axes]
         return slices.reshape(len(vectors), self.tables, self.hashes, self.axes)

@@ -44,6 +44,7 @@ HINTS = {
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist iframe noframes noscript object select svg template video".split())
 _FRAME = frozenset(("html", "head", "body"))
+_HOLD_BLOCKS = frozenset(("", "article", "div", "main", "section", "td"))
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # The open blocks that a start tag closes, besides a paragraph.
@@ -144,9 +145,11 @@ class _Outliner:
             self._line_break(tag)
         if tag in _VOID or tag in _FRAME:
             return
-        kind, hints = _KIND_OF.get(tag), _hints(attributes) if attributes else 0
+        kind = _KIND_OF.get(tag)
+        # A heading's id repeats its words, such as "related-work", and says nothing about its purpose.
+        hints = _hints(attributes) if attributes and tag not in _HEADINGS else 0
         # An inline element that is named like furniture and stands between blocks is a block in all but its tag.
-        if not kind and hints & _SET_APART and self._stack[-1].block_tag != "p" and not self._has_text:
+        if not kind and hints & _SET_APART and self._stack[-1].block_tag in _HOLD_BLOCKS and not self._has_text:
             kind = _KIND_OF["div"]
         while kind and not self._open_tags["template"] and self._stack[-1].block_tag in ("p", *_CLOSES.get(tag, ())):
             self._close(self._stack[-1].block_tag)
@@ -187,7 +190,7 @@ def outline(html: str) -> list[Node]:
             outliner.text(unescape(text))
         if tag and not closing:
             outliner.start(tag.lower(), {name.lower(): value for name, value in _ATTRIBUTE.findall(inside)})
-        if closing or inside.endswith("/"):
+        if closing or inside.endswith("/") and tag.lower() in _UNSEEN:
             outliner.end(tag.lower())
     outliner.end_run()
     return outliner.nodes

@@ -58,6 +58,7 @@ def test_sum_product_equals_summing_over_all_labellings():
         ("<div>a<br>b<br> <br>c<p>d</p>e</div></div></i>f", ["a b", "c", "d", "e", "f"]),
         ('<p hidden>a<p>b<span style="display: none">c<span>d</span>e</span>f<button>g</button>', ["bf"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><h1>d</h2>e", ["a", "b", "c", "d", "e"]),
+        ('<span class="ad">a</span>b<pre><span class="comment">c</span> d</pre>', ["a", "b", "c d"]),
         ("<?xml?><![if x]><!-->1 < 2<svg/> <A title='>'>b</a> <a href=\"cut short", ["1 < 2 b"]),
         *(pytest.param("a" + start * 100_000, ["a"], id=start) for start in ("<a ", "<!-- ", '<a b="', "<title ")),
     ],
