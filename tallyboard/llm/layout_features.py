@@ -106,7 +106,8 @@ class Layout:
             holds = self._holds(inside)
             features += [inside & eligible, holds & ~inside, holds[self.root] & ~holds]
         headline_at, lead_at = (self.forest.gather(self._number * marked)[self.root] for marked in (headline, lead))
-        beside_lead = (parent == parent[lead_at]) & (self._look == self._look[lead_at])
+        has_lead = self._holds(lead)[self.root]
+        beside_lead = has_lead & (parent == parent[lead_at]) & (self._look == self._look[lead_at])
         return [
             *features,
             titled[container] & eligible,

@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyboard.llm.dom import outline
@@ -14,9 +14,9 @@ from tallyboard.operators.literals import literal_table
 from tests.llm.corpus import assert_passed_through, prose, records, with_awkward_columns
 
 LABELLED = "html string, main_text string"
-TAGS = "p div li td tr h1 h2 a b span script title template svg button body br".split()
+TAGS = "p div li td tr h1 h2 a b span script title template svg button body br article main header nav form".split()
 FRAGMENTS = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
-FRAGMENTS += ["<p hidden>", "<", "<!--", "<![", "&", "&#0;", "x "]
+FRAGMENTS += ["<p hidden>", "<", "<!--", "<![", "&", "&#0;", "x ", '<i class="ad">', '<div id="post">']
 
 
 def made_up_page(rng):
@@ -68,6 +68,7 @@ def test_broken_markup_gives_the_blocks_that_a_reader_sees(html, blocks):
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=3))
+@example(["", ""])
 @settings(deadline=None, max_examples=300)
 def test_any_markup_has_finite_features_that_ignore_neighbouring_pages(pages):
     together = Layout(pages).features()
