@@ -15,9 +15,10 @@ _DRAWS = 2**52
 def sample_per_label(df: DataFrame, label: str, rows: int, seed: int = 0) -> DataFrame:
     """At most ``rows`` distinct rows of each non-null ``label``, chosen by a hash of their values.
 
-    Rows are thinned to about twice the bound where they are read, so only the sample is shuffled.
+    Rows are thinned to about twice the bound where they are read, so only the sample is shuffled. The rate follows
+    the number of distinct rows, so the sample is the same however often rows repeat.
     """
-    counts = materialize(df.groupBy(label).agg(F.count("*").alias("_labelled")))
-    drawn = balanced_join(df, counts, [label]).withColumn("_draw", F.pmod(F.xxhash64(F.lit(seed), *df.columns), _DRAWS))
-    thinned = drawn.where(F.col("_draw") / _DRAWS < 2 * rows / F.col("_labelled")).distinct()
-    return top_k_per_group(thinned, [label], [F.col("_draw")], rows, "_place").select(*df.columns)
+    drawn = df.withColumn("_draw", F.pmod(F.xxhash64(F.lit(seed), *df.columns), _DRAWS))
+    counts = materialize(drawn.groupBy(label).agg(F.approx_count_distinct("_draw").alias("_distinct")))
+    thinned = balanced_join(drawn, counts, [label]).where(F.col("_draw") / _DRAWS * F.col("_distinct") < 2 * rows)
+    return top_k_per_group(thinned.distinct(), [label], [F.col("_draw")], rows, "_place").select(*df.columns)
