@@ -66,12 +66,15 @@ def fit_content_model(
     max_pages: int = 1000,
     penalty: float = 1.0,
     steps: int = 120,
+    max_page_bytes: int = 2**18,
 ) -> ContentModel:
     """Learn from at most ``max_pages`` distinct pages whose ``main_text`` is known, as blocks between blank lines.
 
-    Rows with a null in either column are ignored, and it is an error if none is left.
+    The sample is fitted where the application runs, so rows of over ``max_page_bytes`` stay out of it. Rows with a
+    null in either column are ignored too, and it is an error if none is left.
     """
     examples = filter_present(select_columns(labelled, [html, main_text]).toDF("html", "main"), "html", "main")
+    examples = examples.where(F.octet_length("html") + F.octet_length("main") <= max_page_bytes)
     sample = sample_per_label(examples.withColumn("any", F.lit(True)), "any", max_pages).toArrow().sort_by("html")
     if not len(sample):
         raise ValueError("There are no labelled pages to learn from")

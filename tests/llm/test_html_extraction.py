@@ -103,3 +103,9 @@ def test_broken_bytes_become_replacement_characters(spark, model):
     # The invalid byte is made up for the test.
     page = spark.sql("SELECT '<article><p>a' || string(x'ff') || ' b c' AS html")
     assert extract_main_text(page, model, threshold=0).select("text").first().text == "a\N{REPLACEMENT CHARACTER} b c"
+
+
+def test_pages_over_the_byte_bound_stay_out_of_the_training_sample(spark):
+    short, long = ((f"<nav>Home</nav><p>{text}", text) for text in ("A few words.", "Many words. " * 100))
+    bounded = fit_content_model(literal_table(spark, [short, long], LABELLED), max_page_bytes=1000)
+    assert np.array_equal(bounded.weights, fit_content_model(literal_table(spark, [short], LABELLED)).weights)
