@@ -55,14 +55,15 @@ def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np
     return owner, np.arange(len(owner)) + (stops - np.cumsum(sizes))[owner]
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """One batch for each run of equal integer ``keys``, also where a run crosses from one batch to the next."""
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches cut only between runs of equal integer ``keys``, each with the n + 1 offsets that delimit its runs."""
     unfinished = []
     for batch in filter(len, batches):
         batch = pa.concat_batches([*unfinished, batch])
         values = np.column_stack([batch[key].to_numpy() for key in keys])
-        starts = np.r_[0, np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1].tolist()
-        for start, stop in zip(starts, starts[1:]):
-            yield batch.slice(start, stop - start)
+        starts = np.r_[0, np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1]
+        if starts[-1]:
+            yield batch.slice(0, starts[-1]), starts
         unfinished = [batch.slice(starts[-1])]
-    yield from unfinished
+    for batch in unfinished:
+        yield batch, np.array([0, len(batch)])

@@ -15,16 +15,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.names import as_column
 from tallyboard.functions.numbers import or_zero
-from tallyboard.llm.batches import sorted_groups
+from tallyboard.llm.batches import expand_ranges, whole_groups
 from tallyboard.llm.columns import CARRIED, carry, release
 from tallyboard.llm.components import local_roots, with_component_ids
 from tallyboard.llm.cross_polytope import AXES, CrossPolytopeHash, unit_rows
@@ -39,7 +39,7 @@ _TILE = (*_BUCKET, "upper", "lower")
 _CROWD = 8
 _ROUNDING = 1e-9
 _BUCKETS_AT_ONCE = 512
-_TILES_PER_BATCH = 64
+_SMALL_TILE_ROWS = 12
 
 
 def _comparable(vector: Column) -> Column:
@@ -140,26 +140,64 @@ def _met_before(earlier: pa.Array, upper: np.ndarray, lower: np.ndarray) -> np.n
     return met
 
 
-def _verify_tile(tile: pa.RecordBatch, threshold: float) -> np.ndarray:
-    """Rows of (node, root, copies linked to) for the nodes that gain a link in this tile."""
+def _large_tile_pairs(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that first link in this tile, from one product of its two blocks."""
     block, clique = tile["block"].to_numpy(), tile["clique"].to_numpy()
     upper, lower = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("upper", "lower"))
     vectors = unit_rows(_matrix(tile["vector"]))
     linked = (vectors[upper] @ vectors[lower].T >= threshold) & (clique[upper, None] != clique[lower])
     if np.array_equal(upper, lower):
         linked = np.triu(linked, 1)
-    if not linked.any():
-        return np.zeros((0, 3), np.int64)
-    row, column = np.nonzero(linked & ~_met_before(tile["earlier"], upper, lower))
-    one, other = upper[row], lower[column]
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    if linked.any():
+        linked &= ~_met_before(tile["earlier"], upper, lower)
+    row, column = np.nonzero(linked)
+    return upper[row], lower[column]
+
+
+def _overlapping(ones: pa.Array, others: pa.Array) -> np.ndarray:
+    """Row by row, whether two lists of distinct buckets have one in common."""
+    row = np.concatenate([pc.list_parent_indices(lists).to_numpy() for lists in (ones, others)])
+    bucket = np.concatenate([lists.flatten().to_numpy() for lists in (ones, others)])
+    order = np.lexsort((bucket, row))
+    repeated = order[1:][(np.diff(row[order]) == 0) & (np.diff(bucket[order]) == 0)]
+    return np.bincount(row[repeated], minlength=len(ones)) > 0
+
+
+def _small_tile_pairs(members: pa.RecordBatch, tile: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The same for many small tiles at once: every row meets the next in its ``tile``, then the next but one."""
+    block, clique = members["block"].to_numpy(), members["clique"].to_numpy()
+    one_block = members["upper"].to_numpy() == members["lower"].to_numpy()
+    vectors, earlier = unit_rows(_matrix(members["vector"])), members["earlier"]
+    pairs = []
+    for gap in range(1, _SMALL_TILE_ROWS):
+        row = np.flatnonzero(tile[:-gap] == tile[gap:])
+        row = row[(clique[row] != clique[row + gap]) & (one_block[row] | (block[row] != block[row + gap]))]
+        row = row[np.vecdot(vectors[row], vectors[row + gap]) >= threshold]
+        row = row[~_overlapping(earlier.take(row), earlier.take(row + gap))]
+        pairs.append((row, row + gap))
+    return tuple(np.concatenate(pairs, axis=1))
+
+
+def _gains(members: pa.RecordBatch, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    """Each ``node`` of the linked pairs of rows, with its ``root`` and the copies that it is ``linked`` to."""
+    nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
     gained = np.bincount(one, copies[other], len(nodes)) + np.bincount(other, copies[one], len(nodes))
-    return np.column_stack([nodes, nodes[local_roots(len(nodes), one, other)], gained.astype(np.int64)])[gained > 0]
+    gains = {"node": nodes, "root": nodes[local_roots(len(nodes), one, other)], "linked": gained.astype(np.int64)}
+    return pa.record_batch(gains).filter(gained > 0)
 
 
 def _verify_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for found in batched((_verify_tile(tile, threshold) for tile in sorted_groups(batches, _TILE)), _TILES_PER_BATCH):
-        yield pa.record_batch(list(np.concatenate(found).T), names=["node", "root", "linked"])
+    for batch, offsets in whole_groups(batches, _TILE):
+        starts, stops = offsets[:-1], offsets[1:]
+        small, lengths = stops - starts <= _SMALL_TILE_ROWS, batch["vector"].value_lengths().to_numpy()[starts]
+        for length in np.unique(lengths[small]):
+            alike = small & (lengths == length)
+            tile, rows = expand_ranges(starts[alike], stops[alike])
+            members = batch.take(rows)
+            yield _gains(members, *_small_tile_pairs(members, tile, threshold))
+        for start, stop in zip(starts[~small], stops[~small]):
+            members = batch.slice(start, stop - start)
+            yield _gains(members, *_large_tile_pairs(members, threshold))
 
 
 def _links(nodes: DataFrame, family: CrossPolytopeHash, threshold: float, block_rows: int) -> DataFrame:

@@ -37,7 +37,7 @@ def test_tuning_reaches_its_recall_at_the_threshold(dimension, rows):
     assert np.mean([np.intersect1d(*codes).size > 0 for codes in pairs]) > 0.97
 
 
-@pytest.mark.parametrize("block_rows", [1024, 16])
+@pytest.mark.parametrize("block_rows", [1024, 16, 4])
 def test_links_and_groups_match_brute_force_however_buckets_are_cut(spark, block_rows):
     rng = np.random.default_rng(2)
     base = unit(rng.normal(size=(120, 64)))
@@ -74,6 +74,15 @@ def test_a_mass_of_near_copies_is_counted_without_comparing_its_pairs(spark, mon
     assert shuffled[0].count() < 25 * len(vectors)
 
 
+def test_scattered_pairs_of_several_dimensions_are_each_counted_once(spark):
+    rng = np.random.default_rng(4)
+    originals = [unit(rng.normal(size=(50, dimension))) for dimension in (24, 64, 100)]
+    pairs = [pair for vectors in originals for pair in zip(vectors.tolist(), turned(rng, vectors, 0.98).tolist())]
+    rows = [(2 * number + side, pair[side], 0) for number, pair in enumerate(pairs) for side in (0, 1)]
+    found = group_similar_vectors(literal_table(spark, rows, SCHEMA))
+    assert_rows(found.select(*RESULT), [(key, 1, key - key % 2, key % 2 == 0) for key, _, _ in rows])
+
+
 def test_odd_vectors_labels_and_ids(spark):
     nan, inf = float("nan"), float("inf")
     loners = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]]
