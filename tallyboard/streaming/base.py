@@ -17,7 +17,7 @@ from tallyboard.operators.rows import filter_equals, stack
 from tallyboard.operators.skew import balanced_join
 from tallyboard.scratch import short_lived_tables
 from tallyboard.session import concurrently
-from tallyboard.sinks.merge_table import BatchId, MergeTable
+from tallyboard.sinks.merge_table import FAN_IN, BatchId, MergeTable
 from tallyboard.sources.catalog import Source
 from tallyboard.sources.tables import source_path
 
@@ -56,8 +56,9 @@ class StreamJob(ABC):
         self.inbox = inbox
         self.folder = folder
 
-    def _table(self, name: str, schema: str, partition: Column | None = None) -> MergeTable:
-        return MergeTable(self.spark, filesystem.join(self.folder, name), schema, partition, _REMEMBERED_BATCHES)
+    def _table(self, name: str, schema: str, partition: Column | None = None, fan_in: int = FAN_IN) -> MergeTable:
+        folder = filesystem.join(self.folder, name)
+        return MergeTable(self.spark, folder, schema, partition, _REMEMBERED_BATCHES, fan_in)
 
     def _open(self, reader: DataStreamReader, source: Source) -> DataFrame:
         return reader.schema(source.schema).parquet(source_path(self.inbox, source)).select(source.schema.names)

@@ -22,14 +22,13 @@ from tallyboard.plans.facts import closed_cases
 from tallyboard.scratch import materialize, materialize_measured
 from tallyboard.session import together
 from tallyboard.sinks.files import unpack_uploads
-from tallyboard.sinks.merge_table import BatchId
+from tallyboard.sinks.merge_table import FAN_IN, BatchId
 from tallyboard.sources.catalog import CASE_CLOSURES, CLOSED_CASE_FILE, CSAT_SURVEYS, UPLOADS, Source
 from tallyboard.sources.uploads import list_uploads, read_uploads, stream_uploads, unstreamed_uploads
 from tallyboard.sources.workbooks import decode_workbooks, faulty_files
 from tallyboard.streaming.base import Feed, StreamJob
 
 ANSWER_WINDOW = dt.timedelta(hours=72)
-MAX_LAYERS = 200
 
 
 def _current_status(closings: DataFrame) -> DataFrame:
@@ -44,19 +43,19 @@ class CaseStatusStream(StreamJob):
     """Each case's latest status and owner. An older closing that arrives late never replaces a newer one.
 
     A case may be closed again at any time, so no date says where it is stored. An upsert therefore writes only a layer
-    with the batch's cases, reading merges the layers by case, and every ``max_layers`` batches fold them into one.
+    with the batch's cases, and reading merges the layers by case. Once there are ``max_layers`` of a size, the next
+    batch folds those into one and leaves the older, larger ones alone.
     """
 
     sources = (CASE_CLOSURES,)
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, max_layers: int = MAX_LAYERS):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, max_layers: int = FAN_IN - 1):
         super().__init__(spark, inbox, folder)
-        self.max_layers = max_layers
         schema = (
             "numero_requete string, statut string, login string, first_closed_at timestamp_ntz, "
             "last_closed_at timestamp_ntz, rows_seen bigint, received_at timestamp_ntz, src_file string, src_row bigint"
         )
-        self.table = self._table("status", schema)
+        self.table = self._table("status", schema, fan_in=max_layers + 1)
 
     def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         closings = case_closings(batch).withColumns(
@@ -68,11 +67,7 @@ class CaseStatusStream(StreamJob):
                 "rows_seen": F.lit(1),
             }
         )
-        changes = _current_status(closings)
-        if self.table.layers() < self.max_layers:
-            self.table.append(batch_id, changes)
-        else:
-            self.table.overwrite(batch_id, _current_status(self.table.read().unionByName(changes)))
+        self.table.append(batch_id, _current_status(closings), fold=_current_status)
 
     def result(self) -> DataFrame:
         current = _current_status(self.table.read())
