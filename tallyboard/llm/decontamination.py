@@ -80,14 +80,16 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadc
         words, offsets = _split_words(table["text"].combine_chunks())
         vocabulary = words.unique()
         tokens, offsets = _number_words(words, offsets, vocabulary)
-        starts = np.flatnonzero(tokens != STOP)
+        index = SuffixArray.build(tokens)
+        # In sorted order, successive searches touch neighbouring parts of a shard's array.
+        starts = index.order
         item, item_word = _locate(starts, offsets)
         yield benchmark.sparkSession.sparkContext.broadcast(
             {
                 "vocabulary": vocabulary,
                 "item_ids": table["item_id"].combine_chunks().cast(pa.string()),
                 "suffixes": (tokens, starts, run_lengths(tokens)[starts]),
-                "order": SuffixArray.build(tokens).order,
+                "index": tuple(index),
                 "item": item,
                 "item_word": item_word,
             }
@@ -120,7 +122,7 @@ def _merged_spans(starts: np.ndarray, stops: np.ndarray, earlier: pa.Array, offs
 def _longest_per_text(shard: SuffixArray, hits: np.ndarray, offsets: np.ndarray, benchmark: dict) -> np.ndarray:
     """How far the best of each text's hits goes on word for word in one item."""
     onward = Patterns(shard.tokens, hits, run_lengths(shard.tokens)[hits])
-    lengths, _ = SuffixArray(benchmark["suffixes"][0], benchmark["order"]).longest_matches(onward)
+    lengths, _ = SuffixArray(*benchmark["index"]).longest_matches(onward)
     longest = np.zeros(len(offsets) - 1, np.int64)
     np.maximum.at(longest, _locate(hits, offsets)[0], lengths)
     return longest

@@ -8,6 +8,8 @@ import numpy as np
 
 STOP = 0
 
+_HEAD_BITS = 63
+
 
 class Patterns(NamedTuple):
     """Pattern i is ``tokens[starts[i] : starts[i] + lengths[i]]``. It holds no ``STOP``, and one more token follows."""
@@ -16,6 +18,20 @@ class Patterns(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
 
+    def heads(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The smallest and the largest head that begins like each pattern.
+
+        A head is as many first tokens as fit into one integer at ``bits`` each. Tokens too large for that are clamped.
+        """
+        width = _HEAD_BITS // bits
+        padded = np.r_[np.minimum(self.tokens, (1 << bits) - 1, dtype=np.int64), [STOP] * width]
+        packed = np.zeros(len(self.tokens), np.int64)
+        for step in range(width):
+            packed <<= bits
+            packed |= padded[step : step + len(packed)]
+        packed, beyond = packed[self.starts], (1 << bits * np.maximum(width - self.lengths, 0)) - 1
+        return packed & ~beyond, packed | beyond
+
 
 def run_lengths(tokens: np.ndarray) -> np.ndarray:
     """How many tokens lie between each position and the next ``STOP``."""
@@ -24,28 +40,34 @@ def run_lengths(tokens: np.ndarray) -> np.ndarray:
 
 
 class SuffixArray(NamedTuple):
-    """Positive ``tokens`` and the ``order`` of their suffixes. Each ends at the next ``STOP``, as must the whole."""
+    """Positive ``tokens`` and the ``order`` of their suffixes. Each ends at the next ``STOP``, as must the whole.
+
+    ``heads`` follows ``order``. Its ``bits`` leave room for a token that is larger than any that occurs.
+    """
 
     tokens: np.ndarray
     order: np.ndarray
+    heads: np.ndarray
+    bits: int
 
     @classmethod
     def build(cls, tokens: np.ndarray) -> SuffixArray:
-        """By prefix doubling: each pass sorts the suffixes that are still tied by twice as many tokens."""
-        order = np.flatnonzero(tokens != STOP)
-        rank, remaining = tokens.astype(np.int64), run_lengths(tokens)
-        tied, depth = np.arange(len(order)), 1
+        """Sorts the suffixes by their heads, and those that are still tied by twice as many tokens in each pass."""
+        order, remaining = np.flatnonzero(tokens != STOP), run_lengths(tokens)
+        bits = (int(tokens.max(initial=STOP)) + 1).bit_length()
+        heads, _ = Patterns(tokens, order, remaining[order]).heads(bits)
+        rank = np.zeros(len(tokens), np.int64)
+        tied, keys, depth = np.arange(len(order)), heads, _HEAD_BITS // bits
         while len(tied):
-            positions = order[tied]
-            keys = rank[positions] << 32 | rank[positions + depth]
             by_key = np.argsort(keys)
-            order[tied] = positions = positions[by_key]
+            order[tied] = positions = order[tied][by_key]
             opens = np.diff(keys[by_key], prepend=-1) != 0
             rank[positions] = np.maximum.accumulate(tied * opens) + 1
-            depth *= 2
             alone = opens & np.r_[opens[1:], True]
             tied = tied[~alone & (remaining[positions] >= depth)]
-        return cls(tokens, order)
+            keys = rank[order[tied]] << 32 | rank[order[tied] + depth]
+            depth *= 2
+        return cls(tokens, order, np.sort(heads), bits)
 
     def _shared_length(self, positions: np.ndarray, patterns: Patterns, known: np.ndarray) -> np.ndarray:
         shared = known.copy()
@@ -58,10 +80,15 @@ class SuffixArray(NamedTuple):
         return shared
 
     def _search(self, patterns: Patterns, past_equals: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Binary search: where each pattern belongs, and how much it shares with the suffixes on either side."""
-        low, shared_low, shared_high = np.zeros((3, len(patterns.starts)), np.int64)
-        high = np.full_like(low, len(self.order))
-        while len(going := np.flatnonzero(low < high)):
+        """Binary search: where each pattern belongs, and the least that it shares with the suffix on either side.
+
+        The heads settle most patterns. Only those whose head occurs go on token by token.
+        """
+        least, most = patterns.heads(self.bits)
+        low, high = np.searchsorted(self.heads, least), np.searchsorted(self.heads, most, side="right")
+        shared_low, shared_high = np.zeros((2, len(low)), np.int64)
+        going = np.arange(len(low))
+        while len(going := going[low[going] < high[going]]):
             middle = (low[going] + high[going]) // 2
             positions = self.order[middle]
             tokens, starts, lengths = patterns.tokens, patterns.starts[going], patterns.lengths[going]
@@ -74,8 +101,12 @@ class SuffixArray(NamedTuple):
 
     def longest_matches(self, patterns: Patterns) -> tuple[np.ndarray, np.ndarray]:
         """The length of each pattern's longest prefix that occurs, and a position of it (any, if the length is 0)."""
-        place, before, after = self._search(patterns, past_equals=False)
-        return np.maximum(before, after), np.r_[self.order, 0][place - (before > after)]
+        place, shared_low, shared_high = self._search(patterns, past_equals=False)
+        # The final stop stands in for the missing neighbour at both ends.
+        positions = np.r_[self.order, len(self.tokens) - 1]
+        before = self._shared_length(positions[place - 1], patterns, shared_low)
+        after = self._shared_length(positions[place], patterns, shared_high)
+        return np.maximum(before, after), positions[place - (before > after)]
 
     def occurrences(self, patterns: Patterns) -> tuple[np.ndarray, np.ndarray]:
         """For each pattern, the half-open range of ``order`` that lists all its positions."""

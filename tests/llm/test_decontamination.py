@@ -48,11 +48,12 @@ def planted():
     return [*enumerate(texts), (3, long), (None, long)], items
 
 
+@pytest.mark.parametrize("spacing", [1, 2**17, 2**28])
 @given(st.lists(st.integers(0, 3), max_size=60), st.lists(st.integers(1, 3), min_size=1, max_size=8))
 @settings(deadline=None, max_examples=300)
-def test_the_suffix_array_agrees_with_scanning(sequence, pattern):
-    index = SuffixArray.build(np.array([*sequence, 0]))
-    sought = Patterns(np.array([*pattern, 0]), np.array([0]), np.array([len(pattern)]))
+def test_the_suffix_array_agrees_with_scanning_for_any_size_of_vocabulary(spacing, sequence, pattern):
+    index = SuffixArray.build(spacing * np.array([*sequence, 0]))
+    sought = Patterns(spacing * np.array([*pattern, 0]), np.array([0]), np.array([len(pattern)]))
     lengths = [shared_length(sequence[start:], pattern) for start in range(len(sequence) + 1)]
     (longest,), (position,) = index.longest_matches(sought)
     assert longest == max(lengths) == lengths[position]
@@ -98,3 +99,9 @@ def test_empty_tables_on_either_side(spark):
     (row,) = records(mark_contamination(documents(spark, [(1, "a b")]), literal_table(spark, [], ITEMS)))
     assert (row["n_words"], row["n_hit"], row["item_ids"], row["contaminated"]) == (2, 0, [], False)
     assert mark_contamination(documents(spark, []), literal_table(spark, [(1, "a")], ITEMS)).count() == 0
+
+
+def test_a_word_beyond_all_of_the_shards_words_ends_a_match():
+    index = SuffixArray.build(np.array([1, 2, 3, 1, 3, 0]))
+    sought = Patterns(np.array([1, 2, 1003, 1, 3, 0]), np.arange(5), np.arange(5, 0, -1))
+    assert index.longest_matches(sought)[0].tolist() == [2, 1, 0, 2, 1]
