@@ -36,6 +36,11 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 _LETTERS, _PUNCTUATION = "0-9A-Za-zぁ-ん一-龥", re.escape(string.punctuation + "、。，")
 _SAFE_CUT = re.compile(rf"(?<=\S)(?=[ \t\r\n])|(?<=[{_LETTERS}])(?=[{_PUNCTUATION}])|\Z")
 
+# The pre-token that a long run of white space forms: all of it, but for a last character that precedes other text.
+# The encoder's own look-ahead overflows its stack on such a run. Unlike Python, it takes \x1c to \x1f for text.
+_BLANK = r"[^\S\x1c-\x1f]"
+_LONG_BLANK = re.compile(rf"(?<!{_BLANK})({_BLANK}{{1000,}})(?={_BLANK}|\Z)")
+
 _TREE = pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
 _INDEXED = pa.struct([("n_tokens", pa.int64()), ("token_tree", _TREE)])
 _EDITED = pa.struct([("text", pa.string()), *_INDEXED, ("reencoded_chars", pa.int64())])
@@ -63,13 +68,23 @@ class TokenCounter:
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("counter", pat_str=PRE_TOKEN, mergeable_ranks=self._ranks.value, special_tokens={})
 
+    @cached_property
+    def _blank_encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=self._ranks.value, special_tokens={})
+
+    def _count(self, text: str) -> int:
+        tokens = 0
+        for number, piece in enumerate(_LONG_BLANK.split(text)):
+            tokens += len((self._blank_encoding if number % 2 else self._encoding).encode_ordinary(piece))
+        return tokens
+
     def leaves(self, text: str) -> list[Leaf]:
         """The characters and tokens of each leaf. The last may be twice as long, so small edits rarely add one."""
         leaves, start = [], 0
         while start < len(text):
             is_last = len(text) - start < 2 * self._leaf_chars
             stop = len(text) if is_last else _SAFE_CUT.search(text, start + self._leaf_chars).start()
-            leaves.append((stop - start, len(self._encoding.encode_ordinary(text[start:stop]))))
+            leaves.append((stop - start, self._count(text[start:stop])))
             start = stop
         return leaves
 
@@ -113,7 +128,8 @@ def _edit_texts(*columns: pa.Array, counter: TokenCounter) -> pa.Array:
 def index_tokens(documents: DataFrame, counter: TokenCounter, text: str = "text") -> DataFrame:
     """Add each whole text's ``n_tokens`` and the ``token_tree`` that :func:`apply_edits` needs. Nothing is shuffled.
 
-    Null and empty texts have 0 tokens. Repeated rows are each counted, and an empty table stays empty.
+    Null and empty texts have 0 tokens, and words and runs of white space may have any length. Repeated rows are each
+    counted, and an empty table stays empty.
     """
     index = text_function(partial(_index_texts, counter=counter), _INDEXED)
     return with_fields(documents, index(F.make_valid_utf8(as_column(text))))

@@ -25,6 +25,7 @@ from tests.llm.corpus import assert_passed_through, documents, prose, records, w
 EDIT_LOG = "doc_id long, edit_no int, start long, length long, replacement string"
 PIECES = [*" \n\t\u00a0\x1c'sé\u0301字。7.!🙂", "  ", "re", "ll", "the", "42"]
 texts = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
+white_space = st.text(" \n\t\x85\xa0\N{IDEOGRAPHIC SPACE}", min_size=1, max_size=3)
 
 
 def plain_counter():
@@ -56,6 +57,13 @@ def test_the_tree_equals_a_full_encoding_after_every_edit(fine_counter, plain_co
         assert (text, tree.chars[1], tree.tokens[1]) == (expected, len(expected), plain_count(expected))
 
 
+@given(st.lists(st.tuples(texts, white_space, st.integers(998, 1003))), texts)
+@settings(deadline=None)
+def test_long_runs_of_white_space_count_as_in_a_full_encoding(fine_counter, plain_count, runs, ending):
+    text = "".join(before + (blanks * length)[:length] for before, blanks, length in runs) + ending
+    assert sum(tokens for _, tokens in fine_counter.leaves(text)) == plain_count(text)
+
+
 def test_stored_trees_follow_a_log_of_edits_and_encode_little(spark, plain_count):
     counter, book = TokenCounter(spark), prose(random.Random(1), 50_000)
     rows = [(1, book), (2, None), (3, ""), (4, "it s"), (4, "it s"), (None, "<|endoftext|>"), (5, "abc")]
