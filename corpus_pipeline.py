@@ -3,20 +3,29 @@
 Every stage takes the documents that the one before it kept. Its result is written to shared storage and read back,
 so a lost executor never repeats an earlier stage. All stages read texts whole, pass extra columns through under any
 name, and turn an empty table into an empty table.
+
+    spark-submit corpus_pipeline.py CORPUS SHARDS --work-dir WORK
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyboard import filesystem
 from tallyboard.llm import jobs
 from tallyboard.llm.decontamination import drop_contaminated
 from tallyboard.llm.language import keep_identified
 from tallyboard.llm.mixing import cyclic_weights, mix_sources
-from tallyboard.llm.sharding import assign_shards
+from tallyboard.llm.sharding import assign_shards, write_shards
 from tallyboard.llm.simhash import drop_near_duplicates
 from tallyboard.llm.trigrams import fit_trigram_model
-from tallyboard.scratch import materialize
+from tallyboard.operators.rows import stack
+from tallyboard.scratch import new_folder, short_lived_tables
+from tallyboard.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +71,53 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``."""
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A name that changes with the path, size or time of any input file, and with the stages' settings."""
+    tables = (jobs.read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    described = ("file_path", "file_size", "file_modification_time")
+    files = stack(df.select(*(df.metadataColumn("_metadata")[name].alias(name) for name in described)) for df in tables)
+    settings = (jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE, jobs.SOURCE_WEIGHTS, jobs.MIXTURE, jobs.SHARDS, jobs.SEED)
+    (digest,) = files.distinct().agg(F.hex(F.bit_xor(F.xxhash64(F.lit(repr(settings)), *described)))).first()
+    return f"input-{digest or 'empty'}"
+
+
+def _stage_folder(spark: SparkSession, sf_dir: str, work_dir: str | None) -> str:
+    if work_dir:
+        return filesystem.join(work_dir, _input_version(spark, sf_dir))
+    folder = new_folder(spark, "corpus")
+    filesystem.make_folder(spark, folder)
+    filesystem.remove_at_exit(spark, folder)
+    return folder
+
+
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table in ``sf_dir``.
+
+    The stages' results last as long as the application, unless they go to a shared ``work_dir``. A later run on the
+    same files and settings then starts after the last stage that was finished there.
+    """
+    folder = _stage_folder(spark, sf_dir, work_dir)
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        path = filesystem.join(folder, f"{number}-{name}")
+        with short_lived_tables(spark):
+            filesystem.publish_folder(spark, path, lambda draft: stage(spark, docs, sf_dir).write.parquet(draft))
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="new folder for the shards")
+    parser.add_argument("--work-dir", help="shared folder that keeps each stage's result, so that a run can resume")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    if filesystem.exists(spark, options.shards):
+        parser.error(f"{options.shards} already exists")
+    write_shards(run(spark, options.corpus, options.work_dir), options.shards)
+
+
+if __name__ == "__main__":
+    main()
