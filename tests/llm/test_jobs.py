@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tallyboard.llm import jobs, sql
@@ -74,6 +75,34 @@ def test_the_pipeline_accepts_an_empty_corpus(spark, small_dir, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def test_a_stopped_pipeline_resumes_unless_its_input_has_changed(spark, small_dir, tmp_path, monkeypatch):
+    corpus, work, started = str(tmp_path), str(tmp_path / "work"), []
+    for name in ("documents", "benchmark"):
+        pq.write_table(stored(small_dir, name).slice(0, 10), tmp_path / f"{name}.parquet")
+
+    def keep_all(spark, docs, sf_dir):
+        started.append("keep")
+        return docs
+
+    def place_at_the_second_attempt(spark, docs, sf_dir):
+        started.append("place")
+        if started.count("place") == 1:
+            raise ConnectionError("stopped")
+        return docs.selectExpr("*", "0 AS shard", "doc_id AS slot")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("keep", keep_all), ("place", place_at_the_second_attempt)])
+    command = [corpus, str(tmp_path / "shards"), "--work-dir", work]
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.main(command)
+    corpus_pipeline.main(command)
+    assert started == ["keep", "place", "place"] and len(pq.read_table(tmp_path / "shards")) == 10
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(command)
+
+    pq.write_table(stored(small_dir, "documents").slice(0, 4), tmp_path / "documents.parquet")
+    assert corpus_pipeline.run(spark, corpus, work).count() == 4
+
+
 def test_no_stage_copies_the_texts_or_shuffles_them_twice(spark, small_dir):
     docs = jobs.read_table(spark, small_dir, "documents")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
