@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import day_of, month_of
-from tallyboard.functions.numbers import ratio
+from tallyboard.functions.numbers import or_zero, ratio
 from tallyboard.functions.text import normalize_key
 from tallyboard.operators.aggregate import AGENT_DAY, sum_by_keys
 from tallyboard.operators.ordering import top_k_per_group
 from tallyboard.operators.rows import filter_present, stack
 from tallyboard.operators.running import accumulate
+from tallyboard.operators.skew import balanced_join
 from tallyboard.plans.facts import scored_surveys
 from tallyboard.scratch import materialize
 from tallyboard.sinks.merge_table import BatchId
@@ -73,11 +74,38 @@ class TeamSatisfactionStream(StreamJob):
         )
 
 
+def _decisive_answers(surveys: DataFrame) -> DataFrame:
+    return filter_present(surveys, "owner_lastname").where(F.col("q1_resolution").isin(0.0, 1.0)).select(
+        normalize_key("owner_lastname").alias("login"),
+        *_ARRIVAL_ORDER,
+        F.col("q1_resolution").cast("int").alias("solved"),
+        F.lit(True).alias("new"),
+    )
+
+
+def _latest_states(states: DataFrame) -> DataFrame:
+    """Of a login's stored states, the latest is the one that has seen the most answers."""
+    latest = F.max(F.struct("answers", "alerts", "open_run")).alias("latest")
+    return states.groupBy("login").agg(latest).select("login", "latest.*")
+
+
+def _next_states(before: DataFrame, answers: DataFrame, raised: DataFrame, open_heads: DataFrame) -> DataFrame:
+    changes = [
+        before.drop("open_run"),
+        answers.select("login", F.lit(1).alias("answers")),
+        raised.select("login", "alerts"),
+        open_heads.select("login", F.struct(*_ARRIVAL_ORDER).alias("head")),
+    ]
+    counts = (or_zero(F.sum(name)).alias(name) for name in ("answers", "alerts"))
+    return stack(changes).groupBy("login").agg(*counts, F.collect_list("head").alias("open_run"))
+
+
 class UnresolvedAlertStream(StreamJob):
     """An alert whenever ``length`` answers in a row, in arrival order, say that an agent left a problem unsolved.
 
-    Between batches only each login's number of alerts and the first answers of its unbroken run are needed. Runs are
-    found by a sliced running count, so a login with a large share of the answers is still spread over many tasks.
+    A login's state is its number of alerts and the first ``length`` answers of its unbroken run. A batch shuffles and
+    writes the states of its own logins only. Runs are found by a sliced running count, so a login with a large share
+    of the answers is still spread over many tasks.
     """
 
     sources = (CSAT_SURVEYS,)
@@ -87,18 +115,12 @@ class UnresolvedAlertStream(StreamJob):
         self.length = length
         answer = "src_file string, src_row bigint, received_at timestamp_ntz"
         self.table = self._table("alerts", f"login string, alert_no int, {answer}, run_started_at timestamp_ntz")
-        self.counters = self._table("counters", "login string, alerts bigint")
-        self.open_runs = self._table("open_runs", f"login string, {answer}")
+        open_run = "array<struct<received_at timestamp_ntz, src_file string, src_row bigint>>"
+        self.states = self._table("states", f"login string, answers bigint, alerts bigint, open_run {open_run}")
 
-    def _run_heads(self, batch: DataFrame) -> DataFrame:
+    def _run_heads(self, answers: DataFrame, before: DataFrame) -> DataFrame:
         """The first answers of every run of unsolved ones, with their ``place`` and whether the run is ``open``."""
-        answers = filter_present(batch, "owner_lastname").where(F.col("q1_resolution").isin(0.0, 1.0)).select(
-            normalize_key("owner_lastname").alias("login"),
-            *_ARRIVAL_ORDER,
-            F.col("q1_resolution").cast("int").alias("solved"),
-            F.lit(True).alias("new"),
-        )
-        carried = self.open_runs.read().withColumns({"solved": F.lit(0), "new": F.lit(False)})
+        carried = before.select("login", F.inline("open_run")).withColumns({"solved": F.lit(0), "new": F.lit(False)})
         order, solved = [F.col(name) for name in ("new", *_ARRIVAL_ORDER)], F.col("solved")
         numbered = accumulate(
             carried.unionByName(answers), ["login"], order, sums={"run": solved}, totals={"last_run": solved}
@@ -112,13 +134,15 @@ class UnresolvedAlertStream(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
-        heads = materialize(self._run_heads(batch))
+        answers = _decisive_answers(batch)
+        logins = answers.select("login").distinct()
+        before = materialize(_latest_states(balanced_join(self.states.read(), logins, ["login"], "left_semi")))
+        heads = materialize(self._run_heads(answers, before))
         raised = heads.where(F.col("new") & (F.col("place") == self.length)).withColumn("alerts", F.lit(1))
-        earlier = self.counters.read().withColumn("new", F.lit(False))
+        earlier = before.select("login", "alerts", F.lit(False).alias("new"))
         counted = accumulate(
             stack([earlier, raised]), ["login"], ["new", *_ARRIVAL_ORDER], sums={"alert_no": F.col("alerts")}
         )
-        # In this order, a batch that is replayed after a stop still finds the old state that its next step needs.
+        # In this order, a batch that is replayed after a stop still finds the old states that its alerts need.
         self.table.append(batch_id, counted.where("new"))
-        self.counters.add(batch_id, raised.select("login", "alerts"), ["login"])
-        self.open_runs.overwrite(batch_id, heads.where("open"))
+        self.states.append(batch_id, _next_states(before, answers, raised, heads.where("open")), fold=_latest_states)

@@ -110,7 +110,7 @@ def test_runs_of_unsolved_answers_continue_across_batches_and_stops(make):
 
     job = make(UnresolvedAlertStream)
     feed(job, answers([1.0, 0.0], "2023-01-01"))
-    feed_with_a_stop_before(job, job.open_runs, answers([0.0, None, 0.0], "2023-01-02"))
+    feed_with_a_stop_before(job, job.states, answers([0.0, None, 0.0], "2023-01-02"))
     feed(job, answers([0.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0], "2023-01-03"))
     first, second, third = (at(f"2023-01-0{n}") for n in (1, 2, 3))
     assert_rows(
@@ -118,6 +118,19 @@ def test_runs_of_unsolved_answers_continue_across_batches_and_stops(make):
     )
 
 
+def test_a_batch_writes_only_its_own_logins_and_the_others_keep_their_runs(make):
+    def unsolved(logins, received):
+        return sheet([(None, login, None, None, 0.0, None, None) for login in logins], received, received)
+
+    job = make(UnresolvedAlertStream, 2)
+    feed(job, unsolved([f"adt_{number}" for number in range(300)], "2023-01-01"))
+    feed(job, unsolved(["adt_7"], "2023-01-02"))
+    assert job.states.read().count() == 301
+    feed(job, unsolved(["adt_7", "adt_8"], "2023-01-03"))
+    alerts = job.result().select("login", "alert_no", "src_file", "run_started_at")
+    assert_rows(alerts, [("adt_7", 1, "2023-01-02", at("2023-01-01")), ("adt_8", 1, "2023-01-03", at("2023-01-01"))])
+
+
 def test_faulty_uploads_are_quarantined_once_and_the_stream_goes_on(make):
     job = make(ClosedCaseUploadStream)
     closed = at("2023-01-02 10:00")
