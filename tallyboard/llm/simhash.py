@@ -12,6 +12,7 @@ the cell unpacks them. Every bit affects the cell, which spreads even a large cl
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import combinations, repeat
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.names import ColumnOrName, as_column, quoted
-from tallyboard.llm.batches import text_function
+from tallyboard.llm.batches import SLICE_BYTES, text_function
 from tallyboard.llm.columns import CARRIED, carry, release
 from tallyboard.llm.components import local_roots, with_component_ids
 from tallyboard.operators.ordering import top_k_per_group
@@ -38,14 +39,22 @@ LARGEST_DISTANCE = 6
 VARIANTS_PER_CELL = 8_000_000
 _FEWEST_CELL_BITS = 8
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
+_WORD_END = re.compile(rb"\s|\Z")
+
+
+def _fingerprint(text: bytes, shingle_words: int, slice_bytes: int = SLICE_BYTES) -> int:
+    """Votes are summed slice by slice, since the words and bits of a whole book would take 40 times its size."""
+    votes, voters, words, start = 0, 0, [], 0
+    while start < len(text):
+        stop = _WORD_END.search(text, start + slice_bytes).start()
+        words = words[max(len(words) - shingle_words + 1, 0) :] + text[start:stop].lower().split()
+        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+        voters, start = voters + len(hashes), stop
+    if not voters:
+        return _fingerprint(b" ".join(words), len(words)) if words else 0
+    return int.from_bytes(np.packbits(votes > voters // 2), "little", signed=True)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

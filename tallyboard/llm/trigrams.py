@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.names import ColumnOrName, as_column
-from tallyboard.llm.batches import joined_bytes, text_function, text_slices
+from tallyboard.llm.batches import SLICE_BYTES, joined_bytes, text_function, text_slices
 from tallyboard.llm.sampling import sample_per_label
 
 UNDETERMINED = "und"
@@ -34,32 +34,39 @@ def language_code(tag: ColumnOrName) -> Column:
     return F.nullif(F.lower(F.regexp_extract(as_column(tag), r"[^\s_,;-]+", 0)), F.lit(""))
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the trigram around every letter, and the n + 1 offsets that say which are whose."""
+def _trigrams(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bucket of the trigram around every letter, and the n + 1 offsets that say which are whose.
+
+    They come ``slice_bytes`` of text at a time, since those of a whole book would take 25 times its size.
+    """
     data, offsets = joined_bytes(texts)
-    letters = np.frombuffer(b"\0" + data.translate(_LETTERS), np.uint8).astype(np.uint32)
-    centres = np.flatnonzero(letters[1:-1])
-    codes = (letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:])[centres]
-    return (codes * _SCRAMBLE >> np.uint32(32 - _BUCKET_BITS)).astype(np.intp), np.searchsorted(centres, offsets)
+    padded = np.frombuffer(b"\0" + data.translate(_LETTERS), np.uint8)
+    for start in range(0, len(data), slice_bytes):
+        letters = padded[start : start + slice_bytes + 2].astype(np.uint32)
+        centres = np.flatnonzero(letters[1:-1])
+        codes = (letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:])[centres]
+        buckets = (codes * _SCRAMBLE >> np.uint32(32 - _BUCKET_BITS)).astype(np.intp)
+        yield buckets, np.searchsorted(centres, offsets - start)
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-        buckets, offsets = _trigrams(part["text"])
         labels = part["language"].dictionary_encode()
-        counts = np.bincount(np.repeat(labels.indices.to_numpy(), np.diff(offsets)) * _BUCKETS + buckets)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch(
-            {"language": labels.dictionary.take(seen // _BUCKETS), "bucket": seen % _BUCKETS, "count": counts[seen]}
-        )
-
-
-def _score(texts: pa.Array, weights: np.ndarray) -> pa.Array:
-    buckets, offsets = _trigrams(texts)
-    has_letters = np.diff(offsets) > 0
-    scores = np.zeros((len(texts), len(weights) + 1))
-    for language, table in enumerate(weights):
-        scores[has_letters, language] = np.add.reduceat(table[buckets], offsets[:-1][has_letters], dtype=np.float64)
+        for buckets, offsets in _trigrams(part["text"]):
+            counts = np.bincount(np.repeat(labels.indices.to_numpy(), np.diff(offsets)) * _BUCKETS + buckets)
+            seen = np.flatnonzero(counts)
+            yield pa.record_batch(
+                {"language": labels.dictionary.take(seen // _BUCKETS), "bucket": seen % _BUCKETS, "count": counts[seen]}
+            )
+
+
+def _score(texts: pa.Array, weights: np.ndarray, slice_bytes: int = SLICE_BYTES) -> pa.Array:
+    scores, has_letters = np.zeros((len(texts), len(weights) + 1)), np.zeros(len(texts), bool)
+    for buckets, offsets in _trigrams(texts, slice_bytes):
+        present = np.diff(offsets) > 0
+        has_letters |= present
+        for language, table in enumerate(weights):
+            scores[present, language] += np.add.reduceat(table[buckets], offsets[:-1][present], dtype=np.float64)
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     shares = odds / odds.sum(axis=1, keepdims=True)
     row_starts = np.arange(len(texts) + 1, dtype=np.int32) * shares.shape[1]
