@@ -15,7 +15,7 @@ TERMS = ("public_domain", "permissive", "copyleft", "unknown", "no_derivatives",
 # The identifiers of a sentence that speaks of licensing but is not known, and of a run of sentences that do not.
 UNRECOGNISED, PROSE = "unrecognised", "prose"
 
-# Every known sentence holds one of these, in any case. Only such sentences are compared with the patterns.
+# A sentence that holds one of these, in any case, speaks of licensing even if it is not known.
 KEYWORDS = (
     "licen[cs]",
     "copyright",
@@ -32,6 +32,10 @@ KEYWORDS = (
 _GRANT = r"(?:(?:licensed|released|distributed|published|available|provided) under|governed by|subject to)"
 _LABEL = "(?:spdx license identifier|license)"
 
+# Whatever matches one of SENTENCES must hold one of these, since sentences without any are not compared with them.
+# As in the patterns, a space stands for any run of punctuation and white space.
+CUES = (*KEYWORDS, _GRANT, "cc by", "endorse", "as is", "a copy of", "later version", "or later")
+
 
 def _stated(name: str, spdx: str) -> str:
     """A sentence that grants the licence by its ``name``, or labels the text with its SPDX identifier."""
@@ -99,7 +103,9 @@ SENTENCES = {
     "names:CC0-1.0": _stated("cc0|creative commons zero", "cc0") + "|cc0 1 0",
     **{f"names:{name}": pattern for name, pattern in _GNU.items()},
     **{f"names:{name}": _commons(*parts) for name, parts in _COMMONS.items()},
-    "any_later_version": r"at your option any later version|\d or later",
+    # The version must be a licence's: "Needs Python 3 or later" says nothing about the licence named before it.
+    "any_later_version": r"at your option any later version|(?:[al]?gpl|licens)\w*(?: \w+){0,14}?(?<=\d) or later"
+    + r"|^(?:either )?(?:version |v ?)?\d(?: \d)? or later(?= at your option|$)",
 }
 
 

@@ -3,7 +3,7 @@
 A text is cut into sentences. Each is normalised and mapped to the identifiers of the known licence sentences that it
 matches, and ordered rules then rewrite that sequence into licence names. Wrapped lines, comment markers, case and
 punctuation therefore do not matter, while a missing or added clause does. There is no shuffle, and a text without any
-legal keyword costs a single search.
+legal keyword or phrase, which no built-in sentence can match, costs a single search.
 """
 
 from __future__ import annotations
@@ -15,31 +15,38 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.names import as_column
 from tallyboard.llm.columns import bind, with_fields
-from tallyboard.llm.license_rules import KEYWORDS, PROSE, RULES, SENTENCES, TERMS, UNRECOGNISED, Rule
+from tallyboard.llm.license_rules import CUES, KEYWORDS, PROSE, RULES, SENTENCES, TERMS, UNRECOGNISED, Rule
 
 # A full stop ends no sentence after an initial, an abbreviation or the number of a clause.
 _SENTENCE_END = r"\.(?<!(?:^|\W)(?i:[a-z]|inc|ltd|corp|ver)\.)(?<!\n\W{0,9}\d\.)\s|[!?]\s|\n[^\w\n]*+\n"
+_GAP = r"[^\p{L}\p{N}]++"
 
 
 def _normalised(sentence: Column) -> Column:
-    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")
+    words = F.regexp_replace(F.lower(sentence), _GAP, " ")
     return F.trim(F.replace(words, F.lit("licenc"), F.lit("licens")))
 
 
 def _sequence(text: Column, sentences: Mapping[str, str], keywords: Sequence[str]) -> Column:
     """The identifiers of the text's sentences, each followed by a space; empty if none speaks of licensing."""
     legal = f"(?i){'|'.join(keywords)}"
+    cues = "|".join(dict.fromkeys([*keywords, *(cue.replace(" ", _GAP) for cue in CUES)]))
+    built_in = set(sentences.values()) <= set(SENTENCES.values())
+
+    def may_match(passage: Column) -> Column:
+        return passage.rlike(f"(?i){cues}") if built_in else passage.isNotNull()
 
     def identifiers(normalised: Column) -> Column:
         matches = (F.when(normalised.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in sentences.items())
-        return F.regexp_replace(F.concat_ws(" ", *matches), "^$", UNRECOGNISED)
+        return F.concat_ws(" ", *matches)
 
     def identify(sentence: Column) -> Column:
-        is_legal, has_words = sentence.rlike(legal), sentence.rlike(r"\w")
-        return F.when(is_legal, bind(_normalised(sentence), identifiers)).when(has_words, PROSE)
+        known = bind(_normalised(sentence), identifiers)
+        named = bind(known, lambda names: F.when(names != "", names).when(sentence.rlike(legal), UNRECOGNISED))
+        return F.coalesce(F.when(may_match(sentence), named), F.when(sentence.rlike(r"\w"), PROSE))
 
     sequence = F.concat(F.array_join(F.transform(F.split(text, _SENTENCE_END), identify), " "), F.lit(" "))
-    return F.when(text.rlike(legal), F.regexp_replace(sequence, f"{PROSE} (?={PROSE} )", "")).otherwise("")
+    return F.when(may_match(text), F.regexp_replace(sequence, f"{PROSE} (?={PROSE} )", "")).otherwise("")
 
 
 def _licenses(sequence: Column, rules: Sequence[Rule]) -> Column:
@@ -60,6 +67,8 @@ def scan_licenses(
     Licences are SPDX identifiers, each once, in the order of the text. ``sentence_ids`` lists the legal sentences,
     with ``unrecognised`` for those worth a look by hand. A text that states no licence, or is null or empty, has no
     licences and null terms. Repeated rows are each scanned, and an empty table stays empty.
+
+    ``keywords`` only decide which unknown sentences are listed as ``unrecognised``; a known sentence needs none.
     """
     strictness = F.create_map(*(F.lit(value) for rule in rules for value in (rule.license, TERMS.index(rule.terms))))
 

@@ -2,7 +2,7 @@ import textwrap
 
 import pytest
 
-from tallyboard.llm.license_rules import Rule
+from tallyboard.llm.license_rules import SENTENCES, Rule
 from tallyboard.llm.licenses import scan_licenses
 from tests.llm.corpus import assert_passed_through, documents, plan_of, records, with_awkward_columns
 
@@ -42,6 +42,17 @@ CASES = {
     "All rights reserved.\nReleased under the MIT License.": (["LicenseRef-all-rights-reserved", "MIT"], "proprietary"),
     "This work is in the public domain.": (["LicenseRef-public-domain"], "public_domain"),
     "Some words. " * 30_000 + "Released under the MIT License.": (["MIT"], "permissive"),
+    "Released under GPLv3.": (["GPL-3.0-only"], "copyleft"),
+    "This program is distributed under the GNU GPL version 2.": (["GPL-2.0-only"], "copyleft"),
+    "Published under AGPL-3.0.": (["AGPL-3.0-only"], "copyleft"),
+    "Distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+    "Available under MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    "Released under MIT.": (["MIT"], "permissive"),
+    "Released under BSD 3-Clause.": (["BSD-3-Clause"], "permissive"),
+    "Copyright 2020 Doe. All rights reserved. Released\n * under GPLv2 or later.": (["GPL-2.0-or-later"], "copyleft"),
+    "Released under the GPL, version 2. Needs Python 3 or later.": (["GPL-2.0-only"], "copyleft"),
+    "Released under GPLv2. Version 2 or later.": (["GPL-2.0-or-later"], "copyleft"),
+    "SPDX-License-Identifier: LGPL-2.1-or-later": (["LGPL-2.1-or-later"], "copyleft"),
     "This is not licensed under the MIT License.": ([], None),
     "They lost their driving licence. Sie kam mit dem Bus vom MIT.": ([], None),
     "rights " * 30_000: ([], None),
@@ -49,6 +60,41 @@ CASES = {
     None: ([], None),
 }
 
+VERBS = ("licensed", "released", "distributed", "published", "available", "provided")
+GRANTS = (*(f"{verb} under" for verb in VERBS), "governed by", "subject to", "licence")
+SHORT_NAMES = ("mit", "apache 2", "bsd 3 clause", "bsd 2 clause", "isc license", "mpl 2", "cc0")
+GNU_NAMES = ("agpl3", "lgpl3", "lgpl2 1", "gpl3", "gpl2")
+SHORTEST = (
+    "copyright 2020",
+    "all rights reserved",
+    "permission is hereby granted free of charge to any person obtaining a copy",
+    "the above copyright notice and this permission notice shall be included in all copies",
+    "permission to use copy modify and distribute this software for any purpose with or without",
+    "redistribution and use in source and binary forms with or without modification are permitted",
+    "redistributions of source code must retain",
+    "redistributions in binary form must reproduce",
+    "be used to endorse or promote products derived from this software",
+    "provided as is",
+    "distributed on an as is basis",
+    "without any warranty",
+    "in no event shall we be liable",
+    "you may obtain a copy of",
+    "you should have received a copy of",
+    "see the license for",
+    "free and unencumbered software released into the public domain",
+    "is in the public domain",
+    "mit license",
+    "apache license version 2 0",
+    "modify it under the terms of the gnu general public license 2",
+    "cc0 1 0",
+    "creative commons attribution",
+    "at your option any later version",
+    "2 or later",
+    "gpl2 or later",
+    *(f"{grant} {name}" for grant in GRANTS for name in (*SHORT_NAMES, *GNU_NAMES)),
+    *(f"cc by{kind}{n}" for kind in ("", " sa", " nd", " nc", " nc sa", " nc nd") for n in ("", " 3 0", " 4 0")),
+)
+
 
 @pytest.fixture(scope="module")
 def scanned(spark):
@@ -76,6 +122,25 @@ def test_callers_can_bring_their_own_sentences_and_rules(spark):
     assert [row["licenses"] for row in records(found)] == [["House"], []]
 
 
+def test_the_shortest_known_sentences_read_the_same_as_when_no_sentence_is_skipped(spark):
+    spaced = [text.replace(" ", gap) for text in SHORTEST for gap in (" ", "\r\n * ", "_", "\N{NO-BREAK SPACE}")]
+    table = documents(spark, list(enumerate([*spaced, *map(str.upper, spaced)])))
+    unskipped = records(scan_licenses(table, keywords=["."]))
+    assert {name for row in unskipped for name in row["sentence_ids"]} == set(SENTENCES)
+    assert records(scan_licenses(table)) == unskipped
+
+
+def test_a_callers_sentences_need_no_keyword(spark):
+    table, rules = documents(spark, [(1, "Hello. Staff only.")]), [Rule("House", "proprietary", "audience")]
+    (row,) = records(scan_licenses(table, sentences={"audience": "staff only"}, rules=rules))
+    assert (row["licenses"], row["sentence_ids"]) == (["House"], ["audience"])
+
+
+def test_everyday_uses_of_a_granting_phrase_are_not_listed_as_legal(spark):
+    table = documents(spark, [(1, "Prices are subject to change."), (2, "Use is subject to our licence.")])
+    assert [row["sentence_ids"] for row in records(scan_licenses(table))] == [[], ["unrecognised"]]
+
+
 def test_the_scan_needs_no_python_or_shuffle_and_accepts_an_empty_table(spark):
     found = scan_licenses(spark.range(0).selectExpr("string(id) AS text"))
     assert "Python" not in plan_of(found) and "Exchange" not in plan_of(found)
