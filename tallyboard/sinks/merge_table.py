@@ -21,21 +21,14 @@ from tallyboard.scratch import materialize_measured
 
 BatchId = int | str
 
-FAN_IN = 16
-
 _PARTITION = "part"
 _UNDIVIDED = "all"
 
 
-def _version_of(folder: str) -> int:
-    return int(folder.partition("-")[0])
-
-
 class MergeTable:
     """``schema`` is a DDL string; ``partition`` is a date computed from each row, or None for one partition.
 
-    A writer that only ever repeats its latest batches can have just that many ``remembered``. Appended layers are
-    folded together ``fan_in`` at a time.
+    A writer that only ever repeats its latest batches can have just that many ``remembered``.
     """
 
     def __init__(
@@ -45,17 +38,13 @@ class MergeTable:
         schema: str,
         partition: Column | None = None,
         remembered: int | None = None,
-        fan_in: int = FAN_IN,
     ):
-        if fan_in < 2:
-            raise ValueError("Folding takes at least two layers")
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.label = F.coalesce(F.lit(partition).cast("string"), F.lit(_UNDIVIDED))
         self._divided = partition is not None
         self._remembered = slice(-remembered if remembered else None, None)
-        self._fan_in = fan_in
         self._commits = filesystem.join(folder, "commits")
         self._data = filesystem.join(folder, "data")
         self._last_commit = {"version": 0, "batches": [], "partitions": {}}
@@ -78,22 +67,17 @@ class MergeTable:
         """The labels of the partitions that hold rows, in order."""
         return sorted(self._state()["partitions"])
 
-    def layers(self) -> int:
-        """How many separately written pieces make up the table."""
-        return sum(map(len, self._state()["partitions"].values()))
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to; there are no more of them than dates."""
         return {label for (label,) in rows.select(self.label).distinct().collect()}
 
-    def read(self, partitions: Collection[str] | None = None, after: int = 0) -> DataFrame:
-        """The last complete state, or only the given partitions' layers that were written ``after`` a version."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The last complete state, or only the given partitions of it."""
         paths = [
             filesystem.join(self._data, folder, f"{_PARTITION}={label}")
             for label, folders in self._state()["partitions"].items()
             if partitions is None or label in partitions
             for folder in folders
-            if _version_of(folder) > after
         ]
         if not paths:
             return literal_table(self.spark, [], self.schema)
@@ -108,8 +92,8 @@ class MergeTable:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in T.StructType.fromDDL(self.schema)))
 
-    def replace(self, batch: BatchId, rows: DataFrame, partitions: Collection[str], after: int = 0) -> None:
-        """Drop what ``read(partitions, after)`` gives and add ``rows``, unless the batch was applied before."""
+    def replace(self, batch: BatchId, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Drop the given partitions and add ``rows``, unless the batch was applied before."""
         state = self._state()
         if batch in state["batches"]:
             return
@@ -121,10 +105,7 @@ class MergeTable:
         gathered = labelled.hint("rebalance", _PARTITION) if self._divided else labelled
         gathered.write.partitionBy(_PARTITION).parquet(path)
 
-        current = {}
-        for label, layers in state["partitions"].items():
-            if kept := [layer for layer in layers if label not in partitions or _version_of(layer) <= after]:
-                current[label] = kept
+        current = {label: folders for label, folders in state["partitions"].items() if label not in partitions}
         for name in filesystem.list_names(self.spark, path):
             label = name.removeprefix(f"{_PARTITION}=")
             current[label] = [*current.get(label, []), folder]
@@ -132,25 +113,9 @@ class MergeTable:
         filesystem.publish_json(self.spark, self._commit_path(version), commit)
         self._last_commit = commit
 
-    def append(self, batch: BatchId, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
-        """Add ``rows`` to what is stored, now and then taking recent layers into the new one through ``fold``.
-
-        At a fan-in of 16, every 16th batch takes in the last 16, every 256th the last 256, and so on. After n batches
-        the number of layers, and how often any row was rewritten, both grow only with log n.
-        """
-        state = self._state()
-        version, span = state["version"] + 1, 1
-        while version % (span * self._fan_in) == 0:
-            span *= self._fan_in
-        after = version - span
-        crowded = {
-            label
-            for label, layers in state["partitions"].items()
-            if sum(_version_of(layer) > after for layer in layers) > 1
-        }
-        if crowded:
-            rows = fold(self.read(crowded, after).union(self._typed(rows)))
-        self.replace(batch, rows, crowded, after)
+    def append(self, batch: BatchId, rows: DataFrame) -> None:
+        """Add ``rows`` without reading or rewriting what is stored."""
+        self.replace(batch, rows, ())
 
     def overwrite(self, batch: BatchId, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

@@ -15,9 +15,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tallyboard import filesystem
 from tallyboard.operators.rows import filter_equals, stack
 from tallyboard.operators.skew import balanced_join
-from tallyboard.scratch import short_lived_tables
+from tallyboard.scratch import materialize, short_lived_tables
 from tallyboard.session import concurrently
-from tallyboard.sinks.merge_table import FAN_IN, BatchId, MergeTable
+from tallyboard.sinks.merge_table import BatchId, MergeTable
 from tallyboard.sources.catalog import Source
 from tallyboard.sources.tables import source_path
 
@@ -50,15 +50,16 @@ class StreamJob(ABC):
     sources: Sequence[Source]
     table: MergeTable
     export_key = ("src_file", "received_at")
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
         self.inbox = inbox
         self.folder = folder
 
-    def _table(self, name: str, schema: str, partition: Column | None = None, fan_in: int = FAN_IN) -> MergeTable:
+    def _table(self, name: str, schema: str, partition: Column | None = None) -> MergeTable:
         folder = filesystem.join(self.folder, name)
-        return MergeTable(self.spark, folder, schema, partition, _REMEMBERED_BATCHES, fan_in)
+        return MergeTable(self.spark, folder, schema, partition, _REMEMBERED_BATCHES)
 
     def _open(self, reader: DataStreamReader, source: Source) -> DataFrame:
         return reader.schema(source.schema).parquet(source_path(self.inbox, source)).select(source.schema.names)
@@ -77,6 +78,9 @@ class StreamJob(ABC):
         """The rows that :meth:`absorb` receives; by default, those of the only source."""
         return streams[0]
 
+    def _stream(self, feed: Feed) -> DataFrame:
+        return self.combine(*(self._read(source, feed) for source in self.sources))
+
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         """Merge one batch."""
@@ -117,5 +121,35 @@ class StreamJob(ABC):
                 self._process(batch, f"{feed.name}-{number}", feed)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        rows = self.combine(*(self._read(source, feed) for source in self.sources))
-        return rows.writeStream.foreachBatch(process).trigger(**trigger).start(checkpointLocation=self.checkpoint(feed))
+        writer = self._stream(feed).writeStream.outputMode(self.output_mode).foreachBatch(process)
+        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(feed))
+
+
+class StatefulJob(StreamJob):
+    """A job that keeps a state per key in Spark's state store.
+
+    The store belongs to one feed's checkpoint, so a feed that continues a backfill gets the backfill's last states as
+    rows of its first batch.
+    """
+
+    output_mode = "update"
+
+    @abstractmethod
+    def track(self, rows: DataFrame) -> DataFrame:
+        """The stateful step between :meth:`combine` and :meth:`absorb`."""
+
+    @abstractmethod
+    def backfilled_states(self) -> DataFrame:
+        """Rows like those of :meth:`combine`, from which :meth:`track` rebuilds the states of a finished backfill."""
+
+    def _stream(self, feed: Feed) -> DataFrame:
+        rows = super()._stream(feed)
+        if feed.covered is not None:
+            folder = filesystem.join(self.folder, "initial_states", feed.name)
+            filesystem.publish_folder(self.spark, folder, lambda draft: self.backfilled_states().write.parquet(draft))
+            rows = rows.unionByName(self.spark.readStream.schema(rows.schema).parquet(folder))
+        return self.track(rows)
+
+    def _process(self, batch: DataFrame, batch_id: BatchId, feed: Feed) -> None:
+        """Spark saves the states while a batch is computed, so even one that the table will skip is computed once."""
+        self.absorb(materialize(batch), batch_id)

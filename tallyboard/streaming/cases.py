@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyboard.analytics.cases import CASE, case_closings
-from tallyboard.functions.dates import seconds_between, time_slot, week_of
+from tallyboard.functions.dates import day_of, seconds_between, time_slot, week_of
 from tallyboard.functions.numbers import nan_as_null
 from tallyboard.functions.text import normalize_key, trim_label
 from tallyboard.ingest.deliveries import source_rows
@@ -22,56 +22,63 @@ from tallyboard.plans.facts import closed_cases
 from tallyboard.scratch import materialize, materialize_measured
 from tallyboard.session import together
 from tallyboard.sinks.files import unpack_uploads
-from tallyboard.sinks.merge_table import FAN_IN, BatchId
+from tallyboard.sinks.merge_table import BatchId
 from tallyboard.sources.catalog import CASE_CLOSURES, CLOSED_CASE_FILE, CSAT_SURVEYS, UPLOADS, Source
 from tallyboard.sources.uploads import list_uploads, read_uploads, stream_uploads, unstreamed_uploads
 from tallyboard.sources.workbooks import decode_workbooks, faulty_files
-from tallyboard.streaming.base import Feed, StreamJob
+from tallyboard.streaming.base import Feed, StatefulJob, StreamJob
 
 ANSWER_WINDOW = dt.timedelta(hours=72)
 
 
-def _current_status(closings: DataFrame) -> DataFrame:
-    last = F.max(F.struct("last_closed_at", "received_at", "src_file", "src_row", "statut", "login"))
-    merged = closings.groupBy(CASE).agg(
-        last.alias("last"), F.min("first_closed_at").alias("first_closed_at"), F.sum("rows_seen").alias("rows_seen")
-    )
-    return merged.select(CASE, "last.*", "first_closed_at", "rows_seen")
-
-
-class CaseStatusStream(StreamJob):
+class CaseStatusStream(StatefulJob):
     """Each case's latest status and owner. An older closing that arrives late never replaces a newer one.
 
-    A case may be closed again at any time, so no date says where it is stored. An upsert therefore writes only a layer
-    with the batch's cases, and reading merges the layers by case. Once there are ``max_layers`` of a size, the next
-    batch folds those into one and leaves the older, larger ones alone.
+    A streaming aggregate yields the cases that a batch changes. The table has one row per case, under the day of its
+    first closing. A late closing can move that day, so the state also lists the days under which the old row may be.
     """
 
     sources = (CASE_CLOSURES,)
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, max_layers: int = FAN_IN - 1):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
         schema = (
             "numero_requete string, statut string, login string, first_closed_at timestamp_ntz, "
             "last_closed_at timestamp_ntz, rows_seen bigint, received_at timestamp_ntz, src_file string, src_row bigint"
         )
-        self.table = self._table("status", schema, fan_in=max_layers + 1)
+        self.table = self._table("status", schema, day_of("first_closed_at"))
 
-    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
-        closings = case_closings(batch).withColumns(
-            {
-                "statut": trim_label("statut"),
-                "login": normalize_key("proprietaire"),
-                "first_closed_at": F.col("date_fermeture"),
-                "last_closed_at": F.col("date_fermeture"),
-                "rows_seen": F.lit(1),
-            }
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        return case_closings(*streams).select(
+            CASE,
+            trim_label("statut").alias("statut"),
+            normalize_key("proprietaire").alias("login"),
+            F.col("date_fermeture").alias("first_closed_at"),
+            F.col("date_fermeture").alias("last_closed_at"),
+            F.lit(1).cast("bigint").alias("rows_seen"),
+            "received_at",
+            *FILE_ORDER,
         )
-        self.table.append(batch_id, _current_status(closings), fold=_current_status)
+
+    def backfilled_states(self) -> DataFrame:
+        return self.table.read()
+
+    def track(self, rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy(CASE).agg(
+            F.max(F.struct("last_closed_at", "received_at", "src_file", "src_row", "statut", "login")).alias("last"),
+            F.min("first_closed_at").alias("first_closed_at"),
+            F.sum("rows_seen").alias("rows_seen"),
+            F.collect_set(day_of("first_closed_at")).alias("days"),
+        )
+        return merged.select(CASE, "last.*", "first_closed_at", "rows_seen", "days")
+
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
+        touched = self.table.partitions_of(batch.select(F.explode("days").alias("first_closed_at")))
+        unchanged = self.table.read(touched).join(batch.select(CASE), CASE, "left_anti")
+        self.table.replace(batch_id, unchanged.unionByName(batch.drop("days")), touched)
 
     def result(self) -> DataFrame:
-        current = _current_status(self.table.read())
-        return current.select(CASE, "statut", "login", "first_closed_at", "last_closed_at", "rows_seen")
+        return self.table.read().select(CASE, "statut", "login", "first_closed_at", "last_closed_at", "rows_seen")
 
 
 def case_events(closures: DataFrame, surveys: DataFrame) -> DataFrame:

@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyboard.functions.dates import day_of, month_of
-from tallyboard.functions.numbers import or_zero, ratio
+from tallyboard.functions.numbers import ratio
 from tallyboard.functions.text import normalize_key
 from tallyboard.operators.aggregate import AGENT_DAY, sum_by_keys
-from tallyboard.operators.ordering import top_k_per_group
-from tallyboard.operators.rows import filter_present, stack
-from tallyboard.operators.running import accumulate
-from tallyboard.operators.skew import balanced_join
+from tallyboard.operators.rows import filter_present
 from tallyboard.plans.facts import scored_surveys
-from tallyboard.scratch import materialize
 from tallyboard.sinks.merge_table import BatchId
 from tallyboard.sources.catalog import CSAT_SURVEYS
-from tallyboard.streaming.base import StreamJob
+from tallyboard.streaming.base import StatefulJob, StreamJob
+from tallyboard.streaming.replay import BACKFILL
 
 WINDOW_DAYS = 7
 UNSOLVED_IN_A_ROW = 3
+PAGE_ROWS = 50_000
 
 _TEAM_WINDOW = ["equipe", "window_start"]
-_ARRIVAL_ORDER = ("received_at", "src_file", "src_row")
+_PAGE = ("received_at", "src_file", "page")
+
+# Times pass through Python as text, which sorts alike and is not bound to the years that pandas can hold.
+_SUMMARY = (
+    "login string, new boolean, received_at string, src_file string, page bigint, "
+    "head array<bigint>, raised array<bigint>, broken boolean, tail bigint, earlier_alerts bigint"
+)
+_RUN_STATE = "alerts bigint, unsolved bigint, started_at string"
+_ALERT = "login string, alert_no int, src_file string, src_row bigint, received_at string, run_started_at string"
 
 
 class TeamSatisfactionStream(StreamJob):
@@ -77,35 +89,66 @@ class TeamSatisfactionStream(StreamJob):
 def _decisive_answers(surveys: DataFrame) -> DataFrame:
     return filter_present(surveys, "owner_lastname").where(F.col("q1_resolution").isin(0.0, 1.0)).select(
         normalize_key("owner_lastname").alias("login"),
-        *_ARRIVAL_ORDER,
-        F.col("q1_resolution").cast("int").alias("solved"),
-        F.lit(True).alias("new"),
+        F.col("received_at").cast("string"),
+        "src_file",
+        F.floor(F.col("src_row") / PAGE_ROWS).alias("page"),
+        "src_row",
+        (F.col("q1_resolution") == 1).alias("solved"),
     )
 
 
-def _latest_states(states: DataFrame) -> DataFrame:
-    """Of a login's stored states, the latest is the one that has seen the most answers."""
-    latest = F.max(F.struct("answers", "alerts", "open_run")).alias("latest")
-    return states.groupBy("login").agg(latest).select("login", "latest.*")
-
-
-def _next_states(before: DataFrame, answers: DataFrame, raised: DataFrame, open_heads: DataFrame) -> DataFrame:
-    changes = [
-        before.drop("open_run"),
-        answers.select("login", F.lit(1).alias("answers")),
-        raised.select("login", "alerts"),
-        open_heads.select("login", F.struct(*_ARRIVAL_ORDER).alias("head")),
-    ]
-    counts = (or_zero(F.sum(name)).alias(name) for name in ("answers", "alerts"))
-    return stack(changes).groupBy("login").agg(*counts, F.collect_list("head").alias("open_run"))
-
+def _summarise_page(page: tuple, answers: pd.DataFrame, length: int) -> pd.DataFrame:
+    """One row for each login on a page of a file.
 
-class UnresolvedAlertStream(StreamJob):
+    ``head`` has the first rows of the run that may continue an earlier page's, and ``broken`` says that a solved answer
+    ends it. ``raised`` has the rows at which later runs reach ``length``, and ``tail`` is the size of the last run.
+    """
+    ordered = answers.sort_values(["login", "src_row"])
+    summaries = []
+    for login, own in groupby(zip(ordered["login"], ordered["src_row"], ordered["solved"]), itemgetter(0)):
+        runs = [[]]
+        for _, row, solved in own:
+            if solved:
+                runs.append([])
+            else:
+                runs[-1].append(row)
+        raised = [run[length - 1] for run in runs[1:] if len(run) >= length]
+        summaries.append((login, True, *page, runs[0][:length], raised, len(runs) > 1, len(runs[-1]), 0))
+    return pd.DataFrame(summaries)
+
+
+def _continue_runs(login: str, pages: Iterable[pd.DataFrame], state: GroupState, length: int) -> Iterator[pd.DataFrame]:
+    """Take a login's state through the summaries of its pages, in arrival order, and yield the alerts on the way."""
+    alerts, unsolved, started_at = state.get if state.exists else (0, 0, None)
+    found = []
+    columns = [field.split()[0] for field in _ALERT.split(",")]
+    for page in pd.concat(pages).sort_values(["new", *_PAGE], na_position="first").itertuples():
+        if not unsolved:
+            started_at = page.received_at
+        raised = [(row, page.received_at) for row in page.raised]
+        if unsolved < length <= unsolved + len(page.head):
+            raised.insert(0, (page.head[length - unsolved - 1], started_at))
+        alerts += page.earlier_alerts
+        for row, since in raised:
+            alerts += 1
+            found.append((login, alerts, page.src_file, row, page.received_at, since))
+        if page.broken:
+            unsolved, started_at = 0, page.received_at
+        unsolved += page.tail
+        if len(found) >= PAGE_ROWS:
+            yield pd.DataFrame(found, columns=columns)
+            found = []
+    state.update((alerts, unsolved, started_at))
+    if found:
+        yield pd.DataFrame(found, columns=columns)
+
+
+class UnresolvedAlertStream(StatefulJob):
     """An alert whenever ``length`` answers in a row, in arrival order, say that an agent left a problem unsolved.
 
-    A login's state is its number of alerts and the first ``length`` answers of its unbroken run. A batch shuffles and
-    writes the states of its own logins only. Runs are found by a sliced running count, so a login with a large share
-    of the answers is still spread over many tasks.
+    A login's state is its number of alerts, and the size and start of its unbroken run. A batch looks up and updates
+    the states of its own logins only. Answers are first summarised by page of their file, so a login with a large share
+    of them is spread over many tasks, and its state meets one row per page.
     """
 
     sources = (CSAT_SURVEYS,)
@@ -115,34 +158,34 @@ class UnresolvedAlertStream(StreamJob):
         self.length = length
         answer = "src_file string, src_row bigint, received_at timestamp_ntz"
         self.table = self._table("alerts", f"login string, alert_no int, {answer}, run_started_at timestamp_ntz")
-        open_run = "array<struct<received_at timestamp_ntz, src_file string, src_row bigint>>"
-        self.states = self._table("states", f"login string, answers bigint, alerts bigint, open_run {open_run}")
-
-    def _run_heads(self, answers: DataFrame, before: DataFrame) -> DataFrame:
-        """The first answers of every run of unsolved ones, with their ``place`` and whether the run is ``open``."""
-        carried = before.select("login", F.inline("open_run")).withColumns({"solved": F.lit(0), "new": F.lit(False)})
-        order, solved = [F.col(name) for name in ("new", *_ARRIVAL_ORDER)], F.col("solved")
-        numbered = accumulate(
-            carried.unionByName(answers), ["login"], order, sums={"run": solved}, totals={"last_run": solved}
+
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        pages, length = _decisive_answers(*streams).groupBy(*_PAGE), self.length
+        return pages.applyInPandas(lambda page, answers: _summarise_page(page, answers, length), _SUMMARY)
+
+    def backfilled_states(self) -> DataFrame:
+        states = self.spark.read.format("statestore").load(self.checkpoint(BACKFILL))
+        no_rows = F.array().cast("array<bigint>")
+        return states.select("key.login", "value.groupState.*").select(
+            "login",
+            F.lit(False).alias("new"),
+            F.col("started_at").alias("received_at"),
+            no_rows.alias("head"),
+            no_rows.alias("raised"),
+            F.lit(True).alias("broken"),
+            F.col("unsolved").alias("tail"),
+            F.col("alerts").alias("earlier_alerts"),
         )
-        heads = top_k_per_group(numbered.where(solved == 0), ["login", "run"], order, self.length, "place")
-        return heads.withColumns(
-            {
-                "run_started_at": F.first("received_at").over(Window.partitionBy("login", "run").orderBy("place")),
-                "open": F.col("run") == F.col("last_run"),
-            }
+
+    def track(self, rows: DataFrame) -> DataFrame:
+        length = self.length
+        return rows.groupBy("login").applyInPandasWithState(
+            lambda key, pages, state: _continue_runs(key[0], pages, state, length),
+            _ALERT,
+            _RUN_STATE,
+            self.output_mode,
+            GroupStateTimeout.NoTimeout,
         )
 
     def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
-        answers = _decisive_answers(batch)
-        logins = answers.select("login").distinct()
-        before = materialize(_latest_states(balanced_join(self.states.read(), logins, ["login"], "left_semi")))
-        heads = materialize(self._run_heads(answers, before))
-        raised = heads.where(F.col("new") & (F.col("place") == self.length)).withColumn("alerts", F.lit(1))
-        earlier = before.select("login", "alerts", F.lit(False).alias("new"))
-        counted = accumulate(
-            stack([earlier, raised]), ["login"], ["new", *_ARRIVAL_ORDER], sums={"alert_no": F.col("alerts")}
-        )
-        # In this order, a batch that is replayed after a stop still finds the old states that its alerts need.
-        self.table.append(batch_id, counted.where("new"))
-        self.states.append(batch_id, _next_states(before, answers, raised, heads.where("open")), fold=_latest_states)
+        self.table.append(batch_id, batch)

@@ -162,28 +162,26 @@ def test_merge_table_readers_follow_the_writer_and_name_what_can_be_purged(spark
     assert_rows(spark.read.parquet(unused).select("day", "n"), [(FEB, 2)])
 
 
-def test_appended_layers_fold_together_without_rewriting_old_ones(spark, tmp_path):
+def test_appending_adds_each_batch_once_and_never_rewrites_a_stored_row(spark, tmp_path):
     schema = "day date, n bigint"
-    table = MergeTable(spark, str(tmp_path), schema, F.col("day"), fan_in=3)
-    batches = [[(JAN, 0), (FEB, 0)], *([(FEB, n)] for n in range(1, 12))]
-    layers, files = [], []
+    table = MergeTable(spark, str(tmp_path), schema, F.col("day"))
+    batches = [[(JAN, 0), (FEB, 0)], *([(FEB, n)] for n in range(1, 17))]
     for batch, rows in enumerate(batches):
+        stored = set(table.read().inputFiles())
         for _ in range(2):
             table.append(batch, literal_table(spark, rows, schema))
-        layers.append(table.layers())
-        files.append(set(table.read().inputFiles()))
+        assert stored < set(table.read().inputFiles())
     assert_rows(table.read(), [row for rows in batches for row in rows])
-    assert layers == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4, 3]
-    assert files[2] < files[7] and files[8] < files[11]
+    assert table.superseded_folders() == []
 
 
-def test_a_failed_fold_leaves_the_layers_as_they_were(spark, tmp_path):
+def test_a_failed_append_leaves_the_table_as_it_was(spark, tmp_path):
     schema = "day date, n bigint"
-    table, one = MergeTable(spark, str(tmp_path), schema, fan_in=3), literal_table(spark, [(JAN, 1)], schema)
+    table, one = MergeTable(spark, str(tmp_path), schema), literal_table(spark, [(JAN, 1)], schema)
     table.append(0, one)
     table.append(1, one)
     with pytest.raises(PySparkException):
-        table.append(2, one, fold=lambda rows: failing(rows, "n"))
+        table.append(2, failing(one, "n"))
     assert_rows(table.read(), [(JAN, 1), (JAN, 1)])
-    table.append(2, one, fold=lambda rows: sum_by_keys(rows, ["day"]))
-    assert_rows(table.read(), [(JAN, 3)])
+    table.append(2, one)
+    assert_rows(table.read(), [(JAN, 1)] * 3)

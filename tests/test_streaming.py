@@ -16,7 +16,7 @@ from tallyboard.sources.catalog import CLOSED_CASE_FILE
 from tallyboard.streaming import jobs, sql
 from tallyboard.streaming.cases import CaseStatusStream, ClosedCaseUploadStream, ClosingAnswerStream
 from tallyboard.streaming.mails import MailDedupStream, MailSessionStream, MailVolumeStream
-from tallyboard.streaming.satisfaction import TeamSatisfactionStream, UnresolvedAlertStream
+from tallyboard.streaming.satisfaction import PAGE_ROWS, TeamSatisfactionStream, UnresolvedAlertStream
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.sessions import check_side_by_side
 from tests.tables import at, day, file_times, sheet, source_frame
@@ -31,7 +31,14 @@ def make(spark, tmp_path):
 
 def feed(job, *tables):
     job.deliver(*(source_frame(job.spark, source.name, rows) for source, rows in zip(job.sources, tables)))
-    job.start().awaitTermination()
+    query = job.start()
+    query.awaitTermination()
+    return query
+
+
+def states_kept_and_updated(query):
+    (store,) = query.lastProgress.stateOperators
+    return store.numRowsTotal, store.numRowsUpdated
 
 
 def feed_with_a_stop_before(job, table, *tables):
@@ -110,7 +117,7 @@ def test_runs_of_unsolved_answers_continue_across_batches_and_stops(make):
 
     job = make(UnresolvedAlertStream)
     feed(job, answers([1.0, 0.0], "2023-01-01"))
-    feed_with_a_stop_before(job, job.states, answers([0.0, None, 0.0], "2023-01-02"))
+    feed_with_a_stop_before(job, job.table, answers([0.0, None, 0.0], "2023-01-02"))
     feed(job, answers([0.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0], "2023-01-03"))
     first, second, third = (at(f"2023-01-0{n}") for n in (1, 2, 3))
     assert_rows(
@@ -124,8 +131,7 @@ def test_a_batch_writes_only_its_own_logins_and_the_others_keep_their_runs(make)
 
     job = make(UnresolvedAlertStream, 2)
     feed(job, unsolved([f"adt_{number}" for number in range(300)], "2023-01-01"))
-    feed(job, unsolved(["adt_7"], "2023-01-02"))
-    assert job.states.read().count() == 301
+    assert states_kept_and_updated(feed(job, unsolved(["adt_7"], "2023-01-02"))) == (300, 1)
     feed(job, unsolved(["adt_7", "adt_8"], "2023-01-03"))
     alerts = job.result().select("login", "alert_no", "src_file", "run_started_at")
     assert_rows(alerts, [("adt_7", 1, "2023-01-02", at("2023-01-01")), ("adt_8", 1, "2023-01-03", at("2023-01-01"))])
@@ -241,15 +247,51 @@ def test_old_and_hidden_uploads_are_counted_once(spark, tmp_path):
     assert jobs.current_result(spark, "workbook_arrivals", str(uploads), output).first().total == 3
 
 
-def test_an_upsert_writes_only_its_own_cases_until_the_layers_are_folded(spark, make):
-    job = make(CaseStatusStream, 2)
-    feed(job, sheet([("closed", at("2023-01-02"), None, "Spam", str(case), None) for case in range(500)]))
-    for status, stored_rows in (("Doublon", 501), ("Fermée", 500)):
-        feed(job, sheet([("closed", at("2023-01-03"), None, status, "7", None)], f"{status}.xlsx"))
-        assert job.table.read().count() == stored_rows
+def test_an_upsert_updates_only_its_own_cases_and_stores_each_case_once(make):
+    job = make(CaseStatusStream)
+    feed(job, sheet([("closed", at(f"2023-01-0{1 + n % 2}"), None, "Spam", str(n), None) for n in range(500)]))
+    other_day = set(job.table.read(["2023-01-01"]).inputFiles())
+    for status in ("Doublon", "Fermée"):
+        query = feed(job, sheet([("closed", at("2023-01-03"), None, status, "7", None)], f"{status}.xlsx"))
+        assert states_kept_and_updated(query) == (500, 1)
+        assert job.table.read().count() == 500
+        assert other_day and other_day < set(job.table.read().inputFiles())
         assert_rows(job.result().where("numero_requete = '7'").select("statut"), [(status,)])
 
 
+def backfill_then_follow(spark, folder, name, source, first, *later):
+    exports, output = str(folder / "in"), str(folder / "out")
+    source_frame(spark, source, first).write.parquet(f"{exports}/{source}.parquet")
+    jobs.backfill(spark, name, exports, output, batches=1)
+    for rows in later:
+        source_frame(spark, source, rows).write.mode("append").parquet(f"{exports}/{source}.parquet")
+        jobs.follow(spark, name, exports, output).awaitTermination()
+    return jobs.current_result(spark, name, exports, output)
+
+
+def test_following_takes_over_the_cases_of_a_backfill(spark, tmp_path):
+    closed = {"Spam": at("2023-01-20"), "Doublon": at("2023-01-10"), "Fermée": at("2022-12-01")}
+    exports = [sheet([("closed", when, None, status, "1", None)], status) for status, when in closed.items()]
+    result = backfill_then_follow(spark, tmp_path, "case_status", "case_closures", *exports)
+    assert_rows(result, [("1", "Spam", None, closed["Fermée"], closed["Spam"], 3)])
+
+
+def test_following_takes_over_the_runs_and_alert_numbers_of_a_backfill(spark, tmp_path):
+    scores = {"2023-01-02": [0.0, 0.0, 0.0, 1.0, 0.0], "2023-01-01": [0.0], "2023-01-03": [0.0, 0.0]}
+    exports = [sheet([(None, "adt_a", None, None, n, None, None) for n in scores[on]], on, on) for on in scores]
+    result = backfill_then_follow(spark, tmp_path, "unresolved_alerts", "csat_surveys", *exports)
+    first, last = at("2023-01-02"), at("2023-01-03")
+    assert_rows(result, [("adt_a", 1, "2023-01-02", 3, first, first), ("adt_a", 2, "2023-01-03", 1, last, first)])
+
+
+def test_a_run_continues_across_the_pages_of_a_file(spark, make):
+    job, scores = make(UnresolvedAlertStream), [1.0, 0.0, 0.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0]
+    answers = source_frame(spark, "csat_surveys", sheet([(None, "adt_a", None, None, n, None, None) for n in scores]))
+    job.deliver(answers.withColumn("src_row", answers["src_row"] + PAGE_ROWS - 4))
+    job.start().awaitTermination()
+    assert_rows(job.result().select("alert_no", "src_row"), [(1, PAGE_ROWS), (2, PAGE_ROWS + 5)])
+
+
 def test_a_batch_leaves_no_intermediate_tables(make, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "new_folder", lambda spark, purpose: str(tmp_path / "scratch" / uuid.uuid4().hex))
     feed(make(ClosingAnswerStream), sheet([("closed", at("2023-01-02"), None, None, "1", None)]), [])
