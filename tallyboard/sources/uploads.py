@@ -7,8 +7,9 @@ vanish unreported. Executors therefore list and read the folders themselves, and
 from __future__ import annotations
 
 import fnmatch
+import math
+import uuid
 from functools import partial
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -30,7 +31,7 @@ ANY_FILE = "*"
 # Workbooks are zipped XML, which expands tenfold and is slow to parse.
 BYTES_PER_TASK = 16 * 2**20
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LIST_SCHEMA = "src_file string, received_at timestamp_ntz, size bigint"
 
 
 def percent_decoded(text: Column) -> Column:
@@ -72,20 +73,28 @@ def scan_uploads(spark: SparkSession, folder: str, pattern: str = ANY_FILE, requ
     return read_uploads(listed.repartition(tasks_for(spark, seen["size"] or 0, BYTES_PER_TASK), "src_file"), folder)
 
 
-def stream_uploads(reader: DataStreamReader, folder: str, pattern: str = ANY_FILE) -> DataFrame:
-    """A stream of the files that appear under ``folder``, each once, except for the :func:`unstreamed_uploads`."""
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**options).load(folder)
-    root = unquote(urlsplit(filesystem.qualified_uri(files.sparkSession, folder)).path).rstrip("/") + "/"
-    path = percent_decoded(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""))
-    return files.select(
-        F.substr(path, F.lit(len(root) + 1)).alias("src_file"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
+def announce_uploads(listed: DataFrame, lists: str, bytes_per_list: int | None = None) -> None:
+    """Add to the folder ``lists``, all at once, the rows of :func:`list_uploads` that it does not hold yet.
 
+    With ``bytes_per_list``, each new list names files of about that size in all.
+    """
+    spark = listed.sparkSession
+    filesystem.make_folder(spark, lists)
+    known = spark.read.schema(_LIST_SCHEMA).parquet(lists, recursiveFileLookup=True)
+    unknown = listed.join(known, "src_file", "left_anti")
+    new, seen = materialize_measured(unknown, files=F.count("*"), size=F.sum("size"))
+    if not seen["files"]:
+        return
+    if bytes_per_list:
+        parts = min(seen["files"], math.ceil(seen["size"] / bytes_per_list))
+        new = new.repartitionByRange(max(parts, 1), "received_at", "src_file")
+    filesystem.publish_folder(spark, filesystem.join(lists, uuid.uuid4().hex), new.write.parquet)
 
-def unstreamed_uploads(spark: SparkSession, folder: str, pattern: str = ANY_FILE) -> DataFrame:
-    """The rows of :func:`list_uploads` that no stream delivers: empty files and those under a hidden name."""
-    hidden = F.col("src_file").rlike(r"(?:^|/)(?:\.|_(?!metadata|common_metadata|[^/]*=))")
-    return list_uploads(spark, folder, pattern).where((F.col("size") == 0) | hidden)
+
+def stream_uploads(reader: DataStreamReader, lists: str) -> DataFrame:
+    """A stream of the files that :func:`announce_uploads` adds to ``lists``, each once.
+
+    A stream over the upload folder itself would gather the status of every file in it, wanted or not, in one process
+    at every trigger.
+    """
+    return reader.schema(_LIST_SCHEMA).parquet(lists, recursiveFileLookup=True)

@@ -22,7 +22,7 @@ from tallyboard.sources.catalog import Source
 from tallyboard.sources.tables import source_path
 
 # By default Spark ignores a file that is a week older than the newest, as one may be after a copy or an unzip.
-_NO_FILE_EXPIRES = "1000000d"
+NO_FILE_EXPIRES = "1000000d"
 
 # A stream only ever replays its latest batch.
 _REMEMBERED_BATCHES = 16
@@ -71,7 +71,7 @@ class StreamJob(ABC):
 
     def _read(self, source: Source, feed: Feed) -> DataFrame:
         bound = {"maxBytesPerTrigger": feed.batch_bytes} if feed.batch_bytes else {}
-        reader = self.spark.readStream.options(maxFileAge=_NO_FILE_EXPIRES, **bound)
+        reader = self.spark.readStream.options(maxFileAge=NO_FILE_EXPIRES, **bound)
         return self._uncovered(self._open(reader, source), source, feed)
 
     def combine(self, *streams: DataFrame) -> DataFrame:

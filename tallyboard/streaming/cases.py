@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyboard import filesystem
 from tallyboard.analytics.cases import CASE, case_closings
 from tallyboard.functions.dates import day_of, seconds_between, time_slot, week_of
 from tallyboard.functions.numbers import nan_as_null
@@ -16,17 +17,18 @@ from tallyboard.ingest.deliveries import source_rows
 from tallyboard.operators.aggregate import AGENT_DAY
 from tallyboard.operators.ordering import FILE_ORDER
 from tallyboard.operators.rows import filter_present, stack
+from tallyboard.operators.sizing import tasks_for
 from tallyboard.operators.skew import balanced_join, salted_joins
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.facts import closed_cases
-from tallyboard.scratch import materialize, materialize_measured
+from tallyboard.scratch import materialize, materialize_measured, short_lived_tables
 from tallyboard.session import together
 from tallyboard.sinks.files import unpack_uploads
 from tallyboard.sinks.merge_table import BatchId
 from tallyboard.sources.catalog import CASE_CLOSURES, CLOSED_CASE_FILE, CSAT_SURVEYS, UPLOADS, Source
-from tallyboard.sources.uploads import list_uploads, read_uploads, stream_uploads, unstreamed_uploads
+from tallyboard.sources.uploads import BYTES_PER_TASK, announce_uploads, list_uploads, read_uploads, stream_uploads
 from tallyboard.sources.workbooks import decode_workbooks, faulty_files
-from tallyboard.streaming.base import Feed, StatefulJob, StreamJob
+from tallyboard.streaming.base import NO_FILE_EXPIRES, Feed, StatefulJob, StreamJob
 
 ANSWER_WINDOW = dt.timedelta(hours=72)
 
@@ -191,6 +193,9 @@ class ClosedCaseUploadStream(StreamJob):
     """The closed-case fact, kept current from the workbooks that land in ``inbox``; faulty ones are quarantined.
 
     Each path is read once, so a file must appear whole, and a corrected one must come in a new folder.
+
+    Executors look for new workbooks when the job starts and, if it keeps running, after every batch. The stream follows
+    their lists, so a running job takes a file within two intervals.
     """
 
     sources = (UPLOADS,)
@@ -202,10 +207,27 @@ class ClosedCaseUploadStream(StreamJob):
         counts = ", ".join(f"{name} bigint" for name in (*config.case_statuses, "total"))
         self.table = self._table("closed_cases", f"work_date date, login string, {counts}", week_of("work_date"))
         self.quarantine = self._table("quarantine", "src_file string, status string, reason string")
-        self.fetched = self._table("fetched", "src_file string, received_at timestamp_ntz, batch_id string")
+        self._keeps_running = False
+
+    def _lists(self, feed: Feed) -> str:
+        return filesystem.join(self.folder, "arrivals", feed.name)
+
+    def _announce(self, feed: Feed) -> None:
+        listed = list_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name)
+        with short_lived_tables(self.spark):
+            announce_uploads(self._uncovered(listed, UPLOADS, feed), self._lists(feed), feed.batch_bytes)
+
+    def _stream(self, feed: Feed) -> DataFrame:
+        bound = {"maxFilesPerTrigger": 1} if feed.batch_bytes else {}
+        files = stream_uploads(self.spark.readStream.options(maxFileAge=NO_FILE_EXPIRES, **bound), self._lists(feed))
+        # The clock adds no rows. It makes every trigger run a batch, so that an idle job goes on looking.
+        clock = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return stack([files, clock.where("value < 0")]).select(files.columns)
 
-    def _open(self, reader: DataStreamReader, source: Source) -> DataFrame:
-        return stream_uploads(reader, self.inbox, CLOSED_CASE_FILE.file_name)
+    def start(self, every: str | None = None, feed: Feed = Feed()) -> StreamingQuery:
+        self._keeps_running = bool(every)
+        self._announce(feed)
+        return super().start(every, feed)
 
     def deliver(self, uploads: DataFrame, name: str | None = None) -> None:
         """Files keep their own names, so delivering them again adds nothing."""
@@ -216,13 +238,12 @@ class ClosedCaseUploadStream(StreamJob):
         return files.withColumn("source", F.lit(UPLOADS.name))
 
     def _process(self, batch: DataFrame, batch_id: BatchId, feed: Feed) -> None:
-        """Each batch also takes the files that the stream overlooks. They are recorded first, for a replay to find."""
-        unstreamed = unstreamed_uploads(self.spark, self.inbox, CLOSED_CASE_FILE.file_name)
-        overlooked = self._uncovered(unstreamed, UPLOADS, feed)
-        new = overlooked.join(self.fetched.read(), "src_file", "left_anti")
-        self.fetched.append(batch_id, new.withColumn("batch_id", F.lit(batch_id)))
-        own = self.fetched.read().where(F.col("batch_id") == batch_id)
-        self.absorb(batch.unionByName(read_uploads(own, self.inbox)), batch_id)
+        files, size = batch.agg(F.count("*"), F.sum("size")).first()
+        if files:
+            spread = batch.repartition(tasks_for(self.spark, size, BYTES_PER_TASK), "src_file")
+            self.absorb(read_uploads(spread, self.inbox), batch_id)
+        if self._keeps_running:
+            self._announce(feed)
 
     def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         records = materialize(decode_workbooks(batch, [CLOSED_CASE_FILE]))

@@ -21,7 +21,7 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.sessions import check_side_by_side
 from tests.tables import at, day, file_times, sheet, source_frame
 from tests.test_sql_agreement import STATEMENTS
-from tests.workbook_files import workbook
+from tests.workbook_files import workbook, write_files
 
 
 @pytest.fixture
@@ -247,6 +247,45 @@ def test_old_and_hidden_uploads_are_counted_once(spark, tmp_path):
     assert jobs.current_result(spark, "workbook_arrivals", str(uploads), output).first().total == 3
 
 
+def closed_case_files(*sites):
+    content = workbook([CLOSED_CASE_FILE.headers, (at("2023-01-02 10:00"), "adt_a", "Spam")])
+    return {f"{site}/{CLOSED_CASE_FILE.file_name}": content for site in sites}
+
+
+def test_the_checkpoint_of_an_upload_stream_does_not_grow_with_the_files(make):
+    job = make(ClosedCaseUploadStream)
+    write_files(Path(job.inbox), closed_case_files(*range(100)))
+    job.start().awaitTermination()
+    assert job.result().first().total == 100
+    tracked = "".join(log.read_text() for log in Path(job.folder).glob("checkpoints/live/sources/0/[0-9]*"))
+    assert 0 < tracked.count('"path"') < 100
+
+
+def test_an_idle_upload_stream_finds_a_later_file_even_in_a_hidden_folder(make, tmp_path):
+    job = make(ClosedCaseUploadStream)
+    Path(job.inbox).mkdir()
+    query, deadline = job.start("100 milliseconds"), time.monotonic() + 120
+    try:
+        while not query.lastProgress and time.monotonic() < deadline:
+            query.awaitTermination(0.1)
+        Path(write_files(tmp_path / "draft", closed_case_files("a"))).rename(Path(job.inbox, "_lyon"))
+        while not any(done.sources[0].numInputRows for done in query.recentProgress) and time.monotonic() < deadline:
+            query.awaitTermination(0.1)
+    finally:
+        query.stop()
+    assert_rows(job.result().select("total"), [(1,)])
+    assert len(job.table.applied_batches()) == 1
+
+
+def test_a_backlog_of_uploads_is_taken_in_batches_of_the_given_size(spark, tmp_path):
+    files, output = closed_case_files(*"abcd"), str(tmp_path / "out")
+    uploads, half = write_files(tmp_path / "in", files), sum(map(len, files.values())) // 2
+    query = jobs.follow(spark, "workbook_arrivals", uploads, output, batch_bytes=half)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
+    assert jobs.current_result(spark, "workbook_arrivals", uploads, output).first().total == 4
+
+
 def test_an_upsert_updates_only_its_own_cases_and_stores_each_case_once(make):
     job = make(CaseStatusStream)
     feed(job, sheet([("closed", at(f"2023-01-0{1 + n % 2}"), None, "Spam", str(n), None) for n in range(500)]))
