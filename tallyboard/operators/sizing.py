@@ -7,6 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.filesystem import input_bytes
+from tallyboard.session import with_settings
+
+# Rows that one task should sort or group in memory.
+ROWS_PER_TASK = 1_000_000
+
+# About what so many narrow rows take in a shuffle. In memory they take ten times as much or more.
+_SHUFFLE_BYTES_PER_TASK = 8 * 2**20
 
 
 def tasks_for(spark: SparkSession, size: int = 0, size_per_task: int = 1) -> int:
@@ -19,6 +26,25 @@ def task_count(df: DataFrame, bytes_per_task: int) -> int:
     return tasks_for(df.sparkSession, input_bytes(df), bytes_per_task)
 
 
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """:func:`tasks_for` sorting or grouping so many rows."""
+    return tasks_for(spark, rows, ROWS_PER_TASK)
+
+
+def sized_for(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` with shuffles whose tasks stay small for up to ``rows`` narrow rows; for a table about to be computed.
+
+    Unlike ``repartition``, this keeps the aggregation before each shuffle, so a frequent key stays cheap.
+    """
+    spark = df.sparkSession
+    tasks = max(tasks_for_rows(spark, rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sizes = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_SHUFFLE_BYTES_PER_TASK),
+    }
+    return with_settings(df, sizes)
+
+
 def balance_files(files: DataFrame, bytes_per_task: int) -> DataFrame:
     """Spread the files of an archive table evenly, since a scan puts a whole row group of them into one task."""
     return files.repartition(task_count(files, bytes_per_task), "src_file")

@@ -9,6 +9,7 @@ from tallyboard.functions.dates import month_of
 from tallyboard.functions.numbers import or_zero, ratio
 from tallyboard.operators.rows import filter_present, stack
 from tallyboard.operators.running import accumulate
+from tallyboard.operators.sizing import sized_for
 from tallyboard.operators.skew import balanced_join
 from tallyboard.profiling.values import NUMBERS, TEXT, ColumnSet, Reading, as_number, as_stored
 from tallyboard.scratch import materialize
@@ -25,7 +26,8 @@ def _paired_counts(columns: ColumnSet, read: Reading) -> DataFrame:
     counts = cells.groupBy(*_KEYS, "value").count().withColumn("ahead", F.explode(F.lit([0, 1])))
     sums = (F.expr(f"sum(if(ahead = {ahead}, count, 0)) AS {name}") for ahead, name in enumerate(_MONTHS))
     month = F.add_months("month_start", "ahead").alias("month_start")
-    return materialize(counts.groupBy("column_id", month, "value").agg(*sums))
+    paired = counts.groupBy("column_id", month, "value").agg(*sums)
+    return materialize(sized_for(paired, columns.cell_count()))
 
 
 def _compared(counts: DataFrame, present: DataFrame, distance: Column) -> DataFrame:

@@ -94,6 +94,11 @@ class ColumnSet:
             if own := [column for column in self.columns if column.table == table]:
                 yield df, own
 
+    def cell_count(self) -> int:
+        """The number of :meth:`values`, counted without reading any."""
+        widths = stack(df.select(F.lit(len(columns)).alias("cells")) for df, columns in self.by_table())
+        return widths.agg(F.sum("cells")).first()[0] or 0
+
     def values(self, read: Reading = as_stored, *beside: Column) -> DataFrame:
         """One row per cell, nulls included: ``column_id`` and ``value``. ``read`` must give all columns one type."""
 

@@ -8,7 +8,8 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,6 +25,9 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 12
 
+# A session can hold application settings of its own, such as its checkpoint folder, which a copy must accept.
+_ACCEPT_ANY_SETTING = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``master`` defaults to what spark-submit was given."""
@@ -33,6 +37,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``df`` in a copy of its session that has these settings, so that no other query is affected by them."""
+    session = df.sparkSession.newSession()
+    for name, value in {**_ACCEPT_ANY_SETTING, **df.sparkSession.conf.getAll, **settings}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    blank = (F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema)
+    # A union belongs to the session of its first table.
+    return session.range(0).select(*blank).limit(0).union(df)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to every item at once, so that independent Spark jobs share the cluster.
 
