@@ -50,9 +50,9 @@ def _is_archive(spark: SparkSession, input_dir: str) -> bool:
 
 
 def load_uploads(spark: SparkSession, input_dir: str) -> DataFrame:
-    """All uploads, from wherever ``input_dir`` keeps them."""
+    """All uploads, ready to be decoded, from wherever ``input_dir`` keeps them."""
     if not _is_archive(spark, input_dir):
-        return scan_uploads(spark, input_dir)
+        return scan_uploads(spark, input_dir, with_bytes=False)
     return balance_files(scan_source(spark, input_dir, UPLOADS), BYTES_PER_TASK)
 
 
@@ -60,8 +60,9 @@ def _load_as_files(spark: SparkSession, input_dir: str, only: Sequence[Workbook]
     """Uploads read as files in folders; an archive is first restored to shared storage."""
     wanted = file_name().isin([book.file_name for book in only]) if only else F.lit(True)
     if not _is_archive(spark, input_dir):
-        return scan_uploads(spark, input_dir).where(wanted)
-    return restore_uploads(scan_source(spark, input_dir, UPLOADS).where(wanted), scratch.new_folder(spark, "uploads"))
+        return scan_uploads(spark, input_dir, with_bytes=False).where(wanted)
+    archived = scan_source(spark, input_dir, UPLOADS).where(wanted)
+    return restore_uploads(archived, scratch.new_folder(spark, "uploads"), with_bytes=False)
 
 
 def _report(output: RunOutput, table: str, faults: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> None:
     files.mapInArrow(write, "src_file string").write.format("noop").mode("append").save()
 
 
-def restore_uploads(uploads: DataFrame, folder: str) -> DataFrame:
+def restore_uploads(uploads: DataFrame, folder: str, with_bytes: bool = True) -> DataFrame:
     """Unpack an archive into ``folder`` and scan the files there, under their archived names."""
     unpack_uploads(uploads, folder)
     archived_name = percent_decoded(F.replace(F.col("src_file"), F.lit(_GUARD), F.lit("")))
-    return scan_uploads(uploads.sparkSession, folder).withColumn("src_file", archived_name)
+    return scan_uploads(uploads.sparkSession, folder, with_bytes=with_bytes).withColumn("src_file", archived_name)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -44,15 +45,25 @@ def list_below(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Recor
             yield _entries(store.get_file_info(FileSelector(f"{root}/{name}", recursive=True)), root)
 
 
+def _read(store: FileSystem, path: str) -> bytes:
+    with store.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
 def read_files(names: pa.Array, uri: str) -> pa.Array:
     """The bytes of each named file."""
     store, _, root = _open(uri)
+    return pa.array((_read(store, f"{root}/{name}") for name in names.to_pylist()), pa.binary())
 
-    def read(name: str) -> bytes:
-        with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
-            return stream.read()
 
-    return pa.array(map(read, names.to_pylist()), pa.binary())
+def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row by itself, with the ``file_bytes`` at its ``location``. A file is not opened until its turn."""
+    open_once = cache(_open)
+    for batch in batches:
+        for index, location in enumerate(batch["location"]):
+            store, _, root = open_once(location["folder"].as_py())
+            content = _read(store, f"{root}/{location['name'].as_py()}")
+            yield batch.slice(index, 1).append_column("file_bytes", pa.array([content], pa.binary()))
 
 
 def write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

@@ -55,9 +55,15 @@ def list_uploads(spark: SparkSession, folder: str, pattern: str = ANY_FILE) -> D
     return files.select("src_file", F.col("modified_at").cast("timestamp_ntz").alias("received_at"), "size")
 
 
-def read_uploads(listed: DataFrame, folder: str) -> DataFrame:
-    """Rows of :func:`list_uploads` with their bytes. A file is only opened if its bytes are used."""
+def read_uploads(listed: DataFrame, folder: str, with_bytes: bool = True) -> DataFrame:
+    """Rows of :func:`list_uploads` with their bytes. A file is only opened if its bytes are used.
+
+    Without bytes, rows have a ``location`` instead, from which the task that decodes them reads one file at a time.
+    """
     uri = filesystem.arrow_uri(listed.sparkSession, folder)
+    if not with_bytes:
+        location = F.struct(F.lit(uri).alias("folder"), F.col("src_file").alias("name"))
+        return listed.select("src_file", "received_at", location.alias("location"))
 
     def contents(names: pa.Array) -> pa.Array:
         return folders.read_files(names, uri)
@@ -65,12 +71,15 @@ def read_uploads(listed: DataFrame, folder: str) -> DataFrame:
     return listed.select("src_file", "received_at", F.arrow_udf(contents, "binary")("src_file").alias("file_bytes"))
 
 
-def scan_uploads(spark: SparkSession, folder: str, pattern: str = ANY_FILE, required: bool = False) -> DataFrame:
+def scan_uploads(
+    spark: SparkSession, folder: str, pattern: str = ANY_FILE, required: bool = False, with_bytes: bool = True
+) -> DataFrame:
     """Every file that :func:`list_uploads` finds at this moment, spread evenly over the cluster."""
     listed, seen = materialize_measured(list_uploads(spark, folder, pattern), files=F.count("*"), size=F.sum("size"))
     if required and not seen["files"]:
         raise FileNotFoundError(f"{folder} holds no file named {pattern}")
-    return read_uploads(listed.repartition(tasks_for(spark, seen["size"] or 0, BYTES_PER_TASK), "src_file"), folder)
+    spread = listed.repartition(tasks_for(spark, seen["size"] or 0, BYTES_PER_TASK), "src_file")
+    return read_uploads(spread, folder, with_bytes)
 
 
 def announce_uploads(listed: DataFrame, lists: str, bytes_per_list: int | None = None) -> None:

@@ -20,7 +20,7 @@ from tallyboard.functions.cells import cell_as, read_cell
 from tallyboard.functions.dates import MONTH_FIRST
 from tallyboard.functions.text import header_label
 from tallyboard.scratch import materialize_measured
-from tallyboard.sources import xlsx
+from tallyboard.sources import folders, xlsx
 from tallyboard.sources.catalog import LINEAGE_COLUMNS, NUMBER, TEXT, TIME, Field, Workbook
 from tallyboard.sources.uploads import file_name, scan_uploads
 
@@ -36,15 +36,17 @@ WORKBOOK_PATTERN = "[!~]*.xlsx"
 
 
 def _decode(uploads: DataFrame, header_row: Column, headers: Column, **options: bool) -> DataFrame:
+    unread = "file_bytes" not in uploads.columns
     files = uploads.select(
         "src_file",
         "received_at",
-        "file_bytes",
+        "location" if unread else "file_bytes",
         header_row.cast("int").alias("header_row"),
         headers.cast("array<string>").alias("headers"),
     )
     schema = from_arrow_schema(xlsx.RECORD, prefer_timestamp_ntz=True)
-    records = files.mapInArrow(partial(xlsx.decode_batches, **options), schema)
+    read, decode = folders.read_each if unread else iter, partial(xlsx.decode_batches, **options)
+    records = files.mapInArrow(lambda batches: decode(read(batches)), schema)
     return records.withColumn("cells", F.transform("cells", read_cell))
 
 
@@ -186,7 +188,7 @@ def scan_workbooks_offset(
     If ``strict``, finding no file, an unreadable file or an absent header fails the job by name; otherwise such files
     give no rows and a warning. With a ``quarantine`` path they never fail it, and are added to the table there.
     """
-    uploads, header_row = scan_uploads(spark, path, pattern, required=strict), F.lit(skip_rows + 1)
+    uploads, header_row = scan_uploads(spark, path, pattern, required=strict, with_bytes=False), F.lit(skip_rows + 1)
     if schema is None:
         fields = _inferred_fields(_decode(uploads, header_row, F.array()))
     else:
@@ -212,5 +214,5 @@ def scan_cell_grid(
     spark: SparkSession, path: str, pattern: str = WORKBOOK_PATTERN, strict: bool = True, quarantine: str | None = None
 ) -> DataFrame:
     """Read the active sheet of every workbook under ``path`` as a grid of text, formulas as their cached results."""
-    records = _decode(scan_uploads(spark, path, pattern, required=strict), F.lit(None), F.array())
+    records = _decode(scan_uploads(spark, path, pattern, required=strict, with_bytes=False), F.lit(None), F.array())
     return grid_rows(_without_faults(records, strict, quarantine))

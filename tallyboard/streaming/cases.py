@@ -241,7 +241,7 @@ class ClosedCaseUploadStream(StreamJob):
         files, size = batch.agg(F.count("*"), F.sum("size")).first()
         if files:
             spread = batch.repartition(tasks_for(self.spark, size, BYTES_PER_TASK), "src_file")
-            self.absorb(read_uploads(spread, self.inbox), batch_id)
+            self.absorb(read_uploads(spread, self.inbox, with_bytes=False), batch_id)
         if self._keeps_running:
             self._announce(feed)
 

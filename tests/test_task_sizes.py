@@ -1,16 +1,22 @@
 """What a task holds or passes on must not grow with the input."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession, functions as F
 
+from tallyboard.ingest.jobs import load_uploads
 from tallyboard.operators import sizing
 from tallyboard.profiling import drift
 from tallyboard.scratch import materialize
 from tallyboard.session import with_settings
+from tallyboard.sources.catalog import CLOSED_CASE_FILE
+from tallyboard.sources.workbooks import decode_workbooks, file_statuses
 from tests.compare import assert_rows
 from tests.sessions import settings
 from tests.tables import day
+from tests.workbook_files import workbook, write_files
 
 
 @pytest.fixture
@@ -52,3 +58,11 @@ def test_a_table_with_its_own_settings_keeps_all_others_of_its_session(spark, tm
     assert table.sparkSession.conf.get("spark.checkpoint.dir") == str(tmp_path)
     assert table.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
     assert SparkSession.getActiveSession().conf.get("spark.sql.shuffle.partitions") != "3"
+
+
+def test_workbooks_are_opened_by_the_worker_that_decodes_them(spark, tmp_path):
+    files = {"50% é/CLOSED CASE.xlsx": workbook([CLOSED_CASE_FILE.headers]), "_b/CLOSED CASE.xlsx": b""}
+    records = decode_workbooks(load_uploads(spark, write_files(tmp_path, files)), [CLOSED_CASE_FILE])
+    assert_rows(file_statuses(records).select("src_file", "status"), zip(files, ("ok", "unreadable")))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert re.findall("MapInArrow|EvalPython|file_bytes", plan) == ["MapInArrow"]
