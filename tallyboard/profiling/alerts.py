@@ -13,8 +13,11 @@ from tallyboard.functions.names import as_column
 from tallyboard.functions.numbers import or_zero, ratio
 from tallyboard.functions.text import trim_label, try_repair_text
 from tallyboard.operators.rows import stack
+from tallyboard.operators.sizing import sized_for
 from tallyboard.profiling.associations import associations
 from tallyboard.profiling.values import NAMES, NUMBERS, TEXT, TIMES, ColumnSet, as_number
+from tallyboard.scratch import materialize
+from tallyboard.session import together
 from tallyboard.sources.catalog import Tables
 
 MISSING_SHARE = 0.05
@@ -159,12 +162,11 @@ def profile_alerts(tables: Tables) -> DataFrame:
             _column_figures(time_counts, times=F.lit(True)),
         ]
     )
-    findings = stack(
-        [
-            _column_findings(ColumnSet.of(tables).for_every_column(figures)),
-            _association_findings(associations(tables)),
-        ]
+    columns = ColumnSet.of(tables)
+    per_column, pairs = together(
+        columns.spark, lambda: materialize(sized_for(figures, columns.cell_count())), lambda: associations(tables)
     )
+    findings = stack([_column_findings(columns.for_every_column(per_column)), _association_findings(pairs)])
     ranking = Window.partitionBy("source_table").orderBy(F.desc("severity"), "column_name", "alert", "other_column")
     return findings.withColumn("severity", F.round("severity", 6)).select(
         "source_table",

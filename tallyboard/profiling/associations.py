@@ -2,24 +2,31 @@
 
 Numbers and times are compared by their deciles. Every text value is a level of its own, however rare, so contingency
 tables can be as large as the data; they are only ever aggregated and joined.
+
+The largest are those of a table's lead, the column with the most levels. They are never stored or shuffled: the rows
+are shuffled once by the lead, and each task counts the cells of its own levels against all other columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.names import as_column
 from tallyboard.functions.numbers import ratio
-from tallyboard.operators.rows import filter_present
-from tallyboard.operators.skew import balanced_join
-from tallyboard.profiling.values import NUMBERS, TEXT, TIMES, ColumnSet, SourceColumn, as_number, as_seconds
+from tallyboard.operators.rows import filter_present, stack
+from tallyboard.operators.sizing import sized_for, tasks_for_rows
+from tallyboard.operators.skew import KEY, ROWS, balanced_join, hot_keys, packed
+from tallyboard.profiling.values import NUMBERS, TEXT, TIMES, ColumnSet, Reading, SourceColumn, as_number, as_seconds
 from tallyboard.scratch import materialize
+from tallyboard.session import together
 from tallyboard.sources.catalog import Tables
 
 _DECILES = [step / 10 for step in range(1, 10)]
 _DECILE_ACCURACY = 1000
 
+_LEAD_LEVEL = ["lead", "x"]
+
 
 def _magnitude(column: SourceColumn) -> Column:
     return as_seconds(column).cast("double") if isinstance(column.data_type, TIMES) else as_number(column)
@@ -31,23 +38,59 @@ def _deciles(tables: Tables) -> dict[int, list[float]]:
     return dict(magnitudes.groupBy("column_id").agg(bounds).collect())
 
 
+def _leads(columns: ColumnSet) -> list[SourceColumn]:
+    """Each table's text column with about the most values, or else its first. The choice only affects the cost."""
+    texts = ColumnSet.of(columns.tables, TEXT)
+    variety = dict(texts.aggregated(lambda each: {"levels": F.approx_count_distinct(as_column(each.name))}).collect())
+    return [max(own, key=lambda column: variety.get(column.column_id, 0)) for _, own in columns.by_table()]
+
+
+def _cells(columns: ColumnSet, level: Reading, leads: list[SourceColumn], size: int) -> DataFrame:
+    """The ``rows`` of every cell of every pair, with its level ``y`` and the ``x_total`` of its other level."""
+    rows = stack(
+        df.select(
+            F.lit(number).alias("lead"),
+            level(lead).alias("x"),
+            F.array(*(level(column) for column in own if column != lead)).cast("array<bigint>").alias("others"),
+        )
+        for number, (lead, (df, own)) in enumerate(zip(leads, columns.by_table()))
+    )
+    pair_ids = F.lit([[pair_id for pair_id, pair in enumerate(columns.pairs()) if lead in pair] for lead in leads])
+    pair_id = F.get(F.get(pair_ids.cast("array<array<int>>"), "lead"), "place").alias("pair_id")
+
+    def counted(some: DataFrame, kept: str) -> DataFrame:
+        points = some.select("*", F.posexplode("others").alias("place", "y")).drop("others")
+        return points.groupBy(points.columns).agg(F.count("*").alias("rows")).select(pair_id, kept, "y", "rows")
+
+    spread = columns.pair_counts(level, without=leads)
+    levels = rows.groupBy(*_LEAD_LEVEL).agg(F.array(F.count("*")).alias(ROWS))
+    if (hot := hot_keys(sized_for(packed(levels, _LEAD_LEVEL), size))) is not None:
+        # A level with too many rows for one task is counted like the pairs of the other columns.
+        hot = hot.select(f"{KEY}.*")
+        spread = stack([spread, counted(balanced_join(rows, hot, _LEAD_LEVEL, "left_semi"), "x")])
+        rows = balanced_join(rows, hot, _LEAD_LEVEL, "left_anti")
+    spread = materialize(sized_for(spread, size))
+    x_levels = spread.groupBy("pair_id", "x").agg(F.sum("rows").alias("x_total"))
+    gathered = rows.repartition(tasks_for_rows(columns.spark, size), *_LEAD_LEVEL).withColumn(
+        "x_total", F.count("*").over(Window.partitionBy(*_LEAD_LEVEL))
+    )
+    return stack([balanced_join(spread, x_levels, ["pair_id", "x"]).drop("x"), counted(gathered, "x_total")])
+
+
 def _cramers_v(cells: DataFrame) -> DataFrame:
     """Per pair, Cramér's V with Bergsma's correction for the bias of small samples."""
     rows = F.col("rows").cast("double")
-    x_levels = cells.groupBy("pair_id", "x").agg(F.sum(rows).alias("x_total"))
-    y_levels = (
-        balanced_join(cells, x_levels, ["pair_id", "x"])
-        .groupBy("pair_id", "y")
-        .agg(F.sum(rows).alias("y_total"), (F.sum(rows * rows / F.col("x_total")) / F.sum(rows)).alias("term"))
+    y_levels = cells.groupBy("pair_id", "y").agg(
+        F.sum(rows).alias("y_total"),
+        (F.sum(rows * rows / F.col("x_total")) / F.sum(rows)).alias("term"),
+        F.sum(rows / F.col("x_total")).alias("x_shares"),
     )
-    totals = (
-        y_levels.groupBy("pair_id")
-        .agg(
-            (F.sum("term") - 1).alias("phi_squared"),
-            (F.sum("y_total") - 1).alias("spare_rows"),
-            (F.count("*") - 1.0).alias("y_freedom"),
-        )
-        .join(x_levels.groupBy("pair_id").agg((F.count("*") - 1.0).alias("x_freedom")), "pair_id")
+    totals = y_levels.groupBy("pair_id").agg(
+        (F.sum("term") - 1).alias("phi_squared"),
+        (F.sum("y_total") - 1).alias("spare_rows"),
+        (F.count("*") - 1.0).alias("y_freedom"),
+        # The shares of each level of x add up to 1.
+        (F.rint(F.sum("x_shares")) - 1).alias("x_freedom"),
     )
     x_freedom, y_freedom = F.col("x_freedom"), F.col("y_freedom")
     explained = F.greatest(F.col("phi_squared") - ratio(x_freedom * y_freedom, "spare_rows"), F.lit(0.0))
@@ -57,7 +100,10 @@ def _cramers_v(cells: DataFrame) -> DataFrame:
 
 def associations(tables: Tables) -> DataFrame:
     """The ``strength``, from 0 to 1, of every two columns of a table that both vary. Null is a level of its own."""
-    columns, deciles = ColumnSet.of(tables, TEXT + NUMBERS + TIMES), _deciles(tables)
+    columns = ColumnSet.of(tables, TEXT + NUMBERS + TIMES)
+    deciles, leads, size = together(
+        columns.spark, lambda: _deciles(tables), lambda: _leads(columns), columns.cell_count
+    )
 
     def level(column: SourceColumn) -> Column:
         if isinstance(column.data_type, TEXT):
@@ -66,5 +112,5 @@ def associations(tables: Tables) -> DataFrame:
         with_value = F.array_append(F.lit(deciles.get(column.column_id, [0.0])), value)
         return F.nvl2(value, F.array_position(F.sort_array(with_value), value), F.lit(-1))
 
-    cells = materialize(columns.pair_counts(level))
-    return columns.pair_catalog().join(_cramers_v(cells), "pair_id").drop("pair_id")
+    strengths = materialize(sized_for(_cramers_v(_cells(columns, level, leads, size)), size))
+    return columns.pair_catalog().join(strengths, "pair_id").drop("pair_id")

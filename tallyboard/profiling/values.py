@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import combinations
 
@@ -133,18 +133,23 @@ class ColumnSet:
             for df, columns in self.by_table()
         )
 
-    def _pairs(self) -> list[tuple[SourceColumn, SourceColumn]]:
+    def pairs(self) -> list[tuple[SourceColumn, SourceColumn]]:
+        """Every two columns of a table; a pair's place in the list is its ``pair_id``."""
         return [(a, b) for a, b in combinations(self.columns, 2) if a.table == b.table]
 
-    def pair_counts(self, read: Reading) -> DataFrame:
-        """For every two columns of a table, numbered by ``pair_id``: the ``rows`` of each distinct (``x``, ``y``)."""
-        pair_ids = {pair: pair_id for pair_id, pair in enumerate(self._pairs())}
+    def pair_counts(self, read: Reading, without: Collection[SourceColumn] = ()) -> DataFrame:
+        """For every two columns of a table, numbered by ``pair_id``: the ``rows`` of each distinct (``x``, ``y``).
+
+        Pairs with a column of ``without`` are left out, and the others keep their numbers.
+        """
+        pair_ids = {pair: pair_id for pair_id, pair in enumerate(self.pairs())}
 
         def points(df: DataFrame, columns: list[SourceColumn]) -> DataFrame:
             readings = df.select(*(read(column).alias(f"c{column.position}") for column in columns))
-            pairs = [f"{pair_ids[a, b]}, c{a.position}, c{b.position}" for a, b in combinations(columns, 2)]
+            paired = (column for column in columns if column not in without)
+            pairs = [f"{pair_ids[a, b]}, c{a.position}, c{b.position}" for a, b in combinations(paired, 2)]
             if not pairs:
-                return readings.select(F.lit(-1), *readings.columns * 2).toDF("pair_id", "x", "y").where("false")
+                return readings.select(F.lit(-1), *readings.columns[:1] * 2).toDF("pair_id", "x", "y").where("false")
             return readings.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (pair_id, x, y)")
 
         every_point = stack(points(df, columns) for df, columns in self.by_table())
@@ -152,7 +157,7 @@ class ColumnSet:
 
     def pair_catalog(self) -> DataFrame:
         """The table and the two columns behind each ``pair_id``."""
-        rows = [(pair_id, a.table, a.name, b.name) for pair_id, (a, b) in enumerate(self._pairs())]
+        rows = [(pair_id, a.table, a.name, b.name) for pair_id, (a, b) in enumerate(self.pairs())]
         return literal_table(self.spark, rows, "pair_id int, source_table string, column_a string, column_b string")
 
     def catalog(self) -> DataFrame:

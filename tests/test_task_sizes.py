@@ -1,14 +1,18 @@
 """What a task holds or passes on must not grow with the input."""
 
 import re
+from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession, functions as F
 
 from tallyboard.ingest.jobs import load_uploads
 from tallyboard.operators import sizing
-from tallyboard.profiling import drift
+from tallyboard.operators.skew import HOT_KEY_ROWS_SETTING
+from tallyboard.profiling import associations, drift
 from tallyboard.scratch import materialize
 from tallyboard.session import with_settings
 from tallyboard.sources.catalog import CLOSED_CASE_FILE
@@ -66,3 +70,23 @@ def test_workbooks_are_opened_by_the_worker_that_decodes_them(spark, tmp_path):
     assert_rows(file_statuses(records).select("src_file", "status"), zip(files, ("ok", "unreadable")))
     plan = records._jdf.queryExecution().executedPlan().toString()
     assert re.findall("MapInArrow|EvalPython|file_bytes", plan) == ["MapInArrow"]
+
+
+def corrected_cramers_v(first, second):
+    cells = pd.crosstab(first, second).to_numpy()
+    spare, freedoms = cells.sum() - 1, np.array(cells.shape) - 1
+    phi_squared = (cells**2 / np.outer(cells.sum(1), cells.sum(0))).sum() - 1
+    return float(np.sqrt(max(phi_squared - freedoms.prod() / spare, 0) / (freedoms - freedoms**2 / spare).min()))
+
+
+@pytest.mark.parametrize("hot_key_rows", ["100", "100000"])
+def test_associations_are_exact_without_storing_the_cells_of_a_varied_column(spark, monkeypatch, hot_key_rows):
+    table = spark.range(3000).selectExpr(
+        "string(id % 4) AS queue", "if(id % 7 = 0, NULL, string(id % 1000)) AS code", "string(id % 10) AS owner"
+    )
+    values = table.toPandas().fillna("null")
+    expected = [("t", a, b, corrected_cramers_v(values[a], values[b])) for a, b in combinations(values, 2)]
+    stored = rows_stored_by(associations, monkeypatch)
+    with settings(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        assert_rows(associations.associations({"alone": table.select("code"), "t": table}), expected)
+    assert sum(stored) < 100
