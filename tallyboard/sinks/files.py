@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard import filesystem
+from tallyboard.session import with_settings
 from tallyboard.sources import folders
 from tallyboard.sources.uploads import percent_decoded, scan_uploads
 
 _GUARD = "%00"
 
+# Each row is a whole file, and by default a Python worker is handed up to 10,000 rows at once.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
+
 
 def _storable(path: Column) -> Column:
     """Escape what would let a path leave its folder, hide from Spark or be refused. Ordinary paths stay."""
@@ -25,7 +29,7 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> None:
     filesystem.make_folder(uploads.sparkSession, folder)
     write = partial(folders.write_files, uri=filesystem.arrow_uri(uploads.sparkSession, folder))
     files = uploads.select(_storable(F.col("src_file")).alias("src_file"), "file_bytes")
-    files.mapInArrow(write, "src_file string").write.format("noop").mode("append").save()
+    with_settings(files, _SMALL_BATCHES).mapInArrow(write, "src_file string").write.format("noop").mode("append").save()
 
 
 def restore_uploads(uploads: DataFrame, folder: str, with_bytes: bool = True) -> DataFrame:

@@ -15,6 +15,8 @@ from tallyboard.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyboard.profiling import associations, drift
 from tallyboard.scratch import materialize
 from tallyboard.session import with_settings
+from tallyboard.sinks.files import unpack_uploads
+from tallyboard.sources import folders
 from tallyboard.sources.catalog import CLOSED_CASE_FILE
 from tallyboard.sources.workbooks import decode_workbooks, file_statuses
 from tests.compare import assert_rows
@@ -90,3 +92,18 @@ def test_associations_are_exact_without_storing_the_cells_of_a_varied_column(spa
     with settings(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
         assert_rows(associations.associations({"alone": table.select("code"), "t": table}), expected)
     assert sum(stored) < 100
+
+
+def test_an_archive_is_unpacked_a_few_files_at_a_time(spark, tmp_path, monkeypatch):
+    write = folders.write_files
+
+    def write_small_batches(batches, uri):
+        for batch in batches:
+            if batch.nbytes > 2 * 2**20:
+                raise MemoryError(f"{batch.nbytes} bytes at once")
+            yield from write([batch], uri)
+
+    monkeypatch.setattr(folders, "write_files", write_small_batches)
+    archive = spark.range(0, 100, 1, 1).selectExpr("string(id) AS src_file", "binary(repeat('x', 99999)) AS file_bytes")
+    unpack_uploads(archive, str(tmp_path))
+    assert [file.stat().st_size for file in tmp_path.iterdir()] == [99999] * 100
