@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from tallyboard.functions.names import as_column
 from tallyboard.operators.ordering import FILE_ORDER, top_k_per_group
 from tallyboard.operators.rows import stack
+from tallyboard.operators.skew import balanced_join
 from tallyboard.profiling.values import NUMBERS, TIMES, ColumnSet, SourceColumn, as_stored
+from tallyboard.scratch import materialize
 
 PREVIEW_ROWS = 5
 
 _ARRIVAL_ORDER = ("received_at", *FILE_ORDER)
+_PAGE_ROWS = 1024
 
 
 def _cell(column: SourceColumn) -> Column:
@@ -28,6 +31,19 @@ def _cell(column: SourceColumn) -> Column:
     return F.struct(F.lit(column.name).alias("column_name"), *values)
 
 
+def _near_the_ends(df: DataFrame, part: Column, head: int, tail: int) -> DataFrame:
+    """The rows on each part's ``head`` first and ``tail`` last pages, a page being a range of one file's rows.
+
+    No page is empty, so these hold at least as many of the part's first and last rows.
+    """
+    page_no = F.floor(F.col("src_row") / _PAGE_ROWS).alias("page_no")
+    paged = df.withColumn("_page", F.struct(part.alias("part"), "received_at", "src_file", page_no))
+    pages = paged.select("_page").distinct()
+    ends = ((F.asc("_page"), head), (F.desc("_page"), tail))
+    outer = stack(top_k_per_group(pages, ["_page.part"], [order], length, "place") for order, length in ends)
+    return balanced_join(paged, materialize(outer.select("_page")), ["_page"], "left_semi").drop("_page")
+
+
 def preview(
     df: DataFrame,
     head: int = PREVIEW_ROWS,
@@ -38,17 +54,20 @@ def preview(
     """The cells of the ``head`` first and ``tail`` last rows in arrival order; a row may be in both ends.
 
     With ``split_by``, each value of that column is a ``source_part`` with its own ends, and ``part_tails`` can give
-    some of them another length. Rows are limited before they are shuffled.
+    some of them another length. Only rows near the ends are ever sorted.
     """
     cells = F.array(*map(_cell, ColumnSet.of({"": df}).columns)).alias("cells")
-    part = as_column(split_by) if split_by else F.lit("")
-    rows = df.select(cells, part.alias("source_part"), *_ARRIVAL_ORDER)
-
     tails = part_tails or {}
+    longest_tail = max([tail, *tails.values()])
+    # Without groups, Spark keeps only the best rows so far. With groups, it sorts all that it is given.
+    part, groups = (as_column(split_by), ["source_part"]) if split_by else (F.lit(""), [])
+    candidates = _near_the_ends(df, part, head, longest_tail) if split_by else df
+    rows = candidates.select(cells, part.alias("source_part"), *_ARRIVAL_ORDER)
+
     own_tail = F.coalesce(*(F.when(F.col("source_part") == name, size) for name, size in tails.items()), F.lit(tail))
-    first = top_k_per_group(rows, ["source_part"], [*map(F.asc, _ARRIVAL_ORDER)], head, "line_no")
+    first = top_k_per_group(rows, groups, [*map(F.asc, _ARRIVAL_ORDER)], head, "line_no")
     last = (
-        top_k_per_group(rows, ["source_part"], [*map(F.desc, _ARRIVAL_ORDER)], max([tail, *tails.values()]), "from_end")
+        top_k_per_group(rows, groups, [*map(F.desc, _ARRIVAL_ORDER)], longest_tail, "from_end")
         .where(F.col("from_end") <= own_tail)
         .withColumn("line_no", F.row_number().over(Window.partitionBy("source_part").orderBy(*_ARRIVAL_ORDER)))
     )

@@ -13,6 +13,7 @@ from tallyboard.ingest.jobs import load_uploads
 from tallyboard.operators import sizing
 from tallyboard.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyboard.profiling import associations, drift
+from tallyboard.profiling.previews import preview
 from tallyboard.scratch import materialize
 from tallyboard.session import with_settings
 from tallyboard.sinks.files import unpack_uploads
@@ -107,3 +108,30 @@ def test_an_archive_is_unpacked_a_few_files_at_a_time(spark, tmp_path, monkeypat
     archive = spark.range(0, 100, 1, 1).selectExpr("string(id) AS src_file", "binary(repeat('x', 99999)) AS file_bytes")
     unpack_uploads(archive, str(tmp_path))
     assert [file.stat().st_size for file in tmp_path.iterdir()] == [99999] * 100
+
+
+def most_rows_limited(plan):
+    """The most rows that any per-group limit of an executed plan was given, all of which had to be sorted."""
+    below = [plan.children().apply(index) for index in range(plan.children().size())]
+    counts = [0, *map(most_rows_limited, below)]
+    if plan.nodeName() == "WindowGroupLimit":
+        source = below[0]
+        while not source.metrics().contains("numOutputRows"):
+            source = source.children().head()
+        counts.append(source.metrics().apply("numOutputRows").value())
+    return max(counts)
+
+
+@pytest.mark.parametrize(
+    ("split_by", "ends"),
+    [(None, {"": (1022, 51_200, 51_201)}), ("feed", {"0": (1022, 51_198, 51_200), None: (1023, 51_199, 51_201)})],
+)
+def test_a_preview_sorts_only_rows_near_the_ends(spark, split_by, ends):
+    table = spark.range(1022, 51_202).selectExpr(
+        "'a' AS src_file", "id AS src_row", "timestamp_ntz'2023-01-05' AS received_at", "string(nullif(id % 2, 1)) feed"
+    )
+    places = [("head", 1), ("tail", 1), ("tail", 2)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = preview(table, 1, 2, split_by).select("source_part", "source_end", "line_no", "src_row")
+        assert_rows(found, [(part, *place, row) for part, rows in ends.items() for place, row in zip(places, rows)])
+        assert most_rows_limited(found._jdf.queryExecution().executedPlan()) < 5000
