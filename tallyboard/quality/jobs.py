@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.operators.rows import filter_equals, stack
+from tallyboard.operators.sizing import sized_for
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.facts import agent_roster
 from tallyboard.plans.scorecard import ROSTER_TABLE, build_facts, with_roster
+from tallyboard.profiling.values import ColumnSet
 from tallyboard.quality import arrivals, calls, identities, lineage, mails, reconciliation, sheets
 from tallyboard.quality.repairs import RESENT, RepairedSource
 from tallyboard.session import concurrently, together
@@ -153,8 +155,10 @@ def scorecard_lineage(
     config: ScorecardConfig = DEFAULTS,
 ) -> DataFrame:
     """Store the export row behind every part of every scorecard figure, check the sums, and total them per file."""
-    tables = with_roster(scan_source_set(spark, input_dir, SCORECARD_SOURCES))
-    traced = RunOutput(spark, output_dir, run_date).stage(LINEAGE_TABLE, lineage.contributions(tables, config))
+    sources = scan_source_set(spark, input_dir, SCORECARD_SOURCES)
+    tables = with_roster(sources)
+    contributions = sized_for(lineage.contributions(tables, config), ColumnSet.of(sources).cell_count())
+    traced = RunOutput(spark, output_dir, run_date).stage(LINEAGE_TABLE, contributions)
     lineage.require_agreement(traced, tables, config)
     return lineage.per_file(traced)
 

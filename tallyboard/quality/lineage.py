@@ -11,6 +11,7 @@ from tallyboard.functions.text import trim_label
 from tallyboard.operators.aggregate import AGENT_DAY, daily_contributions, with_agent_day
 from tallyboard.operators.ordering import FILE_ORDER
 from tallyboard.operators.rows import filter_equals, filter_present, stack
+from tallyboard.operators.sizing import sized_for, tasks_for_rows
 from tallyboard.operators.skew import balanced_join
 from tallyboard.plans import calls, facts
 from tallyboard.plans.config import CLOSED_FEED, DEFAULTS, ScorecardConfig
@@ -84,8 +85,14 @@ def contributions(tables: Tables, config: ScorecardConfig = DEFAULTS) -> DataFra
 
 
 def per_file(traced: DataFrame) -> DataFrame:
-    """How many :func:`contributions` each file makes to each figure, their sum, and the first row to look at."""
-    return traced.groupBy(*AGENT_DAY, "metric", "src_file").agg(
+    """How many stored :func:`contributions` each file makes to each figure, their sum, and the first row to look at.
+
+    There are nearly as many groups as rows, and none is larger than a file. Rows are therefore dealt to tasks of even
+    size first; grouping them as they are read would hold most of a scan's share in memory.
+    """
+    keys = [*AGENT_DAY, "metric", "src_file"]
+    dealt = traced.repartition(tasks_for_rows(traced.sparkSession, traced.count()), *keys)
+    return dealt.groupBy(*keys).agg(
         F.count("*").alias("contributions"), F.sum("worth").alias("amount"), F.min("src_row").alias("first_row")
     )
 
@@ -100,5 +107,5 @@ def require_agreement(traced: DataFrame, tables: Tables, config: ScorecardConfig
         .groupBy(*AGENT_DAY, "metric")
         .agg(F.sum("worth").alias("difference"), F.sum(F.abs("worth")).alias("volume"))
     )
-    if wrong := balances.where(F.abs("difference") > TOLERANCE * F.col("volume")).first():
+    if wrong := sized_for(balances, traced.count()).where(F.abs("difference") > TOLERANCE * F.col("volume")).first():
         raise ValueError(f"The lineage does not add up to the facts: {wrong.asDict()}")

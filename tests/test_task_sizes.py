@@ -14,6 +14,7 @@ from tallyboard.operators import sizing
 from tallyboard.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyboard.profiling import associations, drift
 from tallyboard.profiling.previews import preview
+from tallyboard.quality import lineage
 from tallyboard.scratch import materialize
 from tallyboard.session import with_settings
 from tallyboard.sinks.files import unpack_uploads
@@ -135,3 +136,11 @@ def test_a_preview_sorts_only_rows_near_the_ends(spark, split_by, ends):
         found = preview(table, 1, 2, split_by).select("source_part", "source_end", "line_no", "src_row")
         assert_rows(found, [(part, *place, row) for part, rows in ends.items() for place, row in zip(places, rows)])
         assert most_rows_limited(found._jdf.queryExecution().executedPlan()) < 5000
+
+
+def test_lineage_totals_more_contributions_in_more_tasks(spark, small_tasks):
+    figure = ("date'2023-01-05' AS work_date", "string(id % 2000) AS login", "'total' AS metric")
+    traced = spark.range(4000).selectExpr(*figure, "'a' AS src_file", "id AS src_row", "1d AS worth")
+    totals = lineage.per_file(materialize(traced))
+    assert_rows(totals.select("contributions", "amount", "first_row"), [(2, 2.0, row) for row in range(2000)])
+    assert totals.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0] < 100
