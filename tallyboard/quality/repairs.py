@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallyboard.functions.dates import DAY_FIRST, normalize_date
 from tallyboard.functions.text import normalize_key, repair_text
 from tallyboard.operators.ordering import FILE_ORDER
-from tallyboard.operators.rows import filter_equals
+from tallyboard.operators.rows import filter_equals, stack
+from tallyboard.operators.sizing import sized_for
 from tallyboard.operators.skew import balanced_join
 from tallyboard.profiling.values import ColumnSet, as_stored
 from tallyboard.quality.identities import name_suggestions
@@ -32,12 +33,22 @@ def _mended(column: str) -> str:
     return f"mended_{column}"
 
 
-def _note_resent(rows: DataFrame) -> DataFrame:
-    """A row is resent if an earlier file has the same content. Repeats within the first file are not."""
-    keyed = rows.withColumn("content", F.struct(*map(as_stored, ColumnSet.of({"": rows}).columns)))
+def _note_resent(rows: DataFrame, content: Column) -> DataFrame:
+    """The rows, stored. One is resent if an earlier file has the same content; repeats within the first file are not.
+
+    A row whose hash no other row shares cannot be resent, so only the rest are compared by their whole content.
+    """
+    size, hashed = rows.count(), rows.withColumn("digest", F.xxhash64(content))
+    counts = hashed.groupBy("digest").agg((F.count("*") > 1).alias("shared"))
+    shared = materialize(sized_for(counts.where("shared"), size))
+    marked = materialize(sized_for(balanced_join(hashed, shared, ["digest"], "left").drop("digest"), size))
+    single = marked.where(F.col("shared").isNull()).select(*rows.columns, F.lit(False).alias(RESENT))
+
+    keyed = marked.where("shared").withColumn("content", content)
     first = F.min(F.struct("received_at", "src_file"))["src_file"].alias("first_file")
     placed = balanced_join(keyed, keyed.groupBy("content").agg(first), ["content"])
-    return placed.select(*rows.columns, (F.col("src_file") != F.col("first_file")).alias(RESENT))
+    compared = placed.select(*rows.columns, (F.col("src_file") != F.col("first_file")).alias(RESENT))
+    return stack([single, materialize(sized_for(compared, size))])
 
 
 def _note_dates(rows: DataFrame) -> DataFrame:
@@ -66,14 +77,14 @@ class RepairedSource:
     @classmethod
     def of(cls, source: Source, rows: DataFrame, roster: DataFrame) -> RepairedSource:
         """Only system exports can overlap, and only manual sheets have typed dates. ``roster`` is the cleaned one."""
-        noted = _note_resent(rows) if source in SYSTEM_EXPORTS else rows.withColumn(RESENT, F.lit(False))
-        if source in MANUAL_SHEETS:
-            noted = _note_dates(noted)
+        noted = _note_dates(rows) if source in MANUAL_SHEETS else rows
         if source == ATTENDANCE:
             noted = _note_names(noted, name_suggestions(rows, roster))
         if source == CSAT_SURVEYS:
             noted = noted.withColumns({_mended(name): repair_text(name) for name in ("origin", "commentaire")})
-        return cls(source, materialize(noted))
+        if source in SYSTEM_EXPORTS:
+            return cls(source, _note_resent(noted, F.struct(*map(as_stored, ColumnSet.of({"": rows}).columns))))
+        return cls(source, materialize(noted.withColumn(RESENT, F.lit(False))))
 
     def _repairable(self) -> list[str]:
         return [name for name in REPAIRS if _mended(name) in self.noted.columns]

@@ -14,16 +14,16 @@ from tallyboard.operators import sizing
 from tallyboard.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyboard.profiling import associations, drift
 from tallyboard.profiling.previews import preview
-from tallyboard.quality import lineage
+from tallyboard.quality import lineage, repairs
 from tallyboard.scratch import materialize
 from tallyboard.session import with_settings
 from tallyboard.sinks.files import unpack_uploads
 from tallyboard.sources import folders
-from tallyboard.sources.catalog import CLOSED_CASE_FILE
+from tallyboard.sources.catalog import CLOSED_CASE_FILE, MAIL_MESSAGES
 from tallyboard.sources.workbooks import decode_workbooks, file_statuses
 from tests.compare import assert_rows
 from tests.sessions import settings
-from tests.tables import day
+from tests.tables import day, sheet, source_frame
 from tests.workbook_files import workbook, write_files
 
 
@@ -144,3 +144,22 @@ def test_lineage_totals_more_contributions_in_more_tasks(spark, small_tasks):
     totals = lineage.per_file(materialize(traced))
     assert_rows(totals.select("contributions", "amount", "first_row"), [(2, 2.0, row) for row in range(2000)])
     assert totals.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0] < 100
+
+
+def test_only_rows_that_may_be_resent_are_joined_by_their_content(spark, monkeypatch):
+    mails = [("FR", None, "adt_a", str(number)) for number in range(200)]
+    # A hash skips nulls, so these two different rows share one.
+    twins = [("FR", None, "x", None), ("FR", None, None, "x")]
+    exports = sheet([*mails, mails[1], twins[0]], "z", "2023-01-01") + sheet([mails[0], twins[1]], "a", "2023-01-02")
+    join, compared = repairs.balanced_join, []
+
+    def recording(left, right, keys, *how):
+        if keys == ["content"]:
+            compared.append(left.count())
+        return join(left, right, keys, *how)
+
+    monkeypatch.setattr(repairs, "balanced_join", recording)
+    repaired = repairs.RepairedSource.of(MAIL_MESSAGES, source_frame(spark, "mail_messages", exports), None)
+    assert_rows(repaired.log().select("src_file", "src_row", "repair"), [("a", 1, "resent")])
+    assert repaired.rows().count() == len(exports) - 1
+    assert compared == [6]
