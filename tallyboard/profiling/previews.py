@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyboard.functions.names import as_column
 from tallyboard.operators.ordering import FILE_ORDER, top_k_per_group
 from tallyboard.operators.rows import stack
-from tallyboard.operators.skew import balanced_join
+from tallyboard.operators.sieve import sieve
+from tallyboard.operators.sizing import sized_for
 from tallyboard.profiling.values import NUMBERS, TIMES, ColumnSet, SourceColumn, as_stored
-from tallyboard.scratch import materialize
 
 PREVIEW_ROWS = 5
 
@@ -34,14 +34,16 @@ def _cell(column: SourceColumn) -> Column:
 def _near_the_ends(df: DataFrame, part: Column, head: int, tail: int) -> DataFrame:
     """The rows on each part's ``head`` first and ``tail`` last pages, a page being a range of one file's rows.
 
-    No page is empty, so these hold at least as many of the part's first and last rows.
+    No page is empty, so these hold at least as many of the part's first and last rows. A few other pages may come
+    with them. The rows are picked where they are read, since a join could shuffle and sort them all.
     """
     page_no = F.floor(F.col("src_row") / _PAGE_ROWS).alias("page_no")
     paged = df.withColumn("_page", F.struct(part.alias("part"), "received_at", "src_file", page_no))
     pages = paged.select("_page").distinct()
     ends = ((F.asc("_page"), head), (F.desc("_page"), tail))
     outer = stack(top_k_per_group(pages, ["_page.part"], [order], length, "place") for order, length in ends)
-    return balanced_join(paged, materialize(outer.select("_page")), ["_page"], "left_semi").drop("_page")
+    near, _ = sieve(paged, F.xxhash64("_page"), sized_for(outer.select(F.xxhash64("_page").alias("page")), df.count()))
+    return near.drop("_page")
 
 
 def preview(

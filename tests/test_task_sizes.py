@@ -22,7 +22,7 @@ from tallyboard.sources import folders
 from tallyboard.sources.catalog import CLOSED_CASE_FILE, MAIL_MESSAGES
 from tallyboard.sources.workbooks import decode_workbooks, file_statuses
 from tests.compare import assert_rows
-from tests.sessions import settings
+from tests.sessions import AS_IF_LARGE, settings
 from tests.tables import day, sheet, source_frame
 from tests.workbook_files import workbook, write_files
 
@@ -138,6 +138,22 @@ def test_a_preview_sorts_only_rows_near_the_ends(spark, split_by, ends):
         assert most_rows_limited(found._jdf.queryExecution().executedPlan()) < 5000
 
 
+def rows_shuffled(plan):
+    """The rows that all shuffles of an executed plan wrote."""
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(plan.children().apply(index)) for index in range(plan.children().size()))
+
+
+def test_a_preview_shuffles_only_the_ends_even_if_spark_broadcasts_nothing_by_itself(spark):
+    table = spark.range(50_000).selectExpr(
+        "'a' AS src_file", "id AS src_row", "timestamp_ntz'2023-01-05' AS received_at", "string(nullif(id % 2, 1)) feed"
+    )
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        found = preview(table, 1, 1, "feed").select("source_part", "source_end", "src_row")
+        assert_rows(found, [("0", "head", 0), ("0", "tail", 49_998), (None, "head", 1), (None, "tail", 49_999)])
+        assert 0 < rows_shuffled(found._jdf.queryExecution().executedPlan()) < 100
+
+
 def test_lineage_totals_more_contributions_in_more_tasks(spark, small_tasks):
     figure = ("date'2023-01-05' AS work_date", "string(id % 2000) AS login", "'total' AS metric")
     traced = spark.range(4000).selectExpr(*figure, "'a' AS src_file", "id AS src_row", "1d AS worth")
