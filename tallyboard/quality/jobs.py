@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyboard.filesystem import qualified_uri
 from tallyboard.operators.rows import filter_equals, stack
 from tallyboard.operators.sizing import sized_for
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
@@ -14,7 +15,7 @@ from tallyboard.quality import arrivals, calls, identities, lineage, mails, reco
 from tallyboard.quality.repairs import RESENT, RepairedSource
 from tallyboard.session import concurrently, together
 from tallyboard.sinks.outputs import RunOutput
-from tallyboard.sinks.snapshots import RunDate
+from tallyboard.sinks.snapshots import RunDate, snapshot_path
 from tallyboard.sources.catalog import (
     ATTENDANCE,
     CALL_REPORT_ROWS,
@@ -168,9 +169,13 @@ def repair_sources(
 ) -> DataFrame:
     """Copy the flat sources without resent rows and with dates, names and accents mended, and log each change.
 
-    The copy is ``<output_dir>/repaired/run_date=<date>``, which the other jobs can take as their input.
+    The copy is ``<output_dir>/repaired/run_date=<date>``, which the other jobs can take as their input. It cannot
+    replace ``input_dir``, which is still being read while the copy is written.
     """
     output, tables = RunOutput(spark, output_dir, run_date), scan_source_set(spark, input_dir, FLAT_SOURCES)
+    copy = snapshot_path(output.table(REPAIRED_FOLDER), output.run_date)
+    if qualified_uri(spark, copy) == qualified_uri(spark, input_dir):
+        raise ValueError(f"The repaired copy would replace its own input {input_dir}")
     roster = agent_roster(tables[ROSTER.name])
     repaired = concurrently(spark, lambda source: RepairedSource.of(source, tables[source.name], roster), FLAT_SOURCES)
     read, written, log = together(

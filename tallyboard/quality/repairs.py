@@ -1,7 +1,8 @@
 """Mending the faults that the checks can prove, with a log of every change.
 
 All repairs are decided on the input as it came. They are first noted beside each row, and both the repaired table
-and its log are read from those notes, so the two cannot disagree.
+and its log are read from those notes, so the two cannot disagree. Only rows that may need a repair are shuffled or
+stored on the way; the others go straight from the input to the copy.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import DAY_FIRST, normalize_date
+from tallyboard.functions.numbers import any_of
 from tallyboard.functions.text import normalize_key, repair_text
 from tallyboard.operators.ordering import FILE_ORDER
 from tallyboard.operators.rows import filter_equals, stack
+from tallyboard.operators.sieve import sieve
 from tallyboard.operators.sizing import sized_for
 from tallyboard.operators.skew import balanced_join
 from tallyboard.profiling.values import ColumnSet, as_stored
@@ -33,22 +36,28 @@ def _mended(column: str) -> str:
     return f"mended_{column}"
 
 
-def _note_resent(rows: DataFrame, content: Column) -> DataFrame:
-    """The rows, stored. One is resent if an earlier file has the same content; repeats within the first file are not.
+def _look_up(rows: DataFrame, faults: DataFrame, key: str) -> DataFrame:
+    """A left join that shuffles only the rows whose key may be among the ``faults``."""
+    faults, digest = materialize(faults), F.xxhash64(key).alias("digest")
+    suspects, sound = sieve(rows, digest, faults.select(digest))
+    return stack([sound, materialize(balanced_join(suspects, faults, [key], "left"))])
 
-    A row whose hash no other row shares cannot be resent, so only the rest are compared by their whole content.
+
+def _note_resent(rows: DataFrame) -> DataFrame:
+    """A row is resent if an earlier file has the same content. Repeats within the first file are not.
+
+    A row whose hash no other row shares cannot be resent, so only the rest need comparing by their whole content.
     """
-    size, hashed = rows.count(), rows.withColumn("digest", F.xxhash64(content))
-    counts = hashed.groupBy("digest").agg((F.count("*") > 1).alias("shared"))
-    shared = materialize(sized_for(counts.where("shared"), size))
-    marked = materialize(sized_for(balanced_join(hashed, shared, ["digest"], "left").drop("digest"), size))
-    single = marked.where(F.col("shared").isNull()).select(*rows.columns, F.lit(False).alias(RESENT))
+    content = F.struct(*map(as_stored, ColumnSet.of({"": rows}).columns))
+    size, digest = rows.count(), F.xxhash64(content).alias("digest")
+    shared = rows.groupBy(digest).count().where(F.col("count") > 1).select("digest")
+    suspects, single = sieve(rows, digest, sized_for(shared, size))
 
-    keyed = marked.where("shared").withColumn("content", content)
+    keyed = materialize(suspects).withColumn("content", content)
     first = F.min(F.struct("received_at", "src_file"))["src_file"].alias("first_file")
     placed = balanced_join(keyed, keyed.groupBy("content").agg(first), ["content"])
-    compared = placed.select(*rows.columns, (F.col("src_file") != F.col("first_file")).alias(RESENT))
-    return stack([single, materialize(sized_for(compared, size))])
+    compared = placed.select(*rows.columns, (~F.col("src_file").eqNullSafe(F.col("first_file"))).alias(RESENT))
+    return stack([single.withColumn(RESENT, F.lit(False)), materialize(sized_for(compared, size))])
 
 
 def _note_dates(rows: DataFrame) -> DataFrame:
@@ -56,7 +65,7 @@ def _note_dates(rows: DataFrame) -> DataFrame:
     sheets = filter_equals(sheet_date_orders({"": rows}), "date_order", "day_first").select("src_file", "date_order")
     meant = normalize_date("date_saisie", DAY_FIRST)
     misread = F.col("date_order").isNotNull() & ~meant.eqNullSafe(normalize_date("date_saisie"))
-    noted = balanced_join(rows, sheets, ["src_file"], "left")
+    noted = _look_up(rows, sheets, "src_file")
     return noted.withColumn(_mended("date_saisie"), F.when(misread, meant.cast("string")))
 
 
@@ -64,7 +73,7 @@ def _note_names(rows: DataFrame, suggestions: DataFrame) -> DataFrame:
     """A name becomes the only roster name that it can be a misspelling of."""
     certain = filter_equals(suggestions, "candidates", 1)
     names = certain.select("sheet_name", F.col("suggested_name").alias(_mended("pseudos")))
-    return balanced_join(rows.withColumn("sheet_name", normalize_key("pseudos")), names, ["sheet_name"], "left")
+    return _look_up(rows.withColumn("sheet_name", normalize_key("pseudos")), names, "sheet_name")
 
 
 @dataclass(frozen=True)
@@ -77,14 +86,14 @@ class RepairedSource:
     @classmethod
     def of(cls, source: Source, rows: DataFrame, roster: DataFrame) -> RepairedSource:
         """Only system exports can overlap, and only manual sheets have typed dates. ``roster`` is the cleaned one."""
-        noted = _note_dates(rows) if source in MANUAL_SHEETS else rows
+        noted = _note_resent(rows) if source in SYSTEM_EXPORTS else rows.withColumn(RESENT, F.lit(False))
+        if source in MANUAL_SHEETS:
+            noted = _note_dates(noted)
         if source == ATTENDANCE:
             noted = _note_names(noted, name_suggestions(rows, roster))
         if source == CSAT_SURVEYS:
             noted = noted.withColumns({_mended(name): repair_text(name) for name in ("origin", "commentaire")})
-        if source in SYSTEM_EXPORTS:
-            return cls(source, _note_resent(noted, F.struct(*map(as_stored, ColumnSet.of({"": rows}).columns))))
-        return cls(source, materialize(noted.withColumn(RESENT, F.lit(False))))
+        return cls(source, noted)
 
     def _repairable(self) -> list[str]:
         return [name for name in REPAIRS if _mended(name) in self.noted.columns]
@@ -107,4 +116,5 @@ class RepairedSource:
 
         dropped = F.when(F.col(RESENT), entry("", RESENT, F.lit(None), F.lit(None)))
         entries = F.inline(F.array_compact(F.array(dropped, *map(change, self._repairable()))))
-        return self.noted.select(F.lit(self.source.name).alias("source_table"), *FILE_ORDER, entries)
+        has_note = any_of([F.col(RESENT), *(F.col(_mended(name)).isNotNull() for name in self._repairable())])
+        return self.noted.where(has_note).select(F.lit(self.source.name).alias("source_table"), *FILE_ORDER, entries)

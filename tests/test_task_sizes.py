@@ -19,7 +19,7 @@ from tallyboard.scratch import materialize
 from tallyboard.session import with_settings
 from tallyboard.sinks.files import unpack_uploads
 from tallyboard.sources import folders
-from tallyboard.sources.catalog import CLOSED_CASE_FILE, MAIL_MESSAGES
+from tallyboard.sources.catalog import ATTENDANCE, CLOSED_CASE_FILE, MAIL_MESSAGES
 from tallyboard.sources.workbooks import decode_workbooks, file_statuses
 from tests.compare import assert_rows
 from tests.sessions import AS_IF_LARGE, settings
@@ -179,3 +179,28 @@ def test_only_rows_that_may_be_resent_are_joined_by_their_content(spark, monkeyp
     assert_rows(repaired.log().select("src_file", "src_row", "repair"), [("a", 1, "resent")])
     assert repaired.rows().count() == len(exports) - 1
     assert compared == [6]
+
+
+@pytest.mark.parametrize(
+    ("source", "sound", "faulty", "mends"),
+    [
+        (MAIL_MESSAGES, [("FR", None, "a", str(case)) for case in range(200)], ("FR", None, "a", "7"), ["resent"]),
+        (
+            ATTENDANCE,
+            [("2022-11-25", "Anne Martin", 7.0, None, None)] * 200,
+            ("25/11/2022", "Ane Martin", 7.0, None, None),
+            ["date", "name"],
+        ),
+    ],
+    ids=["export", "sheet"],
+)
+def test_sound_rows_reach_the_copy_unshuffled_and_unstored(spark, monkeypatch, source, sound, faulty, mends):
+    rows = source_frame(spark, source.name, sheet(sound, "a", "2023-01-01") + sheet([faulty], "b", "2023-01-02"))
+    stored = rows_stored_by(repairs, monkeypatch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        repaired = repairs.RepairedSource.of(source, rows, spark.sql("SELECT 'anne martin' AS agent"))
+        assert_rows(repaired.log().select("src_file", "repair"), [("b", mend) for mend in mends])
+        copy = repaired.rows()
+        assert len(copy.collect()) == 201 - mends.count("resent")
+        assert rows_shuffled(copy._jdf.queryExecution().executedPlan()) == 0
+    assert sum(stored) < 10

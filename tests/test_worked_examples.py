@@ -206,3 +206,11 @@ def test_sources_are_repaired_as_the_log_says_and_the_input_is_left_alone(spark,
     ]
     assert query(copy, "SELECT origin, isnan(q3a_amabilite) FROM csat_surveys") == [("Téléphone", True)] * 2
     assert quality.resent_rows(spark, copy).first().sent_before == 0 and file_times(folder) == before
+
+
+def test_a_repaired_copy_never_replaces_its_own_input(spark, tmp_path):
+    folder = write_tables(tmp_path / "repaired/run_date=2023-01-01", roster=ROSTER)
+    before = file_times(folder)
+    with pytest.raises(ValueError, match="its own input"):
+        quality.repair_sources(spark, f"file://{folder}/", str(tmp_path), "2023-01-01")
+    assert file_times(folder) == before
