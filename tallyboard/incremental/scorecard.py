@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyboard import filesystem
 from tallyboard.functions.dates import clock_time, month_of
-from tallyboard.incremental.batches import received_between
 from tallyboard.operators.columns import TEMPORAL_TYPES, keys_first, work_day
-from tallyboard.operators.rows import stack
+from tallyboard.operators.rows import filter_present, stack
 from tallyboard.operators.skew import balanced_join
 from tallyboard.plans.config import DEFAULTS, ScorecardConfig
 from tallyboard.plans.scorecard import agent_scorecard
-from tallyboard.scratch import materialize_measured
+from tallyboard.scratch import materialize, materialize_measured
 from tallyboard.sinks.merge_table import MergeTable
 from tallyboard.sources.catalog import CALL_REPORT_ROWS, ROSTER, SOURCES, Tables
 
@@ -40,28 +39,35 @@ def _on_dates(df: DataFrame, day: Column, dates: Dates) -> DataFrame:
     return df.withColumn("_day", day).where(f"IF(_day IS NULL, {None in dates}, _day IN ({listed}))").drop("_day")
 
 
-def touched_dates(
-    sources: Tables, new_files: DataFrame, since: str, config: ScorecardConfig = DEFAULTS
-) -> set[dt.date | None]:
-    """The work dates that new files, none received before ``since``, bear on.
+def _file_days(name: str, df: DataFrame) -> DataFrame:
+    """The file of each row, with its ``day`` or ``typed_day``. Text is left unparsed, since most files are not new."""
+    file, column = [F.lit(name).alias("source_table"), "src_file", "received_at"], SOURCES[name].date
+    if column is None:
+        return df.select(*file, F.lit(None).cast("date").alias("day"), F.lit(None).cast("string").alias("typed_day"))
+    if isinstance(df.schema[column].dataType, TEMPORAL_TYPES):
+        return df.select(*file, work_day(df, column).alias("day"))
+    return df.select(*file, F.col(column).cast("string").alias("typed_day"))
+
+
+def report_months(reports: DataFrame) -> DataFrame:
+    """Each ``src_file`` of the call reports, with every ``month`` that it covers."""
+    return reports.select("src_file", month_of("report_month").alias("month")).distinct()
+
+
+def touched_dates(new_files: DataFrame, months: DataFrame, config: ScorecardConfig = DEFAULTS) -> set[dt.date | None]:
+    """The work dates that new files bear on, from their :func:`_file_days` and the :func:`report_months`.
 
     A row bears on its own date. One added to a call report can change any block of it, and so bears on every day
     that the report covers.
     """
-    file_dates = stack(
-        received_between(df, since, None).select(
-            F.lit(name).alias("source_table"),
-            "src_file",
-            "received_at",
-            work_day(df, SOURCES[name].date, config.formats_of(name)).alias("work_date"),
-        )
-        for name, df in sources.items()
-        if SOURCES[name].date
-    )
-    own_dates = file_dates.distinct().join(new_files, _FILE, "left_semi").select("work_date")
-
-    new_reports = new_files.where(F.col("source_table") == CALL_REPORT_ROWS.name)
-    months = sources[CALL_REPORT_ROWS.name].select("src_file", month_of("report_month").alias("month")).distinct()
+    source = F.col("source_table")
+    parsed = work_day(new_files, "typed_day")
+    for name, formats in config.date_formats.items():
+        parsed = F.when(source == name, work_day(new_files, "typed_day", formats)).otherwise(parsed)
+    dated = filter_present(new_files, *_FILE).where(source.isin([name for name in SOURCES if SOURCES[name].date]))
+    own_dates = dated.select(F.coalesce("day", parsed).alias("work_date"))
+
+    new_reports = new_files.where(source == CALL_REPORT_ROWS.name)
     day_offset = F.explode(F.sequence(F.lit(0), F.dayofmonth(F.last_day("month")) - 1))
     reported_dates = (
         months.join(new_reports, "src_file", "left_semi")
@@ -71,7 +77,7 @@ def touched_dates(
     return {date for (date,) in own_dates.union(reported_dates).distinct().collect()}
 
 
-def rows_for_dates(sources: Tables, dates: Dates, config: ScorecardConfig = DEFAULTS) -> Tables:
+def rows_for_dates(sources: Tables, months: DataFrame, dates: Dates, config: ScorecardConfig = DEFAULTS) -> Tables:
     """Enough of the sources to rebuild the scorecard of these dates.
 
     Times are cut at a plain bound, which lets the scans skip the older row groups. Call reports are kept whole,
@@ -81,7 +87,7 @@ def rows_for_dates(sources: Tables, dates: Dates, config: ScorecardConfig = DEFA
 
     def narrowed(name: str, df: DataFrame) -> DataFrame:
         if name == CALL_REPORT_ROWS.name:
-            in_reach = df.where(F.col("report_month") >= F.lit(first.replace(day=1))).select("src_file").distinct()
+            in_reach = months.where(F.col("month") >= F.lit(first.replace(day=1))).select("src_file").distinct()
             return balanced_join(df, in_reach, ["src_file"])
         column = SOURCES[name].date
         if column is None:
@@ -113,22 +119,23 @@ class PublishedScorecard:
 
     def refresh(self, sources: Tables) -> None:
         """Take in the files of ``sources`` that the ledger lacks. A new roster file bears on every date."""
-        files = stack(df.withColumn("source_table", F.lit(name)).select(_FILE) for name, df in sources.items())
+        refreshes = len(self.ledger.applied_batches())
+        file_days = stack(_file_days(name, df) for name, df in sources.items())
+        # The pass that finds the new files also lists their days, which only a first publication has no use for.
+        files = file_days if refreshes else file_days.select(_FILE)
         new_files, seen = materialize_measured(
-            files.distinct().join(self.ledger.read(), _FILE, "left_anti"),
-            sources=F.collect_set("source_table"),
-            since=F.min("received_at").cast("string"),
+            files.distinct().join(self.ledger.read(), _FILE, "left_anti"), sources=F.collect_set("source_table")
         )
-        refreshes = len(self.ledger.applied_batches())
         if refreshes and not seen["sources"]:
             return
         if not refreshes or ROSTER.name in seen["sources"]:
             self._replace(agent_scorecard(sources, self.config), self._stored_dates() | {None})
         else:
-            dates = touched_dates(sources, new_files, seen["since"], self.config)
-            rebuilt = agent_scorecard(rows_for_dates(sources, dates, self.config), self.config)
+            months = materialize(report_months(sources[CALL_REPORT_ROWS.name]))
+            dates = touched_dates(new_files, months, self.config)
+            rebuilt = agent_scorecard(rows_for_dates(sources, months, dates, self.config), self.config)
             self._replace(_on_dates(rebuilt, F.col("work_date"), dates), dates & self._stored_dates())
-        self.ledger.append(refreshes + 1, new_files)
+        self.ledger.append(refreshes + 1, new_files.select(_FILE).distinct())
 
     def _stored_dates(self) -> set[dt.date | None]:
         labels = (name.removeprefix("work_date=") for name in filesystem.list_names(self.spark, self.path))

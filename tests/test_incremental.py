@@ -1,13 +1,16 @@
 """Stored tables under late, replayed and reordered deliveries."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyboard.functions.dates import DAY_FIRST
 from tallyboard.incremental import sql
 from tallyboard.incremental.attendance import CurrentAttendance
 from tallyboard.incremental.batches import monthly_batches
 from tallyboard.incremental.jobs import merge_mail_deliveries
 from tallyboard.incremental.roster_history import RosterHistory
 from tallyboard.incremental.scorecard import PublishedScorecard
+from tallyboard.plans.config import ScorecardConfig
 from tallyboard.sources.catalog import ATTENDANCE
 from tallyboard.sources.tables import scan_source_set
 from tests.compare import assert_matches_sql, assert_rows
@@ -98,3 +101,40 @@ def test_a_refresh_rewrites_touched_dates_only_and_can_be_repeated(spark, tmp_pa
 
     rows["roster"] += sheet([("Sud", "adt_b", "Sam")], "new site.xlsx")
     refresh_to([*current, (d2, "sam", 1), (d3, "sam", 1)])
+
+
+def test_a_refresh_reads_a_source_once_to_find_its_dates_and_once_to_rebuild_them(spark, tmp_path):
+    mail = ("FR", at("2023-01-02 09:00"), "adt_a", "T")
+    sources = source_frames(spark, roster=sheet([("Nord", "adt_a", "Alex")]), mail_messages=sheet([mail]))
+    published = PublishedScorecard(spark, str(tmp_path))
+    published.refresh(sources)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        rows_read.add(1)
+        return True
+
+    mails = source_frame(spark, "mail_messages", sheet([mail]) + sheet([mail], "late.xlsx"))
+    published.refresh({**sources, "mail_messages": mails.where(counted.asNondeterministic()())})
+    assert_rows(published.read().select("mails_fr"), [(2,)])
+    assert rows_read.value == 2 * mails.count()
+
+
+def test_odd_rows_touch_only_their_own_dates_and_each_file_enters_the_ledger_once(spark, tmp_path):
+    def hours(dates, *file):
+        return sheet([(date, "Alex", 7.0, None, None) for date in dates], *file)
+
+    rows = {"roster": sheet([("Nord", "adt_a", "Alex")]), "attendance": hours(["2023-01-02"])}
+    published = PublishedScorecard(spark, str(tmp_path), ScorecardConfig(date_formats={"attendance": DAY_FIRST}))
+    published.refresh(source_frames(spark, **rows))
+    untouched = file_times(f"{published.path}/work_date=2023-01-02")
+
+    rows["attendance"] += 2 * hours(["1/2/2023", None], "late.xlsx") + hours(["2023-01-02"], None)
+    rows["tally_pdd"] = sheet([("1/3/2023", "adt_a", "1"), ("1/4/2023", None, "2")])
+    published.refresh(source_frames(spark, **rows))
+    dates = [day("2023-01-02"), day("2023-01-03"), *2 * [day("2023-02-01"), None]]
+    assert_rows(published.read().select("work_date"), zip(dates))
+    assert file_times(f"{published.path}/work_date=2023-01-02") == untouched
+    files = [*((name, "sheet.xlsx") for name in rows), ("attendance", "late.xlsx"), ("attendance", None)]
+    assert_rows(published.ledger.read().select("source_table", "src_file"), files)
