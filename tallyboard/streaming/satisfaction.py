stream_unresolved_alerts: cut the pandas work done for each login

Symptom: The alert stream took 153 CPU seconds for 357,320 surveys, 142 of them in Python workers.
Evidence: On the large input the three stateful stages took 147 of 159 task seconds. For every login in every batch, a handful of page summaries became a ten-column pandas frame that was then concatenated, sorted and iterated.
Fix: Each page summary reaches the stateful step as one JSON text column and is ordered in plain Python. The state per login keeps its schema and stays in Spark's state store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1459 -> 696 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6527 -> 2018 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1640 -> 684 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -31,11 +32,12 @@ _PAGE = ("received_at", "src_file", "page")
 
 # Times pass through Python as text, which sorts alike and is not bound to the years that pandas can hold.
 _SUMMARY = (
-    "login string, new boolean, received_at string, src_file string, page bigint, "
+    "login string, received_at string, src_file string, page bigint, "
     "head array<bigint>, raised array<bigint>, broken boolean, tail bigint, earlier_alerts bigint"
 )
 _RUN_STATE = "alerts bigint, unsolved bigint, started_at string"
 _ALERT = "login string, alert_no int, src_file string, src_row bigint, received_at string, run_started_at string"
+_ALERT_COLUMNS = [field.split()[0] for field in _ALERT.split(",")]
 
 
 class TeamSatisfactionStream(StreamJob):
@@ -113,34 +115,39 @@ def _summarise_page(page: tuple, answers: pd.DataFrame, length: int) -> pd.DataF
             else:
                 runs[-1].append(row)
         raised = [run[length - 1] for run in runs[1:] if len(run) >= length]
-        summaries.append((login, True, *page, runs[0][:length], raised, len(runs) > 1, len(runs[-1]), 0))
+        summaries.append((login, *page, runs[0][:length], raised, len(runs) > 1, len(runs[-1]), None))
     return pd.DataFrame(summaries)
 
 
+def _arrival_order(summary: dict) -> tuple:
+    """A backfill's state, which alone has ``earlier_alerts``, comes before all pages. Nulls are absent and go first."""
+    return "earlier_alerts" not in summary, [(name in summary, summary.get(name)) for name in _PAGE]
+
+
 def _continue_runs(login: str, pages: Iterable[pd.DataFrame], state: GroupState, length: int) -> Iterator[pd.DataFrame]:
     """Take a login's state through the summaries of its pages, in arrival order, and yield the alerts on the way."""
     alerts, unsolved, started_at = state.get if state.exists else (0, 0, None)
     found = []
-    columns = [field.split()[0] for field in _ALERT.split(",")]
-    for page in pd.concat(pages).sort_values(["new", *_PAGE], na_position="first").itertuples():
+    for page in sorted((json.loads(text) for chunk in pages for text in chunk["summary"]), key=_arrival_order):
+        received_at, head = page.get("received_at"), page["head"]
         if not unsolved:
-            started_at = page.received_at
-        raised = [(row, page.received_at) for row in page.raised]
-        if unsolved < length <= unsolved + len(page.head):
-            raised.insert(0, (page.head[length - unsolved - 1], started_at))
-        alerts += page.earlier_alerts
+            started_at = received_at
+        raised = [(row, received_at) for row in page["raised"]]
+        if unsolved < length <= unsolved + len(head):
+            raised.insert(0, (head[length - unsolved - 1], started_at))
+        alerts += page.get("earlier_alerts", 0)
         for row, since in raised:
             alerts += 1
-            found.append((login, alerts, page.src_file, row, page.received_at, since))
-        if page.broken:
-            unsolved, started_at = 0, page.received_at
-        unsolved += page.tail
+            found.append((login, alerts, page.get("src_file"), row, received_at, since))
+        if page["broken"]:
+            unsolved, started_at = 0, received_at
+        unsolved += page["tail"]
         if len(found) >= PAGE_ROWS:
-            yield pd.DataFrame(found, columns=columns)
+            yield pd.DataFrame(found, columns=_ALERT_COLUMNS)
             found = []
     state.update((alerts, unsolved, started_at))
     if found:
-        yield pd.DataFrame(found, columns=columns)
+        yield pd.DataFrame(found, columns=_ALERT_COLUMNS)
 
 
 class UnresolvedAlertStream(StatefulJob):
@@ -168,7 +175,6 @@ class UnresolvedAlertStream(StatefulJob):
         no_rows = F.array().cast("array<bigint>")
         return states.select("key.login", "value.groupState.*").select(
             "login",
-            F.lit(False).alias("new"),
             F.col("started_at").alias("received_at"),
             no_rows.alias("head"),
             no_rows.alias("raised"),
@@ -178,8 +184,9 @@ class UnresolvedAlertStream(StatefulJob):
         )
 
     def track(self, rows: DataFrame) -> DataFrame:
-        length = self.length
-        return rows.groupBy("login").applyInPandasWithState(
+        """Spark builds a pandas column per login and input column, so a summary is passed as a single JSON text."""
+        length, summary = self.length, F.to_json(F.struct(*rows.drop("login").columns), {"ignoreNullFields": "true"})
+        return rows.select("login", summary.alias("summary")).groupBy("login").applyInPandasWithState(
             lambda key, pages, state: _continue_runs(key[0], pages, state, length),
             _ALERT,
             _RUN_STATE,

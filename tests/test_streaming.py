@@ -14,6 +14,7 @@ from tallyboard.operators.literals import literal_table
 from tallyboard.sinks.merge_table import MergeTable
 from tallyboard.sources.catalog import CLOSED_CASE_FILE
 from tallyboard.streaming import jobs, sql
+from tallyboard.streaming.base import Feed
 from tallyboard.streaming.cases import CaseStatusStream, ClosedCaseUploadStream, ClosingAnswerStream
 from tallyboard.streaming.mails import MailDedupStream, MailSessionStream, MailVolumeStream
 from tallyboard.streaming.satisfaction import PAGE_ROWS, TeamSatisfactionStream, UnresolvedAlertStream
@@ -331,6 +332,26 @@ def test_a_run_continues_across_the_pages_of_a_file(spark, make):
     assert_rows(job.result().select("alert_no", "src_row"), [(1, PAGE_ROWS), (2, PAGE_ROWS + 5)])
 
 
+def test_the_stateful_step_of_the_alerts_gets_one_column_beside_the_login(make):
+    job = make(UnresolvedAlertStream)
+    job.deliver(source_frame(job.spark, "csat_surveys", []))
+    step = job._stream(Feed())._jdf.queryExecution().analyzed()
+    assert step.nodeName() == "FlatMapGroupsInPandasWithState"
+    assert len(set(step.child().schema().fieldNames())) == 2
+
+
+def test_alerts_count_repeated_rows_skip_null_answers_and_take_unknown_arrivals_first(make):
+    def answers(login, scores, *file):
+        return sheet([(None, login, None, None, score, None, None) for score in scores], *file)
+
+    job, quoted, received = make(UnresolvedAlertStream), 'é "1"\\\n.xlsx', at("2023-01-10")
+    repeated = 2 * answers(" ADT_A", [0.0, None, 0.5, 0.0], quoted) + answers("adt_a", [0.0, 1.0], "z.xlsx")
+    unknown = [(None, 1, None, None, "", None, None, 0.0, None, None), *answers("", [0.0, 0.0], None)]
+    feed(job, repeated + answers("", [1.0], "") + unknown + answers(None, [0.0] * 3))
+    feed(job, [])
+    assert_rows(job.result(), [("adt_a", 1, quoted, 4, received, received), ("", 1, None, 2, received, None)])
+
+
 def test_a_batch_leaves_no_intermediate_tables(make, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "new_folder", lambda spark, purpose: str(tmp_path / "scratch" / uuid.uuid4().hex))
     feed(make(ClosingAnswerStream), sheet([("closed", at("2023-01-02"), None, None, "1", None)]), [])
