@@ -77,6 +77,34 @@ def test_a_mail_sent_again_a_year_later_is_dropped(make):
     assert job.undated.read().count() == 1
 
 
+def test_mails_of_new_days_are_not_staged_for_a_lookup(make, monkeypatch):
+    job, materialize, staged = make(MailDedupStream), scratch.materialize, []
+
+    def recording(df):
+        table = materialize(df)
+        staged.append(table.count())
+        return table
+
+    feed(job, mails(["2023-01-02 12:00"], "2023-01-03"))
+    monkeypatch.setattr(scratch, "materialize", recording)
+    feed(job, mails(["2023-01-02 12:00", None, *(f"2023-01-03 12:{n:02d}" for n in range(50))], "2023-01-04"))
+    assert (job.result().count(), job.undated.read().count()) == (51, 1)
+    assert staged == [2]
+
+
+def test_copies_with_null_keys_or_earlier_arrivals_are_dropped_and_undated_rows_survive_a_stop(make):
+    job, noon, later = make(MailDedupStream), at("2023-01-02 12:00"), at("2023-01-05 12:00")
+    blank, undated = ("FR", noon, None, None), ("FR", None, "ADT_A", "T")
+    feed(job, sheet([blank], received="2023-01-10"))
+    earlier = sheet([blank, undated, ("FR", noon, " ", None), ("FR", later, None, None)], "earlier.xlsx", "0001-01-01")
+    feed_with_a_stop_before(job, job.undated, [*earlier, *earlier, (None, None, None, None, noon, None, None)])
+    feed(job, [])
+    first = at("0001-01-01")
+    added = [("FR", noon, "", None, first), ("FR", later, None, None, first), (None, noon, None, None, None)]
+    assert_rows(job.result(), [(*blank, at("2023-01-10")), *added])
+    assert_rows(job.undated.read(), 2 * [earlier[1]])
+
+
 def test_a_late_mail_joins_two_sessions_stored_in_different_weeks(make):
     job = make(MailSessionStream)
     feed(job, mails(["2023-01-08 23:40", "2023-01-09 00:40", "2023-01-09 01:10:01"], "2023-01-10"))
